@@ -1,0 +1,4 @@
+SELECT 'stage_events' AS target, coalesce(max(event_id), -1) AS mark, count(*) AS rows_loaded,
+       TIMESTAMP '2026-10-14 04:00:00' AS loaded_utc, 0::BIGINT AS minutes_since_load
+FROM stage_events
+WHERE event_id > -1

@@ -1,7 +1,8 @@
 """The plans' results stated in plain SQL, in DuckDB's dialect, over views named after the source tables.
 
 They are written for clarity and not for scale, and serve as a second opinion on the Spark code. A
-file can build on others by naming them in a first line such as `-- uses: tier_rows, tier_owners`.
+file can build on others by naming them in a first line such as `-- uses: ping_log, stage_list`.
+Naming `a as b` puts file `a` in the place of `b` for everything that is named after it.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ def complete(sql: str) -> str:
 
     def resolve(text: str) -> str:
         uses = _USES.match(text)
-        for name in uses.group(1).split(", ") if uses else ():
-            if name not in parts:
-                parts[name] = resolve(files[name].read_text(encoding="utf-8"))
+        for entry in uses.group(1).split(", ") if uses else ():
+            file, _, alias = entry.partition(" as ")
+            if (name := alias or file) not in parts:
+                parts[name] = resolve(files[file].read_text(encoding="utf-8"))
         return _USES.sub("", text)
 
     body = resolve(sql)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.session import checkpointed
+from leadlens.session import spooled
 from leadlens.sources import ping_files
 from leadlens.sources.exports import export
 
 
 def read_landing(spark: SparkSession, folder: str, report_path: str, one_per_file: bool = False) -> DataFrame:
     """The landed pings, parsed once for however many counts follow. Unreadable documents are listed at `report_path`."""
-    documents = checkpointed(ping_files.read_documents(spark, folder, one_per_file))
+    documents = spooled(ping_files.read_documents(spark, folder, one_per_file))
     export(ping_files.unreadable_documents(documents), report_path)
     return ping_files.landed_pings(documents)

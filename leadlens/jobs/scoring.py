@@ -1,17 +1,19 @@
 """Learn from past applicants how likely a new one is to sell, and what it should earn.
 
-Both are generalised linear models over hashed features. They train in a handful of passes whose
-partial results have a fixed size, and a value never seen in training needs no special care.
+Both are linear models over hashed features. Each training pass returns partial results of a fixed
+size, however many applicants there are, and a value never seen in training needs no special care.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,23 +21,34 @@ from leadlens.functions.bands import EMPLOYMENT_CATEGORIES, NUMERIC_METRICS, SPL
 from leadlens.functions.labels import DECLINED, SOLD, STATUS_LABELS, is_sold, lookup
 from leadlens.functions.numbers import money_total
 from leadlens.functions.text import non_blank
-from leadlens.operators.frames import not_among, stacked
-from leadlens.session import checkpointed, local_frame
+from leadlens.operators.frames import join_to_one, not_among, stacked
+from leadlens.session import local_frame, spooled
 from leadlens.sources.applicants import read_applicants
 from leadlens.sources.exports import export
+from leadlens.sources.payloads import json_number, json_text
 
-FEATURE_SLOTS = 512
-# The ridge penalty, in rows: a feature needs about this many before its weight is taken at face value.
-PRIOR_ROWS = 20
+FEATURE_SLOTS = 1024
+# The ridge penalty, in rows: it steadies a short history and fades away as the history grows.
+PRIOR_ROWS = 100
+MAX_PASSES = 20
+
+
+def _banded(lead_metrics: DataFrame) -> DataFrame:
+    """Readable applicants with each numeric metric as the position of its band."""
+    return (
+        read_applicants(lead_metrics, SPLIT_METRICS)
+        .where("readable")
+        .withColumns({metric.name: json_number(metric.name) for metric in NUMERIC_METRICS})
+        .withColumns({metric.name: band_order(metric.name, metric) for metric in NUMERIC_METRICS})
+    )
 
 
 def _metric_features() -> dict[str, Column]:
     """Each number as its band's position, for the trend, and as a category, for departures from it."""
-    features = {metric.name: F.col(metric.name) for metric in EMPLOYMENT_CATEGORIES}
+    features = {metric.name: json_text(metric.name) for metric in EMPLOYMENT_CATEGORIES}
     for metric in NUMERIC_METRICS:
-        order = band_order(metric.name, metric)
-        features[f"{metric.name}_band"] = order.cast("string")
-        features[f"{metric.name}_level"] = F.nullif(order, F.lit(UNKNOWN_ORDER)) - len(metric.edges) / 2
+        features[f"{metric.name}_band"] = F.col(metric.name).cast("string")
+        features[f"{metric.name}_level"] = F.nullif(metric.name, F.lit(UNKNOWN_ORDER)) - len(metric.edges) / 2
     return features
 
 
@@ -44,32 +57,35 @@ def _application_features() -> dict[str, Column]:
     return categories | {name: F.floor(F.log2(name)).cast("string") for name in ("monthly_income", "loan_amount")}
 
 
-def _train_and_score(
-    rows: DataFrame, features: dict[str, Column], family: str, priors: Iterable[float], score_from: date, model_path: str
-) -> DataFrame:
-    """Fit `target` on the rows before `score_from`, save the model, and score all rows with the saved one.
+def _examples(rows: DataFrame, features: Mapping[str, Column], score_from: date, priors: Iterable[float]) -> DataFrame:
+    """Feature vectors, with `target` copied to `label` only before `score_from`, so later results cannot leak.
 
-    `priors` are the targets of a few featureless rows, which give an answer even without any history.
+    `priors` are the labels of a few featureless rows, which give an answer even without any history.
     """
+    label = F.when(F.col("business_date") < score_from, F.col("target").cast("double"))
+    inputs = rows.withColumns({**features, "label": label})
     seeds = local_frame(rows.sparkSession, [(prior,) for prior in priors], "label double")
-    known = F.when(F.col("business_date") < score_from, F.col("target").cast("double")).alias("label")
-    inputs = rows.select("metric_id", "business_date", "target", known, *[value.alias(name) for name, value in features.items()])
     hasher = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=list(features), outputCol="features")
-    examples = checkpointed(hasher.transform(stacked([inputs, seeds])).drop(*features))
+    hashed = hasher.transform(stacked([inputs, seeds]))
+    return spooled(hashed.select("metric_id", "business_date", "target", "label", "features"))
 
-    training = examples.where(F.col("label").isNotNull())
-    GeneralizedLinearRegression(family=family, regParam=PRIOR_ROWS / training.count(), tol=1e-3).fit(training).save(model_path)
-    return GeneralizedLinearRegressionModel.load(model_path).transform(examples.where(F.col("metric_id").isNotNull()))
+
+def _fit_and_apply(learner: LogisticRegression | GeneralizedLinearRegression, examples: DataFrame, path: str) -> DataFrame:
+    """Fit on the labelled examples, save the model, and score all examples with the model as loaded again."""
+    training = examples.dropna(subset="label")
+    model = learner.setRegParam(PRIOR_ROWS / training.count()).fit(training)
+    model.save(path)
+    return type(model).load(path).transform(examples)
 
 
 def score_sales(lead_metrics: DataFrame, score_from: date, folder: str) -> DataFrame:
     """The chance of selling of each applicant from `score_from` on. Writes `model` and `quality`."""
     sold = lookup({STATUS_LABELS[SOLD]: True, STATUS_LABELS[DECLINED]: False}, "result")
-    rows = read_applicants(lead_metrics, SPLIT_METRICS).where("readable").withColumn("target", sold)
+    examples = _examples(_banded(lead_metrics).withColumn("target", sold), _metric_features(), score_from, (0.0, 1.0))
     scored = (
-        _train_and_score(rows, _metric_features(), "binomial", (0.0, 1.0), score_from, f"{folder}/model")
+        _fit_and_apply(LogisticRegression(maxIter=MAX_PASSES, tol=1e-4), examples, f"{folder}/model")
         .where(F.col("business_date") >= score_from)
-        .select("metric_id", "business_date", F.col("target").alias("sold"), F.col("prediction").alias("score"))
+        .select("metric_id", "business_date", F.col("target").alias("sold"), vector_to_array("probability")[1].alias("score"))
     )
 
     judged = scored.dropna(subset="sold").withColumn("label", F.col("sold").cast("double"))
@@ -93,20 +109,29 @@ def score_values(
     excluded_lenders: Iterable[int] = (),
 ) -> DataFrame:
     """The revenue to expect from each offered applicant from `score_from` on. Writes `model` and `quality`."""
-    earned = pings.groupBy("application_id").agg(money_total("cost", is_sold() & not_among("lender_id", excluded_lenders)).alias("target"))
-    # These two have one row per application; joined last, a hot application's metrics can be split by Spark.
-    offered = earned.join(applications.select("application_id", *_application_features()), "application_id", "left")
-    rows = read_applicants(lead_metrics, SPLIT_METRICS).where("readable").join(checkpointed(offered), "application_id")
-    predicted = _train_and_score(rows, _metric_features() | _application_features(), "gaussian", (0.0,), score_from, f"{folder}/model")
-    scored = predicted.where(F.col("business_date") >= score_from).select(
-        "metric_id", "business_date", F.col("target").alias("revenue"), F.greatest("prediction", F.lit(0.0)).alias("expected_revenue")
+    revenue = money_total("cost", is_sold() & not_among("lender_id", excluded_lenders))
+    stated = applications.select("application_id", *_application_features())
+    offered = pings.groupBy("application_id").agg(revenue.alias("target")).join(stated, "application_id", "left")
+    rows = join_to_one(_banded(lead_metrics), offered, ["application_id"], "metric_id", keyed=lead_metrics)
+    examples = _examples(rows, _metric_features() | _application_features(), score_from, (0.0,))
+    scored = (
+        _fit_and_apply(GeneralizedLinearRegression(family="gaussian"), examples, f"{folder}/model")
+        .where(F.col("business_date") >= score_from)
+        .select(
+            "metric_id",
+            "business_date",
+            F.col("target").alias("revenue"),
+            F.greatest("prediction", F.lit(0.0)).alias("expected_revenue"),
+        )
     )
 
     def error(estimate: str) -> Column:
         return F.sqrt(F.avg((F.col(estimate) - F.col("revenue")) ** 2))
 
-    quality = scored.withColumn("training_mean", predicted.agg(F.avg("label")).scalar()).agg(
-        F.count("*").alias("scored_rows"), error("expected_revenue").alias("rmse"), error("training_mean").alias("baseline_rmse")
+    quality = scored.withColumn("training_mean", examples.agg(F.avg("label")).scalar()).agg(
+        F.count("*").alias("scored_rows"),
+        error("expected_revenue").alias("rmse"),
+        error("training_mean").alias("baseline_rmse"),
     )
     export(quality, f"{folder}/quality")
     return scored

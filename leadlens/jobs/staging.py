@@ -77,7 +77,10 @@ WAREHOUSE_PLAN = (
 
 def parse_plan(toml_text: str) -> list[TableCopy]:
     """A plan from TOML with one `[[table]]` per copy. An unknown key or a refused column fails here."""
-    return [TableCopy(**entry) for entry in tomllib.loads(toml_text)["table"]]
+    try:
+        return [TableCopy(**entry) for entry in tomllib.loads(toml_text)["table"]]
+    except (KeyError, TypeError) as error:
+        raise ValueError(f"not a staging plan: {error}") from error
 
 
 class Staging:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from leadlens.functions import ColumnOrName, column
 
+SALTS = 1024
+
 
 def not_among(value: ColumnOrName, ids: Iterable[int]) -> Column:
     """True unless the id is listed. Unlike `NOT IN`, it keeps null ids."""
@@ -27,6 +29,17 @@ def side_by_side(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.max(name).alias(name) for name in rows.columns if name not in keys])
 
 
+def join_to_one(many: DataFrame, one: DataFrame, keys: Sequence[str], row_id: str, keyed: DataFrame | None = None) -> DataFrame:
+    """An inner join to a large frame with one row per key, salted so that a hot key is spread over many tasks.
+
+    A row of `one` is copied only to the salts that its key really has, so ordinary keys are not
+    multiplied. Those are read from `keyed`, if the keys and row ids of `many` are cheaper to get there.
+    """
+    salt = F.pmod(F.xxhash64(row_id), F.lit(SALTS))
+    in_use = (many if keyed is None else keyed).select(*keys, salt.alias("_salt")).distinct()
+    return many.withColumn("_salt", salt).join(in_use.join(one, list(keys)), [*keys, "_salt"]).drop("_salt")
+
+
 def as_rows(*rows: dict) -> Column:
     """A generator that turns each input row into one row per dict of columns and literals."""
     return F.inline(F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]))

@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.bands import ALL_METRICS, SPLIT_METRICS, UNKNOWN, Metric, band_order
+from leadlens.functions.bands import ALL_METRICS, SPLIT_METRICS, UNKNOWN, UNKNOWN_ORDER, Metric
 from leadlens.functions.labels import status_label
 from leadlens.functions.numbers import total, totals
 from leadlens.operators.frames import stacked
 from leadlens.operators.pings import with_defaults
 from leadlens.session import checkpointed
+from leadlens.sources.payloads import json_number, json_text
 
 # More distinct values than this in a day make a field free text, which could identify someone.
 MAX_VALUES = 50
@@ -27,16 +28,33 @@ NOT_PROCESSED = "Not Processed"
 _CELL = ("metric_no", "band_order", "text")
 
 
+def _is_category(metrics: Sequence[Metric]) -> Column:
+    return F.col("metric_no").isin([number for number, metric in enumerate(metrics) if metric.is_category])
+
+
 def _cells(applicants: DataFrame, metrics: Sequence[Metric], *keys: str) -> DataFrame:
-    """One row per applicant and metric. `band_order` is null where the key was absent or unreadable."""
+    """One row per applicant and metric. `band_order` is null where the key was absent or unreadable.
+
+    The edges are looked up by metric after unpivoting. A branch for each metric would generate a
+    method too long for the JVM to compile, and run three times slower.
+    """
 
-    def cell(number: int, metric: Metric) -> Column:
-        order = F.lit(0) if metric.is_category else band_order(metric.name, metric)
-        text = F.col(metric.name) if metric.is_category else F.lit(None).cast("string")
-        return F.struct(F.lit(number), F.when(F.col(f"has_{metric.name}"), order), text.alias("col3"))
+    def passes_edge(position: int) -> str:
+        edges = [f"{float(metric.edges[position])!r}D" if position < len(metric.edges) else "NULL" for metric in metrics]
+        return f"if(number >= array({', '.join(edges)})[metric_no], 1, 0)"
 
-    cells = F.array(*[cell(number, metric) for number, metric in enumerate(metrics)])
-    return applicants.select(*keys, F.inline(cells).alias(*_CELL))
+    edges_passed = F.expr(" + ".join(["0", *map(passes_edge, range(max(len(metric.edges) for metric in metrics)))]))
+    order = F.when(_is_category(metrics), 0).when(F.col("number").isNull(), UNKNOWN_ORDER).otherwise(edges_passed)
+    return (
+        applicants.select(*keys, F.posexplode(F.array(*[metric.name for metric in metrics])).alias("metric_no", "json"))
+        .withColumn("number", F.when(~_is_category(metrics), json_number("json")))
+        .select(
+            *keys,
+            "metric_no",
+            F.when(F.col("json").isNotNull(), order).alias("band_order"),
+            F.when(_is_category(metrics), json_text("json")).alias("text"),
+        )
+    )
 
 
 def _present(cells: DataFrame) -> DataFrame:
@@ -101,8 +119,7 @@ def _without_free_text(counts: DataFrame, metrics: Sequence[Metric], keys: Seque
     if not any(metric.is_category for metric in metrics):
         return counts
     counts, per = checkpointed(counts), [*keys, "metric_no"]
-    categories = counts.where(F.col("metric_no").isin([i for i, metric in enumerate(metrics) if metric.is_category]))
-    return counts.join(_crowded(categories, per, "text"), per, "left_anti")
+    return counts.join(_crowded(counts.where(_is_category(metrics)), per, "text"), per, "left_anti")
 
 
 def active_affiliates(affiliate_rows: DataFrame) -> DataFrame:

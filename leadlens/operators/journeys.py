@@ -13,7 +13,7 @@ from leadlens.functions.times import epoch_seconds, seconds_between
 from leadlens.operators.frames import side_by_side, top
 from leadlens.operators.model import created_since, first_copies
 from leadlens.operators.sequences import in_sequence
-from leadlens.session import checkpointed
+from leadlens.session import checkpointed, spooled
 
 JOURNEY_ORDER = ("created_utc", "event_id")
 QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
@@ -50,7 +50,7 @@ def stage_positions(events: DataFrame) -> DataFrame:
 
 def stage_profile(events: DataFrame, since: datetime) -> DataFrame:
     """Volumes beside recent positions: the evidence for what an undocumented stage code means."""
-    events = checkpointed(events.select("application_id", "affiliate_id", "stage_code", *JOURNEY_ORDER))
+    events = spooled(events.select("application_id", "affiliate_id", "stage_code", *JOURNEY_ORDER))
     parts = [stage_volumes(events, since), stage_positions(events.where(created_since(since)))]
     return side_by_side(parts, ["stage_code"]).select(
         *"stage_code events applications first_seen last_seen pct_of_events recent_affiliates".split(),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leadlens.functions.numbers import or_zero
 from leadlens.functions.text import device_class
 from leadlens.functions.times import EPOCH, epoch_seconds, instant, seconds_between
+from leadlens.operators.frames import join_to_one
 
 QUARTER_HOUR = 900
 MICROSECONDS = 1_000_000
@@ -92,4 +93,4 @@ def failure_bursts(portal_log: DataFrame, at_least: int = 10, within_seconds: in
         .withColumn("failures", so_far - too_old)
         .where((F.col("block") == own_block) & (F.col("failures") >= at_least))
     )
-    return failures.join(bursts, ["ip_address", "at_utc"]).select("log_id", "ip_address", "at_utc", "failures")
+    return join_to_one(failures, bursts, ["ip_address", "at_utc"], "log_id").select("log_id", "ip_address", "at_utc", "failures")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.numbers import or_zero
-from leadlens.session import checkpointed
+from leadlens.session import spooled
 
 
 def in_sequence(
@@ -24,13 +24,15 @@ def in_sequence(
     A plain window sends all of a key's rows to one task, and a probe lead or a reload loop can be
     a large part of a table. So the rows are cut into equal ranges of (key, order) and walked range
     by range. Only the last key of a range can run on into the next, so what has to be carried over
-    is one row per range. The ranges come from sampling; the checkpoint fixes them for both readers.
+    is one row per range. The ranges come from sampling; writing them out fixes them for both readers.
     """
     within = Window.partitionBy("_range", *keys).orderBy(*order)
     before = within.rowsBetween(Window.unboundedPreceding, -1)
-    walked = checkpointed(
-        df.repartitionByRange(*keys, *order)
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    walked = spooled(
+        df.repartitionByRange(ranges, *keys, *order)
         .withColumn("_range", F.spark_partition_id())
+        .repartitionById(ranges, "_range")
         .withColumns(
             {"position": F.row_number().over(within).cast("bigint")}
             | {f"previous_{name}": F.lag(name).over(within) for name in previous}

@@ -5,69 +5,79 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.sources.payloads import with_document
+from leadlens.sources.payloads import json_text, with_document
 
 MAX_DEPTH = 8
-GUID = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
-DATE_LIKE = r"\A\d{4}-\d\d-\d\d"
+GUID = r'\A"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}"\z'
+DATE_LIKE = r'\A"\d{4}-\d\d-\d\d'
+# The end of a key that could spell the same path as a nested one, such as "a.b".
+AMBIGUOUS_KEY = r'[.\[\\][^".\[\\]*+"{1,2}\s*:'
+UNREADABLE = "unreadable"
 
 
-def _node(path: str, value: str) -> str:
-    """A JSON value with its path; `members` is set for an object and `elements` for an array."""
-    return f"""named_struct(
-        'path', {path}, 'value', {value},
-        'members', try_cast({value} AS map<string, variant>), 'elements', try_cast({value} AS array<variant>))"""
+def _step_down(nodes: DataFrame) -> DataFrame:
+    """Replace each object by its members, and follow each array by its first element.
 
-
-# The first element stands for its array.
-_CHILDREN = f"""CASE
-    WHEN node.members IS NOT NULL
-        THEN transform(map_entries(node.members), m -> {_node("concat(node.path, '.', m.key)", "m.value")})
-    WHEN size(node.elements) > 0 THEN array({_node("concat(node.path, '[0]')", "node.elements[0]")})
-    ELSE array() END"""
-
-# An object with members is described by them, and gets no kind of its own.
-_KIND_AND_LENGTH = f"""CASE
-    WHEN node.members IS NOT NULL THEN if(size(node.members) = 0, struct('object', NULL), NULL)
-    WHEN node.elements IS NOT NULL THEN struct('array', size(node.elements))
-    ELSE CASE coalesce(schema_of_variant(node.value), 'VOID')
-        WHEN 'VOID' THEN struct('null', NULL)
-        WHEN 'BOOLEAN' THEN struct('bool', NULL)
-        WHEN 'STRING' THEN struct(
-            CASE WHEN node.value::string RLIKE r'{GUID}' THEN 'guid'
-                 WHEN node.value::string RLIKE r'{DATE_LIKE}' THEN 'date-like' ELSE 'string' END,
-            length(node.value::string))
-        ELSE struct('number', NULL) END END"""
+    A node is a `path` with either an object's `members`, an array's `items` and their number of
+    `elements`, or any other value as `json`. Nodes with nothing below them pass through.
+    """
+    below = "coalesce(members, if(size(items) > 0, map('', NULL, '[0]', items[0]), NULL))"
+    return (
+        nodes.selectExpr("*", f"explode_outer({below}) AS (step, child)")
+        .selectExpr(
+            *"origin ambiguous_id elements json child".split(),
+            "if(child IS NULL, path, concat(path, if(elements IS NULL, '.', ''), step)) AS path",
+            "try_cast(child AS map<string, variant>) AS members",
+            "try_cast(child AS array<variant>) AS items",
+        )
+        .selectExpr(
+            *"origin ambiguous_id path members items".split(),
+            "if(child IS NULL, elements, array_size(items)) AS elements",
+            """CASE WHEN child IS NULL THEN json
+                    WHEN items IS NULL AND coalesce(size(members) <= 0, true) THEN to_json(child) END AS json""",
+        )
+    )
 
 
 def json_shape(payloads: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Per `origin`, how many of the `payload` texts have each path with each kind of value.
 
-    Strings and arrays also give their shortest and longest length. Each payload is walked within
-    its own row, level by level, so it is parsed once and only the counts are shuffled.
+    Strings and arrays also give their shortest and longest length. A payload normally has each path
+    once, so nodes are counted where they are found. Only a payload with an ambiguous key takes its
+    `payload_id` through the shuffle, to be counted just once.
     """
-    walked = with_document(payloads, "payload", "variant").select(
-        "origin", F.expr(f"filter(array({_node("'$'", 'document')}), node -> node.members IS NOT NULL)").alias("level_0")
+    nodes = with_document(payloads, "payload", "map<string, variant>").select(
+        "origin",
+        F.when(F.col("payload").rlike(AMBIGUOUS_KEY), F.col("payload_id")).alias("ambiguous_id"),
+        F.lit("$").alias("path"),
+        F.col("document").alias("members"),
+        F.lit(None).cast("array<variant>").alias("items"),
+        F.lit(None).cast("int").alias("elements"),
+        F.when(F.col("document").isNull(), UNREADABLE).when(F.size("document") == 0, "{}").alias("json"),
     )
-    for depth in range(max_depth):
-        walked = walked.withColumn(f"level_{depth + 1}", F.expr(f"flatten(transform(level_{depth}, node -> {_CHILDREN}))"))
+    for _ in range(max_depth):
+        nodes = _step_down(nodes)
 
-    nodes = f"concat({', '.join(f'level_{depth}' for depth in range(max_depth + 1))})"
-    described = f"transform({nodes}, node -> struct(node.path, {_KIND_AND_LENGTH}))"
-    typed = f"cast({described} AS array<struct<path: string, shape: struct<kind: string, length: int>>>)"
-    # A key with a dot in it can share its path with a nested one; the payload still counts once.
-    repeats = "get(seen, i - 1).path <=> node.path AND get(seen, i - 1).shape.kind <=> node.shape.kind"
+    json = F.col("json")
+    is_text = json.startswith('"')
+    kind = (
+        F.when(F.col("elements").isNotNull(), "array")
+        .when(is_text, F.when(json.rlike(GUID), "guid").when(json.rlike(DATE_LIKE), "date-like").otherwise("string"))
+        .when(json.isin("null", UNREADABLE), json)
+        .when(json.isin("true", "false"), "bool")
+        .when(json == "{}", "object")
+        .when(json.isNotNull(), "number")
+    )
+    length = F.coalesce("elements", F.when(is_text, F.length(json_text("json"))))
     return (
-        walked.select("origin", F.expr(f"sort_array(filter({typed}, node -> node.shape IS NOT NULL))").alias("seen"))
-        .select("origin", F.expr(f"inline_outer(transform(seen, (node, i) -> struct(node.path, node.shape, {repeats} AS repeats)))"))
-        .groupBy(
-            "origin",
-            F.coalesce("path", F.lit("$")).alias("json_path"),
-            F.coalesce("shape.kind", F.lit("unreadable")).alias("value_kind"),
-        )
+        nodes.withColumn("length", length)
+        .groupBy("origin", F.col("path").alias("json_path"), kind.alias("value_kind"), "ambiguous_id")
+        .agg(F.count("*").alias("nodes"), F.min("length").alias("min_length"), F.max("length").alias("max_length"))
+        .groupBy("origin", "json_path", "value_kind")
         .agg(
-            (F.count("*") - F.count_if("repeats")).alias("payloads"),
-            F.min("shape.length").alias("min_length"),
-            F.max("shape.length").alias("max_length"),
+            F.sum(F.when(F.col("ambiguous_id").isNull(), F.col("nodes")).otherwise(1)).alias("payloads"),
+            F.min("min_length").alias("min_length"),
+            F.max("max_length").alias("max_length"),
         )
+        .dropna(subset="value_kind")
     )

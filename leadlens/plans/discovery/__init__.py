@@ -64,8 +64,8 @@ def custom_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths and kinds of value in the raw report and metric payloads."""
     feeds = Feeds(spark, data_dir)
-    reports = feeds.fetches().select(F.col("kind").alias("origin"), "payload")
-    metrics = feeds.for_parsing("lead_metrics").select(F.lit("lead_metrics").alias("origin"), "payload")
+    reports = feeds.fetches().select(F.col("kind").alias("origin"), F.col("fetch_id").alias("payload_id"), "payload")
+    metrics = feeds.for_parsing("lead_metrics").select(F.lit("lead_metrics").alias("origin"), F.col("metric_id").alias("payload_id"), "payload")
     return shapes.json_shape(stacked([reports, metrics]))
 
 

@@ -60,6 +60,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def spooled(df: DataFrame) -> DataFrame:
+    """`checkpointed` for many rows: as Parquet they take a fraction of the space, and readers can skip columns."""
+    path = new_folder(df.sparkSession, "spool")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A few control rows as a DataFrame that the optimizer knows to be tiny."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
@@ -62,6 +63,17 @@ class Settings:
     journeys: Mapping[int, str] = field(default_factory=dict)
     export_key: str | None = field(default=None, repr=False)
 
+    @classmethod
+    def parse(cls, toml_text: str, now_utc: datetime) -> Settings:
+        """Settings from TOML with this class's field names. `now_utc` applies unless the text pins the clock."""
+        given = {"now_utc": now_utc} | tomllib.loads(toml_text)
+        if unknown := set(given) - {known.name for known in fields(cls)}:
+            raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
+        if given["now_utc"].tzinfo:
+            given["now_utc"] = given["now_utc"].astimezone(UTC).replace(tzinfo=None)
+        given["journeys"] = {int(affiliate): journey for affiliate, journey in given.get("journeys", {}).items()}
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in given.items()})
+
     @property
     def today(self) -> date:
         return self.now_utc.replace(tzinfo=UTC).astimezone(ZoneInfo(self.zone)).date()

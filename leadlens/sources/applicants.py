@@ -4,31 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.bands import ALL_METRICS, UNKNOWN, Metric
 from leadlens.functions.text import non_empty
-from leadlens.sources.payloads import json_number, json_text, with_document
+from leadlens.sources.payloads import json_text, with_document
 
 RESULT_KEY = "Result"
 
 
 def read_applicants(lead_metrics: DataFrame, metrics: Sequence[Metric] = ALL_METRICS) -> DataFrame:
-    """Every row with `readable`, the lender `result`, and two columns for each metric.
+    """Every row with `readable`, the lender `result`, and a column per metric holding its value as JSON.
 
-    `<name>` is its value: a double, or text for a category, and null when it is unusable.
-    `has_<name>` says whether the key was there at all, because an absent metric is not counted
-    while a null one is counted as unknown.
+    That column is null when the key is absent and the text `null` when its value is, because an
+    absent metric is not counted while a null one counts as unknown. `json_number` and `json_text` read it.
     """
     keys = dict.fromkeys([RESULT_KEY, *(key for metric in metrics for key in metric.keys)])
     parsed = with_document(lead_metrics, "payload", f"struct<{', '.join(f'`{key}` variant' for key in keys)}>")
-    columns = {
-        "readable": F.col("document").isNotNull(),
-        "result": F.coalesce(non_empty(json_text(f"document.{RESULT_KEY}")), F.lit(UNKNOWN)),
-    }
-    for metric in metrics:
-        value = f"coalesce({', '.join(f'document.`{key}`' for key in metric.keys)})"
-        columns[metric.name] = json_text(value) if metric.is_category else json_number(value)
-        columns[f"has_{metric.name}"] = F.expr(f"{value} IS NOT NULL")
-    return parsed.withColumns(columns).drop("payload", "document")
+
+    def first_present(spellings: Sequence[str]) -> Column:
+        return F.expr(f"to_json(coalesce({', '.join(f'document.`{key}`' for key in spellings)}))")
+
+    values = {metric.name: first_present(metric.keys) for metric in metrics}
+    return (
+        parsed.withColumns({"readable": F.col("document").isNotNull(), "result": first_present([RESULT_KEY]), **values})
+        .withColumn("result", F.coalesce(non_empty(json_text("result")), F.lit(UNKNOWN)))
+        .drop("payload", "document")
+    )

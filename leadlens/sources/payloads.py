@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadlens.functions import ColumnOrName
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-PLAIN_DECIMAL = r"\A[+-]?(\d+\.?\d*|\.\d+)\z"
+QUOTED_DECIMAL = r'\A"[+-]?(\d+\.?\d*|\.\d+)"\z'
 
 
 def with_document(df: DataFrame, payload: ColumnOrName, layout: str) -> DataFrame:
@@ -27,18 +27,17 @@ def with_document(df: DataFrame, payload: ColumnOrName, layout: str) -> DataFram
     )
 
 
-def json_number(variant: str) -> Column:
-    """A variant column as a double if it is a number or a quoted plain decimal, else null."""
-    return F.expr(
-        f"""CASE schema_of_variant({variant})
-            WHEN 'STRING' THEN if({variant}::string RLIKE r'{PLAIN_DECIMAL}', try_cast({variant} AS double), NULL)
-            WHEN 'BOOLEAN' THEN NULL
-            ELSE try_cast({variant} AS double) END"""
-    )
+def json_number(json: str) -> Column:
+    """A column holding one JSON value, as a double if that is a number or a quoted plain decimal."""
+    unquoted = f"if(`{json}` RLIKE r'{QUOTED_DECIMAL}', trim(BOTH '\"' FROM `{json}`), NULL)"
+    digits = f"CASE WHEN startswith(`{json}`, '\"') THEN {unquoted} WHEN `{json}` != 'null' THEN `{json}` END"
+    return F.expr(f"try_cast({digits} AS double)")
 
 
-def json_text(variant: str) -> Column:
-    """A variant column as text, with booleans as `True` and `False` and JSON null as null."""
+def json_text(json: str) -> Column:
+    """A column holding one JSON value, as plain text, with booleans as `True` and `False` and null as null."""
     return F.expr(
-        f"if(schema_of_variant({variant}) = 'BOOLEAN', if({variant}::boolean, 'True', 'False'), {variant}::string)"
+        f"""CASE WHEN `{json}` = 'true' THEN 'True' WHEN `{json}` = 'false' THEN 'False'
+            WHEN contains(`{json}`, r'\\') THEN parse_json(`{json}`)::string
+            WHEN `{json}` != 'null' THEN trim(BOTH '"' FROM `{json}`) END"""
     )

@@ -49,7 +49,7 @@ class PublishedTable:
 
     def _current(self) -> dict:
         text = self._folder.read_last("_version-*.json")
-        return json.loads(text) if text else {"version": 0, "folders": [], "batch_id": -1}
+        return json.loads(text) if text else {"version": 0, "folders": [], "added": 0, "batch_id": -1}
 
     def version(self) -> int:
         """How often the table has been published; 0 if it does not exist yet."""
@@ -71,6 +71,12 @@ class PublishedTable:
         """The values of a partition column that hold rows, found without reading any."""
         return {_partition_of(folder)[name] for folder in _within(self._current()["folders"], scope)}
 
+    def last_added(self, name: str) -> list[str]:
+        """The values of a partition column that the latest write gave rows to."""
+        current = self._current()
+        added = current["folders"][len(current["folders"]) - current["added"] :]
+        return sorted({_partition_of(folder)[name] for folder in added})
+
     def replace(self, rows: DataFrame, **scope: Iterable) -> None:
         """Make `rows` the whole table, or the whole of the partitions in `scope`.
 
@@ -127,7 +133,7 @@ class PublishedTable:
             current = self._current()
             withdrawn = set() if dropping is None else set(_within(current["folders"], dropping))
             folders = [folder for folder in current["folders"] if folder not in withdrawn] + added
-            published = current | changes | {"version": current["version"] + 1, "folders": folders}
+            published = current | changes | {"version": current["version"] + 1, "folders": folders, "added": len(added)}
             self._folder.create(f"_version-{published['version']:010d}.json", json.dumps(published))
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:

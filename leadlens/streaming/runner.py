@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from leadlens.session import checkpointed, distinct_days
 from leadlens.sources.published import PublishedTable
 
 
@@ -44,10 +44,9 @@ class DailyView:
         return PublishedTable(spark, f"{self.folder}/{name}", ["business_date"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        partials = checkpointed(self.reduce(batch))
-        days = distinct_days(partials)
         journal = self._table(batch.sparkSession, "journal")
-        journal.append(partials, batch_id=batch_id)
+        journal.append(self.reduce(batch), batch_id=batch_id)
+        days = [date.fromisoformat(day) for day in journal.last_added("business_date")]
         figures = self.combine(journal.read(business_date=days))
         self._table(batch.sparkSession, "figures").replace(figures, business_date=days)
 

@@ -128,7 +128,8 @@ def score_values(
     def error(estimate: str) -> Column:
         return F.sqrt(F.avg((F.col(estimate) - F.col("revenue")) ** 2))
 
-    quality = scored.withColumn("training_mean", examples.agg(F.avg("label")).scalar()).agg(
+    training_mean = examples.where(F.col("business_date") < score_from).agg(F.avg("label")).scalar()
+    quality = scored.withColumn("training_mean", training_mean).agg(
         F.count("*").alias("scored_rows"),
         error("expected_revenue").alias("rmse"),
         error("training_mean").alias("baseline_rmse"),

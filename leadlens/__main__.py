@@ -75,7 +75,9 @@ def _run(arguments: argparse.Namespace) -> int:
     accepted = list(inspect.signature(plan).parameters)[2:]
     options = dict(map(_option, arguments.set)) | ({"out_dir": arguments.out} if arguments.out else {})
     if unknown := sorted(set(options) - set(accepted)):
-        raise ValueError(f"{arguments.plan} does not take {', '.join(unknown)}; it takes {', '.join(accepted) or 'no options'}")
+        raise ValueError(
+            f"{arguments.plan} does not take {', '.join(unknown)}; it takes {', '.join(accepted) or 'no options'}"
+        )
     if "settings" in accepted:
         options["settings"] = _settings(arguments.settings)
 
@@ -99,7 +101,9 @@ def _extract(arguments: argparse.Namespace) -> int:
         source = DatabaseTables(spark, arguments.source, {copy.source: copy.mark_column for copy in plan})
     else:
         source = SourceTables(spark, arguments.source)
-    outcomes = Staging(spark, arguments.staging).run(plan, source.as_stored, _settings(arguments.settings).now_utc, arguments.only)
+    outcomes = Staging(spark, arguments.staging).run(
+        plan, source.as_stored, _settings(arguments.settings).now_utc, arguments.only
+    )
     outcomes.show(len(plan), truncate=False)
     return 0 if outcomes.where(F.col("status") == "failed").isEmpty() else 1
 

@@ -13,7 +13,9 @@ from leadlens.sources import reports
 from leadlens.sources.published import PublishedTable
 
 KEY = list(reports.REPORT_KEY)
-LEDGER_SCHEMA = "shard_id bigint, kind string, business_date date, status string, run_no int, fetch_id bigint, items bigint"
+LEDGER_SCHEMA = (
+    "shard_id bigint, kind string, business_date date, status string, run_no int, fetch_id bigint, items bigint"
+)
 
 
 class ReportArchive:
@@ -47,11 +49,15 @@ class ReportArchive:
         pending = checkpointed(self._pending(shards, period))
         candidates = fetches.where(period.contains()).join(pending, KEY, "left_semi")
         items = or_zero(F.array_size("report.Items")).cast("bigint")
-        found = checkpointed(reports.standing_reports(candidates, reports.ANY_REPORT).select(*KEY, "fetch_id", items.alias("items")))
+        found = checkpointed(
+            reports.standing_reports(candidates, reports.ANY_REPORT).select(*KEY, "fetch_id", items.alias("items"))
+        )
         self.reports.upsert(fetches.join(found, "fetch_id", "left_semi"), KEY, business_date=distinct_days(found))
 
         status = F.when(F.col("fetch_id").isNull(), FAILED).otherwise(OK)
-        marks = pending.join(found, KEY, "left").select(*KEY, status.alias("status"), F.lit(run_no).alias("run_no"), "fetch_id", "items")
+        marks = pending.join(found, KEY, "left").select(
+            *KEY, status.alias("status"), F.lit(run_no).alias("run_no"), "fetch_id", "items"
+        )
         self._ledger.upsert(marks, KEY)
 
     def invalidate(self, kind: str) -> None:

@@ -101,7 +101,9 @@ def collect_lead_quality(store: ReportStore, lead_metrics: DataFrame, days: Sequ
     store.ledger.record("quality", days, distinct_days(rows_read.where(F.col("rows_read") > 0)), "no readable payload")
 
 
-def collect_quality_by_affiliate(store: ReportStore, lead_metrics: DataFrame, affiliate_rows: DataFrame, days: Sequence[date]) -> None:
+def collect_quality_by_affiliate(
+    store: ReportStore, lead_metrics: DataFrame, affiliate_rows: DataFrame, days: Sequence[date]
+) -> None:
     """Store band counts per active affiliate. A day without its affiliate reports is refused."""
     active = checkpointed(histograms.active_affiliates(_on(affiliate_rows, days)))
     ready = distinct_days(active)
@@ -143,7 +145,9 @@ def collect(store: ReportStore, sources: SourceTables, kind: str, today: date, d
         case "quality_by_affiliate":
             collect_quality_by_affiliate(store, sources.for_parsing("lead_metrics"), store["affiliate_rows"], days)
         case "quality_by_tier":
-            collect_quality_by_tier(store, sources.for_parsing("lead_metrics"), sources["pings"], store["tier_rows"], days)
+            collect_quality_by_tier(
+                store, sources.for_parsing("lead_metrics"), sources["pings"], store["tier_rows"], days
+            )
         case "lender_lookup":
             refresh_tier_lookup(store, sources["lender_tiers"])
             store.ledger.record(kind, days)
@@ -154,7 +158,9 @@ def collect(store: ReportStore, sources: SourceTables, kind: str, today: date, d
             raise ValueError(f"unknown kind {kind!r}; expected one of {KINDS}")
 
 
-def catch_up(store: ReportStore, sources: SourceTables, period: DateRange, settings: Settings, kinds: Sequence[str] = KINDS) -> None:
+def catch_up(
+    store: ReportStore, sources: SourceTables, period: DateRange, settings: Settings, kinds: Sequence[str] = KINDS
+) -> None:
     """Collect whatever the ledger lacks of a period, reports first and then the splits that depend on them.
 
     Today is still happening and is left out. A kind that fails is recorded and does not stop the others.
@@ -181,7 +187,9 @@ def collection_summary(store: ReportStore, period: DateRange) -> DataFrame:
         .agg(*[F.count_if(F.col("status") == status).cast("int").alias(f"days_{status}") for status in (OK, FAILED)])
     )
     sizes = [
-        store.table(name).read("business_date date", **part).agg(F.lit(kind).alias("kind"), F.count("*").alias("rows_stored"))
+        store.table(name)
+        .read("business_date date", **part)
+        .agg(F.lit(kind).alias("kind"), F.count("*").alias("rows_stored"))
         for kind, (name, part) in MAIN_TABLES.items()
     ]
     return side_by_side([marks, *sizes], ["kind"]).fillna(0)

@@ -16,7 +16,9 @@ from leadlens.sources.exports import export
 AFFILIATE_COLUMNS = ("affiliate_id", "name", "display_name", "is_internal", "is_active", "is_deleted")
 
 
-def export_dashboard(sources: Mapping[str, DataFrame], days: int, folder: str, settings: Settings) -> dict[str, DataFrame]:
+def export_dashboard(
+    sources: Mapping[str, DataFrame], days: int, folder: str, settings: Settings
+) -> dict[str, DataFrame]:
     """Write the last `days` days as `json/<name>` and `csv/<name>`, and return the JSON as read back."""
     recent = created_since(settings.days_ago(days))
     data_sets = {

@@ -14,7 +14,9 @@ from leadlens.session import concurrently, describe_failure, local_frame
 from leadlens.sources.catalog import DatabaseTables, SourceTables
 
 
-def _gathered(source: SourceTables | DatabaseTables, names: Sequence[str], profile: Callable[[str], DataFrame]) -> DataFrame:
+def _gathered(
+    source: SourceTables | DatabaseTables, names: Sequence[str], profile: Callable[[str], DataFrame]
+) -> DataFrame:
     """Profiles have a row per column, or per column and year, so each is brought back and they form one partition."""
 
     def attempt(name: str) -> DataFrame:
@@ -24,15 +26,24 @@ def _gathered(source: SourceTables | DatabaseTables, names: Sequence[str], profi
         except Exception as error:
             return local_frame(source.spark, [(name, describe_failure(error))], "table_name string, note string")
 
-    gathered = stacked([*concurrently(source.spark, [partial(attempt, name) for name in names]), local_frame(source.spark, [], "note string")])
+    gathered = stacked(
+        [
+            *concurrently(source.spark, [partial(attempt, name) for name in names]),
+            local_frame(source.spark, [], "note string"),
+        ]
+    )
     return gathered.select(*[name for name in gathered.columns if name != "note"], "note").coalesce(1)
 
 
-def each_table(source: SourceTables | DatabaseTables, names: Sequence[str], profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def each_table(
+    source: SourceTables | DatabaseTables, names: Sequence[str], profile: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """One of the `profiling` operators over each table. A table that fails gets one row, with a `note`."""
     return _gathered(source, names, lambda name: profile(source.as_stored(name)))
 
 
 def profile_columns(source: SourceTables | DatabaseTables, names: Sequence[str]) -> DataFrame:
     """`profiling.column_profile` of each table, with the table's stored size."""
-    return _gathered(source, names, lambda name: profiling.column_profile(source.as_stored(name), source.stored_bytes(name)))
+    return _gathered(
+        source, names, lambda name: profiling.column_profile(source.as_stored(name), source.stored_bytes(name))
+    )

@@ -10,7 +10,7 @@ from leadlens.sources.exports import export
 
 
 def read_landing(spark: SparkSession, folder: str, report_path: str, one_per_file: bool = False) -> DataFrame:
-    """The landed pings, parsed once for however many counts follow. Unreadable documents are listed at `report_path`."""
+    """The landed pings, parsed once for all the counts that follow. `report_path` lists unreadable documents."""
     documents = spooled(ping_files.read_documents(spark, folder, one_per_file))
     export(ping_files.unreadable_documents(documents), report_path)
     return ping_files.landed_pings(documents)

@@ -37,13 +37,17 @@ class Pages:
         period, settings = self._period, self._settings
         rows, names, pairs = self._read("affiliate_rows"), self._read("affiliate_lookup"), self._read("pings_by_pair")
         bands = checkpointed(
-            quality.affiliate_bands(self._read("quality_by_affiliate"), rows, INCOME.name, period, settings.test_affiliates)
+            quality.affiliate_bands(
+                self._read("quality_by_affiliate"), rows, INCOME.name, period, settings.test_affiliates
+            )
         )
         trends, paid = affiliates.AffiliateTrends(rows, period, settings), affiliates.PaidAcquisition(rows, period)
         return {
             "funnel": lambda: affiliates.source_funnel(self._read("affiliate_totals"), period),
             "funnel_steps": lambda: affiliates.funnel_steps(rows, names, period, settings.test_affiliates),
-            "scorecard": lambda: affiliates.scorecard(rows, pairs, quality.expected_sold_rates(bands), names, period, settings),
+            "scorecard": lambda: affiliates.scorecard(
+                rows, pairs, quality.expected_sold_rates(bands), names, period, settings
+            ),
             "income_mix": lambda: bands,
             "income_bands": lambda: quality.band_sold_rates(self._read("quality"), bands, INCOME.name, period),
             "alerts": trends.alerts,
@@ -53,7 +57,11 @@ class Pages:
         }
 
     def lenders(self) -> Sections:
-        rows, scope = self._read("tier_rows"), (self._read("tier_lookup"), self._period, self._settings.excluded_lenders)
+        rows, scope = self._read("tier_rows"), (
+            self._read("tier_lookup"),
+            self._period,
+            self._settings.excluded_lenders,
+        )
         trends = lenders.LenderTrends(rows, *scope)
         pairs = PairTrends(self._read("pings_by_pair"), self._period, self._settings)
         return {
@@ -67,7 +75,9 @@ class Pages:
         }
 
     def buyers(self) -> Sections:
-        mix = buyers.BuyerMix(self._read("quality_by_tier"), self._read("tier_lookup"), self._period, self._settings.excluded_lenders)
+        mix = buyers.BuyerMix(
+            self._read("quality_by_tier"), self._read("tier_lookup"), self._period, self._settings.excluded_lenders
+        )
         return {
             "profile": lambda: mix.profile(self._read("quality"), self._read("tier_rows")),
             "shifts": mix.shifts,
@@ -99,7 +109,9 @@ class Pages:
             return page, section, spark.read.text(f"{folder}/{page}/{section}").count()
 
         pages = zip(names, concurrently(spark, [getattr(self, name) for name in names]), strict=True)
-        written = concurrently(spark, [partial(write, page, *section) for page, sections in pages for section in sections.items()])
+        written = concurrently(
+            spark, [partial(write, page, *section) for page, sections in pages for section in sections.items()]
+        )
         index = local_frame(spark, written, "page string, section string, row_count bigint").withColumns(
             {"first_date": F.lit(self._period.start), "last_date": F.lit(self._period.end)}
         )

@@ -70,7 +70,9 @@ def _examples(rows: DataFrame, features: Mapping[str, Column], score_from: date,
     return spooled(hashed.select("metric_id", "business_date", "target", "label", "features"))
 
 
-def _fit_and_apply(learner: LogisticRegression | GeneralizedLinearRegression, examples: DataFrame, path: str) -> DataFrame:
+def _fit_and_apply(
+    learner: LogisticRegression | GeneralizedLinearRegression, examples: DataFrame, path: str
+) -> DataFrame:
     """Fit on the labelled examples, save the model, and score all examples with the model as loaded again."""
     training = examples.dropna(subset="label")
     model = learner.setRegParam(PRIOR_ROWS / training.count()).fit(training)
@@ -85,7 +87,12 @@ def score_sales(lead_metrics: DataFrame, score_from: date, folder: str) -> DataF
     scored = (
         _fit_and_apply(LogisticRegression(maxIter=MAX_PASSES, tol=1e-4), examples, f"{folder}/model")
         .where(F.col("business_date") >= score_from)
-        .select("metric_id", "business_date", F.col("target").alias("sold"), vector_to_array("probability")[1].alias("score"))
+        .select(
+            "metric_id",
+            "business_date",
+            F.col("target").alias("sold"),
+            vector_to_array("probability")[1].alias("score"),
+        )
     )
 
     judged = scored.dropna(subset="sold").withColumn("label", F.col("sold").cast("double"))

@@ -106,7 +106,11 @@ class Staging:
         return (
             self._marks.read(MARKS_SCHEMA)
             .groupBy("target")
-            .agg(F.max("mark").alias("mark"), F.sum("rows_loaded").alias("rows_loaded"), F.max(LOAD_STAMP).alias(LOAD_STAMP))
+            .agg(
+                F.max("mark").alias("mark"),
+                F.sum("rows_loaded").alias("rows_loaded"),
+                F.max(LOAD_STAMP).alias(LOAD_STAMP),
+            )
             .withColumn("minutes_since_load", minutes_between(LOAD_STAMP, instant(now_utc)))
         )
 
@@ -149,7 +153,11 @@ class Staging:
         return self.advance_mark(target, key, now_utc)
 
     def run(
-        self, plan: Sequence[TableCopy], read: Callable[[str], DataFrame], now_utc: datetime, only: Sequence[str] | None = None
+        self,
+        plan: Sequence[TableCopy],
+        read: Callable[[str], DataFrame],
+        now_utc: datetime,
+        only: Sequence[str] | None = None,
     ) -> DataFrame:
         """Stage a whole plan, or `only` some of its targets, and return the run's rows of the history.
 
@@ -170,7 +178,10 @@ class Staging:
         chosen = [copy for copy in plan if only is None or copy.target in only]
         run_no = self._history.version() + 1
         outcomes = concurrently(self.spark, [partial(outcome, copy) for copy in chosen])
-        rows = [(run_no, copy.target, copy.load_mode, *result, now_utc) for copy, result in zip(chosen, outcomes, strict=True)]
+        rows = [
+            (run_no, copy.target, copy.load_mode, *result, now_utc)
+            for copy, result in zip(chosen, outcomes, strict=True)
+        ]
         self._history.append(local_frame(self.spark, rows, HISTORY_SCHEMA).coalesce(1))
         return self.history().where(F.col("run_no") == run_no)
 

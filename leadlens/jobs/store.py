@@ -73,14 +73,18 @@ class Ledger:
         ]
         self._entries.append(local_frame(self._entries.spark, rows, LEDGER_SCHEMA).coalesce(1))
 
-    def record(self, kind: str, days: Sequence[date], collected: Iterable[date] | None = None, reason: str | None = None) -> None:
+    def record(
+        self, kind: str, days: Sequence[date], collected: Iterable[date] | None = None, reason: str | None = None
+    ) -> None:
         """Mark `days` ok, or only the `collected` ones and the others failed for `reason`."""
         collected = set(days if collected is None else collected)
         self._add(kind, {day: (OK, None) if day in collected else (FAILED, reason) for day in days})
 
     def invalidate(self, kind: str) -> None:
         """Have every day of one kind collected again, for instance after its bands were changed."""
-        self._add(kind, dict.fromkeys(distinct_days(self.read().where(F.col("kind") == kind)), (INVALIDATED, "on request")))
+        self._add(
+            kind, dict.fromkeys(distinct_days(self.read().where(F.col("kind") == kind)), (INVALIDATED, "on request"))
+        )
 
     def read(self) -> DataFrame:
         latest = [F.max_by(name, "entry_no").alias(name) for name in ("status", "detail")]

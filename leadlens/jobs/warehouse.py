@@ -41,7 +41,9 @@ def aggregate_tables(base: Mapping[str, DataFrame], zone: str) -> dict[str, Data
     return {
         "application_funnel": funnel.application_funnel(events, zone),
         "stage_funnel": funnel.stage_funnel(events, zone),
-        "daily_performance": funnel.daily_performance(base["fact_application"], base["fact_accept"], base["dim_affiliate"], zone),
+        "daily_performance": funnel.daily_performance(
+            base["fact_application"], base["fact_accept"], base["dim_affiliate"], zone
+        ),
     }
 
 

@@ -122,7 +122,9 @@ def funnel_steps(
     affiliate_rows: DataFrame, affiliates: DataFrame, period: DateRange, test_affiliates: Iterable[int] = ()
 ) -> DataFrame:
     """Report columns as daily stage rows, in the shape that the dashboard's funnel reads."""
-    steps = as_rows(*[{"stage_code": STAGE_CODES[stage], "applications": F.col(step)} for step, stage in STEP_STAGES.items()])
+    steps = as_rows(
+        *[{"stage_code": STAGE_CODES[stage], "applications": F.col(step)} for step, stage in STEP_STAGES.items()]
+    )
     return (
         _real_traffic(affiliate_rows, period, test_affiliates)
         .where(F.col("affiliate_id").isNotNull() & (F.col("received") > 0))
@@ -203,7 +205,9 @@ class AffiliateTrends:
             series.zero_filled(self._daily.drop("leads"), AFFILIATE, self._axis)
             .select("*", series.measure_rows(MEASURES))
             .where(self._applies)
-            .select(*keys, "business_date", series.rolling_rate("numerator", "denominator", keys).alias("rolling_value"))
+            .select(
+                *keys, "business_date", series.rolling_rate("numerator", "denominator", keys).alias("rolling_value")
+            )
         )
 
 
@@ -212,7 +216,9 @@ class PaidAcquisition:
 
     AMOUNTS = ("spend", "revenue", "profit")
 
-    def __init__(self, affiliate_rows: DataFrame, period: DateRange, thresholds: series.Thresholds = series.STANDARD) -> None:
+    def __init__(
+        self, affiliate_rows: DataFrame, period: DateRange, thresholds: series.Thresholds = series.STANDARD
+    ) -> None:
         # One row per day, so the windows below hold at most a year of rows.
         days = Window.partitionBy("source")
         self._period = period
@@ -231,7 +237,8 @@ class PaidAcquisition:
         spans = {"window": self._period.contains(), "current": F.col("recent"), "baseline": ~F.col("recent")}
         sums = self._daily.groupBy("source").agg(
             *[
-                F.struct(F.count_if(rows).alias("days"), *[total(name, rows).alias(name) for name in self.AMOUNTS]).alias(span)
+                F.struct(F.count_if(rows).alias("days"), *[total(name, rows).alias(name) for name in self.AMOUNTS])
+                .alias(span)
                 for span, rows in spans.items()
             ]
         )
@@ -244,7 +251,9 @@ class PaidAcquisition:
             }
             for name in self.AMOUNTS
         ]
-        returns = {"measure": "return_on_spend"} | {f"{span}_value": ratio(f"{span}.revenue", f"{span}.spend") for span in spans}
+        returns = {"measure": "return_on_spend"} | {
+            f"{span}_value": ratio(f"{span}.revenue", f"{span}.spend") for span in spans
+        }
         change = ratio(F.col("current_value") - F.col("baseline_value"), F.abs("baseline_value"))
         return sums.select("window.days", as_rows(*amounts, returns)).select(
             *"measure window_value current_value baseline_value".split(),

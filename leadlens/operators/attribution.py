@@ -31,7 +31,9 @@ CAMPAIGN_FIELDS = {
 NO_CAMPAIGN = "(none)"
 
 
-def pivot_fields(custom_values: DataFrame, fields: Mapping[str, str] = CAMPAIGN_FIELDS, approved: Iterable[str] = ()) -> DataFrame:
+def pivot_fields(
+    custom_values: DataFrame, fields: Mapping[str, str] = CAMPAIGN_FIELDS, approved: Iterable[str] = ()
+) -> DataFrame:
     """One row per application with the last value sent for each listed field; all others are left behind.
 
     Field names pass the same privacy guard as column names, so a device identifier needs approval.
@@ -45,21 +47,26 @@ def pivot_fields(custom_values: DataFrame, fields: Mapping[str, str] = CAMPAIGN_
         .groupBy("application_id")
         .agg(
             *[
-                F.max_by("field_value", F.when(has_value & (F.col("field_no") == number), F.col("value_id"))).alias(column)
+                F.max_by("field_value", F.when(has_value & (F.col("field_no") == number), F.col("value_id")))
+                .alias(column)
                 for number, column in enumerate(fields.values())
             ]
         )
     )
 
 
-def campaign_outcomes(applications: DataFrame, attribution: DataFrame, accepts: DataFrame, pings: DataFrame) -> DataFrame:
+def campaign_outcomes(
+    applications: DataFrame, attribution: DataFrame, accepts: DataFrame, pings: DataFrame
+) -> DataFrame:
     """How far each source and campaign's applications got and what they earned.
 
     Pings, accepts and fields are each reduced to one row per application first, so the joins are
     one to one, share one partitioning and count every application once.
     """
     offers = pings.groupBy("application_id").agg(*outcomes()).drop("sold")
-    campaign = [F.coalesce(F.lower(non_blank(name)), F.lit(NO_CAMPAIGN)).alias(name) for name in ("utm_source", "utm_campaign")]
+    campaign = [
+        F.coalesce(F.lower(non_blank(name)), F.lit(NO_CAMPAIGN)).alias(name) for name in ("utm_source", "utm_campaign")
+    ]
     return (
         with_accept_counts(applications, accepts)
         .join(attribution, "application_id", "left")

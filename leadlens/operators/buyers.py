@@ -24,7 +24,9 @@ MIN_PURCHASES = 20
 
 def _as_buyers(rows: DataFrame, tiers: DataFrame, excluded_lenders: Iterable[int]) -> DataFrame:
     """Each tier's rows twice: once as the tier's own, and once as its lender's."""
-    buyers = as_rows({"scope": "tier", "buyer_id": F.col("tier_id")}, {"scope": "lender", "buyer_id": F.col("lender_id")})
+    buyers = as_rows(
+        {"scope": "tier", "buyer_id": F.col("tier_id")}, {"scope": "lender", "buyer_id": F.col("lender_id")}
+    )
     return with_owner(rows, tiers, excluded_lenders).select("*", buyers)
 
 
@@ -94,7 +96,9 @@ class BuyerMix:
             .groupBy(*BUYER, *BAND)
             .agg(total("numerator").alias("n"), *series.week_sums("numerator"))
             .repartition(*BUYER)
-            .withColumns({f"{side}_denominator": F.sum(f"{side}_numerator").over(metric) for side in ("recent", "earlier")})
+            .withColumns(
+                {f"{side}_denominator": F.sum(f"{side}_numerator").over(metric) for side in ("recent", "earlier")}
+            )
             .withColumn("metric_total", F.col("recent_denominator") + F.col("earlier_denominator"))
             .withColumn("bought", F.max("metric_total").over(Window.partitionBy(*BUYER)))
             .where(F.col("bought") >= MIN_PURCHASES)
@@ -111,7 +115,9 @@ class BuyerMix:
         the band that it bought.
         """
         purchases = checkpointed(self._purchases().withColumn("share", ratio("n", "metric_total")))
-        pool = self._pool(pool_counts).withColumn("pool_share", ratio("pool", F.sum("pool").over(Window.partitionBy("metric"))))
+        pool = self._pool(pool_counts).withColumn(
+            "pool_share", ratio("pool", F.sum("pool").over(Window.partitionBy("metric")))
+        )
         paid = (
             _as_buyers(tier_rows.where(self._period.contains()), self._tiers, self._excluded)
             .groupBy(*BUYER)
@@ -120,7 +126,9 @@ class BuyerMix:
         buyers = purchases.select(*BUYER, "bought").distinct()
         on_offer = buyers.select(*BUYER, F.explode(F.lit([metric.name for metric in SPLIT_METRICS])).alias("metric"))
         return (
-            side_by_side([purchases.select(*BUYER, *BAND, "n", "share"), on_offer.join(pool, "metric")], [*BUYER, *BAND])
+            side_by_side(
+                [purchases.select(*BUYER, *BAND, "n", "share"), on_offer.join(pool, "metric")], [*BUYER, *BAND]
+            )
             .fillna(0, ["n", "share", "pool_share"])
             .join(buyers.join(paid, list(BUYER), "left"), list(BUYER))
             .select(

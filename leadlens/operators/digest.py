@@ -42,7 +42,9 @@ def buyer_digest(
 ) -> DataFrame:
     """Flagged lenders and their main tiers, other movers, weekly falls and rises, moved pairs and mix shifts."""
     at_stake = F.when(F.col("measure") == ACCEPTANCE.name, F.abs(F.col("rel_change") * F.col("revenue").cast("double")))
-    lenders = alerts.groupBy("lender_id", "revenue").agg(F.bool_or("flag").alias("flag"), or_zero(F.max(at_stake)).alias("stake"))
+    lenders = alerts.groupBy("lender_id", "revenue").agg(
+        F.bool_or("flag").alias("flag"), or_zero(F.max(at_stake)).alias("stake")
+    )
     flagged = lenders.where("flag")
     their_tiers = tier_totals.join(flagged, "lender_id", "left_semi")
     main_tiers = top(their_tiers, sizes.tiers_per_flagged, [F.desc("revenue"), F.asc("tier_id")], per=["lender_id"])
@@ -54,7 +56,9 @@ def buyer_digest(
     movers = first(lenders.where(~F.col("flag")), sizes.movers, F.desc("stake"), *by_lender)
     gaps, gap = weeks.select("lender_id", "revenue_gap").distinct(), F.col("revenue_gap")
     moved = pairs.where(F.col("flag") | (F.col("enough") & (F.abs("rel_change") >= sizes.min_pair_change)))
-    shifted = shifts.where((F.col("scope") == "lender") & (F.col("shift") != 0)).withColumnRenamed("buyer_id", "lender_id")
+    shifted = (
+        shifts.where((F.col("scope") == "lender") & (F.col("shift") != 0)).withColumnRenamed("buyer_id", "lender_id")
+    )
     return stacked(
         [
             _section("flagged", flagged, "revenue"),

@@ -55,7 +55,9 @@ def weekly_failures(decoded: DataFrame, last_day: date) -> DataFrame:
         .groupBy("tier_id", "filter_name")
         .agg(*[total(F.lit(1), week.contains("local_date")).alias(name) for name, week in weeks.items()])
         .where(F.greatest(*weeks) > 0)
-        .withColumn("place", F.row_number().over(Window.partitionBy("tier_id").orderBy(F.desc("last_week"), "filter_name")))
+        .withColumn(
+            "place", F.row_number().over(Window.partitionBy("tier_id").orderBy(F.desc("last_week"), "filter_name"))
+        )
     )
 
 

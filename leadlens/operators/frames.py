@@ -29,7 +29,9 @@ def side_by_side(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.max(name).alias(name) for name in rows.columns if name not in keys])
 
 
-def join_to_one(many: DataFrame, one: DataFrame, keys: Sequence[str], row_id: str, keyed: DataFrame | None = None) -> DataFrame:
+def join_to_one(
+    many: DataFrame, one: DataFrame, keys: Sequence[str], row_id: str, keyed: DataFrame | None = None
+) -> DataFrame:
     """An inner join to a large frame with one row per key, salted so that a hot key is spread over many tasks.
 
     A row of `one` is copied only to the salts that its key really has, so ordinary keys are not

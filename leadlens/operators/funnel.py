@@ -15,7 +15,7 @@ from leadlens.functions.labels import FUNNEL_CODES, STAGE_CODES, is_stage, stage
 from leadlens.functions.numbers import exact_mean, or_zero, percent, ratio, total, totals
 from leadlens.functions.text import non_empty, numbered
 from leadlens.functions.times import date_key, epoch_seconds, instant, local_date
-from leadlens.operators.frames import as_rows, stacked
+from leadlens.operators.frames import stacked
 from leadlens.operators.model import CALENDAR, financial_label
 from leadlens.settings import DateRange
 
@@ -138,7 +138,9 @@ def daily_accepts(accepts: DataFrame, zone: str) -> DataFrame:
     )
 
 
-def daily_volume(applied: DataFrame, accepted: DataFrame, period: DateRange, affiliate_id: int | None = None) -> DataFrame:
+def daily_volume(
+    applied: DataFrame, accepted: DataFrame, period: DateRange, affiliate_id: int | None = None
+) -> DataFrame:
     """Applications, sales and sold rate per day, from `daily_applications` and `daily_accepts`."""
     days = stacked([applied, accepted]).where(period.contains("local_date"))
     if affiliate_id is not None:
@@ -166,7 +168,8 @@ def funnel_totals(stage_counts: DataFrame, period: DateRange) -> DataFrame:
             *"scope affiliate_id stage_code".split(),
             stage_attribute("funnel_order").alias("funnel_order"),
             "applications",
-            percent("applications", received.over(Window.partitionBy("affiliate_id", "scope"))).alias("pct_of_received"),
+            percent("applications", received.over(Window.partitionBy("affiliate_id", "scope")))
+            .alias("pct_of_received"),
         )
     )
 
@@ -209,12 +212,16 @@ def compare_definitions(
     counts with a published figure shows which definition and which day boundary it was made with.
     """
     created = F.col("created_utc")
-    inside = {name: (created >= instant(start - ahead)) & (created < instant(end - ahead)) for name, ahead in offsets.items()}
+    inside = {
+        name: (created >= instant(start - ahead)) & (created < instant(end - ahead)) for name, ahead in offsets.items()
+    }
     widest = (created >= instant(start - max(offsets.values()))) & (created < instant(end - min(offsets.values())))
 
     def counted(candidate: str, rows: DataFrame) -> DataFrame:
         per_application = (
-            rows.where(widest).groupBy("application_id").agg(*[F.count_if(kept).alias(name) for name, kept in inside.items()])
+            rows.where(widest)
+            .groupBy("application_id")
+            .agg(*[F.count_if(kept).alias(name) for name, kept in inside.items()])
         )
         named = F.col("application_id").isNotNull()
         figures = [

@@ -40,7 +40,9 @@ def _cells(applicants: DataFrame, metrics: Sequence[Metric], *keys: str) -> Data
     """
 
     def passes_edge(position: int) -> str:
-        edges = [f"{float(metric.edges[position])!r}D" if position < len(metric.edges) else "NULL" for metric in metrics]
+        edges = [
+            f"{float(metric.edges[position])!r}D" if position < len(metric.edges) else "NULL" for metric in metrics
+        ]
         return f"if(number >= array({', '.join(edges)})[metric_no], 1, 0)"
 
     edges_passed = F.expr(" + ".join(["0", *map(passes_edge, range(max(len(metric.edges) for metric in metrics)))]))
@@ -169,5 +171,7 @@ def merge_renamed_metric(counts: DataFrame, old: str, new: str) -> DataFrame:
     """Join a metric's old series to its new name. A day that has both keeps only the new, so none doubles."""
     metric = F.col("metric")
     renamed_days = counts.where(metric == new).select("business_date").distinct()
-    moved = counts.where(metric == old).join(renamed_days, "business_date", "left_anti").withColumn("metric", F.lit(new))
+    moved = (
+        counts.where(metric == old).join(renamed_days, "business_date", "left_anti").withColumn("metric", F.lit(new))
+    )
     return stacked([counts.where(metric != old), moved])

@@ -50,7 +50,9 @@ def orphan_keys(tables: Mapping[str, DataFrame], zone: str) -> DataFrame:
         "unknown_stage": unknown_stages(tables["stage_events"]),
     }
     return stacked(
-        found.select(F.lit(link).alias("link"), F.col(found.columns[0]).cast("string").alias("missing_key"), "orphan_rows")
+        found.select(
+            F.lit(link).alias("link"), F.col(found.columns[0]).cast("string").alias("missing_key"), "orphan_rows"
+        )
         for link, found in links.items()
     )
 
@@ -87,7 +89,8 @@ def _figures(row: DataFrame, *checks: tuple[Column | str, Column | str | None])
 
 def _stage_figures(model: Mapping[str, DataFrame], staged: Mapping[str, DataFrame]) -> DataFrame:
     stages = model["fact_stage"].groupBy("stage_code", "in_funnel").agg(
-        F.count("*").alias("n"), F.count_distinct(F.when(is_stage("received"), F.col("application_id"))).alias("applications")
+        F.count("*").alias("n"),
+        F.count_distinct(F.when(is_stage("received"), F.col("application_id"))).alias("applications"),
     )
     counted = ("received", "terms_accepted", "statement_required", "sell_begun", "sell_completed")
     sums = stages.agg(
@@ -129,10 +132,14 @@ def validate_model(
     """
 
     def orphan_rows(child: str, parent: str, key: str, count_nulls: bool = True) -> DataFrame:
-        return _figures(orphans(model[child], model[parent], key, count_nulls).agg(total("orphan_rows").alias("n")), ("n", None))
+        return _figures(
+            orphans(model[child], model[parent], key, count_nulls).agg(total("orphan_rows").alias("n")), ("n", None)
+        )
 
     def blocked_columns() -> DataFrame:
-        blocked = [name for table in staged.values() for name in table.columns if ColumnGuard().classify(name) == BLOCKED]
+        blocked = [
+            name for table in staged.values() for name in table.columns if ColumnGuard().classify(name) == BLOCKED
+        ]
         return local_frame(spark, [(len(blocked), None)], "found bigint, base bigint")
 
     def load_age() -> DataFrame:
@@ -159,8 +166,12 @@ def validate_model(
             for number, (found, base) in zip(numbers, measured, strict=True)
         ]
 
-    rows = sorted(row for group in concurrently(spark, [partial(verdicts, numbers) for numbers in passes]) for row in group)
-    return local_frame(spark, rows, "check_no int, check_name string, found bigint, base bigint, verdict string, note string")
+    rows = sorted(
+        row for group in concurrently(spark, [partial(verdicts, numbers) for numbers in passes]) for row in group
+    )
+    return local_frame(
+        spark, rows, "check_no int, check_name string, found bigint, base bigint, verdict string, note string"
+    )
 
 
 def _verdict(number: int, found: int | None, base: int | None) -> str:

@@ -70,7 +70,9 @@ def stage_waits(events: DataFrame) -> DataFrame:
         in_sequence(steps, ["application_id"], JOURNEY_ORDER, previous=["stage_code", "created_utc"])
         .where(F.col("position") > 1)
         .withColumn("wait", seconds_between("previous_created_utc", "created_utc").cast("double"))
-        .groupBy("affiliate_id", F.col("previous_stage_code").alias("from_stage"), F.col("stage_code").alias("to_stage"))
+        .groupBy(
+            "affiliate_id", F.col("previous_stage_code").alias("from_stage"), F.col("stage_code").alias("to_stage")
+        )
         .agg(
             F.count("*").alias("moves"),
             F.min("wait").alias("min_seconds"),

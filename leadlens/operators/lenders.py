@@ -23,7 +23,11 @@ BUYER_TERMS = {"processed": "offered", "sent": "passed", "accepted": "bought"}
 BUYER_FIGURES = (*BUYER_TERMS.values(), "revenue")
 
 ACCEPTANCE = series.Measure("acceptance", "accepted", "sent")
-MEASURES = (series.Measure("filter_pass", "sent", "processed"), ACCEPTANCE, series.Measure("redirect_rate", "redirect", "accepted"))
+MEASURES = (
+    series.Measure("filter_pass", "sent", "processed"),
+    ACCEPTANCE,
+    series.Measure("redirect_rate", "redirect", "accepted"),
+)
 
 EVENT_DAYS = 35
 NEW_WITHIN_DAYS = 14
@@ -32,7 +36,9 @@ USUAL_LEVEL_DAYS = 14
 MIN_BOUGHT_BEFORE_STOP = 14
 
 
-def lender_daily(tier_rows: DataFrame, tiers: DataFrame, period: DateRange, excluded_lenders: Iterable[int] = ()) -> DataFrame:
+def lender_daily(
+    tier_rows: DataFrame, tiers: DataFrame, period: DateRange, excluded_lenders: Iterable[int] = ()
+) -> DataFrame:
     """Tiers rolled up to their lenders, and to the whole market, day by day."""
     is_lender = F.grouping("lender_id") == 0
     return (
@@ -94,11 +100,15 @@ class LenderTrends:
         return (
             series.zero_filled(self._daily, ["lender_id"], self._axis)
             .select("*", series.measure_rows(MEASURES))
-            .select(*keys, "business_date", series.rolling_rate("numerator", "denominator", keys).alias("rolling_value"))
+            .select(
+                *keys, "business_date", series.rolling_rate("numerator", "denominator", keys).alias("rolling_value")
+            )
         )
 
 
-def tier_totals(tier_rows: DataFrame, tiers: DataFrame, period: DateRange, excluded_lenders: Iterable[int] = ()) -> DataFrame:
+def tier_totals(
+    tier_rows: DataFrame, tiers: DataFrame, period: DateRange, excluded_lenders: Iterable[int] = ()
+) -> DataFrame:
     """The period's totals of each tier that was offered anything, with its lender and list price."""
     summed = (
         tier_rows.where(period.contains())
@@ -130,7 +140,9 @@ def latest_totals(report_totals: DataFrame, days: int = 90) -> DataFrame:
     )
 
 
-def _in_buyer_terms(tier_rows: DataFrame, tiers: DataFrame, period: DateRange, excluded_lenders: Iterable[int]) -> DataFrame:
+def _in_buyer_terms(
+    tier_rows: DataFrame, tiers: DataFrame, period: DateRange, excluded_lenders: Iterable[int]
+) -> DataFrame:
     rows = with_lender(tier_rows.where(period.contains()), tiers, excluded_lenders)
     return rows.withColumnsRenamed(BUYER_TERMS).select("tier_id", "lender_id", "business_date", *BUYER_FIGURES)
 
@@ -177,7 +189,9 @@ def lender_weeks(
     )
 
 
-def tier_events(tier_rows: DataFrame, tiers: DataFrame, last_day: date, excluded_lenders: Iterable[int] = ()) -> DataFrame:
+def tier_events(
+    tier_rows: DataFrame, tiers: DataFrame, last_day: date, excluded_lenders: Iterable[int] = ()
+) -> DataFrame:
     """Tiers that started, went quiet or stopped buying in the five weeks up to `last_day`.
 
     Each comes with its daily level over the stretch that shows what is at stake: since the start
@@ -203,7 +217,10 @@ def tier_events(tier_rows: DataFrame, tiers: DataFrame, last_day: date, excluded
         & (summed("offered", last_week.contains()) > 0)
     )
     finding = (
-        F.when(first_offer > last_day - timedelta(days=NEW_WITHIN_DAYS), event("new tier", first_offer, first_offer, last_day))
+        F.when(
+            first_offer > last_day - timedelta(days=NEW_WITHIN_DAYS),
+            event("new tier", first_offer, first_offer, last_day),
+        )
         .when(
             last_offer <= last_day - timedelta(days=QUIET_AFTER_DAYS),
             event("offered nothing", F.date_add(last_offer, 1), usual_from, last_offer),
@@ -217,6 +234,11 @@ def tier_events(tier_rows: DataFrame, tiers: DataFrame, last_day: date, excluded
         .where(F.col("finding").isNotNull())
         .select("*", "finding.*")
         .groupBy("tier_id", "lender_id", "event", "since_date", "first", "last")
-        .agg(*[ratio(total(name, in_stretch), stretch_days).alias(f"{name}_per_day") for name in ("offered", "bought", "revenue")])
+        .agg(
+            *[
+                ratio(total(name, in_stretch), stretch_days).alias(f"{name}_per_day")
+                for name in ("offered", "bought", "revenue")
+            ]
+        )
         .drop("first", "last")
     )

@@ -16,9 +16,9 @@ LENDER_TYPES = ("direct", "network", "product", "other")
 
 EDIT_ORDER = ("at_utc", "log_id")
 TIER_FIELD = ["tier_id", "field"]
-AUDIT_SCHEMA = (
-    "log_id bigint, tier_id bigint, field string, at_utc timestamp_ntz, username string, old_value string, new_value string"
-)
+AUDIT_SCHEMA = """
+    log_id bigint, tier_id bigint, field string, at_utc timestamp_ntz, username string,
+    old_value string, new_value string"""
 
 
 def _cleaned(field: str) -> Column:
@@ -28,7 +28,10 @@ def _cleaned(field: str) -> Column:
 
 def _screened(portal_log: DataFrame) -> DataFrame:
     untargeted = F.col("tier_id").isNull() & F.col("lender_id").isNull()
-    reason = F.when(~_cleaned("lender_type").isin(*LENDER_TYPES), "unknown lender type").when(untargeted, "no tier or lender")
+    reason = (
+        F.when(~_cleaned("lender_type").isin(*LENDER_TYPES), "unknown lender type")
+        .when(untargeted, "no tier or lender")
+    )
     return portal_log.where(F.col("kind") == "edit").withColumn("reason", reason)
 
 
@@ -44,7 +47,10 @@ def field_edits(portal_log: DataFrame, tiers: DataFrame) -> DataFrame:
     A tier's form sets the fields given, and a blank clears one. A lender's form reaches all its
     tiers, where a blank leaves each tier's own value alone.
     """
-    fields = [{"field": name, "given": F.col(f"form.{name}").isNotNull(), "new_value": _cleaned(name)} for name in FIELD_LENGTHS]
+    fields = [
+        {"field": name, "given": F.col(f"form.{name}").isNotNull(), "new_value": _cleaned(name)}
+        for name in FIELD_LENGTHS
+    ]
     given = _screened(portal_log).where(F.col("reason").isNull()).select("*", as_rows(*fields)).where("given")
     on_tier = F.col("tier_id").isNotNull()
     on_lender = (
@@ -62,7 +68,9 @@ def audit_changes(edits: DataFrame, earlier_audit: DataFrame) -> DataFrame:
     been applied or overtaken already, which makes applying a batch twice harmless.
     """
     stamp = F.struct(*EDIT_ORDER)
-    stored = newest(earlier_audit, TIER_FIELD, EDIT_ORDER).select(*TIER_FIELD, stamp.alias("stamp"), F.col("new_value").alias("stored"))
+    stored = newest(earlier_audit, TIER_FIELD, EDIT_ORDER).select(
+        *TIER_FIELD, stamp.alias("stamp"), F.col("new_value").alias("stored")
+    )
     pending = edits.join(stored, TIER_FIELD, "left").where(F.col("stamp").isNull() | (stamp > F.col("stamp")))
     return (
         in_sequence(pending, TIER_FIELD, EDIT_ORDER, previous=["new_value"])

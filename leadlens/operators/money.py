@@ -42,7 +42,11 @@ def live_money(readings: DataFrame) -> DataFrame:
 
 def daily_money(affiliate_rows: DataFrame, live: DataFrame | None, test_affiliates: Iterable[int] = ()) -> DataFrame:
     """A day's finished figures once it has any, and until then its live ones, told apart by `is_live`."""
-    finished = affiliate_rows.where(not_among("affiliate_id", test_affiliates)).groupBy(*SOURCE_DAY).agg(*totals(COUNTS, AMOUNTS))
+    finished = (
+        affiliate_rows.where(not_among("affiliate_id", test_affiliates))
+        .groupBy(*SOURCE_DAY)
+        .agg(*totals(COUNTS, AMOUNTS))
+    )
     both = stacked(rows.withColumn("is_live", F.lit(rows is live)) for rows in (finished, live) if rows is not None)
     return top(both, 1, [F.asc("is_live")], per=SOURCE_DAY).select(*SOURCE_DAY, "is_live", *COUNTS, *AMOUNTS)
 

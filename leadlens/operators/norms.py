@@ -52,7 +52,9 @@ def norm_days(days: DataFrame, today: date, ladder: str) -> DataFrame:
         return F.expr(f"array_intersect(transform({offsets}, n -> date_add(target_date, n)), finished)")
 
     def rung(number: int, dates: Column, at_least: int = 1, at_most: int = WANTED_NORM_DAYS) -> Column:
-        return F.when(F.size(dates) >= at_least, F.struct(F.lit(number).alias("rung"), F.slice(dates, 1, at_most).alias("dates")))
+        return F.when(
+            F.size(dates) >= at_least, F.struct(F.lit(number).alias("rung"), F.slice(dates, 1, at_most).alias("dates"))
+        )
 
     same_weekday = rung(1, finished(WEEK, WEEKDAY_REACH), ENOUGH_NORM_DAYS)
     any_earlier = rung(2, finished(1, ANY_DAY_REACH), at_most=ANY_DAY_REACH)
@@ -103,19 +105,32 @@ class _Comparison:
     """Hourly rows of real traffic, each tagged with the target date and side that it counts toward."""
 
     def __init__(
-        self, hours: Hours, period: DateRange, ladder: str, settings: Settings, affiliates: DataFrame | None, traffic: str
+        self,
+        hours: Hours,
+        period: DateRange,
+        ladder: str,
+        settings: Settings,
+        affiliates: DataFrame | None,
+        traffic: str,
     ) -> None:
         self._spark = hours.marks.sparkSession
         # At most 90 targets of 28 days each. Knowing the dates lets the scans skip all other days.
         chosen = norm_days(hours.marks.where(within_reach(period).contains()), settings.today, ladder)
-        norms = dict(chosen.where(period.contains("target_date")).groupBy("target_date").agg(F.collect_list("norm_date")).collect())
+        norms = dict(
+            chosen.where(period.contains("target_date"))
+            .groupBy("target_date")
+            .agg(F.collect_list("norm_date"))
+            .collect()
+        )
         uses = [(day, day, "day", 1) for day in period.dates()]
         uses += [(day, target, "norm", len(days)) for target, days in norms.items() for day in days]
         self._uses = local_frame(self._spark, uses, "business_date date, target_date date, side string, divisor int")
 
         def counted(rows: DataFrame) -> DataFrame:
             wanted = F.col("business_date").isin(sorted({use[0] for use in uses}))
-            return of_traffic(rows.where(wanted & not_among("affiliate_id", settings.test_affiliates)), affiliates, traffic)
+            return of_traffic(
+                rows.where(wanted & not_among("affiliate_id", settings.test_affiliates)), affiliates, traffic
+            )
 
         self._leads = counted(hours.leads)
         self._sales = counted(hours.sales).where(not_among("lender_id", settings.excluded_lenders))
@@ -129,7 +144,10 @@ class _Comparison:
 
         # Filter failures are a lender's and an affiliate's concern; a tier is measured on what reached it.
         turned_away = F.when(F.col("scope") == "tier", 0).otherwise(F.col("filtered"))
-        sales = self._sales.select("*", entities("lender", "tier", "affiliate")).withColumn("offered", F.col("reached") + turned_away)
+        sales = (
+            self._sales.select("*", entities("lender", "tier", "affiliate"))
+            .withColumn("offered", F.col("reached") + turned_away)
+        )
         leads = self._leads.select("*", entities("affiliate")).where(F.lit(with_leads))
         return (
             stacked([sales, leads])
@@ -141,9 +159,13 @@ class _Comparison:
     def _sides(self, scopes: Sequence[str], along: str, axis: Sequence) -> DataFrame:
         """Per entity and axis point, `day_<figure>` beside `norm_<figure>`; the total is always there."""
         figures = [
-            total(ratio(name, "divisor"), F.col("side") == side).alias(f"{side}_{name}") for side in SIDES for name in FIGURES
+            total(ratio(name, "divisor"), F.col("side") == side).alias(f"{side}_{name}")
+            for side in SIDES
+            for name in FIGURES
         ]
-        placeholder = self._spark.range(1, numPartitions=1).select(F.lit("total").alias("scope"), F.lit(axis[0]).alias(along))
+        placeholder = self._spark.range(1, numPartitions=1).select(
+            F.lit("total").alias("scope"), F.lit(axis[0]).alias(along)
+        )
         return (
             stacked([self._sums(scopes, along), placeholder])
             .groupBy(*ENTITY, along)
@@ -173,12 +195,15 @@ class _Comparison:
         """Each lender's `day` and `norm` figures, beside the market's as `all.day` and `all.norm`."""
         figures = ("leads", "sold", "sold_value")
         sides = [
-            F.struct(*[total(ratio(name, "divisor"), F.col("side") == side).alias(name) for name in figures]).alias(side)
+            F.struct(*[total(ratio(name, "divisor"), F.col("side") == side).alias(name) for name in figures])
+            .alias(side)
             for side in SIDES
         ]
         rows = checkpointed(self._sums(["total", "lender"], with_leads=with_leads).groupBy(*ENTITY).agg(*sides))
         market = rows.where(F.col("scope") == "total").select(F.struct(*SIDES)).scalar()
-        return rows.where(F.col("scope") == "lender").select(F.col("entity_id").alias("lender_id"), *SIDES, market.alias("all"))
+        return rows.where(F.col("scope") == "lender").select(
+            F.col("entity_id").alias("lender_id"), *SIDES, market.alias("all")
+        )
 
     def lender_movers(self) -> DataFrame:
         """Lenders that bought clearly more or fewer than their usual share of the leads would have been.
@@ -233,7 +258,12 @@ class DayComparison(_Comparison):
     """One day, finished or not, against its norm."""
 
     def __init__(
-        self, hours: Hours, day: date, settings: Settings, affiliates: DataFrame | None = None, traffic: str = ALL_TRAFFIC
+        self,
+        hours: Hours,
+        day: date,
+        settings: Settings,
+        affiliates: DataFrame | None = None,
+        traffic: str = ALL_TRAFFIC,
     ) -> None:
         super().__init__(hours, DateRange(day, day), HOURLY, settings, affiliates, traffic)
         self._mark = hours.marks.where(F.col("business_date") == day)
@@ -264,7 +294,9 @@ class DayComparison(_Comparison):
                 "local_hour",
                 F.sum("day").over(so_far).alias("so_far"),
                 F.sum("norm").over(so_far).alias("norm_so_far"),
-                F.sum("norm").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("norm_total"),
+                F.sum("norm")
+                .over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+                .alias("norm_total"),
             )
             .where(F.col("local_hour") <= self._mark.select(hour_of("as_of")).scalar())
             .withColumn("pace", ratio("so_far", "norm_so_far"))
@@ -279,7 +311,12 @@ class PeriodComparison(_Comparison):
     """
 
     def __init__(
-        self, hours: Hours, period: DateRange, settings: Settings, affiliates: DataFrame | None = None, traffic: str = ALL_TRAFFIC
+        self,
+        hours: Hours,
+        period: DateRange,
+        settings: Settings,
+        affiliates: DataFrame | None = None,
+        traffic: str = ALL_TRAFFIC,
     ) -> None:
         if not 1 <= period.days <= MAX_PERIOD_DAYS:
             raise ValueError(f"a period has 1 to {MAX_PERIOD_DAYS} days, not {period.days}")

@@ -67,5 +67,8 @@ class PairTrends:
     def lines(self) -> DataFrame:
         """Each pair on every collected day, with rolling seven-day purchases and acceptance."""
         return series.zero_filled(self._daily, PAIR, self._axis).withColumns(
-            {"bought_per_day": series.rolling_mean("sold", PAIR), "acceptance": series.rolling_rate("sold", "passed", PAIR)}
+            {
+                "bought_per_day": series.rolling_mean("sold", PAIR),
+                "acceptance": series.rolling_rate("sold", "passed", PAIR),
+            }
         )

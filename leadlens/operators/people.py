@@ -53,7 +53,8 @@ def repeat_applications(applications: DataFrame, accepts: DataFrame, zone: str,
         local_date("created_utc", zone).alias("local_date"),
         F.col("sold").cast("int"),
     )
-    return in_sequence(history, ["lead_id"], ["created_utc", "application_id"], previous=["local_date"], earlier=["sold"]).select(
+    order = ["created_utc", "application_id"]
+    return in_sequence(history, ["lead_id"], order, previous=["local_date"], earlier=["sold"]).select(
         lead_key.alias("lead_key"),
         F.col("position").alias("application_no"),
         "local_date",

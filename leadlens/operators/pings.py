@@ -58,7 +58,11 @@ def _daily_counts(pings: DataFrame, *keys: str) -> DataFrame:
     return (
         with_defaults(pings)
         .groupBy("business_date", *keys, "status_code")
-        .agg(F.count("*").alias("pings"), F.count_distinct("application_id").alias("applications"), *totals(money=["cost"]))
+        .agg(
+            F.count("*").alias("pings"),
+            F.count_distinct("application_id").alias("applications"),
+            *totals(money=["cost"]),
+        )
     )
 
 
@@ -113,12 +117,16 @@ def first_pings(pings: DataFrame) -> DataFrame:
         with_defaults(pings)
         .where(is_timed() & F.col("lead_id").isNotNull())
         .groupBy("lead_id", "business_date")
-        .agg(F.min(F.struct("created_local", "ping_id", "affiliate_id")).alias("first"), F.bool_or(is_sold()).alias("sold"))
+        .agg(
+            F.min(F.struct("created_local", "ping_id", "affiliate_id")).alias("first"),
+            F.bool_or(is_sold()).alias("sold"),
+        )
     )
 
 
 def count_first_pings(firsts: DataFrame) -> DataFrame:
-    return firsts.groupBy("business_date", hour_of("first.created_local").alias("local_hour"), "first.affiliate_id").agg(
+    hour = hour_of("first.created_local").alias("local_hour")
+    return firsts.groupBy("business_date", hour, "first.affiliate_id").agg(
         F.count("*").alias("leads"), F.count_if("sold").alias("sold_leads")
     )
 
@@ -170,7 +178,9 @@ def status_mix(tier_counts: DataFrame, period: DateRange, excluded_lenders: Iter
     )
 
 
-def reach(tier_counts: DataFrame, days: DataFrame, period: DateRange, excluded_lenders: Iterable[int] = ()) -> DataFrame:
+def reach(
+    tier_counts: DataFrame, days: DataFrame, period: DateRange, excluded_lenders: Iterable[int] = ()
+) -> DataFrame:
     """One row of headline figures. Leads and applications add up `day_totals`, so they count once per day."""
     volume = days.where(period.contains()).agg(*totals(["pings", "leads", "applications"]))
     answers = _of_live_lenders(tier_counts, period, excluded_lenders).agg(*counted_outcomes())
@@ -190,7 +200,9 @@ def league(
     summed = (
         _of_live_lenders(tier_counts, period, excluded_lenders)
         .groupBy("lender_id", "tier_id")
-        .agg(*totals(["pings"]), *counted_outcomes(), total("pings", F.col("status_code") == DECLINED).alias("declined"))
+        .agg(
+            *totals(["pings"]), *counted_outcomes(), total("pings", F.col("status_code") == DECLINED).alias("declined")
+        )
         .where(F.col("reached") > 0)
     )
     return (

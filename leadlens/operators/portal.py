@@ -55,7 +55,11 @@ def sessions(portal_log: DataFrame, gap_seconds: int = QUARTER_HOUR) -> DataFram
     pages = F.sort_array(F.collect_list(F.when(F.col("path").isNotNull(), F.struct("first_view", "path"))))["path"]
     return (
         views.groupBy("username", "slot", "path")
-        .agg(F.min(F.struct("at_utc", "log_id")).alias("first_view"), F.max("at_utc").alias("last"), F.count("*").alias("views"))
+        .agg(
+            F.min(F.struct("at_utc", "log_id")).alias("first_view"),
+            F.max("at_utc").alias("last"),
+            F.count("*").alias("views"),
+        )
         .join(slots, ["username", "slot"])
         .groupBy("username", "session_no", "path")
         .agg(F.min("first_view").alias("first_view"), F.max("last").alias("last"), F.sum("views").alias("views"))
@@ -93,4 +97,7 @@ def failure_bursts(portal_log: DataFrame, at_least: int = 10, within_seconds: in
         .withColumn("failures", so_far - too_old)
         .where((F.col("block") == own_block) & (F.col("failures") >= at_least))
     )
-    return join_to_one(failures, bursts, ["ip_address", "at_utc"], "log_id").select("log_id", "ip_address", "at_utc", "failures")
+    return (
+        join_to_one(failures, bursts, ["ip_address", "at_utc"], "log_id")
+        .select("log_id", "ip_address", "at_utc", "failures")
+    )

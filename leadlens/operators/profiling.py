@@ -33,15 +33,24 @@ def _value(field: StructField) -> Column:
 
 def filled_rows(table: DataFrame) -> DataFrame:
     """Each column's non-null values beside the table's rows, in one pass."""
-    counts = [F.struct(F.lit(field.name).alias("column_name"), F.count(_value(field)).alias("filled_rows")) for field in table.schema]
+    counts = [
+        F.struct(F.lit(field.name).alias("column_name"), F.count(_value(field)).alias("filled_rows"))
+        for field in table.schema
+    ]
     as_array = F.array(*counts).cast("array<struct<column_name: string, filled_rows: bigint>>")
-    return table.agg(as_array.alias("columns"), F.count("*").alias("table_rows")).select(F.inline("columns"), "table_rows")
+    return (
+        table.agg(as_array.alias("columns"), F.count("*").alias("table_rows")).select(F.inline("columns"), "table_rows")
+    )
 
 
 def table_size(table: DataFrame) -> DataFrame:
     """A table's exact rows and its columns, and whether it is small enough to be a lookup."""
     rows = F.count("*")
-    return table.agg(rows.alias("table_rows"), F.lit(len(table.columns)).alias("table_columns"), rows.between(1, MAX_LOOKUP_ROWS).alias("is_lookup"))
+    return table.agg(
+        rows.alias("table_rows"),
+        F.lit(len(table.columns)).alias("table_columns"),
+        rows.between(1, MAX_LOOKUP_ROWS).alias("is_lookup"),
+    )
 
 
 def column_profile(table: DataFrame, stored_bytes: int | None = None) -> DataFrame:
@@ -52,7 +61,8 @@ def column_profile(table: DataFrame, stored_bytes: int | None = None) -> DataFra
             F.lit(ordinal).alias("ordinal"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
             F.count(_value(field)).alias("filled"),
-            (F.max(F.length(_value(field))) if isinstance(field.dataType, StringType) else F.lit(None).cast("int")).alias("max_length"),
+            (F.max(F.length(_value(field))) if isinstance(field.dataType, StringType) else F.lit(None).cast("int"))
+            .alias("max_length"),
         )
         for ordinal, field in enumerate(table.schema, start=1)
     ]
@@ -60,7 +70,9 @@ def column_profile(table: DataFrame, stored_bytes: int | None = None) -> DataFra
     is_code = F.col("column_name").isin([field.name for field in codes])
     # A pass of its own, so that the rows are multiplied for the few code columns only.
     distinct = [part for field in codes for part in (F.lit(field.name), F.count_distinct(_value(field)))]
-    values = F.try_element_at(table.agg(F.create_map(*distinct)).scalar(), F.col("column_name")) if codes else F.lit(None)
+    values = (
+        F.try_element_at(table.agg(F.create_map(*distinct)).scalar(), F.col("column_name")) if codes else F.lit(None)
+    )
     return (
         table.agg(F.array(*measured).alias("columns"), F.count("*").alias("table_rows"))
         .select(F.inline("columns"), "table_rows")
@@ -94,7 +106,9 @@ def schema_diff(left: DataFrame, right: DataFrame) -> DataFrame:
     only_right = [f"`{name}`" for name in right.columns if name not in left.columns]
     measured = [filled_rows(left), *([filled_rows(right.select(only_right))] if only_right else [])]
     name = F.col("column_name")
-    return stacked(measured).select(name, name.isin(left.columns).alias("in_left"), name.isin(right.columns).alias("in_right"), "filled_rows")
+    return stacked(measured).select(
+        name, name.isin(left.columns).alias("in_left"), name.isin(right.columns).alias("in_right"), "filled_rows"
+    )
 
 
 def date_coverage(table: DataFrame) -> DataFrame:
@@ -129,10 +143,18 @@ def key_candidates(tables: Mapping[str, DataFrame], parents: Mapping[str, str])
     spark = next(iter(tables.values())).sparkSession
     ids = [(name, field) for name, table in tables.items() for field in table.schema if field.name.endswith("_id")]
     described = [
-        (number, name, field.name, parents.get(field.name) == name, None if parents.get(field.name) == name else parents.get(field.name))
+        (
+            number,
+            name,
+            field.name,
+            parents.get(field.name) == name,
+            None if parents.get(field.name) == name else parents.get(field.name),
+        )
         for number, (name, field) in enumerate(ids)
     ]
-    columns = local_frame(spark, described, "column_no int, table_name string, column_name string, is_parent boolean, parent_table string")
+    columns = local_frame(
+        spark, described, "column_no int, table_name string, column_name string, is_parent boolean, parent_table string"
+    )
 
     def cell(number: int, field: StructField) -> dict:
         numeric = isinstance(field.dataType, IntegralType)
@@ -143,7 +165,9 @@ def key_candidates(tables: Mapping[str, DataFrame], parents: Mapping[str, str])
         }
 
     cells = stacked(
-        tables[table].select(as_rows(*[cell(number, field) for number, (name, field) in enumerate(ids) if name == table]))
+        tables[table].select(
+            as_rows(*[cell(number, field) for number, (name, field) in enumerate(ids) if name == table])
+        )
         for table in dict(ids)
     )
     filled = F.col("number").isNotNull() | F.col("text").isNotNull()

@@ -30,10 +30,16 @@ def _leads_and_sales(counts: DataFrame, metric: str, period: DateRange, *keys: s
 
 
 def affiliate_bands(
-    affiliate_counts: DataFrame, affiliate_rows: DataFrame, metric: str, period: DateRange, test_affiliates: Iterable[int] = ()
+    affiliate_counts: DataFrame,
+    affiliate_rows: DataFrame,
+    metric: str,
+    period: DateRange,
+    test_affiliates: Iterable[int] = (),
 ) -> DataFrame:
     """Leads and sales per band for each affiliate, under every source whose report has ever named it."""
-    members = affiliate_rows.where(not_among("affiliate_id", test_affiliates)).select("source", "affiliate_id").distinct()
+    members = (
+        affiliate_rows.where(not_among("affiliate_id", test_affiliates)).select("source", "affiliate_id").distinct()
+    )
     return _leads_and_sales(affiliate_counts, metric, period, "affiliate_id").join(members, "affiliate_id")
 
 
@@ -54,7 +60,9 @@ def expected_sold_rates(bands: DataFrame) -> DataFrame:
     return (
         bands.withColumn("band_rate", ratio(F.sum("sold").over(band), F.sum("leads").over(band)))
         .groupBy("source", "affiliate_id")
-        .agg(*totals(["leads"]), ratio(F.sum(F.col("leads") * F.col("band_rate")), F.sum("leads")).alias("expected_rate"))
+        .agg(
+            *totals(["leads"]), ratio(F.sum(F.col("leads") * F.col("band_rate")), F.sum("leads")).alias("expected_rate")
+        )
     )
 
 
@@ -84,7 +92,9 @@ def quality_lift(pool_counts: DataFrame, period: DateRange, results: int = 4) ->
         "share_pct": percent("leads", metric_leads),
         "rate_pct": rate,
         "lift_points": lift,
-        "mark": F.when(F.abs(lift) >= STRONG_LIFT, "strong").when(F.abs(lift) >= MARKED_LIFT, "marked").otherwise("none"),
+        "mark": F.when(F.abs(lift) >= STRONG_LIFT, "strong").when(
+            F.abs(lift) >= MARKED_LIFT, "marked"
+        ).otherwise("none"),
     }
     shown = F.col("leads") >= MIN_SHOWN_LEADS
     return cells.select(

@@ -37,7 +37,9 @@ CROSS_CHECK = Tolerance(0.01, 0.05, "warn")
 
 def worst_grade(grades: Column) -> Column:
     """The worst of an array of grades; `ok` if it is empty."""
-    return F.when(F.array_contains(grades, "fail"), "fail").when(F.array_contains(grades, "warn"), "warn").otherwise("ok")
+    return (
+        F.when(F.array_contains(grades, "fail"), "fail").when(F.array_contains(grades, "warn"), "warn").otherwise("ok")
+    )
 
 
 def verify_additivity(range_totals: DataFrame, day_totals: DataFrame) -> DataFrame:
@@ -76,25 +78,39 @@ def _in_common_terms(rows: DataFrame, side: str) -> DataFrame:
     return rows.select(
         "business_date",
         "feed",
-        *[F.when(is_tiers, F.col(tier)).otherwise(F.col(other)).alias(f"{side}_{name}") for name, tier, other in figures],
+        *[
+            F.when(is_tiers, F.col(tier)).otherwise(F.col(other)).alias(f"{side}_{name}")
+            for name, tier, other in figures
+        ],
     )
 
 
-def day_figures(report_totals: DataFrame, tier_rows: DataFrame, affiliate_rows: DataFrame, pings: DataFrame) -> DataFrame:
+def day_figures(
+    report_totals: DataFrame, tier_rows: DataFrame, affiliate_rows: DataFrame, pings: DataFrame
+) -> DataFrame:
     """Each feed's day twice: its stated total beside the sum of its details, so disagreements stay visible.
 
     For the ping log, the details are the timed pings, which are all that the hourly pages can show.
     """
-    details = stacked([tier_rows.withColumn("feed", F.lit("tiers")), affiliate_rows.withColumnRenamed("source", "feed")])
+    details = stacked(
+        [tier_rows.withColumn("feed", F.lit("tiers")), affiliate_rows.withColumnRenamed("source", "feed")]
+    )
     logged = (
         pings.groupBy("business_date", F.lit("pings").alias("feed"))
         .agg(*outcomes(prefix="total_"), *outcomes(is_timed(), prefix="detail_"))
-        .toDF("business_date", "feed", *[f"{side}_{name}" for side in ("total", "detail") for name in ("volume", "sold", "money")])
+        .toDF(
+            "business_date",
+            "feed",
+            *[f"{side}_{name}" for side in ("total", "detail") for name in ("volume", "sold", "money")],
+        )
     )
     reported = (
         stacked([_in_common_terms(report_totals, "total"), _in_common_terms(details, "detail")])
         .groupBy("business_date", "feed")
-        .agg(*totals(["total_volume", "total_sold"], ["total_money"]), *totals(["detail_volume", "detail_sold"], ["detail_money"]))
+        .agg(
+            *totals(["total_volume", "total_sold"], ["total_money"]),
+            *totals(["detail_volume", "detail_sold"], ["detail_money"]),
+        )
     )
     return reported.unionByName(logged)
 
@@ -122,7 +138,9 @@ def reconcile_days(
         .agg(*outcomes(prefix="log_"), *outcomes(live_lender, "kept_"), *outcomes(on_pages, "hourly_"))
     )
     calendar = pings.sparkSession.range(1, numPartitions=1).select(F.explode(period.calendar()).alias("business_date"))
-    days = side_by_side([calendar, by_feed(report_totals, "stored"), by_feed(restated_totals, "restated"), logged], ["business_date"])
+    days = side_by_side(
+        [calendar, by_feed(report_totals, "stored"), by_feed(restated_totals, "restated"), logged], ["business_date"]
+    )
 
     def check(name: str, stored: str, other: str, tolerance: Tolerance) -> dict:
         sides = {"stored": F.expr(stored).cast(MONEY), "other": F.expr(other).cast(MONEY)}
@@ -133,7 +151,9 @@ def reconcile_days(
         for feed, names in FEED_FIGURES.items()
         for name in names
     ] + [
-        check("revenue_across", "stored_tiers_revenue", "stored_external_revenue + stored_internal_revenue", CROSS_CHECK),
+        check(
+            "revenue_across", "stored_tiers_revenue", "stored_external_revenue + stored_internal_revenue", CROSS_CHECK
+        ),
         check("sent_reached", "stored_tiers_sent", "log_reached", CROSS_CHECK),
         check("hourly_sold", "hourly_sold", "kept_sold", CROSS_CHECK),
         check("hourly_value", "hourly_sold_value", "kept_sold_value", CROSS_CHECK),
@@ -187,7 +207,9 @@ def collection_health(attempts: DataFrame, shards: DataFrame, kinds: Sequence[st
             or_zero("failures").alias("failed_last_7"),
             F.coalesce(F.col("latest_ok") < period.end, F.lit(True)).alias("stale"),
         )
-        .withColumn("grade", F.when(F.col("missing_days") > MAX_MISSING_DAYS, "fail").when(troubled, "warn").otherwise("ok"))
+        .withColumn(
+            "grade", F.when(F.col("missing_days") > MAX_MISSING_DAYS, "fail").when(troubled, "warn").otherwise("ok")
+        )
     )
 
 

@@ -71,7 +71,9 @@ def zero_filled(series: DataFrame, keys: Sequence[str], axis: Column, along: str
 def rolling_sum(value: ColumnOrName, keys: Sequence[str], points: int = WEEK) -> Column:
     """The sum over this and the previous rows of a filled series; null until the window is full."""
     ordered = Window.partitionBy(*keys).orderBy("business_date")
-    return F.when(F.row_number().over(ordered) >= points, F.sum(or_zero(value)).over(ordered.rowsBetween(1 - points, 0)))
+    return F.when(
+        F.row_number().over(ordered) >= points, F.sum(or_zero(value)).over(ordered.rowsBetween(1 - points, 0))
+    )
 
 
 def rolling_mean(value: ColumnOrName, keys: Sequence[str], points: int = WEEK) -> Column:

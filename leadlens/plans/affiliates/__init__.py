@@ -18,7 +18,9 @@ def affiliate_scorecard(spark: SparkSession, data_dir: str, settings: Settings =
     feeds, period = Feeds(spark, data_dir), settings.last_days(days)
     rows = checkpointed(feeds.affiliate_rows("received", "sold", *EARNINGS))
     expected = quality.expected_sold_rates(feeds.income_bands(period, rows, settings))
-    return affiliates.scorecard(rows, pings_by_pair(feeds["pings"]), expected, feeds.affiliate_lookup(), period, settings)
+    return affiliates.scorecard(
+        rows, pings_by_pair(feeds["pings"]), expected, feeds.affiliate_lookup(), period, settings
+    )
 
 
 def affiliate_league(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
@@ -41,7 +43,9 @@ def report_funnel_steps(spark: SparkSession, data_dir: str, settings: Settings =
 
 def source_days(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 28) -> DataFrame:
     """Daily leads, sales and revenue per traffic source, with uncollected days as gaps."""
-    return affiliates.source_days(Feeds(spark, data_dir).affiliate_totals("received", "sold", "revenue"), settings.last_days(days))
+    return affiliates.source_days(
+        Feeds(spark, data_dir).affiliate_totals("received", "sold", "revenue"), settings.last_days(days)
+    )
 
 
 def _trends(spark: SparkSession, data_dir: str, settings: Settings, days: int) -> affiliates.AffiliateTrends:
@@ -59,7 +63,9 @@ def affiliate_trends(
     return trends.alerts()
 
 
-def affiliate_trend_lines(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def affiliate_trend_lines(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30
+) -> DataFrame:
     """Each affiliate's three measures as rolling seven-day lines."""
     return _trends(spark, data_dir, settings, days).lines()
 
@@ -72,13 +78,15 @@ def _paid(spark: SparkSession, data_dir: str, settings: Settings, days: int) ->
 def paid_acquisition(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, days: int = 30
 ) -> DataFrame:
-    """Own advertising's spend, revenue, profit and return, latest week against earlier. `out_dir` also gets the lines."""
+    """Own advertising's spend and return, the latest week against earlier ones. `out_dir` also gets the lines."""
     paid = _paid(spark, data_dir, settings, days)
     if out_dir:
         export_all({"lines": paid.lines()}, out_dir)
     return paid.summary()
 
 
-def paid_acquisition_lines(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def paid_acquisition_lines(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30
+) -> DataFrame:
     """Own advertising's spend, revenue, profit and return as rolling seven-day lines."""
     return _paid(spark, data_dir, settings, days).lines()

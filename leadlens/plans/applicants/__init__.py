@@ -28,11 +28,15 @@ def pivot_attribution(spark: SparkSession, data_dir: str, out_dir: str | None =
 def campaign_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which marketing sources and campaigns bring applicants that reach lenders, sell and earn."""
     sources = SourceTables(spark, data_dir)
-    campaigns = attribution.pivot_fields(sources["custom_values"], {"UtmSource": "utm_source", "UtmCampaign": "utm_campaign"})
+    campaigns = attribution.pivot_fields(
+        sources["custom_values"], {"UtmSource": "utm_source", "UtmCampaign": "utm_campaign"}
+    )
     return attribution.campaign_outcomes(sources["applications"], campaigns, sources["accepts"], sources["pings"])
 
 
-def repeat_applicant_export(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None) -> DataFrame:
+def repeat_applicant_export(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
+) -> DataFrame:
     """Export each person's sequence of applications under a keyed pseudonym."""
     sources, path = SourceTables(spark, data_dir), f"{out_dir or new_folder(spark, 'export')}/repeat_applicants"
     rows = people.repeat_applications(sources["applications"], sources["accepts"], settings.zone, settings.export_key)

@@ -37,7 +37,9 @@ def rebuild_store(
     return collection.collection_summary(store, period)
 
 
-def collect_ping_log(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None) -> DataFrame:
+def collect_ping_log(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
+) -> DataFrame:
     """Reduce the ping log to daily and hourly counts, then redo the latest day, which may have grown meanwhile."""
     feeds, store = Feeds(spark, data_dir), _store(spark, out_dir)
     days = distinct_days(feeds["pings"])
@@ -57,14 +59,19 @@ def collect_affiliate_reports(spark: SparkSession, data_dir: str, out_dir: str |
     """Parse the external and the internal affiliate report into daily rows, side by side."""
     feeds, store = Feeds(spark, data_dir), _store(spark, out_dir)
     days = distinct_days(feeds["report_fetches"])
-    concurrently(spark, [partial(collection.collect_affiliate_report, store, feeds.fetches(), source, days) for source in SOURCES])
+    concurrently(
+        spark,
+        [partial(collection.collect_affiliate_report, store, feeds.fetches(), source, days) for source in SOURCES],
+    )
     store.fill_affiliate_ids()
     return store["affiliate_rows"]
 
 
 def rejected_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report fetch that failed or could not be read, with the reason."""
-    return reports.rejected_fetches(reports.parse_fetches(Feeds(spark, data_dir).fetches(), reports.ANY_REPORT, items=False))
+    return reports.rejected_fetches(
+        reports.parse_fetches(Feeds(spark, data_dir).fetches(), reports.ANY_REPORT, items=False)
+    )
 
 
 def collect_lead_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,7 +85,9 @@ def collect_quality_by_affiliate(spark: SparkSession, data_dir: str, out_dir: st
     """Daily band counts for each affiliate that the day's reports show as active."""
     feeds, store = Feeds(spark, data_dir), _store(spark, out_dir)
     days = distinct_days(feeds["lead_metrics"])
-    collection.collect_quality_by_affiliate(store, feeds.for_parsing("lead_metrics"), feeds.affiliate_rows("received"), days)
+    collection.collect_quality_by_affiliate(
+        store, feeds.for_parsing("lead_metrics"), feeds.affiliate_rows("received"), days
+    )
     return store["quality_by_affiliate"]
 
 
@@ -86,7 +95,9 @@ def collect_quality_by_tier(spark: SparkSession, data_dir: str, out_dir: str | N
     """Daily band counts of the applicants that each tier was offered, by what it did with them."""
     feeds, store = Feeds(spark, data_dir), _store(spark, out_dir)
     days = distinct_days(feeds["lead_metrics"])
-    collection.collect_quality_by_tier(store, feeds.for_parsing("lead_metrics"), feeds["pings"], feeds.tier_rows("processed"), days)
+    collection.collect_quality_by_tier(
+        store, feeds.for_parsing("lead_metrics"), feeds["pings"], feeds.tier_rows("processed"), days
+    )
     return store["quality_by_tier"]
 
 
@@ -100,5 +111,10 @@ def refresh_lookups(spark: SparkSession, data_dir: str, out_dir: str | None = No
         renamed = {f"{lookup}_id": "entity_id", "name": "entity_name", parent: "parent_name"}
         return store[f"{lookup}_lookup"].withColumnsRenamed(renamed).withColumn("lookup", F.lit(lookup))
 
-    both = [listed("affiliate", "group_name"), listed("tier", "lender_name").withColumn("lender_id", or_zero("lender_id"))]
-    return stacked(both).select("lookup entity_id entity_name parent_name lender_id price is_internal is_active".split())
+    both = [
+        listed("affiliate", "group_name"),
+        listed("tier", "lender_name").withColumn("lender_id", or_zero("lender_id")),
+    ]
+    return stacked(both).select(
+        "lookup entity_id entity_name parent_name lender_id price is_internal is_active".split()
+    )

@@ -21,15 +21,25 @@ KEYED_TABLES = (*CORE, "stage_events", "pings", "affiliates", "lender_tiers")
 PROFILED_TABLES = (*KEYED_TABLES, "failed_filters")
 SCANNED_TABLES = (*CORE, "affiliates", "lender_tiers", "portal_log")
 DATED_TABLES = (*CORE, "stage_events", "pings", "lead_metrics", "custom_values", "failed_filters", "affiliates")
-PARENT_TABLES = {"lead_id": "leads", "application_id": "applications", "affiliate_id": "affiliates", "tier_id": "lender_tiers"}
+PARENT_TABLES = {
+    "lead_id": "leads",
+    "application_id": "applications",
+    "affiliate_id": "affiliates",
+    "tier_id": "lender_tiers",
+}
 
 
 def table_inventory(spark: SparkSession, data_dir: str, tables: Sequence[str] = tuple(SCHEMAS)) -> DataFrame:
     """Every table's rows and columns, largest first, marking those small enough to be lookups."""
-    return discovery.each_table(Feeds(spark, data_dir), tables, profiling.table_size).orderBy(F.desc("table_rows"), "table_name")
+    return (
+        discovery.each_table(Feeds(spark, data_dir), tables, profiling.table_size)
+        .orderBy(F.desc("table_rows"), "table_name")
+    )
 
 
-def profile_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: Sequence[str] = PROFILED_TABLES) -> DataFrame:
+def profile_columns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: Sequence[str] = PROFILED_TABLES
+) -> DataFrame:
     """Every column's type, nulls, longest text and code values; also written as CSV, with notes on failed tables."""
     profile = discovery.profile_columns(Feeds(spark, data_dir), tables)
     export(profile, f"{out_dir or new_folder(spark, 'discovery')}/columns", "csv")
@@ -39,7 +49,10 @@ def profile_columns(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def sensitive_column_scan(spark: SparkSession, data_dir: str, tables: Sequence[str] = SCANNED_TABLES) -> DataFrame:
     """Columns whose names suggest banking, identity, credential or contact data, and how much they hold."""
     feeds = Feeds(spark, data_dir)
-    return stacked(profiling.sensitive_columns(feeds.as_stored(name)).select(F.lit(name).alias("table_name"), "*") for name in tables)
+    return stacked(
+        profiling.sensitive_columns(feeds.as_stored(name)).select(F.lit(name).alias("table_name"), "*")
+        for name in tables
+    )
 
 
 def key_candidates(spark: SparkSession, data_dir: str, tables: Sequence[str] = KEYED_TABLES) -> DataFrame:
@@ -49,7 +62,9 @@ def key_candidates(spark: SparkSession, data_dir: str, tables: Sequence[str] = K
     return profiling.key_candidates({name: feeds.as_stored(name) for name in tables}, parents)
 
 
-def date_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: Sequence[str] = DATED_TABLES) -> DataFrame:
+def date_coverage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: Sequence[str] = DATED_TABLES
+) -> DataFrame:
     """How far every date column reaches, year by year; also written as CSV, with notes on failed tables."""
     coverage = discovery.each_table(Feeds(spark, data_dir), tables, profiling.date_coverage)
     export(coverage, f"{out_dir or new_folder(spark, 'discovery')}/date_coverage", "csv")
@@ -65,7 +80,9 @@ def json_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths and kinds of value in the raw report and metric payloads."""
     feeds = Feeds(spark, data_dir)
     reports = feeds.fetches().select(F.col("kind").alias("origin"), F.col("fetch_id").alias("payload_id"), "payload")
-    metrics = feeds.for_parsing("lead_metrics").select(F.lit("lead_metrics").alias("origin"), F.col("metric_id").alias("payload_id"), "payload")
+    metrics = feeds.for_parsing("lead_metrics").select(
+        F.lit("lead_metrics").alias("origin"), F.col("metric_id").alias("payload_id"), "payload"
+    )
     return shapes.json_shape(stacked([reports, metrics]))
 
 

@@ -32,7 +32,9 @@ def extract_to_staging(
     return staging.history().drop("error", "run_utc")
 
 
-def load_freshness(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None) -> DataFrame:
+def load_freshness(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
+) -> DataFrame:
     """Bring the incrementally staged tables up to date, and give each one's mark, rows and age."""
     staging = Staging(spark, out_dir or new_folder(spark, "staging"))
     incremental = [copy.target for copy in WAREHOUSE_PLAN if copy.mark_column]

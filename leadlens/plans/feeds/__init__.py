@@ -62,8 +62,12 @@ class Feeds(SourceTables):
     def quality(self, period: DateRange, metrics: Sequence[Metric] = ALL_METRICS) -> DataFrame:
         return histograms.pool_counts(histograms.pool_cells(self.applicants(period, metrics), metrics), metrics)
 
-    def quality_by_tier(self, period: DateRange, tier_rows: DataFrame, metrics: Sequence[Metric] = SPLIT_METRICS) -> DataFrame:
-        return histograms.tier_counts(self.applicants(period, metrics), self["pings"], tier_rows.where(period.contains()), metrics)
+    def quality_by_tier(
+        self, period: DateRange, tier_rows: DataFrame, metrics: Sequence[Metric] = SPLIT_METRICS
+    ) -> DataFrame:
+        return histograms.tier_counts(
+            self.applicants(period, metrics), self["pings"], tier_rows.where(period.contains()), metrics
+        )
 
     def buyer_mix(self, period: DateRange, tier_rows: DataFrame, settings: Settings) -> BuyerMix:
         return BuyerMix(self.quality_by_tier(period, tier_rows), self.tier_lookup(), period, settings.excluded_lenders)

@@ -65,7 +65,9 @@ def tier_totals(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
 
 def tier_league(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """The 40 most profitable tiers, with their conversion."""
-    return lenders.tier_league(Feeds(spark, data_dir).tier_rows("sent", "accepted", *EARNINGS), settings.last_days(days))
+    return lenders.tier_league(
+        Feeds(spark, data_dir).tier_rows("sent", "accepted", *EARNINGS), settings.last_days(days)
+    )
 
 
 def tier_days(
@@ -78,19 +80,25 @@ def tier_days(
 ) -> DataFrame:
     """Every calendar day of each tier, or of one lender's or some tiers, showing when it started or stopped."""
     feeds, period = Feeds(spark, data_dir), settings.last_days(days)
-    return lenders.tier_days(feeds.tier_rows(*BUYING), feeds.tier_lookup(), period, settings.excluded_lenders, lender_id, tier_ids)
+    return lenders.tier_days(
+        feeds.tier_rows(*BUYING), feeds.tier_lookup(), period, settings.excluded_lenders, lender_id, tier_ids
+    )
 
 
 def lender_weeks(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Four fixed weeks per lender, with last week's revenue against the mean of the three before."""
     feeds = Feeds(spark, data_dir)
-    return lenders.lender_weeks(feeds.tier_rows(*BUYING), feeds.tier_lookup(), settings.yesterday, settings.excluded_lenders)
+    return lenders.lender_weeks(
+        feeds.tier_rows(*BUYING), feeds.tier_lookup(), settings.yesterday, settings.excluded_lenders
+    )
 
 
 def tier_events(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Tiers that started, went quiet or stopped buying in the last five weeks."""
     feeds = Feeds(spark, data_dir)
-    return lenders.tier_events(feeds.tier_rows(*BUYING), feeds.tier_lookup(), settings.yesterday, settings.excluded_lenders)
+    return lenders.tier_events(
+        feeds.tier_rows(*BUYING), feeds.tier_lookup(), settings.yesterday, settings.excluded_lenders
+    )
 
 
 def buyer_digest(
@@ -99,7 +107,9 @@ def buyer_digest(
     """The buyer briefing, also written as one JSON document with tier events, source days and collection status."""
     feeds, period, excluded = Feeds(spark, data_dir), settings.last_days(days), settings.excluded_lenders
     tiers = feeds.tier_lookup()
-    rows = checkpointed(feeds.tier_rows(*COUNTS, *EARNINGS).where(settings.last_days(max(days, lenders.EVENT_DAYS)).contains()))
+    rows = checkpointed(
+        feeds.tier_rows(*COUNTS, *EARNINGS).where(settings.last_days(max(days, lenders.EVENT_DAYS)).contains())
+    )
     shifts, alerts, pairs, events, sources, health = concurrently(
         spark,
         [
@@ -111,7 +121,9 @@ def buyer_digest(
             lambda: checkpointed(health_by_kind(collection_health(spark, data_dir, settings))),
         ],
     )
-    totals, weeks = lenders.tier_totals(rows, tiers, period, excluded), lenders.lender_weeks(rows, tiers, period.end, excluded)
+    totals, weeks = lenders.tier_totals(rows, tiers, period, excluded), lenders.lender_weeks(
+        rows, tiers, period.end, excluded
+    )
     entries = checkpointed(digest.buyer_digest(alerts, totals, weeks, pairs, shifts))
     names = tiers.groupBy("lender_id").agg(F.max(F.trim("lender_name")).alias("lender_name"))
     named = entries.join(names, "lender_id", "left").select(*entries.columns, "lender_name")

@@ -35,21 +35,33 @@ def day_vs_norm(
 
 
 def intraday_pace(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, day: date | None = None, traffic: str = ALL_TRAFFIC
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE,
+    day: date | None = None,
+    traffic: str = ALL_TRAFFIC,
 ) -> DataFrame:
     """Running totals of a day, by default today, against the typical path, with a projection to its end."""
     return _day(spark, data_dir, settings, day or settings.today, traffic).pace()
 
 
 def lender_movers(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, day: date | None = None, traffic: str = ALL_TRAFFIC
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE,
+    day: date | None = None,
+    traffic: str = ALL_TRAFFIC,
 ) -> DataFrame:
     """Lenders that bought clearly more or fewer leads than usual on a day, by default yesterday."""
     return _day(spark, data_dir, settings, day or settings.yesterday, traffic).lender_movers()
 
 
 def mix_price_breakdown(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, day: date | None = None, traffic: str = ALL_TRAFFIC
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE,
+    day: date | None = None,
+    traffic: str = ALL_TRAFFIC,
 ) -> DataFrame:
     """The change in earnings per sale on a day, by default yesterday, split into lenders' mix and price effects."""
     return _day(spark, data_dir, settings, day or settings.yesterday, traffic).mix_and_price()

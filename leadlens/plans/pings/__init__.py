@@ -51,13 +51,17 @@ def ping_status_mix(spark: SparkSession, data_dir: str, settings: Settings = EXA
 def ping_reach(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """Headline figures: reach, acceptance, revenue and lenders reached per application."""
     log = Feeds(spark, data_dir)["pings"]
-    return pings.reach(pings.pings_by_tier(log), pings.day_totals(log), settings.last_days(days), settings.excluded_lenders)
+    return pings.reach(
+        pings.pings_by_tier(log), pings.day_totals(log), settings.last_days(days), settings.excluded_lenders
+    )
 
 
 def ping_league(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """The 40 tiers reached most often, with what they bought and paid."""
     feeds = Feeds(spark, data_dir)
-    return pings.league(pings.pings_by_tier(feeds["pings"]), feeds.tier_lookup(), settings.last_days(days), settings.excluded_lenders)
+    return pings.league(
+        pings.pings_by_tier(feeds["pings"]), feeds.tier_lookup(), settings.last_days(days), settings.excluded_lenders
+    )
 
 
 def pair_drilldown(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
@@ -82,7 +86,9 @@ def _decoded_failures(spark: SparkSession, data_dir: str, settings: Settings) ->
     return failures.decoded_failures(feeds["failed_filters"], feeds["lender_tiers"], settings.zone)
 
 
-def failed_filters_daily(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None) -> DataFrame:
+def failed_filters_daily(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
+) -> DataFrame:
     """Store why applications fail: daily counts by lender and filter, decoded and ranked."""
     stored = PublishedTable(spark, out_dir or new_folder(spark, "failed-filters"), ["local_date"])
     stored.replace(failures.daily_failures(_decoded_failures(spark, data_dir, settings)))

@@ -50,7 +50,9 @@ def buyer_profile(spark: SparkSession, data_dir: str, settings: Settings = EXAMP
     """What each lender and tier buys, band by band, against the pool of all applicants."""
     feeds, period = Feeds(spark, data_dir), settings.last_days(days)
     tier_rows = checkpointed(feeds.tier_rows("processed", "accepted", "revenue").where(period.contains()))
-    mix, pool = concurrently(spark, [lambda: feeds.buyer_mix(period, tier_rows, settings), lambda: feeds.quality(period)])
+    mix, pool = concurrently(
+        spark, [lambda: feeds.buyer_mix(period, tier_rows, settings), lambda: feeds.quality(period)]
+    )
     return mix.profile(pool, tier_rows)
 
 
@@ -77,13 +79,17 @@ def buyer_mix_lines(spark: SparkSession, data_dir: str, settings: Settings = EXA
     return feeds.buyer_mix(period, feeds.tier_rows("processed"), settings).lines(feeds.quality(period))
 
 
-def lead_sale_score(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None) -> DataFrame:
+def lead_sale_score(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
+) -> DataFrame:
     """Learn from earlier months how likely an applicant is to sell, and score this month's."""
     lead_metrics = Feeds(spark, data_dir).for_parsing("lead_metrics")
     return scoring.score_sales(lead_metrics, settings.today.replace(day=1), out_dir or new_folder(spark, "sale-score"))
 
 
-def lead_value_score(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None) -> DataFrame:
+def lead_value_score(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
+) -> DataFrame:
     """Learn from earlier months what revenue to expect from an applicant, and score this month's."""
     feeds = Feeds(spark, data_dir)
     return scoring.score_values(

@@ -18,13 +18,18 @@ TIER_FIGURES, AFFILIATE_FIGURES = reconciliation.FEED_FIGURES["tiers"], reconcil
 
 
 def _all_totals(feeds: Feeds, purpose: str) -> DataFrame:
-    return stacked([feeds.tier_totals(*TIER_FIGURES, purpose=purpose), feeds.affiliate_totals(*AFFILIATE_FIGURES, purpose=purpose)])
+    return stacked(
+        [feeds.tier_totals(*TIER_FIGURES, purpose=purpose), feeds.affiliate_totals(*AFFILIATE_FIGURES, purpose=purpose)]
+    )
 
 
 def verify_additivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether single-day tier reports add up to each report fetched over a whole range."""
     fetches, layout = Feeds(spark, data_dir).fetches(), reports.TIER_REPORT.only(*TIER_FIGURES)
-    ranges = reports.parse_fetches(fetches.where(F.col("purpose") == "range"), layout, items=False).where(F.col("report").isNotNull())
+    ranges = (
+        reports.parse_fetches(fetches.where(F.col("purpose") == "range"), layout, items=False)
+        .where(F.col("report").isNotNull())
+    )
     days = reports.standing_reports(fetches, layout, items=False)
     return reconciliation.verify_additivity(reports.report_totals(ranges, layout), reports.report_totals(days, layout))
 
@@ -42,8 +47,12 @@ def reconcile_days(
     """Grade stored figures against restatements, each other and the ping log, and write a report of the findings."""
     feeds = Feeds(spark, data_dir)
     stored, restated = _all_totals(feeds, "daily"), _all_totals(feeds, "recheck")
-    graded = checkpointed(reconciliation.reconcile_days(stored, restated, feeds["pings"], settings.last_days(days), settings))
-    overall = graded.agg(reconciliation.worst_grade(F.collect_set("grade")).alias("grade"), F.count("*").alias("checks"))
+    graded = checkpointed(
+        reconciliation.reconcile_days(stored, restated, feeds["pings"], settings.last_days(days), settings)
+    )
+    overall = graded.agg(
+        reconciliation.worst_grade(F.collect_set("grade")).alias("grade"), F.count("*").alias("checks")
+    )
     report = {"overall": overall, "findings": graded.where(F.col("grade") != "ok")}
     export_document(spark, report, f"{out_dir or new_folder(spark, 'reconciliation')}/report")
     return graded

@@ -17,7 +17,9 @@ from leadlens.settings import EXAMPLE, Settings
 DAY_BOUNDARIES = {"utc": timedelta(0), "utc_plus_10": timedelta(hours=10)}
 
 
-def build_star_schema(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None) -> DataFrame:
+def build_star_schema(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
+) -> DataFrame:
     """Write the whole model, make it queryable by name, and give each table's rows and date span."""
     built = warehouse.Warehouse(spark, out_dir or new_folder(spark, "warehouse"))
     built.build(Feeds(spark, data_dir), settings.zone)
@@ -67,14 +69,19 @@ def stage_funnel(spark: SparkSession, data_dir: str, settings: Settings = EXAMPL
 def daily_performance(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Applications, distinct people and sales per day of application and affiliate."""
     feeds = Feeds(spark, data_dir)
-    return funnel.daily_performance(feeds["applications"], feeds["accepts"], model.dim_affiliate(feeds["affiliates"]), settings.zone)
+    return funnel.daily_performance(
+        feeds["applications"], feeds["accepts"], model.dim_affiliate(feeds["affiliates"]), settings.zone
+    )
 
 
-def validate_model(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None) -> DataFrame:
+def validate_model(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
+) -> DataFrame:
     """Run the fourteen post-load checks on the model of the staged columns, and write a report with the tally."""
     feeds = Feeds(spark, data_dir)
     staged = {
-        copy.target: feeds[copy.source].select(*copy.columns, *([LOAD_STAMP] if copy.mark_column else [])) for copy in WAREHOUSE_PLAN
+        copy.target: feeds[copy.source].select(*copy.columns, *([LOAD_STAMP] if copy.mark_column else []))
+        for copy in WAREHOUSE_PLAN
     }
     tables = warehouse.base_tables(spark, staged, settings.zone)
     tables["application_funnel"] = funnel.application_funnel(tables["fact_stage"], settings.zone)

@@ -202,7 +202,9 @@ def tier_rows(reports: DataFrame, layout: Layout = TIER_REPORT) -> DataFrame:
 
 def with_tier_rates(rows: DataFrame) -> DataFrame:
     """Add the tier report's two rates. Rates do not add over shards, so they are derived from the sums."""
-    return rows.withColumns({"conversion_pct": percent("accepted", "sent"), "earning_per_lead": ratio("revenue", "sent")})
+    return rows.withColumns(
+        {"conversion_pct": percent("accepted", "sent"), "earning_per_lead": ratio("revenue", "sent")}
+    )
 
 
 def affiliate_rows(reports: DataFrame, layout: Layout = AFFILIATE_REPORT) -> DataFrame:

@@ -33,7 +33,10 @@ class EventLog:
         """
         table = self._table(batch.sparkSession)
         arrived = first_copies(batch).withColumns(
-            {"date_key": date_key(local_date("created_utc", self.zone)), "loaded_date": F.col("loaded_utc").cast("date")}
+            {
+                "date_key": date_key(local_date("created_utc", self.zone)),
+                "loaded_date": F.col("loaded_utc").cast("date"),
+            }
         )
         lowest, highest = batch.agg(F.min("event_id"), F.max("event_id")).first()
         stored = (

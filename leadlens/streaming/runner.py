@@ -18,13 +18,20 @@ def file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch:
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def start(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None) -> StreamingQuery:
+def start(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None
+) -> StreamingQuery:
     """Hand each micro-batch to `handle`, resuming from the progress saved in `folder`.
 
     With `every`, such as "10 minutes", the query keeps running. Without, it stops once it has caught up.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+    return (
+        stream.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", f"{folder}/progress")
+        .trigger(**trigger)
+        .start()
+    )
 
 
 @dataclass(frozen=True)

@@ -40,7 +40,9 @@ def hourly_leads(folder: str) -> DailyView:
         return pings.first_pings(batch).withColumn("lead_digest", digest).drop("lead_id")
 
     def combine(partials: DataFrame) -> DataFrame:
-        firsts = partials.groupBy("lead_digest", "business_date").agg(F.min("first").alias("first"), F.bool_or("sold").alias("sold"))
+        firsts = partials.groupBy("lead_digest", "business_date").agg(
+            F.min("first").alias("first"), F.bool_or("sold").alias("sold")
+        )
         return pings.count_first_pings(firsts)
 
     return DailyView(reduce, combine, folder)

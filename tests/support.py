@@ -111,7 +111,9 @@ def assert_same_rows(actual: pa.Table, expected: Iterable[Sequence]) -> None:
     inexact = [pa.types.is_floating(field.type) for field in actual.schema]
 
     def in_order(found: Iterable[Sequence]) -> list[Sequence]:
-        return sorted(found, key=lambda row: _order([value for value, skip in zip(row, inexact) if not skip] + list(row)))
+        return sorted(
+            found, key=lambda row: _order([value for value, skip in zip(row, inexact) if not skip] + list(row))
+        )
 
     def agree(left, right, roughly: bool) -> bool:
         if roughly and None not in (left, right):

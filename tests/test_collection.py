@@ -23,7 +23,11 @@ def one_days_sources(spark, folder, *more_fetches):
     ids = {"application_id": "private-application", "affiliate_id": 1}
     path = write_sources(
         folder,
-        report_fetches=[fetch("tiers", YESTERDAY, TIER_REPORT), fetch("affiliates", YESTERDAY, affiliate_report(1)), *more_fetches],
+        report_fetches=[
+            fetch("tiers", YESTERDAY, TIER_REPORT),
+            fetch("affiliates", YESTERDAY, affiliate_report(1)),
+            *more_fetches,
+        ],
         pings=[ping(day, lead_id="private-lead", tier_id=1, status_code=1, **ids) for day in (YESTERDAY, TODAY)],
         lead_metrics=[applicant({"Age": 30}, **ids), applicant({"Age": 30}, affiliate_id=2), applicant(None, ago(2))],
         affiliates=[{"name": "Partner", "password": "private-password"}],
@@ -43,7 +47,9 @@ def filled(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("filled")
     sources = one_days_sources(spark, folder / "sources", fetch("internal_affiliates", YESTERDAY, affiliate_report(3)))
     period = DateRange(ago(2), TODAY)
-    collection.catch_up(ReportStore(spark, f"{folder}/store"), sources, period, EXAMPLE, kinds=["tiers", "lender_lookup"])
+    collection.catch_up(
+        ReportStore(spark, f"{folder}/store"), sources, period, EXAMPLE, kinds=["tiers", "lender_lookup"]
+    )
     store = ReportStore(spark, f"{folder}/store")
     collection.catch_up(store, sources, period, EXAMPLE)
     return store
@@ -91,7 +97,10 @@ def test_a_late_report_has_its_split_redone_and_a_broken_kind_stops_no_other(spa
 
 
 def test_missing_days_come_newest_first_and_invalidating_reopens_one_kind(store):
-    assert [row.business_date for row in store.ledger.missing(EXAMPLE.last_days(3), ["quality"]).collect()] == [ago(1), ago(2), ago(3)]
+    assert (
+        [row.business_date for row in store.ledger.missing(EXAMPLE.last_days(3), ["quality"]).collect()]
+        == [ago(1), ago(2), ago(3)]
+    )
     for kind in ("quality", "lender_results"):
         store.ledger.record(kind, TWO_DAYS.dates())
     store.ledger.invalidate("quality")
@@ -112,26 +121,44 @@ def test_an_unknown_source_is_refused(store):
 
 
 def test_a_renamed_metric_joins_its_new_series_without_doubling_a_day(store):
-    history = [(ago(3), "old", "a", 4), (ago(2), "old", "a", 5), (ago(2), "new", "a", 7), (ago(2), "Age", "a", 1), (ago(1), "new", "a", 8)]
+    history = [
+        (ago(3), "old", "a", 4),
+        (ago(2), "old", "a", 5),
+        (ago(2), "new", "a", 7),
+        (ago(2), "Age", "a", 1),
+        (ago(1), "new", "a", 8),
+    ]
     table = store.table("quality")
     table.replace(frame(COUNTS, history))
     for _ in range(2):
         store.rename_metric("old", "new")
-    assert rows(table.read(), "business_date", "metric", "n") == [(ago(3), "new", 4), (ago(2), "Age", 1), (ago(2), "new", 7), (ago(1), "new", 8)]
+    assert rows(table.read(), "business_date", "metric", "n") == [
+        (ago(3), "new", 4),
+        (ago(2), "Age", 1),
+        (ago(2), "new", 7),
+        (ago(1), "new", 8),
+    ]
     assert (table.version(), len(table.unused_folders())) == (2, 2)
 
 
 def test_ids_are_filled_in_from_stored_names(store):
     stored = [("external", ago(1), "A(7)", None), ("internal", ago(1), "B(8)", 9), ("external", ago(2), "no id", None)]
-    store.table("affiliate_rows").replace(frame("source string, business_date date, affiliate_name string, affiliate_id bigint", stored))
+    store.table("affiliate_rows").replace(
+        frame("source string, business_date date, affiliate_name string, affiliate_id bigint", stored)
+    )
     store.fill_affiliate_ids()
-    assert rows(store["affiliate_rows"], "affiliate_name", "affiliate_id") == [("A(7)", 7), ("B(8)", 9), ("no id", None)]
+    assert (
+        rows(store["affiliate_rows"], "affiliate_name", "affiliate_id") == [("A(7)", 7), ("B(8)", 9), ("no id", None)]
+    )
 
 
 def test_a_backfill_keeps_what_is_ok_until_its_kind_is_invalidated(spark, tmp_path):
     archive, later = ReportArchive(spark, str(tmp_path)), at("2026-10-14 02:00")
     first = [fetch("tiers", YESTERDAY, TIER_REPORT), fetch("affiliates", YESTERDAY, affiliate_report(1))]
-    second = [fetch(kind, YESTERDAY, {}, fetched_utc=later) for kind in ("tiers", "affiliates")] + [fetch("tiers", ago(2), TIER_REPORT)]
+    second = (
+        [fetch(kind, YESTERDAY, {}, fetched_utc=later) for kind in ("tiers", "affiliates")]
+        + [fetch("tiers", ago(2), TIER_REPORT)]
+    )
     everything = source("report_fetches", first + second)
     archive.backfill(source("report_fetches", first), everything, TWO_DAYS, run_no=1)
     archive.invalidate("affiliates")

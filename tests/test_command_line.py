@@ -26,7 +26,11 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
 def test_a_plan_runs_with_settings_and_options(spark, small_data, tmp_path):
     options = ["--settings", str(EXAMPLES / "settings.toml"), "--set", "days=7", "--set", "tier_ids=[100, 104]"]
     assert main(["run", "tier_days", "--data", small_data, "--result", f"{tmp_path}/result", *options]) == 0
-    assert rows(spark.read.parquet(f"{tmp_path}/result")) == rows(tier_days(spark, small_data, days=7, tier_ids=[100, 104])) != []
+    assert (
+        rows(spark.read.parquet(f"{tmp_path}/result"))
+        == rows(tier_days(spark, small_data, days=7, tier_ids=[100, 104]))
+        != []
+    )
 
 
 def test_an_option_that_the_plan_lacks_is_refused(small_data, capsys):
@@ -34,7 +38,9 @@ def test_an_option_that_the_plan_lacks_is_refused(small_data, capsys):
     assert "does not take weeks" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize(("table", "column", "code"), [("leads", "lead_id", 0), ("absent", "lead_id", 1), ("leads", "email", 2)])
+@pytest.mark.parametrize(
+    ("table", "column", "code"), [("leads", "lead_id", 0), ("absent", "lead_id", 1), ("leads", "email", 2)]
+)
 def test_the_exit_code_tells_a_failed_table_from_a_refused_plan(small_data, tmp_path, table, column, code):
     plan = tmp_path / "plan.toml"
     plan.write_text(f'[[table]]\nsource = "{table}"\ncolumns = ["{column}"]')

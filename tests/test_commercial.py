@@ -12,7 +12,9 @@ AFFILIATE_MONEY = "revenue commission bs_cost profit adword_spent".split()
 
 def figures(keys, counts, amounts, usual, records):
     schema = ", ".join([keys, *(f"{name} bigint" for name in counts), *(f"{name} decimal(20,6)" for name in amounts)])
-    return frame(schema, [dict.fromkeys([*counts, *amounts], 0) | {"business_date": YESTERDAY} | usual | row for row in records])
+    return frame(
+        schema, [dict.fromkeys([*counts, *amounts], 0) | {"business_date": YESTERDAY} | usual | row for row in records]
+    )
 
 
 def affiliate_rows(*records):
@@ -21,7 +23,9 @@ def affiliate_rows(*records):
 
 
 def tier_rows(*records):
-    return figures("business_date date, tier_id bigint, tier_name string", lenders.COUNTS, lenders.EARNINGS, {}, records)
+    return figures(
+        "business_date date, tier_id bigint, tier_name string", lenders.COUNTS, lenders.EARNINGS, {}, records
+    )
 
 
 def tiers(*lender_ids):
@@ -29,7 +33,17 @@ def tiers(*lender_ids):
 
 
 def trading(tier, days, accepted=4):
-    return [{"tier_id": tier, "business_date": ago(back), "processed": 100, "sent": 20, "accepted": accepted, "revenue": 10 * accepted} for back in days]
+    return [
+        {
+            "tier_id": tier,
+            "business_date": ago(back),
+            "processed": 100,
+            "sent": 20,
+            "accepted": accepted,
+            "revenue": 10 * accepted,
+        }
+        for back in days
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +60,9 @@ def test_the_scorecard_ranks_by_profit_per_lead_and_indexes_only_the_large():
         {"affiliate_name": "Test(13)", "affiliate_id": 13, "received": 1, "profit": 999},
         {"affiliate_name": "Idle(3)", "affiliate_id": 3},
     )
-    expected = frame("source string, affiliate_id bigint, expected_rate double", [("external", 1, 0.25), ("external", 2, 0.25)])
+    expected = frame(
+        "source string, affiliate_id bigint, expected_rate double", [("external", 1, 0.25), ("external", 2, 0.25)]
+    )
     names = lookups.affiliate_lookup(source("affiliates", [{"name": "Listed"}, {"name": ""}]))
     card = affiliates.scorecard(reported, pings.pings_by_pair(source("pings")), expected, names, MONTH, EXAMPLE)
     assert rows(card, "place", "affiliate_name", "profit_per_lead", "quality_index", "acceptance") == [
@@ -63,13 +79,22 @@ def test_the_statement_rate_does_not_apply_to_affiliates_that_supply_statements(
     ]
     trends = affiliates.AffiliateTrends(affiliate_rows(*days), EXAMPLE.last_days(7), EXAMPLE)
     alerts = trends.alerts().where("measure = 'leads_to_statement'")
-    assert rows(alerts, "affiliate_id", "applies", "leads", "baseline_rate", "flag") == [(1, True, 420, 0.4, True), (59, False, 420, None, None)]
+    assert (
+        rows(alerts, "affiliate_id", "applies", "leads", "baseline_rate", "flag")
+        == [(1, True, 420, 0.4, True), (59, False, 420, None, None)]
+    )
     assert column(trends.lines().where("measure = 'leads_to_statement'"), "affiliate_id") == [1] * 28
 
 
 def test_a_deepening_loss_is_a_fall_and_no_spend_gives_no_report():
     days = [
-        {"source": "internal", "business_date": ago(back), "adword_spent": 100, "revenue": 50, "profit": -60 if back <= 7 else -50}
+        {
+            "source": "internal",
+            "business_date": ago(back),
+            "adword_spent": 100,
+            "revenue": 50,
+            "profit": -60 if back <= 7 else -50,
+        }
         for back in range(1, 11)
     ]
     summary = affiliates.PaidAcquisition(affiliate_rows(*days), MONTH).summary()
@@ -83,10 +108,16 @@ def test_a_deepening_loss_is_a_fall_and_no_spend_gives_no_report():
 
 
 def test_a_live_reading_stands_in_only_until_the_day_has_real_finished_rows():
-    finished = affiliate_rows({"affiliate_id": 1, "revenue": 10}, {"affiliate_id": 13, "revenue": 99, "business_date": ago(2)})
+    finished = affiliate_rows(
+        {"affiliate_id": 1, "revenue": 10}, {"affiliate_id": 13, "revenue": 99, "business_date": ago(2)}
+    )
     live = affiliate_rows(*[{"business_date": ago(back), "revenue": 3} for back in (0, 1, 2)])
     days = money.daily_money(finished, live, [13])
-    assert rows(days, "business_date", "is_live", "revenue") == [(ago(2), True, 3), (YESTERDAY, False, 10), (TODAY, True, 3)]
+    assert rows(days, "business_date", "is_live", "revenue") == [
+        (ago(2), True, 3),
+        (YESTERDAY, False, 10),
+        (TODAY, True, 3),
+    ]
 
     chosen = frame("target_date date, norm_date date", [(ago(9), ago(back)) for back in (1, 2, 3)])
     typical = only(money.money_vs_norm(days, chosen, MONTH).where("days_in_norm > 0"))
@@ -103,9 +134,19 @@ def test_tiers_that_started_went_quiet_or_stopped_buying_are_found(five_weeks):
 
 
 def test_tier_events_turn_exactly_at_their_limits():
-    edges = tier_rows(*trading(1, range(1, 15)), *trading(2, range(1, 16)), *trading(3, range(6, 36)), *trading(4, range(5, 36)), *trading(5, [33]))
+    edges = tier_rows(
+        *trading(1, range(1, 15)),
+        *trading(2, range(1, 16)),
+        *trading(3, range(6, 36)),
+        *trading(4, range(5, 36)),
+        *trading(5, [33]),
+    )
     events = lenders.tier_events(edges, tiers(), YESTERDAY)
-    assert rows(events, "tier_id", "event", "offered_per_day") == [(1, "new tier", 100), (3, "offered nothing", 100), (5, "offered nothing", 100 / 3)]
+    assert rows(events, "tier_id", "event", "offered_per_day") == [
+        (1, "new tier", 100),
+        (3, "offered nothing", 100),
+        (5, "offered nothing", 100 / 3),
+    ]
 
 
 def test_a_lender_that_went_to_zero_keeps_its_weeks(five_weeks):
@@ -121,7 +162,9 @@ def test_tier_days_can_be_narrowed_to_a_lender_or_to_some_tiers(five_weeks):
 
 
 def test_lender_revenue_stays_on_a_short_range_while_its_trend_reaches_back(five_weeks):
-    alerts = lenders.LenderTrends(five_weeks, tiers(1, 2, 3), EXAMPLE.last_days(7)).alerts().where("measure = 'acceptance'")
+    alerts = (
+        lenders.LenderTrends(five_weeks, tiers(1, 2, 3), EXAMPLE.last_days(7)).alerts().where("measure = 'acceptance'")
+    )
     assert rows(alerts, "lender_id", "baseline_rate", "flag", "revenue") == [
         (-4, 0.2, True, 0),
         (1, 0.2, False, Decimal(280)),
@@ -133,7 +176,12 @@ def test_the_digest_keeps_the_best_of_each_section():
     entries = digest.buyer_digest(
         alerts=frame(
             "lender_id bigint, measure string, flag boolean, rel_change double, revenue bigint",
-            [(1, "filter_pass", True, -0.5, 10), (1, "acceptance", False, 9.0, 10), (2, "acceptance", False, -0.5, 40), (3, "acceptance", False, None, 99)],
+            [
+                (1, "filter_pass", True, -0.5, 10),
+                (1, "acceptance", False, 9.0, 10),
+                (2, "acceptance", False, -0.5, 40),
+                (3, "acceptance", False, None, 99),
+            ],
         ),
         tier_totals=frame("lender_id bigint, tier_id bigint, revenue bigint", [(1, 10, 5), (1, 9, 5), (2, 8, 40)]),
         weeks=frame("lender_id bigint, revenue_gap double", [(None, -7.0), (2, -7.0), (2, -7.0), (3, 0.0), (4, 2.0)]),
@@ -143,7 +191,11 @@ def test_the_digest_keeps_the_best_of_each_section():
         ),
         shifts=frame(
             "scope string, buyer_id bigint, metric string, band string, shift int, rel_change double",
-            [("lender", 2, "Age", "65+", 1, 0.5), ("tier", 1, "Age", "65+", 1, 0.5), ("lender", 1, "Age", "65+", 0, 0.5)],
+            [
+                ("lender", 2, "Age", "65+", 1, 0.5),
+                ("tier", 1, "Age", "65+", 1, 0.5),
+                ("lender", 1, "Age", "65+", 0, 0.5),
+            ],
         ),
         sizes=digest.DigestSizes(1, 1, 1, 1, 1, 1),
     )

@@ -38,7 +38,9 @@ def walk(value, path="$", depth=0):
         return [(path, "array", len(value)), *(walk(value[0], f"{path}[0]", depth + 1) if value else ())]
     if isinstance(value, str):
         is_guid = re.fullmatch(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", value, re.IGNORECASE)
-        return [(path, "guid" if is_guid else "date-like" if re.match(r"\d{4}-\d\d-\d\d", value) else "string", len(value))]
+        return [
+            (path, "guid" if is_guid else "date-like" if re.match(r"\d{4}-\d\d-\d\d", value) else "string", len(value))
+        ]
     return [(path, "null" if value is None else "bool" if isinstance(value, bool) else "number", None)]
 
 
@@ -52,14 +54,18 @@ def shapes_one_by_one(payloads):
         for path, kind, length in walk(document) if isinstance(document, dict) else [("$", "unreadable", None)]:
             holders[origin, path, kind].add(number)
             lengths[origin, path, kind] += [] if length is None else [length]
-    return [(*shape, len(numbers), min(lengths[shape], default=None), max(lengths[shape], default=None)) for shape, numbers in holders.items()]
+    return [
+        (*shape, len(numbers), min(lengths[shape], default=None), max(lengths[shape], default=None))
+        for shape, numbers in holders.items()
+    ]
 
 
 def test_odd_payloads_have_the_shape_that_walking_them_one_by_one_gives():
     # Made up for the test, including the broken ones.
     texts = [
         '{"a.b":"x","a":{"b":"longer"},"c[0]":1,"c":[2.5e3],"":{"":null},"q.\\"":1,"q":{"\\"":2}}',
-        '{"id":"0A1B2C3D-0000-1111-2222-333344445555","on":"2026-10-14T00:00","text":"\\"\\ud83d\\ude00\\n","t":"true"}',
+        '{"id":"0A1B2C3D-0000-1111-2222-333344445555","on":"2026-10-14T00:00"}',
+        '{"text":"\\"\\ud83d\\ude00\\n","t":"true"}',
         '{"empty":[],"none":{},"rows":[[[true,1]],"skipped"],"first":[null,1],"word":"unreadable"}',
         '{"k":' * 8 + "[1]" + "}" * 8,
         '{"k":' * 9 + "1" + "}" * 9,
@@ -68,22 +74,31 @@ def test_odd_payloads_have_the_shape_that_walking_them_one_by_one_gives():
         '{"cut":',
         None,
     ]
-    payloads = frame("origin string, payload_id int, payload string", [("odd", *numbered) for numbered in enumerate(texts * 2)])
+    payloads = frame(
+        "origin string, payload_id int, payload string", [("odd", *numbered) for numbered in enumerate(texts * 2)]
+    )
     assert_same_rows(shapes.json_shape(payloads).toArrow(), shapes_one_by_one([("odd", text) for text in texts * 2]))
 
 
 def test_the_tables_payloads_have_the_shape_that_walking_them_one_by_one_gives(spark, awkward):
     both = "SELECT kind, payload FROM report_fetches UNION ALL SELECT 'lead_metrics', payload FROM lead_metrics"
-    assert_same_rows(discovery.json_shape(spark, awkward).toArrow(), shapes_one_by_one(database(awkward).execute(both).fetchall()))
+    assert_same_rows(
+        discovery.json_shape(spark, awkward).toArrow(), shapes_one_by_one(database(awkward).execute(both).fetchall())
+    )
 
 
 def test_column_profiles_equal_a_count_made_value_by_value(spark, awkward):
     profile = {(row.table_name, row.column_name): row for row in discovery.profile_columns(spark, awkward).collect()}
     for name in discovery.PROFILED_TABLES:
-        for ordinal, (column, values) in enumerate(pq.read_table(f"{awkward}/{name}.parquet").to_pydict().items(), start=1):
+        for ordinal, (column, values) in enumerate(
+            pq.read_table(f"{awkward}/{name}.parquet").to_pydict().items(), start=1
+        ):
             row = profile.pop((name, column))
             longest = max((len(value) for value in values if isinstance(value, str)), default=None)
-            assert (row.ordinal, row.table_rows, row.null_rows, row.max_length) == (ordinal, len(values), values.count(None), longest)
+            assert (
+                (row.ordinal, row.table_rows, row.null_rows, row.max_length)
+                == (ordinal, len(values), values.count(None), longest)
+            )
             assert row.code_like == bool(re.search("status|state|stage|type|code", column))
             assert row.distinct_values == (len(set(values) - {None}) if row.code_like else None)
             assert row.is_lookup == (len(values) <= 500) and row.table_bytes > 0
@@ -96,7 +111,9 @@ def test_the_inventory_lists_the_largest_table_first(spark, small_data):
     assert listed == sorted(sizes.items(), key=lambda table: -table[1])
 
 
-@pytest.mark.parametrize(("plan", "export"), [(discovery.profile_columns, "columns"), (discovery.date_coverage, "date_coverage")])
+@pytest.mark.parametrize(
+    ("plan", "export"), [(discovery.profile_columns, "columns"), (discovery.date_coverage, "date_coverage")]
+)
 def test_a_table_that_cannot_be_read_gets_a_note(spark, small_data, tmp_path, plan, export):
     plan(spark, small_data, str(tmp_path), tables=["absent", "leads"])
     written = spark.read.csv(f"{tmp_path}/{export}", header=True)
@@ -129,9 +146,21 @@ def test_wait_percentiles_lie_within_one_percent_of_their_rank(spark, awkward):
 
 
 def test_a_path_covers_the_whole_history_of_a_recent_journey():
-    steps = [(None, 2), ("2020-01-01", 1), ("2021-01-01", None), ("2026-10-13", 8), ("2026-10-13", 9), ("2026-10-13 05:00", 8)]
+    steps = [
+        (None, 2),
+        ("2020-01-01", 1),
+        ("2021-01-01", None),
+        ("2026-10-13", 8),
+        ("2026-10-13", 9),
+        ("2026-10-13 05:00", 8),
+    ]
     events = [
-        {"application_id": application, "created_utc": time and at(time), "stage_code": stage, "loaded_utc": at("2026-10-14")}
+        {
+            "application_id": application,
+            "created_utc": time and at(time),
+            "stage_code": stage,
+            "loaded_utc": at("2026-10-14"),
+        }
         for application, journey in (("a", steps), ("too short", steps[:-1]))
         for time, stage in journey
     ]

@@ -28,7 +28,9 @@ def test_every_section_of_every_page_has_data(site):
         ("day/hours", norms.day_vs_norm, {"day": YESTERDAY, "traffic": "all"}),
     ],
 )
-def test_a_page_built_from_the_store_equals_the_report_built_from_the_sources(spark, data, site, section, plan, options):
+def test_a_page_built_from_the_store_equals_the_report_built_from_the_sources(
+    spark, data, site, section, plan, options
+):
     direct = plan(spark, data, **options)
     assert_same_rows(direct.toArrow(), spark.read.schema(direct.schema).json(str(site[0] / section)).collect())
 

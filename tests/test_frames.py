@@ -30,12 +30,18 @@ def test_ties_in_a_ranking_go_by_key_with_nulls_last():
 def test_folding_the_rest_preserves_the_total():
     impacts = frame("id int, impact int, price int", [(1, -9, 1), (2, 3, 1), (3, 2, 1), (None, 5, 1)])
     folded = top_with_rest(impacts, "id", 2, F.abs("impact"), ["impact"])
-    assert rows(folded, "place", "id", "impact", "price", "members") == [(1, 1, -9, 1, 1), (2, None, 5, 1, 1), (3, None, 5, None, 2)]
+    assert rows(folded, "place", "id", "impact", "price", "members") == [
+        (1, 1, -9, 1, 1),
+        (2, None, 5, 1, 1),
+        (3, None, 5, None, 2),
+    ]
     assert top_with_rest(impacts, "id", 4, F.abs("impact"), ["impact"]).count() == 4
 
 
 def test_a_salted_join_equals_a_plain_one(spark):
-    many = spark.range(5000).select("id", F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 9, F.col("id") % 40).alias("k"))
+    many = spark.range(5000).select(
+        "id", F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 9, F.col("id") % 40).alias("k")
+    )
     one = spark.range(30).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
     assert rows(join_to_one(many, one, ["k"], "id"), "id", "v") == rows(many.join(one, "k"), "id", "v")
 
@@ -44,7 +50,12 @@ def test_a_salted_join_equals_a_plain_one(spark):
 def test_walking_in_ranges_equals_walking_each_key_whole(size):
     chance = random.Random(size)
     records = [
-        (chance.choice(["hot", "hot", None, f"k{chance.randrange(200)}"]), chance.randrange(3), number, chance.choice([None, 1, 5]))
+        (
+            chance.choice(["hot", "hot", None, f"k{chance.randrange(200)}"]),
+            chance.randrange(3),
+            number,
+            chance.choice([None, 1, 5]),
+        )
         for number in range(size)
     ]
     expected = []
@@ -54,12 +65,16 @@ def test_walking_in_ranges_equals_walking_each_key_whole(size):
             expected.append((number, position, previous, so_far))
             previous, so_far = value, so_far + (value or 0)
 
-    walked = in_sequence(frame("k string, t int, id int, v int", records), ["k"], ["t", "id"], previous=["v"], earlier=["v"])
+    walked = in_sequence(
+        frame("k string, t int, id int, v int", records), ["k"], ["t", "id"], previous=["v"], earlier=["v"]
+    )
     assert rows(walked, "id", "position", "previous_v", "earlier_v") == sorted(expected)
 
 
 def test_a_single_key_at_a_single_instant_is_still_spread_over_tasks(spark):
-    walked = in_sequence(spark.range(8000).select("id", F.lit("hot").alias("k"), F.lit(0).alias("t")), ["k"], ["t", "id"])
+    walked = in_sequence(
+        spark.range(8000).select("id", F.lit("hot").alias("k"), F.lit(0).alias("t")), ["k"], ["t", "id"]
+    )
     sizes = [spark.read.parquet(path).count() for path in walked.inputFiles()]
     assert sum(sizes) == 8000 and max(sizes) < 2000
     assert walked.where(F.col("position") != F.col("id") + 1).isEmpty()

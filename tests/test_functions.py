@@ -35,7 +35,12 @@ def test_local_time_follows_daylight_saving_both_ways():
 @pytest.mark.parametrize("zone", ["Australia/Sydney", "America/St_Johns"])
 def test_local_date_is_the_date_of_local_time(zone):
     starts = [at("1969-12-30"), at("2026-03-07"), at("2026-04-03"), at("2026-10-02")]
-    moments = [start + timedelta(minutes=30 * step, microseconds=-1 * early) for start in starts for step in range(150) for early in (0, 1)]
+    moments = [
+        start + timedelta(minutes=30 * step, microseconds=-1 * early)
+        for start in starts
+        for step in range(150)
+        for early in (0, 1)
+    ]
     same = times.local_date("t", zone) == times.local_time("t", zone).cast("date")
     assert all(evaluate("t timestamp_ntz", moments, same))
 
@@ -65,7 +70,15 @@ def test_sentinel_and_future_dates_are_not_plausible():
 
 
 def test_an_id_is_read_only_from_the_end_of_a_name():
-    cases = {"X(59)": 59, "X (195) \n": 195, "X (1) (2)": 2, "X (115) promo": None, f"X({'9' * 30})": None, "": None, None: None}
+    cases = {
+        "X(59)": 59,
+        "X (195) \n": 195,
+        "X (1) (2)": 2,
+        "X (115) promo": None,
+        f"X({'9' * 30})": None,
+        "": None,
+        None: None,
+    }
     assert_maps("name string", cases, text.id_from_name("name"))
 
 
@@ -82,7 +95,15 @@ def test_the_first_browser_and_system_found_name_the_device():
 
 
 def test_an_edge_belongs_to_the_band_that_it_starts():
-    cases = {-5.0: "<18", 17.999: "<18", 18.0: "18-24", 64.9: "55-64", 65.0: "65+", float("nan"): "unknown", None: "unknown"}
+    cases = {
+        -5.0: "<18",
+        17.999: "<18",
+        18.0: "18-24",
+        64.9: "55-64",
+        65.0: "65+",
+        float("nan"): "unknown",
+        None: "unknown",
+    }
     assert_maps("age double", cases, bands.band_label(bands.band_order("age", bands.AGE), bands.AGE))
 
 

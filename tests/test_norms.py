@@ -12,7 +12,9 @@ def hours(*days):
     for back, leads, sales in days:
         log += [ping(ago(back), lead_id=str(lead), affiliate_id=1, status_code=4) for lead in range(leads)]
         for lender, count, price in sales:
-            log += [ping(ago(back), affiliate_id=1, lender_id=lender, tier_id=lender, status_code=1, cost=price)] * count
+            log += [
+                ping(ago(back), affiliate_id=1, lender_id=lender, tier_id=lender, status_code=1, cost=price)
+            ] * count
     table = source("pings", log)
     return norms.Hours(pings.hourly_leads(table), pings.hourly_sales(table), pings.day_marks(table))
 
@@ -35,7 +37,9 @@ def hours(*days):
 def test_the_ladder_takes_the_first_rung_that_holds(ladder, offsets, rung, chosen):
     days = frame("business_date date", [(ago(100 - offset),) for offset in [0, 0, *offsets]])
     found = norms.norm_days(days, TODAY, ladder).where(F.col("target_date") == ago(100))
-    assert rows(found, "norm_date", "rung", "weight") == [(ago(100 - offset), rung, 1 / len(chosen)) for offset in chosen]
+    assert rows(found, "norm_date", "rung", "weight") == [
+        (ago(100 - offset), rung, 1 / len(chosen)) for offset in chosen
+    ]
 
 
 def test_today_is_never_a_comparison_day():
@@ -47,8 +51,18 @@ def test_today_is_never_a_comparison_day():
 def test_a_norm_day_without_the_lender_counts_as_zero_and_only_top_tiers_are_kept():
     traffic = hours((0, 5, [(2, 1, 10), (24, 9, 10)]), (7, 6, [(1, 6, 10)]), (14, 3, []), (21, 3, []))
     table = norms.DayComparison(traffic, TODAY, EXAMPLE).by_hour(top_tiers=1).collect()
-    norm = {(row.scope, row.entity_id): (row.leads, row.sold) for row in table if row.side == "norm" and row.local_hour == 10}
-    assert norm == {("total", None): (4, 2), ("affiliate", 1): (4, 2), ("lender", 1): (0, 2), ("lender", 2): (0, 0), ("tier", 2): (0, 0)}
+    norm = {
+        (row.scope, row.entity_id): (row.leads, row.sold)
+        for row in table
+        if row.side == "norm" and row.local_hour == 10
+    }
+    assert norm == {
+        ("total", None): (4, 2),
+        ("affiliate", 1): (4, 2),
+        ("lender", 1): (0, 2),
+        ("lender", 2): (0, 0),
+        ("tier", 2): (0, 0),
+    }
     assert len(table) == len(norm) * 48
 
 
@@ -73,7 +87,10 @@ def test_mix_and_price_add_up_to_the_change_with_newcomers_leavers_and_the_rest(
 
 def test_a_day_on_pace_is_projected_to_end_on_the_norm():
     times = {TODAY: ["01", "02", "02", "02"], ago(1): ["01", "02", "20", "21"]}
-    log = source("pings", [ping(day, hour, lead_id=str(lead)) for day, arrivals in times.items() for lead, hour in enumerate(arrivals)])
+    log = source(
+        "pings",
+        [ping(day, hour, lead_id=str(lead)) for day, arrivals in times.items() for lead, hour in enumerate(arrivals)],
+    )
     traffic = norms.Hours(pings.hourly_leads(log), pings.hourly_sales(log), pings.day_marks(log))
     pace = norms.DayComparison(traffic, TODAY, EXAMPLE).pace().where("measure = 'leads'")
     assert rows(pace, "local_hour", "so_far", "pace", "projected") == [(0, 0, None, None), (1, 1, 1, 4), (2, 4, 2, 7)]
@@ -82,7 +99,12 @@ def test_a_day_on_pace_is_projected_to_end_on_the_norm():
 def test_an_uncollected_day_is_left_out_of_both_sides():
     traffic = hours((1, 5, []), (8, 40, []), (15, 10, []), (22, 10, []), (9, 99, []))
     table = norms.PeriodComparison(traffic, EXAMPLE.last_days(2), EXAMPLE).by_day().where("scope = 'total'")
-    assert rows(table, "business_date", "side", "leads") == [(ago(2), "day", 0), (ago(2), "norm", 0), (ago(1), "day", 5), (ago(1), "norm", 20)]
+    assert rows(table, "business_date", "side", "leads") == [
+        (ago(2), "day", 0),
+        (ago(2), "norm", 0),
+        (ago(1), "day", 5),
+        (ago(1), "norm", 20),
+    ]
 
 
 def test_movers_can_be_found_over_a_period_too():

@@ -12,7 +12,20 @@ from leadlens.sources.payloads import json_number, json_text, with_document
 from tests.support import YESTERDAY, ago, at, column, fetch, frame, only, rows, source
 
 WHOLE = '{"Items":[{"LenderTierId":1,"LenderTierName":"a\\"}]}","TotalSent":2},{"x":[{}]}],"TotalSent":2.5e0}'
-NOT_ONE_OBJECT = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1}}', "{'a':1}", '{"a":NaN}', '{"a":1,}', '[{"a":1}]', "null", "7", '"{}"', "", None]
+NOT_ONE_OBJECT = [
+    '{"a":1} x',
+    '{"a":1}{"a":2}',
+    '{"a":1}}',
+    "{'a':1}",
+    '{"a":NaN}',
+    '{"a":1,}',
+    '[{"a":1}]',
+    "null",
+    "7",
+    '"{}"',
+    "",
+    None,
+]
 
 
 def tier_rows(*fetches):
@@ -29,7 +42,11 @@ def sent(number, **columns):
 
 @pytest.mark.parametrize(
     "layout",
-    ["struct<TotalSent string, Items array<struct<LenderTierName string>>>", "struct<a variant, Items variant>", "map<string, variant>"],
+    [
+        "struct<TotalSent string, Items array<struct<LenderTierName string>>>",
+        "struct<a variant, Items variant>",
+        "map<string, variant>",
+    ],
 )
 def test_only_one_complete_object_is_a_document(layout):
     texts = [WHOLE, " {}\n", *NOT_ONE_OBJECT, *(WHOLE[:length] for length in range(len(WHOLE)))]
@@ -44,7 +61,16 @@ def test_a_number_is_a_json_number_or_a_quoted_plain_decimal():
 
 
 def test_text_is_unescaped_and_only_real_booleans_are_capitalised():
-    cases = {"true": "True", '"true"': "true", '"a\\"b\\\\"': 'a"b\\', '" é "': " é ", '""': "", "3": "3", '"null"': "null", "null": None}
+    cases = {
+        "true": "True",
+        '"true"': "true",
+        '"a\\"b\\\\"': 'a"b\\',
+        '" é "': " é ",
+        '""': "",
+        "3": "3",
+        '"null"': "null",
+        "null": None,
+    }
     assert dict(frame("j string", [(text,) for text in cases]).select("j", json_text("j")).collect()) == cases
 
 
@@ -81,7 +107,11 @@ def test_a_figure_is_its_first_non_null_spelling_or_zero():
 def test_sources_stay_apart_and_spellings_that_differ_in_case_are_both_read():
     found = affiliate_rows(
         fetch("affiliates", YESTERDAY, {"Items": [{"AffiliateName": "A (7) ", "TotalBSCost": 1.5, "TotalBsCost": 9}]}),
-        fetch("internal_affiliates", YESTERDAY, {"Items": [{"AffiliateName": "A (7) ", "TotalBsCost": 4281.99687}, {"TotalBsCost": 0.00001}]}),
+        fetch(
+            "internal_affiliates",
+            YESTERDAY,
+            {"Items": [{"AffiliateName": "A (7) ", "TotalBsCost": 4281.99687}, {"TotalBsCost": 0.00001}]},
+        ),
     )
     assert rows(found, "source", "affiliate_id", "bs_cost") == [
         ("external", 7, Decimal("1.5")),
@@ -91,9 +121,20 @@ def test_sources_stay_apart_and_spellings_that_differ_in_case_are_both_read():
 
 
 def test_each_unusable_fetch_gets_its_reason():
-    fetches = [sent(1), sent(1, http_status=None), sent(1, http_status=504), fetch("tiers", YESTERDAY, None), fetch("tiers", YESTERDAY, "<html>")]
+    fetches = [
+        sent(1),
+        sent(1, http_status=None),
+        sent(1, http_status=504),
+        fetch("tiers", YESTERDAY, None),
+        fetch("tiers", YESTERDAY, "<html>"),
+    ]
     rejected = reports.rejected_fetches(reports.parse_fetches(source("report_fetches", fetches), reports.ANY_REPORT))
-    assert rows(rejected, "fetch_id", "reason") == [(2, "no answer"), (3, "status 504"), (4, "no payload"), (5, "unreadable payload")]
+    assert rows(rejected, "fetch_id", "reason") == [
+        (2, "no answer"),
+        (3, "status 504"),
+        (4, "no payload"),
+        (5, "unreadable payload"),
+    ]
 
 
 @pytest.mark.parametrize("one_per_file", [False, True])

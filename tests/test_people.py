@@ -21,23 +21,42 @@ WINDOW person AS (PARTITION BY lead_id ORDER BY created_utc, application_id)
 
 
 def test_the_last_non_null_value_of_a_field_wins_even_when_empty():
-    sent = [("UtmSource", "first"), ("utmsource  ", ""), ("UTMSOURCE", None), (" UtmSource", "padded in front"), ("gclid", "made-up")]
-    values = source("custom_values", [{"application_id": "a", "field_name": name, "field_value": value} for name, value in sent])
+    sent = [
+        ("UtmSource", "first"),
+        ("utmsource  ", ""),
+        ("UTMSOURCE", None),
+        (" UtmSource", "padded in front"),
+        ("gclid", "made-up"),
+    ]
+    values = source(
+        "custom_values", [{"application_id": "a", "field_name": name, "field_value": value} for name, value in sent]
+    )
     assert [value for value in only(attribution.pivot_fields(values)) if value is not None] == ["a", ""]
 
 
 def test_a_device_identifier_is_pivoted_only_when_approved():
     with pytest.raises(PrivacyError):
         attribution.pivot_fields(source("custom_values"), {"CookieId": "visitor"})
-    assert attribution.pivot_fields(source("custom_values"), {"CookieId": "visitor"}, approved=["cookie_id"]).columns[1] == "visitor"
+    assert (
+        attribution.pivot_fields(source("custom_values"), {"CookieId": "visitor"}, approved=["cookie_id"]).columns[1]
+        == "visitor"
+    )
 
 
 def test_a_group_is_hidden_by_its_people_and_not_by_its_applications():
     usual = {"created_utc": at("2026-10-01"), "post_code": " 2000", "date_of_birth": date(1990, 1, 1)}
     applications = [usual | {"state_code": ("nsw ", "NSW")[number % 2], "lead_id": str(number)} for number in range(10)]
-    applications += [usual | {"state_code": "", "lead_id": str(number % 9), "date_of_birth": date(1753, 1, 1)} for number in range(30)]
-    found = people.geography(source("applications", applications), source("accepts", [{"application_id": "1"}] * 2), EXAMPLE.zone)
-    assert rows(found) == [(None, "2000", "unknown", True, None, None, None, None), ("NSW", "2000", "35-44", False, 10, 10, 1, None)]
+    applications += [
+        usual | {"state_code": "", "lead_id": str(number % 9), "date_of_birth": date(1753, 1, 1)}
+        for number in range(30)
+    ]
+    found = people.geography(
+        source("applications", applications), source("accepts", [{"application_id": "1"}] * 2), EXAMPLE.zone
+    )
+    assert rows(found) == [
+        (None, "2000", "unknown", True, None, None, None, None),
+        ("NSW", "2000", "35-44", False, 10, 10, 1, None),
+    ]
 
 
 def test_the_export_equals_each_persons_history_under_their_pseudonym(spark, data, tmp_path):

@@ -29,7 +29,10 @@ def day():
 
 
 def test_a_lead_counts_once_in_the_hour_and_affiliate_of_its_first_timed_ping(day):
-    assert rows(pings.hourly_leads(day), "local_hour", "affiliate_id", "leads", "sold_leads") == [(9, 1, 1, 1), (10, 8, 1, 0), (22, 0, 1, 0)]
+    assert (
+        rows(pings.hourly_leads(day), "local_hour", "affiliate_id", "leads", "sold_leads")
+        == [(9, 1, 1, 1), (10, 8, 1, 0), (22, 0, 1, 0)]
+    )
 
 
 def test_only_sold_pings_are_money_and_only_timed_ones_have_an_hour(day):
@@ -41,7 +44,10 @@ def test_only_sold_pings_are_money_and_only_timed_ones_have_an_hour(day):
 
 def test_reach_is_measured_on_pings_that_were_put_to_a_live_lender():
     statuses = [0] * 900 + [1] * 6 + [2] * 4
-    log = [ping(YESTERDAY, status_code=status, cost=10, application_id=str(number % 9)) for number, status in enumerate(statuses)]
+    log = [
+        ping(YESTERDAY, status_code=status, cost=10, application_id=str(number % 9))
+        for number, status in enumerate(statuses)
+    ]
     log = source("pings", [*log, ping(YESTERDAY, status_code=1, cost=99, lender_id=24, application_id="0")])
     found = only(pings.reach(pings.pings_by_tier(log), pings.day_totals(log), MONTH, [24]))
     assert (found.pings, found.acceptance_pct, found.sold_value, found.reached_per_application) == (911, 60, 60, 10 / 9)
@@ -51,10 +57,17 @@ def test_pair_totals_stay_on_a_short_range_while_its_trend_reaches_back():
     usual, poor = [(0, 80, 0), (2, 15, 0), (1, 5, 250)], [(0, 80, 0), (2, 19, 0), (1, 1, 50)]
     counts = frame(
         "business_date date, affiliate_id bigint, lender_id bigint, status_code int, pings bigint, cost decimal(20,6)",
-        [(ago(back), affiliate, 1, *status) for back in range(1, 29) for affiliate in (1, 13) for status in (poor if back <= 7 else usual)],
+        [
+            (ago(back), affiliate, 1, *status)
+            for back in range(1, 29)
+            for affiliate in (1, 13)
+            for status in (poor if back <= 7 else usual)
+        ],
     )
     pair = only(PairTrends(counts, EXAMPLE.last_days(7), EXAMPLE).drilldown())
-    assert (pair.offered, pair.passed, pair.sold, pair.sold_value, pair.share_of_lender) == (700, 140, 7, Decimal(350), 1)
+    assert (
+        (pair.offered, pair.passed, pair.sold, pair.sold_value, pair.share_of_lender) == (700, 140, 7, Decimal(350), 1)
+    )
     assert (pair.current_rate, pair.baseline_rate, pair.flag) == (0.05, 0.25, True)
 
 
@@ -75,23 +88,36 @@ def test_traffic_is_told_apart_by_the_lookup(listed, traffic, kept):
 
 
 def test_codes_and_messages_meet_under_one_filter_name():
-    tiers = source("lender_tiers", [{"filters": [(10, "Too young "), (10, "Zzz"), (10, None), (11, " ")]}, {"filters": None}])
-    logged = [{"tier_id": 1, "filter_code": 10}, {"message": " Too young"}, {"tier_id": 1, "filter_code": 11, "message": "own"}, {"tier_id": 2, "filter_code": 10}]
-    log = source("failed_filters", [row | {"created_utc": at("2026-10-13")} for row in logged] + [{"message": "undated"}])
+    tiers = source(
+        "lender_tiers", [{"filters": [(10, "Too young "), (10, "Zzz"), (10, None), (11, " ")]}, {"filters": None}]
+    )
+    logged = [
+        {"tier_id": 1, "filter_code": 10},
+        {"message": " Too young"},
+        {"tier_id": 1, "filter_code": 11, "message": "own"},
+        {"tier_id": 2, "filter_code": 10},
+    ]
+    log = source(
+        "failed_filters", [row | {"created_utc": at("2026-10-13")} for row in logged] + [{"message": "undated"}]
+    )
     daily = failures.daily_failures(failures.decoded_failures(log, tiers, EXAMPLE.zone))
     assert rows(daily, "place", "filter_name", "failures") == [(1, "Too young", 2), (2, "own", 1), (3, "unknown", 1)]
 
 
 def test_trailing_estimates_are_close_to_the_exact_counts(spark, data):
     seen = defaultdict(list)
-    for day, affiliate, lead, application in database(data).execute("SELECT business_date, affiliate_id, lead_id, application_id FROM pings").fetchall():
+    for day, affiliate, lead, application in database(data).execute(
+        "SELECT business_date, affiliate_id, lead_id, application_id FROM pings"
+    ).fetchall():
         for owner in (("affiliate", affiliate or 0), ("all", None)):
             seen[(*owner, day)].append((lead, application))
 
     estimates = approx_distinct_leads(spark, data).collect()
     assert {tuple(row[:3]) for row in estimates} == set(seen)
     for row in estimates:
-        covered = [ids for day in DateRange.ending(row.business_date, 30).dates() for ids in seen.get((*row[:2], day), ())]
+        covered = [
+            ids for day in DateRange.ending(row.business_date, 30).dates() for ids in seen.get((*row[:2], day), ())
+        ]
         assert row.pings == len(covered)
         for estimate, ids in zip((row.leads, row.applications), zip(*covered)):
             assert estimate == pytest.approx(len(set(ids) - {None}), rel=0.05, abs=3)

@@ -24,7 +24,9 @@ def folders(spark, data, small_data, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(spark, folders, request):
     """The selected plans, run a few at a time, since none of them fills the machine at this size."""
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_plan_agrees_with_its_sql"]
+    selected = [
+        item.callspec.params for item in request.session.items if item.originalname == "test_plan_agrees_with_its_sql"
+    ]
 
     def run(name: str, tables: str):
         return PLANS[name](spark, folders[tables]).toArrow()

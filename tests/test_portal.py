@@ -19,7 +19,15 @@ def view(seconds, path, username="sam"):
 
 
 def edit(log_id, tier_id=None, lender_id=None, **form):
-    return {"log_id": log_id, "kind": "edit", "at_utc": after(log_id), "username": f"user{log_id}", "tier_id": tier_id, "lender_id": lender_id, "form": form}
+    return {
+        "log_id": log_id,
+        "kind": "edit",
+        "at_utc": after(log_id),
+        "username": f"user{log_id}",
+        "tier_id": tier_id,
+        "lender_id": lender_id,
+        "form": form,
+    }
 
 
 def three_tiers():
@@ -29,7 +37,8 @@ def three_tiers():
 def test_a_pause_of_exactly_fifteen_minutes_continues_a_sitting():
     signin = {"kind": "signin", "at_utc": after(1400), "username": "sam"}
     log = [view(0, "/b"), view(0, "/a"), view(900, "/b"), signin, view(1801, None), view(5, "/x", None)]
-    assert rows(portal.sessions(source("portal_log", log)), "start_utc", "last_utc", "views", "page_count", "pages") == [
+    sittings = portal.sessions(source("portal_log", log))
+    assert rows(sittings, "start_utc", "last_utc", "views", "page_count", "pages") == [
         (after(0), after(900), 3, 2, "/b > /a"),
         (after(1801), after(1801), 1, 0, ""),
     ]
@@ -37,7 +46,10 @@ def test_a_pause_of_exactly_fifteen_minutes_continues_a_sitting():
 
 def test_the_device_is_that_of_the_latest_successful_sign_in():
     attempts = [(0, True, "Firefox"), (1, True, None), (2, False, "Chrome"), (3, None, "Chrome")]
-    log = [{"kind": "signin", "username": "sam", "at_utc": after(seconds), "ok": ok, "user_agent": agent} for seconds, ok, agent in attempts]
+    log = [
+        {"kind": "signin", "username": "sam", "at_utc": after(seconds), "ok": ok, "user_agent": agent}
+        for seconds, ok, agent in attempts
+    ]
     activity = portal.user_activity(source("portal_log", [*log, view(0, "/", "kim")]), START)
     assert rows(activity, "username", "signins", "views", "device") == [("kim", 0, 1, None), ("sam", 2, 0, "other")]
 
@@ -67,8 +79,17 @@ def test_bursts_equal_a_count_made_failure_by_failure():
 
 def test_edits_are_audited_field_by_field_across_batches_and_replays(spark, tmp_path):
     stored = TierMapping(spark, str(tmp_path))
-    first = [edit(1, 1, brand=" A ", notes="n" * 1200), edit(2, 1, brand="A", lender_type=" DIRECT"), edit(3, 1, brand="B", lender_type="bank")]
-    second = [edit(4, lender_id=7, brand="  ", company="C", notes="ignored"), edit(5, 1, brand=""), edit(6, brand="nowhere"), edit(7, 9, brand="")]
+    first = [
+        edit(1, 1, brand=" A ", notes="n" * 1200),
+        edit(2, 1, brand="A", lender_type=" DIRECT"),
+        edit(3, 1, brand="B", lender_type="bank"),
+    ]
+    second = [
+        edit(4, lender_id=7, brand="  ", company="C", notes="ignored"),
+        edit(5, 1, brand=""),
+        edit(6, brand="nowhere"),
+        edit(7, 9, brand=""),
+    ]
     for batch in (first, first + second, second):
         stored.apply(source("portal_log", batch), three_tiers())
 
@@ -87,7 +108,10 @@ def test_edits_are_audited_field_by_field_across_batches_and_replays(spark, tmp_
 
 
 def test_a_lender_takes_its_commonest_brand_and_a_type_only_by_agreement():
-    edits = [edit(1, 1, brand="Z", lender_type="direct", company="b"), edit(2, 2, brand="Z", lender_type="network", company="B")]
+    edits = [
+        edit(1, 1, brand="Z", lender_type="direct", company="b"),
+        edit(2, 2, brand="Z", lender_type="network", company="B"),
+    ]
     current = mapping.current_mapping(mapping.field_edits(source("portal_log", edits), three_tiers()))
     resolved = mapping.resolve_tiers(three_tiers(), current)
     assert column(resolved, "brand") == ["Listed", "Z", "Z"]

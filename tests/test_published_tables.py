@@ -42,7 +42,9 @@ def test_replacing_no_days_changes_nothing(table):
 
 def test_a_write_that_fails_halfway_changes_nothing(spark, table):
     broken = spark.range(100, numPartitions=4).select(
-        F.lit(ago(1)).alias("day"), F.col("id").cast("int"), F.when(F.col("id") == 99, F.raise_error("lost")).otherwise("x").alias("label")
+        F.lit(ago(1)).alias("day"),
+        F.col("id").cast("int"),
+        F.when(F.col("id") == 99, F.raise_error("lost")).otherwise("x").alias("label"),
     )
     with pytest.raises(Exception, match="lost"):
         table.replace(broken)
@@ -72,7 +74,10 @@ def test_merges_insert_and_only_an_upsert_updates(table):
 
 
 def test_concurrent_writers_of_one_application_lose_nothing(spark, table):
-    concurrently(spark, [lambda day=day: table.replace(frame(SCHEMA, [(ago(day), day, "x")]), day=[ago(day)]) for day in range(4, 10)])
+    concurrently(
+        spark,
+        [lambda day=day: table.replace(frame(SCHEMA, [(ago(day), day, "x")]), day=[ago(day)]) for day in range(4, 10)],
+    )
     assert column(table.read(), "id") == list(range(1, 10))
 
 

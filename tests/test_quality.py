@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from leadlens.functions.bands import INCOME
 from leadlens.operators import buyers, histograms, lookups, quality
 from leadlens.sources.applicants import read_applicants
-from tests.support import MONTH, YESTERDAY, ago, applicant, column, frame, only, ping, rows, source
+from tests.support import MONTH, YESTERDAY, ago, applicant, column, frame, ping, rows, source
 
 COUNTS = "business_date date, metric string, band string, result string, band_order int, n bigint"
 TIER_ROWS = "business_date date, tier_id bigint, processed bigint, accepted bigint, revenue decimal(20,6)"
@@ -21,17 +21,34 @@ def one_lenders_tiers():
 
 def test_an_absent_metric_is_not_counted_and_a_null_or_unusable_one_is_unknown():
     # The last payload is cut off on purpose.
-    counts = pool({"Age": 18, "Result": "Sold"}, {"Age": "30", "Result": ""}, {"Age": None}, {"Age": "NaN"}, {"age": 40}, '{"Age":50')
-    assert rows(counts, "band", "band_order", "result", "n") == [("18-24", 1, "Sold", 1), ("25-34", 2, "unknown", 1), ("unknown", 99, "unknown", 2)]
+    counts = pool(
+        {"Age": 18, "Result": "Sold"},
+        {"Age": "30", "Result": ""},
+        {"Age": None},
+        {"Age": "NaN"},
+        {"age": 40},
+        '{"Age":50',
+    )
+    assert rows(counts, "band", "band_order", "result", "n") == [
+        ("18-24", 1, "Sold", 1),
+        ("25-34", 2, "unknown", 1),
+        ("unknown", 99, "unknown", 2),
+    ]
 
 
 def test_income_is_read_from_the_first_key_present_even_when_null():
-    counts = pool({"CenterlinkMonthly": 2500}, {"WageAndCenterlinkMonthly": 2000}, {"CenterlinkMonthly": 2500, "WageAndCenterlinkMonthly": None})
+    counts = pool(
+        {"CenterlinkMonthly": 2500},
+        {"WageAndCenterlinkMonthly": 2000},
+        {"CenterlinkMonthly": 2500, "WageAndCenterlinkMonthly": None},
+    )
     assert rows(counts, "metric", "band", "n") == [(INCOME.name, "2000-3000", 2), (INCOME.name, "unknown", 1)]
 
 
 def test_a_trace_of_gambling_is_not_none():
-    counts = pool(*[{"GamblingPercentageOfIncome": share, "IsAustralianResident": share > 0} for share in (0, 0.00009, 0.0001)])
+    counts = pool(
+        *[{"GamblingPercentageOfIncome": share, "IsAustralianResident": share > 0} for share in (0, 0.00009, 0.0001)]
+    )
     assert rows(counts, "band", "n") == [("0", 2), ("0-1%", 1), ("False", 1), ("True", 2)]
 
 
@@ -42,14 +59,25 @@ def test_a_category_is_masked_above_fifty_values_of_which_missing_is_one(extra,
 
 
 def test_free_text_results_are_masked():
-    assert rows(pool(*[{"Age": 30, "Result": f"reason {number}"} for number in range(51)]), "result", "n") == [("(many)", 51)]
+    assert (
+        rows(pool(*[{"Age": 30, "Result": f"reason {number}"} for number in range(51)]), "result", "n")
+        == [("(many)", 51)]
+    )
 
 
 def test_an_affiliates_free_text_is_dropped_and_unprocessed_rows_count_toward_that():
-    wordy = [applicant({"TimeAtEmployer": str(n), "Age": 30, "Result": "Not Processed" if n else "Sold"}, affiliate_id=1) for n in range(51)]
+    wordy = [
+        applicant({"TimeAtEmployer": str(n), "Age": 30, "Result": "Not Processed" if n else "Sold"}, affiliate_id=1)
+        for n in range(51)
+    ]
     others = [applicant({"TimeAtEmployer": "long"}, affiliate_id=affiliate) for affiliate in (2, 3, None)]
-    reported = frame("business_date date, affiliate_id bigint, received bigint", [(YESTERDAY, *row) for row in [(1, 5), (2, 5), (2, 1), (3, 0), (None, 5)]])
-    counts = histograms.affiliate_counts(read_applicants(source("lead_metrics", wordy + others)), histograms.active_affiliates(reported))
+    reported = frame(
+        "business_date date, affiliate_id bigint, received bigint",
+        [(YESTERDAY, *row) for row in [(1, 5), (2, 5), (2, 1), (3, 0), (None, 5)]],
+    )
+    counts = histograms.affiliate_counts(
+        read_applicants(source("lead_metrics", wordy + others)), histograms.active_affiliates(reported)
+    )
     assert rows(counts, "affiliate_id", "metric", "n") == [(1, "Age", 1), (2, "TimeAtEmployer", 1)]
 
 
@@ -57,8 +85,14 @@ def test_a_much_repeated_application_multiplies_counts_and_not_rows():
     def repeated(table, times):
         return table.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(times)))).drop("copy")
 
-    applicants = read_applicants(repeated(source("lead_metrics", [applicant({"Age": 30}, application_id="a"), applicant({"Age": 30})]), 50_000))
-    offers = [ping(ago(3), application_id="a", tier_id=1, status_code=7), ping(ago(3), application_id="a", tier_id=2), ping(ago(3), tier_id=1)]
+    applicants = read_applicants(
+        repeated(source("lead_metrics", [applicant({"Age": 30}, application_id="a"), applicant({"Age": 30})]), 50_000)
+    )
+    offers = [
+        ping(ago(3), application_id="a", tier_id=1, status_code=7),
+        ping(ago(3), application_id="a", tier_id=2),
+        ping(ago(3), tier_id=1),
+    ]
     active = frame(TIER_ROWS, [(YESTERDAY, 1, 5, 0, 0), (YESTERDAY, 2, 0, 0, 0)])
     counts = histograms.tier_counts(applicants, repeated(source("pings", offers), 100_000), active)
     assert rows(counts) == [(YESTERDAY, 1, "Age", "25-34", "status 7", 2, 5_000_000_000)]
@@ -66,15 +100,22 @@ def test_a_much_repeated_application_multiplies_counts_and_not_rows():
 
 def test_an_affiliate_is_held_to_its_own_sources_band_rates():
     sales = [(1, "Sold", 20), (1, "Decline", 80), (2, "Sold", 60), (2, "Decline", 40), (13, "Sold", 500)]
-    counts = frame(f"affiliate_id bigint, {COUNTS}", [(owner, YESTERDAY, "Income", "low", result, 0, n) for owner, result, n in sales])
-    named = frame("source string, affiliate_id bigint", [("external", 1), ("external", 1), ("external", 13), ("internal", 2)])
+    counts = frame(
+        f"affiliate_id bigint, {COUNTS}",
+        [(owner, YESTERDAY, "Income", "low", result, 0, n) for owner, result, n in sales],
+    )
+    named = frame(
+        "source string, affiliate_id bigint", [("external", 1), ("external", 1), ("external", 13), ("internal", 2)]
+    )
     expected = quality.expected_sold_rates(quality.affiliate_bands(counts, named, "Income", MONTH, [13]))
     assert rows(expected) == [("external", 1, 100, 0.2), ("internal", 2, 100, 0.6)]
 
 
 def test_a_small_band_shows_nothing_but_still_counts_in_its_metric():
     cells = [("big", "Sold", 9), ("big", "Decline", 82), ("small", "Sold", 9)]
-    lift = quality.quality_lift(frame(COUNTS, [(YESTERDAY, "Age", band, result, 0, n) for band, result, n in cells]), MONTH)
+    lift = quality.quality_lift(
+        frame(COUNTS, [(YESTERDAY, "Age", band, result, 0, n) for band, result, n in cells]), MONTH
+    )
     big, small = rows(lift.where("result = 'Sold'"), "band", "suppressed", "leads", "share_pct", "lift_points", "mark")
     assert big == ("big", False, 91, 91, pytest.approx(900 / 91 - 18), "marked")
     assert small == ("small", True, None, None, None, None)
@@ -83,17 +124,35 @@ def test_a_small_band_shows_nothing_but_still_counts_in_its_metric():
 
 def test_passed_means_put_to_the_lender_and_an_unlisted_tier_stands_alone():
     answers = {"Sold": 5, "Decline": 3, "Error": 1, "FilterFailed": 10, "Ignored": 2}
-    counts = frame(f"tier_id bigint, {COUNTS}", [(tier, YESTERDAY, "Age", "25-34", result, 2, n) for tier in (1, 9) for result, n in answers.items()])
+    counts = frame(
+        f"tier_id bigint, {COUNTS}",
+        [(tier, YESTERDAY, "Age", "25-34", result, 2, n) for tier in (1, 9) for result, n in answers.items()],
+    )
     found = buyers.lender_demographics(counts, one_lenders_tiers(), MONTH)
-    assert rows(found, "lender_id", "offered", "passed", "bought") == [(None, 42, 18, 10), (-9, 21, 9, 5), (7, 21, 9, 5)]
+    assert rows(found, "lender_id", "offered", "passed", "bought") == [
+        (None, 42, 18, 10),
+        (-9, 21, 9, 5),
+        (7, 21, 9, 5),
+    ]
 
 
 def test_a_buyer_that_turns_to_one_band_shows_in_its_profile_shift_and_line():
     days = range(1, 29)
     young = {back: 60 if back <= 7 else 30 for back in days}
-    bought = [(1, ago(back), "Age", band, "Sold", 0, n) for back in days for band, n in [("18-24", young[back]), ("65+", 100 - young[back]), ("<18", 9)]]
+    bought = [
+        (1, ago(back), "Age", band, "Sold", 0, n)
+        for back in days
+        for band, n in [("18-24", young[back]), ("65+", 100 - young[back]), ("<18", 9)]
+    ]
     too_small = (9, YESTERDAY, "Age", "65+", "Sold", 0, 19)
-    everyone = frame(COUNTS, [(ago(back), "Age", band, "Decline", 0, n) for back in days for band, n in [("18-24", 250), ("25-34", 750), ("<18", 9)]])
+    everyone = frame(
+        COUNTS,
+        [
+            (ago(back), "Age", band, "Decline", 0, n)
+            for back in days
+            for band, n in [("18-24", 250), ("25-34", 750), ("<18", 9)]
+        ],
+    )
     mix = buyers.BuyerMix(frame(f"tier_id bigint, {COUNTS}", [*bought, too_small]), one_lenders_tiers(), MONTH)
 
     profile = mix.profile(everyone, frame(TIER_ROWS, [(YESTERDAY, 1, 9, 4, 100)])).where("scope = 'lender'")

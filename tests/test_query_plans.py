@@ -65,7 +65,18 @@ def test_copies_are_thinned_out_before_the_shuffle(explained, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["norm_days", "period_vs_norm", "pair_rolling_lines", "source_days", "verify_additivity", "collection_health", "mix_price_breakdown", "signin_failure_bursts", "key_candidates", "json_shape"],
+    [
+        "norm_days",
+        "period_vs_norm",
+        "pair_rolling_lines",
+        "source_days",
+        "verify_additivity",
+        "collection_health",
+        "mix_price_breakdown",
+        "signin_failure_bursts",
+        "key_candidates",
+        "json_shape",
+    ],
 )
 def test_grids_and_ranges_need_no_cross_join_and_no_python_worker(explained, name):
     assert not re.search("CartesianProduct|NestedLoop|Python|InPandas|InArrow", explained(name))

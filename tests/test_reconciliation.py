@@ -5,12 +5,22 @@ from leadlens.plans.reconciliation import reconcile_days
 from leadlens.settings import EXAMPLE
 from tests.support import MONTH, YESTERDAY, ago, fetch, frame, only, ping, rows, write_sources
 
-TOTALS = "fetch_id bigint, shard_id bigint, business_date date, end_date date, sent bigint, accepted bigint, revenue bigint"
+TOTALS = (
+    "fetch_id bigint, shard_id bigint, business_date date, end_date date, sent bigint, accepted bigint, revenue bigint"
+)
 
 
 def test_days_must_add_up_to_their_range_within_three_percent():
-    days = frame(TOTALS, [(1, 1, ago(1), ago(1), 50, 0, 0), (2, 1, ago(2), ago(2), 47, 0, 0), (3, 2, ago(1), ago(1), 999, 0, 0)])
-    spans = [(ago(3), ago(1), 100, 0), (ago(3), ago(1), 101, 0), (ago(3), ago(1), 97, 5), (ago(3), ago(1), 0, 0), (ago(1), ago(3), 97, 0)]
+    days = frame(
+        TOTALS, [(1, 1, ago(1), ago(1), 50, 0, 0), (2, 1, ago(2), ago(2), 47, 0, 0), (3, 2, ago(1), ago(1), 999, 0, 0)]
+    )
+    spans = [
+        (ago(3), ago(1), 100, 0),
+        (ago(3), ago(1), 101, 0),
+        (ago(3), ago(1), 97, 5),
+        (ago(3), ago(1), 0, 0),
+        (ago(1), ago(3), 97, 0),
+    ]
     ranges = frame(TOTALS, [(number, 1, *span, 0) for number, span in enumerate(spans)])
     assert rows(reconciliation.verify_additivity(ranges, days), "fetch_id", "days_found", "verdict") == [
         (0, 2, "match"),
@@ -44,7 +54,9 @@ def test_gaps_are_graded_and_the_report_states_the_worst(spark, tmp_path):
     [([], (0, None, 0, False, "ok")), ([1], (1, ago(1), 1, True, "warn")), ([8, 9, 30], (3, ago(8), 0, False, "fail"))],
 )
 def test_collection_health_counts_days_without_any_good_fetch(bad_days, expected):
-    attempts = [(1, "tiers", ago(back), good and back not in bad_days) for back in range(1, 40) for good in (False, True)]
+    attempts = [
+        (1, "tiers", ago(back), good and back not in bad_days) for back in range(1, 40) for good in (False, True)
+    ]
     attempts = frame("shard_id bigint, kind string, business_date date, good boolean", attempts)
     health = reconciliation.collection_health(attempts, attempts, ["tiers"], MONTH)
     assert rows(health, "missing_days", "newest_missing", "failed_last_7", "stale", "grade") == [expected]

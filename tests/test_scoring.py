@@ -43,7 +43,9 @@ def test_value_scores_beat_the_training_mean_on_later_applicants(spark, data, tm
 def test_later_results_influence_no_score_and_odd_inputs_still_get_one(tmp_path):
     chance = random.Random(1)
     ages = [chance.randrange(18, 80) for _ in range(300)]
-    history = [applicant({"Age": age, "Result": "Sold" if chance.randrange(100) < age else "Decline"}, EARLIER) for age in ages]
+    history = [
+        applicant({"Age": age, "Result": "Sold" if chance.randrange(100) < age else "Decline"}, EARLIER) for age in ages
+    ]
     inputs = [{"Age": 20}, {"Age": 70}, {"Age": 70}, {}, {"Age": "NaN", "EmploymentStatus": "never seen"}]
 
     def scores(result):

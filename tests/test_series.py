@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from leadlens import DateRange
 from leadlens.operators import series

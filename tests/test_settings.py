@@ -31,7 +31,9 @@ def test_a_custom_range_is_ordered_finished_and_bounded(picked, used):
 
 
 def test_only_a_short_range_reaches_back_for_trends():
-    assert DateRange(date(2026, 9, 24), date(2026, 9, 30)).for_trends() == DateRange(date(2026, 9, 2), date(2026, 9, 30))
+    assert (
+        DateRange(date(2026, 9, 24), date(2026, 9, 30)).for_trends() == DateRange(date(2026, 9, 2), date(2026, 9, 30))
+    )
     assert EXAMPLE.last_days(28).for_trends() == EXAMPLE.last_days(28)
 
 

@@ -106,7 +106,11 @@ def test_one_tables_failure_is_recorded_and_stops_no_other(staging):
     plan = [TableCopy("gone", ["id"]), TableCopy("changed", ["other"]), TableCopy("fine", ["id"])]
     read = {"changed": ids(1), "fine": ids(1, 2)}.__getitem__
     outcomes = staging.run(plan, read, NOW)
-    assert rows(outcomes, "target", "status", "rows_copied") == [("changed", "failed", None), ("fine", "ok", 2), ("gone", "failed", None)]
+    assert rows(outcomes, "target", "status", "rows_copied") == [
+        ("changed", "failed", None),
+        ("fine", "ok", 2),
+        ("gone", "failed", None),
+    ]
     assert "KeyError: 'gone'" in column(outcomes, "error")
     assert rows(staging.run(plan, read, NOW, only=["fine"]), "run_no", "target") == [(2, "fine")]
     assert staging.history().count() == 4
@@ -123,7 +127,9 @@ def test_a_database_table_is_read_in_parallel_key_ranges(spark, staging, tmp_pat
     # An embedded, in-memory database inside this process; the addresses are made up for the test.
     spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = f"jdbc:derby:memory:{tmp_path.name};create=true"
-    spark.range(1, 101, numPartitions=1).selectExpr("id AS ID", "concat(id, '@mail.invalid') AS EMAIL").write.jdbc(url, "EVENTS")
+    spark.range(1, 101, numPartitions=1).selectExpr(
+        "id AS ID", "concat(id, '@mail.invalid') AS EMAIL"
+    ).write.jdbc(url, "EVENTS")
     database = DatabaseTables(spark, url, {"EVENTS": "ID"}, connections=4)
     assert database.as_stored("EVENTS").selectExpr("spark_partition_id()").distinct().count() == 4
     outcome = only(staging.run([TableCopy("EVENTS", ["ID"], "ID")], database.as_stored, NOW))

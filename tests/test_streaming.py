@@ -20,11 +20,18 @@ def deliver(job, batch):
 
 
 def reading(number, hours, is_complete=False, size=None, day=YESTERDAY):
-    about = {"reading": f"r{number}", "reading_no": number, "is_complete": is_complete, "reading_rows": size or len(hours)}
+    about = {
+        "reading": f"r{number}",
+        "reading_no": number,
+        "is_complete": is_complete,
+        "reading_rows": size or len(hours),
+    }
     return frame(views.READINGS_SCHEMA, [ping(day, f"{hour:02d}:30:00", ping_id=1, **about) for hour in hours])
 
 
-@pytest.mark.parametrize(("view", "batch_twin"), [(views.hourly_sales, pings.hourly_sales), (views.hourly_leads, pings.hourly_leads)])
+@pytest.mark.parametrize(
+    ("view", "batch_twin"), [(views.hourly_sales, pings.hourly_sales), (views.hourly_leads, pings.hourly_leads)]
+)
 def test_a_shuffled_stream_that_crashes_after_publishing_still_equals_the_batch(spark, tmp_path, view, batch_twin):
     chance = random.Random(7)
     log = [
@@ -65,7 +72,10 @@ def test_an_earlier_ping_that_arrives_late_moves_the_lead_and_empties_its_cell(t
 
 def test_the_event_log_keeps_the_earliest_loaded_copy_whenever_it_arrives(tmp_path):
     def copies(*events):
-        return source("stage_events", [{"event_id": event, "loaded_utc": at(loaded), "stage_code": stage} for event, loaded, stage in events])
+        return source(
+            "stage_events",
+            [{"event_id": event, "loaded_utc": at(loaded), "stage_code": stage} for event, loaded, stage in events],
+        )
 
     job = EventLog(str(tmp_path), EXAMPLE.zone)
     deliver(job, copies((1, "2026-10-02", 1), (2, "2026-10-02", 99), (2, "2026-10-02", 99), (3, "2026-10-02", None)))
@@ -91,11 +101,28 @@ def test_a_reading_is_shown_only_once_all_of_it_has_arrived(tmp_path):
 
 def test_an_older_money_reading_that_arrives_later_changes_nothing(tmp_path):
     def live(fetch_id, time, revenue, **columns):
-        items = [{"AffiliateName": "Real(1)", "TotalRevenue": revenue}, {"AffiliateName": "Test(13)", "TotalRevenue": 500}]
-        return fetch("affiliates", TODAY, {"Items": items if revenue else None}, fetch_id=fetch_id, purpose="live", fetched_utc=at(f"2026-10-14 {time}"), **columns)
+        items = [
+            {"AffiliateName": "Real(1)", "TotalRevenue": revenue},
+            {"AffiliateName": "Test(13)", "TotalRevenue": 500},
+        ]
+        return fetch(
+            "affiliates",
+            TODAY,
+            {"Items": items if revenue else None},
+            fetch_id=fetch_id,
+            purpose="live",
+            fetched_utc=at(f"2026-10-14 {time}"),
+            **columns,
+        )
 
     job = views.live_money(str(tmp_path), [13])
     deliver(job, source("report_fetches", [live(2, "03:00", 30), live(3, "01:00", 7, shard_id=2)]))
     deliver(job, source("report_fetches", [fetch("tiers", TODAY, {})]))
-    stored = deliver(job, source("report_fetches", [live(4, "02:00", 20), live(5, "02:00", 0, shard_id=2), live(6, "03:30", 99, http_status=500)]))
+    stored = deliver(
+        job,
+        source(
+            "report_fetches",
+            [live(4, "02:00", 20), live(5, "02:00", 0, shard_id=2), live(6, "03:30", 99, http_status=500)],
+        ),
+    )
     assert rows(stored, "revenue", "collected_utc", "shards") == [(30, at("2026-10-14 03:00"), 2)]

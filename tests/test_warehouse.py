@@ -16,13 +16,22 @@ MORNING = at("2026-10-13 22:00")
 
 
 def event(stage, application="a", **columns):
-    return {"stage_code": stage, "application_id": application, "affiliate_id": 1, "created_utc": MORNING, "loaded_utc": MORNING, **columns}
+    return {
+        "stage_code": stage,
+        "application_id": application,
+        "affiliate_id": 1,
+        "created_utc": MORNING,
+        "loaded_utc": MORNING,
+        **columns,
+    }
 
 
 def sound_tables():
     tables = {
         "stage_events": source("stage_events", [event(stage) for stage in (1, 3, 4, 8, 9, 10, 11, 14)]),
-        "applications": source("applications", [{"application_id": "a", "lead_id": "1", "affiliate_id": 1, "created_utc": MORNING}]),
+        "applications": source(
+            "applications", [{"application_id": "a", "lead_id": "1", "affiliate_id": 1, "created_utc": MORNING}]
+        ),
         "accepts": source("accepts", [{"application_id": "a", "created_utc": MORNING}]),
         "affiliates": source("affiliates", [{"name": "Partner"}]),
         "leads": source("leads", [{"created_utc": MORNING}]),
@@ -60,7 +69,9 @@ def test_an_undefined_stage_keeps_its_row_without_labels():
 def test_loan_to_income_goes_half_away_from_zero_and_is_null_when_it_cannot_be_told():
     amounts = [(1, 20000), (-1, 20000), (2, 3), (5, 0), (None, 5), (99_999_999_999_999, 0.0001)]
     applications = source("applications", [{"loan_amount": loan, "monthly_income": income} for loan, income in amounts])
-    ratios = [ratio for _, ratio in rows(model.fact_application(applications, ZONE), "application_id", "loan_to_income")]
+    ratios = [
+        ratio for _, ratio in rows(model.fact_application(applications, ZONE), "application_id", "loan_to_income")
+    ]
     assert ratios == [Decimal("0.0001"), Decimal("-0.0001"), Decimal("0.6667"), None, None, None]
 
 
@@ -88,19 +99,27 @@ def test_a_journey_is_summarised_from_its_own_stages_only():
     ]
     journey = only(funnel.application_funnel(source("stage_events", events), ZONE))
     assert (journey.affiliate_id, journey.stage_events, journey.distinct_stages, journey.deepest_order) == (1, 4, 3, 90)
-    assert (journey.journey_seconds, journey.date_key, journey.offer_count, journey.sell_never_completed) == (1, 20261013, 2, True)
+    assert (
+        (journey.journey_seconds, journey.date_key, journey.offer_count, journey.sell_never_completed)
+        == (1, 20261013, 2, True)
+    )
 
 
 def test_the_funnel_has_no_percent_without_its_first_stage_and_can_exceed_it():
     events = [event(1), event(8), event(8), event(8, "b"), event(8, "c", affiliate_id=None)]
     found = funnel.stage_funnel(source("stage_events", events), ZONE)
-    assert rows(found, "affiliate_id", "stage_code", "stage_events", "pct_of_stage1") == [(None, 8, 1, None), (1, 1, 1, 100), (1, 8, 3, 200)]
+    assert (
+        rows(found, "affiliate_id", "stage_code", "stage_events", "pct_of_stage1")
+        == [(None, 8, 1, None), (1, 1, 1, 100), (1, 8, 3, 200)]
+    )
 
 
 def test_a_second_accept_adds_only_an_accept_event():
     tables = sound_tables()
     accepts = source("accepts", [{"application_id": "a"}, {"application_id": "a"}, {"application_id": None}])
-    day = only(funnel.daily_performance(tables["applications"], accepts, model.dim_affiliate(tables["affiliates"]), ZONE))
+    day = only(
+        funnel.daily_performance(tables["applications"], accepts, model.dim_affiliate(tables["affiliates"]), ZONE)
+    )
     assert (day.applications, day.applications_sold, day.accept_events, day.sold_rate_pct) == (1, 1, 2, 100)
 
 
@@ -108,11 +127,15 @@ def test_building_twice_gives_the_same_model_and_keeps_hand_added_stages(spark,
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.build(sound_tables(), ZONE)
     first = rows(describe(warehouse.register()))
-    warehouse.merge_stages(frame(model.dim_stage(spark).schema.toDDL(), [(1, "mistyped", 10, True), (18, "new", None, False)]))
+    warehouse.merge_stages(
+        frame(model.dim_stage(spark).schema.toDDL(), [(1, "mistyped", 10, True), (18, "new", None, False)])
+    )
     warehouse.build(sound_tables(), ZONE)
     second = rows(describe(warehouse.register()))
     assert set(first) ^ set(second) == {("dim_stage", 17, None, None), ("dim_stage", 18, None, None)}
-    assert column(spark.sql("SELECT * FROM dim_stage WHERE stage_code IN (1, 18)"), "stage_label") == ["new", "received"]
+    assert (
+        column(spark.sql("SELECT * FROM dim_stage WHERE stage_code IN (1, 18)"), "stage_label") == ["new", "received"]
+    )
 
 
 def test_a_sound_model_passes_every_check(spark, tmp_path):

@@ -1,122 +1,5 @@
-"""The command line: `python -m leadlens list`, `run <plan>` and `extract <plan.toml>`."""
-
-from __future__ import annotations
-
-import argparse
-import inspect
 import sys
-import tomllib
-from collections.abc import Sequence
-from datetime import UTC, datetime
-from itertools import groupby
-from pathlib import Path
-
-from pyspark.sql import functions as F
-
-from leadlens.jobs.staging import Staging, parse_plan
-from leadlens.plans import all_plans
-from leadlens.session import build_session
-from leadlens.settings import Settings
-from leadlens.sources.catalog import DatabaseTables, SourceTables
-from leadlens.sources.exports import FORMATS, export
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="leadlens", description="Analytics for a lead marketplace, on Spark.")
-    commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="show the ready-made plans").set_defaults(command=_list)
-
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--settings", type=Path, help="TOML file with the marketplace's settings")
-    common.add_argument("--master", help="Spark master; by default that of spark-submit")
-
-    run = commands.add_parser("run", parents=[common], help="run a ready-made plan")
-    run.add_argument("plan", choices=all_plans(), metavar="plan")
-    run.add_argument("--data", required=True, help="folder of source tables")
-    run.add_argument("--out", help="folder for what the plan itself writes; reuse it to carry on from the last run")
-    run.add_argument("--result", help="new folder for the plan's result; without it the first rows are shown")
-    run.add_argument("--format", choices=FORMATS, default="parquet")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a plan option, such as days=7")
-    run.set_defaults(command=_run)
-
-    extract = commands.add_parser("extract", parents=[common], help="stage tables by a TOML plan")
-    extract.add_argument("plan", type=Path)
-    extract.add_argument("--source", required=True, help="folder of Parquet tables, or a jdbc: URL")
-    extract.add_argument("--staging", required=True, help="folder of staged tables")
-    extract.add_argument("--only", nargs="+", metavar="TARGET", help="stage only these targets")
-    extract.add_argument("--dry-run", action="store_true", help="check the plan and show it, without reading anything")
-    extract.set_defaults(command=_extract)
-    return parser
-
-
-def _settings(path: Path | None) -> Settings:
-    return Settings.parse(path.read_text(encoding="utf-8") if path else "", datetime.now(UTC))
-
-
-def _option(assignment: str) -> tuple[str, object]:
-    """A value is read as TOML, so numbers, dates and lists work; anything else is text."""
-    name, _, text = assignment.partition("=")
-    try:
-        return name, tomllib.loads(f"value = {text}")["value"]
-    except tomllib.TOMLDecodeError:
-        return name, text
-
-
-def _list(arguments: argparse.Namespace) -> int:
-    for module, plans in groupby(all_plans().values(), key=lambda plan: plan.__module__):
-        print(module.rpartition(".")[2])
-        for plan in plans:
-            print(f"  {plan.__name__:30}{plan.__doc__.splitlines()[0]}")
-    return 0
-
-
-def _run(arguments: argparse.Namespace) -> int:
-    plan = all_plans()[arguments.plan]
-    accepted = list(inspect.signature(plan).parameters)[2:]
-    options = dict(map(_option, arguments.set)) | ({"out_dir": arguments.out} if arguments.out else {})
-    if unknown := sorted(set(options) - set(accepted)):
-        raise ValueError(
-            f"{arguments.plan} does not take {', '.join(unknown)}; it takes {', '.join(accepted) or 'no options'}"
-        )
-    if "settings" in accepted:
-        options["settings"] = _settings(arguments.settings)
-
-    result = plan(build_session(arguments.master), arguments.data, **options)
-    if arguments.result:
-        export(result, arguments.result, arguments.format)
-    else:
-        result.show(truncate=False)
-    return 0
-
-
-def _extract(arguments: argparse.Namespace) -> int:
-    plan = parse_plan(arguments.plan.read_text(encoding="utf-8"))
-    if arguments.dry_run:
-        for copy in plan:
-            print(f"{copy.source} -> {copy.target} ({copy.load_mode}): {', '.join(copy.columns)}")
-        return 0
-
-    spark = build_session(arguments.master)
-    if arguments.source.startswith("jdbc:"):
-        source = DatabaseTables(spark, arguments.source, {copy.source: copy.mark_column for copy in plan})
-    else:
-        source = SourceTables(spark, arguments.source)
-    outcomes = Staging(spark, arguments.staging).run(
-        plan, source.as_stored, _settings(arguments.settings).now_utc, arguments.only
-    )
-    outcomes.show(len(plan), truncate=False)
-    return 0 if outcomes.where(F.col("status") == "failed").isEmpty() else 1
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Exits with 0 on success, 1 if a table could not be staged, and 2 for a request that makes no sense."""
-    arguments = _parser().parse_args(argv)
-    try:
-        return arguments.command(arguments)
-    except (ValueError, FileNotFoundError) as error:
-        print(f"leadlens: {error}", file=sys.stderr)
-        return 2
 
+from leadlens.cli import main
 
-if __name__ == "__main__":
-    sys.exit(main())
+sys.exit(main())

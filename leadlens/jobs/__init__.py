@@ -1 +1,4 @@
-"""Jobs that write: staging, the warehouse, the report store, models and exports. All are safe to repeat."""
+"""Jobs that write: staging, the warehouse, the report store, models and exports.
+
+Jobs that keep tables can be repeated on the same folder. Exports and models need a new one each time.
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.bands import INCOME
 from leadlens.jobs.store import ReportStore
-from leadlens.operators import affiliates, buyers, lenders, money, norms, quality
+from leadlens.operators import affiliates, buyers, comparisons, lenders, money, norms, quality
 from leadlens.operators.lookups import ALL_TRAFFIC
 from leadlens.operators.pairs import PairTrends
 from leadlens.session import checkpointed, concurrently, local_frame
@@ -36,11 +36,8 @@ class Pages:
     def affiliates(self) -> Sections:
         period, settings = self._period, self._settings
         rows, names, pairs = self._read("affiliate_rows"), self._read("affiliate_lookup"), self._read("pings_by_pair")
-        bands = checkpointed(
-            quality.affiliate_bands(
-                self._read("quality_by_affiliate"), rows, INCOME.name, period, settings.test_affiliates
-            )
-        )
+        counts = self._read("quality_by_affiliate")
+        bands = checkpointed(quality.affiliate_bands(counts, rows, INCOME.name, period, settings.test_affiliates))
         trends, paid = affiliates.AffiliateTrends(rows, period, settings), affiliates.PaidAcquisition(rows, period)
         return {
             "funnel": lambda: affiliates.source_funnel(self._read("affiliate_totals"), period),
@@ -57,11 +54,8 @@ class Pages:
         }
 
     def lenders(self) -> Sections:
-        rows, scope = self._read("tier_rows"), (
-            self._read("tier_lookup"),
-            self._period,
-            self._settings.excluded_lenders,
-        )
+        rows = self._read("tier_rows")
+        scope = (self._read("tier_lookup"), self._period, self._settings.excluded_lenders)
         trends = lenders.LenderTrends(rows, *scope)
         pairs = PairTrends(self._read("pings_by_pair"), self._period, self._settings)
         return {
@@ -86,7 +80,7 @@ class Pages:
 
     def day(self) -> Sections:
         day, settings, hours = DateRange.ending(self._period.end, 1), self._settings, self._store.hours()
-        comparison = norms.DayComparison(hours, day.end, settings, self._read("affiliate_lookup"), self._traffic)
+        comparison = comparisons.DayComparison(hours, day.end, settings, self._read("affiliate_lookup"), self._traffic)
         norm_days = norms.norm_days(hours.marks, settings.today, norms.HOURLY).where(day.contains("target_date"))
         earnings = money.daily_money(self._read("affiliate_rows"), None, settings.test_affiliates)
         return {

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadlens.operators.histograms import merge_renamed_metric
 from leadlens.operators.lookups import fill_affiliate_ids
-from leadlens.operators.norms import Hours
+from leadlens.operators.comparisons import Hours
 from leadlens.session import concurrently, distinct_days, local_frame
 from leadlens.settings import DateRange
 from leadlens.sources.published import PublishedTable
@@ -61,6 +61,9 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._entries = PublishedTable(spark, path)
 
+    def exists(self) -> bool:
+        return self._entries.version() > 0
+
     def _add(self, kind: str, outcomes: Mapping[date, tuple[str, str | None]]) -> None:
         entry_no = self._entries.version() + 1
         rows = [(entry_no, kind, day, *outcome) for day, outcome in outcomes.items()]

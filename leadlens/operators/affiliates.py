@@ -223,7 +223,7 @@ class PaidAcquisition:
         days = Window.partitionBy("source")
         self._period = period
         self._thresholds = thresholds
-        self._daily = (
+        self._daily = checkpointed(
             affiliate_rows.where(period.for_trends().contains() & (F.col("source") == INTERNAL))
             .groupBy("source", "business_date")
             .agg(money_total("adword_spent").alias("spend"), *totals(money=["revenue", "profit"]))

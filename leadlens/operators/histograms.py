@@ -35,32 +35,36 @@ def _is_category(metrics: Sequence[Metric]) -> Column:
 def _cells(applicants: DataFrame, metrics: Sequence[Metric], *keys: str) -> DataFrame:
     """One row per applicant and metric. `band_order` is null where the key was absent or unreadable.
 
-    The edges are looked up by metric after unpivoting. A branch for each metric would generate a
-    method too long for the JVM to compile, and run three times slower.
+    The edges are looked up by metric after unpivoting, which keeps the generated code short however
+    many metrics there are.
     """
 
     def passes_edge(position: int) -> str:
-        edges = [
-            f"{float(metric.edges[position])!r}D" if position < len(metric.edges) else "NULL" for metric in metrics
-        ]
+        edges = [f"{float(metric.edges[position])!r}D" if metric.edges[position:] else "NULL" for metric in metrics]
         return f"if(number >= array({', '.join(edges)})[metric_no], 1, 0)"
 
-    edges_passed = F.expr(" + ".join(["0", *map(passes_edge, range(max(len(metric.edges) for metric in metrics)))]))
-    order = F.when(_is_category(metrics), 0).when(F.col("number").isNull(), UNKNOWN_ORDER).otherwise(edges_passed)
+    most_edges = max(len(metric.edges) for metric in metrics)
+    edges_passed = F.expr(" + ".join(["0", *map(passes_edge, range(most_edges))]))
+    is_category = _is_category(metrics)
+    order = F.when(is_category, 0).when(F.col("number").isNull(), UNKNOWN_ORDER).otherwise(edges_passed)
+    values = F.array(*[metric.name for metric in metrics])
     return (
-        applicants.select(*keys, F.posexplode(F.array(*[metric.name for metric in metrics])).alias("metric_no", "json"))
-        .withColumn("number", F.when(~_is_category(metrics), json_number("json")))
+        applicants.select(*keys, F.posexplode(values).alias("metric_no", "json"))
+        .withColumn("number", F.when(~is_category, json_number("json")))
         .select(
             *keys,
             "metric_no",
+            "json",
             F.when(F.col("json").isNotNull(), order).alias("band_order"),
-            F.when(_is_category(metrics), json_text("json")).alias("text"),
+            F.when(is_category, json_text("json")).alias("text"),
         )
     )
 
 
-def _present(cells: DataFrame) -> DataFrame:
-    return cells.where(F.col("band_order").isNotNull())
+def _counted(applicants: DataFrame, metrics: Sequence[Metric], *keys: str) -> DataFrame:
+    """`n` applicants for each value of `keys` and each band or category value that they carry."""
+    present = _cells(applicants, metrics, *keys).where(F.col("json").isNotNull())
+    return present.groupBy(*keys, *_CELL).agg(F.count("*").alias("n"))
 
 
 def _crowded(counts: DataFrame, per: Sequence[str], value: str) -> DataFrame:
@@ -68,21 +72,25 @@ def _crowded(counts: DataFrame, per: Sequence[str], value: str) -> DataFrame:
     return counts.select(*per, value).distinct().groupBy(*per).count().where(F.col("count") > MAX_VALUES).drop("count")
 
 
+def _merged(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up cells that have come to mean the same: masked ones, and a missing value and the word for one."""
+    alike = counts.withColumn("text", F.nullif("text", F.lit(UNKNOWN)))
+    return alike.groupBy(*keys, "result", *_CELL).agg(*totals(["n"]))
+
+
 def _labelled(counts: DataFrame, metrics: Sequence[Metric], keys: Sequence[str]) -> DataFrame:
     names = F.lit([metric.name for metric in metrics])
     labels = F.array(*[F.lit(list(metric.labels)).cast("array<string>") for metric in metrics])
     band = F.coalesce("text", F.get(F.get(labels, "metric_no"), "band_order"), F.lit(UNKNOWN))
-    named = [F.get(names, "metric_no").alias("metric"), band.alias("band")]
-    return counts.groupBy(*keys, *named, "result", "band_order").agg(*totals(["n"]))
+    metric = F.get(names, "metric_no")
+    return counts.select(*keys, metric.alias("metric"), band.alias("band"), "result", "band_order", "n")
 
 
 def band_counts(applicants: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """Plain daily counts of numeric metrics, whose bands are fixed and so never need masking."""
     if any(metric.is_category for metric in metrics):
         raise ValueError("categories can be free text; count them with pool_counts")
-    keys = ("business_date", "result")
-    counts = _present(_cells(applicants, metrics, *keys)).groupBy(*keys, *_CELL).agg(F.count("*").alias("n"))
-    return _labelled(counts, metrics, ["business_date"])
+    return _labelled(_counted(applicants, metrics, "business_date", "result"), metrics, ["business_date"])
 
 
 def pool_cells(applicants: DataFrame, metrics: Sequence[Metric] = ALL_METRICS) -> DataFrame:
@@ -93,17 +101,15 @@ def pool_cells(applicants: DataFrame, metrics: Sequence[Metric] = ALL_METRICS) -
 
 def pool_counts(cells: DataFrame, metrics: Sequence[Metric] = ALL_METRICS) -> DataFrame:
     """Counts over all applicants. On a day when a category or the result is free text, it is masked."""
-    day = ["business_date"]
-    counts = cells.where("readable")
-    masked_text = _crowded(counts, [*day, "metric_no"], "text").withColumn("text_mask", F.lit(HIGH_CARDINALITY))
-    masked_result = _crowded(counts, day, "result").withColumn("result_mask", F.lit(MANY_RESULTS))
+    day, counts = ["business_date"], cells.where("readable")
+    masked_text = _crowded(counts.where(_is_category(metrics)), [*day, "metric_no"], "text")
     masked = (
-        _present(counts)
-        .join(masked_text, [*day, "metric_no"], "left")
-        .join(masked_result, day, "left")
+        counts.where(F.col("band_order").isNotNull())
+        .join(masked_text.withColumn("text_mask", F.lit(HIGH_CARDINALITY)), [*day, "metric_no"], "left")
+        .join(_crowded(counts, day, "result").withColumn("result_mask", F.lit(MANY_RESULTS)), day, "left")
         .withColumns({"text": F.coalesce("text_mask", "text"), "result": F.coalesce("result_mask", "result")})
     )
-    return _labelled(masked, metrics, day)
+    return _labelled(_merged(masked, day), metrics, day)
 
 
 def rows_read(cells: DataFrame) -> DataFrame:
@@ -121,7 +127,9 @@ def _without_free_text(counts: DataFrame, metrics: Sequence[Metric], keys: Seque
     if not any(metric.is_category for metric in metrics):
         return counts
     counts, per = checkpointed(counts), [*keys, "metric_no"]
-    return counts.join(_crowded(counts.where(_is_category(metrics)), per, "text"), per, "left_anti")
+    categories = counts.where(_is_category(metrics))
+    kept = _merged(categories.join(_crowded(categories, per, "text"), per, "left_anti"), keys)
+    return kept.unionByName(counts.where(~_is_category(metrics)).select(kept.columns))
 
 
 def active_affiliates(affiliate_rows: DataFrame) -> DataFrame:
@@ -133,13 +141,8 @@ def active_affiliates(affiliate_rows: DataFrame) -> DataFrame:
 def affiliate_counts(applicants: DataFrame, active: DataFrame, metrics: Sequence[Metric] = SPLIT_METRICS) -> DataFrame:
     """Counts for each of the `active_affiliates`, without applicants never put to a lender."""
     keys = ["business_date", "affiliate_id"]
-    counts = (
-        _present(_cells(applicants, metrics, *keys, "result"))
-        .groupBy(*keys, "result", *_CELL)
-        .agg(F.count("*").alias("n"))
-        .join(active, keys)
-    )
-    return _labelled(_without_free_text(counts, metrics, keys).where(F.col("result") != NOT_PROCESSED), metrics, keys)
+    counts = _without_free_text(_counted(applicants, metrics, *keys, "result").join(active, keys), metrics, keys)
+    return _labelled(counts.where(F.col("result") != NOT_PROCESSED), metrics, keys)
 
 
 def tier_counts(
@@ -149,29 +152,25 @@ def tier_counts(
 
     Every applicant row pairs with every ping of its application. Both sides are counted first and
     the counts multiplied, so an application that is repeated a billion times still meets the join
-    with only one row per band on one side, and one per tier and status on the other.
+    with only one row per band on one side, and one per tier and status on the other. Both sides
+    grow with the traffic and are far larger than their files suggest, so neither may be broadcast.
     """
     keys = ["business_date", "tier_id"]
-    profiles = (
-        _present(_cells(applicants, metrics, "application_id", "business_date"))
-        .groupBy("application_id", "business_date", *_CELL)
-        .agg(F.count("*").alias("applicants"))
-    )
     offers = with_defaults(pings).groupBy("application_id", "tier_id", "status_code").agg(F.count("*").alias("offers"))
     counts = (
-        profiles.join(offers, "application_id")
+        _counted(applicants, metrics, "application_id", "business_date")
+        .join(offers.hint("merge"), "application_id")
         .groupBy(*keys, "status_code", *_CELL)
-        .agg(total(F.col("applicants") * F.col("offers")).alias("n"))
+        .agg(total(F.col("n") * F.col("offers")).alias("n"))
         .join(tier_rows.where(F.col("processed") > 0).select(keys), keys)
+        .withColumn("result", status_label())
     )
-    return _labelled(_without_free_text(counts, metrics, keys).withColumn("result", status_label()), metrics, keys)
+    return _labelled(_without_free_text(counts, metrics, keys), metrics, keys)
 
 
 def merge_renamed_metric(counts: DataFrame, old: str, new: str) -> DataFrame:
     """Join a metric's old series to its new name. A day that has both keeps only the new, so none doubles."""
     metric = F.col("metric")
     renamed_days = counts.where(metric == new).select("business_date").distinct()
-    moved = (
-        counts.where(metric == old).join(renamed_days, "business_date", "left_anti").withColumn("metric", F.lit(new))
-    )
-    return stacked([counts.where(metric != old), moved])
+    moved = counts.where(metric == old).join(renamed_days, "business_date", "left_anti")
+    return stacked([counts.where(metric != old), moved.withColumn("metric", F.lit(new))])

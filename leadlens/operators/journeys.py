@@ -1,4 +1,7 @@
-"""The order and timing of stages within journeys. `events` are stage events without replayed copies."""
+"""The order and timing of stages within journeys.
+
+`stage_events` is the log as loaded, and `events` is the log without replayed copies.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.labels import FUNNEL_CODES
-from leadlens.functions.numbers import or_zero, percent
+from leadlens.functions.numbers import percent
 from leadlens.functions.times import epoch_seconds, seconds_between
 from leadlens.operators.frames import side_by_side, top
 from leadlens.operators.model import created_since, first_copies
 from leadlens.operators.sequences import in_sequence
-from leadlens.session import checkpointed, spooled
+from leadlens.session import checkpointed
 
 JOURNEY_ORDER = ("created_utc", "event_id")
 QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
@@ -21,42 +24,39 @@ RANK_ACCURACY = 1000
 ARROW = " -> "
 
 
-def stage_volumes(events: DataFrame, since: datetime) -> DataFrame:
-    """Each stage's volume and lifespan over all time, and how many affiliates have emitted it lately."""
+def stage_volumes(events: DataFrame) -> DataFrame:
+    """Each stage's volume, its share of all events, and the days on which it was first and last seen."""
     overall = events.groupBy("stage_code").agg(
         F.count("*").alias("events"),
         F.count_distinct("application_id").alias("applications"),
         F.min("created_utc").cast("date").alias("first_seen"),
         F.max("created_utc").cast("date").alias("last_seen"),
-        F.count_distinct(F.when(created_since(since), F.col("affiliate_id"))).alias("recent_affiliates"),
     )
     return overall.withColumn("pct_of_events", percent("events", F.sum("events").over(Window.partitionBy())))
 
 
 def stage_positions(events: DataFrame) -> DataFrame:
-    """Where each stage usually falls within its application's sequence of the given events."""
-    steps = events.select("application_id", "stage_code", *JOURNEY_ORDER).dropna(subset="application_id")
+    """How many affiliates emit each stage, and where it falls among its application's given events."""
+    steps = events.select("application_id", "affiliate_id", "stage_code", *JOURNEY_ORDER)
+    position = F.when(F.col("application_id").isNotNull(), F.col("position"))
     return (
-        in_sequence(steps, ["application_id"], JOURNEY_ORDER)
+        in_sequence(steps, ["application_id"], JOURNEY_ORDER, discard=JOURNEY_ORDER)
         .groupBy("stage_code")
         .agg(
-            F.count("*").alias("placed_events"),
-            F.avg("position").alias("avg_position"),
-            F.min("position").alias("min_position"),
-            F.max("position").alias("max_position"),
+            F.count_distinct("affiliate_id").alias("affiliates"),
+            F.count(position).alias("placed_events"),
+            F.avg(position).alias("avg_position"),
+            F.min(position).alias("min_position"),
+            F.max(position).alias("max_position"),
         )
     )
 
 
-def stage_profile(events: DataFrame, since: datetime) -> DataFrame:
-    """Volumes beside recent positions: the evidence for what an undocumented stage code means."""
-    events = spooled(events.select("application_id", "affiliate_id", "stage_code", *JOURNEY_ORDER))
-    parts = [stage_volumes(events, since), stage_positions(events.where(created_since(since)))]
-    return side_by_side(parts, ["stage_code"]).select(
-        *"stage_code events applications first_seen last_seen pct_of_events recent_affiliates".split(),
-        or_zero("placed_events").alias("placed_events"),
-        *"avg_position min_position max_position".split(),
-    )
+def stage_profile(stage_events: DataFrame, since: datetime) -> DataFrame:
+    """All-time volumes beside recent positions: the evidence for what an undocumented stage code means."""
+    recent = stage_positions(first_copies(stage_events, created_since(since)))
+    parts = [stage_volumes(first_copies(stage_events)), recent.withColumnRenamed("affiliates", "recent_affiliates")]
+    return side_by_side(parts, ["stage_code"]).fillna(0, ["recent_affiliates", "placed_events"])
 
 
 def stage_waits(events: DataFrame) -> DataFrame:
@@ -67,7 +67,9 @@ def stage_waits(events: DataFrame) -> DataFrame:
         .dropna(subset=["application_id", "created_utc"])
     )
     return (
-        in_sequence(steps, ["application_id"], JOURNEY_ORDER, previous=["stage_code", "created_utc"])
+        in_sequence(
+            steps, ["application_id"], JOURNEY_ORDER, previous=["stage_code", "created_utc"], discard=["event_id"]
+        )
         .where(F.col("position") > 1)
         .withColumn("wait", seconds_between("previous_created_utc", "created_utc").cast("double"))
         .groupBy(

@@ -1,35 +1,19 @@
-"""A day, or a period, beside a typical one.
-
-The *norm* of a day is the sum over its comparison days divided by their number, so a day on which a
-lender or affiliate did nothing counts as zero for it.
-"""
+"""Which days make a typical day, to compare a given day with."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.numbers import or_zero, ratio, total, totals
-from leadlens.operators.frames import as_rows, not_among, stacked, top_with_rest
-from leadlens.operators.lookups import ALL_TRAFFIC, of_traffic
-from leadlens.operators.pings import hour_of
-from leadlens.operators.series import WEEK, zero_filled
-from leadlens.session import checkpointed, local_frame
-from leadlens.settings import DateRange, Settings
+from leadlens.functions.numbers import ratio
+from leadlens.operators.series import WEEK
+from leadlens.settings import DateRange
 
 HOURLY, PERIOD = LADDERS = ("hourly", "period")
 WEEKDAY_REACH, ANY_DAY_REACH = 56, 28
 ENOUGH_NORM_DAYS, WANTED_NORM_DAYS = 3, 4
-MAX_PERIOD_DAYS = 90
-MIN_MOVER_GAP = 2
-
-SIDES = ("day", "norm")
-FIGURES = ("leads", "sold_leads", "sold", "sold_value", "reached", "offered")
-ENTITY = ("scope", "entity_id")
 
 
 def norm_days(days: DataFrame, today: date, ladder: str) -> DataFrame:
@@ -52,9 +36,8 @@ def norm_days(days: DataFrame, today: date, ladder: str) -> DataFrame:
         return F.expr(f"array_intersect(transform({offsets}, n -> date_add(target_date, n)), finished)")
 
     def rung(number: int, dates: Column, at_least: int = 1, at_most: int = WANTED_NORM_DAYS) -> Column:
-        return F.when(
-            F.size(dates) >= at_least, F.struct(F.lit(number).alias("rung"), F.slice(dates, 1, at_most).alias("dates"))
-        )
+        chosen = F.struct(F.lit(number).alias("rung"), F.slice(dates, 1, at_most).alias("dates"))
+        return F.when(F.size(dates) >= at_least, chosen)
 
     same_weekday = rung(1, finished(WEEK, WEEKDAY_REACH), ENOUGH_NORM_DAYS)
     any_earlier = rung(2, finished(1, ANY_DAY_REACH), at_most=ANY_DAY_REACH)
@@ -90,241 +73,3 @@ def within_reach(period: DateRange) -> DateRange:
     """Every date that could be a comparison day for the period."""
     reach = timedelta(days=WEEKDAY_REACH)
     return DateRange(period.start - reach, period.end + reach)
-
-
-@dataclass(frozen=True)
-class Hours:
-    """The ping log by the hour: `hourly_leads`, `hourly_sales` and `day_marks`, stored or computed."""
-
-    leads: DataFrame
-    sales: DataFrame
-    marks: DataFrame
-
-
-class _Comparison:
-    """Hourly rows of real traffic, each tagged with the target date and side that it counts toward."""
-
-    def __init__(
-        self,
-        hours: Hours,
-        period: DateRange,
-        ladder: str,
-        settings: Settings,
-        affiliates: DataFrame | None,
-        traffic: str,
-    ) -> None:
-        self._spark = hours.marks.sparkSession
-        # At most 90 targets of 28 days each. Knowing the dates lets the scans skip all other days.
-        chosen = norm_days(hours.marks.where(within_reach(period).contains()), settings.today, ladder)
-        norms = dict(
-            chosen.where(period.contains("target_date"))
-            .groupBy("target_date")
-            .agg(F.collect_list("norm_date"))
-            .collect()
-        )
-        uses = [(day, day, "day", 1) for day in period.dates()]
-        uses += [(day, target, "norm", len(days)) for target, days in norms.items() for day in days]
-        self._uses = local_frame(self._spark, uses, "business_date date, target_date date, side string, divisor int")
-
-        def counted(rows: DataFrame) -> DataFrame:
-            wanted = F.col("business_date").isin(sorted({use[0] for use in uses}))
-            return of_traffic(
-                rows.where(wanted & not_among("affiliate_id", settings.test_affiliates)), affiliates, traffic
-            )
-
-        self._leads = counted(hours.leads)
-        self._sales = counted(hours.sales).where(not_among("lender_id", settings.excluded_lenders))
-
-    def _sums(self, scopes: Sequence[str], *by: str, with_leads: bool = True) -> DataFrame:
-        """Exact sums per entity and side, with the `divisor` that turns a norm's sum into a typical day."""
-
-        def entities(*owners: str) -> Column:
-            ids = {"total": F.lit(None).cast("bigint")} | {owner: F.col(f"{owner}_id") for owner in owners}
-            return as_rows(*[{"scope": scope, "entity_id": ids[scope]} for scope in ids if scope in scopes])
-
-        # Filter failures are a lender's and an affiliate's concern; a tier is measured on what reached it.
-        turned_away = F.when(F.col("scope") == "tier", 0).otherwise(F.col("filtered"))
-        sales = (
-            self._sales.select("*", entities("lender", "tier", "affiliate"))
-            .withColumn("offered", F.col("reached") + turned_away)
-        )
-        leads = self._leads.select("*", entities("affiliate")).where(F.lit(with_leads))
-        return (
-            stacked([sales, leads])
-            .join(F.broadcast(self._uses), "business_date")
-            .groupBy(*ENTITY, *by, "side", "divisor")
-            .agg(*totals(FIGURES))
-        )
-
-    def _sides(self, scopes: Sequence[str], along: str, axis: Sequence) -> DataFrame:
-        """Per entity and axis point, `day_<figure>` beside `norm_<figure>`; the total is always there."""
-        figures = [
-            total(ratio(name, "divisor"), F.col("side") == side).alias(f"{side}_{name}")
-            for side in SIDES
-            for name in FIGURES
-        ]
-        placeholder = self._spark.range(1, numPartitions=1).select(
-            F.lit("total").alias("scope"), F.lit(axis[0]).alias(along)
-        )
-        return (
-            stacked([self._sums(scopes, along), placeholder])
-            .groupBy(*ENTITY, along)
-            .agg(*figures, total("sold", F.col("side") == "norm").alias("pooled_sold"))
-        )
-
-    def _table(self, scopes: Sequence[str], along: str, axis: Sequence, top_tiers: int) -> DataFrame:
-        """The zero-filled rows of the total, of every entity with something to show, and of the top tiers."""
-        entity = Window.partitionBy(*ENTITY)
-        overall = {f"all_{name}": F.sum(name).over(entity) for name in ("day_sold", "pooled_sold", "day_leads")}
-        # Tiers compete with each other; any other entity is ranked alone and so comes first.
-        rivals = Window.partitionBy("scope", F.when(F.col("scope") != "tier", F.col("entity_id")))
-        place = F.dense_rank().over(rivals.orderBy(F.desc("all_day_sold"), F.desc("all_pooled_sold"), "entity_id"))
-        shown = (
-            self._sides(scopes, along, axis)
-            .withColumns(overall)
-            .where((F.col("scope") == "total") | (F.greatest(*overall) > 0))
-            .withColumn("place", place)
-            .where(F.col("place") <= top_tiers)
-            .drop("place", "pooled_sold", *overall)
-        )
-        sides = as_rows(*[{"side": side} | {name: F.col(f"{side}_{name}") for name in FIGURES} for side in SIDES])
-        filled = zero_filled(shown, ENTITY, F.lit(list(axis)), along)
-        return filled.select("*", sides).select(*ENTITY, "side", along, *FIGURES)
-
-    def _lenders(self, with_leads: bool) -> DataFrame:
-        """Each lender's `day` and `norm` figures, beside the market's as `all.day` and `all.norm`."""
-        figures = ("leads", "sold", "sold_value")
-        sides = [
-            F.struct(*[total(ratio(name, "divisor"), F.col("side") == side).alias(name) for name in figures])
-            .alias(side)
-            for side in SIDES
-        ]
-        rows = checkpointed(self._sums(["total", "lender"], with_leads=with_leads).groupBy(*ENTITY).agg(*sides))
-        market = rows.where(F.col("scope") == "total").select(F.struct(*SIDES)).scalar()
-        return rows.where(F.col("scope") == "lender").select(
-            F.col("entity_id").alias("lender_id"), *SIDES, market.alias("all")
-        )
-
-    def lender_movers(self) -> DataFrame:
-        """Lenders that bought clearly more or fewer than their usual share of the leads would have been.
-
-        A count varies by about its square root by chance, so the gap has to reach that, and 2.
-        """
-        sold, leads = F.col("day.sold"), F.col("all.day.leads")
-        norm_rate = ratio("norm.sold", "all.norm.leads")
-        return (
-            self._lenders(with_leads=True)
-            .where(leads > 0)
-            .select(
-                "lender_id",
-                sold.cast("bigint").alias("sold"),
-                (norm_rate * leads).alias("expected"),
-                (sold - norm_rate * leads).alias("gap"),
-                ratio(sold, leads).alias("buy_rate"),
-                norm_rate.alias("norm_rate"),
-            )
-            .where(F.abs("gap") >= F.greatest(F.lit(MIN_MOVER_GAP), F.sqrt("expected")))
-        )
-
-    def mix_and_price(self, k: int = 8) -> DataFrame:
-        """Why earnings per sale moved: who bought (mix) against what they paid (price).
-
-        The impacts of the `k` largest lenders and of everyone else add up to the whole change.
-        """
-        share_day, share_norm = F.col("share_day"), F.col("share_norm")
-        effects = (
-            self._lenders(with_leads=False)
-            .where((F.least("all.day.sold", "all.norm.sold") > 0) & (F.greatest("day.sold", "norm.sold") > 0))
-            .select(
-                "lender_id",
-                *[ratio(f"{side}.sold", f"all.{side}.sold").alias(f"share_{side}") for side in SIDES],
-                *[ratio(f"{side}.sold_value", f"{side}.sold").alias(f"price_{side}") for side in SIDES],
-            )
-            .withColumns(
-                {
-                    "mix_effect": (share_day - share_norm) * F.coalesce("price_norm", "price_day"),
-                    "price_effect": or_zero(share_day * (F.col("price_day") - F.col("price_norm"))),
-                }
-            )
-            .withColumn("impact", F.col("mix_effect") + F.col("price_effect"))
-        )
-        summed = "share_day share_norm mix_effect price_effect impact".split()
-        return top_with_rest(effects, "lender_id", k, F.abs("impact"), summed).select(
-            "place", "lender_id", F.col("members").alias("lenders"), *effects.columns[1:]
-        )
-
-
-class DayComparison(_Comparison):
-    """One day, finished or not, against its norm."""
-
-    def __init__(
-        self,
-        hours: Hours,
-        day: date,
-        settings: Settings,
-        affiliates: DataFrame | None = None,
-        traffic: str = ALL_TRAFFIC,
-    ) -> None:
-        super().__init__(hours, DateRange(day, day), HOURLY, settings, affiliates, traffic)
-        self._mark = hours.marks.where(F.col("business_date") == day)
-
-    def by_hour(self, top_tiers: int = 24) -> DataFrame:
-        """Twenty-four hours of both sides, in total and for each lender, top tier and affiliate."""
-        return self._table(["total", "lender", "tier", "affiliate"], "local_hour", range(24), top_tiers)
-
-    def pace(self) -> DataFrame:
-        """Running totals up to the newest ping against the typical path, and where the day should end.
-
-        The projection adds what a typical day still has to come, scaled by the pace so far. A fast
-        first hour says little, so the pace is trusted only as far as a typical day has got by then.
-        """
-        measures = [
-            {"measure": name, "day": F.col(f"day_{name}"), "norm": F.col(f"norm_{name}")}
-            for name in ("leads", "sold", "sold_value")
-        ]
-        whole_day = Window.partitionBy("measure")
-        so_far = whole_day.orderBy("local_hour")
-        elapsed = F.least(F.greatest(ratio("norm_so_far", "norm_total"), F.lit(0.0)), F.lit(1.0))
-        to_come = (F.col("norm_total") - F.col("norm_so_far")) * (1 + elapsed * (F.col("pace") - 1))
-        return (
-            zero_filled(self._sides(["total"], "local_hour", range(24)), ENTITY, F.lit(list(range(24))), "local_hour")
-            .select("local_hour", as_rows(*measures))
-            .select(
-                "measure",
-                "local_hour",
-                F.sum("day").over(so_far).alias("so_far"),
-                F.sum("norm").over(so_far).alias("norm_so_far"),
-                F.sum("norm")
-                .over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-                .alias("norm_total"),
-            )
-            .where(F.col("local_hour") <= self._mark.select(hour_of("as_of")).scalar())
-            .withColumn("pace", ratio("so_far", "norm_so_far"))
-            .withColumn("projected", F.col("so_far") + to_come)
-        )
-
-
-class PeriodComparison(_Comparison):
-    """Finished days, each against its own norm, so that the typical period has the same weekdays.
-
-    A day that was not collected is left out of both sides.
-    """
-
-    def __init__(
-        self,
-        hours: Hours,
-        period: DateRange,
-        settings: Settings,
-        affiliates: DataFrame | None = None,
-        traffic: str = ALL_TRAFFIC,
-    ) -> None:
-        if not 1 <= period.days <= MAX_PERIOD_DAYS:
-            raise ValueError(f"a period has 1 to {MAX_PERIOD_DAYS} days, not {period.days}")
-        super().__init__(hours, period, PERIOD, settings, affiliates, traffic)
-        self._period = period
-
-    def by_day(self, with_tiers: bool = False, top_tiers: int = 24) -> DataFrame:
-        """Every date of both sides, in total and for each lender and affiliate, and optionally top tier."""
-        scopes = ["total", "lender", "affiliate", *(["tier"] if with_tiers else [])]
-        table = self._table(scopes, "target_date", self._period.dates(), top_tiers)
-        return table.withColumnRenamed("target_date", "business_date")

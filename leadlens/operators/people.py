@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.bands import AGE, band_label, band_order
-from leadlens.functions.numbers import exact_mean
+from leadlens.functions.bands import AGE, Metric, band_label, band_order
+from leadlens.functions.numbers import exact_mean, ratio, totals
 from leadlens.functions.pseudonyms import pseudonym
 from leadlens.functions.text import non_blank
 from leadlens.functions.times import completed_years, local_date, plausible_date
@@ -17,6 +17,7 @@ from leadlens.operators.quality import MIN_SHOWN_LEADS
 from leadlens.operators.sequences import in_sequence
 
 EARLIEST_BIRTH = date(1910, 1, 1)
+TIMES_APPLIED = Metric("times_applied", (2, 3, 6, 11, 51), ("1", "2", "3-5", "6-10", "11-50", "51+"))
 
 
 def geography(applications: DataFrame, accepts: DataFrame, zone: str) -> DataFrame:
@@ -47,15 +48,17 @@ def geography(applications: DataFrame, accepts: DataFrame, zone: str) -> DataFra
 
 def repeat_applications(applications: DataFrame, accepts: DataFrame, zone: str, key: str | None) -> DataFrame:
     """Each person's applications in order, with the gaps and sales between them, under a keyed pseudonym."""
-    lead_key = pseudonym(applications.sparkSession, "lead_id", key)
-    history = with_accept_counts(applications.dropna(subset=["lead_id", "created_utc"]), accepts).select(
-        *"lead_id created_utc application_id affiliate_id".split(),
+    dated = applications.dropna(subset=["lead_id", "created_utc"])
+    order = ["created_utc", "application_id"]
+    history = with_accept_counts(dated, accepts).select(
+        pseudonym(applications.sparkSession, "lead_id", key).alias("lead_key"),
         local_date("created_utc", zone).alias("local_date"),
+        "affiliate_id",
         F.col("sold").cast("int"),
+        *order,
     )
-    order = ["created_utc", "application_id"]
-    return in_sequence(history, ["lead_id"], order, previous=["local_date"], earlier=["sold"]).select(
-        lead_key.alias("lead_key"),
+    return in_sequence(history, ["lead_key"], order, previous=["local_date"], earlier=["sold"], discard=order).select(
+        "lead_key",
         F.col("position").alias("application_no"),
         "local_date",
         "affiliate_id",
@@ -63,3 +66,23 @@ def repeat_applications(applications: DataFrame, accepts: DataFrame, zone: str,
         (F.col("sold") == 1).alias("sold"),
         "earlier_sold",
     )
+
+
+def repeat_frequency(applications: DataFrame, accepts: DataFrame) -> DataFrame:
+    """People by how often they have applied, with how their applications sell. It needs no pseudonym."""
+    return (
+        with_accept_counts(applications.dropna(subset="lead_id"), accepts)
+        .groupBy("lead_id")
+        .agg(F.count("*").alias("applications"), F.count_if("sold").alias("sold"))
+        .groupBy(band_order("applications", TIMES_APPLIED).alias("band_order"))
+        .agg(
+            F.count("*").alias("leads"),
+            F.count_if(F.col("sold") > 0).alias("leads_sold"),
+            *totals(["applications", "sold"]),
+        )
+        .select(
+            band_label("band_order", TIMES_APPLIED).alias("times_applied"),
+            "*",
+            ratio("sold", "applications").alias("sold_rate"),
+        )
+    )

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.labels import DECLINED, FILTER_FAILED, REACHED, is_reached, is_sold, status_label
-from leadlens.functions.numbers import money_total, or_zero, percent, ratio, total, totals
+from leadlens.functions.numbers import MONEY, money_total, or_zero, percent, ratio, total, totals
 from leadlens.functions.text import non_empty, numbered
 from leadlens.operators.frames import ascending, not_among, side_by_side, top
 from leadlens.settings import DateRange
 
 ZERO_WHEN_MISSING = ("affiliate_id", "lender_id", "tier_id", "status_code", "cost")
+COST_UNITS = 10_000
 HOURLY_SALES_KEY = ("business_date", "local_hour", "affiliate_id", "lender_id", "tier_id")
 
 
@@ -35,13 +36,19 @@ def hour_of(text: str = "created_local") -> Column:
     return F.substring(text, 12, 2).try_cast("int")
 
 
+def _cost_total(where: Column | None = None) -> Column:
+    """List prices summed in whole ten-thousandths, which is exact and far cheaper than a wide decimal sum."""
+    units = total((F.col("cost") * COST_UNITS).cast("bigint"), where)
+    return (units.cast("decimal(20,0)") / COST_UNITS).cast(MONEY)
+
+
 def outcomes(where: Column | None = None, prefix: str = "") -> list[Column]:
     """Aggregates `reached`, `sold` and `sold_value` over single pings."""
     where = F.lit(True) if where is None else where
     return [
         F.count_if(where & is_reached()).alias(f"{prefix}reached"),
         F.count_if(where & is_sold()).alias(f"{prefix}sold"),
-        money_total("cost", where & is_sold()).alias(f"{prefix}sold_value"),
+        _cost_total(where & is_sold()).alias(f"{prefix}sold_value"),
     ]
 
 
@@ -61,7 +68,7 @@ def _daily_counts(pings: DataFrame, *keys: str) -> DataFrame:
         .agg(
             F.count("*").alias("pings"),
             F.count_distinct("application_id").alias("applications"),
-            *totals(money=["cost"]),
+            _cost_total().alias("cost"),
         )
     )
 

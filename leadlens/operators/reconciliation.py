@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlens.functions.labels import SOURCES
-from leadlens.functions.numbers import MONEY, or_zero, ratio, relative_gap, total, totals
+from leadlens.functions.labels import SOURCES, is_sold
+from leadlens.functions.numbers import MONEY, money_total, or_zero, ratio, relative_gap, total, totals
 from leadlens.operators.frames import as_rows, not_among, side_by_side, stacked
 from leadlens.operators.pings import is_timed, outcomes, with_defaults
 from leadlens.operators.series import WEEK
@@ -222,3 +222,49 @@ def health_by_kind(health: DataFrame) -> DataFrame:
         F.max("missing_days").alias("missing_days"),
         worst_grade(F.collect_set("grade")).alias("grade"),
     )
+
+
+def lookup_agreement(pings: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Per day, the pings that contradict the tier lookup.
+
+    Reports name a ping's tier and lender from the lookup and read its cost as the list price. This
+    shows the day on which either stops being true, and how much sold value is then in question.
+    """
+    listed = tiers.select("tier_id", F.col("lender_id").alias("listed_lender"), "price")
+    off_price = F.col("cost") != F.col("price")
+    return (
+        with_defaults(pings)
+        .groupBy("business_date", "lender_id", "tier_id", "cost")
+        .agg(F.count("*").alias("pings"), F.count_if(is_sold()).alias("sold"))
+        .join(listed, "tier_id", "left")
+        .groupBy("business_date")
+        .agg(
+            *totals(["pings"]),
+            total("pings", F.col("price").isNull()).alias("unlisted_tier"),
+            total("pings", F.col("lender_id") != F.col("listed_lender")).alias("other_lender"),
+            total("pings", off_price).alias("other_price"),
+            money_total((F.col("cost") - F.col("price")) * F.col("sold"), off_price).alias("sold_above_list"),
+        )
+    )
+
+
+def match_sales(pings: DataFrame, accepts: DataFrame) -> DataFrame:
+    """Per tier, how the two records of a sale agree: the sold ping and the accept row.
+
+    A sale is an application at a tier, however often either side repeats it.
+    """
+    records = [pings.where(is_sold()).withColumn("pinged", F.lit(True)), accepts.withColumn("pinged", F.lit(False))]
+    in_log, recorded = F.col("in_log"), F.col("recorded")
+    return (
+        stacked(rows.select("application_id", "tier_id", "pinged") for rows in records)
+        .dropna(subset="application_id")
+        .groupBy("application_id", or_zero("tier_id").alias("tier_id"))
+        .agg(F.bool_or("pinged").alias("in_log"), F.bool_or(~F.col("pinged")).alias("recorded"))
+        .groupBy("tier_id")
+        .agg(
+            F.count_if(in_log & recorded).alias("matched"),
+            F.count_if(~recorded).alias("ping_only"),
+            F.count_if(~in_log).alias("accept_only"),
+            F.avg((in_log & recorded).cast("int")).alias("match_rate"),
+        )
+    )

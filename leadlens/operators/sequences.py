@@ -14,12 +14,18 @@ from leadlens.session import spooled
 
 
 def in_sequence(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], previous: Sequence[str] = (), earlier: Sequence[str] = ()
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    previous: Sequence[str] = (),
+    earlier: Sequence[str] = (),
+    discard: Sequence[str] = (),
 ) -> DataFrame:
     """Walk each key's rows in ascending `order`, which must be unique within the key.
 
     Adds `position` from 1, `previous_<name>` for each column in `previous` (null on a key's first
-    row), and `earlier_<name>`, the sum over the rows before, for each column in `earlier`.
+    row), and `earlier_<name>`, the sum over the rows before, for each column in `earlier`. Ordering
+    columns in `discard` are left out of the result and of working storage.
 
     A plain window sends all of a key's rows to one task, and a probe lead or a reload loop can be
     a large part of a table. So the rows are cut into equal ranges of (key, order) and walked range
@@ -28,16 +34,17 @@ def in_sequence(
     """
     within = Window.partitionBy("_range", *keys).orderBy(*order)
     before = within.rowsBetween(Window.unboundedPreceding, -1)
-    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     walked = spooled(
-        df.repartitionByRange(ranges, *keys, *order)
+        df.repartitionByRange(*keys, *order)
         .withColumn("_range", F.spark_partition_id())
-        .repartitionById(ranges, "_range")
+        .repartitionById(most_ranges, "_range")
         .withColumns(
             {"position": F.row_number().over(within).cast("bigint")}
             | {f"previous_{name}": F.lag(name).over(within) for name in previous}
             | {f"earlier_{name}": or_zero(F.sum(name).over(before)) for name in earlier}
         )
+        .drop(*discard)
     )
 
     carried = _carried_over(walked, keys, previous, earlier)

@@ -2,8 +2,9 @@
 
 Every plan is `plan(spark, data_dir, ...) -> DataFrame`. Those that depend on the clock or on
 exclusions take `settings`, and those that write take `out_dir`, by default a new folder in the
-cluster's shared storage. Beside most plans lies a `.sql` file that states the same result
-independently; see `plans.statements`.
+cluster's shared storage. Reports on daily counts also accept a report store as `data_dir`; see
+`plans.feeds`. Beside most plans lies a `.sql` file that states the same result independently; see
+`plans.statements`.
 """
 
 from __future__ import annotations

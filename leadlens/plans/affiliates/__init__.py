@@ -6,37 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.operators import affiliates, quality
 from leadlens.operators.affiliates import EARNINGS, FUNNEL_STEPS, STEP_STAGES
-from leadlens.operators.pings import pings_by_pair
-from leadlens.plans.feeds import Feeds
-from leadlens.session import checkpointed
+from leadlens.plans.feeds import open_feeds
+from leadlens.session import checkpointed, new_folder
 from leadlens.settings import EXAMPLE, Settings
 from leadlens.sources.exports import export_all
 
 
 def affiliate_scorecard(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """Affiliates by profit per lead, with lender acceptance and a quality index that allows for their mix."""
-    feeds, period = Feeds(spark, data_dir), settings.last_days(days)
+    feeds, period = open_feeds(spark, data_dir), settings.last_days(days)
     rows = checkpointed(feeds.affiliate_rows("received", "sold", *EARNINGS))
     expected = quality.expected_sold_rates(feeds.income_bands(period, rows, settings))
     return affiliates.scorecard(
-        rows, pings_by_pair(feeds["pings"]), expected, feeds.affiliate_lookup(), period, settings
+        rows, feeds.pings_by_pair(), expected, feeds.affiliate_lookup(), period, settings
     )
 
 
 def affiliate_league(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """The 60 most profitable affiliates of each traffic source."""
-    rows = Feeds(spark, data_dir).affiliate_rows(*STEP_STAGES, *EARNINGS)
+    rows = open_feeds(spark, data_dir).affiliate_rows(*STEP_STAGES, *EARNINGS)
     return affiliates.league(rows, settings.last_days(days), settings.test_affiliates)
 
 
 def affiliate_funnel(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """Each traffic source's funnel from the reports' own totals."""
-    return affiliates.source_funnel(Feeds(spark, data_dir).affiliate_totals(*FUNNEL_STEPS), settings.last_days(days))
+    return affiliates.source_funnel(
+        open_feeds(spark, data_dir).affiliate_totals(*FUNNEL_STEPS), settings.last_days(days)
+    )
 
 
 def report_funnel_steps(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """The affiliate reports' columns as daily stage rows for the dashboard's funnel."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     rows = feeds.affiliate_rows(*STEP_STAGES)
     return affiliates.funnel_steps(rows, feeds.affiliate_lookup(), settings.last_days(days), settings.test_affiliates)
 
@@ -44,22 +45,21 @@ def report_funnel_steps(spark: SparkSession, data_dir: str, settings: Settings =
 def source_days(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 28) -> DataFrame:
     """Daily leads, sales and revenue per traffic source, with uncollected days as gaps."""
     return affiliates.source_days(
-        Feeds(spark, data_dir).affiliate_totals("received", "sold", "revenue"), settings.last_days(days)
+        open_feeds(spark, data_dir).affiliate_totals("received", "sold", "revenue"), settings.last_days(days)
     )
 
 
 def _trends(spark: SparkSession, data_dir: str, settings: Settings, days: int) -> affiliates.AffiliateTrends:
-    rows = Feeds(spark, data_dir).affiliate_rows("received", "bs_extracted", "submitted", "sold", "revenue")
+    rows = open_feeds(spark, data_dir).affiliate_rows("received", "bs_extracted", "submitted", "sold", "revenue")
     return affiliates.AffiliateTrends(rows, settings.last_days(days), settings)
 
 
 def affiliate_trends(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, days: int = 30
 ) -> DataFrame:
-    """Affiliates whose statement rate, sold rate or earnings per lead fell. `out_dir` also gets the lines."""
+    """Affiliates whose statement rate, sold rate or earnings per lead fell. Also writes their `lines`."""
     trends = _trends(spark, data_dir, settings, days)
-    if out_dir:
-        export_all({"lines": trends.lines()}, out_dir)
+    export_all({"lines": trends.lines()}, out_dir or new_folder(spark, "affiliate-trends"))
     return trends.alerts()
 
 
@@ -71,17 +71,16 @@ def affiliate_trend_lines(
 
 
 def _paid(spark: SparkSession, data_dir: str, settings: Settings, days: int) -> affiliates.PaidAcquisition:
-    rows = Feeds(spark, data_dir).affiliate_rows("adword_spent", "revenue", "profit")
+    rows = open_feeds(spark, data_dir).affiliate_rows("adword_spent", "revenue", "profit")
     return affiliates.PaidAcquisition(rows, settings.last_days(days))
 
 
 def paid_acquisition(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, days: int = 30
 ) -> DataFrame:
-    """Own advertising's spend and return, the latest week against earlier ones. `out_dir` also gets the lines."""
+    """Own advertising's spend and return, the latest week against earlier ones. Also writes their `lines`."""
     paid = _paid(spark, data_dir, settings, days)
-    if out_dir:
-        export_all({"lines": paid.lines()}, out_dir)
+    export_all({"lines": paid.lines()}, out_dir or new_folder(spark, "paid-acquisition"))
     return paid.summary()
 
 

@@ -42,3 +42,9 @@ def repeat_applicant_export(
     rows = people.repeat_applications(sources["applications"], sources["accepts"], settings.zone, settings.export_key)
     export(rows, path, "parquet")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def repeat_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people apply once, twice or many times, and how well each group's applications sell."""
+    sources = SourceTables(spark, data_dir)
+    return people.repeat_frequency(sources["applications"], sources["accepts"])

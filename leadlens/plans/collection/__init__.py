@@ -77,7 +77,7 @@ def rejected_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_lead_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce applicants' metrics to daily counts by metric, band and result."""
     feeds, store = Feeds(spark, data_dir), _store(spark, out_dir)
-    collection.collect_lead_quality(store, feeds.for_parsing("lead_metrics"), distinct_days(feeds["lead_metrics"]))
+    collection.collect_lead_quality(store, feeds.lead_metrics(), distinct_days(feeds["lead_metrics"]))
     return store["quality"]
 
 
@@ -86,7 +86,7 @@ def collect_quality_by_affiliate(spark: SparkSession, data_dir: str, out_dir: st
     feeds, store = Feeds(spark, data_dir), _store(spark, out_dir)
     days = distinct_days(feeds["lead_metrics"])
     collection.collect_quality_by_affiliate(
-        store, feeds.for_parsing("lead_metrics"), feeds.affiliate_rows("received"), days
+        store, feeds.lead_metrics(), feeds.affiliate_rows("received"), days
     )
     return store["quality_by_affiliate"]
 
@@ -96,7 +96,7 @@ def collect_quality_by_tier(spark: SparkSession, data_dir: str, out_dir: str | N
     feeds, store = Feeds(spark, data_dir), _store(spark, out_dir)
     days = distinct_days(feeds["lead_metrics"])
     collection.collect_quality_by_tier(
-        store, feeds.for_parsing("lead_metrics"), feeds["pings"], feeds.tier_rows("processed"), days
+        store, feeds.lead_metrics(), feeds["pings"], feeds.tier_rows("processed"), days
     )
     return store["quality_by_tier"]
 

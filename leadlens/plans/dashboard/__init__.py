@@ -47,23 +47,20 @@ def dashboard_export(
 
 def daily_stage_counts(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """The core funnel figures: distinct applications and events per day, affiliate and stage."""
-    return funnel.daily_stage_counts(
-        Feeds(spark, data_dir).events(created_since(settings.days_ago(days))), settings.zone
-    )
+    recent = Feeds(spark, data_dir).events(created_since(settings.days_ago(days)))
+    return funnel.daily_stage_counts(recent, settings.zone)
 
 
 def daily_applications(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 90) -> DataFrame:
     """Applications and their mean loan per day and affiliate."""
-    return funnel.daily_applications(
-        Feeds(spark, data_dir)["applications"].where(created_since(settings.days_ago(days))), settings.zone
-    )
+    recent = Feeds(spark, data_dir)["applications"].where(created_since(settings.days_ago(days)))
+    return funnel.daily_applications(recent, settings.zone)
 
 
 def daily_accepts(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 90) -> DataFrame:
     """Applications sold and accept events per day of sale and affiliate."""
-    return funnel.daily_accepts(
-        Feeds(spark, data_dir)["accepts"].where(created_since(settings.days_ago(days))), settings.zone
-    )
+    recent = Feeds(spark, data_dir)["accepts"].where(created_since(settings.days_ago(days)))
+    return funnel.daily_accepts(recent, settings.zone)
 
 
 def daily_volume(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:

@@ -80,7 +80,7 @@ def json_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths and kinds of value in the raw report and metric payloads."""
     feeds = Feeds(spark, data_dir)
     reports = feeds.fetches().select(F.col("kind").alias("origin"), F.col("fetch_id").alias("payload_id"), "payload")
-    metrics = feeds.for_parsing("lead_metrics").select(
+    metrics = feeds.lead_metrics().select(
         F.lit("lead_metrics").alias("origin"), F.col("metric_id").alias("payload_id"), "payload"
     )
     return shapes.json_shape(stacked([reports, metrics]))
@@ -88,7 +88,7 @@ def json_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_profile(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """Each journey stage's volume and lifespan, who emits it, and where it usually falls in a journey."""
-    return journeys.stage_profile(Feeds(spark, data_dir).events(), settings.days_ago(days))
+    return journeys.stage_profile(Feeds(spark, data_dir)["stage_events"], settings.days_ago(days))
 
 
 def journey_paths(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 2) -> DataFrame:

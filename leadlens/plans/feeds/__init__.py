@@ -1,19 +1,22 @@
-"""The report store's tables, computed on demand from the source tables.
+"""The daily tables that reports are made from, read from a report store or computed from the source tables.
 
-Reports take these or the stored tables alike. A report's date filter reaches the scan through them.
+The store is the cheap way: the raw feeds are reduced once, and every report reads only counts. From
+the source tables a report needs no preparation, and its date filter still reaches the scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadlens.functions.bands import ALL_METRICS, INCOME, SPLIT_METRICS, Metric
+from leadlens.jobs.store import ReportStore
 from leadlens.operators import histograms, lookups, pings, quality
 from leadlens.operators.buyers import BuyerMix
+from leadlens.operators.comparisons import Hours
 from leadlens.operators.model import first_copies
-from leadlens.operators.norms import Hours
 from leadlens.settings import DateRange, Settings
 from leadlens.sources import reports
 from leadlens.sources.applicants import read_applicants
@@ -21,20 +24,23 @@ from leadlens.sources.catalog import SourceTables
 
 
 class Feeds(SourceTables):
-    """Methods that take `measures` or `metrics` parse only those out of the payloads."""
+    """Computed from the source tables. Methods that take `measures` or `metrics` parse only those."""
 
     def events(self, where: Column | None = None) -> DataFrame:
         return first_copies(self["stage_events"], where)
 
+    def fetches(self) -> DataFrame:
+        return self.for_parsing("report_fetches")
+
+    def lead_metrics(self) -> DataFrame:
+        return self.for_parsing("lead_metrics")
+
     def tier_lookup(self) -> DataFrame:
         return lookups.tier_lookup(self["lender_tiers"])
 
     def affiliate_lookup(self) -> DataFrame:
         return lookups.affiliate_lookup(self["affiliates"])
 
-    def fetches(self) -> DataFrame:
-        return self.for_parsing("report_fetches")
-
     def tier_rows(self, *measures: str) -> DataFrame:
         layout = reports.TIER_REPORT.only(*measures)
         return reports.tier_rows(reports.standing_reports(self.fetches(), layout), layout)
@@ -43,37 +49,111 @@ class Feeds(SourceTables):
         layout = reports.AFFILIATE_REPORT.only(*measures)
         return reports.affiliate_rows(reports.standing_reports(self.fetches(), layout), layout)
 
-    def _totals(self, layout: reports.Layout, purpose: str) -> DataFrame:
+    def stated_totals(self, layout: reports.Layout, purpose: str = "daily") -> DataFrame:
         return reports.daily_totals(reports.standing_reports(self.fetches(), layout, purpose, items=False), layout)
 
-    def tier_totals(self, *measures: str, purpose: str = "daily") -> DataFrame:
-        return self._totals(reports.TIER_REPORT.only(*measures), purpose)
+    def tier_totals(self, *measures: str) -> DataFrame:
+        return self.stated_totals(reports.TIER_REPORT.only(*measures))
+
+    def affiliate_totals(self, *measures: str) -> DataFrame:
+        return self.stated_totals(reports.AFFILIATE_REPORT.only(*measures))
+
+    def pings_by_tier(self) -> DataFrame:
+        return pings.pings_by_tier(self["pings"])
+
+    def pings_by_pair(self) -> DataFrame:
+        return pings.pings_by_pair(self["pings"])
 
-    def affiliate_totals(self, *measures: str, purpose: str = "daily") -> DataFrame:
-        return self._totals(reports.AFFILIATE_REPORT.only(*measures), purpose)
+    def ping_days(self) -> DataFrame:
+        return pings.day_totals(self["pings"])
 
     def hours(self) -> Hours:
         log = self["pings"]
         return Hours(pings.hourly_leads(log), pings.hourly_sales(log), pings.day_marks(log))
 
-    def applicants(self, period: DateRange, metrics: Sequence[Metric]) -> DataFrame:
-        return read_applicants(self.for_parsing("lead_metrics").where(period.contains()), metrics)
+    def _applicants(self, period: DateRange, metrics: Sequence[Metric]) -> DataFrame:
+        return read_applicants(self.lead_metrics().where(period.contains()), metrics)
 
     def quality(self, period: DateRange, metrics: Sequence[Metric] = ALL_METRICS) -> DataFrame:
-        return histograms.pool_counts(histograms.pool_cells(self.applicants(period, metrics), metrics), metrics)
+        return histograms.pool_counts(histograms.pool_cells(self._applicants(period, metrics), metrics), metrics)
 
-    def quality_by_tier(
-        self, period: DateRange, tier_rows: DataFrame, metrics: Sequence[Metric] = SPLIT_METRICS
+    def quality_by_affiliate(
+        self, period: DateRange, affiliate_rows: DataFrame, metrics: Sequence[Metric]
     ) -> DataFrame:
-        return histograms.tier_counts(
-            self.applicants(period, metrics), self["pings"], tier_rows.where(period.contains()), metrics
-        )
+        active = histograms.active_affiliates(affiliate_rows)
+        return histograms.affiliate_counts(self._applicants(period, metrics), active, metrics)
+
+    def quality_by_tier(self, period: DateRange, tier_rows: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+        reported = tier_rows.where(period.contains())
+        return histograms.tier_counts(self._applicants(period, metrics), self["pings"], reported, metrics)
 
     def buyer_mix(self, period: DateRange, tier_rows: DataFrame, settings: Settings) -> BuyerMix:
-        return BuyerMix(self.quality_by_tier(period, tier_rows), self.tier_lookup(), period, settings.excluded_lenders)
+        counts = self.quality_by_tier(period, tier_rows, SPLIT_METRICS)
+        return BuyerMix(counts, self.tier_lookup(), period, settings.excluded_lenders)
 
     def income_bands(self, period: DateRange, affiliate_rows: DataFrame, settings: Settings) -> DataFrame:
         """`quality.affiliate_bands` for the income metric, by which affiliates' applicant mix is judged."""
-        active = histograms.active_affiliates(affiliate_rows)
-        counts = histograms.affiliate_counts(self.applicants(period, [INCOME]), active, [INCOME])
+        counts = self.quality_by_affiliate(period, affiliate_rows, [INCOME])
         return quality.affiliate_bands(counts, affiliate_rows, INCOME.name, period, settings.test_affiliates)
+
+
+class StoredFeeds(Feeds):
+    """Read from a report store, which has every measure and metric ready, and no source table."""
+
+    def __init__(self, store: ReportStore) -> None:
+        super().__init__(store.spark, store.folder)
+        self._store = store
+
+    def path(self, name: str) -> str:
+        raise ValueError(f"this needs the source table {name}, but {self.folder} is a report store")
+
+    def tier_lookup(self) -> DataFrame:
+        return self._store["tier_lookup"]
+
+    def affiliate_lookup(self) -> DataFrame:
+        return self._store["affiliate_lookup"]
+
+    def tier_rows(self, *measures: str) -> DataFrame:
+        return self._store["tier_rows"]
+
+    def affiliate_rows(self, *measures: str) -> DataFrame:
+        return self._store["affiliate_rows"]
+
+    def tier_totals(self, *measures: str) -> DataFrame:
+        return self._store["tier_totals"]
+
+    def affiliate_totals(self, *measures: str) -> DataFrame:
+        return self._store["affiliate_totals"]
+
+    def pings_by_tier(self) -> DataFrame:
+        return self._store["pings_by_tier"]
+
+    def pings_by_pair(self) -> DataFrame:
+        return self._store["pings_by_pair"]
+
+    def ping_days(self) -> DataFrame:
+        return self._store["ping_days"].drop("as_of", "is_complete")
+
+    def hours(self) -> Hours:
+        return self._store.hours()
+
+    def _counts(self, table: str, period: DateRange, metrics: Sequence[Metric]) -> DataFrame:
+        stored = self._store.table(table).read(business_date=period.dates())
+        return stored.where(F.col("metric").isin([metric.name for metric in metrics]))
+
+    def quality(self, period: DateRange, metrics: Sequence[Metric] = ALL_METRICS) -> DataFrame:
+        return self._counts("quality", period, metrics)
+
+    def quality_by_affiliate(
+        self, period: DateRange, affiliate_rows: DataFrame, metrics: Sequence[Metric]
+    ) -> DataFrame:
+        return self._counts("quality_by_affiliate", period, metrics)
+
+    def quality_by_tier(self, period: DateRange, tier_rows: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+        return self._counts("quality_by_tier", period, metrics)
+
+
+def open_feeds(spark: SparkSession, data_dir: str) -> Feeds:
+    """The feeds of a folder, be it a report store or source tables."""
+    store = ReportStore(spark, data_dir)
+    return StoredFeeds(store) if store.ledger.exists() else Feeds(spark, data_dir)

@@ -11,10 +11,9 @@ from leadlens.jobs.mapping import TierMapping
 from leadlens.operators import digest, lenders, mapping
 from leadlens.operators.lenders import COUNTS, EARNINGS
 from leadlens.operators.pairs import PairTrends
-from leadlens.operators.pings import pings_by_pair
 from leadlens.operators.reconciliation import health_by_kind
 from leadlens.plans.affiliates import source_days
-from leadlens.plans.feeds import Feeds
+from leadlens.plans.feeds import open_feeds
 from leadlens.plans.reconciliation import collection_health
 from leadlens.session import checkpointed, concurrently, new_folder
 from leadlens.settings import EXAMPLE, Settings
@@ -25,18 +24,18 @@ BUYING = (*lenders.BUYER_TERMS, "revenue")
 
 def latest_daily_totals(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
     """The newest days of the tier report's own totals."""
-    return lenders.latest_totals(Feeds(spark, data_dir).tier_totals("ignored", *COUNTS, *EARNINGS), days)
+    return lenders.latest_totals(open_feeds(spark, data_dir).tier_totals("ignored", *COUNTS, *EARNINGS), days)
 
 
 def lender_daily(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """The tier report rolled up to lenders and to the whole market, day by day."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     rows = feeds.tier_rows(*COUNTS, *EARNINGS)
     return lenders.lender_daily(rows, feeds.tier_lookup(), settings.last_days(days), settings.excluded_lenders)
 
 
 def _trends(spark: SparkSession, data_dir: str, settings: Settings, days: int) -> lenders.LenderTrends:
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     rows = feeds.tier_rows(*COUNTS, "revenue")
     return lenders.LenderTrends(rows, feeds.tier_lookup(), settings.last_days(days), settings.excluded_lenders)
 
@@ -44,10 +43,9 @@ def _trends(spark: SparkSession, data_dir: str, settings: Settings, days: int) -
 def lender_trends(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, days: int = 30
 ) -> DataFrame:
-    """Lenders whose filter pass, acceptance or redirect rate fell beyond chance. `out_dir` also gets the lines."""
+    """Lenders whose filter pass, acceptance or redirect rate fell beyond chance. Also writes their `lines`."""
     trends = _trends(spark, data_dir, settings, days)
-    if out_dir:
-        export_all({"lines": trends.lines()}, out_dir)
+    export_all({"lines": trends.lines()}, out_dir or new_folder(spark, "lender-trends"))
     return trends.alerts()
 
 
@@ -58,7 +56,7 @@ def lender_trend_lines(spark: SparkSession, data_dir: str, settings: Settings =
 
 def tier_totals(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """Each active tier's totals, with its lender and list price."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     rows = feeds.tier_rows(*COUNTS, *EARNINGS)
     return lenders.tier_totals(rows, feeds.tier_lookup(), settings.last_days(days), settings.excluded_lenders)
 
@@ -66,7 +64,7 @@ def tier_totals(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
 def tier_league(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """The 40 most profitable tiers, with their conversion."""
     return lenders.tier_league(
-        Feeds(spark, data_dir).tier_rows("sent", "accepted", *EARNINGS), settings.last_days(days)
+        open_feeds(spark, data_dir).tier_rows("sent", "accepted", *EARNINGS), settings.last_days(days)
     )
 
 
@@ -79,7 +77,7 @@ def tier_days(
     tier_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Every calendar day of each tier, or of one lender's or some tiers, showing when it started or stopped."""
-    feeds, period = Feeds(spark, data_dir), settings.last_days(days)
+    feeds, period = open_feeds(spark, data_dir), settings.last_days(days)
     return lenders.tier_days(
         feeds.tier_rows(*BUYING), feeds.tier_lookup(), period, settings.excluded_lenders, lender_id, tier_ids
     )
@@ -87,7 +85,7 @@ def tier_days(
 
 def lender_weeks(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Four fixed weeks per lender, with last week's revenue against the mean of the three before."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     return lenders.lender_weeks(
         feeds.tier_rows(*BUYING), feeds.tier_lookup(), settings.yesterday, settings.excluded_lenders
     )
@@ -95,7 +93,7 @@ def lender_weeks(spark: SparkSession, data_dir: str, settings: Settings = EXAMPL
 
 def tier_events(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Tiers that started, went quiet or stopped buying in the last five weeks."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     return lenders.tier_events(
         feeds.tier_rows(*BUYING), feeds.tier_lookup(), settings.yesterday, settings.excluded_lenders
     )
@@ -105,7 +103,7 @@ def buyer_digest(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, days: int = 28
 ) -> DataFrame:
     """The buyer briefing, also written as one JSON document with tier events, source days and collection status."""
-    feeds, period, excluded = Feeds(spark, data_dir), settings.last_days(days), settings.excluded_lenders
+    feeds, period, excluded = open_feeds(spark, data_dir), settings.last_days(days), settings.excluded_lenders
     tiers = feeds.tier_lookup()
     rows = checkpointed(
         feeds.tier_rows(*COUNTS, *EARNINGS).where(settings.last_days(max(days, lenders.EVENT_DAYS)).contains())
@@ -115,7 +113,7 @@ def buyer_digest(
         [
             lambda: feeds.buyer_mix(period, rows, settings).shifts(),
             lambda: checkpointed(lenders.LenderTrends(rows, tiers, period, excluded).alerts()),
-            lambda: PairTrends(pings_by_pair(feeds["pings"]), period, settings).drilldown(),
+            lambda: PairTrends(feeds.pings_by_pair(), period, settings).drilldown(),
             lambda: checkpointed(lenders.tier_events(rows, tiers, period.end, excluded)),
             lambda: checkpointed(source_days(spark, data_dir, settings, days)),
             lambda: checkpointed(health_by_kind(collection_health(spark, data_dir, settings))),
@@ -134,14 +132,14 @@ def buyer_digest(
 
 def apply_mapping_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the site's edits to the stored tier mapping, and give the audit of every field that changed."""
-    feeds, stored = Feeds(spark, data_dir), TierMapping(spark, out_dir or new_folder(spark, "mapping"))
+    feeds, stored = open_feeds(spark, data_dir), TierMapping(spark, out_dir or new_folder(spark, "mapping"))
     stored.apply(feeds["portal_log"], feeds.tier_lookup())
     return stored.audit.read()
 
 
 def tier_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier's brand, company, type and notes under the hand-kept mapping."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     tiers = feeds.tier_lookup()
     return mapping.resolve_tiers(tiers, mapping.current_mapping(mapping.field_edits(feeds["portal_log"], tiers)))
 

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.functions.labels import EXTERNAL
-from leadlens.operators import money, norms
+from leadlens.operators import comparisons, money, norms
 from leadlens.operators.frames import stacked
 from leadlens.operators.lookups import ALL_TRAFFIC
-from leadlens.plans.feeds import Feeds
+from leadlens.plans.feeds import open_feeds
 from leadlens.session import checkpointed
 from leadlens.settings import EXAMPLE, DateRange, Settings
 from leadlens.sources import reports
@@ -18,13 +18,13 @@ from leadlens.sources import reports
 
 def norm_days(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Each day's comparison days, by both ladders of fallbacks."""
-    pings = Feeds(spark, data_dir)["pings"]
-    return stacked(norms.norm_days(pings, settings.today, ladder) for ladder in norms.LADDERS)
+    collected = open_feeds(spark, data_dir).ping_days()
+    return stacked(norms.norm_days(collected, settings.today, ladder) for ladder in norms.LADDERS)
 
 
-def _day(spark: SparkSession, data_dir: str, settings: Settings, day: date, traffic: str) -> norms.DayComparison:
-    feeds = Feeds(spark, data_dir)
-    return norms.DayComparison(feeds.hours(), day, settings, feeds.affiliate_lookup(), traffic)
+def _day(spark: SparkSession, data_dir: str, settings: Settings, day: date, traffic: str) -> comparisons.DayComparison:
+    feeds = open_feeds(spark, data_dir)
+    return comparisons.DayComparison(feeds.hours(), day, settings, feeds.affiliate_lookup(), traffic)
 
 
 def day_vs_norm(
@@ -76,13 +76,13 @@ def period_vs_norm(
     traffic: str = ALL_TRAFFIC,
 ) -> DataFrame:
     """Up to 90 days, each beside its own typical day, in total and per lender and affiliate."""
-    feeds, period = Feeds(spark, data_dir), DateRange.ending(last_day or settings.yesterday, days)
-    return norms.PeriodComparison(feeds.hours(), period, settings, feeds.affiliate_lookup(), traffic).by_day()
+    feeds, period = open_feeds(spark, data_dir), DateRange.ending(last_day or settings.yesterday, days)
+    return comparisons.PeriodComparison(feeds.hours(), period, settings, feeds.affiliate_lookup(), traffic).by_day()
 
 
 def daily_money(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Each day's money per traffic source, from the finished report or else the newest live reading."""
-    feeds, measures = Feeds(spark, data_dir), (*money.COUNTS, *money.AMOUNTS)
+    feeds, measures = open_feeds(spark, data_dir), (*money.COUNTS, *money.AMOUNTS)
     items = reports.live_items(feeds.fetches(), reports.AFFILIATE_REPORT.only(*measures))
     live = money.live_money(money.shard_readings(items, settings.test_affiliates))
     return money.daily_money(feeds.affiliate_rows(*measures), live, settings.test_affiliates)
@@ -92,5 +92,5 @@ def money_vs_norm(spark: SparkSession, data_dir: str, settings: Settings = EXAMP
     """Revenue, costs and profit of today and the days before, per traffic source, beside the typical figures."""
     period = DateRange.ending(settings.today, days + 1)
     nearby = norms.within_reach(period).contains()
-    chosen = norms.norm_days(Feeds(spark, data_dir)["pings"].where(nearby), settings.today, norms.HOURLY)
+    chosen = norms.norm_days(open_feeds(spark, data_dir).ping_days().where(nearby), settings.today, norms.HOURLY)
     return money.money_vs_norm(checkpointed(daily_money(spark, data_dir, settings).where(nearby)), chosen, period)

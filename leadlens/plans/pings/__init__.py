@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.operators import failures, pairs, pings, sketches
-from leadlens.plans.feeds import Feeds
+from leadlens.plans.feeds import open_feeds
 from leadlens.session import new_folder
 from leadlens.settings import EXAMPLE, Settings
 from leadlens.sources.published import PublishedTable
@@ -13,55 +13,51 @@ from leadlens.sources.published import PublishedTable
 
 def pings_by_affiliate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of what lenders did with each affiliate's applications."""
-    return pings.pings_by_affiliate(Feeds(spark, data_dir)["pings"])
+    return pings.pings_by_affiliate(open_feeds(spark, data_dir)["pings"])
 
 
 def pings_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily pings and list price per affiliate, lender and status."""
-    return pings.pings_by_pair(Feeds(spark, data_dir)["pings"])
+    return open_feeds(spark, data_dir).pings_by_pair()
 
 
 def ping_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's pings, distinct leads and distinct applications."""
-    return pings.day_totals(Feeds(spark, data_dir)["pings"])
+    return open_feeds(spark, data_dir).ping_days()
 
 
 def hourly_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead once a day, in the hour and affiliate of its first ping, and whether it sold."""
-    return pings.hourly_leads(Feeds(spark, data_dir)["pings"])
+    return pings.hourly_leads(open_feeds(spark, data_dir)["pings"])
 
 
 def hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly reach, sales and filter failures by affiliate, lender and tier, with each day's as-of time."""
-    log = Feeds(spark, data_dir)["pings"]
+    log = open_feeds(spark, data_dir)["pings"]
     return pings.with_as_of(pings.hourly_sales(log), pings.day_marks(log))
 
 
 def hourly_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pings that each lender's filters turned away, per hour and affiliate."""
-    return pings.hourly_filtered(pings.hourly_sales(Feeds(spark, data_dir)["pings"]))
+    return pings.hourly_filtered(pings.hourly_sales(open_feeds(spark, data_dir)["pings"]))
 
 
 def ping_status_mix(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """What came back from the pings, status by status."""
-    counts = pings.pings_by_tier(Feeds(spark, data_dir)["pings"])
+    counts = open_feeds(spark, data_dir).pings_by_tier()
     return pings.status_mix(counts, settings.last_days(days), settings.excluded_lenders)
 
 
 def ping_reach(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """Headline figures: reach, acceptance, revenue and lenders reached per application."""
-    log = Feeds(spark, data_dir)["pings"]
-    return pings.reach(
-        pings.pings_by_tier(log), pings.day_totals(log), settings.last_days(days), settings.excluded_lenders
-    )
+    feeds = open_feeds(spark, data_dir)
+    return pings.reach(feeds.pings_by_tier(), feeds.ping_days(), settings.last_days(days), settings.excluded_lenders)
 
 
 def ping_league(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """The 40 tiers reached most often, with what they bought and paid."""
-    feeds = Feeds(spark, data_dir)
-    return pings.league(
-        pings.pings_by_tier(feeds["pings"]), feeds.tier_lookup(), settings.last_days(days), settings.excluded_lenders
-    )
+    feeds = open_feeds(spark, data_dir)
+    return pings.league(feeds.pings_by_tier(), feeds.tier_lookup(), settings.last_days(days), settings.excluded_lenders)
 
 
 def pair_drilldown(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
@@ -77,12 +73,12 @@ def pair_rolling_lines(spark: SparkSession, data_dir: str, settings: Settings =
 def approx_distinct_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 30) -> DataFrame:
     """Store a sketch per day and affiliate, and estimate trailing distinct leads and applications from them."""
     stored = PublishedTable(spark, out_dir or new_folder(spark, "sketches"), ["business_date"])
-    stored.replace(sketches.daily_sketches(Feeds(spark, data_dir)["pings"]))
+    stored.replace(sketches.daily_sketches(open_feeds(spark, data_dir)["pings"]))
     return sketches.trailing_distinct(stored.read(), days)
 
 
 def _decoded_failures(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     return failures.decoded_failures(feeds["failed_filters"], feeds["lender_tiers"], settings.zone)
 
 

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.functions.bands import INCOME, NUMERIC_METRICS
+from leadlens.functions.bands import INCOME, NUMERIC_METRICS, SPLIT_METRICS
 from leadlens.jobs import scoring
 from leadlens.operators import buyers, quality
-from leadlens.plans.feeds import Feeds
+from leadlens.plans.feeds import Feeds, open_feeds
 from leadlens.session import checkpointed, concurrently, new_folder
-from leadlens.settings import EXAMPLE, Settings
+from leadlens.settings import EXAMPLE, DateRange, Settings
 from leadlens.sources.exports import export_all
 
 
 def band_sold_rates(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """Each income band's leads and sold rate, overall and within each traffic source."""
-    feeds, period = Feeds(spark, data_dir), settings.last_days(days)
+    feeds, period = open_feeds(spark, data_dir), settings.last_days(days)
     pool, bands = concurrently(
         spark,
         [
@@ -28,7 +28,7 @@ def band_sold_rates(spark: SparkSession, data_dir: str, settings: Settings = EXA
 
 def expected_sold_rate(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """The sold rate that each affiliate's income mix would give at its traffic source's band rates."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     affiliate_rows = checkpointed(feeds.affiliate_rows("received"))
     return quality.expected_sold_rates(feeds.income_bands(settings.last_days(days), affiliate_rows, settings))
 
@@ -36,54 +36,59 @@ def expected_sold_rate(spark: SparkSession, data_dir: str, settings: Settings =
 def quality_lift(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """For every metric and band, how much more or less often each result occurs than overall."""
     period = settings.last_days(days)
-    return quality.quality_lift(Feeds(spark, data_dir).quality(period), period)
+    return quality.quality_lift(open_feeds(spark, data_dir).quality(period), period)
 
 
 def lender_demographics(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """Per lender and applicant band: how many were offered, passed its filters and were bought."""
-    feeds, period = Feeds(spark, data_dir), settings.last_days(days)
+    feeds, period = open_feeds(spark, data_dir), settings.last_days(days)
     counts = feeds.quality_by_tier(period, feeds.tier_rows("processed"), NUMERIC_METRICS)
     return buyers.lender_demographics(counts, feeds.tier_lookup(), period, settings.excluded_lenders)
 
 
+def _mix_and_pool(
+    feeds: Feeds, tier_rows: DataFrame, period: DateRange, settings: Settings
+) -> tuple[buyers.BuyerMix, DataFrame]:
+    jobs = [lambda: feeds.buyer_mix(period, tier_rows, settings), lambda: feeds.quality(period, SPLIT_METRICS)]
+    return tuple(concurrently(feeds.spark, jobs))
+
+
 def buyer_profile(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """What each lender and tier buys, band by band, against the pool of all applicants."""
-    feeds, period = Feeds(spark, data_dir), settings.last_days(days)
+    feeds, period = open_feeds(spark, data_dir), settings.last_days(days)
     tier_rows = checkpointed(feeds.tier_rows("processed", "accepted", "revenue").where(period.contains()))
-    mix, pool = concurrently(
-        spark, [lambda: feeds.buyer_mix(period, tier_rows, settings), lambda: feeds.quality(period)]
-    )
+    mix, pool = _mix_and_pool(feeds, tier_rows, period, settings)
     return mix.profile(pool, tier_rows)
 
 
 def buyer_mix_shifts(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, days: int = 30
 ) -> DataFrame:
-    """Bands whose share of a buyer's purchases moved in the latest week. `out_dir` also gets the days and lines."""
-    feeds, period = Feeds(spark, data_dir), settings.last_days(days)
-    mix = feeds.buyer_mix(period, feeds.tier_rows("processed"), settings)
-    if out_dir:
-        export_all({"daily": mix.daily(), "lines": mix.lines(feeds.quality(period))}, out_dir)
+    """Bands whose share of a buyer's purchases moved in the latest week. Also writes `daily` counts and `lines`."""
+    feeds, period = open_feeds(spark, data_dir), settings.last_days(days)
+    mix, pool = _mix_and_pool(feeds, feeds.tier_rows("processed"), period, settings)
+    export_all({"daily": mix.daily(), "lines": mix.lines(pool)}, out_dir or new_folder(spark, "buyer-mix"))
     return mix.shifts()
 
 
 def buyer_mix_daily(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """Applicants offered and bought per day and band, for every lender and tier."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     return feeds.buyer_mix(settings.last_days(days), feeds.tier_rows("processed"), settings).daily()
 
 
 def buyer_mix_lines(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """Each band's rolling seven-day share of a buyer's purchases, beside its share of the pool."""
-    feeds, period = Feeds(spark, data_dir), settings.last_days(days)
-    return feeds.buyer_mix(period, feeds.tier_rows("processed"), settings).lines(feeds.quality(period))
+    feeds, period = open_feeds(spark, data_dir), settings.last_days(days)
+    mix, pool = _mix_and_pool(feeds, feeds.tier_rows("processed"), period, settings)
+    return mix.lines(pool)
 
 
 def lead_sale_score(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
 ) -> DataFrame:
     """Learn from earlier months how likely an applicant is to sell, and score this month's."""
-    lead_metrics = Feeds(spark, data_dir).for_parsing("lead_metrics")
+    lead_metrics = open_feeds(spark, data_dir).lead_metrics()
     return scoring.score_sales(lead_metrics, settings.today.replace(day=1), out_dir or new_folder(spark, "sale-score"))
 
 
@@ -91,9 +96,9 @@ def lead_value_score(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
 ) -> DataFrame:
     """Learn from earlier months what revenue to expect from an applicant, and score this month's."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     return scoring.score_values(
-        feeds.for_parsing("lead_metrics"),
+        feeds.lead_metrics(),
         feeds["applications"],
         feeds["pings"],
         settings.today.replace(day=1),

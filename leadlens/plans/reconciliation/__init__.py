@@ -64,3 +64,15 @@ def collection_health(spark: SparkSession, data_dir: str, settings: Settings = E
     daily = reports.parse_fetches(feeds.fetches().where(F.col("purpose") == "daily"), reports.ANY_REPORT, items=False)
     attempts = daily.withColumn("good", F.col("report").isNotNull())
     return reconciliation.collection_health(attempts, feeds["report_fetches"], reports.KINDS, settings.last_days(days))
+
+
+def ping_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the pings whose tier is unlisted or whose lender or cost is not what the lookup says."""
+    feeds = Feeds(spark, data_dir)
+    return reconciliation.lookup_agreement(feeds["pings"], feeds.tier_lookup())
+
+
+def match_sales_to_accepts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tier, the sales found in both the ping log and the accepts, and those found in only one."""
+    feeds = Feeds(spark, data_dir)
+    return reconciliation.match_sales(feeds["pings"], feeds["accepts"])

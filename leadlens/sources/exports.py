@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from leadlens.session import concurrently
+
 FORMATS = ("json", "csv", "parquet")
 
 
@@ -29,10 +32,10 @@ def export(df: DataFrame, path: str, file_format: str = "json") -> None:
         raise ValueError(f"unknown format {file_format!r}; expected one of {FORMATS}")
 
 
-def export_all(results: Mapping[str, DataFrame], folder: str, file_format: str = "json") -> None:
-    """`export` each result to `<folder>/<name>`."""
-    for name, rows in results.items():
-        export(rows, f"{folder}/{name}", file_format)
+def export_all(results: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> None:
+    """`export` each result to `<folder>/<name>`, side by side."""
+    spark = next(iter(results.values())).sparkSession
+    concurrently(spark, [partial(export, rows, f"{folder}/{name}", file_format) for name, rows in results.items()])
 
 
 def export_document(spark: SparkSession, sections: Mapping[str, DataFrame], path: str) -> None:

@@ -48,6 +48,15 @@ def hourly_leads(folder: str) -> DailyView:
     return DailyView(reduce, combine, folder)
 
 
+def day_marks(folder: str) -> DailyView:
+    """`pings.day_marks` over a stream of pings. With the two views above it makes a live `comparisons.Hours`."""
+
+    def combine(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("business_date").agg(F.max("as_of").alias("as_of"))
+
+    return DailyView(pings.day_marks, combine, folder)
+
+
 def live_hours(folder: str) -> DailyView:
     """Each day's hours from a stream of readings (`READINGS_SCHEMA`), with its finished mark and `as_of`.
 

@@ -2,11 +2,16 @@ from pathlib import Path
 
 import pytest
 
-from leadlens.__main__ import main
+from leadlens.cli import main
 from leadlens.jobs.staging import WAREHOUSE_PLAN, parse_plan
+from leadlens.jobs.warehouse import Warehouse
+from leadlens.operators.comparisons import DayComparison, Hours
 from leadlens.plans import all_plans
 from leadlens.plans.lenders import tier_days
+from leadlens.plans.norms import day_vs_norm
+from leadlens.plans.warehouse import stage_funnel
 from leadlens.settings import EXAMPLE, Settings
+from leadlens.streaming import views
 from tests.support import at, rows
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
@@ -45,3 +50,20 @@ def test_the_exit_code_tells_a_failed_table_from_a_refused_plan(small_data, tmp_
     plan = tmp_path / "plan.toml"
     plan.write_text(f'[[table]]\nsource = "{table}"\ncolumns = ["{column}"]')
     assert main(["extract", str(plan), "--source", small_data, "--staging", f"{tmp_path}/staging"]) == code
+
+
+def test_the_warehouse_is_built_from_staging_and_a_failed_check_shows_in_the_exit_code(spark, small_data, tmp_path):
+    settings, staging = ["--settings", str(EXAMPLES / "settings.toml")], ["--staging", f"{tmp_path}/staging"]
+    assert main(["extract", str(EXAMPLES / "staging.toml"), "--source", small_data, *staging, *settings]) == 0
+    assert main(["warehouse", "--out", f"{tmp_path}/model", *staging, *settings]) == 1
+    assert rows(Warehouse(spark, f"{tmp_path}/model")["stage_funnel"]) == rows(stage_funnel(spark, small_data))
+
+
+def test_the_live_tables_give_the_same_day_page_as_the_log(spark, small_data, tmp_path):
+    spark.read.parquet(f"{small_data}/pings.parquet").write.parquet(f"{tmp_path}/landing")
+    live = []
+    for table in ("hourly_leads", "hourly_sales", "day_marks"):
+        assert main(["stream", table, "--landing", f"{tmp_path}/landing", "--out", f"{tmp_path}/{table}"]) == 0
+        live.append(getattr(views, table)(f"{tmp_path}/{table}").read(spark))
+    page = DayComparison(Hours(*live), EXAMPLE.today, EXAMPLE).by_hour()
+    assert rows(page) == rows(day_vs_norm(spark, small_data, traffic="all"))

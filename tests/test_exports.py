@@ -53,4 +53,4 @@ def test_the_briefing_is_one_document_with_its_context(spark, data, tmp_path):
 
 def test_trends_also_deliver_their_lines(spark, small_data, tmp_path):
     lenders.lender_trends(spark, small_data, out_dir=str(tmp_path))
-    assert spark.read.json(f"{tmp_path}/lines").count() == lenders.lender_trend_lines(spark, small_data).count() > 0
+    assert spark.read.parquet(f"{tmp_path}/lines").count() == lenders.lender_trend_lines(spark, small_data).count() > 0

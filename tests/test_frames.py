@@ -46,8 +46,16 @@ def test_a_salted_join_equals_a_plain_one(spark):
     assert rows(join_to_one(many, one, ["k"], "id"), "id", "v") == rows(many.join(one, "k"), "id", "v")
 
 
+@pytest.fixture
+def many_ranges(spark):
+    """Left to itself, Spark would merge the ranges of so few rows into one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.mark.parametrize("size", [0, 1, 5, 3000])
-def test_walking_in_ranges_equals_walking_each_key_whole(size):
+def test_walking_in_ranges_equals_walking_each_key_whole(many_ranges, size):
     chance = random.Random(size)
     records = [
         (
@@ -71,7 +79,7 @@ def test_walking_in_ranges_equals_walking_each_key_whole(size):
     assert rows(walked, "id", "position", "previous_v", "earlier_v") == sorted(expected)
 
 
-def test_a_single_key_at_a_single_instant_is_still_spread_over_tasks(spark):
+def test_a_single_key_at_a_single_instant_is_still_spread_over_tasks(spark, many_ranges):
     walked = in_sequence(
         spark.range(8000).select("id", F.lit("hot").alias("k"), F.lit(0).alias("t")), ["k"], ["t", "id"]
     )

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from leadlens.operators import norms, pings
+from leadlens.operators import comparisons, norms, pings
 from leadlens.settings import EXAMPLE
 from tests.support import TODAY, ago, frame, only, ping, rows, source
 
@@ -16,7 +16,7 @@ def hours(*days):
                 ping(ago(back), affiliate_id=1, lender_id=lender, tier_id=lender, status_code=1, cost=price)
             ] * count
     table = source("pings", log)
-    return norms.Hours(pings.hourly_leads(table), pings.hourly_sales(table), pings.day_marks(table))
+    return comparisons.Hours(pings.hourly_leads(table), pings.hourly_sales(table), pings.day_marks(table))
 
 
 @pytest.mark.parametrize(
@@ -50,7 +50,7 @@ def test_today_is_never_a_comparison_day():
 
 def test_a_norm_day_without_the_lender_counts_as_zero_and_only_top_tiers_are_kept():
     traffic = hours((0, 5, [(2, 1, 10), (24, 9, 10)]), (7, 6, [(1, 6, 10)]), (14, 3, []), (21, 3, []))
-    table = norms.DayComparison(traffic, TODAY, EXAMPLE).by_hour(top_tiers=1).collect()
+    table = comparisons.DayComparison(traffic, TODAY, EXAMPLE).by_hour(top_tiers=1).collect()
     norm = {
         (row.scope, row.entity_id): (row.leads, row.sold)
         for row in table
@@ -68,19 +68,19 @@ def test_a_norm_day_without_the_lender_counts_as_zero_and_only_top_tiers_are_kep
 
 def test_a_mover_differs_from_its_usual_rate_by_more_than_chance():
     usual = [(back, 10, [(1, 4, 1), (2, 4, 1), (3, 4, 1)]) for back in (7, 14, 21)]
-    movers = norms.DayComparison(hours((0, 20, [(1, 14, 1), (2, 10, 1)]), *usual), TODAY, EXAMPLE).lender_movers()
+    movers = comparisons.DayComparison(hours((0, 20, [(1, 14, 1), (2, 10, 1)]), *usual), TODAY, EXAMPLE).lender_movers()
     assert rows(movers, "lender_id", "sold", "expected", "gap") == [(1, 14, 8, 6), (3, 0, 8, -8)]
 
 
 def test_a_pure_price_change_has_no_mix_effect():
     traffic = hours((0, 0, [(1, 50, 40), (2, 50, 10)]), (1, 0, [(1, 50, 30), (2, 50, 10)]))
-    effects = norms.DayComparison(traffic, TODAY, EXAMPLE).mix_and_price()
+    effects = comparisons.DayComparison(traffic, TODAY, EXAMPLE).mix_and_price()
     assert rows(effects, "lender_id", "mix_effect", "price_effect") == [(1, 0, 5), (2, 0, 0)]
 
 
 def test_mix_and_price_add_up_to_the_change_with_newcomers_leavers_and_the_rest():
     traffic = hours((0, 0, [(1, 3, 40), (2, 5, 12), (3, 2, 90)]), (1, 0, [(1, 6, 30), (2, 1, 10), (4, 3, 5)]))
-    effects = norms.DayComparison(traffic, TODAY, EXAMPLE).mix_and_price(k=2).collect()
+    effects = comparisons.DayComparison(traffic, TODAY, EXAMPLE).mix_and_price(k=2).collect()
     assert sorted((row.place, row.lenders) for row in effects) == [(1, 1), (2, 1), (3, 2)]
     assert sum(row.impact for row in effects) == pytest.approx(36 - 20.5)
 
@@ -91,14 +91,14 @@ def test_a_day_on_pace_is_projected_to_end_on_the_norm():
         "pings",
         [ping(day, hour, lead_id=str(lead)) for day, arrivals in times.items() for lead, hour in enumerate(arrivals)],
     )
-    traffic = norms.Hours(pings.hourly_leads(log), pings.hourly_sales(log), pings.day_marks(log))
-    pace = norms.DayComparison(traffic, TODAY, EXAMPLE).pace().where("measure = 'leads'")
+    traffic = comparisons.Hours(pings.hourly_leads(log), pings.hourly_sales(log), pings.day_marks(log))
+    pace = comparisons.DayComparison(traffic, TODAY, EXAMPLE).pace().where("measure = 'leads'")
     assert rows(pace, "local_hour", "so_far", "pace", "projected") == [(0, 0, None, None), (1, 1, 1, 4), (2, 4, 2, 7)]
 
 
 def test_an_uncollected_day_is_left_out_of_both_sides():
     traffic = hours((1, 5, []), (8, 40, []), (15, 10, []), (22, 10, []), (9, 99, []))
-    table = norms.PeriodComparison(traffic, EXAMPLE.last_days(2), EXAMPLE).by_day().where("scope = 'total'")
+    table = comparisons.PeriodComparison(traffic, EXAMPLE.last_days(2), EXAMPLE).by_day().where("scope = 'total'")
     assert rows(table, "business_date", "side", "leads") == [
         (ago(2), "day", 0),
         (ago(2), "norm", 0),
@@ -109,9 +109,9 @@ def test_an_uncollected_day_is_left_out_of_both_sides():
 
 def test_movers_can_be_found_over_a_period_too():
     traffic = hours((1, 10, [(1, 9, 1)]), *[(back, 10, [(1, 2, 1)]) for back in (8, 15, 22)])
-    assert only(norms.PeriodComparison(traffic, EXAMPLE.last_days(3), EXAMPLE).lender_movers()).gap == 7
+    assert only(comparisons.PeriodComparison(traffic, EXAMPLE.last_days(3), EXAMPLE).lender_movers()).gap == 7
 
 
 def test_a_period_has_at_most_ninety_days():
     with pytest.raises(ValueError):
-        norms.PeriodComparison(hours(), EXAMPLE.last_days(91), EXAMPLE)
+        comparisons.PeriodComparison(hours(), EXAMPLE.last_days(91), EXAMPLE)

@@ -5,43 +5,59 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from leadlens.plans import all_plans
+from leadlens.plans.collection import collect_ping_log, rebuild_store
 from leadlens.plans.statements import statement, statement_files
 from tests.support import assert_matches_sql, write_awkward_copy, write_sources
 
 PLANS = all_plans()
 STATED = [name for name in PLANS if name in statement_files()]
+FROM_STORE = """
+    pings_by_pair ping_day_totals ping_status_mix ping_reach ping_league pair_drilldown pair_rolling_lines
+    band_sold_rates expected_sold_rate quality_lift lender_demographics buyer_profile buyer_mix_shifts
+    affiliate_scorecard affiliate_league affiliate_funnel report_funnel_steps source_days affiliate_trends
+    paid_acquisition latest_daily_totals lender_daily lender_trends tier_totals tier_league tier_days lender_weeks
+    tier_events norm_days day_vs_norm intraday_pace lender_movers mix_price_breakdown period_vs_norm
+""".split()
+CASES = [(name, tables) for tables in ("ordinary", "awkward", "empty") for name in STATED]
+CASES += [(name, "store") for name in FROM_STORE]
 
 
 @pytest.fixture(scope="module")
 def folders(spark, data, small_data, tmp_path_factory):
+    store = str(tmp_path_factory.mktemp("store"))
+    collect_ping_log(spark, data, out_dir=store)
+    rebuild_store(spark, data, out_dir=store)
     return {
         "ordinary": data,
         "awkward": write_awkward_copy(small_data, tmp_path_factory.mktemp("awkward")),
         "empty": write_sources(tmp_path_factory.mktemp("empty")),
+        "store": store,
     }
 
 
 @pytest.fixture(scope="module")
 def results(spark, folders, request):
     """The selected plans, run a few at a time, since none of them fills the machine at this size."""
-    selected = [
-        item.callspec.params for item in request.session.items if item.originalname == "test_plan_agrees_with_its_sql"
-    ]
+    selected = [item for item in request.session.items if item.function is test_plan_agrees_with_its_sql]
 
     def run(name: str, tables: str):
         return PLANS[name](spark, folders[tables]).toArrow()
 
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    yield {item: pool.submit(run, **item.callspec.params) for item in selected}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["ordinary", "awkward", "empty"])
-@pytest.mark.parametrize("name", STATED)
-def test_plan_agrees_with_its_sql(results, folders, name, tables):
-    result = results[name, tables].result()
-    assert result.num_rows or tables != "ordinary"
-    assert_matches_sql(result, statement(name), folders[tables])
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_plan_agrees_with_its_sql(request, results, folders, name, tables):
+    result, sources = results[request.node].result(), "ordinary" if tables == "store" else tables
+    assert result.num_rows or sources != "ordinary"
+    assert_matches_sql(result, statement(name), folders[sources])
+
+
+def test_a_plan_that_needs_raw_rows_says_so_when_given_a_store(spark, folders):
+    with pytest.raises(ValueError, match="is a report store"):
+        PLANS["failed_filter_weeks"](spark, folders["store"])
 
 
 def test_the_plans_without_sql_are_those_with_tests_of_their_own():

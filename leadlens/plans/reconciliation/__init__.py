@@ -18,9 +18,8 @@ TIER_FIGURES, AFFILIATE_FIGURES = reconciliation.FEED_FIGURES["tiers"], reconcil
 
 
 def _all_totals(feeds: Feeds, purpose: str) -> DataFrame:
-    return stacked(
-        [feeds.tier_totals(*TIER_FIGURES, purpose=purpose), feeds.affiliate_totals(*AFFILIATE_FIGURES, purpose=purpose)]
-    )
+    layouts = [reports.TIER_REPORT.only(*TIER_FIGURES), reports.AFFILIATE_REPORT.only(*AFFILIATE_FIGURES)]
+    return stacked(feeds.stated_totals(layout, purpose) for layout in layouts)
 
 
 def verify_additivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from leadlens.jobs.store import FAILED, KINDS, OK, PARENT_KINDS, ReportStore
 from leadlens.operators import histograms, lookups
 from leadlens.operators import pings as ping_log
 from leadlens.operators.frames import side_by_side
-from leadlens.session import checkpointed, concurrently, describe_failure, distinct_days
+from leadlens.session import checkpointed, concurrently, distinct_days, log_failure
 from leadlens.settings import DateRange, Settings
 from leadlens.sources import reports
 from leadlens.sources.applicants import read_applicants
@@ -171,9 +171,10 @@ def catch_up(
         try:
             collect(store, sources, kind, settings.today, days)
         except Exception as error:
-            store.ledger.record(kind, days, (), describe_failure(error))
+            store.ledger.record(kind, days, (), log_failure(f"collecting {kind}", error))
 
-    for wave in ([kind for kind in kinds if not PARENT_KINDS[kind]], [kind for kind in kinds if PARENT_KINDS[kind]]):
+    splits = [kind for kind in kinds if PARENT_KINDS[kind]]
+    for wave in ([kind for kind in kinds if kind not in splits], splits):
         pending = store.ledger.missing(finished, wave).groupBy("kind").agg(F.collect_list("business_date")).collect()
         concurrently(store.spark, [partial(attempt, kind, days) for kind, days in pending])
 

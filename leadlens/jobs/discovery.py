@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leadlens.operators import profiling
 from leadlens.operators.frames import stacked
-from leadlens.session import concurrently, describe_failure, local_frame
+from leadlens.session import concurrently, local_frame, log_failure
 from leadlens.sources.catalog import DatabaseTables, SourceTables
 
 
@@ -24,7 +24,9 @@ def _gathered(
             rows = profile(name).select(F.lit(name).alias("table_name"), "*")
             return local_frame(source.spark, rows.collect(), rows.schema)
         except Exception as error:
-            return local_frame(source.spark, [(name, describe_failure(error))], "table_name string, note string")
+            return local_frame(
+                source.spark, [(name, log_failure(f"profiling {name}", error))], "table_name string, note string"
+            )
 
     gathered = stacked(
         [

@@ -40,6 +40,7 @@ class Pages:
         bands = checkpointed(quality.affiliate_bands(counts, rows, INCOME.name, period, settings.test_affiliates))
         trends, paid = affiliates.AffiliateTrends(rows, period, settings), affiliates.PaidAcquisition(rows, period)
         return {
+            "names": lambda: names,
             "funnel": lambda: affiliates.source_funnel(self._read("affiliate_totals"), period),
             "funnel_steps": lambda: affiliates.funnel_steps(rows, names, period, settings.test_affiliates),
             "scorecard": lambda: affiliates.scorecard(
@@ -59,6 +60,7 @@ class Pages:
         trends = lenders.LenderTrends(rows, *scope)
         pairs = PairTrends(self._read("pings_by_pair"), self._period, self._settings)
         return {
+            "names": lambda: self._read("tier_lookup"),
             "daily": lambda: lenders.lender_daily(rows, *scope),
             "tiers": lambda: lenders.tier_totals(rows, *scope),
             "demographics": lambda: buyers.lender_demographics(self._read("quality_by_tier"), *scope),
@@ -74,6 +76,7 @@ class Pages:
         )
         return {
             "profile": lambda: mix.profile(self._read("quality"), self._read("tier_rows")),
+            "bands": lambda: mix.bands(self._read("quality")),
             "shifts": mix.shifts,
             "lines": lambda: mix.lines(self._read("quality")),
         }

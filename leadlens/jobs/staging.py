@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.functions.times import instant, minutes_between
-from leadlens.session import concurrently, describe_failure, local_frame
+from leadlens.session import concurrently, local_frame, log_failure
 from leadlens.sources.guard import ColumnGuard
 from leadlens.sources.published import PublishedTable
 
@@ -115,8 +115,8 @@ class Staging:
         )
 
     def mark(self, target: str) -> int:
-        marks = self._marks.read(MARKS_SCHEMA).where(F.col("target") == target)
-        return marks.agg(F.coalesce(F.max("mark"), F.lit(FIRST_MARK))).first()[0]
+        highest = self._marks.read(MARKS_SCHEMA).where(F.col("target") == target).orderBy(F.desc("mark")).first()
+        return highest.mark if highest else FIRST_MARK
 
     def store_mark(self, target: str, mark: int, rows_loaded: int, now_utc: datetime) -> None:
         """Record how far a target has been loaded. A mark may repeat, but falling would reload rows."""
@@ -173,7 +173,7 @@ class Staging:
             try:
                 return ("ok", *self._copy(copy, read(copy.source).select(*copy.columns), now_utc), None)
             except Exception as error:
-                return ("failed", None, None, None, None, describe_failure(error))
+                return ("failed", None, None, None, None, log_failure(f"staging {copy.target}", error))
 
         chosen = [copy for copy in plan if only is None or copy.target in only]
         run_no = self._history.version() + 1

@@ -83,11 +83,11 @@ class Ledger:
         collected = set(days if collected is None else collected)
         self._add(kind, {day: (OK, None) if day in collected else (FAILED, reason) for day in days})
 
-    def invalidate(self, kind: str) -> None:
-        """Have every day of one kind collected again, for instance after its bands were changed."""
-        self._add(
-            kind, dict.fromkeys(distinct_days(self.read().where(F.col("kind") == kind)), (INVALIDATED, "on request"))
-        )
+    def invalidate(self, kind: str, days: Sequence[date] | None = None) -> None:
+        """Have a kind collected again: some days, to take in late rows, or all, say after changing its bands."""
+        if days is None:
+            days = distinct_days(self.read().where(F.col("kind") == kind))
+        self._add(kind, dict.fromkeys(days, (INVALIDATED, "on request")))
 
     def read(self) -> DataFrame:
         latest = [F.max_by(name, "entry_no").alias(name) for name in ("status", "detail")]
@@ -99,8 +99,7 @@ class Ledger:
         return (
             local_frame(self._entries.spark, wanted, "kind string, business_date date")
             .join(self.read().where(F.col("status") == OK), ["kind", "business_date"], "left_anti")
-            .coalesce(1)
-            .sortWithinPartitions(F.desc("business_date"), "kind")
+            .orderBy(F.desc("business_date"), "kind")
         )
 
 

@@ -21,7 +21,17 @@ from leadlens.settings import DateRange, Settings
 
 AFFILIATE = ("source", "affiliate_id")
 MIN_SCORED_LEADS = 100
-FUNNEL_STEPS = tuple("received accepted_tc bs_extracted submitted sold decline redirect duplicate funded".split())
+FUNNEL_STEPS = (
+    "received",
+    "accepted_tc",
+    "bs_extracted",
+    "submitted",
+    "sold",
+    "decline",
+    "redirect",
+    "duplicate",
+    "funded",
+)
 # The journey stage under which the dashboard draws each report column. Sales borrow the offer's place.
 STEP_STAGES = {
     "received": "received",
@@ -79,7 +89,7 @@ def scorecard(
         .join(expected_rates.select(*AFFILIATE, "expected_rate"), list(AFFILIATE), "left")
         .join(affiliates.select("affiliate_id", "name"), "affiliate_id", "left")
         .select(
-            *"place source report_name affiliate_id".split(),
+            "place", "source", "report_name", "affiliate_id",
             F.coalesce(non_empty("name"), "report_name").alias("affiliate_name"),
             "leads",
             "sold",
@@ -133,7 +143,7 @@ def funnel_steps(
         .withColumn("report_name", F.max("report_name").over(Window.partitionBy("affiliate_id")))
         .join(affiliates.select("affiliate_id", "name"), "affiliate_id", "left")
         .select(
-            *"source business_date affiliate_id".split(),
+            "source", "business_date", "affiliate_id",
             steps,
             F.coalesce(non_empty("name"), "report_name").alias("affiliate_name"),
         )
@@ -190,10 +200,10 @@ class AffiliateTrends:
         tested = series.with_change(sums, self._thresholds).withColumns(
             {"flag": series.has_dropped(F.col("is_amount"), self._thresholds), "applies": self._applies}
         )
-        findings = "current_rate baseline_rate rel_change enough flag".split()
+        findings = ["current_rate", "baseline_rate", "rel_change", "enough", "flag"]
         return tested.select(
             *AFFILIATE,
-            *"measure applies leads".split(),
+            "measure", "applies", "leads",
             *[F.when(F.col("applies"), F.col(name)).alias(name) for name in findings],
             (F.col("received") >= self._thresholds.min_drawable).alias("drawable"),
         )
@@ -256,7 +266,7 @@ class PaidAcquisition:
         }
         change = ratio(F.col("current_value") - F.col("baseline_value"), F.abs("baseline_value"))
         return sums.select("window.days", as_rows(*amounts, returns)).select(
-            *"measure window_value current_value baseline_value".split(),
+            "measure", "window_value", "current_value", "baseline_value",
             change.alias("rel_change"),
             F.coalesce(change <= -self._thresholds.min_amount_change, F.lit(False)).alias("flag"),
             F.col("days").cast("int"),

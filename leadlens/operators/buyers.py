@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlens.functions.bands import AGE, NUMERIC_METRICS, SPLIT_METRICS
+from leadlens.functions.bands import AGE, NUMERIC_METRICS, SPLIT_METRICS, UNKNOWN
 from leadlens.functions.labels import REACHED, STATUS_LABELS
 from leadlens.functions.numbers import MONEY, or_zero, percent, ratio, total, totals
 from leadlens.operators import series
@@ -20,18 +20,17 @@ from leadlens.settings import DateRange
 BUYER = ("scope", "buyer_id")
 BAND = ("metric", "band")
 MIN_PURCHASES = 20
+MIN_SHOWN_POOL_SHARE, MIN_SHOWN_LENDER_SHARE = 0.005, 0.01
 
 
 def _as_buyers(rows: DataFrame, tiers: DataFrame, excluded_lenders: Iterable[int]) -> DataFrame:
     """Each tier's rows twice: once as the tier's own, and once as its lender's."""
-    buyers = as_rows(
-        {"scope": "tier", "buyer_id": F.col("tier_id")}, {"scope": "lender", "buyer_id": F.col("lender_id")}
-    )
+    buyers = as_rows(*[{"scope": scope, "buyer_id": F.col(f"{scope}_id")} for scope in ("tier", "lender")])
     return with_owner(rows, tiers, excluded_lenders).select("*", buyers)
 
 
 def _is_profiled() -> Column:
-    """Nobody can lend to a minor, so that band would only distort the shares."""
+    """Applicants recorded as under 18 are test data, and would only distort the shares."""
     minor = (F.col("metric") == AGE.name) & (F.col("band") == AGE.labels[0])
     return F.col("metric").isin([metric.name for metric in SPLIT_METRICS]) & ~minor
 
@@ -97,9 +96,13 @@ class BuyerMix:
             .agg(total("numerator").alias("n"), *series.week_sums("numerator"))
             .repartition(*BUYER)
             .withColumns(
-                {f"{side}_denominator": F.sum(f"{side}_numerator").over(metric) for side in ("recent", "earlier")}
+                {
+                    "recent_denominator": F.sum("recent_numerator").over(metric),
+                    "earlier_denominator": F.sum("earlier_numerator").over(metric),
+                    "metric_total": F.sum("n").over(metric),
+                }
             )
-            .withColumn("metric_total", F.col("recent_denominator") + F.col("earlier_denominator"))
+            .withColumn("share", ratio("n", "metric_total"))
             .withColumn("bought", F.max("metric_total").over(Window.partitionBy(*BUYER)))
             .where(F.col("bought") >= MIN_PURCHASES)
         )
@@ -108,33 +111,44 @@ class BuyerMix:
         profiled = pool_counts.where(self._period.contains() & _is_profiled())
         return profiled.groupBy(*BAND, *keys).agg(total("n").alias("pool"))
 
+    def _pool_shares(self, pool_counts: DataFrame) -> DataFrame:
+        whole = F.sum("pool").over(Window.partitionBy("metric"))
+        return self._pool(pool_counts, "band_order").withColumn("pool_share", ratio("pool", whole))
+
+    def bands(self, pool_counts: DataFrame) -> DataFrame:
+        """The pool's bands in drawing order. A sliver of the pool is `shown` only if some lender leans on it."""
+        leaned_on = self._purchases().where(F.col("scope") == "lender").groupBy(*BAND).agg(F.max("share").alias("most"))
+        in_order = Window.partitionBy("metric").orderBy(F.col("band") == UNKNOWN, "band_order", "band")
+        shown = (F.col("pool_share") >= MIN_SHOWN_POOL_SHARE) | (or_zero("most") >= MIN_SHOWN_LENDER_SHARE)
+        return (
+            self._pool_shares(pool_counts)
+            .join(leaned_on, list(BAND), "left")
+            .select(*BAND, F.row_number().over(in_order).alias("place"), "pool", "pool_share", shown.alias("shown"))
+        )
+
     def profile(self, pool_counts: DataFrame, tier_rows: DataFrame) -> DataFrame:
         """Each band's share of a buyer's purchases against its share of all applicants.
 
         `buy_index` is 100 for a buyer that takes a band in proportion, and `take` is the part of
         the band that it bought.
         """
-        purchases = checkpointed(self._purchases().withColumn("share", ratio("n", "metric_total")))
-        pool = self._pool(pool_counts).withColumn(
-            "pool_share", ratio("pool", F.sum("pool").over(Window.partitionBy("metric")))
-        )
+        purchases = checkpointed(self._purchases())
         paid = (
             _as_buyers(tier_rows.where(self._period.contains()), self._tiers, self._excluded)
             .groupBy(*BUYER)
             .agg(*totals(["accepted"], ["revenue"]))
         )
         buyers = purchases.select(*BUYER, "bought").distinct()
-        on_offer = buyers.select(*BUYER, F.explode(F.lit([metric.name for metric in SPLIT_METRICS])).alias("metric"))
+        metrics = F.explode(F.lit([metric.name for metric in SPLIT_METRICS])).alias("metric")
+        on_offer = buyers.select(*BUYER, metrics).join(self._pool_shares(pool_counts), "metric")
         return (
-            side_by_side(
-                [purchases.select(*BUYER, *BAND, "n", "share"), on_offer.join(pool, "metric")], [*BUYER, *BAND]
-            )
+            side_by_side([purchases.select(*BUYER, *BAND, "n", "share"), on_offer], [*BUYER, *BAND])
             .fillna(0, ["n", "share", "pool_share"])
             .join(buyers.join(paid, list(BUYER), "left"), list(BUYER))
             .select(
                 *BUYER,
                 *BAND,
-                *"n share pool_share".split(),
+                "n", "share", "pool_share",
                 percent("share", "pool_share").alias("buy_index"),
                 ratio("n", "pool").alias("take"),
                 "bought",
@@ -150,7 +164,7 @@ class BuyerMix:
             *BAND,
             F.col("current_rate").alias("current_share"),
             F.col("baseline_rate").alias("baseline_share"),
-            *"rel_change enough z_score shift".split(),
+            "rel_change", "enough", "z_score", "shift",
         )
 
     def lines(self, pool_counts: DataFrame) -> DataFrame:

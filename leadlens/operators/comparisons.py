@@ -183,7 +183,7 @@ class _Comparison:
             )
             .withColumn("impact", F.col("mix_effect") + F.col("price_effect"))
         )
-        summed = "share_day share_norm mix_effect price_effect impact".split()
+        summed = ["share_day", "share_norm", "mix_effect", "price_effect", "impact"]
         return top_with_rest(effects, "lender_id", k, F.abs("impact"), summed).select(
             "place", "lender_id", F.col("members").alias("lenders"), *effects.columns[1:]
         )

@@ -60,9 +60,9 @@ def application_funnel(events: DataFrame, zone: str) -> DataFrame:
     )
     reached = {name: F.getbit("seen", F.lit(STAGE_CODES[stage])) == 1 for name, stage in MILESTONES.items()}
     return journeys.select(
-        *"application_id affiliate_id stage_events".split(),
+        "application_id", "affiliate_id", "stage_events",
         F.bit_count("seen").cast("bigint").alias("distinct_stages"),
-        *"deepest_order first_utc last_utc".split(),
+        "deepest_order", "first_utc", "last_utc",
         (epoch_seconds("last_utc") - epoch_seconds("first_utc")).alias("journey_seconds"),
         date_key(local_date("first_utc", zone)).alias("date_key"),
         *[flag.alias(name) for name, flag in reached.items()],
@@ -116,7 +116,7 @@ def daily_performance(applications: DataFrame, accepts: DataFrame, dim_affiliate
             date_key("day").alias("date_key"),
             "affiliate_id",
             financial_label("day").alias("financial_label"),
-            *"affiliate_name is_internal applications distinct_leads applications_sold accept_events".split(),
+            "affiliate_name", "is_internal", "applications", "distinct_leads", "applications_sold", "accept_events",
             percent("applications_sold", "applications").alias("sold_rate_pct"),
             "avg_loan",
             "avg_income",
@@ -165,7 +165,7 @@ def funnel_totals(stage_counts: DataFrame, period: DateRange) -> DataFrame:
         .agg(F.when(overall, "all").otherwise("affiliate").alias("scope"), *totals(["applications"]))
         .where(F.col("applications") > 0)
         .select(
-            *"scope affiliate_id stage_code".split(),
+            "scope", "affiliate_id", "stage_code",
             stage_attribute("funnel_order").alias("funnel_order"),
             "applications",
             percent("applications", received.over(Window.partitionBy("affiliate_id", "scope")))
@@ -196,7 +196,7 @@ def affiliate_summary(
         .select(
             "affiliate_id",
             name.alias("affiliate_name"),
-            *"applications sold offers declines".split(),
+            "applications", "sold", "offers", "declines",
             percent("sold", "applications").alias("sold_rate_pct"),
             "avg_loan",
         )

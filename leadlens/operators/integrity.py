@@ -15,10 +15,11 @@ from leadlens.functions.numbers import total
 from leadlens.functions.times import date_key, instant, local_date, minutes_between
 from leadlens.operators.frames import as_rows, not_among, stacked
 from leadlens.operators.model import CALENDAR
-from leadlens.session import concurrently, describe_failure, local_frame
+from leadlens.session import concurrently, local_frame, log_failure
 from leadlens.sources.guard import BLOCKED, ColumnGuard
 
 MAX_LOAD_AGE_MINUTES = 1440
+VERDICTS_SCHEMA = "check_no int, check_name string, found bigint, base bigint, verdict string, note string"
 
 
 def _key_counts(child: DataFrame, key: str) -> DataFrame:
@@ -81,6 +82,8 @@ CHECKS = {
 
 
 def _figures(row: DataFrame, *checks: tuple[Column | str, Column | str | None]) -> DataFrame:
+    """One row of `found` and `base` for each check, in the order given, from a one-row aggregate."""
+
     def number(value: Column | str | None) -> Column:
         return (F.col(value) if isinstance(value, str) else F.lit(value)).cast("bigint")
 
@@ -132,15 +135,12 @@ def validate_model(
     """
 
     def orphan_rows(child: str, parent: str, key: str, count_nulls: bool = True) -> DataFrame:
-        return _figures(
-            orphans(model[child], model[parent], key, count_nulls).agg(total("orphan_rows").alias("n")), ("n", None)
-        )
+        found = orphans(model[child], model[parent], key, count_nulls)
+        return _figures(found.agg(total("orphan_rows").alias("n")), ("n", None))
 
     def blocked_columns() -> DataFrame:
-        blocked = [
-            name for table in staged.values() for name in table.columns if ColumnGuard().classify(name) == BLOCKED
-        ]
-        return local_frame(spark, [(len(blocked), None)], "found bigint, base bigint")
+        classes = [ColumnGuard().classify(name) for table in staged.values() for name in table.columns]
+        return local_frame(spark, [(classes.count(BLOCKED), None)], "found bigint, base bigint")
 
     def load_age() -> DataFrame:
         latest = staged["stage_events"].agg(F.max("loaded_utc").alias("latest"))
@@ -160,18 +160,14 @@ def validate_model(
         try:
             measured, note = passes[numbers]().collect(), None
         except Exception as error:
-            measured, note = [(None, None)] * len(numbers), describe_failure(error)
+            measured, note = [(None, None)] * len(numbers), log_failure(f"checks {numbers}", error)
         return [
             (number, CHECKS[number].name, found, base, _verdict(number, found, base), note)
             for number, (found, base) in zip(numbers, measured, strict=True)
         ]
 
-    rows = sorted(
-        row for group in concurrently(spark, [partial(verdicts, numbers) for numbers in passes]) for row in group
-    )
-    return local_frame(
-        spark, rows, "check_no int, check_name string, found bigint, base bigint, verdict string, note string"
-    )
+    groups = concurrently(spark, [partial(verdicts, numbers) for numbers in passes])
+    return local_frame(spark, sorted(row for group in groups for row in group), VERDICTS_SCHEMA)
 
 
 def _verdict(number: int, found: int | None, base: int | None) -> str:

@@ -88,7 +88,7 @@ class LenderTrends:
             )
         )
         return series.with_change(sums, self._thresholds).select(
-            *"lender_id measure current_rate baseline_rate rel_change enough z_score".split(),
+            "lender_id", "measure", "current_rate", "baseline_rate", "rel_change", "enough", "z_score",
             series.has_dropped(thresholds=self._thresholds).alias("flag"),
             "drawable",
             "revenue",
@@ -129,7 +129,13 @@ def tier_league(tier_rows: DataFrame, period: DateRange, k: int = 40) -> DataFra
         .where(F.col("sent") > 0)
     )
     return top(summed, k, [F.desc("profit"), *ascending("tier_id", "tier_name")]).select(
-        *"place tier_id tier_name sent accepted".split(), percent("accepted", "sent").alias("conversion_pct"), *EARNINGS
+        "place",
+        "tier_id",
+        "tier_name",
+        "sent",
+        "accepted",
+        percent("accepted", "sent").alias("conversion_pct"),
+        *EARNINGS,
     )
 
 

@@ -26,7 +26,7 @@ def _is_set(flag: str) -> Column:
 def affiliate_lookup(affiliates: DataFrame) -> DataFrame:
     """What is needed to name an affiliate, and none of its credentials."""
     return affiliates.select(
-        *"affiliate_id name display_name group_name commission_type commission_value".split(),
+        "affiliate_id", "name", "display_name", "group_name", "commission_type", "commission_value",
         _is_set("is_internal").alias("is_internal"),
         (_is_set("is_active") & ~_is_set("is_deleted")).alias("is_active"),
     )
@@ -37,7 +37,7 @@ def tier_lookup(lender_tiers: DataFrame) -> DataFrame:
     return lender_tiers.select(
         "tier_id",
         F.coalesce(non_empty("name"), "display_name").alias("name"),
-        *"lender_id lender_name code".split(),
+        "lender_id", "lender_name", "code",
         or_zero("price").alias("price"),
         _is_set("is_active").alias("is_active"),
     )

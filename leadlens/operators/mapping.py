@@ -102,7 +102,7 @@ def resolve_tiers(tiers: DataFrame, mapping: DataFrame) -> DataFrame:
         "tier_id",
         "lender_id",
         F.coalesce("brand", non_blank("lender_name"), non_empty("name")).alias("brand"),
-        *"company lender_type notes".split(),
+        "company", "lender_type", "notes",
         F.col("updated_utc").isNotNull().alias("is_mapped"),
     )
 

@@ -83,8 +83,8 @@ def dim_affiliate(affiliates: DataFrame, groups: DataFrame | None = None) -> Dat
     named = affiliates.select(
         "affiliate_id",
         F.col("name").alias("affiliate_name"),
-        *"display_name group_id group_name commission_type commission_value".split(),
-        *"is_internal is_active is_deleted created_utc modified_utc".split(),
+        "display_name", "group_id", "group_name", "commission_type", "commission_value",
+        "is_internal", "is_active", "is_deleted", "created_utc", "modified_utc",
     )
     return named if groups is None else named.drop("group_name").join(groups, "group_id", "left")
 
@@ -109,15 +109,15 @@ def dim_lead(leads: DataFrame, zone: str) -> DataFrame:
 
 def fact_accept(accepts: DataFrame, zone: str) -> DataFrame:
     """Recorded sales. An application can have several."""
-    columns = "accept_id application_id lead_id affiliate_id tier_id created_utc".split()
+    columns = ["accept_id", "application_id", "lead_id", "affiliate_id", "tier_id", "created_utc"]
     return with_business_time(accepts.select(columns), zone)
 
 
 def fact_application(applications: DataFrame, zone: str) -> DataFrame:
     """Every application, without personal columns and with its loan as a multiple of monthly income."""
     spine = applications.select(
-        *"application_id lead_id affiliate_id state_code post_code employment_status".split(),
-        *"loan_purpose monthly_income loan_amount created_utc".split(),
+        "application_id", "lead_id", "affiliate_id", "state_code", "post_code", "employment_status",
+        "loan_purpose", "monthly_income", "loan_amount", "created_utc",
     )
     loan_to_income = F.try_divide("loan_amount", "monthly_income").try_cast("decimal(18,4)")
     return with_business_time(spine, zone).withColumn("loan_to_income", loan_to_income)
@@ -126,9 +126,9 @@ def fact_application(applications: DataFrame, zone: str) -> DataFrame:
 def fact_stage(stage_events: DataFrame, zone: str) -> DataFrame:
     """Each stage event once, labelled and dated. An unknown stage keeps its row, with null labels."""
     return with_business_time(first_copies(stage_events), zone).select(
-        *"event_id application_id affiliate_id stage_code".split(),
+        "event_id", "application_id", "affiliate_id", "stage_code",
         stage_attribute("label").alias("stage_label"),
         stage_attribute("funnel_order").alias("funnel_order"),
         stage_attribute("in_funnel").alias("in_funnel"),
-        *"created_utc created_local date_key loaded_utc".split(),
+        "created_utc", "created_local", "date_key", "loaded_utc",
     )

@@ -12,14 +12,20 @@ from leadlens.functions.text import id_from_name
 from leadlens.operators.affiliates import on_source_calendar
 from leadlens.operators.frames import newest, not_among, stacked, top
 from leadlens.settings import DateRange
+from leadlens.sources import reports
 
 COUNTS = ("received", "sold")
 AMOUNTS = ("revenue", "bs_cost", "adword_spent", "profit")
 SOURCE_DAY = ("business_date", "source")
 
 
-def shard_readings(items: DataFrame, test_affiliates: Iterable[int] = ()) -> DataFrame:
-    """One row per live fetch, summing its items without test traffic."""
+def shard_readings(fetches: DataFrame, test_affiliates: Iterable[int] = ()) -> DataFrame:
+    """Each shard's newest live reading of a day, summing its items without test traffic.
+
+    A reading that has no such items is still a reading, of zeros.
+    """
+    layout = reports.AFFILIATE_REPORT.only(*COUNTS, *AMOUNTS)
+    items = reports.report_items(reports.standing_reports(fetches, layout, "live"), layout, keep_empty=True)
     real = not_among(id_from_name("affiliate_name"), test_affiliates)
     return (
         items.withColumns({"source": F.col("feed"), "real": real})
@@ -31,13 +37,15 @@ def shard_readings(items: DataFrame, test_affiliates: Iterable[int] = ()) -> Dat
     )
 
 
+def newest_readings(readings: DataFrame) -> DataFrame:
+    """Of several batches' `shard_readings`, those that still stand."""
+    return newest(readings, [*SOURCE_DAY, "shard_id"], ["fetched_utc", "fetch_id"])
+
+
 def live_money(readings: DataFrame) -> DataFrame:
-    """Each day so far: the newest of every shard's `shard_readings`, added up."""
-    return (
-        newest(readings, [*SOURCE_DAY, "shard_id"], ["fetched_utc", "fetch_id"])
-        .groupBy(*SOURCE_DAY)
-        .agg(*totals(COUNTS, AMOUNTS), F.max("fetched_utc").alias("collected_utc"), F.count("*").alias("shards"))
-    )
+    """Each day so far, added up over its `shard_readings`."""
+    about = [F.max("fetched_utc").alias("collected_utc"), F.count("*").alias("shards")]
+    return readings.groupBy(*SOURCE_DAY).agg(*totals(COUNTS, AMOUNTS), *about)
 
 
 def daily_money(affiliate_rows: DataFrame, live: DataFrame | None, test_affiliates: Iterable[int] = ()) -> DataFrame:

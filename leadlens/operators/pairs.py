@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.numbers import money_total, ratio, total
@@ -13,6 +13,7 @@ from leadlens.session import checkpointed
 from leadlens.settings import DateRange, Settings
 
 PAIR = ("affiliate_id", "lender_id")
+MIN_DRAWABLE_SALES = 10
 
 
 def pair_daily(pair_counts: DataFrame, period: DateRange, settings: Settings) -> DataFrame:
@@ -42,7 +43,10 @@ class PairTrends:
         self._axis = series.observed_dates(self._daily)
 
     def drilldown(self) -> DataFrame:
-        """Each pair's totals, its share of either side's sales, and a flag when acceptance fell."""
+        """Each pair's totals, its share of either side's sales, and a flag when acceptance fell.
+
+        The two `*_drawable` columns say whether the pair has enough volume for its `lines` to mean anything.
+        """
         in_period = self._period.contains()
         sums = (
             series.with_recent(self._daily, self._axis)
@@ -55,13 +59,19 @@ class PairTrends:
             )
             .where(F.col("offered") > 0)
         )
+
+        def over_trend(name: str) -> Column:
+            return F.col(f"recent_{name}") + F.col(f"earlier_{name}")
+
         return series.with_change(sums, self._thresholds).select(
             *PAIR,
-            *"offered passed sold sold_value".split(),
+            "offered", "passed", "sold", "sold_value",
             ratio("sold", F.sum("sold").over(Window.partitionBy("affiliate_id"))).alias("share_of_affiliate"),
             ratio("sold", F.sum("sold").over(Window.partitionBy("lender_id"))).alias("share_of_lender"),
-            *"current_rate baseline_rate rel_change enough z_score".split(),
+            "current_rate", "baseline_rate", "rel_change", "enough", "z_score",
             series.has_dropped(thresholds=self._thresholds).alias("flag"),
+            (over_trend("denominator") >= self._thresholds.min_drawable).alias("acceptance_drawable"),
+            (over_trend("numerator") >= MIN_DRAWABLE_SALES).alias("purchases_drawable"),
         )
 
     def lines(self) -> DataFrame:

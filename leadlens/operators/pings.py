@@ -179,7 +179,7 @@ def status_mix(tier_counts: DataFrame, period: DateRange, excluded_lenders: Iter
             "status_code",
             status_label().alias("status_label"),
             is_reached().alias("is_reached"),
-            *"pings lenders cost".split(),
+            "pings", "lenders", "cost",
             ratio("pings", F.sum("pings").over(Window.partitionBy())).alias("share"),
         )
     )
@@ -216,11 +216,11 @@ def league(
         top(summed, k, [F.desc("reached"), *ascending("lender_id", "tier_id")])
         .join(tiers.select("tier_id", "name", "lender_name"), "tier_id", "left")
         .select(
-            *"place lender_id tier_id".split(),
+            "place", "lender_id", "tier_id",
             F.coalesce(non_empty("name"), numbered("tier", "tier_id")).alias("tier_name"),
             F.coalesce(non_empty("lender_name"), numbered("lender", "lender_id")).alias("lender_name"),
             non_empty("name").isNotNull().alias("resolved"),
-            *"pings reached sold declined sold_value".split(),
+            "pings", "reached", "sold", "declined", "sold_value",
             ratio("sold", "reached").alias("acceptance"),
         )
     )

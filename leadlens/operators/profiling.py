@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +32,10 @@ def _value(field: StructField) -> Column:
     return F.col(f"`{field.name}`")
 
 
+def _value_if(field: StructField, kind: type) -> Column:
+    return _value(field) if isinstance(field.dataType, kind) else F.lit(None)
+
+
 def filled_rows(table: DataFrame) -> DataFrame:
     """Each column's non-null values beside the table's rows, in one pass."""
     counts = [
@@ -38,9 +43,8 @@ def filled_rows(table: DataFrame) -> DataFrame:
         for field in table.schema
     ]
     as_array = F.array(*counts).cast("array<struct<column_name: string, filled_rows: bigint>>")
-    return (
-        table.agg(as_array.alias("columns"), F.count("*").alias("table_rows")).select(F.inline("columns"), "table_rows")
-    )
+    measured = table.agg(as_array.alias("columns"), F.count("*").alias("table_rows"))
+    return measured.select(F.inline("columns"), "table_rows")
 
 
 def table_size(table: DataFrame) -> DataFrame:
@@ -61,8 +65,7 @@ def column_profile(table: DataFrame, stored_bytes: int | None = None) -> DataFra
             F.lit(ordinal).alias("ordinal"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
             F.count(_value(field)).alias("filled"),
-            (F.max(F.length(_value(field))) if isinstance(field.dataType, StringType) else F.lit(None).cast("int"))
-            .alias("max_length"),
+            F.max(F.length(_value_if(field, StringType).cast("string"))).alias("max_length"),
         )
         for ordinal, field in enumerate(table.schema, start=1)
     ]
@@ -70,14 +73,12 @@ def column_profile(table: DataFrame, stored_bytes: int | None = None) -> DataFra
     is_code = F.col("column_name").isin([field.name for field in codes])
     # A pass of its own, so that the rows are multiplied for the few code columns only.
     distinct = [part for field in codes for part in (F.lit(field.name), F.count_distinct(_value(field)))]
-    values = (
-        F.try_element_at(table.agg(F.create_map(*distinct)).scalar(), F.col("column_name")) if codes else F.lit(None)
-    )
+    values = table.agg(F.create_map(*distinct)).scalar()[F.col("column_name")] if codes else F.lit(None)
     return (
         table.agg(F.array(*measured).alias("columns"), F.count("*").alias("table_rows"))
         .select(F.inline("columns"), "table_rows")
         .select(
-            *"column_name ordinal data_type table_rows".split(),
+            "column_name", "ordinal", "data_type", "table_rows",
             F.lit(stored_bytes).cast("bigint").alias("table_bytes"),
             F.col("table_rows").between(1, MAX_LOOKUP_ROWS).alias("is_lookup"),
             (F.col("table_rows") - F.col("filled")).alias("null_rows"),
@@ -142,34 +143,19 @@ def key_candidates(tables: Mapping[str, DataFrame], parents: Mapping[str, str])
     """
     spark = next(iter(tables.values())).sparkSession
     ids = [(name, field) for name, table in tables.items() for field in table.schema if field.name.endswith("_id")]
-    described = [
-        (
-            number,
-            name,
-            field.name,
-            parents.get(field.name) == name,
-            None if parents.get(field.name) == name else parents.get(field.name),
-        )
-        for number, (name, field) in enumerate(ids)
-    ]
-    columns = local_frame(
-        spark, described, "column_no int, table_name string, column_name string, is_parent boolean, parent_table string"
+    described = [(number, name, field.name, parents.get(field.name)) for number, (name, field) in enumerate(ids)]
+    columns = (
+        local_frame(spark, described, "column_no int, table_name string, column_name string, home string")
+        .withColumn("is_parent", F.col("home") == F.col("table_name"))
+        .withColumn("parent_table", F.nullif("home", "table_name"))
     )
 
-    def cell(number: int, field: StructField) -> dict:
-        numeric = isinstance(field.dataType, IntegralType)
-        return {
-            "column_no": number,
-            "number": (_value(field) if numeric else F.lit(None)).cast("bigint"),
-            "text": (F.lit(None) if numeric else _value(field)).cast("string"),
-        }
-
-    cells = stacked(
-        tables[table].select(
-            as_rows(*[cell(number, field) for number, (name, field) in enumerate(ids) if name == table])
-        )
-        for table in dict(ids)
-    )
+    id_values = defaultdict(list)
+    for number, (name, field) in enumerate(ids):
+        as_number = _value_if(field, IntegralType).cast("bigint")
+        as_text = F.when(as_number.isNull(), _value(field).cast("string"))
+        id_values[name].append({"column_no": number, "number": as_number, "text": as_text})
+    cells = stacked(tables[name].select(as_rows(*values)) for name, values in id_values.items())
     filled = F.col("number").isNotNull() | F.col("text").isNotNull()
     found = filled & F.col("in_parent")
     measured = (

@@ -98,7 +98,7 @@ def quality_lift(pool_counts: DataFrame, period: DateRange, results: int = 4) ->
     }
     shown = F.col("leads") >= MIN_SHOWN_LEADS
     return cells.select(
-        *"metric band result".split(),
+        "metric", "band", "result",
         (~shown).alias("suppressed"),
         *[F.when(shown, figure).alias(name) for name, figure in figures.items()],
     )

@@ -200,7 +200,7 @@ def collection_health(attempts: DataFrame, shards: DataFrame, kinds: Sequence[st
         .withColumn("kind", F.explode(F.lit(list(kinds))))
         .join(seen, ["shard_id", "kind"], "left")
         .select(
-            *"shard_id kind latest_ok".split(),
+            "shard_id", "kind", "latest_ok",
             (period.days - F.size(missing)).alias("ok_days"),
             F.size(missing).alias("missing_days"),
             F.array_max(missing).alias("newest_missing"),

@@ -25,13 +25,13 @@ def _step_down(nodes: DataFrame) -> DataFrame:
     return (
         nodes.selectExpr("*", f"explode_outer({below}) AS (step, child)")
         .selectExpr(
-            *"origin ambiguous_id elements json child".split(),
+            "origin", "ambiguous_id", "elements", "json", "child",
             "if(child IS NULL, path, concat(path, if(elements IS NULL, '.', ''), step)) AS path",
             "try_cast(child AS map<string, variant>) AS members",
             "try_cast(child AS array<variant>) AS items",
         )
         .selectExpr(
-            *"origin ambiguous_id path members items".split(),
+            "origin", "ambiguous_id", "path", "members", "items",
             "if(child IS NULL, elements, array_size(items)) AS elements",
             """CASE WHEN child IS NULL THEN json
                     WHEN items IS NULL AND coalesce(size(members) <= 0, true) THEN to_json(child) END AS json""",

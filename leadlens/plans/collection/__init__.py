@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadlens.functions.labels import SOURCES
 from leadlens.functions.numbers import or_zero
 from leadlens.jobs import collection
-from leadlens.jobs.store import ReportStore
+from leadlens.jobs.store import KINDS, ReportStore
 from leadlens.operators.frames import stacked
 from leadlens.plans.feeds import Feeds
 from leadlens.session import concurrently, distinct_days, new_folder
@@ -23,14 +23,23 @@ def _store(spark: SparkSession, out_dir: str | None) -> ReportStore:
 
 
 def rebuild_store(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, days: int = 90
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE,
+    out_dir: str | None = None,
+    days: int = 90,
+    redo_days: int = 0,
 ) -> DataFrame:
     """Fill a store with all nine kinds of data, and give each kind's ok days, failed days and rows.
 
     The lookups go first, in a run of their own, so that names are there early. The full run then
-    starts from the stored ledger, as it would after any stop, and skips them.
+    starts from the stored ledger, as it would after any stop, and skips them. `redo_days` reopens
+    that many of the newest days, for feeds that deliver rows late.
     """
     feeds, period, first = Feeds(spark, data_dir), settings.last_days(days), _store(spark, out_dir)
+    if redo_days:
+        for kind in KINDS:
+            first.ledger.invalidate(kind, settings.last_days(redo_days).dates())
     collection.catch_up(first, feeds, period, settings, kinds=["lender_lookup", "affiliate_lookup"])
     store = ReportStore(spark, first.folder)
     collection.catch_up(store, feeds, period, settings)
@@ -64,7 +73,7 @@ def collect_affiliate_reports(spark: SparkSession, data_dir: str, out_dir: str |
         [partial(collection.collect_affiliate_report, store, feeds.fetches(), source, days) for source in SOURCES],
     )
     store.fill_affiliate_ids()
-    return store["affiliate_rows"]
+    return store["affiliate_rows"].drop("volume_comparison_pct")
 
 
 def rejected_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,5 +125,5 @@ def refresh_lookups(spark: SparkSession, data_dir: str, out_dir: str | None = No
         listed("tier", "lender_name").withColumn("lender_id", or_zero("lender_id")),
     ]
     return stacked(both).select(
-        "lookup entity_id entity_name parent_name lender_id price is_internal is_active".split()
+        ["lookup", "entity_id", "entity_name", "parent_name", "lender_id", "price", "is_internal", "is_active"]
     )

@@ -13,7 +13,6 @@ from leadlens.operators.lookups import ALL_TRAFFIC
 from leadlens.plans.feeds import open_feeds
 from leadlens.session import checkpointed
 from leadlens.settings import EXAMPLE, DateRange, Settings
-from leadlens.sources import reports
 
 
 def norm_days(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -82,10 +81,9 @@ def period_vs_norm(
 
 def daily_money(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Each day's money per traffic source, from the finished report or else the newest live reading."""
-    feeds, measures = open_feeds(spark, data_dir), (*money.COUNTS, *money.AMOUNTS)
-    items = reports.live_items(feeds.fetches(), reports.AFFILIATE_REPORT.only(*measures))
-    live = money.live_money(money.shard_readings(items, settings.test_affiliates))
-    return money.daily_money(feeds.affiliate_rows(*measures), live, settings.test_affiliates)
+    feeds = open_feeds(spark, data_dir)
+    live = money.live_money(money.shard_readings(feeds.fetches(), settings.test_affiliates))
+    return money.daily_money(feeds.affiliate_rows(*money.COUNTS, *money.AMOUNTS), live, settings.test_affiliates)
 
 
 def money_vs_norm(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:

@@ -62,7 +62,8 @@ def ping_league(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
 
 def pair_drilldown(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """Which lenders buy each affiliate's leads, with shares both ways and a flag when acceptance fell."""
-    return pairs.PairTrends(pings_by_pair(spark, data_dir), settings.last_days(days), settings).drilldown()
+    trends = pairs.PairTrends(pings_by_pair(spark, data_dir), settings.last_days(days), settings)
+    return trends.drilldown().drop("acceptance_drawable", "purchases_drawable")
 
 
 def pair_rolling_lines(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:

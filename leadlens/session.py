@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
+log = logging.getLogger("leadlens")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
@@ -91,7 +93,11 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     return [job.result() for job in running]
 
 
-def describe_failure(error: Exception) -> str:
-    """One line about an exception, short enough for a ledger or a run history."""
-    first_line = next(iter(str(error).strip().splitlines()), "")
-    return f"{type(error).__name__}: {first_line}"
+def log_failure(what: str, error: Exception) -> str:
+    """Log a failure that a job carries on past, and return one line about it for a ledger or a history."""
+    # Py4J puts the JVM's own message on the second line, below one that only names the call.
+    message = str(getattr(error, "java_exception", None) or error)
+    summary = f"{type(error).__name__}: {next(iter(message.strip().splitlines()), '')}"
+    log.warning("%s failed: %s", what, summary)
+    log.debug("%s failed", what, exc_info=error)
+    return summary

@@ -23,7 +23,7 @@ BLOCKED_NAMES = frozenset(
 # Credentials of third-party providers, whatever the provider is called.
 BLOCKED_ENDINGS = ("secretkey", "clientsecret")
 # Device identifiers, copied only when approved by name.
-RESTRICTED_NAMES = frozenset("ipaddress cookieid fbp gclid useragent deviceid".split())
+RESTRICTED_NAMES = frozenset(["ipaddress", "cookieid", "fbp", "gclid", "useragent", "deviceid"])
 
 
 class PrivacyError(ValueError):

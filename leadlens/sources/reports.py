@@ -18,7 +18,7 @@ from leadlens.functions.text import id_from_name, numbered
 from leadlens.operators.frames import newest
 from leadlens.sources.payloads import with_document
 
-COUNT, TEXT = "bigint", "string"
+COUNT, RATE, TEXT = "bigint", "double", "string"
 
 # Report kinds, and the feed or traffic source that each describes.
 FEEDS = {"tiers": "tiers", "affiliates": EXTERNAL, "internal_affiliates": INTERNAL}
@@ -57,11 +57,11 @@ class Layout:
         by_name = {field.name: field for field in self.measures}
         return Layout(self.kinds, self.labels, tuple(by_name[name] for name in measures))
 
+    def named(self, data_type: str) -> list[str]:
+        return [field.name for field in self.measures if field.data_type == data_type]
+
     def sums(self) -> list[Column]:
-        return totals(
-            [field.name for field in self.measures if field.data_type == COUNT],
-            [field.name for field in self.measures if field.data_type == MONEY],
-        )
+        return totals(self.named(COUNT), self.named(MONEY))
 
 
 # The keys are the platform's own, misspellings included.
@@ -103,6 +103,7 @@ AFFILIATE_REPORT = Layout(
         Field("profit", MONEY, ("TotalProfit",)),
         Field("final_profit", MONEY, ("TotalFinalProfit",)),
         Field("adword_spent", MONEY, ("TotalAdwordSpent",)),
+        Field("volume_comparison_pct", RATE, ("VolumeComparisonPercentage",)),
     ),
 )
 # What all reports share: enough to tell whether a fetch is good and to count its items.
@@ -179,11 +180,6 @@ def report_items(reports: DataFrame, layout: Layout, keep_empty: bool = False) -
     return reports.withColumn("item", explode("report.Items")).select("*", *fields).drop("item", "report")
 
 
-def live_items(fetches: DataFrame, layout: Layout) -> DataFrame:
-    """The items of each shard's newest live reading. An empty reading is still a reading, of zeros."""
-    return report_items(standing_reports(fetches, layout, "live"), layout, keep_empty=True)
-
-
 def report_totals(reports: DataFrame, layout: Layout) -> DataFrame:
     """One row per report, with the totals that it states."""
     return reports.select("*", *[field.read("report") for field in layout.measures]).drop("report")
@@ -208,7 +204,17 @@ def with_tier_rates(rows: DataFrame) -> DataFrame:
 
 
 def affiliate_rows(reports: DataFrame, layout: Layout = AFFILIATE_REPORT) -> DataFrame:
-    """Items summed per day, traffic source and name, with the affiliate id recovered from the name."""
+    """Items summed per day, traffic source and name, with the affiliate id recovered from the name.
+
+    The report's one rate cannot be derived from its sums, so shards' values are weighted by their leads.
+    """
     keys = ["business_date", "source", "affiliate_name"]
-    summed = report_items(reports, layout).withColumnRenamed("feed", "source").groupBy(keys).agg(*layout.sums())
-    return summed.select(*keys, id_from_name("affiliate_name").alias("affiliate_id"), *summed.columns[len(keys) :])
+    rates = [
+        ratio(F.sum(F.col(name) * F.col("received")), F.sum("received")).alias(name) for name in layout.named(RATE)
+    ]
+    return (
+        report_items(reports, layout)
+        .withColumnRenamed("feed", "source")
+        .groupBy(keys)
+        .agg(id_from_name("affiliate_name").alias("affiliate_id"), *layout.sums(), *rates)
+    )

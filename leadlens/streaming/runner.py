@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadlens.sources.published import PublishedTable
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, under a declared schema."""
@@ -39,13 +41,16 @@ class DailyView:
     """A table of figures per `business_date` that follows a stream, exactly once and in any arrival order.
 
     `reduce` shrinks a micro-batch to partial results, which are added to a journal under the batch's
-    id, so a batch that is replayed after a crash is not added twice. `combine` then makes the figures
-    of the days touched from all their partial results, and those days are replaced in one step.
+    id, so a batch that is replayed after a crash is not added twice. For the days touched, `merge`
+    folds all their partial results into one, `present` turns that into figures, and those days are
+    replaced in one step. Now and then the merged results replace the journal's, to keep it short.
     """
 
-    reduce: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame], DataFrame]
     folder: str
+    reduce: Step
+    merge: Step
+    present: Step = lambda merged: merged
+    merge_journal_every: int = 12
 
     def _table(self, spark: SparkSession, name: str) -> PublishedTable:
         return PublishedTable(spark, f"{self.folder}/{name}", ["business_date"])
@@ -54,8 +59,10 @@ class DailyView:
         journal = self._table(batch.sparkSession, "journal")
         journal.append(self.reduce(batch), batch_id=batch_id)
         days = [date.fromisoformat(day) for day in journal.last_added("business_date")]
-        figures = self.combine(journal.read(business_date=days))
-        self._table(batch.sparkSession, "figures").replace(figures, business_date=days)
+        merged = self.merge(journal.read(business_date=days))
+        self._table(batch.sparkSession, "figures").replace(self.present(merged), business_date=days)
+        if (batch_id + 1) % self.merge_journal_every == 0:
+            journal.replace(merged, business_date=days)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         return start(stream, self.apply, self.folder, every)

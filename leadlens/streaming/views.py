@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.numbers import totals
 from leadlens.operators import money, pings
-from leadlens.sources import reports
 from leadlens.sources.schemas import SCHEMAS
 from leadlens.streaming.runner import DailyView
 
@@ -22,11 +22,11 @@ READINGS_SCHEMA = f"{SCHEMAS['pings']}, reading string, reading_no bigint, is_co
 def hourly_sales(folder: str) -> DailyView:
     """`pings.hourly_sales` over a stream of pings. A late ping still ends up in its own hour."""
 
-    def combine(partials: DataFrame) -> DataFrame:
+    def merge(partials: DataFrame) -> DataFrame:
         sums = [*totals(["reached", "sold"], ["sold_value"]), *totals(["filtered"])]
         return partials.groupBy(*pings.HOURLY_SALES_KEY).agg(*sums)
 
-    return DailyView(pings.hourly_sales, combine, folder)
+    return DailyView(folder, pings.hourly_sales, merge)
 
 
 def hourly_leads(folder: str) -> DailyView:
@@ -37,24 +37,22 @@ def hourly_leads(folder: str) -> DailyView:
 
     def reduce(batch: DataFrame) -> DataFrame:
         digest = F.unhex(F.sha2(F.concat(F.col("business_date").cast("string"), "lead_id"), 256))
-        return pings.first_pings(batch).withColumn("lead_digest", digest).drop("lead_id")
+        return pings.first_pings(batch).select(digest.alias("lead_digest"), "business_date", "first", "sold")
 
-    def combine(partials: DataFrame) -> DataFrame:
-        firsts = partials.groupBy("lead_digest", "business_date").agg(
-            F.min("first").alias("first"), F.bool_or("sold").alias("sold")
-        )
-        return pings.count_first_pings(firsts)
+    def merge(partials: DataFrame) -> DataFrame:
+        leads = partials.groupBy("lead_digest", "business_date")
+        return leads.agg(F.min("first").alias("first"), F.bool_or("sold").alias("sold"))
 
-    return DailyView(reduce, combine, folder)
+    return DailyView(folder, reduce, merge, pings.count_first_pings)
 
 
 def day_marks(folder: str) -> DailyView:
     """`pings.day_marks` over a stream of pings. With the two views above it makes a live `comparisons.Hours`."""
 
-    def combine(partials: DataFrame) -> DataFrame:
+    def merge(partials: DataFrame) -> DataFrame:
         return partials.groupBy("business_date").agg(F.max("as_of").alias("as_of"))
 
-    return DailyView(pings.day_marks, combine, folder)
+    return DailyView(folder, pings.day_marks, merge)
 
 
 def live_hours(folder: str) -> DailyView:
@@ -64,37 +62,32 @@ def live_hours(folder: str) -> DailyView:
     and never a finished day. A reading counts only once all its rows have arrived.
     """
 
-    def reduce(batch: DataFrame) -> DataFrame:
-        hour = F.when(pings.is_timed(), pings.hour_of())
-        minutes = batch.groupBy(*READING, hour.alias("local_hour"), F.substring("created_local", 1, 16).alias("as_of"))
-        return by_hour(minutes.agg(F.count("*").alias("pings"), *pings.outcomes()))
-
-    def by_hour(rows: DataFrame) -> DataFrame:
+    def merge(partials: DataFrame) -> DataFrame:
         sums = totals(["pings", "reached", "sold"], ["sold_value"])
-        return rows.groupBy(*READING, "local_hour").agg(*sums, F.max("as_of").alias("as_of"))
+        return partials.groupBy(*READING, "local_hour").agg(*sums, F.max("as_of").alias("as_of"))
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        minute = F.substring("created_local", 1, 16).alias("as_of")
+        minutes = batch.groupBy(*READING, minute).agg(F.count("*").alias("pings"), *pings.outcomes())
+        return merge(minutes.withColumn("local_hour", F.when(pings.is_timed("as_of"), pings.hour_of("as_of"))))
 
-    def combine(partials: DataFrame) -> DataFrame:
+    def present(hours: DataFrame) -> DataFrame:
         day = Window.partitionBy("business_date")
         return (
-            by_hour(partials.repartition("business_date"))
-            .withColumn("arrived", F.sum("pings").over(Window.partitionBy(*READING)))
+            hours.withColumn("arrived", F.sum("pings").over(Window.partitionBy(*READING)))
             .where(F.col("arrived") >= F.col("reading_rows"))
             .withColumn("standing", F.rank().over(day.orderBy(F.desc("is_complete"), F.desc("reading_no"))))
             .where((F.col("standing") == 1) & F.col("local_hour").isNotNull())
             .select(
-                *"business_date local_hour reading is_complete pings reached sold sold_value".split(),
+                "business_date", "local_hour", "reading", "is_complete", "pings", "reached", "sold", "sold_value",
                 F.max("as_of").over(day).alias("as_of"),
             )
         )
 
-    return DailyView(reduce, combine, folder)
+    return DailyView(folder, reduce, merge, present)
 
 
 def live_money(folder: str, test_affiliates: Iterable[int] = ()) -> DailyView:
     """`money.live_money` over a stream of report fetches. An older reading that arrives later changes nothing."""
-    layout = reports.AFFILIATE_REPORT.only(*money.COUNTS, *money.AMOUNTS)
-
-    def reduce(batch: DataFrame) -> DataFrame:
-        return money.shard_readings(reports.live_items(batch, layout), test_affiliates)
-
-    return DailyView(reduce, money.live_money, folder)
+    reduce = partial(money.shard_readings, test_affiliates=tuple(test_affiliates))
+    return DailyView(folder, reduce, money.newest_readings, money.live_money)

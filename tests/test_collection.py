@@ -168,3 +168,9 @@ def test_a_backfill_keeps_what_is_ok_until_its_kind_is_invalidated(spark, tmp_pa
     assert rows(ok, "fetch_id", "run_no", "items") == [(1, 1, 1), (4, 2, 0), (5, 2, 1)]
     assert column(archive.reports.read(), "fetch_id") == [1, 4, 5]
     assert [row.business_date for row in archive.missing(everything, TWO_DAYS).collect()] == [ago(1), ago(2), ago(2)]
+
+
+def test_only_the_reopened_days_are_collected_again(store):
+    store.ledger.record("quality", TWO_DAYS.dates())
+    store.ledger.invalidate("quality", [YESTERDAY])
+    assert column(store.ledger.missing(TWO_DAYS, ["quality"]), "business_date") == [YESTERDAY]

@@ -8,19 +8,10 @@ import pytest
 
 from leadlens.operators import journeys, profiling, shapes
 from leadlens.plans import discovery
-from leadlens.plans.statements import complete
+from leadlens.plans.statements import statement
 from leadlens.sources.schemas import SCHEMAS
 from tests.support import assert_same_rows, at, database, frame, only, rows, source, write_awkward_copy
 
-WAITS = """-- uses: fact_stage
-SELECT affiliate_id, lag(stage_code) OVER journey AS from_stage, stage_code,
-       (epoch_us(created_utc) - lag(epoch_us(created_utc)) OVER journey) / 1e6
-FROM fact_stage
-WHERE in_funnel AND application_id IS NOT NULL AND created_utc IS NOT NULL
-WINDOW journey AS (PARTITION BY application_id ORDER BY created_utc, event_id)
-QUALIFY from_stage IS NOT NULL
-"""
-
 
 @pytest.fixture(scope="module")
 def awkward(data, tmp_path_factory):
@@ -134,7 +125,7 @@ def test_a_table_with_nothing_to_report_gives_no_rows():
 
 def test_wait_percentiles_lie_within_one_percent_of_their_rank(spark, awkward):
     waits = defaultdict(list)
-    for *move, wait in database(awkward).execute(complete(WAITS)).fetchall():
+    for *move, wait in database(awkward).execute(statement("stage_moves")).fetchall():
         waits[tuple(move)].append(wait)
     for row in discovery.stage_wait_percentiles(spark, awkward).collect():
         exact = sorted(waits.pop(tuple(row[:3])))

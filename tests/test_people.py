@@ -6,19 +6,11 @@ import pytest
 
 from leadlens.operators import attribution, people
 from leadlens.plans.applicants import repeat_applicant_export
-from leadlens.plans.statements import complete
+from leadlens.plans.statements import statement
 from leadlens.settings import EXAMPLE
 from leadlens.sources.guard import PrivacyError
 from tests.support import assert_same_rows, at, database, only, rows, source, write_awkward_copy
 
-HISTORIES = """-- uses: dated_applications
-SELECT lead_id, row_number() OVER person, local_date, affiliate_id, local_date - lag(local_date) OVER person,
-       accept_count > 0, count(*) FILTER (accept_count > 0) OVER person - (accept_count > 0)::INT
-FROM dated_applications
-WHERE lead_id IS NOT NULL AND created_utc IS NOT NULL
-WINDOW person AS (PARTITION BY lead_id ORDER BY created_utc, application_id)
-"""
-
 
 def test_the_last_non_null_value_of_a_field_wins_even_when_empty():
     sent = [
@@ -63,7 +55,7 @@ def test_the_export_equals_each_persons_history_under_their_pseudonym(spark, dat
     awkward = write_awkward_copy(data, tmp_path)
     expected = [
         (hmac.new(EXAMPLE.export_key.encode(), lead.encode(), hashlib.sha256).hexdigest(), *history)
-        for lead, *history in database(awkward).execute(complete(HISTORIES)).fetchall()
+        for lead, *history in database(awkward).execute(statement("application_histories")).fetchall()
     ]
     assert_same_rows(repeat_applicant_export(spark, awkward, out_dir=f"{tmp_path}/out").toArrow(), expected)
     written = spark.read.parquet(f"{tmp_path}/out/repeat_applicants")

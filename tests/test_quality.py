@@ -164,3 +164,20 @@ def test_a_buyer_that_turns_to_one_band_shows_in_its_profile_shift_and_line():
     assert rows(mix.shifts().where("scope = 'tier'"), "band", "shift") == [("18-24", 1), ("65+", -1)]
     line = mix.lines(everyone).where("scope = 'tier' AND band = '18-24'")
     assert rows(line, "business_date", "share", "pool_share")[-1] == (YESTERDAY, 0.6, 0.25)
+
+
+def test_a_sliver_of_the_pool_is_shown_only_when_a_lender_leans_on_it_and_unknown_comes_last():
+    sizes = {"unknown": 990, "whaler": 4, "zookeeper": 4, "baker": 5}
+    everyone = frame(COUNTS, [(YESTERDAY, "EmploymentStatus", band, "Sold", 0, n) for band, n in sizes.items()])
+    bought = everyone.where(F.col("band").isin("zookeeper", "baker")).withColumn("tier_id", F.lit(1))
+    bands = buyers.BuyerMix(bought.withColumn("n", F.lit(10)), one_lenders_tiers(), MONTH).bands(everyone)
+    assert rows(bands, "place", "band", "shown") == [
+        (1, "baker", True),
+        (2, "whaler", False),
+        (3, "zookeeper", True),
+        (4, "unknown", True),
+    ]
+
+
+def test_a_missing_value_and_the_word_for_one_share_a_band():
+    assert rows(pool({"EmploymentStatus": None}, {"EmploymentStatus": "unknown"}), "band", "n") == [("unknown", 2)]

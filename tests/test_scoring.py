@@ -5,15 +5,10 @@ import pytest
 
 from leadlens.jobs.scoring import score_sales, score_values
 from leadlens.plans.quality import lead_sale_score, lead_value_score
-from leadlens.plans.statements import complete
+from leadlens.plans.statements import statement
 from tests.support import applicant, assert_same_rows, database, only, ping, rows, source
 
 CUT, EARLIER = date(2026, 10, 1), date(2026, 9, 1)
-REVENUES = """-- uses: readable_applicants, ping_log
-SELECT metric_id, a.business_date, sum(if(is_excluded, 0, earned))
-FROM readable_applicants a JOIN ping_log USING (application_id)
-GROUP BY ALL
-"""
 
 
 def test_sale_scores_separate_and_are_calibrated_on_later_applicants(spark, data, tmp_path):
@@ -27,7 +22,7 @@ def test_sale_scores_separate_and_are_calibrated_on_later_applicants(spark, data
 
 
 def test_value_scores_beat_the_training_mean_on_later_applicants(spark, data, tmp_path):
-    revenues = database(data).execute(complete(REVENUES)).fetchall()
+    revenues = database(data).execute(statement("applicant_revenues")).fetchall()
     earlier = [float(revenue) for _, day, revenue in revenues if day < CUT]
     scored = lead_value_score(spark, data, out_dir=str(tmp_path))
     assert_same_rows(scored.drop("expected_revenue").toArrow(), [row for row in revenues if row[1] >= CUT])

@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -50,7 +51,8 @@ def test_a_shuffled_stream_that_crashes_after_publishing_still_equals_the_batch(
     chance.shuffle(log)
     for part in range(3):
         source("pings", log[part::3]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
-    job, stream = view(str(tmp_path)), file_stream(spark, f"{tmp_path}/landing", SCHEMAS["pings"], files_per_batch=1)
+    job = replace(view(str(tmp_path)), merge_journal_every=2)
+    stream = file_stream(spark, f"{tmp_path}/landing", SCHEMAS["pings"], files_per_batch=1)
 
     def crashing(batch, batch_id):
         job.apply(batch, batch_id)

@@ -26,6 +26,8 @@ from leadlens.settings import DateRange, Settings
 MAX_PERIOD_DAYS = 90
 MIN_MOVER_GAP = 2
 TOP_TIERS = 24
+# After this many typical leads, a projection gives the pace so far and the typical day equal weight.
+HALF_TRUST_LEADS = 40
 
 SIDES = ("day", "norm")
 FIGURES = ("leads", "sold_leads", "sold", "sold_value", "reached", "offered")
@@ -211,27 +213,32 @@ class DayComparison(_Comparison):
     def pace(self) -> DataFrame:
         """Running totals up to the newest ping against the typical path, and where the day should end.
 
-        The projection adds what a typical day still has to come, scaled by the pace so far. A fast
-        first hour says little, so the pace is trusted only as far as a typical day has got by then.
+        The projection adds what a typical day still has to come, scaled by the pace so far. A pace
+        measured on a handful of leads is mostly chance, so it is trusted more as leads accumulate.
         """
-        so_far = Window.partitionBy("measure").orderBy("local_hour")
+        # The table has 48 rows: 24 hours of two sides.
+        so_far = Window.partitionBy("scope").orderBy("local_hour")
         all_day = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        elapsed = F.least(F.greatest(ratio("norm_so_far", "norm_total"), F.lit(0.0)), F.lit(1.0))
-        to_come = (F.col("norm_total") - F.col("norm_so_far")) * (1 + elapsed * (F.col("pace") - 1))
+        running = {
+            name: F.struct(
+                _on_side("day", name).over(so_far).alias("so_far"),
+                _on_side("norm", name).over(so_far).alias("norm_so_far"),
+                _on_side("norm", name).over(all_day).alias("norm_total"),
+            )
+            for name in HEADLINE_FIGURES
+        }
+        usual_leads = F.col("leads.norm_so_far")
+        to_come = (F.col("norm_total") - F.col("norm_so_far")) * (1 + F.col("trust") * (F.col("pace") - 1))
         return (
             self._table(["total"], "local_hour", self._clock)
-            .unpivot(["side", "local_hour"], list(HEADLINE_FIGURES), "measure", "figure")
-            .withColumns(
-                {
-                    "so_far": _on_side("day", "figure").over(so_far),
-                    "norm_so_far": _on_side("norm", "figure").over(so_far),
-                    "norm_total": _on_side("norm", "figure").over(all_day),
-                }
-            )
+            .withColumns(running)
             .where((F.col("side") == "day") & (F.col("local_hour") <= self._mark.select(hour_of("as_of")).scalar()))
-            .select("measure", "local_hour", "so_far", "norm_so_far", "norm_total")
+            .withColumn("trust", usual_leads / (usual_leads + HALF_TRUST_LEADS))
+            .unpivot(["local_hour", "trust"], list(running), "measure", "running")
+            .select("measure", "local_hour", "running.*", "trust")
             .withColumn("pace", ratio("so_far", "norm_so_far"))
             .withColumn("projected", F.col("so_far") + to_come)
+            .drop("trust")
         )
 
 

@@ -7,23 +7,31 @@ from pyspark.sql import functions as F
 
 from leadlens.functions import ColumnOrName
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+DOUBTFUL = "doubtful_text"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": DOUBTFUL}
 QUOTED_DECIMAL = r'\A"[+-]?(\d+\.?\d*|\.\d+)"\z'
 
 
 def with_document(df: DataFrame, payload: ColumnOrName, layout: str) -> DataFrame:
     """Add `document`: the payload read as the type `layout`, or null unless it is exactly one such value.
 
-    `from_json` keeps what it read before an error and ignores what follows the first value. So the
-    payload is set inside an outer object, whose closing field is only reached when the payload was
-    whole. The generator keeps later filters from being pushed below it, which would parse twice.
+    `from_json` is too forgiving in two ways. It ignores what follows the first value, so the payload
+    is set inside an outer object whose closing field has to be reached. And it carries on after an
+    error, be that a value of the wrong type, which leaves the payload whole, or broken syntax, which
+    does not; so the few payloads in which it met one are read again by the strict variant parser.
+
+    The generator keeps later filters from being pushed below it, which would parse everything twice.
     """
-    enclosed = F.concat(F.lit('{"body":'), payload, F.lit(',"payload_was_whole":true}'))
-    parsed = F.from_json(enclosed, f"body {layout}, payload_was_whole boolean", STRICT_JSON)
+    enclosed = F.concat(F.lit('{"body":'), payload, F.lit(',"payload_ended":true}'))
+    parsed = F.from_json(enclosed, f"body {layout}, payload_ended boolean, {DOUBTFUL} string", STRICT_JSON)
+    reread = F.try_parse_json(DOUBTFUL)
+    document = F.when(F.col(DOUBTFUL).isNull() & F.col("payload_ended"), F.col("body")).when(
+        F.try_variant_get(reread, "$.payload_ended", "boolean"), F.try_variant_get(reread, "$.body", layout)
+    )
     return (
         df.select("*", F.inline_outer(F.array(parsed)))
-        .withColumn("document", F.when(F.col("payload_was_whole"), F.col("body")))
-        .drop("body", "payload_was_whole")
+        .withColumn("document", document)
+        .drop("body", "payload_ended", DOUBTFUL)
     )
 
 

@@ -85,15 +85,19 @@ def test_mix_and_price_add_up_to_the_change_with_newcomers_leavers_and_the_rest(
     assert sum(row.impact for row in effects) == pytest.approx(36 - 20.5)
 
 
-def test_a_day_on_pace_is_projected_to_end_on_the_norm():
-    times = {TODAY: ["01", "02", "02", "02"], ago(1): ["01", "02", "20", "21"]}
+def test_a_day_on_pace_is_projected_to_end_on_the_norm_and_a_faster_one_is_half_believed_at_forty_leads():
+    times = {TODAY: ["01", "02", "02", "02"] * 20, ago(1): ["01", "02", "20", "21"] * 20}
     log = source(
         "pings",
         [ping(day, hour, lead_id=str(lead)) for day, arrivals in times.items() for lead, hour in enumerate(arrivals)],
     )
     traffic = comparisons.Hours(pings.hourly_leads(log), pings.hourly_sales(log), pings.day_marks(log))
     pace = comparisons.DayComparison(traffic, TODAY, EXAMPLE).pace().where("measure = 'leads'")
-    assert rows(pace, "local_hour", "so_far", "pace", "projected") == [(0, 0, None, None), (1, 1, 1, 4), (2, 4, 2, 7)]
+    assert rows(pace, "local_hour", "so_far", "pace", "projected") == [
+        (0, 0, None, None),
+        (1, 20, 1, 80),
+        (2, 80, 2, 140),
+    ]
 
 
 def test_an_uncollected_day_is_left_out_of_both_sides():

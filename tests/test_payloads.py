@@ -11,7 +11,16 @@ from leadlens.sources import reports
 from leadlens.sources.payloads import json_number, json_text, with_document
 from tests.support import YESTERDAY, ago, at, column, fetch, frame, only, rows, source
 
-WHOLE = '{"Items":[{"LenderTierId":1,"LenderTierName":"a\\"}]}","TotalSent":2},{"x":[{}]}],"TotalSent":2.5e0}'
+WHOLE = (
+    '{"Items":[{"LenderTierId":-1,"LenderTierName":"a\\"}]}","TotalSent":null,"On":true},{"Other":[{},false]}],'
+    '"Rate":null,"TotalSent":2.5e0}'
+)
+LAYOUTS = [
+    "struct<TotalSent string, Items array<struct<LenderTierName string, TotalSent string>>>",
+    "struct<TotalSent string>",
+    "struct<Rate variant, Items variant>",
+    "map<string, variant>",
+]
 NOT_ONE_OBJECT = [
     '{"a":1} x',
     '{"a":1}{"a":2}',
@@ -40,18 +49,33 @@ def sent(number, **columns):
     return fetch("tiers", YESTERDAY, {"Items": [{"LenderTierId": 1, "TotalSent": number}]}, **columns)
 
 
-@pytest.mark.parametrize(
-    "layout",
-    [
-        "struct<TotalSent string, Items array<struct<LenderTierName string>>>",
-        "struct<a variant, Items variant>",
-        "map<string, variant>",
-    ],
-)
-def test_only_one_complete_object_is_a_document(layout):
-    texts = [WHOLE, " {}\n", *NOT_ONE_OBJECT, *(WHOLE[:length] for length in range(len(WHOLE)))]
+def is_one_object(text):
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+def documents(texts, layout):
     parsed = with_document(frame("payload string", [(text,) for text in texts]), "payload", layout)
-    assert column(parsed.where(F.col("document").isNotNull()), "payload") == [" {}\n", WHOLE]
+    return column(parsed.where(F.col("document").isNotNull()), "payload")
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_only_one_complete_object_is_a_document(layout):
+    whole = [" {}\n", '{"Items":"none","TotalSent":[]}', '{"Items":[3,{},[]]}', WHOLE]
+    assert documents([*whole, *NOT_ONE_OBJECT, *(WHOLE[:length] for length in range(len(WHOLE)))], layout) == whole
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_payload_with_any_one_character_damaged_is_judged_as_a_strict_parser_judges_it(layout):
+    damaged = {
+        WHOLE[:position] + character + WHOLE[position + replaced :]
+        for position in range(len(WHOLE))
+        for character in ["", *'{}[]",:\\x1 ']
+        for replaced in (0, 1)
+    }
+    assert documents(damaged, layout) == sorted(filter(is_one_object, damaged))
 
 
 def test_a_number_is_a_json_number_or_a_quoted_plain_decimal():
@@ -99,6 +123,7 @@ def test_a_figure_is_its_first_non_null_spelling_or_zero():
         {"LenderTierId": 3, "TotalProccessed": "n/a", "TotalProcessed": 9},
         {"LenderTierId": 4, "totalprocessed": 9},
         {"TotalProcessed": True},
+        "not an item",
     ]
     found = tier_rows(fetch("tiers", YESTERDAY, {"Items": items}))
     assert rows(found, "tier_id", "processed") == [(0, 0), (1, 3), (2, 9), (3, 0), (4, 0)]

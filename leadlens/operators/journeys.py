@@ -16,7 +16,7 @@ from leadlens.functions.times import epoch_seconds, seconds_between
 from leadlens.operators.frames import side_by_side, top
 from leadlens.operators.model import created_since, first_copies
 from leadlens.operators.sequences import in_sequence
-from leadlens.session import checkpointed
+from leadlens.session import checkpointed, spooled
 
 JOURNEY_ORDER = ("created_utc", "event_id")
 QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
@@ -103,10 +103,11 @@ def journey_paths(stage_events: DataFrame, since: datetime, k: int = 20, min_eve
         .where(F.col("events") >= min_events)
     )
     chosen = F.broadcast(checkpointed(top(candidates, k, [F.desc("last_utc"), F.asc("application_id")])))
-    mentioned = stage_events.join(chosen, "application_id", "left_semi").select("event_id").distinct()
+    mentioned = spooled(stage_events.join(chosen, "application_id", "left_semi").select("event_id").distinct())
+    newer_ids = stage_events.where(F.col("event_id") >= mentioned.agg(F.min("event_id")).scalar())
     stretch = _joined_in_order(F.col("stage_code").cast("string"), *JOURNEY_ORDER)
     return (
-        first_copies(stage_events.join(mentioned, "event_id", "left_semi"))
+        first_copies(newer_ids.join(mentioned, "event_id", "left_semi"))
         .join(chosen, "application_id")
         .groupBy("application_id", "last_utc", F.floor(epoch_seconds("created_utc") / 3600).alias("hour"))
         .agg(F.count("*").alias("stages"), F.nullif(stretch, F.lit("")).alias("stretch"))

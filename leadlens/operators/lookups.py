@@ -51,9 +51,8 @@ def with_lender(rows: DataFrame, tiers: DataFrame, excluded_lenders: Iterable[in
 
 def with_owner(rows: DataFrame, tiers: DataFrame, excluded_lenders: Iterable[int], *columns: str) -> DataFrame:
     """Like `with_lender`, but a tier without a lender stands alone as lender `-tier_id`."""
-    return with_lender(rows, tiers, excluded_lenders, *columns).withColumn(
-        "lender_id", F.coalesce("lender_id", -F.col("tier_id"))
-    )
+    owned = with_lender(rows, tiers, (), *columns).withColumn("lender_id", F.coalesce("lender_id", -F.col("tier_id")))
+    return owned.where(not_among("lender_id", excluded_lenders))
 
 
 def of_traffic(rows: DataFrame, affiliates: DataFrame | None, traffic: str) -> DataFrame:

@@ -74,7 +74,7 @@ def pair_rolling_lines(spark: SparkSession, data_dir: str, settings: Settings =
 def approx_distinct_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 30) -> DataFrame:
     """Store a sketch per day and affiliate, and estimate trailing distinct leads and applications from them."""
     stored = PublishedTable(spark, out_dir or new_folder(spark, "sketches"), ["business_date"])
-    stored.replace(sketches.daily_sketches(open_feeds(spark, data_dir)["pings"]))
+    stored.replace_days(sketches.daily_sketches(open_feeds(spark, data_dir)["pings"]))
     return sketches.trailing_distinct(stored.read(), days)
 
 
@@ -88,7 +88,7 @@ def failed_filters_daily(
 ) -> DataFrame:
     """Store why applications fail: daily counts by lender and filter, decoded and ranked."""
     stored = PublishedTable(spark, out_dir or new_folder(spark, "failed-filters"), ["local_date"])
-    stored.replace(failures.daily_failures(_decoded_failures(spark, data_dir, settings)))
+    stored.replace_days(failures.daily_failures(_decoded_failures(spark, data_dir, settings)))
     return stored.read()
 
 

@@ -1,4 +1,4 @@
--- uses: buyer_purchases, adult_pool, listed_tier_rows
+-- uses: buyer_purchases, adult_pool, owned_tier_rows
 WITH own AS (SELECT scope, buyer_id, bought, metric, band, sum(n)::BIGINT AS n FROM buyer_purchases GROUP BY ALL),
 pool AS (
     SELECT metric, band, sum(n) AS pool, sum(sum(n)) OVER (PARTITION BY metric) AS whole FROM adult_pool GROUP BY 1, 2
@@ -9,7 +9,7 @@ pool AS (
     FROM (SELECT DISTINCT scope, buyer_id, bought FROM own)
 ), paid AS (
     SELECT scope, if(scope = 'tier', tier_id, owner_id) AS buyer_id, sum(revenue) AS revenue, sum(accepted) AS accepted
-    FROM (SELECT *, unnest(['tier', 'lender']) AS scope FROM listed_tier_rows JOIN trend_period USING (business_date))
+    FROM (SELECT *, unnest(['tier', 'lender']) AS scope FROM owned_tier_rows JOIN trend_period USING (business_date))
     GROUP BY ALL
 )
 SELECT scope, buyer_id, metric, band, coalesce(own.n, 0) AS n,

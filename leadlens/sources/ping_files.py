@@ -22,19 +22,22 @@ PING_FIELDS = (
 
 
 def read_documents(spark: SparkSession, folder: str, one_per_file: bool = False) -> DataFrame:
-    """One row per document, with its day, its `file` and the parsed `document`, null if unreadable.
+    """One row per document, with its day, its `file` and the parsed `document`, or if unreadable its `text`.
 
     A document is a bare array of pings or an object that holds them under `Items`. Files hold one
     document per line, which lets Spark split large ones; `one_per_file` reads pretty-printed answers.
     """
-    lines = spark.read.schema("value string, business_date date").text(folder, wholetext=one_per_file)
+    lines = spark.read.text(folder, wholetext=one_per_file)
+    if "business_date" not in lines.columns:
+        if lines.inputFiles():
+            raise ValueError(f"the files in {folder} are not in business_date=YYYY-MM-DD folders")
+        lines = lines.withColumn("business_date", F.lit(None).cast("date"))
     text = F.col("value")
     enveloped = F.when(text.rlike(r"\A\s*\["), F.concat(F.lit('{"Items":'), text, F.lit("}"))).otherwise(text)
     item = ", ".join(f"{key} {data_type}" for key, _, data_type in PING_FIELDS)
     located = lines.where(text.rlike(r"\S")).withColumn("file", F.col("_metadata.file_path"))
-    return with_document(located, enveloped, f"struct<Items array<struct<{item}>>>").select(
-        "business_date", "file", F.octet_length(text).alias("bytes"), "document"
-    )
+    parsed = with_document(located, enveloped, f"struct<Items array<struct<{item}>>>")
+    return parsed.select("business_date", "file", "document", F.when(F.col("document").isNull(), text).alias("text"))
 
 
 def landed_pings(documents: DataFrame) -> DataFrame:
@@ -43,5 +46,5 @@ def landed_pings(documents: DataFrame) -> DataFrame:
 
 
 def unreadable_documents(documents: DataFrame) -> DataFrame:
-    """Where the documents that contributed nothing are, so that they can be fetched again."""
-    return documents.where(F.col("document").isNull()).select("business_date", "file", "bytes")
+    """The documents that contributed nothing, to be examined or fetched again."""
+    return documents.where(F.col("document").isNull()).select("business_date", "file", "text")

@@ -87,6 +87,12 @@ class PublishedTable:
             rows = rows.where(F.col(name).isin(values))
         self.append(rows, dropping=scope)
 
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace those values of the first partition column that `rows` has, and leave the others alone."""
+        written, name = self._write(rows), self.partition_by[0]
+        touched = {name: [_partition_of(folder)[name] for folder in written]}
+        self._publish(written, touched, schema=rows.schema.jsonValue())
+
     def append(self, rows: DataFrame, dropping: Scope | None = None, batch_id: int | None = None) -> None:
         """Add `rows`, and in the same step withdraw what the partitions in `dropping` held before.
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.numbers import totals
 from leadlens.operators import money, pings
-from leadlens.sources.schemas import SCHEMAS
 from leadlens.streaming.runner import DailyView
 
 # A reading is one day's pings as they stood at some moment. Each of its rows repeats its name, its
 # place in the order in which readings were taken, whether the day had finished, and its row count.
 READING = ("business_date", "reading", "reading_no", "is_complete", "reading_rows")
-READINGS_SCHEMA = f"{SCHEMAS['pings']}, reading string, reading_no bigint, is_complete boolean, reading_rows bigint"
+READINGS_SCHEMA = """
+    business_date date, created_local string, status_code int, cost decimal(18,4),
+    reading string, reading_no bigint, is_complete boolean, reading_rows bigint"""
 
 
 def hourly_sales(folder: str) -> DailyView:

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from leadlens.jobs import collection
 from leadlens.jobs.backfill import ReportArchive
+from leadlens.jobs.pages import Pages
 from leadlens.jobs.store import KINDS, PARTITIONING, ReportStore
 from leadlens.settings import EXAMPLE, DateRange
 from leadlens.sources.catalog import SourceTables
@@ -75,6 +76,13 @@ def test_unreadable_payloads_are_counted(filled):
     assert rows(filled["quality_days"]) == [(ago(2), 0, 1), (YESTERDAY, 2, 0)]
 
 
+def test_pages_are_built_even_from_a_single_day_with_missing_figures(spark, filled, tmp_path):
+    index = Pages(filled, DateRange(TODAY, ago(2)), EXAMPLE).export(str(tmp_path), ["lenders", "day"])
+    sizes = {f"{page}/{section}": size for page, section, size in rows(index, "page", "section", "row_count")}
+    assert (sizes["lenders/alerts"], sizes["day/hours"], sizes["day/movers"]) == (3, 4 * 48, 0)
+    assert rows(spark.read.json(f"{tmp_path}/lenders/tiers"), "tier_id", "lender_id", "processed") == [(1, -1, 5)]
+
+
 def test_no_identifier_or_credential_is_stored(filled):
     for name in PARTITIONING:
         ColumnGuard(also_blocked=["lead_id", "application_id", "username", "payload"]).check(filled[name].columns)

@@ -157,3 +157,32 @@ def test_a_path_covers_the_whole_history_of_a_recent_journey():
     ]
     path = only(journeys.journey_paths(source("stage_events", events), at("2026-10-12")))
     assert (path.application_id, path.stage_count, path.stage_path) == ("a", 6, "2 -> 1 -> 8 -> 9 -> 8")
+
+
+def test_a_wait_belongs_to_the_later_event_and_skips_side_stages_and_undated_ones():
+    steps = [(1, "00:00", 1), (15, "00:01", 1), (8, None, 1), (8, "00:02:00.25", None), (8, "00:02:00.25", 2)]
+    events = [
+        {
+            "application_id": application,
+            "stage_code": stage,
+            "affiliate_id": affiliate,
+            "created_utc": time and at(f"2026-10-01 {time}"),
+        }
+        for application in ("a", None)
+        for stage, time, affiliate in steps
+    ]
+    waits = journeys.stage_waits(source("stage_events", events))
+    assert rows(waits) == [(None, 1, 8, 1, *[120.25] * 5), (2, 8, 8, 1, *[0] * 5)]
+
+
+def test_a_profile_counts_code_points_and_tells_empty_from_null():
+    table = frame(
+        "status string, note string, flag boolean", [("a", None, None), ("", None, None), (" 😀é ", None, True)] * 2
+    )
+    profile = profiling.column_profile(table)
+    assert rows(profile, "ordinal", "null_rows", "max_length", "distinct_values", "is_lookup") == [
+        (1, 0, 4, 3, True),
+        (2, 6, None, None, True),
+        (3, 4, None, 1, True),
+    ]
+    assert tuple(only(profiling.table_size(table.limit(0)))) == (0, 3, False)

@@ -60,3 +60,19 @@ def test_the_export_equals_each_persons_history_under_their_pseudonym(spark, dat
     assert_same_rows(repeat_applicant_export(spark, awkward, out_dir=f"{tmp_path}/out").toArrow(), expected)
     written = spark.read.parquet(f"{tmp_path}/out/repeat_applicants")
     assert not {"lead_id", "application_id"} & set(written.columns)
+
+
+def test_equal_times_go_by_application_and_no_id_reaches_working_storage(spark):
+    times = {"b": "2026-10-01 13:00", "a": "2026-10-01 13:00", "c": "2026-10-01 14:00", "undated": None}
+    applications = [
+        {"application_id": name, "lead_id": "p", "created_utc": time and at(time)} for name, time in times.items()
+    ]
+    accepts = source("accepts", [{"application_id": name} for name in ("b", "b", "undated", None)])
+    history = people.repeat_applications(
+        source("applications", applications), accepts, EXAMPLE.zone, EXAMPLE.export_key
+    )
+    assert (
+        rows(history, "application_no", "days_since_previous", "sold", "earlier_sold")
+        == [(1, None, False, 0), (2, 0, True, 0), (3, 1, False, 1)]
+    )
+    assert not {"lead_id", "application_id"} & set(spark.read.parquet(*history.inputFiles()).columns)

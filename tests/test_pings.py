@@ -133,3 +133,19 @@ def test_someone_seen_every_day_counts_once_in_a_large_range(spark):
     summaries = sketches.daily_sketches(source("pings").unionByName(log, allowMissingColumns=True))
     market = only(sketches.distinct_in_range(summaries, MONTH).where("scope = 'all'"))
     assert (market.pings, market.leads, market.applications) == (300_000, pytest.approx(100_000, rel=0.03), 0)
+
+
+def test_the_trailing_window_is_thirty_calendar_days_and_ignores_missing_ids():
+    log = [
+        ping(ago(31), lead_id="too old"),
+        ping(ago(30), lead_id="a"),
+        *[ping(ago(1), lead_id="a", affiliate_id=5)] * 2,
+        ping(ago(1)),
+    ]
+    trailing = sketches.trailing_distinct(sketches.daily_sketches(source("pings", log)))
+    latest = trailing.where(trailing.business_date == YESTERDAY)
+    assert rows(latest, "affiliate_id", "pings", "leads", "applications") == [
+        (None, 4, 1, 0),
+        (0, 2, 1, 0),
+        (5, 2, 1, 0),
+    ]

@@ -30,6 +30,11 @@ def test_replacing_a_day_leaves_the_others_alone(table):
     assert column(table.read(), "id") == [2, 3, 4]
 
 
+def test_replacing_the_days_that_arrive_includes_the_null_day(table):
+    table.replace_days(frame(SCHEMA, [(ago(1), 4, "d"), (None, 5, "e")]))
+    assert column(table.read(), "id") == [2, 4, 5]
+
+
 def test_a_day_that_comes_back_empty_is_cleared(table):
     table.replace(frame(SCHEMA, []), day=[ago(1)])
     assert column(table.read(), "id") == [2, 3]

@@ -27,7 +27,7 @@ def reading(number, hours, is_complete=False, size=None, day=YESTERDAY):
         "is_complete": is_complete,
         "reading_rows": size or len(hours),
     }
-    return frame(views.READINGS_SCHEMA, [ping(day, f"{hour:02d}:30:00", ping_id=1, **about) for hour in hours])
+    return frame(views.READINGS_SCHEMA, [ping(day, f"{hour:02d}:30:00", **about) for hour in hours])
 
 
 @pytest.mark.parametrize(

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import sys
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from itertools import groupby
 from pathlib import Path
+from types import UnionType
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlens.jobs.collection import catch_up, collection_summary
 from leadlens.jobs.staging import WAREHOUSE_PLAN, Staging, parse_plan
+from leadlens.jobs.store import KINDS, ReportStore
 from leadlens.jobs.warehouse import Warehouse
 from leadlens.operators.integrity import validate_model
 from leadlens.plans import all_plans
@@ -73,6 +76,14 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--out", required=True, help="folder of the model's tables")
     warehouse.set_defaults(command=_warehouse)
 
+    collect = commands.add_parser("collect", parents=[common], help="reduce the days that the report store lacks")
+    collect.add_argument("--data", required=True, help="folder of source tables")
+    collect.add_argument("--store", required=True, help="folder of the report store")
+    collect.add_argument("--days", type=int, default=90, help="how many finished days the store should hold")
+    collect.add_argument("--redo-days", type=int, default=0, help="collect this many of the newest days again")
+    collect.add_argument("--only", nargs="+", choices=KINDS, default=KINDS, metavar="KIND", help=", ".join(KINDS))
+    collect.set_defaults(command=_collect)
+
     stream = commands.add_parser("stream", parents=[common], help="keep a live table in step with arriving files")
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
@@ -104,15 +115,23 @@ def _list(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _check_options(plan: Callable, options: Mapping[str, object]) -> None:
+    """Hold options to the plan's own signature, so that a slip is reported before Spark is started."""
+    fixed = ("spark", "data_dir", "settings", "return")
+    accepted = {name: hint for name, hint in get_type_hints(plan).items() if name not in fixed}
+    for name, value in options.items():
+        if name not in accepted:
+            raise ValueError(f"{plan.__name__} does not take {name}; it takes {', '.join(accepted) or 'no options'}")
+        hint = get_args(accepted[name])[0] if isinstance(accepted[name], UnionType) else accepted[name]
+        if not isinstance(value, get_origin(hint) or hint):
+            raise ValueError(f"{name} must be of type {hint.__name__}, not {value!r}")
+
+
 def _run(arguments: argparse.Namespace) -> int:
     plan = all_plans()[arguments.plan]
-    accepted = list(inspect.signature(plan).parameters)[2:]
     options = dict(map(_option, arguments.set)) | ({"out_dir": arguments.out} if arguments.out else {})
-    if unknown := sorted(set(options) - set(accepted)):
-        raise ValueError(
-            f"{arguments.plan} does not take {', '.join(unknown)}; it takes {', '.join(accepted) or 'no options'}"
-        )
-    if "settings" in accepted:
+    _check_options(plan, options)
+    if "settings" in get_type_hints(plan):
         options["settings"] = _settings(arguments.settings)
 
     result = plan(build_session(arguments.master), arguments.data, **options)
@@ -150,6 +169,15 @@ def _warehouse(arguments: argparse.Namespace) -> int:
     )
 
 
+def _collect(arguments: argparse.Namespace) -> int:
+    settings, spark = _settings(arguments.settings), build_session(arguments.master)
+    store, sources = ReportStore(spark, arguments.store), SourceTables(spark, arguments.data)
+    period = settings.last_days(arguments.days)
+    broken = catch_up(store, sources, period, settings, arguments.only, arguments.redo_days)
+    collection_summary(store, period).orderBy("kind").show(truncate=False)
+    return 1 if broken else 0
+
+
 def _stream(arguments: argparse.Namespace) -> int:
     settings, spark = _settings(arguments.settings), build_session(arguments.master)
     schema, make_job = STREAMS[arguments.table]
@@ -164,7 +192,7 @@ def _show_and_judge(outcomes: DataFrame, failed: Column) -> int:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Gives 0 on success, 1 if a table or a check failed, and 2 for a request that cannot be carried out."""
+    """Gives 0 on success, 1 if a table, a feed or a check failed, and 2 for a request that cannot be carried out."""
     arguments = _parser().parse_args(argv)
     try:
         return arguments.command(arguments)

@@ -159,24 +159,37 @@ def collect(store: ReportStore, sources: SourceTables, kind: str, today: date, d
 
 
 def catch_up(
-    store: ReportStore, sources: SourceTables, period: DateRange, settings: Settings, kinds: Sequence[str] = KINDS
-) -> None:
+    store: ReportStore,
+    sources: SourceTables,
+    period: DateRange,
+    settings: Settings,
+    kinds: Sequence[str] = KINDS,
+    redo_days: int = 0,
+) -> list[str]:
     """Collect whatever the ledger lacks of a period, reports first and then the splits that depend on them.
 
-    Today is still happening and is left out. A kind that fails is recorded and does not stop the others.
+    Today is still happening and is left out. `redo_days` reopens that many of the newest days, for
+    feeds that deliver rows late. A kind that breaks is recorded and does not stop the others; those
+    kinds are returned. A day that merely has no input is marked failed, but nothing has broken.
     """
     finished = DateRange(period.start, min(period.end, settings.yesterday))
+    if redo_days:
+        for kind in kinds:
+            store.ledger.invalidate(kind, finished.dates()[-redo_days:])
+    broken = []
 
     def attempt(kind: str, days: list[date]) -> None:
         try:
             collect(store, sources, kind, settings.today, days)
         except Exception as error:
+            broken.append(kind)
             store.ledger.record(kind, days, (), log_failure(f"collecting {kind}", error))
 
     splits = [kind for kind in kinds if PARENT_KINDS[kind]]
     for wave in ([kind for kind in kinds if kind not in splits], splits):
         pending = store.ledger.missing(finished, wave).groupBy("kind").agg(F.collect_list("business_date")).collect()
         concurrently(store.spark, [partial(attempt, kind, days) for kind, days in pending])
+    return sorted(broken)
 
 
 def collection_summary(store: ReportStore, period: DateRange) -> DataFrame:

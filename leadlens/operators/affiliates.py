@@ -14,7 +14,7 @@ from leadlens.functions.labels import INTERNAL, SOURCES, STAGE_CODES, SUPPLIES_S
 from leadlens.functions.numbers import money_total, or_zero, percent, ratio, total, totals
 from leadlens.functions.text import non_empty
 from leadlens.operators import series
-from leadlens.operators.frames import as_rows, ascending, not_among, top
+from leadlens.operators.frames import as_rows, ascending, first_per, not_among, top
 from leadlens.operators.pings import counted_outcomes
 from leadlens.session import checkpointed, local_frame
 from leadlens.settings import DateRange, Settings
@@ -74,7 +74,6 @@ def scorecard(
         .groupBy(*AFFILIATE, F.col("affiliate_name").alias("report_name"))
         .agg(total("received").alias("leads"), *totals(["sold"], EARNINGS))
         .where(F.col("leads") > 0)
-        .withColumn("profit_per_lead", ratio("profit", "leads"))
     )
     answered = (
         pair_counts.where(period.contains() & not_among("lender_id", settings.excluded_lenders))
@@ -83,26 +82,26 @@ def scorecard(
         .select("affiliate_id", "reached", ratio("sold", "reached").alias("acceptance"))
     )
     sold_rate = ratio("sold", "leads")
-    return (
-        top(reported, k, [F.desc("profit_per_lead"), *ascending("source", "report_name")])
-        .join(answered, "affiliate_id", "left")
+    scored = (
+        reported.join(answered, "affiliate_id", "left")
         .join(expected_rates.select(*AFFILIATE, "expected_rate"), list(AFFILIATE), "left")
         .join(affiliates.select("affiliate_id", "name"), "affiliate_id", "left")
         .select(
-            "place", "source", "report_name", "affiliate_id",
+            "source", "report_name", "affiliate_id",
             F.coalesce(non_empty("name"), "report_name").alias("affiliate_name"),
             "leads",
             "sold",
             sold_rate.alias("sold_rate"),
             *EARNINGS,
             ratio("revenue", "leads").alias("revenue_per_lead"),
-            "profit_per_lead",
+            ratio("profit", "leads").alias("profit_per_lead"),
             or_zero("reached").alias("reached"),
             "acceptance",
             "expected_rate",
             F.when(F.col("leads") >= MIN_SCORED_LEADS, ratio(sold_rate, "expected_rate")).alias("quality_index"),
         )
     )
+    return top(scored, k, "profit_per_lead", ties=["source", "report_name"])
 
 
 def league(affiliate_rows: DataFrame, period: DateRange, test_affiliates: Iterable[int] = (), k: int = 60) -> DataFrame:
@@ -113,7 +112,7 @@ def league(affiliate_rows: DataFrame, period: DateRange, test_affiliates: Iterab
         .agg(*totals(STEP_STAGES, EARNINGS))
         .where(F.col("received") > 0)
     )
-    ranked = top(summed, k, [F.desc("profit"), *ascending("affiliate_name")], per=["source"])
+    ranked = first_per(summed, ["source"], [F.desc("profit"), *ascending("affiliate_name")], k)
     return ranked.select("source", "affiliate_name", "place", *STEP_STAGES, *EARNINGS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.numbers import or_zero
-from leadlens.operators.frames import ascending, stacked, top
+from leadlens.operators.frames import ascending, first_per, stacked
 from leadlens.operators.lenders import ACCEPTANCE
 
 
@@ -47,36 +47,28 @@ def buyer_digest(
     )
     flagged = lenders.where("flag")
     their_tiers = tier_totals.join(flagged, "lender_id", "left_semi")
-    main_tiers = top(their_tiers, sizes.tiers_per_flagged, [F.desc("revenue"), F.asc("tier_id")], per=["lender_id"])
+    main_tiers = first_per(their_tiers, ["lender_id"], [F.desc("revenue"), "tier_id"], sizes.tiers_per_flagged)
+    movers = lenders.where(~F.col("flag")).orderBy(F.desc("stake"), "lender_id")
 
-    def first(rows: DataFrame, k: int, *order: Column) -> DataFrame:
-        return rows.orderBy(*order).limit(k)
-
-    by_lender = ascending("lender_id")
-    movers = first(lenders.where(~F.col("flag")), sizes.movers, F.desc("stake"), *by_lender)
     gaps, gap = weeks.select("lender_id", "revenue_gap").distinct(), F.col("revenue_gap")
-    moved = pairs.where(F.col("flag") | (F.col("enough") & (F.abs("rel_change") >= sizes.min_pair_change)))
+    falls = gaps.where(gap < 0).orderBy(gap.asc(), *ascending("lender_id"))
+    rises = gaps.where(gap > 0).orderBy(gap.desc(), *ascending("lender_id"))
+
+    pair_moved = F.col("flag") | (F.col("enough") & (F.abs("rel_change") >= sizes.min_pair_change))
+    moved = pairs.where(pair_moved).orderBy(F.desc("sold_value"), "lender_id", "affiliate_id")
     shifted = (
-        shifts.where((F.col("scope") == "lender") & (F.col("shift") != 0)).withColumnRenamed("buyer_id", "lender_id")
+        shifts.where((F.col("scope") == "lender") & (F.col("shift") != 0))
+        .withColumnRenamed("buyer_id", "lender_id")
+        .orderBy("lender_id", "metric", "band")
     )
     return stacked(
         [
             _section("flagged", flagged, "revenue"),
             _section("flagged_tier", main_tiers, "revenue", F.col("tier_id")),
-            _section("mover", movers, "stake"),
-            _section("fall", first(gaps.where(gap < 0), sizes.falls, gap.asc(), *by_lender), "revenue_gap"),
-            _section("rise", first(gaps.where(gap > 0), sizes.rises, gap.desc(), *by_lender), "revenue_gap"),
-            _section(
-                "pair",
-                first(moved, sizes.pairs, F.desc("sold_value"), *ascending("lender_id", "affiliate_id")),
-                "sold_value",
-                F.col("affiliate_id"),
-            ),
-            _section(
-                "shift",
-                first(shifted, sizes.shifts, *ascending("lender_id", "metric", "band")),
-                "rel_change",
-                F.concat_ws(":", "metric", "band"),
-            ),
+            _section("mover", movers.limit(sizes.movers), "stake"),
+            _section("fall", falls.limit(sizes.falls), "revenue_gap"),
+            _section("rise", rises.limit(sizes.rises), "revenue_gap"),
+            _section("pair", moved.limit(sizes.pairs), "sold_value", F.col("affiliate_id")),
+            _section("shift", shifted.limit(sizes.shifts), "rel_change", F.concat_ws(":", "metric", "band")),
         ]
     )

@@ -52,20 +52,26 @@ def ascending(*names: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
-def top(df: DataFrame, k: int, order: Sequence[Column], per: Sequence[str] = ()) -> DataFrame:
-    """The first `k` rows, overall or of each group, with their `place` from 1.
+def top(df: DataFrame, k: int, score: ColumnOrName, ties: Sequence[str] = ()) -> DataFrame:
+    """The `k` rows with the highest score, in order and with their `place` from 1.
 
-    Either way each task keeps only its own best `k` before the shuffle, so a huge group is harmless.
+    Equal scores go by the `ties` columns, ascending with nulls last. Each task passes on only its own best `k`.
     """
-    if not per:
-        return df.orderBy(*order).limit(k).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    order = F.struct(-column(score), *[part for name in ties for part in (F.isnull(name), F.col(name))])
+    best = df.select(order.alias("order"), F.struct("*").alias("row")).orderBy("order").limit(k)
+    table = best.agg(F.sort_array(F.collect_list(F.struct("order", "row"))).alias("ranked"))
+    return table.select(F.posexplode("ranked.row")).select((F.col("pos") + 1).alias("place"), "col.*")
+
+
+def first_per(df: DataFrame, per: Sequence[str], order: Sequence[ColumnOrName], k: int = 1) -> DataFrame:
+    """The first `k` rows of each group, with their `place`. Tasks drop the rest before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
     return df.withColumn("place", place).where(F.col("place") <= k)
 
 
 def newest(df: DataFrame, per: Sequence[str], by: Sequence[str], k: int = 1) -> DataFrame:
     """The `k` rows of each group with the highest values of `by`."""
-    return top(df, k, [F.desc(name) for name in by], per).drop("place")
+    return first_per(df, per, [F.desc(name) for name in by], k).drop("place")
 
 
 def top_with_rest(df: DataFrame, key: str, k: int, score: Column, summed: Sequence[str]) -> DataFrame:
@@ -74,7 +80,7 @@ def top_with_rest(df: DataFrame, key: str, k: int, score: Column, summed: Sequen
     `key` is unique and breaks ties. `members` counts the rows behind a place. In the folded row,
     the columns that are not `summed` are null.
     """
-    leaders = top(df, k, [score.desc(), *ascending(key)]).withColumn("members", F.lit(1))
+    leaders = top(df, k, score, [key]).withColumn("members", F.lit(1))
     taken = leaders.select(F.col(key).alias("taken"))
     rest = (
         df.join(F.broadcast(taken), F.col(key).eqNullSafe(F.col("taken")), "left_anti")

@@ -7,16 +7,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.labels import FUNNEL_CODES
 from leadlens.functions.numbers import percent
 from leadlens.functions.times import epoch_seconds, seconds_between
-from leadlens.operators.frames import side_by_side, top
+from leadlens.operators.frames import side_by_side
 from leadlens.operators.model import created_since, first_copies
 from leadlens.operators.sequences import in_sequence
-from leadlens.session import checkpointed, spooled
+from leadlens.session import checkpointed, concurrently, spooled
 
 JOURNEY_ORDER = ("created_utc", "event_id")
 QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
@@ -26,13 +26,15 @@ ARROW = " -> "
 
 def stage_volumes(events: DataFrame) -> DataFrame:
     """Each stage's volume, its share of all events, and the days on which it was first and last seen."""
-    overall = events.groupBy("stage_code").agg(
-        F.count("*").alias("events"),
-        F.count_distinct("application_id").alias("applications"),
-        F.min("created_utc").cast("date").alias("first_seen"),
-        F.max("created_utc").cast("date").alias("last_seen"),
+    stages = checkpointed(
+        events.groupBy("stage_code").agg(
+            F.count("*").alias("events"),
+            F.count_distinct("application_id").alias("applications"),
+            F.min("created_utc").cast("date").alias("first_seen"),
+            F.max("created_utc").cast("date").alias("last_seen"),
+        )
     )
-    return overall.withColumn("pct_of_events", percent("events", F.sum("events").over(Window.partitionBy())))
+    return stages.withColumn("pct_of_events", percent("events", stages.agg(F.sum("events")).scalar()))
 
 
 def stage_positions(events: DataFrame) -> DataFrame:
@@ -54,8 +56,11 @@ def stage_positions(events: DataFrame) -> DataFrame:
 
 def stage_profile(stage_events: DataFrame, since: datetime) -> DataFrame:
     """All-time volumes beside recent positions: the evidence for what an undocumented stage code means."""
-    recent = stage_positions(first_copies(stage_events, created_since(since)))
-    parts = [stage_volumes(first_copies(stage_events)), recent.withColumnRenamed("affiliates", "recent_affiliates")]
+    events, recent = first_copies(stage_events), first_copies(stage_events, created_since(since))
+    volumes, positions = concurrently(
+        events.sparkSession, [lambda: stage_volumes(events), lambda: stage_positions(recent)]
+    )
+    parts = [volumes, positions.withColumnRenamed("affiliates", "recent_affiliates")]
     return side_by_side(parts, ["stage_code"]).fillna(0, ["recent_affiliates", "placed_events"])
 
 
@@ -102,7 +107,7 @@ def journey_paths(stage_events: DataFrame, since: datetime, k: int = 20, min_eve
         .agg(F.max("created_utc").alias("last_utc"), F.count("*").alias("events"))
         .where(F.col("events") >= min_events)
     )
-    chosen = F.broadcast(checkpointed(top(candidates, k, [F.desc("last_utc"), F.asc("application_id")])))
+    chosen = F.broadcast(checkpointed(candidates.orderBy(F.desc("last_utc"), "application_id").limit(k)))
     mentioned = spooled(stage_events.join(chosen, "application_id", "left_semi").select("event_id").distinct())
     newer_ids = stage_events.where(F.col("event_id") >= mentioned.agg(F.min("event_id")).scalar())
     stretch = _joined_in_order(F.col("stage_code").cast("string"), *JOURNEY_ORDER)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadlens.functions.numbers import money_total, percent, ratio, total, totals
 from leadlens.functions.text import non_blank
 from leadlens.operators import series
-from leadlens.operators.frames import ascending, top
+from leadlens.operators.frames import top
 from leadlens.operators.lookups import with_lender, with_owner
 from leadlens.session import checkpointed
 from leadlens.settings import DateRange
@@ -128,7 +128,7 @@ def tier_league(tier_rows: DataFrame, period: DateRange, k: int = 40) -> DataFra
         .agg(*totals(["sent", "accepted"], EARNINGS))
         .where(F.col("sent") > 0)
     )
-    return top(summed, k, [F.desc("profit"), *ascending("tier_id", "tier_name")]).select(
+    return top(summed, k, "profit", ties=["tier_id", "tier_name"]).select(
         "place",
         "tier_id",
         "tier_name",
@@ -141,7 +141,7 @@ def tier_league(tier_rows: DataFrame, period: DateRange, k: int = 40) -> DataFra
 
 def latest_totals(report_totals: DataFrame, days: int = 90) -> DataFrame:
     """The newest days of the tier report's own totals."""
-    return top(report_totals, days, [F.desc("business_date")]).select(
+    return top(report_totals, days, F.unix_date("business_date")).select(
         "business_date", "place", "ignored", *COUNTS, *EARNINGS, percent("accepted", "sent").alias("conversion_pct")
     )
 

@@ -11,7 +11,7 @@ from leadlens.functions import ColumnOrName
 from leadlens.functions.labels import STAGES, stage_attribute
 from leadlens.functions.text import non_blank
 from leadlens.functions.times import date_key, financial_year, instant, local_time
-from leadlens.operators.frames import top
+from leadlens.operators.frames import first_per
 from leadlens.session import local_frame
 from leadlens.settings import DateRange
 
@@ -26,7 +26,7 @@ def first_copies(stage_events: DataFrame, where: Column | None = None) -> DataFr
     older history. If they do not, the result is the same, only slower.
     """
     if where is None:
-        return top(stage_events, 1, [F.asc("loaded_utc")], per=["event_id"]).drop("place")
+        return first_per(stage_events, ["event_id"], ["loaded_utc"]).drop("place")
     lowest = stage_events.where(where).agg(F.min("event_id")).scalar()
     return first_copies(stage_events.where(F.col("event_id") >= lowest)).where(where)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadlens.functions.numbers import exact_mean, money_total, or_zero, total, totals
 from leadlens.functions.text import id_from_name
 from leadlens.operators.affiliates import on_source_calendar
-from leadlens.operators.frames import newest, not_among, stacked, top
+from leadlens.operators.frames import first_per, newest, not_among, stacked
 from leadlens.settings import DateRange
 from leadlens.sources import reports
 
@@ -56,7 +56,7 @@ def daily_money(affiliate_rows: DataFrame, live: DataFrame | None, test_affiliat
         .agg(*totals(COUNTS, AMOUNTS))
     )
     both = stacked(rows.withColumn("is_live", F.lit(rows is live)) for rows in (finished, live) if rows is not None)
-    return top(both, 1, [F.asc("is_live")], per=SOURCE_DAY).select(*SOURCE_DAY, "is_live", *COUNTS, *AMOUNTS)
+    return first_per(both, SOURCE_DAY, ["is_live"]).select(*SOURCE_DAY, "is_live", *COUNTS, *AMOUNTS)
 
 
 def money_vs_norm(money: DataFrame, norm_days: DataFrame, period: DateRange) -> DataFrame:

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.labels import DECLINED, FILTER_FAILED, REACHED, is_reached, is_sold, status_label
 from leadlens.functions.numbers import MONEY, money_total, or_zero, percent, ratio, total, totals
 from leadlens.functions.text import non_empty, numbered
-from leadlens.operators.frames import ascending, not_among, side_by_side, top
+from leadlens.operators.frames import not_among, side_by_side, top
+from leadlens.session import checkpointed
 from leadlens.settings import DateRange
 
 ZERO_WHEN_MISSING = ("affiliate_id", "lender_id", "tier_id", "status_code", "cost")
@@ -171,18 +172,14 @@ def _of_live_lenders(tier_counts: DataFrame, period: DateRange, excluded_lenders
 
 def status_mix(tier_counts: DataFrame, period: DateRange, excluded_lenders: Iterable[int] = ()) -> DataFrame:
     """What came back from the period's pings, status by status."""
-    return (
+    statuses = checkpointed(
         _of_live_lenders(tier_counts, period, excluded_lenders)
         .groupBy("status_code")
         .agg(F.count_distinct("lender_id").alias("lenders"), *totals(["pings"], ["cost"]))
-        .select(
-            "status_code",
-            status_label().alias("status_label"),
-            is_reached().alias("is_reached"),
-            "pings", "lenders", "cost",
-            ratio("pings", F.sum("pings").over(Window.partitionBy())).alias("share"),
-        )
     )
+    labels = [status_label().alias("status_label"), is_reached().alias("is_reached")]
+    share = ratio("pings", statuses.agg(F.sum("pings")).scalar())
+    return statuses.select("status_code", *labels, "pings", "lenders", "cost", share.alias("share"))
 
 
 def reach(
@@ -212,11 +209,10 @@ def league(
         )
         .where(F.col("reached") > 0)
     )
-    return (
-        top(summed, k, [F.desc("reached"), *ascending("lender_id", "tier_id")])
-        .join(tiers.select("tier_id", "name", "lender_name"), "tier_id", "left")
+    named = (
+        summed.join(tiers.select("tier_id", "name", "lender_name"), "tier_id", "left")
         .select(
-            "place", "lender_id", "tier_id",
+            "lender_id", "tier_id",
             F.coalesce(non_empty("name"), numbered("tier", "tier_id")).alias("tier_name"),
             F.coalesce(non_empty("lender_name"), numbered("lender", "lender_id")).alias("lender_name"),
             non_empty("name").isNotNull().alias("resolved"),
@@ -224,3 +220,4 @@ def league(
             ratio("sold", "reached").alias("acceptance"),
         )
     )
+    return top(named, k, "reached", ties=["lender_id", "tier_id"])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.numbers import or_zero
+from leadlens.operators.frames import as_rows
 from leadlens.session import spooled
 
 
@@ -69,13 +70,20 @@ def in_sequence(
 def _carried_over(walked: DataFrame, keys: Sequence[str], previous: Sequence[str], earlier: Sequence[str]) -> DataFrame:
     """For each range, where the key that ended the range before it had got to."""
     through_row = [(F.col(f"earlier_{name}") + or_zero(name)).alias(f"earlier_{name}") for name in earlier]
-    last_rows = (
-        walked.groupBy("_range")
-        .agg(F.max(F.struct(*keys, "position", *previous, *through_row)).alias("last"))
-        .select("_range", "last.*")
+    ends = walked.groupBy("_range").agg(
+        F.min(F.struct(*keys)).alias("first"), F.max(F.struct(*keys, "position", *previous, *through_row)).alias("last")
     )
-    so_far = Window.partitionBy(*keys).orderBy("_range")
-    running = [F.sum(name).over(so_far).alias(name) for name in ["position", *(f"earlier_{name}" for name in earlier)]]
-    return last_rows.withColumn("_into", F.lead("_range").over(Window.orderBy("_range"))).select(
-        "_into", F.struct(*keys, *previous, *running).alias("_carry")
+    # Each range appears under its first key, to receive a carry, and under its last, to pass one on.
+    marks = as_rows(
+        *[{"closes": end == "last"} | {key: F.col(f"{end}.{key}") for key in keys} for end in ("first", "last")]
+    )
+    so_far = Window.partitionBy(*keys).orderBy("_range", "closes")
+    counted = ["position", *(f"earlier_{name}" for name in earlier)]
+    running = [F.sum(F.when(F.col("closes"), F.col(f"last.{name}"))).over(so_far).alias(name) for name in counted]
+    carry = F.struct(*keys, *[F.col(f"last.{name}").alias(name) for name in previous], *running)
+    return (
+        ends.select("_range", "last", marks)
+        .withColumns({"_into": F.lead("_range").over(so_far), "_carry": carry})
+        .where("closes")
+        .select("_into", "_carry")
     )

@@ -104,5 +104,6 @@ def export_report_pages(
     period = DateRange.ending(last_day or settings.yesterday, days)
     store = ReportStore(spark, f"{folder}/store")
     earliest = min(period.for_trends().start, norms.within_reach(DateRange.ending(period.end, 1)).start)
-    catch_up(store, Feeds(spark, data_dir), DateRange(earliest, period.end), settings)
+    if broken := catch_up(store, Feeds(spark, data_dir), DateRange(earliest, period.end), settings):
+        raise RuntimeError(f"the pages would be incomplete, because collecting {', '.join(broken)} failed")
     return Pages(store, period, settings).export(f"{folder}/pages/{period.start}_{period.end}")

@@ -20,8 +20,11 @@ class SourceTables:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._files = Folder(spark, self.folder)
 
     def path(self, name: str) -> str:
+        if not self._files.has(f"{name}.parquet"):
+            raise FileNotFoundError(f"there is no table {name} in {self.folder}")
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -33,7 +36,7 @@ class SourceTables:
         return self.spark.read.parquet(self.path(name))
 
     def stored_bytes(self, name: str) -> int:
-        return Folder(self.spark, self.folder).size(f"{name}.parquet")
+        return self._files.size(f"{name}.parquet")
 
     def for_parsing(self, name: str) -> DataFrame:
         """A table of JSON payloads, dealt out to all cores if its files are too few to occupy them.

@@ -48,6 +48,9 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(final.toString())
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path(name))
+
     def size(self, name: str) -> int:
         """Bytes stored in a file, or under a folder."""
         return self._files.getContentSummary(self._path(name)).getLength()

@@ -38,9 +38,20 @@ def test_a_plan_runs_with_settings_and_options(spark, small_data, tmp_path):
     )
 
 
-def test_an_option_that_the_plan_lacks_is_refused(small_data, capsys):
-    assert main(["run", "tier_league", "--data", small_data, "--set", "weeks=2"]) == 2
-    assert "does not take weeks" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("option", "complaint"),
+    [("weeks=2", "does not take weeks"), ("days=week", "type int"), ("tier_ids=7", "type Sequence")],
+)
+def test_an_option_that_does_not_fit_the_plan_is_refused(small_data, capsys, option, complaint):
+    assert main(["run", "tier_days", "--data", small_data, "--set", option]) == 2
+    assert complaint in capsys.readouterr().err
+
+
+def test_collecting_fails_for_a_missing_feed_but_not_for_days_without_input(spark, small_data, tmp_path):
+    request = ["collect", "--store", f"{tmp_path}/store", "--only", "quality", "--redo-days", "1", "--days", "60"]
+    request += ["--settings", str(EXAMPLES / "settings.toml")]
+    assert main([*request, "--data", small_data]) == 0
+    assert main([*request, "--data", f"{tmp_path}/nowhere"]) == 1
 
 
 @pytest.mark.parametrize(

@@ -108,7 +108,7 @@ def test_the_inventory_lists_the_largest_table_first(spark, small_data):
 def test_a_table_that_cannot_be_read_gets_a_note(spark, small_data, tmp_path, plan, export):
     plan(spark, small_data, str(tmp_path), tables=["absent", "leads"])
     written = spark.read.csv(f"{tmp_path}/{export}", header=True)
-    assert "PATH_NOT_FOUND" in only(written.where("table_name = 'absent'")).note
+    assert "no table absent" in only(written.where("table_name = 'absent'")).note
     assert set(rows(written.where("table_name = 'leads'"), "note")) == {(None,)}
 
 

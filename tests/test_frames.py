@@ -4,7 +4,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from leadlens.operators.frames import ascending, join_to_one, not_among, side_by_side, top, top_with_rest
+from leadlens.operators.frames import ascending, first_per, join_to_one, not_among, side_by_side, top, top_with_rest
 from leadlens.operators.sequences import in_sequence
 from tests.support import column, frame, rows
 
@@ -23,8 +23,8 @@ def test_side_by_side_lines_up_null_keys():
 def test_ties_in_a_ranking_go_by_key_with_nulls_last():
     scores = frame("team string, name string, score int", [("x", None, 5), ("x", "b", 5), ("y", "a", 5), ("y", "c", 9)])
     order = [F.desc("score"), *ascending("name")]
-    assert rows(top(scores, 3, order), "place", "name") == [(1, "c"), (2, "a"), (3, "b")]
-    assert rows(top(scores, 1, order, per=["team"]), "team", "name") == [("x", "b"), ("y", "c")]
+    assert rows(top(scores, 3, "score", ties=["name"]), "place", "name") == [(1, "c"), (2, "a"), (3, "b")]
+    assert rows(first_per(scores, ["team"], order), "team", "name") == [("x", "b"), ("y", "c")]
 
 
 def test_folding_the_rest_preserves_the_total():

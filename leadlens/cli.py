@@ -56,7 +56,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[common], help="run a ready-made plan")
     run.add_argument("plan", choices=all_plans(), metavar="plan")
-    run.add_argument("--data", required=True, help="folder of source tables, or for most reports a report store")
+    run.add_argument(
+        "--data", required=True, help="folder of source tables, or for most reports a report store or a warehouse"
+    )
     run.add_argument("--out", help="folder for what the plan itself writes")
     run.add_argument("--result", help="new folder for the plan's result; without it the first rows are shown")
     run.add_argument("--format", choices=FORMATS, default="parquet")
@@ -71,9 +73,10 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--dry-run", action="store_true", help="check the plan and show it, without reading anything")
     extract.set_defaults(command=_extract)
 
-    warehouse = commands.add_parser("warehouse", parents=[common], help="build the model from staging and check it")
+    warehouse = commands.add_parser("warehouse", parents=[common], help="update the model from staging and check it")
     warehouse.add_argument("--staging", required=True, help="folder of staged tables")
     warehouse.add_argument("--out", required=True, help="folder of the model's tables")
+    warehouse.add_argument("--rebuild", action="store_true", help="go through all stage events, not only the new ones")
     warehouse.set_defaults(command=_warehouse)
 
     collect = commands.add_parser("collect", parents=[common], help="reduce the days that the report store lacks")
@@ -163,7 +166,8 @@ def _warehouse(arguments: argparse.Namespace) -> int:
     settings, spark = _settings(arguments.settings), build_session(arguments.master)
     staging, warehouse = Staging(spark, arguments.staging), Warehouse(spark, arguments.out)
     staged = {copy.target: staging[copy.target] for copy in WAREHOUSE_PLAN}
-    warehouse.build(staged, settings.zone)
+    update = warehouse.build if arguments.rebuild else warehouse.refresh
+    update(staged, settings.zone)
     return _show_and_judge(
         validate_model(spark, warehouse.register(), staged, settings.now_utc), F.col("verdict") == "FAIL"
     )

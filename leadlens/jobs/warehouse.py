@@ -47,12 +47,24 @@ def aggregate_tables(base: Mapping[str, DataFrame], zone: str) -> dict[str, Data
     }
 
 
+def _with_month(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("month_key", (F.col("date_key") / 100).cast("int"))
+
+
+def _matching(rows: DataFrame, touched: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The rows whose key, null included, is among the touched ones, or with `left_anti` is not."""
+    keys = touched.select(F.col(key).alias("touched")).distinct()
+    return rows.join(keys, F.col(key).eqNullSafe(F.col("touched")), how)
+
+
 class Warehouse:
     """A folder with the model's tables. The facts are partitioned by `month_key`, the int yyyymm."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        # The highest event id that the funnels cover. It is written last, so a run that stops is redone.
+        self._summarised = PublishedTable(spark, f"{folder}/summarised")
 
     def table(self, name: str) -> PublishedTable:
         return PublishedTable(self.spark, f"{self.folder}/{name}", ["month_key"] if name in FACTS else [])
@@ -60,10 +72,32 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def exists(self) -> bool:
+        return self._summarised.version() > 0
+
     def build(self, staged: Mapping[str, DataFrame], zone: str) -> None:
         """Write all eleven tables. The aggregates read the written facts, so events are de-duplicated once."""
+        self._summarised.clear()
         self._write_all(base_tables(self.spark, staged, zone))
         self._write_all(aggregate_tables(self, zone))
+        self._summarised.replace(self._highest_event())
+
+    def refresh(self, staged: Mapping[str, DataFrame], zone: str) -> None:
+        """Give the same model as `build`, without going through the whole history of stage events again.
+
+        It relies on what staging guarantees: new events have higher ids than all staged before. They
+        are appended, and only the days and applications that they touch are summarised anew.
+        """
+        summarised = self._summarised.read("highest bigint").dropna().first()
+        if summarised is None:
+            return self.build(staged, zone)
+
+        arrived = staged["stage_events"].where(F.col("event_id") > self._highest_event().first().highest)
+        base = base_tables(self.spark, {**staged, "stage_events": arrived}, zone)
+        self.table("fact_stage").append(_with_month(base.pop("fact_stage")))
+        self._write_all(base)
+        self._write_all(aggregate_tables(self, zone) | self._funnels_beyond(summarised.highest, zone))
+        self._summarised.replace(self._highest_event())
 
     def merge_calendar(self, days: DataFrame) -> None:
         """Add the days that `dim_date` lacks. Stored days stay as they are, so merging again changes nothing."""
@@ -80,6 +114,25 @@ class Warehouse:
             rows.createOrReplaceTempView(name)
         return tables
 
+    def _highest_event(self) -> DataFrame:
+        return self["fact_stage"].agg(F.max("event_id").alias("highest"))
+
+    def _funnels_beyond(self, event_id: int, zone: str) -> dict[str, DataFrame]:
+        """The two stored funnels, with the rows that later events touch worked out again."""
+        events, journeys, days = self["fact_stage"], self["application_funnel"], self["stage_funnel"]
+        fresh = events.where(F.col("event_id") > event_id)
+        resumed = _with_month(_matching(journeys, fresh, "application_id"))
+        first_month = stacked([fresh, resumed]).agg(F.min("month_key")).first()[0]
+        nearby = events.where((F.col("month_key") >= first_month) | F.col("month_key").isNull())
+
+        def redone(stored: DataFrame, recomputed: DataFrame, key: str) -> DataFrame:
+            return _matching(stored, fresh, key, "left_anti").unionByName(_matching(recomputed, fresh, key))
+
+        return {
+            "application_funnel": redone(journeys, funnel.application_funnel(nearby, zone), "application_id"),
+            "stage_funnel": redone(days, funnel.stage_funnel(nearby, zone), "date_key"),
+        }
+
     def _write_all(self, tables: Mapping[str, DataFrame]) -> None:
         for rows in tables.values():
             ColumnGuard().check(rows.columns)
@@ -90,10 +143,8 @@ class Warehouse:
             self.merge_stages(rows)
         elif name == "dim_date":
             self.merge_calendar(rows)
-        elif name in FACTS:
-            self.table(name).replace(rows.withColumn("month_key", (F.col("date_key") / 100).cast("int")))
         else:
-            self.table(name).replace(rows)
+            self.table(name).replace(_with_month(rows) if name in FACTS else rows)
 
 
 def describe(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ from leadlens.jobs.store import ReportStore
 from leadlens.operators import funnel, norms
 from leadlens.operators.frames import stacked
 from leadlens.operators.model import created_since
-from leadlens.plans.feeds import Feeds
+from leadlens.plans.feeds import Feeds, open_feeds
 from leadlens.session import new_folder
 from leadlens.settings import EXAMPLE, DateRange, Settings
 
@@ -33,7 +33,7 @@ def dashboard_export(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, days: int = 90
 ) -> DataFrame:
     """Export the dashboard's data as JSON and CSV, and give what was written, per day and affiliate."""
-    written = export_dashboard(Feeds(spark, data_dir), days, out_dir or new_folder(spark, "dashboard"), settings)
+    written = export_dashboard(open_feeds(spark, data_dir), days, out_dir or new_folder(spark, "dashboard"), settings)
     return (
         stacked([written["applications"], written["accepts"], written["stage_counts"].drop("applications")])
         .groupBy("local_date", "affiliate_id")
@@ -47,25 +47,25 @@ def dashboard_export(
 
 def daily_stage_counts(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """The core funnel figures: distinct applications and events per day, affiliate and stage."""
-    recent = Feeds(spark, data_dir).events(created_since(settings.days_ago(days)))
+    recent = open_feeds(spark, data_dir).events(created_since(settings.days_ago(days)))
     return funnel.daily_stage_counts(recent, settings.zone)
 
 
 def daily_applications(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 90) -> DataFrame:
     """Applications and their mean loan per day and affiliate."""
-    recent = Feeds(spark, data_dir)["applications"].where(created_since(settings.days_ago(days)))
+    recent = open_feeds(spark, data_dir)["applications"].where(created_since(settings.days_ago(days)))
     return funnel.daily_applications(recent, settings.zone)
 
 
 def daily_accepts(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 90) -> DataFrame:
     """Applications sold and accept events per day of sale and affiliate."""
-    recent = Feeds(spark, data_dir)["accepts"].where(created_since(settings.days_ago(days)))
+    recent = open_feeds(spark, data_dir)["accepts"].where(created_since(settings.days_ago(days)))
     return funnel.daily_accepts(recent, settings.zone)
 
 
 def daily_volume(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """The dashboard's trend: applications, sales and sold rate per day."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     period, recent = _shown_period(feeds, days, settings)
     applied = funnel.daily_applications(feeds["applications"].where(recent), settings.zone)
     return funnel.daily_volume(applied, funnel.daily_accepts(feeds["accepts"].where(recent), settings.zone), period)
@@ -73,14 +73,14 @@ def daily_volume(spark: SparkSession, data_dir: str, settings: Settings = EXAMPL
 
 def funnel_totals(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """The dashboard's funnel, overall and per affiliate."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     period, recent = _shown_period(feeds, days, settings)
     return funnel.funnel_totals(funnel.daily_stage_counts(feeds.events(recent), settings.zone), period)
 
 
 def affiliate_summary(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """The dashboard's affiliate table: applications, sales, offers, declines and mean loan."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     period, recent = _shown_period(feeds, days, settings)
     return funnel.affiliate_summary(
         funnel.daily_applications(feeds["applications"].where(recent), settings.zone),
@@ -104,6 +104,6 @@ def export_report_pages(
     period = DateRange.ending(last_day or settings.yesterday, days)
     store = ReportStore(spark, f"{folder}/store")
     earliest = min(period.for_trends().start, norms.within_reach(DateRange.ending(period.end, 1)).start)
-    if broken := catch_up(store, Feeds(spark, data_dir), DateRange(earliest, period.end), settings):
+    if broken := catch_up(store, open_feeds(spark, data_dir), DateRange(earliest, period.end), settings):
         raise RuntimeError(f"the pages would be incomplete, because collecting {', '.join(broken)} failed")
     return Pages(store, period, settings).export(f"{folder}/pages/{period.start}_{period.end}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadlens.jobs import discovery
 from leadlens.operators import journeys, profiling, shapes
 from leadlens.operators.frames import stacked
-from leadlens.plans.feeds import Feeds
+from leadlens.plans.feeds import open_feeds
 from leadlens.session import new_folder
 from leadlens.settings import EXAMPLE, Settings
 from leadlens.sources.exports import export
@@ -32,7 +32,7 @@ PARENT_TABLES = {
 def table_inventory(spark: SparkSession, data_dir: str, tables: Sequence[str] = tuple(SCHEMAS)) -> DataFrame:
     """Every table's rows and columns, largest first, marking those small enough to be lookups."""
     return (
-        discovery.each_table(Feeds(spark, data_dir), tables, profiling.table_size)
+        discovery.each_table(open_feeds(spark, data_dir), tables, profiling.table_size)
         .orderBy(F.desc("table_rows"), "table_name")
     )
 
@@ -41,14 +41,14 @@ def profile_columns(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: Sequence[str] = PROFILED_TABLES
 ) -> DataFrame:
     """Every column's type, nulls, longest text and code values; also written as CSV, with notes on failed tables."""
-    profile = discovery.profile_columns(Feeds(spark, data_dir), tables)
+    profile = discovery.profile_columns(open_feeds(spark, data_dir), tables)
     export(profile, f"{out_dir or new_folder(spark, 'discovery')}/columns", "csv")
     return profile.drop("note")
 
 
 def sensitive_column_scan(spark: SparkSession, data_dir: str, tables: Sequence[str] = SCANNED_TABLES) -> DataFrame:
     """Columns whose names suggest banking, identity, credential or contact data, and how much they hold."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     return stacked(
         profiling.sensitive_columns(feeds.as_stored(name)).select(F.lit(name).alias("table_name"), "*")
         for name in tables
@@ -57,7 +57,7 @@ def sensitive_column_scan(spark: SparkSession, data_dir: str, tables: Sequence[s
 
 def key_candidates(spark: SparkSession, data_dir: str, tables: Sequence[str] = KEYED_TABLES) -> DataFrame:
     """Which id columns are unique, and how well each is contained in the table that it should refer to."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     parents = {column: table for column, table in PARENT_TABLES.items() if table in tables}
     return profiling.key_candidates({name: feeds.as_stored(name) for name in tables}, parents)
 
@@ -66,19 +66,19 @@ def date_coverage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: Sequence[str] = DATED_TABLES
 ) -> DataFrame:
     """How far every date column reaches, year by year; also written as CSV, with notes on failed tables."""
-    coverage = discovery.each_table(Feeds(spark, data_dir), tables, profiling.date_coverage)
+    coverage = discovery.each_table(open_feeds(spark, data_dir), tables, profiling.date_coverage)
     export(coverage, f"{out_dir or new_folder(spark, 'discovery')}/date_coverage", "csv")
     return coverage.drop("note")
 
 
 def custom_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names in the key/value table, with volume, users and lifespan."""
-    return profiling.field_profile(Feeds(spark, data_dir)["custom_values"])
+    return profiling.field_profile(open_feeds(spark, data_dir)["custom_values"])
 
 
 def json_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths and kinds of value in the raw report and metric payloads."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     reports = feeds.fetches().select(F.col("kind").alias("origin"), F.col("fetch_id").alias("payload_id"), "payload")
     metrics = feeds.lead_metrics().select(
         F.lit("lead_metrics").alias("origin"), F.col("metric_id").alias("payload_id"), "payload"
@@ -88,14 +88,14 @@ def json_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_profile(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
     """Each journey stage's volume and lifespan, who emits it, and where it usually falls in a journey."""
-    return journeys.stage_profile(Feeds(spark, data_dir)["stage_events"], settings.days_ago(days))
+    return journeys.stage_profile(open_feeds(spark, data_dir)["stage_events"], settings.days_ago(days))
 
 
 def journey_paths(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 2) -> DataFrame:
     """The twenty most recent journeys, as ordered stage paths."""
-    return journeys.journey_paths(Feeds(spark, data_dir)["stage_events"], settings.days_ago(days))
+    return journeys.journey_paths(open_feeds(spark, data_dir)["stage_events"], settings.days_ago(days))
 
 
 def stage_wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each affiliate's applications take from one stage to the next."""
-    return journeys.stage_waits(Feeds(spark, data_dir).events())
+    return journeys.stage_waits(open_feeds(spark, data_dir).events())

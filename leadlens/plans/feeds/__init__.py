@@ -1,7 +1,7 @@
-"""The daily tables that reports are made from, read from a report store or computed from the source tables.
+"""The tables that reports are made from: computed from the source tables, or read where they are stored.
 
-The store is the cheap way: the raw feeds are reduced once, and every report reads only counts. From
-the source tables a report needs no preparation, and its date filter still reaches the scan.
+A report store or a warehouse is the cheap way, as the raw rows are parsed, de-duplicated and counted
+only once. From the source tables a report needs no preparation, and its date filter reaches the scan.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.bands import ALL_METRICS, INCOME, SPLIT_METRICS, Metric
 from leadlens.jobs.store import ReportStore
+from leadlens.jobs.warehouse import Warehouse
 from leadlens.operators import histograms, lookups, pings, quality
 from leadlens.operators.buyers import BuyerMix
 from leadlens.operators.comparisons import Hours
@@ -153,7 +154,37 @@ class StoredFeeds(Feeds):
         return self._counts("quality_by_tier", period, metrics)
 
 
+class ModelFeeds(Feeds):
+    """Read from a warehouse, whose tables stand in for their sources and whose events need no de-duplicating."""
+
+    TABLES = {
+        "stage_events": "fact_stage",
+        "applications": "fact_application",
+        "accepts": "fact_accept",
+        "leads": "dim_lead",
+        "affiliates": "dim_affiliate",
+    }
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse.spark, warehouse.folder)
+        self._warehouse = warehouse
+
+    def path(self, name: str) -> str:
+        raise ValueError(f"this needs the source table {name}, but {self.folder} is a warehouse")
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.TABLES:
+            return super().__getitem__(name)
+        return self._warehouse[self.TABLES[name]].withColumnRenamed("affiliate_name", "name")
+
+    def events(self, where: Column | None = None) -> DataFrame:
+        return self["stage_events"].where(F.lit(True) if where is None else where)
+
+
 def open_feeds(spark: SparkSession, data_dir: str) -> Feeds:
-    """The feeds of a folder, be it a report store or source tables."""
-    store = ReportStore(spark, data_dir)
-    return StoredFeeds(store) if store.ledger.exists() else Feeds(spark, data_dir)
+    """The feeds of a folder, be it a report store, a warehouse or source tables."""
+    if (store := ReportStore(spark, data_dir)).ledger.exists():
+        return StoredFeeds(store)
+    if (warehouse := Warehouse(spark, data_dir)).exists():
+        return ModelFeeds(warehouse)
+    return Feeds(spark, data_dir)

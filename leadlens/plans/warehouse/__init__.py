@@ -10,7 +10,7 @@ from leadlens.functions.labels import is_stage
 from leadlens.jobs import warehouse
 from leadlens.jobs.staging import LOAD_STAMP, WAREHOUSE_PLAN
 from leadlens.operators import funnel, integrity, model
-from leadlens.plans.feeds import Feeds
+from leadlens.plans.feeds import open_feeds
 from leadlens.session import new_folder
 from leadlens.settings import EXAMPLE, Settings
 
@@ -22,53 +22,53 @@ def build_star_schema(
 ) -> DataFrame:
     """Write the whole model, make it queryable by name, and give each table's rows and date span."""
     built = warehouse.Warehouse(spark, out_dir or new_folder(spark, "warehouse"))
-    built.build(Feeds(spark, data_dir), settings.zone)
+    built.build(open_feeds(spark, data_dir), settings.zone)
     return warehouse.describe(built.register())
 
 
 def dim_affiliate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Affiliates with their group and commission terms, and without their credentials."""
-    return model.dim_affiliate(Feeds(spark, data_dir)["affiliates"])
+    return model.dim_affiliate(open_feeds(spark, data_dir)["affiliates"])
 
 
 def dim_lender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lenders, as the owners of their tiers."""
-    return model.dim_lender(Feeds(spark, data_dir)["lender_tiers"])
+    return model.dim_lender(open_feeds(spark, data_dir)["lender_tiers"])
 
 
 def dim_lead(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """People by state, city and local creation time, with no name or contact detail."""
-    return model.dim_lead(Feeds(spark, data_dir)["leads"], settings.zone)
+    return model.dim_lead(open_feeds(spark, data_dir)["leads"], settings.zone)
 
 
 def fact_application(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Every application with its local time, date key and loan-to-income ratio, and no personal column."""
-    return model.fact_application(Feeds(spark, data_dir)["applications"], settings.zone)
+    return model.fact_application(open_feeds(spark, data_dir)["applications"], settings.zone)
 
 
 def fact_accept(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Every recorded sale with its local time and date key."""
-    return model.fact_accept(Feeds(spark, data_dir)["accepts"], settings.zone)
+    return model.fact_accept(open_feeds(spark, data_dir)["accepts"], settings.zone)
 
 
 def fact_stage(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Stage events without replayed copies, labelled and dated in local time."""
-    return model.fact_stage(Feeds(spark, data_dir)["stage_events"], settings.zone)
+    return model.fact_stage(open_feeds(spark, data_dir)["stage_events"], settings.zone)
 
 
 def application_funnel(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """How far each application's journey got, how long it took and how it ended."""
-    return funnel.application_funnel(Feeds(spark, data_dir).events(), settings.zone)
+    return funnel.application_funnel(open_feeds(spark, data_dir).events(), settings.zone)
 
 
 def stage_funnel(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Per day and affiliate, the applications that reached each stage, as a percent of those received."""
-    return funnel.stage_funnel(Feeds(spark, data_dir).events(), settings.zone)
+    return funnel.stage_funnel(open_feeds(spark, data_dir).events(), settings.zone)
 
 
 def daily_performance(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Applications, distinct people and sales per day of application and affiliate."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     return funnel.daily_performance(
         feeds["applications"], feeds["accepts"], model.dim_affiliate(feeds["affiliates"]), settings.zone
     )
@@ -78,7 +78,7 @@ def validate_model(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
 ) -> DataFrame:
     """Run the fourteen post-load checks on the model of the staged columns, and write a report with the tally."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     staged = {
         copy.target: feeds[copy.source].select(*copy.columns, *([LOAD_STAMP] if copy.mark_column else []))
         for copy in WAREHOUSE_PLAN
@@ -92,12 +92,12 @@ def validate_model(
 
 def orphan_keys(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """The keys that break the unenforced links between tables, and stage codes that nobody has defined."""
-    return integrity.orphan_keys(Feeds(spark, data_dir), settings.zone)
+    return integrity.orphan_keys(open_feeds(spark, data_dir), settings.zone)
 
 
 def compare_sale_definitions(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Offers, accepts and applications over the week before yesterday, on two day boundaries."""
-    feeds, end = Feeds(spark, data_dir), datetime.combine(settings.yesterday, time.min)
+    feeds, end = open_feeds(spark, data_dir), datetime.combine(settings.yesterday, time.min)
     start = end - timedelta(weeks=1)
     candidates = {
         "offer_stage": feeds.events(is_stage("offer") & model.created_since(start - max(DAY_BOUNDARIES.values()))),

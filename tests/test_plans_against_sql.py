@@ -7,6 +7,7 @@ import pytest
 from leadlens.plans import all_plans
 from leadlens.plans.collection import collect_ping_log, rebuild_store
 from leadlens.plans.statements import statement, statement_files
+from leadlens.plans.warehouse import build_star_schema
 from tests.support import assert_matches_sql, write_awkward_copy, write_sources
 
 PLANS = all_plans()
@@ -18,13 +19,18 @@ FROM_STORE = """
     paid_acquisition latest_daily_totals lender_daily lender_trends tier_totals tier_league tier_days lender_weeks
     tier_events norm_days day_vs_norm intraday_pace lender_movers mix_price_breakdown period_vs_norm
 """.split()
+FROM_WAREHOUSE = """
+    application_funnel stage_funnel daily_performance compare_sale_definitions dashboard_export daily_stage_counts
+    daily_volume funnel_totals affiliate_summary stage_profile journey_paths
+""".split()
 CASES = [(name, tables) for tables in ("ordinary", "awkward", "empty") for name in STATED]
-CASES += [(name, "store") for name in FROM_STORE]
+CASES += [(name, "store") for name in FROM_STORE] + [(name, "warehouse") for name in FROM_WAREHOUSE]
 
 
 @pytest.fixture(scope="module")
 def folders(spark, data, small_data, tmp_path_factory):
-    store = str(tmp_path_factory.mktemp("store"))
+    store, warehouse = (str(tmp_path_factory.mktemp(name)) for name in ("store", "warehouse"))
+    build_star_schema(spark, data, out_dir=warehouse)
     collect_ping_log(spark, data, out_dir=store)
     rebuild_store(spark, data, out_dir=store)
     return {
@@ -32,6 +38,7 @@ def folders(spark, data, small_data, tmp_path_factory):
         "awkward": write_awkward_copy(small_data, tmp_path_factory.mktemp("awkward")),
         "empty": write_sources(tmp_path_factory.mktemp("empty")),
         "store": store,
+        "warehouse": warehouse,
     }
 
 
@@ -50,7 +57,7 @@ def results(spark, folders, request):
 
 @pytest.mark.parametrize(("name", "tables"), CASES)
 def test_plan_agrees_with_its_sql(request, results, folders, name, tables):
-    result, sources = results[request.node].result(), "ordinary" if tables == "store" else tables
+    result, sources = results[request.node].result(), "ordinary" if tables in ("store", "warehouse") else tables
     assert result.num_rows or sources != "ordinary"
     assert_matches_sql(result, statement(name), folders[sources])
 

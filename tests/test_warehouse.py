@@ -138,6 +138,37 @@ def test_building_twice_gives_the_same_model_and_keeps_hand_added_stages(spark,
     )
 
 
+def test_refreshing_after_a_stop_gives_the_model_that_a_full_build_would(spark, tmp_path):
+    last_year, june = at("2025-06-01"), at("2026-06-01")
+    first = [
+        event(1, "done", created_utc=last_year),
+        event(1, "resumed", created_utc=june),
+        event(8, "resumed", created_utc=None),
+        event(1, None),
+    ]
+    later = [
+        event(9, "resumed"),
+        event(1, "new"),
+        event(8, None, created_utc=None),
+        event(1, "done", event_id=1, loaded_utc=at("2027-01-01")),
+    ]
+    before, after = (
+        sound_tables() | {"stage_events": source("stage_events", events)} for events in (first, first + later)
+    )
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.refresh(before, ZONE)
+    with pytest.raises(Exception, match="lost"):
+        warehouse.refresh(
+            after | {"leads": after["leads"].withColumn("city", F.raise_error("lost").cast("string"))}, ZONE
+        )
+    warehouse.refresh(after, ZONE)
+
+    whole = base_tables(spark, after, ZONE)
+    for name, expected in (whole | aggregate_tables(whole, ZONE)).items():
+        assert rows(warehouse[name], *expected.columns) == rows(expected)
+    assert warehouse.table("fact_stage").unused_folders() == []
+
+
 def test_a_sound_model_passes_every_check(spark, tmp_path):
     write_validation_report(verdicts(spark, sound_tables()), f"{tmp_path}/report")
     report = only(spark.read.json(f"{tmp_path}/report"))

@@ -18,7 +18,6 @@ from leadlens.functions.numbers import or_zero, ratio, totals
 from leadlens.operators.frames import as_rows, not_among, stacked, top_with_rest
 from leadlens.operators.lookups import ALL_TRAFFIC, of_traffic
 from leadlens.operators.norms import HOURLY, PERIOD, norm_days, within_reach
-from leadlens.operators.pings import hour_of
 from leadlens.operators.series import zero_filled
 from leadlens.session import checkpointed, local_frame
 from leadlens.settings import DateRange, Settings
@@ -232,7 +231,7 @@ class DayComparison(_Comparison):
         return (
             self._table(["total"], "local_hour", self._clock)
             .withColumns(running)
-            .where((F.col("side") == "day") & (F.col("local_hour") <= self._mark.select(hour_of("as_of")).scalar()))
+            .where((F.col("side") == "day") & (F.col("local_hour") <= self._mark.select("last_hour").scalar()))
             .withColumn("trust", usual_leads / (usual_leads + HALF_TRUST_LEADS))
             .unpivot(["local_hour", "trust"], list(running), "measure", "running")
             .select("measure", "local_hour", "running.*", "trust")

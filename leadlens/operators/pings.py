@@ -108,15 +108,22 @@ def day_totals(pings: DataFrame) -> DataFrame:
 
 
 def day_marks(pings: DataFrame) -> DataFrame:
-    """Each day that has pings, with `as_of`: the minute of its newest timed ping, if any."""
+    """Each day that has pings, with the minute of its newest timed ping (`as_of`) and its `last_hour` with one.
+
+    The two can differ, because a day's log may also deliver pings that were made on another day.
+    """
     minutes = pings.select("business_date", F.substring("created_local", 1, 16).alias("minute")).distinct()
-    return minutes.groupBy("business_date").agg(F.max(F.when(is_timed("minute"), F.col("minute"))).alias("as_of"))
+    return (
+        minutes.withColumn("minute", F.when(is_timed("minute"), F.col("minute")))
+        .groupBy("business_date")
+        .agg(F.max("minute").alias("as_of"), F.max(hour_of("minute")).alias("last_hour"))
+    )
 
 
 def day_summary(pings: DataFrame) -> DataFrame:
     """Each day's totals, reach, sold value and `as_of`: enough to see whether a delivery is whole."""
     answers = pings.groupBy("business_date").agg(*outcomes()).drop("sold")
-    return side_by_side([day_totals(pings), answers, day_marks(pings)], ["business_date"])
+    return side_by_side([day_totals(pings), answers, day_marks(pings).drop("last_hour")], ["business_date"])
 
 
 def first_pings(pings: DataFrame) -> DataFrame:

@@ -133,7 +133,7 @@ class StoredFeeds(Feeds):
         return self._store["pings_by_pair"]
 
     def ping_days(self) -> DataFrame:
-        return self._store["ping_days"].drop("as_of", "is_complete")
+        return self._store["ping_days"].drop("as_of", "last_hour", "is_complete")
 
     def hours(self) -> Hours:
         return self._store.hours()

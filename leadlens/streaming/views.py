@@ -51,7 +51,7 @@ def day_marks(folder: str) -> DailyView:
     """`pings.day_marks` over a stream of pings. With the two views above it makes a live `comparisons.Hours`."""
 
     def merge(partials: DataFrame) -> DataFrame:
-        return partials.groupBy("business_date").agg(F.max("as_of").alias("as_of"))
+        return partials.groupBy("business_date").agg(*[F.max(name).alias(name) for name in ("as_of", "last_hour")])
 
     return DailyView(folder, pings.day_marks, merge)
 

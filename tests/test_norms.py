@@ -100,6 +100,12 @@ def test_a_day_on_pace_is_projected_to_end_on_the_norm_and_a_faster_one_is_half_
     ]
 
 
+def test_the_pace_runs_to_the_last_hour_even_if_its_ping_was_made_the_day_before():
+    log = source("pings", [ping(TODAY, "02:00"), ping(TODAY, created_local=f"{ago(1)}T05:00")])
+    traffic = comparisons.Hours(pings.hourly_leads(log), pings.hourly_sales(log), pings.day_marks(log))
+    assert comparisons.DayComparison(traffic, TODAY, EXAMPLE).pace().count() == 3 * 6
+
+
 def test_an_uncollected_day_is_left_out_of_both_sides():
     traffic = hours((1, 5, []), (8, 40, []), (15, 10, []), (22, 10, []), (9, 99, []))
     table = comparisons.PeriodComparison(traffic, EXAMPLE.last_days(2), EXAMPLE).by_day().where("scope = 'total'")

@@ -163,8 +163,10 @@ def _extract(arguments: argparse.Namespace) -> int:
 
 
 def _warehouse(arguments: argparse.Namespace) -> int:
-    settings, spark = _settings(arguments.settings), build_session(arguments.master)
-    staging, warehouse = Staging(spark, arguments.staging), Warehouse(spark, arguments.out)
+    settings = _settings(arguments.settings)
+    spark = build_session(arguments.master)
+    staging = Staging(spark, arguments.staging)
+    warehouse = Warehouse(spark, arguments.out)
     staged = {copy.target: staging[copy.target] for copy in WAREHOUSE_PLAN}
     update = warehouse.build if arguments.rebuild else warehouse.refresh
     update(staged, settings.zone)
@@ -174,8 +176,10 @@ def _warehouse(arguments: argparse.Namespace) -> int:
 
 
 def _collect(arguments: argparse.Namespace) -> int:
-    settings, spark = _settings(arguments.settings), build_session(arguments.master)
-    store, sources = ReportStore(spark, arguments.store), SourceTables(spark, arguments.data)
+    settings = _settings(arguments.settings)
+    spark = build_session(arguments.master)
+    store = ReportStore(spark, arguments.store)
+    sources = SourceTables(spark, arguments.data)
     period = settings.last_days(arguments.days)
     broken = catch_up(store, sources, period, settings, arguments.only, arguments.redo_days)
     collection_summary(store, period).orderBy("kind").show(truncate=False)
@@ -183,7 +187,8 @@ def _collect(arguments: argparse.Namespace) -> int:
 
 
 def _stream(arguments: argparse.Namespace) -> int:
-    settings, spark = _settings(arguments.settings), build_session(arguments.master)
+    settings = _settings(arguments.settings)
+    spark = build_session(arguments.master)
     schema, make_job = STREAMS[arguments.table]
     arriving = file_stream(spark, arguments.landing, schema, arguments.files_per_batch)
     make_job(arguments.out, settings).start(arriving, arguments.every).awaitTermination()

@@ -35,10 +35,13 @@ class Pages:
 
     def affiliates(self) -> Sections:
         period, settings = self._period, self._settings
-        rows, names, pairs = self._read("affiliate_rows"), self._read("affiliate_lookup"), self._read("pings_by_pair")
+        rows = self._read("affiliate_rows")
+        names = self._read("affiliate_lookup")
+        pairs = self._read("pings_by_pair")
         counts = self._read("quality_by_affiliate")
         bands = checkpointed(quality.affiliate_bands(counts, rows, INCOME.name, period, settings.test_affiliates))
-        trends, paid = affiliates.AffiliateTrends(rows, period, settings), affiliates.PaidAcquisition(rows, period)
+        trends = affiliates.AffiliateTrends(rows, period, settings)
+        paid = affiliates.PaidAcquisition(rows, period)
         return {
             "names": lambda: names,
             "funnel": lambda: affiliates.source_funnel(self._read("affiliate_totals"), period),
@@ -82,7 +85,9 @@ class Pages:
         }
 
     def day(self) -> Sections:
-        day, settings, hours = DateRange.ending(self._period.end, 1), self._settings, self._store.hours()
+        day = DateRange.ending(self._period.end, 1)
+        settings = self._settings
+        hours = self._store.hours()
         comparison = comparisons.DayComparison(hours, day.end, settings, self._read("affiliate_lookup"), self._traffic)
         norm_days = norms.norm_days(hours.marks, settings.today, norms.HOURLY).where(day.contains("target_date"))
         earnings = money.daily_money(self._read("affiliate_rows"), None, settings.test_affiliates)

@@ -137,7 +137,8 @@ class Staging:
     def append_new(self, target: str, rows: DataFrame, key: str, now_utc: datetime) -> None:
         """Append the rows above the mark, less any that a run which stopped before its mark has staged."""
         _, staged_up_to = self._beyond_mark(target, key)
-        table, new = self.table(target), rows.where(F.col(key) > staged_up_to)
+        table = self.table(target)
+        new = rows.where(F.col(key) > staged_up_to)
         if not table.version() or not new.isEmpty():
             table.append(new.withColumn(LOAD_STAMP, instant(now_utc)))
 

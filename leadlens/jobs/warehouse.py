@@ -119,7 +119,9 @@ class Warehouse:
 
     def _funnels_beyond(self, event_id: int, zone: str) -> dict[str, DataFrame]:
         """The two stored funnels, with the rows that later events touch worked out again."""
-        events, journeys, days = self["fact_stage"], self["application_funnel"], self["stage_funnel"]
+        events = self["fact_stage"]
+        journeys = self["application_funnel"]
+        days = self["stage_funnel"]
         fresh = events.where(F.col("event_id") > event_id)
         resumed = _with_month(_matching(journeys, fresh, "application_id"))
         first_month = stacked([fresh, resumed]).agg(F.min("month_key")).first()[0]

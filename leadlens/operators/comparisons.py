@@ -167,7 +167,8 @@ class _Comparison:
 
         The impacts of the `k` largest lenders and of everyone else add up to the whole change.
         """
-        share_day, share_norm = F.col("share_day"), F.col("share_norm")
+        share_day = F.col("share_day")
+        share_norm = F.col("share_norm")
         effects = (
             self._lenders(with_leads=False)
             .where((F.least("all.day.sold", "all.norm.sold") > 0) & (F.greatest("day.sold", "norm.sold") > 0))

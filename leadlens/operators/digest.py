@@ -50,7 +50,8 @@ def buyer_digest(
     main_tiers = first_per(their_tiers, ["lender_id"], [F.desc("revenue"), "tier_id"], sizes.tiers_per_flagged)
     movers = lenders.where(~F.col("flag")).orderBy(F.desc("stake"), "lender_id")
 
-    gaps, gap = weeks.select("lender_id", "revenue_gap").distinct(), F.col("revenue_gap")
+    gaps = weeks.select("lender_id", "revenue_gap").distinct()
+    gap = F.col("revenue_gap")
     falls = gaps.where(gap < 0).orderBy(gap.asc(), *ascending("lender_id"))
     rises = gaps.where(gap > 0).orderBy(gap.desc(), *ascending("lender_id"))
 

@@ -116,7 +116,8 @@ def _stage_figures(model: Mapping[str, DataFrame], staged: Mapping[str, DataFram
 
 
 def _outcome_figures(model: Mapping[str, DataFrame]) -> DataFrame:
-    offered, declined = F.col("received_offer"), F.col("declined")
+    offered = F.col("received_offer")
+    declined = F.col("declined")
     sums = model["application_funnel"].agg(
         F.count_if(offered & declined).alias("both"),
         F.count_if(offered | declined).alias("either"),
@@ -160,7 +161,8 @@ def validate_model(
         try:
             measured, note = passes[numbers]().collect(), None
         except Exception as error:
-            measured, note = [(None, None)] * len(numbers), log_failure(f"checks {numbers}", error)
+            measured = [(None, None)] * len(numbers)
+            note = log_failure(f"checks {numbers}", error)
         return [
             (number, CHECKS[number].name, found, base, _verdict(number, found, base), note)
             for number, (found, base) in zip(numbers, measured, strict=True)

@@ -56,7 +56,8 @@ def stage_positions(events: DataFrame) -> DataFrame:
 
 def stage_profile(stage_events: DataFrame, since: datetime) -> DataFrame:
     """All-time volumes beside recent positions: the evidence for what an undocumented stage code means."""
-    events, recent = first_copies(stage_events), first_copies(stage_events, created_since(since))
+    events = first_copies(stage_events)
+    recent = first_copies(stage_events, created_since(since))
     volumes, positions = concurrently(
         events.sparkSession, [lambda: stage_volumes(events), lambda: stage_positions(recent)]
     )

@@ -187,7 +187,8 @@ def lender_weeks(
         .agg(*totals(BUYER_TERMS.values(), ["revenue"]))
     )
     # Both sums stay decimal until the one division, so an unchanged lender's gap is exactly 0.
-    lender, is_last = Window.partitionBy("lender_id"), F.col("week_start") == starts[-1]
+    lender = Window.partitionBy("lender_id")
+    is_last = F.col("week_start") == starts[-1]
     before = F.sum(F.when(~is_last, F.col("revenue"))).over(lender)
     excess = F.sum(F.when(is_last, F.col("revenue"))).over(lender) * (weeks - 1) - before
     return series.zero_filled(weekly, ["lender_id"], F.lit(starts), along="week_start").withColumns(
@@ -205,9 +206,11 @@ def tier_events(
     """
     period = DateRange.ending(last_day, EVENT_DAYS)
     last_week = DateRange.ending(last_day, series.WEEK)
-    tier, day = Window.partitionBy("tier_id"), F.col("business_date")
+    tier = Window.partitionBy("tier_id")
+    day = F.col("business_date")
     offer_day = F.when(F.col("offered") > 0, day)
-    first_offer, last_offer = F.min(offer_day).over(tier), F.max(offer_day).over(tier)
+    first_offer = F.min(offer_day).over(tier)
+    last_offer = F.max(offer_day).over(tier)
 
     def summed(name: str, rows: Column) -> Column:
         return F.sum(F.when(rows, F.col(name)).otherwise(0)).over(tier)
@@ -233,7 +236,8 @@ def tier_events(
         )
         .when(stopped, event("stopped buying", last_week.start, period.start, last_week.start - timedelta(days=1)))
     )
-    in_stretch, stretch_days = day.between(F.col("first"), F.col("last")), F.datediff("last", "first") + 1
+    in_stretch = day.between(F.col("first"), F.col("last"))
+    stretch_days = F.datediff("last", "first") + 1
     return (
         _in_buyer_terms(tier_rows, tiers, period, excluded_lenders)
         .withColumn("finding", finding)

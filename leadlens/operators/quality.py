@@ -85,7 +85,8 @@ def quality_lift(pool_counts: DataFrame, period: DateRange, results: int = 4) ->
     )
 
     metric = Window.partitionBy("metric", "result")
-    rate, metric_leads = percent("n", "leads"), F.sum("leads").over(metric)
+    rate = percent("n", "leads")
+    metric_leads = F.sum("leads").over(metric)
     lift = rate - percent(F.sum("n").over(metric), metric_leads)
     figures = {
         "leads": F.col("leads"),

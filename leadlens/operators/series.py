@@ -118,8 +118,10 @@ def with_change(sums: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame
     Adds both rates, `rel_change`, `enough` (volume on both sides), `z_score`, and `shift`, which is
     -1 or +1 for a move that is both large and beyond chance, and otherwise 0.
     """
-    recent, earlier = F.col("recent_denominator"), F.col("earlier_denominator")
-    current, baseline = ratio("recent_numerator", recent), ratio("earlier_numerator", earlier)
+    recent = F.col("recent_denominator")
+    earlier = F.col("earlier_denominator")
+    current = ratio("recent_numerator", recent)
+    baseline = ratio("earlier_numerator", earlier)
     change = ratio(current - baseline, baseline)
     enough = F.least(recent, earlier) >= thresholds.min_volume
     pooled = ratio(F.col("recent_numerator") + F.col("earlier_numerator"), recent + earlier)

@@ -38,7 +38,8 @@ def repeat_applicant_export(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
 ) -> DataFrame:
     """Export each person's sequence of applications under a keyed pseudonym."""
-    sources, path = SourceTables(spark, data_dir), f"{out_dir or new_folder(spark, 'export')}/repeat_applicants"
+    sources = SourceTables(spark, data_dir)
+    path = f"{out_dir or new_folder(spark, 'export')}/repeat_applicants"
     rows = people.repeat_applications(sources["applications"], sources["accepts"], settings.zone, settings.export_key)
     export(rows, path, "parquet")
     return spark.read.schema(rows.schema).parquet(path)

@@ -30,7 +30,9 @@ def rebuild_store(
     The lookups go first, in a run of their own, so that names are there early. The full run then
     starts from the stored ledger, as it would after any stop, and skips them.
     """
-    feeds, period, first = Feeds(spark, data_dir), settings.last_days(days), _store(spark, out_dir)
+    feeds = Feeds(spark, data_dir)
+    period = settings.last_days(days)
+    first = _store(spark, out_dir)
     collection.catch_up(first, feeds, period, settings, kinds=["lender_lookup", "affiliate_lookup"])
     store = ReportStore(spark, first.folder)
     collection.catch_up(store, feeds, period, settings)

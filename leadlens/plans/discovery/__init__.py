@@ -13,6 +13,7 @@ from leadlens.operators.frames import stacked
 from leadlens.plans.feeds import open_feeds
 from leadlens.session import new_folder
 from leadlens.settings import EXAMPLE, Settings
+from leadlens.sources.catalog import SourceTables
 from leadlens.sources.exports import export
 from leadlens.sources.schemas import SCHEMAS
 
@@ -32,7 +33,7 @@ PARENT_TABLES = {
 def table_inventory(spark: SparkSession, data_dir: str, tables: Sequence[str] = tuple(SCHEMAS)) -> DataFrame:
     """Every table's rows and columns, largest first, marking those small enough to be lookups."""
     return (
-        discovery.each_table(open_feeds(spark, data_dir), tables, profiling.table_size)
+        discovery.each_table(SourceTables(spark, data_dir), tables, profiling.table_size)
         .orderBy(F.desc("table_rows"), "table_name")
     )
 
@@ -41,39 +42,39 @@ def profile_columns(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: Sequence[str] = PROFILED_TABLES
 ) -> DataFrame:
     """Every column's type, nulls, longest text and code values; also written as CSV, with notes on failed tables."""
-    profile = discovery.profile_columns(open_feeds(spark, data_dir), tables)
+    profile = discovery.profile_columns(SourceTables(spark, data_dir), tables)
     export(profile, f"{out_dir or new_folder(spark, 'discovery')}/columns", "csv")
     return profile.drop("note")
 
 
 def sensitive_column_scan(spark: SparkSession, data_dir: str, tables: Sequence[str] = SCANNED_TABLES) -> DataFrame:
     """Columns whose names suggest banking, identity, credential or contact data, and how much they hold."""
-    feeds = open_feeds(spark, data_dir)
+    sources = SourceTables(spark, data_dir)
     return stacked(
-        profiling.sensitive_columns(feeds.as_stored(name)).select(F.lit(name).alias("table_name"), "*")
+        profiling.sensitive_columns(sources.as_stored(name)).select(F.lit(name).alias("table_name"), "*")
         for name in tables
     )
 
 
 def key_candidates(spark: SparkSession, data_dir: str, tables: Sequence[str] = KEYED_TABLES) -> DataFrame:
     """Which id columns are unique, and how well each is contained in the table that it should refer to."""
-    feeds = open_feeds(spark, data_dir)
+    sources = SourceTables(spark, data_dir)
     parents = {column: table for column, table in PARENT_TABLES.items() if table in tables}
-    return profiling.key_candidates({name: feeds.as_stored(name) for name in tables}, parents)
+    return profiling.key_candidates({name: sources.as_stored(name) for name in tables}, parents)
 
 
 def date_coverage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: Sequence[str] = DATED_TABLES
 ) -> DataFrame:
     """How far every date column reaches, year by year; also written as CSV, with notes on failed tables."""
-    coverage = discovery.each_table(open_feeds(spark, data_dir), tables, profiling.date_coverage)
+    coverage = discovery.each_table(SourceTables(spark, data_dir), tables, profiling.date_coverage)
     export(coverage, f"{out_dir or new_folder(spark, 'discovery')}/date_coverage", "csv")
     return coverage.drop("note")
 
 
 def custom_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names in the key/value table, with volume, users and lifespan."""
-    return profiling.field_profile(open_feeds(spark, data_dir)["custom_values"])
+    return profiling.field_profile(SourceTables(spark, data_dir)["custom_values"])
 
 
 def json_shape(spark: SparkSession, data_dir: str) -> DataFrame:

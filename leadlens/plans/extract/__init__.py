@@ -44,11 +44,13 @@ def load_freshness(
 
 def guarded_copy_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy every column that the privacy guard allows, and list what the copies lack and how much that holds."""
-    sources, folder = SourceTables(spark, data_dir), out_dir or new_folder(spark, "guarded-copies")
+    sources = SourceTables(spark, data_dir)
+    folder = out_dir or new_folder(spark, "guarded-copies")
     guard = ColumnGuard(approved=["user_agent"])
 
     def copy_and_compare(name: str) -> DataFrame:
-        source, copy = sources.as_stored(name), PublishedTable(spark, f"{folder}/{name}")
+        source = sources.as_stored(name)
+        copy = PublishedTable(spark, f"{folder}/{name}")
         copy.replace(guard.select(source))
         return schema_diff(source, copy.read()).select(
             F.lit(name).alias("table_name"),

@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadlens.jobs.mapping import TierMapping
 from leadlens.operators import digest, lenders, mapping
 from leadlens.operators.lenders import COUNTS, EARNINGS
+from leadlens.operators.model import dim_lender
 from leadlens.operators.pairs import PairTrends
 from leadlens.operators.reconciliation import health_by_kind
 from leadlens.plans.affiliates import source_days
-from leadlens.plans.feeds import open_feeds
+from leadlens.plans.feeds import Feeds, open_feeds
 from leadlens.plans.reconciliation import collection_health
 from leadlens.session import checkpointed, concurrently, new_folder
 from leadlens.settings import EXAMPLE, Settings
@@ -77,7 +77,8 @@ def tier_days(
     tier_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Every calendar day of each tier, or of one lender's or some tiers, showing when it started or stopped."""
-    feeds, period = open_feeds(spark, data_dir), settings.last_days(days)
+    feeds = open_feeds(spark, data_dir)
+    period = settings.last_days(days)
     return lenders.tier_days(
         feeds.tier_rows(*BUYING), feeds.tier_lookup(), period, settings.excluded_lenders, lender_id, tier_ids
     )
@@ -99,40 +100,46 @@ def tier_events(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
     )
 
 
-def buyer_digest(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, days: int = 28
-) -> DataFrame:
-    """The buyer briefing, also written as one JSON document with tier events, source days and collection status."""
-    feeds, period, excluded = open_feeds(spark, data_dir), settings.last_days(days), settings.excluded_lenders
+def _digest_entries(feeds: Feeds, tier_rows: DataFrame, period: DateRange, settings: Settings) -> DataFrame:
     tiers = feeds.tier_lookup()
-    rows = checkpointed(
-        feeds.tier_rows(*COUNTS, *EARNINGS).where(settings.last_days(max(days, lenders.EVENT_DAYS)).contains())
-    )
-    shifts, alerts, pairs, events, sources, health = concurrently(
-        spark,
+    excluded = settings.excluded_lenders
+    shifts, alerts, pairs = concurrently(
+        feeds.spark,
         [
-            lambda: feeds.buyer_mix(period, rows, settings).shifts(),
-            lambda: checkpointed(lenders.LenderTrends(rows, tiers, period, excluded).alerts()),
+            lambda: feeds.buyer_mix(period, tier_rows, settings).shifts(),
+            lambda: checkpointed(lenders.LenderTrends(tier_rows, tiers, period, excluded).alerts()),
             lambda: PairTrends(feeds.pings_by_pair(), period, settings).drilldown(),
-            lambda: checkpointed(lenders.tier_events(rows, tiers, period.end, excluded)),
-            lambda: checkpointed(source_days(spark, data_dir, settings, days)),
-            lambda: checkpointed(health_by_kind(collection_health(spark, data_dir, settings))),
         ],
     )
-    totals, weeks = lenders.tier_totals(rows, tiers, period, excluded), lenders.lender_weeks(
-        rows, tiers, period.end, excluded
-    )
-    entries = checkpointed(digest.buyer_digest(alerts, totals, weeks, pairs, shifts))
-    names = tiers.groupBy("lender_id").agg(F.max(F.trim("lender_name")).alias("lender_name"))
-    named = entries.join(names, "lender_id", "left").select(*entries.columns, "lender_name")
-    document = {"entries": named, "tier_events": events, "source_days": sources, "collection": health}
+    totals = lenders.tier_totals(tier_rows, tiers, period, excluded)
+    weeks = lenders.lender_weeks(tier_rows, tiers, period.end, excluded)
+    return checkpointed(digest.buyer_digest(alerts, totals, weeks, pairs, shifts))
+
+
+def buyer_digest(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, days: int = 28
+) -> DataFrame:
+    """The buyer briefing, also written as one JSON document with tier events, source days and collection status."""
+    feeds = open_feeds(spark, data_dir)
+    tiers = feeds.tier_lookup()
+    needed = settings.last_days(max(days, lenders.EVENT_DAYS))
+    tier_rows = checkpointed(feeds.tier_rows(*COUNTS, *EARNINGS).where(needed.contains()))
+    sections = {
+        "entries": lambda: _digest_entries(feeds, tier_rows, settings.last_days(days), settings),
+        "lenders": lambda: dim_lender(tiers),
+        "tier_events": lambda: lenders.tier_events(tier_rows, tiers, settings.yesterday, settings.excluded_lenders),
+        "source_days": lambda: checkpointed(source_days(spark, data_dir, settings, days)),
+        "collection": lambda: checkpointed(health_by_kind(collection_health(spark, data_dir, settings))),
+    }
+    document = dict(zip(sections, concurrently(spark, sections.values()), strict=True))
     export_document(spark, document, f"{out_dir or new_folder(spark, 'briefing')}/buyer_digest")
-    return entries
+    return document["entries"]
 
 
 def apply_mapping_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the site's edits to the stored tier mapping, and give the audit of every field that changed."""
-    feeds, stored = open_feeds(spark, data_dir), TierMapping(spark, out_dir or new_folder(spark, "mapping"))
+    feeds = open_feeds(spark, data_dir)
+    stored = TierMapping(spark, out_dir or new_folder(spark, "mapping"))
     stored.apply(feeds["portal_log"], feeds.tier_lookup())
     return stored.audit.read()
 

@@ -24,7 +24,8 @@ def _all_totals(feeds: Feeds, purpose: str) -> DataFrame:
 
 def verify_additivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether single-day tier reports add up to each report fetched over a whole range."""
-    fetches, layout = Feeds(spark, data_dir).fetches(), reports.TIER_REPORT.only(*TIER_FIGURES)
+    fetches = Feeds(spark, data_dir).fetches()
+    layout = reports.TIER_REPORT.only(*TIER_FIGURES)
     ranges = (
         reports.parse_fetches(fetches.where(F.col("purpose") == "range"), layout, items=False)
         .where(F.col("report").isNotNull())
@@ -45,7 +46,8 @@ def reconcile_days(
 ) -> DataFrame:
     """Grade stored figures against restatements, each other and the ping log, and write a report of the findings."""
     feeds = Feeds(spark, data_dir)
-    stored, restated = _all_totals(feeds, "daily"), _all_totals(feeds, "recheck")
+    stored = _all_totals(feeds, "daily")
+    restated = _all_totals(feeds, "recheck")
     graded = checkpointed(
         reconciliation.reconcile_days(stored, restated, feeds["pings"], settings.last_days(days), settings)
     )

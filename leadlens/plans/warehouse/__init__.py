@@ -13,6 +13,7 @@ from leadlens.operators import funnel, integrity, model
 from leadlens.plans.feeds import open_feeds
 from leadlens.session import new_folder
 from leadlens.settings import EXAMPLE, Settings
+from leadlens.sources.catalog import SourceTables
 
 DAY_BOUNDARIES = {"utc": timedelta(0), "utc_plus_10": timedelta(hours=10)}
 
@@ -22,7 +23,7 @@ def build_star_schema(
 ) -> DataFrame:
     """Write the whole model, make it queryable by name, and give each table's rows and date span."""
     built = warehouse.Warehouse(spark, out_dir or new_folder(spark, "warehouse"))
-    built.build(open_feeds(spark, data_dir), settings.zone)
+    built.build(SourceTables(spark, data_dir), settings.zone)
     return warehouse.describe(built.register())
 
 
@@ -78,9 +79,9 @@ def validate_model(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
 ) -> DataFrame:
     """Run the fourteen post-load checks on the model of the staged columns, and write a report with the tally."""
-    feeds = open_feeds(spark, data_dir)
+    sources = SourceTables(spark, data_dir)
     staged = {
-        copy.target: feeds[copy.source].select(*copy.columns, *([LOAD_STAMP] if copy.mark_column else []))
+        copy.target: sources[copy.source].select(*copy.columns, *([LOAD_STAMP] if copy.mark_column else []))
         for copy in WAREHOUSE_PLAN
     }
     tables = warehouse.base_tables(spark, staged, settings.zone)
@@ -92,12 +93,13 @@ def validate_model(
 
 def orphan_keys(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """The keys that break the unenforced links between tables, and stage codes that nobody has defined."""
-    return integrity.orphan_keys(open_feeds(spark, data_dir), settings.zone)
+    return integrity.orphan_keys(SourceTables(spark, data_dir), settings.zone)
 
 
 def compare_sale_definitions(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Offers, accepts and applications over the week before yesterday, on two day boundaries."""
-    feeds, end = open_feeds(spark, data_dir), datetime.combine(settings.yesterday, time.min)
+    feeds = open_feeds(spark, data_dir)
+    end = datetime.combine(settings.yesterday, time.min)
     start = end - timedelta(weeks=1)
     candidates = {
         "offer_stage": feeds.events(is_stage("offer") & model.created_since(start - max(DAY_BOUNDARIES.values()))),

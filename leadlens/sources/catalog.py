@@ -43,7 +43,8 @@ class SourceTables:
 
         JSON compresses about thirty-fold, so a single file split can hold minutes of parsing.
         """
-        table, cores = self[name], self.spark.sparkContext.defaultParallelism
+        table = self[name]
+        cores = self.spark.sparkContext.defaultParallelism
         if self.stored_bytes(name) >= cores * MIN_PAYLOAD_BYTES_PER_CORE:
             return table
         return table.repartition(cores, table.columns[0])

@@ -39,7 +39,8 @@ class Folder:
 
     def create(self, name: str, text: str) -> None:
         """Make a new file that appears whole or not at all."""
-        draft, final = self._path(f"_draft-{uuid.uuid4().hex}"), self._path(name)
+        draft = self._path(f"_draft-{uuid.uuid4().hex}")
+        final = self._path(name)
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.jobs.collection import catch_up, collection_summary
+from leadlens.jobs.landing import read_landing
 from leadlens.jobs.staging import WAREHOUSE_PLAN, Staging, parse_plan
 from leadlens.jobs.store import KINDS, ReportStore
 from leadlens.jobs.warehouse import Warehouse
 from leadlens.operators.integrity import validate_model
+from leadlens.operators.pings import day_summary
 from leadlens.plans import all_plans
 from leadlens.session import build_session
 from leadlens.settings import Settings
@@ -87,6 +89,19 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--only", nargs="+", choices=KINDS, default=KINDS, metavar="KIND", help=", ".join(KINDS))
     collect.set_defaults(command=_collect)
 
+    repair = commands.add_parser("repair", parents=[common], help="mend a report store after the platform changed")
+    repair.add_argument("--store", required=True, help="folder of the report store")
+    repairs = repair.add_mutually_exclusive_group(required=True)
+    repairs.add_argument("--rename-metric", nargs=2, metavar=("OLD", "NEW"), help="join an old series to its new name")
+    repairs.add_argument("--affiliate-ids", action="store_true", help="fill missing ids from the stored names")
+    repair.set_defaults(command=_repair)
+
+    unpack = commands.add_parser("unpack", parents=[common], help="turn landed ping JSON into a pings table")
+    unpack.add_argument("--landing", required=True, help="folder of business_date=YYYY-MM-DD folders")
+    unpack.add_argument("--out", required=True, help="folder for the new pings.parquet and unreadable documents")
+    unpack.add_argument("--one-per-file", action="store_true", help="each file is one document, not one per line")
+    unpack.set_defaults(command=_unpack)
+
     stream = commands.add_parser("stream", parents=[common], help="keep a live table in step with arriving files")
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
@@ -186,6 +201,25 @@ def _collect(arguments: argparse.Namespace) -> int:
     return 1 if broken else 0
 
 
+def _repair(arguments: argparse.Namespace) -> int:
+    store = ReportStore(build_session(arguments.master), arguments.store)
+    if not store.ledger.exists():
+        raise FileNotFoundError(f"{arguments.store} is not a report store")
+    if arguments.rename_metric:
+        store.rename_metric(*arguments.rename_metric)
+    else:
+        store.fill_affiliate_ids()
+    return 0
+
+
+def _unpack(arguments: argparse.Namespace) -> int:
+    spark = build_session(arguments.master)
+    pings = read_landing(spark, arguments.landing, f"{arguments.out}/unreadable", arguments.one_per_file)
+    export(pings, f"{arguments.out}/pings.parquet", "parquet")
+    day_summary(pings).orderBy(F.desc("business_date")).show(truncate=False)
+    return 0 if spark.read.text(f"{arguments.out}/unreadable").isEmpty() else 1
+
+
 def _stream(arguments: argparse.Namespace) -> int:
     settings = _settings(arguments.settings)
     spark = build_session(arguments.master)
@@ -201,7 +235,7 @@ def _show_and_judge(outcomes: DataFrame, failed: Column) -> int:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Gives 0 on success, 1 if a table, a feed or a check failed, and 2 for a request that cannot be carried out."""
+    """Gives 0 on success, 1 if a table, feed, document or check failed, and 2 for an impossible request."""
     arguments = _parser().parse_args(argv)
     try:
         return arguments.command(arguments)

@@ -41,11 +41,12 @@ class ReportArchive:
         """The reports of a period that the ledger does not mark ok, newest first."""
         return self._pending(shards, period).orderBy(F.desc("business_date"), "kind", "shard_id")
 
-    def backfill(self, fetches: DataFrame, shards: DataFrame, period: DateRange, run_no: int) -> None:
+    def backfill(self, fetches: DataFrame, shards: DataFrame, period: DateRange) -> None:
         """Store the missing reports that `fetches` can supply, then mark them ok and the others failed.
 
         A report that is already ok is neither parsed nor replaced, even by a newer fetch.
         """
+        run_no = self.ledger().agg(or_zero(F.max("run_no")) + 1).scalar()
         pending = checkpointed(self._pending(shards, period))
         candidates = fetches.where(period.contains()).join(pending, KEY, "left_semi")
         items = or_zero(F.array_size("report.Items")).cast("bigint")
@@ -56,7 +57,7 @@ class ReportArchive:
 
         status = F.when(F.col("fetch_id").isNull(), FAILED).otherwise(OK)
         marks = pending.join(found, KEY, "left").select(
-            *KEY, status.alias("status"), F.lit(run_no).alias("run_no"), "fetch_id", "items"
+            *KEY, status.alias("status"), run_no.alias("run_no"), "fetch_id", "items"
         )
         self._ledger.upsert(marks, KEY)
 

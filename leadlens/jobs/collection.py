@@ -187,6 +187,7 @@ def catch_up(
 
     splits = [kind for kind in kinds if PARENT_KINDS[kind]]
     for wave in ([kind for kind in kinds if kind not in splits], splits):
+        # One row per kind, with at most the period's days.
         pending = store.ledger.missing(finished, wave).groupBy("kind").agg(F.collect_list("business_date")).collect()
         concurrently(store.spark, [partial(attempt, kind, days) for kind, days in pending])
     return sorted(broken)

@@ -14,6 +14,8 @@ from leadlens.operators.lenders import ACCEPTANCE
 
 @dataclass(frozen=True)
 class DigestSizes:
+    """How many entries each section keeps, and how far an unflagged pair must have moved to be one."""
+
     tiers_per_flagged: int = 4
     movers: int = 8
     falls: int = 10

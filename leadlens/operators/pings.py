@@ -140,6 +140,7 @@ def first_pings(pings: DataFrame) -> DataFrame:
 
 
 def count_first_pings(firsts: DataFrame) -> DataFrame:
+    """`first_pings` counted per day, hour and affiliate."""
     hour = hour_of("first.created_local").alias("local_hour")
     return firsts.groupBy("business_date", hour, "first.affiliate_id").agg(
         F.count("*").alias("leads"), F.count_if("sold").alias("sold_leads")

@@ -18,7 +18,6 @@ from leadlens.operators.pings import is_timed, outcomes, with_defaults
 from leadlens.operators.series import WEEK
 from leadlens.settings import DateRange, Settings
 
-GRADES = ("ok", "warn", "fail")
 # Each feed's own names for its volume, its sales and its money.
 FEED_FIGURES = {"tiers": ("sent", "accepted", "revenue"), **dict.fromkeys(SOURCES, ("received", "sold", "revenue"))}
 ADDITIVE_WITHIN = (0.97, 1.03)
@@ -37,9 +36,7 @@ CROSS_CHECK = Tolerance(0.01, 0.05, "warn")
 
 def worst_grade(grades: Column) -> Column:
     """The worst of an array of grades; `ok` if it is empty."""
-    return (
-        F.when(F.array_contains(grades, "fail"), "fail").when(F.array_contains(grades, "warn"), "warn").otherwise("ok")
-    )
+    return F.coalesce(*[F.when(F.array_contains(grades, grade), grade) for grade in ("fail", "warn")], F.lit("ok"))
 
 
 def verify_additivity(range_totals: DataFrame, day_totals: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leadlens.functions.labels import SOURCES
 from leadlens.functions.numbers import or_zero
 from leadlens.jobs import collection
+from leadlens.jobs.backfill import ReportArchive
 from leadlens.jobs.store import ReportStore
 from leadlens.operators.frames import stacked
 from leadlens.plans.feeds import Feeds
@@ -69,6 +70,23 @@ def collect_affiliate_reports(spark: SparkSession, data_dir: str, out_dir: str |
     return store["affiliate_rows"].drop("volume_comparison_pct")
 
 
+def missing_reports(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE,
+    out_dir: str | None = None,
+    days: int = 30,
+    redo_kind: str | None = None,
+) -> DataFrame:
+    """Archive the reports that the archive lacks, or all of `redo_kind`, and list those still to be fetched."""
+    feeds = Feeds(spark, data_dir)
+    archive = ReportArchive(spark, out_dir or new_folder(spark, "archive"))
+    if redo_kind:
+        archive.invalidate(redo_kind)
+    archive.backfill(feeds.fetches(), feeds["report_fetches"], settings.last_days(days))
+    return archive.missing(feeds["report_fetches"], settings.last_days(days))
+
+
 def rejected_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report fetch that failed or could not be read, with the reason."""
     return reports.rejected_fetches(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.operators import failures, pairs, pings, sketches
 from leadlens.plans.feeds import open_feeds
 from leadlens.session import new_folder
-from leadlens.settings import EXAMPLE, Settings
+from leadlens.settings import EXAMPLE, DateRange, Settings
 from leadlens.sources.published import PublishedTable
 
 
@@ -71,11 +73,28 @@ def pair_rolling_lines(spark: SparkSession, data_dir: str, settings: Settings =
     return pairs.PairTrends(pings_by_pair(spark, data_dir), settings.last_days(days), settings).lines()
 
 
-def approx_distinct_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 30) -> DataFrame:
-    """Store a sketch per day and affiliate, and estimate trailing distinct leads and applications from them."""
+def _stored_sketches(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     stored = PublishedTable(spark, out_dir or new_folder(spark, "sketches"), ["business_date"])
     stored.replace_days(sketches.daily_sketches(open_feeds(spark, data_dir)["pings"]))
-    return sketches.trailing_distinct(stored.read(), days)
+    return stored.read()
+
+
+def approx_distinct_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 30) -> DataFrame:
+    """Store a sketch per day and affiliate, and estimate trailing distinct leads and applications from them."""
+    return sketches.trailing_distinct(_stored_sketches(spark, data_dir, out_dir), days)
+
+
+def distinct_leads_in_range(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE,
+    out_dir: str | None = None,
+    days: int = 90,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Distinct leads and applications of one range, from stored sketches that may outlive the log's days."""
+    period = DateRange.ending(last_day or settings.yesterday, days)
+    return sketches.distinct_in_range(_stored_sketches(spark, data_dir, out_dir), period)
 
 
 def _decoded_failures(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -158,8 +158,11 @@ def parse_fetches(fetches: DataFrame, layout: Layout, items: bool = True) -> Dat
 
 
 def newest_good(parsed: DataFrame) -> DataFrame:
-    """One fetch per shard, kind and day, so that a later failure or a repeat changes nothing."""
-    return newest(parsed.where(F.col("report").isNotNull()), REPORT_KEY, ["fetched_utc", "fetch_id"])
+    """One fetch per shard, kind and day, so that a later failure or a repeat changes nothing.
+
+    The feed follows from the kind. It is in the key so that a filter on it is applied before parsing.
+    """
+    return newest(parsed.where(F.col("report").isNotNull()), ["feed", *REPORT_KEY], ["fetched_utc", "fetch_id"])
 
 
 def standing_reports(fetches: DataFrame, layout: Layout, purpose: str = "daily", items: bool = True) -> DataFrame:

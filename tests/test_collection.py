@@ -168,9 +168,9 @@ def test_a_backfill_keeps_what_is_ok_until_its_kind_is_invalidated(spark, tmp_pa
         + [fetch("tiers", ago(2), TIER_REPORT)]
     )
     everything = source("report_fetches", first + second)
-    archive.backfill(source("report_fetches", first), everything, TWO_DAYS, run_no=1)
+    archive.backfill(source("report_fetches", first), everything, TWO_DAYS)
     archive.invalidate("affiliates")
-    archive.backfill(everything, everything, TWO_DAYS, run_no=2)
+    archive.backfill(everything, everything, TWO_DAYS)
 
     ok = archive.ledger().where(F.col("status") == "ok")
     assert rows(ok, "fetch_id", "run_no", "items") == [(1, 1, 1), (4, 2, 0), (5, 2, 1)]

@@ -4,15 +4,18 @@ import pytest
 
 from leadlens.cli import main
 from leadlens.jobs.staging import WAREHOUSE_PLAN, parse_plan
+from leadlens.jobs.store import ReportStore
 from leadlens.jobs.warehouse import Warehouse
 from leadlens.operators.comparisons import DayComparison, Hours
 from leadlens.plans import all_plans
+from leadlens.plans.collection import collect_lead_quality
 from leadlens.plans.lenders import tier_days
 from leadlens.plans.norms import day_vs_norm
+from leadlens.plans.pings import ping_day_totals
 from leadlens.plans.warehouse import stage_funnel
 from leadlens.settings import EXAMPLE, Settings
 from leadlens.streaming import views
-from tests.support import at, rows
+from tests.support import applicant, at, rows, write_sources
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 
@@ -78,3 +81,21 @@ def test_the_live_tables_give_the_same_day_page_as_the_log(spark, small_data, tm
         live.append(getattr(views, table)(f"{tmp_path}/{table}").read(spark))
     page = DayComparison(Hours(*live), EXAMPLE.today, EXAMPLE).by_hour()
     assert rows(page) == rows(day_vs_norm(spark, small_data, traffic="all"))
+
+
+def test_landed_json_is_unpacked_into_a_table_that_plans_can_read(spark, tmp_path):
+    day = tmp_path / "landing" / "business_date=2026-10-13"
+    day.mkdir(parents=True)
+    # The second document is cut off on purpose.
+    (day / "pings.json").write_text('[{"Id":1,"LeadId":"a"},{"Id":2,"LeadId":"a"}]\n[{"Id":3')
+    assert main(["unpack", "--landing", f"{tmp_path}/landing", "--out", f"{tmp_path}/sources"]) == 1
+    assert rows(ping_day_totals(spark, f"{tmp_path}/sources")) == [(EXAMPLE.yesterday, 2, 1, 0)]
+
+
+def test_a_store_is_repaired_in_place(spark, tmp_path):
+    request = ["repair", "--store", f"{tmp_path}/store", "--rename-metric", "Age", "ApplicantAge"]
+    assert main(request) == 2
+    sources = write_sources(tmp_path / "sources", lead_metrics=[applicant({"Age": 30})])
+    collect_lead_quality(spark, sources, f"{tmp_path}/store")
+    assert main(request) == 0
+    assert rows(ReportStore(spark, f"{tmp_path}/store")["quality"], "metric", "n") == [("ApplicantAge", 1)]

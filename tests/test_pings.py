@@ -6,9 +6,9 @@ import pytest
 from leadlens import DateRange
 from leadlens.operators import failures, lookups, pings, sketches
 from leadlens.operators.pairs import PairTrends
-from leadlens.plans.pings import approx_distinct_leads
+from leadlens.plans.pings import approx_distinct_leads, distinct_leads_in_range
 from leadlens.settings import EXAMPLE
-from tests.support import MONTH, YESTERDAY, ago, at, column, database, frame, only, ping, rows, source
+from tests.support import MONTH, YESTERDAY, ago, at, column, database, frame, only, ping, rows, source, write_sources
 
 
 @pytest.fixture(scope="module")
@@ -149,3 +149,15 @@ def test_the_trailing_window_is_thirty_calendar_days_and_ignores_missing_ids():
         (0, 2, 1, 0),
         (5, 2, 1, 0),
     ]
+
+
+def test_stored_sketches_still_answer_for_days_that_the_log_has_dropped(spark, tmp_path):
+    logs = {
+        "older": [ping(ago(5), lead_id=lead) for lead in "ab"],
+        "newer": [ping(ago(1), lead_id=lead) for lead in ("b", "c", "c", None)],
+    }
+    for name, log in logs.items():
+        estimates = distinct_leads_in_range(
+            spark, write_sources(tmp_path / name, pings=log), out_dir=f"{tmp_path}/sketches"
+        )
+    assert rows(estimates) == [("affiliate", 0, 6, 3, 0), ("all", None, 6, 3, 0)]

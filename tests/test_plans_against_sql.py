@@ -70,6 +70,7 @@ def test_a_plan_that_needs_raw_rows_says_so_when_given_a_store(spark, folders):
 def test_the_plans_without_sql_are_those_with_tests_of_their_own():
     assert set(PLANS) - set(STATED) == {
         "approx_distinct_leads",
+        "distinct_leads_in_range",
         "export_report_pages",
         "json_shape",
         "lead_sale_score",

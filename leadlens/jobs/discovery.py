@@ -13,39 +13,36 @@ from leadlens.operators.frames import stacked
 from leadlens.session import concurrently, local_frame, log_failure
 from leadlens.sources.catalog import DatabaseTables, SourceTables
 
+Source = SourceTables | DatabaseTables
+NOTES_SCHEMA = "table_name string, note string"
 
-def _gathered(
-    source: SourceTables | DatabaseTables, names: Sequence[str], profile: Callable[[str], DataFrame]
-) -> DataFrame:
-    """Profiles have a row per column, or per column and year, so each is brought back and they form one partition."""
 
-    def attempt(name: str) -> DataFrame:
+def _gathered(source: Source, names: Sequence[str], profile: Callable[[str], DataFrame]) -> DataFrame:
+    """Run each table's profile on its own. Only the result, a row per column or column and year, is brought back."""
+    notes = []
+
+    def attempt(name: str) -> DataFrame | None:
         try:
             rows = profile(name).select(F.lit(name).alias("table_name"), "*")
             return local_frame(source.spark, rows.collect(), rows.schema)
         except Exception as error:
-            return local_frame(
-                source.spark, [(name, log_failure(f"profiling {name}", error))], "table_name string, note string"
-            )
-
-    gathered = stacked(
-        [
-            *concurrently(source.spark, [partial(attempt, name) for name in names]),
-            local_frame(source.spark, [], "note string"),
-        ]
-    )
-    return gathered.select(*[name for name in gathered.columns if name != "note"], "note").coalesce(1)
-
-
-def each_table(
-    source: SourceTables | DatabaseTables, names: Sequence[str], profile: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+            notes.append((name, log_failure(f"profiling {name}", error)))
+            return None
+
+    profiles = concurrently(source.spark, [partial(attempt, name) for name in names])
+    found = [rows for rows in profiles if rows is not None]
+    return stacked([*found, local_frame(source.spark, notes, NOTES_SCHEMA)]).coalesce(1)
+
+
+def each_table(source: Source, names: Sequence[str], profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One of the `profiling` operators over each table. A table that fails gets one row, with a `note`."""
     return _gathered(source, names, lambda name: profile(source.as_stored(name)))
 
 
-def profile_columns(source: SourceTables | DatabaseTables, names: Sequence[str]) -> DataFrame:
+def profile_columns(source: Source, names: Sequence[str]) -> DataFrame:
     """`profiling.column_profile` of each table, with the table's stored size."""
-    return _gathered(
-        source, names, lambda name: profiling.column_profile(source.as_stored(name), source.stored_bytes(name))
-    )
+
+    def profile(name: str) -> DataFrame:
+        return profiling.column_profile(source.as_stored(name), source.stored_bytes(name))
+
+    return _gathered(source, names, profile)

@@ -8,7 +8,6 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlens.functions.numbers import total
 from leadlens.functions.text import non_blank
 from leadlens.functions.times import local_date
 from leadlens.operators.model import created_since
@@ -50,14 +49,13 @@ def weekly_failures(decoded: DataFrame, last_day: date) -> DataFrame:
     """Each tier's failed filters in the week to `last_day`, the week before, and four weeks back."""
     weeks = {name: DateRange.ending(last_day - timedelta(weeks=back), 7) for name, back in WEEKS_BACK.items()}
     day_before = min(week.start for week in weeks.values()) - timedelta(days=1)
+    ranking = Window.partitionBy("tier_id").orderBy(F.desc("last_week"), "filter_name")
     return (
         decoded.where(created_since(datetime.combine(day_before, time.min)))
         .groupBy("tier_id", "filter_name")
-        .agg(*[total(F.lit(1), week.contains("local_date")).alias(name) for name, week in weeks.items()])
+        .agg(*[F.count_if(week.contains("local_date")).alias(name) for name, week in weeks.items()])
         .where(F.greatest(*weeks) > 0)
-        .withColumn(
-            "place", F.row_number().over(Window.partitionBy("tier_id").orderBy(F.desc("last_week"), "filter_name"))
-        )
+        .withColumn("place", F.row_number().over(ranking))
     )
 
 

@@ -112,9 +112,11 @@ def day_marks(pings: DataFrame) -> DataFrame:
 
     The two can differ, because a day's log may also deliver pings that were made on another day.
     """
-    minutes = pings.select("business_date", F.substring("created_local", 1, 16).alias("minute")).distinct()
+    # Reading the count keeps the optimizer from dropping this step and sorting every ping instead.
+    minutes = pings.groupBy("business_date", F.substring("created_local", 1, 16).alias("minute")).count()
     return (
-        minutes.withColumn("minute", F.when(is_timed("minute"), F.col("minute")))
+        minutes.where(F.col("count") > 0)
+        .withColumn("minute", F.when(is_timed("minute"), F.col("minute")))
         .groupBy("business_date")
         .agg(F.max("minute").alias("as_of"), F.max(hour_of("minute")).alias("last_hour"))
     )

@@ -37,9 +37,8 @@ def affiliate_bands(
     test_affiliates: Iterable[int] = (),
 ) -> DataFrame:
     """Leads and sales per band for each affiliate, under every source whose report has ever named it."""
-    members = (
-        affiliate_rows.where(not_among("affiliate_id", test_affiliates)).select("source", "affiliate_id").distinct()
-    )
+    real = affiliate_rows.where(not_among("affiliate_id", test_affiliates))
+    members = real.select("source", "affiliate_id").distinct()
     return _leads_and_sales(affiliate_counts, metric, period, "affiliate_id").join(members, "affiliate_id")
 
 
@@ -88,14 +87,13 @@ def quality_lift(pool_counts: DataFrame, period: DateRange, results: int = 4) ->
     rate = percent("n", "leads")
     metric_leads = F.sum("leads").over(metric)
     lift = rate - percent(F.sum("n").over(metric), metric_leads)
+    size = F.abs(lift)
     figures = {
         "leads": F.col("leads"),
         "share_pct": percent("leads", metric_leads),
         "rate_pct": rate,
         "lift_points": lift,
-        "mark": F.when(F.abs(lift) >= STRONG_LIFT, "strong").when(
-            F.abs(lift) >= MARKED_LIFT, "marked"
-        ).otherwise("none"),
+        "mark": F.when(size >= STRONG_LIFT, "strong").when(size >= MARKED_LIFT, "marked").otherwise("none"),
     }
     shown = F.col("leads") >= MIN_SHOWN_LEADS
     return cells.select(

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,9 +47,7 @@ def in_sequence(
     )
 
     carried = _carried_over(walked, keys, previous, earlier)
-    continues = reduce(
-        and_, [F.col(key).eqNullSafe(F.col(f"_carry.{key}")) for key in keys], F.col("_range") == F.col("_into")
-    )
+    continues = [F.col("_range") == F.col("_into"), *[F.col(key).eqNullSafe(F.col(f"_carry.{key}")) for key in keys]]
     opens_range = F.col("position") == 1
     return (
         walked.join(F.broadcast(carried), continues, "left")

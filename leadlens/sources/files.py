@@ -37,13 +37,17 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
+    def uri(self, name: str) -> str:
+        """The full address of a name, file system included."""
+        return self._files.makeQualified(self._path(name)).toString()
+
+    def create(self, name: str, content: str | bytes) -> None:
         """Make a new file that appears whole or not at all."""
         draft = self._path(f"_draft-{uuid.uuid4().hex}")
         final = self._path(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):

@@ -29,7 +29,7 @@ class Pages:
     def __init__(self, store: ReportStore, period: DateRange, settings: Settings, traffic: str = ALL_TRAFFIC) -> None:
         self._store = store
         self._read = cache(store.__getitem__)
-        self._period = settings.custom_range(period.start, period.end)
+        self._period = period if period.rolling else settings.custom_range(period.start, period.end)
         self._settings = settings
         self._traffic = traffic
 

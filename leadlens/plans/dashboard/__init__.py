@@ -101,7 +101,7 @@ def export_report_pages(
 ) -> DataFrame:
     """Bring a report store up to date, export the site's four pages from it as JSON, and list their sections."""
     folder = out_dir or new_folder(spark, "site")
-    period = DateRange.ending(last_day or settings.yesterday, days)
+    period = settings.last_days(days, last_day)
     store = ReportStore(spark, f"{folder}/store")
     earliest = min(period.for_trends().start, norms.within_reach(DateRange.ending(period.end, 1)).start)
     if broken := catch_up(store, open_feeds(spark, data_dir), DateRange(earliest, period.end), settings):

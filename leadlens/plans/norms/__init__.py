@@ -76,7 +76,7 @@ def period_vs_norm(
 ) -> DataFrame:
     """Up to 90 days, each beside its own typical day, in total and per lender and affiliate."""
     feeds = open_feeds(spark, data_dir)
-    period = DateRange.ending(last_day or settings.yesterday, days)
+    period = settings.last_days(days, last_day)
     return comparisons.PeriodComparison(feeds.hours(), period, settings, feeds.affiliate_lookup(), traffic).by_day()
 
 

@@ -93,7 +93,7 @@ def distinct_leads_in_range(
     last_day: date | None = None,
 ) -> DataFrame:
     """Distinct leads and applications of one range, from stored sketches that may outlive the log's days."""
-    period = DateRange.ending(last_day or settings.yesterday, days)
+    period = settings.last_days(days, last_day)
     return sketches.distinct_in_range(_stored_sketches(spark, data_dir, out_dir), period)
 
 

@@ -11,20 +11,23 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_RANGE_DAYS = 366
 TREND_DAYS = 28
 
 
 @dataclass(frozen=True)
 class DateRange:
-    """Business dates from `start` to `end`, both included. It is empty when `end` comes first."""
+    """Business dates from `start` to `end`, both included. It is empty when `end` comes first.
+
+    A `rolling` range was counted back from today, where any other was picked by its dates.
+    """
 
     start: date
     end: date
+    rolling: bool = field(default=False, compare=False)
 
     @classmethod
-    def ending(cls, end: date, days: int) -> DateRange:
-        return cls(end - timedelta(days=days - 1), end)
+    def ending(cls, end: date, days: int, rolling: bool = False) -> DateRange:
+        return cls(end - timedelta(days=days - 1), end, rolling)
 
     @property
     def days(self) -> int:
@@ -43,10 +46,13 @@ class DateRange:
         return F.sequence(F.lit(self.start), F.lit(self.end))
 
     def for_trends(self) -> DateRange:
-        """The dates a trend reads: a short range reaches back, so that its last week has a baseline."""
+        """The dates a trend reads: a short range reaches back, so that its last week has a baseline.
+
+        It reaches `TREND_DAYS` back from today if it is rolling, and from its own end if not.
+        """
         if self.days >= TREND_DAYS:
             return self
-        return DateRange(self.end - timedelta(days=TREND_DAYS), self.end)
+        return DateRange.ending(self.end, TREND_DAYS if self.rolling else TREND_DAYS + 1)
 
 
 @dataclass(frozen=True)
@@ -82,19 +88,21 @@ class Settings:
     def yesterday(self) -> date:
         return self.today - timedelta(days=1)
 
-    def last_days(self, days: int) -> DateRange:
-        """The newest `days` finished days."""
-        return DateRange.ending(self.yesterday, days)
+    def last_days(self, days: int, last_day: date | None = None) -> DateRange:
+        """The newest `days` finished days, or as many up to `last_day`, which has to be finished."""
+        if last_day is None:
+            return DateRange.ending(self.yesterday, days, rolling=True)
+        if last_day > self.yesterday:
+            raise ValueError(f"{last_day} has not finished; a range ends on {self.yesterday} at the latest")
+        return DateRange.ending(last_day, days)
 
     def days_ago(self, days: int) -> datetime:
         """The UTC instant `days` whole days before now."""
         return self.now_utc - timedelta(days=days)
 
-    def custom_range(self, start: date, end: date, max_days: int = MAX_RANGE_DAYS) -> DateRange:
-        """A picked range made usable: in order, over by yesterday and at most `max_days` long."""
-        start, end = sorted((start, end))
-        end = min(end, self.yesterday)
-        return DateRange(min(max(start, end - timedelta(days=max_days - 1)), end), end)
+    def custom_range(self, start: date, end: date) -> DateRange:
+        """The range between two picked dates, given in either order. Both have to be finished."""
+        return self.last_days(abs((end - start).days) + 1, max(start, end))
 
 
 # The marketplace that the ready-made plans describe unless they are given other settings.

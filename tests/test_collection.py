@@ -77,10 +77,11 @@ def test_unreadable_payloads_are_counted(filled):
 
 
 def test_pages_are_built_even_from_a_single_day_with_missing_figures(spark, filled, tmp_path):
-    index = Pages(filled, DateRange(TODAY, ago(2)), EXAMPLE).export(str(tmp_path), ["lenders", "day"])
+    index = Pages(filled, DateRange(YESTERDAY, ago(500)), EXAMPLE).export(str(tmp_path), ["lenders", "day"])
     sizes = {f"{page}/{section}": size for page, section, size in rows(index, "page", "section", "row_count")}
     assert (sizes["lenders/alerts"], sizes["day/hours"], sizes["day/movers"]) == (3, 4 * 48, 0)
     assert rows(spark.read.json(f"{tmp_path}/lenders/tiers"), "tier_id", "lender_id", "processed") == [(1, -1, 5)]
+    assert set(rows(index, "first_date", "last_date")) == {(ago(500), YESTERDAY)}
 
 
 def test_no_identifier_or_credential_is_stored(filled):

@@ -21,15 +21,23 @@ def test_last_days_are_finished_days():
     [
         ((ago(9), ago(3)), (ago(9), ago(3))),
         ((ago(3), ago(9)), (ago(9), ago(3))),
-        ((ago(-5), ago(9)), (ago(9), YESTERDAY)),
-        ((ago(-5), ago(-9)), (YESTERDAY, YESTERDAY)),
-        ((ago(900), ago(1)), (ago(366), YESTERDAY)),
+        ((ago(900), ago(1)), (ago(900), YESTERDAY)),
     ],
 )
-def test_a_custom_range_is_ordered_finished_and_bounded(picked, used):
+def test_a_custom_range_is_put_in_order_and_never_shortened(picked, used):
     assert EXAMPLE.custom_range(*picked) == DateRange(*used)
 
 
+@pytest.mark.parametrize("picked", [(ago(0), ago(9)), (ago(-5), ago(-9))])
+def test_a_range_that_has_not_finished_is_refused(picked):
+    with pytest.raises(ValueError, match="has not finished"):
+        EXAMPLE.custom_range(*picked)
+
+
+def test_a_short_rolling_range_reads_the_same_trend_days_as_four_weeks():
+    assert EXAMPLE.last_days(7).for_trends() == EXAMPLE.last_days(28)
+
+
 def test_only_a_short_range_reaches_back_for_trends():
     assert (
         DateRange(date(2026, 9, 24), date(2026, 9, 30)).for_trends() == DateRange(date(2026, 9, 2), date(2026, 9, 30))

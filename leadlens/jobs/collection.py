@@ -135,19 +135,17 @@ def collect(store: ReportStore, sources: SourceTables, kind: str, today: date, d
     """Collect one kind for some days from a folder of source tables."""
     match kind:
         case "tiers":
-            collect_tier_report(store, sources.for_parsing("report_fetches"), days)
+            collect_tier_report(store, sources["report_fetches"], days)
         case "affiliates" | "internal_affiliates":
-            collect_affiliate_report(store, sources.for_parsing("report_fetches"), reports.FEEDS[kind], days)
+            collect_affiliate_report(store, sources["report_fetches"], reports.FEEDS[kind], days)
         case "lender_results":
             collect_ping_log(store, sources["pings"], today, days)
         case "quality":
-            collect_lead_quality(store, sources.for_parsing("lead_metrics"), days)
+            collect_lead_quality(store, sources["lead_metrics"], days)
         case "quality_by_affiliate":
-            collect_quality_by_affiliate(store, sources.for_parsing("lead_metrics"), store["affiliate_rows"], days)
+            collect_quality_by_affiliate(store, sources["lead_metrics"], store["affiliate_rows"], days)
         case "quality_by_tier":
-            collect_quality_by_tier(
-                store, sources.for_parsing("lead_metrics"), sources["pings"], store["tier_rows"], days
-            )
+            collect_quality_by_tier(store, sources["lead_metrics"], sources["pings"], store["tier_rows"], days)
         case "lender_lookup":
             refresh_tier_lookup(store, sources["lender_tiers"])
             store.ledger.record(kind, days)

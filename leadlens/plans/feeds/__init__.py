@@ -31,10 +31,10 @@ class Feeds(SourceTables):
         return first_copies(self["stage_events"], where)
 
     def fetches(self) -> DataFrame:
-        return self.for_parsing("report_fetches")
+        return self["report_fetches"]
 
     def lead_metrics(self) -> DataFrame:
-        return self.for_parsing("lead_metrics")
+        return self["lead_metrics"]
 
     def tier_lookup(self) -> DataFrame:
         return lookups.tier_lookup(self["lender_tiers"])

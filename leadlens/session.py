@@ -26,6 +26,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when the next step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON payloads compress about thirty-fold, so a split of the default size would hold minutes of parsing.
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh of the reports compiles about a thousand classes; by default only 100 are kept.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from leadlens.sources.files import Folder
 from leadlens.sources.schemas import SCHEMAS
 
-MIN_PAYLOAD_BYTES_PER_CORE = 8 * 1024 * 1024
-
 
 class SourceTables:
     """A folder with one `<name>.parquet` file or directory per table."""
@@ -38,17 +36,6 @@ class SourceTables:
     def stored_bytes(self, name: str) -> int:
         return self._files.size(f"{name}.parquet")
 
-    def for_parsing(self, name: str) -> DataFrame:
-        """A table of JSON payloads, dealt out to all cores if its files are too few to occupy them.
-
-        JSON compresses about thirty-fold, so a single file split can hold minutes of parsing.
-        """
-        table = self[name]
-        cores = self.spark.sparkContext.defaultParallelism
-        if self.stored_bytes(name) >= cores * MIN_PAYLOAD_BYTES_PER_CORE:
-            return table
-        return table.repartition(cores, table.columns[0])
-
 
 class DatabaseTables:
     """Tables behind a JDBC URL. Spark pushes the selected columns and the filters to the database.

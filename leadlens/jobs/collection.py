@@ -123,6 +123,18 @@ def collect_quality_by_tier(
     store.ledger.record("quality_by_tier", days, ready, "no tier report")
 
 
+def reopen_tier_splits(store: ReportStore, sources: SourceTables, days: Sequence[date]) -> None:
+    """Have the tier split redone for every day whose applicants are among the pings of `days`.
+
+    An application can be pinged, or its pings delivered, days after its metrics were.
+    """
+    split = store.ledger.read().where((F.col("kind") == "quality_by_tier") & (F.col("status") == OK))
+    if split_days := distinct_days(split):
+        applicants = _on(sources["lead_metrics"], split_days).select("business_date", "application_id").distinct()
+        pinged = _on(sources["pings"], days).select("application_id").distinct()
+        store.ledger.invalidate("quality_by_tier", distinct_days(applicants.join(pinged, "application_id")))
+
+
 def refresh_affiliate_lookup(store: ReportStore, affiliates: DataFrame) -> None:
     store.replace({"affiliate_lookup": lookups.affiliate_lookup(affiliates)})
 
@@ -139,6 +151,7 @@ def collect(store: ReportStore, sources: SourceTables, kind: str, today: date, d
         case "affiliates" | "internal_affiliates":
             collect_affiliate_report(store, sources["report_fetches"], reports.FEEDS[kind], days)
         case "lender_results":
+            reopen_tier_splits(store, sources, days)
             collect_ping_log(store, sources["pings"], today, days)
         case "quality":
             collect_lead_quality(store, sources["lead_metrics"], days)

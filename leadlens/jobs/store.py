@@ -37,7 +37,7 @@ PARTITIONING = {
     "tier_lookup": (),
 }
 
-# The kinds of collected data, each with the kinds that say which affiliates or tiers it is split by.
+# The kinds of collected data, each with the kinds whose input it is made from.
 PARENT_KINDS = {
     "tiers": (),
     "quality": (),
@@ -46,8 +46,8 @@ PARENT_KINDS = {
     "lender_results": (),
     "lender_lookup": (),
     "affiliate_lookup": (),
-    "quality_by_affiliate": ("affiliates", "internal_affiliates"),
-    "quality_by_tier": ("tiers",),
+    "quality_by_affiliate": ("affiliates", "internal_affiliates", "quality"),
+    "quality_by_tier": ("tiers", "quality", "lender_results"),
 }
 KINDS = tuple(PARENT_KINDS)
 
@@ -67,7 +67,7 @@ class Ledger:
     def _add(self, kind: str, outcomes: Mapping[date, tuple[str, str | None]]) -> None:
         entry_no = self._entries.version() + 1
         rows = [(entry_no, kind, day, *outcome) for day, outcome in outcomes.items()]
-        # A split made before this report arrived would lack the report's affiliates or tiers.
+        # A split made before this input arrived would lack its affiliates, tiers, applicants or pings.
         rows += [
             (entry_no, split, day, INVALIDATED, f"{kind} was collected")
             for split, parents in PARENT_KINDS.items()

@@ -183,3 +183,16 @@ def test_only_the_reopened_days_are_collected_again(store):
     store.ledger.record("quality", TWO_DAYS.dates())
     store.ledger.invalidate("quality", [YESTERDAY])
     assert column(store.ledger.missing(TWO_DAYS, ["quality"]), "business_date") == [YESTERDAY]
+
+
+@pytest.mark.parametrize(("late", "pinged_on"), [("lead_metrics", ago(2)), ("pings", ago(2)), ("pings", YESTERDAY)])
+def test_splits_are_redone_when_their_metrics_or_pings_arrive_after_the_report(spark, store, tmp_path, late, pinged_on):
+    tables = {
+        "report_fetches": [fetch("tiers", ago(2), TIER_REPORT), fetch("affiliates", ago(2), affiliate_report(1))],
+        "pings": [ping(pinged_on, application_id="a", tier_id=1, status_code=1)],
+        "lead_metrics": [applicant({"Age": 30}, ago(2), application_id="a", affiliate_id=1)],
+    }
+    for name, arrived in {"early": tables | {late: []}, "whole": tables}.items():
+        collection.catch_up(store, SourceTables(spark, write_sources(tmp_path / name, **arrived)), TWO_DAYS, EXAMPLE)
+    assert rows(store["quality_by_tier"], "tier_id", "band", "result", "n") == [(1, "25-34", "Sold", 1)]
+    assert rows(store["quality_by_affiliate"], "affiliate_id", "band", "n") == [(1, "25-34", 1)]

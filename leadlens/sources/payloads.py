@@ -10,29 +10,33 @@ from leadlens.functions import ColumnOrName
 DOUBTFUL = "doubtful_text"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": DOUBTFUL}
 QUOTED_DECIMAL = r'\A"[+-]?(\d+\.?\d*|\.\d+)"\z'
+# The two members of the object that a payload is set in, under names that no payload has reason to use.
+BODY, END = "body_5f0c9d7e41b2", "end_5f0c9d7e41b2"
 
 
 def with_document(df: DataFrame, payload: ColumnOrName, layout: str) -> DataFrame:
     """Add `document`: the payload read as the type `layout`, or null unless it is exactly one such value.
 
     `from_json` is too forgiving in two ways. It ignores what follows the first value, so the payload
-    is set inside an outer object whose closing field has to be reached. And it carries on after an
-    error, be that a value of the wrong type, which leaves the payload whole, or broken syntax, which
-    does not; so the few payloads in which it met one are read again by the strict variant parser.
+    is set inside an object that must turn out to hold just it and a closing member. And it carries on
+    after an error, be that a value of the wrong type, which leaves the payload whole, or broken syntax,
+    which does not; so the few payloads in which it met one are read again by the strict variant parser.
+    JSON allows a key to repeat, so the session is set to let that parser take the last, as `from_json` does.
 
     The generator keeps later filters from being pushed below it, which would parse everything twice.
     """
-    enclosed = F.concat(F.lit('{"body":'), payload, F.lit(',"payload_ended":true}'))
-    parsed = F.from_json(enclosed, f"body {layout}, payload_ended boolean, {DOUBTFUL} string", STRICT_JSON)
-    reread = F.try_parse_json(DOUBTFUL)
-    document = F.when(F.col(DOUBTFUL).isNull() & F.col("payload_ended"), F.col("body")).when(
-        F.try_variant_get(reread, "$.payload_ended", "boolean"), F.try_variant_get(reread, "$.body", layout)
-    )
-    return (
-        df.select("*", F.inline_outer(F.array(parsed)))
-        .withColumn("document", document)
-        .drop("body", "payload_ended", DOUBTFUL)
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    enclosed = F.concat(F.lit(f'{{"members":{{"{BODY}":'), payload, F.lit(f',"{END}":null}}}}'))
+    parsed = F.from_json(enclosed, f"members map<string, {layout}>, {DOUBTFUL} string", STRICT_JSON)
+
+    def body(members: Column) -> Column:
+        return F.when(F.map_keys(members) == F.lit([BODY, END]), members[BODY])
+
+    reread = F.try_variant_get(F.try_parse_json(DOUBTFUL), "$.members", "map<string, variant>")
+    document = F.when(F.col(DOUBTFUL).isNull(), body(F.col("members"))).otherwise(
+        F.try_variant_get(body(reread), "$", layout)
     )
+    return df.select("*", F.inline_outer(F.array(parsed))).withColumn("document", document).drop("members", DOUBTFUL)
 
 
 def json_number(json: str) -> Column:

@@ -28,15 +28,20 @@ REPORT_KEY = ("shard_id", "kind", "business_date")
 
 @dataclass(frozen=True)
 class Field:
-    """An output column and the case-sensitive JSON keys it is read from; the first non-null one counts."""
+    """An output column and the case-sensitive JSON keys it is read from; the first non-null one counts.
+
+    Those of the `spellings` that are in `totals_only` mean nothing in an item.
+    """
 
     name: str
     data_type: str
     spellings: tuple[str, ...]
+    totals_only: tuple[str, ...] = ()
 
     def read(self, parent: str) -> Column:
-        """The field of a parsed item or report. A missing or unusable number is 0."""
-        text = f"coalesce({', '.join(f'{parent}.{self.name}_{i}' for i in range(len(self.spellings)))})"
+        """The field of a parsed `item` or `report`. A missing or unusable number is 0."""
+        used = [i for i, key in enumerate(self.spellings) if parent == "report" or key not in self.totals_only]
+        text = f"coalesce({', '.join(f'{parent}.{self.name}_{i}' for i in used)})"
         if self.data_type == TEXT:
             return F.expr(text).alias(self.name)
         # The second attempt reads whole numbers that were written like 12.0 or 1.2E1.
@@ -75,7 +80,7 @@ TIER_REPORT = Layout(
         Field("accepted", COUNT, ("TotalAccepted",)),
         Field("blacklist", COUNT, ("TotalBlacklist",)),
         Field("redirect", COUNT, ("TotalRedirect",)),
-        Field("extra_income", MONEY, ("ExtraIncome", "TotalExtraIncome")),
+        Field("extra_income", MONEY, ("ExtraIncome", "TotalExtraIncome"), totals_only=("TotalExtraIncome",)),
         Field("revenue", MONEY, ("TotalRevenue",)),
         Field("commission", MONEY, ("TotalCommission",)),
         Field("profit", MONEY, ("TotalProfit",)),

@@ -25,6 +25,9 @@ NOT_ONE_OBJECT = [
     '{"a":1} x',
     '{"a":1}{"a":2}',
     '{"a":1}}',
+    '{"Items":[]},"TotalSent":5',
+    '{"Items":"none"},"Other":{}',
+    '{"Age":30},"Result":null',
     "{'a':1}",
     '{"a":NaN}',
     '{"a":1,}',
@@ -78,6 +81,19 @@ def test_a_payload_with_any_one_character_damaged_is_judged_as_a_strict_parser_j
     assert documents(damaged, layout) == sorted(filter(is_one_object, damaged))
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_repeated_key_leaves_a_payload_readable_whichever_fields_are_asked_for(layout):
+    repeating = ['{"Items":"none","Rate":{"b":1,"b":2}}', '{"Rate":{"b":1,"b":2}}', '{"x":1,"x":2}']
+    assert documents(repeating, layout) == repeating
+
+
+def test_the_totals_spelling_of_extra_income_counts_in_no_item():
+    report = fetch("tiers", YESTERDAY, {"Items": [{"ExtraIncome": 1}, {"TotalExtraIncome": 2}], "TotalExtraIncome": 4})
+    standing = reports.standing_reports(source("report_fetches", [report]), reports.TIER_REPORT)
+    assert only(tier_rows(report)).extra_income == 1
+    assert only(reports.daily_totals(standing, reports.TIER_REPORT)).extra_income == 4
+
+
 def test_a_number_is_a_json_number_or_a_quoted_plain_decimal():
     cases = {"12": 12, "-1.5": -1.5, "1.0E-5": 1e-5, '"12.50"': 12.5, '"-3"': -3}
     cases |= dict.fromkeys(['"1e3"', '"NaN"', '" 1"', '"1d"', '""', "true", "null", "[1]", "{}", None])

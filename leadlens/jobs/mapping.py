@@ -10,19 +10,27 @@ from leadlens.sources.published import PublishedTable
 
 
 class TierMapping:
-    """The audit is the record and the mapping is derived from it, so a stop between the two heals itself."""
+    """The valid edits are the record. The audit and the mapping are derived from them, so a stop heals itself."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.edits = PublishedTable(spark, f"{folder}/edits")
         self.audit = PublishedTable(spark, f"{folder}/audit")
         self.current = PublishedTable(spark, f"{folder}/mapping")
         self.rejected = PublishedTable(spark, f"{folder}/rejected")
 
     def apply(self, portal_log: DataFrame, tiers: DataFrame) -> None:
-        """Apply a batch of the site's edits in time order. Applying it again changes nothing."""
+        """Apply a batch of the site's edits. Batches may come in any order, and any number of times.
+
+        A late edit can turn a later one into a change or out of one, so each field that the batch
+        touches has its audit derived again from all its edits.
+        """
 
         def accept() -> None:
-            edits = mapping.field_edits(portal_log, tiers)
-            self.audit.append(mapping.audit_changes(edits, self.audit.read(mapping.AUDIT_SCHEMA)))
+            self.edits.insert_missing(mapping.field_edits(portal_log, tiers), ["log_id"])
+            edits = self.edits.read()
+            touched = edits.join(portal_log, "log_id", "left_semi").select(mapping.TIER_FIELD).distinct()
+            settled = self.audit.read(mapping.AUDIT_SCHEMA).join(touched, mapping.TIER_FIELD, "left_anti")
+            self.audit.replace(mapping.audit_changes(edits.join(touched, mapping.TIER_FIELD)).unionByName(settled))
             self.current.upsert(mapping.current_mapping(self.audit.read()), ["tier_id"])
 
         def set_aside() -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.text import non_blank, non_empty
-from leadlens.operators.frames import as_rows, newest, stacked
+from leadlens.operators.frames import as_rows, stacked
 from leadlens.operators.sequences import in_sequence
 
 # The form's fields and the longest value that each keeps.
@@ -61,20 +61,11 @@ def field_edits(portal_log: DataFrame, tiers: DataFrame) -> DataFrame:
     return stacked([given.where(on_tier), on_lender]).select("log_id", *TIER_FIELD, "at_utc", "username", "new_value")
 
 
-def audit_changes(edits: DataFrame, earlier_audit: DataFrame) -> DataFrame:
-    """The `field_edits` that really change a value, with what it was, continuing from `earlier_audit`.
-
-    The latest edit of a field wins. One that is not newer than the field's last audited change has
-    been applied or overtaken already, which makes applying a batch twice harmless.
-    """
-    stamp = F.struct(*EDIT_ORDER)
-    stored = newest(earlier_audit, TIER_FIELD, EDIT_ORDER).select(
-        *TIER_FIELD, stamp.alias("stamp"), F.col("new_value").alias("stored")
-    )
-    pending = edits.join(stored, TIER_FIELD, "left").where(F.col("stamp").isNull() | (stamp > F.col("stamp")))
+def audit_changes(edits: DataFrame) -> DataFrame:
+    """Of all the `field_edits` that a tier's field has had, those that really changed it, with what it was."""
     return (
-        in_sequence(pending, TIER_FIELD, EDIT_ORDER, previous=["new_value"])
-        .withColumn("old_value", F.when(F.col("position") == 1, F.col("stored")).otherwise(F.col("previous_new_value")))
+        in_sequence(edits, TIER_FIELD, EDIT_ORDER, previous=["new_value"])
+        .withColumnRenamed("previous_new_value", "old_value")
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
         .select("log_id", *TIER_FIELD, "at_utc", "username", "old_value", "new_value")
     )

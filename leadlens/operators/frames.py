@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from leadlens.functions import ColumnOrName, column
 
 SALTS = 1024
+# A membership filter has at most this many 64-bit words, however many keys go into it.
+FILTER_WORDS = 1 << 18
 
 
 def not_among(value: ColumnOrName, ids: Iterable[int]) -> Column:
@@ -42,6 +44,19 @@ def join_to_one(
     return many.withColumn("_salt", salt).join(in_use.join(one, list(keys)), [*keys, "_salt"]).drop("_salt")
 
 
+def probably_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Every row whose `key` is among those of `keys`, and a few others, without shuffling `rows`.
+
+    It is a Bloom filter in which a key sets three bits of one word. `FILTER_WORDS` bounds the broadcast;
+    beyond a few million keys the filter just lets more rows through to the exact step that follows it.
+    """
+    hashed = F.xxhash64(key)
+    word = hashed.bitwiseAND(FILTER_WORDS - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {at}) & 63))" for at in (40, 48, 56)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
 def as_rows(*rows: dict) -> Column:
     """A generator that turns each input row into one row per dict of columns and literals."""
     return F.inline(F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]))

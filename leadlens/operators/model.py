@@ -11,7 +11,7 @@ from leadlens.functions import ColumnOrName
 from leadlens.functions.labels import STAGES, stage_attribute
 from leadlens.functions.text import non_blank
 from leadlens.functions.times import date_key, financial_year, instant, local_time
-from leadlens.operators.frames import first_per
+from leadlens.operators.frames import first_per, probably_among, stacked
 from leadlens.session import local_frame
 from leadlens.settings import DateRange
 
@@ -21,14 +21,17 @@ CALENDAR = DateRange(date(2021, 1, 1), date(2032, 12, 31))
 def first_copies(stage_events: DataFrame, where: Column | None = None) -> DataFrame:
     """The earliest-loaded copy of each event, since a load that was cut short is replayed.
 
-    `where` is tested on that copy, so it cannot simply be applied first. But no id below the lowest
-    that passes it can qualify, and as ids mostly rise with time, that bound lets the scan skip the
-    older history. If they do not, the result is the same, only slower.
+    `where` is tested on that copy, so it cannot simply be applied first: a copy that passes may lose to an
+    earlier one that does not. Those rivals are found from a scan of ids and times alone, which drops other
+    ids before the shuffle. Where ids rise with time, the lowest one also lets that scan skip old history.
     """
     if where is None:
         return first_per(stage_events, ["event_id"], ["loaded_utc"]).drop("place")
-    lowest = stage_events.where(where).agg(F.min("event_id")).scalar()
-    return first_copies(stage_events.where(F.col("event_id") >= lowest)).where(where)
+    wanted = stage_events.where(where).withColumn("wanted", F.lit(True))
+    others = stage_events.where(~where.eqNullSafe(True) & (F.col("event_id") >= wanted.agg(F.min("event_id")).scalar()))
+    rivals = probably_among(others.select("event_id", "loaded_utc"), wanted, "event_id")
+    firsts = first_per(stacked([wanted, rivals]), ["event_id"], ["loaded_utc", F.desc("wanted")])
+    return firsts.where("wanted").drop("wanted", "place")
 
 
 def created_since(moment: datetime) -> Column:

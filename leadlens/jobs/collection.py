@@ -18,7 +18,7 @@ from leadlens.functions.labels import EXTERNAL, INTERNAL
 from leadlens.jobs.store import FAILED, KINDS, OK, PARENT_KINDS, ReportStore
 from leadlens.operators import histograms, lookups
 from leadlens.operators import pings as ping_log
-from leadlens.operators.frames import side_by_side
+from leadlens.operators.frames import probably_among, side_by_side
 from leadlens.session import checkpointed, concurrently, distinct_days, log_failure
 from leadlens.settings import DateRange, Settings
 from leadlens.sources import reports
@@ -118,7 +118,9 @@ def collect_quality_by_tier(
     """Store band counts per active tier. A day without its tier report is refused."""
     reported = checkpointed(_on(tier_rows, days).select("business_date", "tier_id", "processed"))
     ready = distinct_days(reported)
-    counts = histograms.tier_counts(read_applicants(_on(lead_metrics, ready), SPLIT_METRICS), pings, reported)
+    wanted = _on(lead_metrics, ready)
+    their_pings = probably_among(pings, wanted, "application_id")
+    counts = histograms.tier_counts(read_applicants(wanted, SPLIT_METRICS), their_pings, reported)
     store.replace({"quality_by_tier": counts}, business_date=days)
     store.ledger.record("quality_by_tier", days, ready, "no tier report")
 

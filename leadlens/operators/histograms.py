@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.bands import ALL_METRICS, SPLIT_METRICS, UNKNOWN, UNKNOWN_ORDER, Metric
+from leadlens.functions.bands import ALL_METRICS, SPLIT_METRICS, UNKNOWN, UNKNOWN_ORDER, Metric, band_order
 from leadlens.functions.labels import status_label
 from leadlens.functions.numbers import total, totals
 from leadlens.operators.frames import stacked
@@ -145,24 +145,44 @@ def affiliate_counts(applicants: DataFrame, active: DataFrame, metrics: Sequence
     return _labelled(counts.where(F.col("result") != NOT_PROCESSED), metrics, keys)
 
 
+def _profiles(applicants: DataFrame, metrics: Sequence[Metric], *keys: str) -> DataFrame:
+    """`n` applicants for each value of `keys` and each set of bands, as `band_orders` and category `texts` by metric."""
+
+    def order(metric: Metric) -> Column:
+        banded = F.lit(0) if metric.is_category else band_order(f"{metric.name}_number", metric)
+        return F.when(F.col(metric.name).isNotNull(), banded)
+
+    numbers = {f"{metric.name}_number": json_number(metric.name) for metric in metrics if not metric.is_category}
+    texts = [json_text(metric.name) if metric.is_category else F.lit(None).cast("string") for metric in metrics]
+    return (
+        applicants.withColumns(numbers)
+        .select(*keys, F.array(*map(order, metrics)).alias("band_orders"), F.array(*texts).alias("texts"))
+        .groupBy(*keys, "band_orders", "texts")
+        .agg(F.count("*").alias("n"))
+    )
+
+
 def tier_counts(
     applicants: DataFrame, pings: DataFrame, tier_rows: DataFrame, metrics: Sequence[Metric] = SPLIT_METRICS
 ) -> DataFrame:
     """Counts of the applicants that each active tier was offered, with its answer as the result.
 
-    Every applicant row pairs with every ping of its application. Both sides are counted first and
-    the counts multiplied, so an application that is repeated a billion times still meets the join
-    with only one row per band on one side, and one per tier and status on the other. Both sides
-    grow with the traffic and are far larger than their files suggest, so neither may be broadcast.
+    Every applicant row pairs with every ping of its application, of whatever date. Both sides are counted
+    first and the counts multiplied, so a much-repeated application meets the join with one row per set
+    of bands on one side, and one per tier and status on the other. Bands become rows only after the
+    join, on their way into the final count. Both sides grow with the traffic, so neither may be broadcast.
     """
     keys = ["business_date", "tier_id"]
     offers = with_defaults(pings).groupBy("application_id", "tier_id", "status_code").agg(F.count("*").alias("offers"))
     counts = (
-        _counted(applicants, metrics, "application_id", "business_date")
+        _profiles(applicants, metrics, "application_id", "business_date")
         .join(offers.hint("merge"), "application_id")
+        .join(tier_rows.where(F.col("processed") > 0).select(keys), keys)
+        .select("*", F.posexplode("band_orders").alias("metric_no", "band_order"))
+        .where(F.col("band_order").isNotNull())
+        .withColumn("text", F.get("texts", "metric_no"))
         .groupBy(*keys, "status_code", *_CELL)
         .agg(total(F.col("n") * F.col("offers")).alias("n"))
-        .join(tier_rows.where(F.col("processed") > 0).select(keys), keys)
         .withColumn("result", status_label())
     )
     return _labelled(_without_free_text(counts, metrics, keys), metrics, keys)

@@ -17,6 +17,7 @@ from leadlens.jobs.warehouse import Warehouse
 from leadlens.operators import histograms, lookups, pings, quality
 from leadlens.operators.buyers import BuyerMix
 from leadlens.operators.comparisons import Hours
+from leadlens.operators.frames import probably_among
 from leadlens.operators.model import first_copies
 from leadlens.settings import DateRange, Settings
 from leadlens.sources import reports
@@ -86,7 +87,8 @@ class Feeds(SourceTables):
 
     def quality_by_tier(self, period: DateRange, tier_rows: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
         reported = tier_rows.where(period.contains())
-        return histograms.tier_counts(self._applicants(period, metrics), self["pings"], reported, metrics)
+        their_pings = probably_among(self["pings"], self.lead_metrics().where(period.contains()), "application_id")
+        return histograms.tier_counts(self._applicants(period, metrics), their_pings, reported, metrics)
 
     def buyer_mix(self, period: DateRange, tier_rows: DataFrame, settings: Settings) -> BuyerMix:
         counts = self.quality_by_tier(period, tier_rows, SPLIT_METRICS)

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from leadlens.functions.bands import NUMERIC_METRICS
 from leadlens.plans import all_plans
+from leadlens.plans.feeds import Feeds
+from tests.support import MONTH
 
 PLANS = all_plans()
 
@@ -80,3 +83,10 @@ def test_copies_are_thinned_out_before_the_shuffle(explained, name):
 )
 def test_grids_and_ranges_need_no_cross_join_and_no_python_worker(explained, name):
     assert not re.search("CartesianProduct|NestedLoop|Python|InPandas|InArrow", explained(name))
+
+
+def test_bands_become_rows_after_the_join_and_pings_are_filtered_before_their_shuffle(spark, small_data, capsys):
+    feeds = Feeds(spark, small_data)
+    feeds.quality_by_tier(MONTH, feeds.tier_rows("processed"), NUMERIC_METRICS).explain()
+    steps = re.findall(r"posexplode|SortMergeJoin \[application_id|BroadcastHashJoin .*LeftSemi", capsys.readouterr().out)
+    assert [step.split()[0] for step in steps] == ["posexplode", "SortMergeJoin", "BroadcastHashJoin"]

@@ -36,11 +36,15 @@ ENTITY = ("scope", "entity_id")
 
 @dataclass(frozen=True)
 class Hours:
-    """The ping log by the hour: `hourly_leads`, `hourly_sales` and `day_marks`, stored, live or computed."""
+    """The ping log by the hour: `hourly_leads`, `hourly_sales` and `day_marks`, stored, live or computed.
+
+    `days` is any frame with the same dates as `marks`, for when one is cheaper to read.
+    """
 
     leads: DataFrame
     sales: DataFrame
     marks: DataFrame
+    days: DataFrame | None = None
 
 
 def _on_side(side: str, figure: str) -> Column:
@@ -61,7 +65,8 @@ class _Comparison:
     ) -> None:
         self._spark = hours.marks.sparkSession
         self._period = period
-        chosen = norm_days(hours.marks.where(within_reach(period).contains()), settings.today, ladder)
+        collected = hours.marks if hours.days is None else hours.days
+        chosen = norm_days(collected.where(within_reach(period).contains()), settings.today, ladder)
         # At most 90 targets of 28 days each. Knowing the dates lets the scans skip all other days.
         pairs = chosen.where(period.contains("target_date")).select("norm_date", "target_date").collect()
         days_in_norm = Counter(target for _, target in pairs)

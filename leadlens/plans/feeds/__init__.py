@@ -71,7 +71,7 @@ class Feeds(SourceTables):
 
     def hours(self) -> Hours:
         log = self["pings"]
-        return Hours(pings.hourly_leads(log), pings.hourly_sales(log), pings.day_marks(log))
+        return Hours(pings.hourly_leads(log), pings.hourly_sales(log), pings.day_marks(log), days=log)
 
     def _applicants(self, period: DateRange, metrics: Sequence[Metric]) -> DataFrame:
         return read_applicants(self.lead_metrics().where(period.contains()), metrics)

@@ -169,7 +169,8 @@ def _extract(arguments: argparse.Namespace) -> int:
 
     spark = build_session(arguments.master)
     if arguments.source.startswith("jdbc:"):
-        source = DatabaseTables(spark, arguments.source, {copy.source: copy.mark_column for copy in plan})
+        keys = {copy.source: copy.split_column or copy.mark_column for copy in plan}
+        source = DatabaseTables(spark, arguments.source, keys)
     else:
         source = SourceTables(spark, arguments.source)
     now_utc = _settings(arguments.settings).now_utc

@@ -31,6 +31,7 @@ class TableCopy:
 
     With a `mark_column`, an integer id that only rises, new rows are appended. Without one the
     table is replaced whole, which suits tables with random keys and tables whose rows change.
+    From a database, the table is read in parallel ranges of its `split_column`, or else of its mark column.
     """
 
     source: str
@@ -39,6 +40,7 @@ class TableCopy:
     approved: Sequence[str] = ()
     also_blocked: Sequence[str] = ()
     staged_as: str | None = None
+    split_column: str | None = None
 
     def __post_init__(self) -> None:
         ColumnGuard(self.approved, self.also_blocked).check(self.columns)
@@ -57,14 +59,17 @@ class TableCopy:
 
 
 WAREHOUSE_PLAN = (
-    TableCopy("leads", "lead_id city state_code created_utc".split()),
+    TableCopy("leads", "lead_id city state_code created_utc".split(), split_column="lead_id"),
     TableCopy(
         "applications",
         """application_id lead_id affiliate_id reference_id state_code post_code residential_status
         employment_status employment_duration payment_frequency monthly_income loan_amount loan_purpose
         secured_loans marketing_consent terms_agreed is_australian_resident anti_hawking created_utc""".split(),
+        split_column="application_id",
+    ),
+    TableCopy(
+        "accepts", "accept_id application_id lead_id affiliate_id tier_id created_utc".split(), split_column="accept_id"
     ),
-    TableCopy("accepts", "accept_id application_id lead_id affiliate_id tier_id created_utc".split()),
     TableCopy(
         "affiliates",
         """affiliate_id name display_name group_id group_name commission_type commission_value

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +38,23 @@ class SourceTables:
         return self._files.size(f"{name}.parquet")
 
 
+def guid_ranges(key: str, count: int) -> list[str]:
+    """SQL conditions that cut a column of random GUIDs into even ranges. Any value at all meets exactly one.
+
+    Some databases order GUIDs by their first group and some by their last, so each cut is written in both.
+    """
+    cuts = [f"{256 * part // count:02x}" for part in range(1, count)]
+    limits = [f"'{cut}000000-0000-0000-0000-{cut}0000000000'" for cut in cuts]
+    if not limits:
+        return ["1 = 1"]
+    between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(limits)]
+    return [f"({key} < {limits[0]} OR {key} IS NULL)", *between, f"{key} >= {limits[-1]}"]
+
+
 class DatabaseTables:
     """Tables behind a JDBC URL. Spark pushes the selected columns and the filters to the database.
 
-    `split_columns` names an integer key for each large table, which is then read over
+    `split_columns` names an integer or GUID key for each large table, which is then read over
     `connections` parallel key ranges. `options` are those of Spark's JDBC source.
     """
 
@@ -62,13 +76,17 @@ class DatabaseTables:
 
     def as_stored(self, name: str) -> DataFrame:
         key = self._split_columns.get(name)
+        whole = self._load(dbtable=name)
+        if key and whole.select(key).dtypes[0][1] == "string":
+            ranges = guid_ranges(key, self._connections)
+            return self.spark.read.jdbc(self._options["url"], name, predicates=ranges, properties=self._options)
         if key:
             low, high = self._load(query=f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}").first()
             if low is not None:
                 return self._load(
                     dbtable=name, partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self._connections
                 )
-        return self._load(dbtable=name)
+        return whole
 
     def stored_bytes(self, name: str) -> None:
         """JDBC has no portable way to ask."""

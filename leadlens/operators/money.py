@@ -10,44 +10,35 @@ from pyspark.sql import functions as F
 from leadlens.functions.numbers import exact_mean, money_total, or_zero, total, totals
 from leadlens.functions.text import id_from_name
 from leadlens.operators.affiliates import on_source_calendar
-from leadlens.operators.frames import first_per, newest, not_among, stacked
+from leadlens.operators.frames import first_per, not_among, stacked
 from leadlens.settings import DateRange
 from leadlens.sources import reports
 
 COUNTS = ("received", "sold")
 AMOUNTS = ("revenue", "bs_cost", "adword_spent", "profit")
 SOURCE_DAY = ("business_date", "source")
+LAYOUT = reports.AFFILIATE_REPORT.only(*COUNTS, *AMOUNTS)
 
 
-def shard_readings(fetches: DataFrame, test_affiliates: Iterable[int] = ()) -> DataFrame:
-    """Each shard's newest live reading of a day, summing its items without test traffic.
+def live_money(standing: DataFrame, test_affiliates: Iterable[int] = ()) -> DataFrame:
+    """Each day so far: the items of each shard's newest live report in `LAYOUT`, without test traffic.
 
-    A reading that has no such items is still a reading, of zeros.
+    A report that has no such items is still a reading, of zeros.
     """
-    layout = reports.AFFILIATE_REPORT.only(*COUNTS, *AMOUNTS)
-    items = reports.report_items(reports.standing_reports(fetches, layout, "live"), layout, keep_empty=True)
     real = not_among(id_from_name("affiliate_name"), test_affiliates)
     return (
-        items.withColumns({"source": F.col("feed"), "real": real})
-        .groupBy(*SOURCE_DAY, "shard_id", "fetched_utc", "fetch_id")
+        reports.report_items(standing, LAYOUT, keep_empty=True)
+        .withColumns({"source": F.col("feed"), "real": real})
+        .groupBy(*SOURCE_DAY)
         .agg(
             *[total(name, F.col("real")).alias(name) for name in COUNTS],
             *[money_total(name, F.col("real")).alias(name) for name in AMOUNTS],
+            F.max("fetched_utc").alias("collected_utc"),
+            F.count_distinct("shard_id").alias("shards"),
         )
     )
 
 
-def newest_readings(readings: DataFrame) -> DataFrame:
-    """Of several batches' `shard_readings`, those that still stand."""
-    return newest(readings, [*SOURCE_DAY, "shard_id"], ["fetched_utc", "fetch_id"])
-
-
-def live_money(readings: DataFrame) -> DataFrame:
-    """Each day so far, added up over its `shard_readings`."""
-    about = [F.max("fetched_utc").alias("collected_utc"), F.count("*").alias("shards")]
-    return readings.groupBy(*SOURCE_DAY).agg(*totals(COUNTS, AMOUNTS), *about)
-
-
 def daily_money(affiliate_rows: DataFrame, live: DataFrame | None, test_affiliates: Iterable[int] = ()) -> DataFrame:
     """A day's finished figures once it has any, and until then its live ones, told apart by `is_live`."""
     finished = (

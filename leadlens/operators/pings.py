@@ -37,6 +37,10 @@ def hour_of(text: str = "created_local") -> Column:
     return F.substring(text, 12, 2).try_cast("int")
 
 
+def minute_of() -> Column:
+    return F.substring("created_local", 1, 16)
+
+
 def _cost_total(where: Column | None = None) -> Column:
     """List prices summed in whole ten-thousandths, which is exact and far cheaper than a wide decimal sum."""
     units = total((F.col("cost") * COST_UNITS).cast("bigint"), where)
@@ -113,13 +117,14 @@ def day_marks(pings: DataFrame) -> DataFrame:
     The two can differ, because a day's log may also deliver pings that were made on another day.
     """
     # Reading the count keeps the optimizer from dropping this step and sorting every ping instead.
-    minutes = pings.groupBy("business_date", F.substring("created_local", 1, 16).alias("minute")).count()
-    return (
-        minutes.where(F.col("count") > 0)
-        .withColumn("minute", F.when(is_timed("minute"), F.col("minute")))
-        .groupBy("business_date")
-        .agg(F.max("minute").alias("as_of"), F.max(hour_of("minute")).alias("last_hour"))
-    )
+    minutes = pings.groupBy("business_date", minute_of().alias("minute")).count()
+    return latest_minutes(minutes.where(F.col("count") > 0))
+
+
+def latest_minutes(minutes: DataFrame) -> DataFrame:
+    """`day_marks` from rows that have their `minute_of` as `minute`."""
+    timed = minutes.withColumn("minute", F.when(is_timed("minute"), F.col("minute")))
+    return timed.groupBy("business_date").agg(F.max("minute").alias("as_of"), F.max(hour_of("minute")).alias("last_hour"))
 
 
 def day_summary(pings: DataFrame) -> DataFrame:

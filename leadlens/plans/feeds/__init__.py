@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadlens.functions.bands import ALL_METRICS, INCOME, SPLIT_METRICS, Metric
 from leadlens.jobs.store import ReportStore
 from leadlens.jobs.warehouse import Warehouse
-from leadlens.operators import histograms, lookups, pings, quality
+from leadlens.operators import histograms, lookups, money, pings, quality
 from leadlens.operators.buyers import BuyerMix
 from leadlens.operators.comparisons import Hours
 from leadlens.operators.frames import probably_among
@@ -73,6 +73,9 @@ class Feeds(SourceTables):
         log = self["pings"]
         return Hours(pings.hourly_leads(log), pings.hourly_sales(log), pings.day_marks(log), days=log)
 
+    def live_money(self, settings: Settings) -> DataFrame | None:
+        return money.live_money(reports.standing_reports(self.fetches(), money.LAYOUT, "live"), settings.test_affiliates)
+
     def _applicants(self, period: DateRange, metrics: Sequence[Metric]) -> DataFrame:
         return read_applicants(self.lead_metrics().where(period.contains()), metrics)
 

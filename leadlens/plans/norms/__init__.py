@@ -83,7 +83,7 @@ def period_vs_norm(
 def daily_money(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Each day's money per traffic source, from the finished report or else the newest live reading."""
     feeds = open_feeds(spark, data_dir)
-    live = money.live_money(money.shard_readings(feeds.fetches(), settings.test_affiliates))
+    live = feeds.live_money(settings)
     return money.daily_money(feeds.affiliate_rows(*money.COUNTS, *money.AMOUNTS), live, settings.test_affiliates)
 
 

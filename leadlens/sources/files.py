@@ -18,20 +18,14 @@ class Folder:
     def _path(self, name: str):
         return self._new_path(self._root, name)
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._path(pattern)) or []
-
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
         depth = pattern.count("/") + 1
-        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in self._matches(pattern)]
-
-    def read_last(self, pattern: str) -> str | None:
-        """The text of the last file, by name, that matches a glob pattern."""
-        matches = self._matches(pattern)
-        if not len(matches):
-            return None
-        stream = self._files.open(matches[-1].getPath())
+        matches = self._files.globStatus(self._path(pattern)) or []
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+
+    def read(self, name: str) -> str:
+        stream = self._files.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

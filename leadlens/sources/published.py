@@ -2,7 +2,7 @@
 
 Spark's own overwrite removes the old files before or while the new ones arrive, so a failed job
 loses data, and a day that comes back empty is not cleared at all. Here every write goes to a new
-folder, and only then does a small numbered file list the folders that make up the table.
+folder, and only then does a small numbered pointer name the folders that make up the table.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
@@ -19,18 +20,23 @@ from pyspark.sql.types import StructType
 
 from leadlens.sources.files import Folder
 
-# Partition columns and the values wanted of each. An empty scope is the whole table.
+# Partition columns and the values wanted of each, which may include None. An empty scope is the whole table.
 Scope = Mapping[str, Iterable]
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _publishing = threading.Lock()
 
 
+def _pointer(version: int) -> str:
+    return f"_version-{version:010d}.json"
+
+
 def _partition_of(folder: str) -> dict[str, str]:
     return {name: unquote(value) for name, value in (part.split("=", 1) for part in folder.split("/"))}
 
 
 def _within(folders: Iterable[str], scope: Scope) -> list[str]:
-    wanted = {name: set(map(str, values)) for name, values in scope.items()}
+    wanted = {name: {_NULL_PARTITION if value is None else str(value) for value in scope[name]} for name in scope}
     return [folder for folder in folders if all(_partition_of(folder)[name] in wanted[name] for name in wanted)]
 
 
@@ -47,13 +53,19 @@ class PublishedTable:
         self.partition_by = tuple(partition_by)
         self._folder = Folder(spark, self.path)
 
-    def _current(self) -> dict:
-        text = self._folder.read_last("_version-*.json")
-        return json.loads(text) if text else {"version": 0, "folders": [], "added": 0, "batch_id": -1}
-
     def version(self) -> int:
-        """How often the table has been published; 0 if it does not exist yet."""
-        return self._current()["version"]
+        """How often the table has been published; 0 if it does not exist yet.
+
+        Pointers are numbered without gaps, so the newest is found by bisection and nothing is listed.
+        """
+        beyond = 1
+        while self._folder.has(_pointer(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._folder.has(_pointer(n)))
+
+    def _current(self) -> dict:
+        version = self.version()
+        return json.loads(self._folder.read(_pointer(version))) if version else {"version": 0, "folders": []}
 
     def read(self, if_missing: StructType | str | None = None, **scope: Iterable) -> DataFrame:
         """The rows published so far, or only the partitions in `scope`. Later writes do not affect them.
@@ -71,21 +83,15 @@ class PublishedTable:
         """The values of a partition column that hold rows, found without reading any."""
         return {_partition_of(folder)[name] for folder in _within(self._current()["folders"], scope)}
 
-    def last_added(self, name: str) -> list[str]:
-        """The values of a partition column that the latest write gave rows to."""
-        current = self._current()
-        added = current["folders"][len(current["folders"]) - current["added"] :]
-        return sorted({_partition_of(folder)[name] for folder in added})
-
-    def replace(self, rows: DataFrame, **scope: Iterable) -> None:
+    def replace(self, rows: DataFrame, **scope: Sequence) -> None:
         """Make `rows` the whole table, or the whole of the partitions in `scope`.
 
         A partition in scope that gets no rows is cleared, and rows outside the scope are not written.
         """
-        scope = {name: list(values) for name, values in scope.items()}
         for name, values in scope.items():
-            rows = rows.where(F.col(name).isin(values))
-        self.append(rows, dropping=scope)
+            known = [value for value in values if value is not None]
+            rows = rows.where(F.col(name).isin(known) | (F.isnull(name) & F.lit(None in values)))
+        self._publish(self._write(rows), scope, schema=rows.schema.jsonValue())
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace those values of the first partition column that `rows` has, and leave the others alone."""
@@ -93,15 +99,8 @@ class PublishedTable:
         touched = {name: [_partition_of(folder)[name] for folder in written]}
         self._publish(written, touched, schema=rows.schema.jsonValue())
 
-    def append(self, rows: DataFrame, dropping: Scope | None = None, batch_id: int | None = None) -> None:
-        """Add `rows`, and in the same step withdraw what the partitions in `dropping` held before.
-
-        A `batch_id` that is not above the last one published marks a replay, which is skipped.
-        """
-        if batch_id is not None and batch_id <= self._current()["batch_id"]:
-            return
-        progress = {} if batch_id is None else {"batch_id": batch_id}
-        self._publish(self._write(rows), dropping, schema=rows.schema.jsonValue(), **progress)
+    def append(self, rows: DataFrame) -> None:
+        self._publish(self._write(rows), None, schema=rows.schema.jsonValue())
 
     def clear(self, **scope: Iterable) -> None:
         """Withdraw the partitions in `scope`, or all rows."""
@@ -112,10 +111,10 @@ class PublishedTable:
         """Insert-only merge: add the rows whose key is new and leave stored rows alone."""
         self.append(rows.join(self.read(rows.schema), list(keys), "left_anti").select(rows.columns))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], **scope: Iterable) -> None:
-        """Update-and-insert merge that rewrites only the partitions in `scope`."""
-        scope = {name: list(values) for name, values in scope.items()}
-        untouched = self.read(rows.schema, **scope).join(rows, list(keys), "left_anti")
+    def upsert(self, rows: DataFrame, keys: Sequence[str], **scope: Sequence) -> None:
+        """Update-and-insert merge, in which null keys match, that rewrites only the partitions in `scope`."""
+        stored = self.read(rows.schema, **scope)
+        untouched = stored.join(rows, [stored[key].eqNullSafe(rows[key]) for key in keys], "left_anti")
         self.replace(rows.unionByName(untouched), **scope)
 
     def unused_folders(self) -> list[str]:
@@ -139,8 +138,8 @@ class PublishedTable:
             current = self._current()
             withdrawn = set() if dropping is None else set(_within(current["folders"], dropping))
             folders = [folder for folder in current["folders"] if folder not in withdrawn] + added
-            published = current | changes | {"version": current["version"] + 1, "folders": folders, "added": len(added)}
-            self._folder.create(f"_version-{published['version']:010d}.json", json.dumps(published))
+            published = current | changes | {"version": current["version"] + 1, "folders": folders}
+            self._folder.create(_pointer(published["version"]), json.dumps(published))
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:

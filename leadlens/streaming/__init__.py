@@ -1,6 +1,5 @@
 """Structured Streaming jobs that keep today's figures current.
 
-None uses an event-time watermark, because feeds deliver rows days late and a watermark would drop
-them. Their state is kept in published tables instead, where it can grow with the history while each
-micro-batch touches only its own days.
+The figures are Spark's own streaming aggregates, with their state in the query's checkpoint. None uses
+an event-time watermark, because feeds deliver rows days late and a watermark would drop them.
 """

@@ -10,49 +10,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadlens.functions.times import date_key, local_date
 from leadlens.operators.model import first_copies
-from leadlens.session import checkpointed, distinct_days
 from leadlens.sources.published import PublishedTable
 from leadlens.streaming import runner
 
 
 @dataclass(frozen=True)
 class EventLog:
-    """A table with the earliest-loaded copy of every event, partitioned by the day of that load."""
+    """A table with the earliest-loaded copy of every event, in a fixed number of `buckets`.
+
+    Runs of `ids_per_run` consecutive ids go to one bucket after another. All copies of an event share
+    a bucket, and as ids mostly rise with time, a micro-batch has few buckets to read and rewrite.
+    """
 
     folder: str
     zone: str
+    buckets: int = 4096
+    ids_per_run: int = 1 << 22
 
     def _table(self, spark: SparkSession) -> PublishedTable:
-        return PublishedTable(spark, f"{self.folder}/events", ["loaded_date"])
+        return PublishedTable(spark, f"{self.folder}/events", ["bucket"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge a micro-batch. Merging it again finds nothing new, so a replay needs no bookkeeping.
-
-        Only the stored ids within the batch's range are read. New events are appended, and a stored
-        day is rewritten only when an earlier-loaded copy of one of its events turns up afterwards.
-        """
+        """Merge a micro-batch into its buckets. Merging it again changes nothing, so a replay needs no bookkeeping."""
         table = self._table(batch.sparkSession)
-        arrived = first_copies(batch).withColumns(
-            {
-                "date_key": date_key(local_date("created_utc", self.zone)),
-                "loaded_date": F.col("loaded_utc").cast("date"),
-            }
-        )
-        lowest, highest = batch.agg(F.min("event_id"), F.max("event_id")).first()
-        stored = (
-            table.read(arrived.schema)
-            .where(F.col("event_id").between(lowest, highest))
-            .select("event_id", F.col("loaded_utc").alias("stored_utc"), F.col("loaded_date").alias("stored_date"))
-        )
-        is_first = F.col("stored_utc").isNull() | (F.col("loaded_utc") < F.col("stored_utc"))
-        winners = checkpointed(arrived.join(stored, "event_id", "left").where(is_first))
-
-        outdated = {"loaded_date": distinct_days(winners, "stored_date")}
-        survivors = table.read(arrived.schema, **outdated).join(winners, "event_id", "left_anti")
-        table.append(winners.select(arrived.columns).unionByName(survivors), dropping=outdated)
+        bucket = F.pmod(F.expr(f"event_id div {self.ids_per_run:d}"), F.lit(self.buckets))
+        arrived = batch.withColumns({"date_key": date_key(local_date("created_utc", self.zone)), "bucket": bucket})
+        touched = [row.bucket for row in arrived.select("bucket").distinct().collect()]
+        table.replace(first_copies(arrived.unionByName(table.read(arrived.schema, bucket=touched))), bucket=touched)
 
     def start(self, stage_events: DataFrame, every: str | None = None) -> StreamingQuery:
         return runner.start(stage_events, self.apply, self.folder, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._table(spark).read()
+        return self._table(spark).read().drop("bucket")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from leadlens.session import checkpointed, distinct_days
 from leadlens.sources.published import PublishedTable
 
 Step = Callable[[DataFrame], DataFrame]
@@ -30,6 +30,7 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle)
+        .outputMode("update")
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(**trigger)
         .start()
@@ -40,32 +41,32 @@ def start(
 class DailyView:
     """A table of figures per `business_date` that follows a stream, exactly once and in any arrival order.
 
-    `reduce` shrinks a micro-batch to partial results, which are added to a journal under the batch's
-    id, so a batch that is replayed after a crash is not added twice. For the days touched, `merge`
-    folds all their partial results into one, `present` turns that into figures, and those days are
-    replaced in one step. Now and then the merged results replace the journal's, to keep it short.
+    `aggregate` groups the stream by `key`, and each micro-batch upserts the groups that changed. They
+    carry their whole new values, so a batch that is replayed after a crash changes nothing. Where the
+    figures are not the groups themselves, `present` derives them for the days touched.
     """
 
     folder: str
-    reduce: Step
-    merge: Step
-    present: Step = lambda merged: merged
-    merge_journal_every: int = 12
+    aggregate: Step
+    key: Sequence[str]
+    present: Step | None = None
 
     def _table(self, spark: SparkSession, name: str) -> PublishedTable:
         return PublishedTable(spark, f"{self.folder}/{name}", ["business_date"])
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        journal = self._table(batch.sparkSession, "journal")
-        journal.append(self.reduce(batch), batch_id=batch_id)
-        days = [date.fromisoformat(day) for day in journal.last_added("business_date")]
-        merged = self.merge(journal.read(business_date=days))
-        self._table(batch.sparkSession, "figures").replace(self.present(merged), business_date=days)
-        if (batch_id + 1) % self.merge_journal_every == 0:
-            journal.replace(merged, business_date=days)
+    def figures(self, spark: SparkSession) -> PublishedTable:
+        return self._table(spark, "figures")
+
+    def apply(self, changed: DataFrame, batch_id: int) -> None:
+        spark, changed = changed.sparkSession, checkpointed(changed)
+        days = distinct_days(changed)
+        groups = self._table(spark, "groups") if self.present else self.figures(spark)
+        groups.upsert(changed, self.key, business_date=days)
+        if self.present:
+            self.figures(spark).replace(self.present(groups.read(business_date=days)), business_date=days)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start(stream, self.apply, self.folder, every)
+        return start(self.aggregate(stream), self.apply, self.folder, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._table(spark, "figures").read()
+        return self.figures(spark).read()

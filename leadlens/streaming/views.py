@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlens.functions.numbers import totals
 from leadlens.operators import money, pings
+from leadlens.sources import reports
 from leadlens.streaming.runner import DailyView
 
 # A reading is one day's pings as they stood at some moment. Each of its rows repeats its name, its
@@ -22,38 +21,29 @@ READINGS_SCHEMA = """
 
 def hourly_sales(folder: str) -> DailyView:
     """`pings.hourly_sales` over a stream of pings. A late ping still ends up in its own hour."""
-
-    def merge(partials: DataFrame) -> DataFrame:
-        sums = [*totals(["reached", "sold"], ["sold_value"]), *totals(["filtered"])]
-        return partials.groupBy(*pings.HOURLY_SALES_KEY).agg(*sums)
-
-    return DailyView(folder, pings.hourly_sales, merge)
+    return DailyView(folder, pings.hourly_sales, pings.HOURLY_SALES_KEY)
 
 
 def hourly_leads(folder: str) -> DailyView:
     """`pings.hourly_leads` over a stream of pings. An earlier ping that arrives late moves its lead.
 
-    The journal has to tell leads apart, and does so by a digest that differs from day to day.
+    The state has to tell leads apart, and does so by a digest that differs from day to day.
     """
 
-    def reduce(batch: DataFrame) -> DataFrame:
+    def aggregate(stream: DataFrame) -> DataFrame:
         digest = F.unhex(F.sha2(F.concat(F.col("business_date").cast("string"), "lead_id"), 256))
-        return pings.first_pings(batch).select(digest.alias("lead_digest"), "business_date", "first", "sold")
-
-    def merge(partials: DataFrame) -> DataFrame:
-        leads = partials.groupBy("lead_digest", "business_date")
-        return leads.agg(F.min("first").alias("first"), F.bool_or("sold").alias("sold"))
+        return pings.first_pings(stream.withColumn("lead_id", digest)).withColumnRenamed("lead_id", "lead_digest")
 
-    return DailyView(folder, reduce, merge, pings.count_first_pings)
+    return DailyView(folder, aggregate, ["business_date", "lead_digest"], pings.count_first_pings)
 
 
 def day_marks(folder: str) -> DailyView:
     """`pings.day_marks` over a stream of pings. With the two views above it makes a live `comparisons.Hours`."""
 
-    def merge(partials: DataFrame) -> DataFrame:
-        return partials.groupBy("business_date").agg(*[F.max(name).alias(name) for name in ("as_of", "last_hour")])
+    def aggregate(stream: DataFrame) -> DataFrame:
+        return pings.latest_minutes(stream.withColumn("minute", pings.minute_of()))
 
-    return DailyView(folder, pings.day_marks, merge)
+    return DailyView(folder, aggregate, ["business_date"])
 
 
 def live_hours(folder: str) -> DailyView:
@@ -63,14 +53,9 @@ def live_hours(folder: str) -> DailyView:
     and never a finished day. A reading counts only once all its rows have arrived.
     """
 
-    def merge(partials: DataFrame) -> DataFrame:
-        sums = totals(["pings", "reached", "sold"], ["sold_value"])
-        return partials.groupBy(*READING, "local_hour").agg(*sums, F.max("as_of").alias("as_of"))
-
-    def reduce(batch: DataFrame) -> DataFrame:
-        minute = F.substring("created_local", 1, 16).alias("as_of")
-        minutes = batch.groupBy(*READING, minute).agg(F.count("*").alias("pings"), *pings.outcomes())
-        return merge(minutes.withColumn("local_hour", F.when(pings.is_timed("as_of"), pings.hour_of("as_of"))))
+    def aggregate(stream: DataFrame) -> DataFrame:
+        hours = stream.groupBy(*READING, F.when(pings.is_timed(), pings.hour_of()).alias("local_hour"))
+        return hours.agg(F.count("*").alias("pings"), *pings.outcomes(), F.max(pings.minute_of()).alias("as_of"))
 
     def present(hours: DataFrame) -> DataFrame:
         day = Window.partitionBy("business_date")
@@ -85,10 +70,16 @@ def live_hours(folder: str) -> DailyView:
             )
         )
 
-    return DailyView(folder, reduce, merge, present)
+    return DailyView(folder, aggregate, [*READING, "local_hour"], present)
 
 
 def live_money(folder: str, test_affiliates: Iterable[int] = ()) -> DailyView:
     """`money.live_money` over a stream of report fetches. An older reading that arrives later changes nothing."""
-    reduce = partial(money.shard_readings, test_affiliates=tuple(test_affiliates))
-    return DailyView(folder, reduce, money.newest_readings, money.live_money)
+    key, left_out = ["feed", *reports.REPORT_KEY], tuple(test_affiliates)
+
+    def aggregate(stream: DataFrame) -> DataFrame:
+        parsed = reports.parse_fetches(stream.where(F.col("purpose") == "live"), money.LAYOUT).dropna(subset="report")
+        newest = F.max(F.struct("fetched_utc", "fetch_id", "report"))
+        return parsed.groupBy(key).agg(newest.alias("newest")).select(*key, "newest.*")
+
+    return DailyView(folder, aggregate, key, lambda standing: money.live_money(standing, left_out))

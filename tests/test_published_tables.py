@@ -64,11 +64,15 @@ def test_a_reader_keeps_its_version_while_the_table_moves_on(table):
     assert len(table.unused_folders()) == 3
 
 
-def test_a_replayed_batch_is_appended_once(table):
-    for _ in range(2):
-        table.append(frame(SCHEMA, [(ago(5), 9, "z")]), batch_id=0)
-        assert table.last_added("day") == [str(ago(5))]
-    assert column(table.read(), "id") == [1, 2, 3, 9]
+def test_the_newest_version_is_found_among_many(table):
+    for version in range(2, 20):
+        table.clear(day=[ago(9)])
+        assert table.version() == version
+
+
+def test_the_null_partition_can_be_in_scope(table):
+    table.upsert(frame(SCHEMA, [(None, 3, "changed"), (ago(2), 2, "out of scope")]), ["day", "id"], day=[None, ago(1)])
+    assert column(table.read(), "label") == ["a", "b", "changed"]
 
 
 def test_merges_insert_and_only_an_upsert_updates(table):

@@ -1,10 +1,10 @@
 import random
-from dataclasses import replace
 
 import pytest
 
 from leadlens.operators import pings
 from leadlens.settings import EXAMPLE
+from leadlens.sources.files import Folder
 from leadlens.sources.schemas import SCHEMAS
 from leadlens.streaming import views
 from leadlens.streaming.events import EventLog
@@ -51,7 +51,7 @@ def test_a_shuffled_stream_that_crashes_after_publishing_still_equals_the_batch(
     chance.shuffle(log)
     for part in range(3):
         source("pings", log[part::3]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
-    job = replace(view(str(tmp_path)), merge_journal_every=2)
+    job = view(str(tmp_path))
     stream = file_stream(spark, f"{tmp_path}/landing", SCHEMAS["pings"], files_per_batch=1)
 
     def crashing(batch, batch_id):
@@ -60,7 +60,7 @@ def test_a_shuffled_stream_that_crashes_after_publishing_still_equals_the_batch(
             raise RuntimeError("lost before saving progress")
 
     with pytest.raises(Exception, match="lost before saving progress"):
-        start(stream, crashing, job.folder, None).awaitTermination()
+        start(job.aggregate(stream), crashing, job.folder, None).awaitTermination()
     job.start(stream).awaitTermination()
     assert rows(job.read(spark)) == rows(batch_twin(source("pings", log)))
 
@@ -128,3 +128,22 @@ def test_an_older_money_reading_that_arrives_later_changes_nothing(tmp_path):
         ),
     )
     assert rows(stored, "revenue", "collected_utc", "shards") == [(30, at("2026-10-14 03:00"), 2)]
+
+
+@pytest.mark.parametrize("table", ["pings", "stage_events"])
+def test_the_files_that_a_batch_lists_do_not_grow_with_the_batches_before_it(spark, tmp_path, monkeypatch, table):
+    batches, listed, find = 8, [], Folder.find
+
+    def counting(folder, pattern):
+        found = find(folder, pattern)
+        listed.append(len(found))
+        return found
+
+    monkeypatch.setattr(Folder, "find", counting)
+    for number in range(batches):
+        row = ping(TODAY, f"{number:02d}:00") if table == "pings" else {"event_id": number}
+        source(table, [row]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    job = views.hourly_sales(str(tmp_path)) if table == "pings" else EventLog(str(tmp_path), EXAMPLE.zone)
+    job.start(file_stream(spark, f"{tmp_path}/landing", SCHEMAS[table], files_per_batch=1)).awaitTermination()
+    assert listed == [1] * batches
+    assert (job.read(spark).count(), len({file.rpartition("/")[0] for file in job.read(spark).inputFiles()})) == (batches, 1)

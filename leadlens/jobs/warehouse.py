@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlens.functions.times import date_key, local_date
 from leadlens.operators import funnel, model
 from leadlens.operators.frames import stacked
-from leadlens.session import concurrently
+from leadlens.session import checkpointed, concurrently
 from leadlens.sources.exports import export_document
 from leadlens.sources.guard import ColumnGuard
 from leadlens.sources.published import PublishedTable
@@ -18,6 +19,7 @@ from leadlens.sources.published import PublishedTable
 DIMENSIONS = ("dim_affiliate", "dim_lender", "dim_lead", "dim_stage", "dim_date")
 FACTS = ("fact_stage", "fact_application", "fact_accept")
 AGGREGATES = ("application_funnel", "stage_funnel", "daily_performance")
+FUNNELS = ("application_funnel", "stage_funnel")
 MODEL_TABLES = (*DIMENSIONS, *FACTS, *AGGREGATES)
 
 
@@ -51,6 +53,11 @@ def _with_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn("month_key", (F.col("date_key") / 100).cast("int"))
 
 
+def _months(*frames: DataFrame) -> list[int | None]:
+    """The `month_key` values that occur. The calendar bounds how many there are."""
+    return [row.month_key for row in stacked(rows.select("month_key") for rows in frames).distinct().collect()]
+
+
 def _matching(rows: DataFrame, touched: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """The rows whose key, null included, is among the touched ones, or with `left_anti` is not."""
     keys = touched.select(F.col(key).alias("touched")).distinct()
@@ -58,7 +65,7 @@ def _matching(rows: DataFrame, touched: DataFrame, key: str, how: str = "left_se
 
 
 class Warehouse:
-    """A folder with the model's tables. The facts are partitioned by `month_key`, the int yyyymm."""
+    """A folder with the model's tables. Facts and funnels are partitioned by `month_key`, the int yyyymm."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -67,10 +74,11 @@ class Warehouse:
         self._summarised = PublishedTable(spark, f"{folder}/summarised")
 
     def table(self, name: str) -> PublishedTable:
-        return PublishedTable(self.spark, f"{self.folder}/{name}", ["month_key"] if name in FACTS else [])
+        return PublishedTable(self.spark, f"{self.folder}/{name}", ["month_key"] if name in FACTS + FUNNELS else [])
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        rows = self.table(name).read()
+        return rows.drop("month_key") if name in FUNNELS else rows
 
     def exists(self) -> bool:
         return self._summarised.version() > 0
@@ -96,7 +104,13 @@ class Warehouse:
         base = base_tables(self.spark, {**staged, "stage_events": arrived}, zone)
         self.table("fact_stage").append(_with_month(base.pop("fact_stage")))
         self._write_all(base)
-        self._write_all(aggregate_tables(self, zone) | self._funnels_beyond(summarised.highest, zone))
+        fresh = self["fact_stage"].where(F.col("event_id") > summarised.highest)
+        jobs = [
+            partial(self._write, "daily_performance", aggregate_tables(self, zone)["daily_performance"]),
+            partial(self._redo_journeys, fresh, zone),
+            partial(self._redo_days, fresh, zone),
+        ]
+        concurrently(self.spark, jobs)
         self._summarised.replace(self._highest_event())
 
     def merge_calendar(self, days: DataFrame) -> None:
@@ -117,23 +131,23 @@ class Warehouse:
     def _highest_event(self) -> DataFrame:
         return self["fact_stage"].agg(F.max("event_id").alias("highest"))
 
-    def _funnels_beyond(self, event_id: int, zone: str) -> dict[str, DataFrame]:
-        """The two stored funnels, with the rows that later events touch worked out again."""
-        events = self["fact_stage"]
-        journeys = self["application_funnel"]
-        days = self["stage_funnel"]
-        fresh = events.where(F.col("event_id") > event_id)
-        resumed = _with_month(_matching(journeys, fresh, "application_id"))
-        first_month = stacked([fresh, resumed]).agg(F.min("month_key")).first()[0]
-        nearby = events.where((F.col("month_key") >= first_month) | F.col("month_key").isNull())
-
-        def redone(stored: DataFrame, recomputed: DataFrame, key: str) -> DataFrame:
-            return _matching(stored, fresh, key, "left_anti").unionByName(_matching(recomputed, fresh, key))
-
-        return {
-            "application_funnel": redone(journeys, funnel.application_funnel(nearby, zone), "application_id"),
-            "stage_funnel": redone(days, funnel.stage_funnel(nearby, zone), "date_key"),
-        }
+    def _redo_journeys(self, fresh: DataFrame, zone: str) -> None:
+        """Summarise again the applications that have `fresh` events, from just the months that their journeys span."""
+        table = self.table("application_funnel")
+        resumed = checkpointed(_matching(table.read(), fresh, "application_id"))
+        first, last = (F.trunc(local_date(moment, zone), "month") for moment in ("first_utc", "last_utc"))
+        spanned = resumed.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        months = _months(fresh, _with_month(spanned.withColumn("date_key", date_key("month"))))
+        events = _matching(self.table("fact_stage").read(month_key=[*months, None]), fresh, "application_id")
+        redone = checkpointed(_with_month(funnel.application_funnel(events, zone)))
+        table.upsert(redone, ["application_id"], month_key=_months(resumed, redone))
+
+    def _redo_days(self, fresh: DataFrame, zone: str) -> None:
+        """Summarise again the days that have `fresh` events, and rewrite only their months."""
+        table, months = self.table("stage_funnel"), _months(fresh)
+        events = _matching(self.table("fact_stage").read(month_key=months), fresh, "date_key")
+        untouched = _matching(table.read(month_key=months), fresh, "date_key", "left_anti")
+        table.replace(untouched.unionByName(_with_month(funnel.stage_funnel(events, zone))), month_key=months)
 
     def _write_all(self, tables: Mapping[str, DataFrame]) -> None:
         for rows in tables.values():
@@ -146,7 +160,7 @@ class Warehouse:
         elif name == "dim_date":
             self.merge_calendar(rows)
         else:
-            self.table(name).replace(_with_month(rows) if name in FACTS else rows)
+            self.table(name).replace(_with_month(rows) if name in FACTS + FUNNELS else rows)
 
 
 def describe(tables: Mapping[str, DataFrame]) -> DataFrame:

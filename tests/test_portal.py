@@ -116,3 +116,14 @@ def test_a_lender_takes_its_commonest_brand_and_a_type_only_by_agreement():
     resolved = mapping.resolve_tiers(three_tiers(), current)
     assert column(resolved, "brand") == ["Listed", "Z", "Z"]
     assert tuple(only(mapping.lender_identity(resolved))) == (7, 3, 2, "Z", "B", None)
+
+
+@pytest.mark.parametrize("brands", ["ABC", "ABA", "ABB"])
+def test_an_edit_that_arrives_late_takes_its_place_in_time(spark, tmp_path, brands):
+    first, late, last = (edit(number, 1, brand=brand) for number, brand in enumerate(brands))
+    stored = TierMapping(spark, str(tmp_path))
+    for batch in ([first, last], [late]):
+        stored.apply(source("portal_log", batch), three_tiers())
+    changes = [(number, old, new) for number, (old, new) in enumerate(zip([None, *brands], brands)) if old != new]
+    assert rows(stored.audit.read(), "log_id", "old_value", "new_value") == changes
+    assert column(stored.current.read(), "brand") == [brands[-1]]

@@ -167,6 +167,8 @@ def test_refreshing_after_a_stop_gives_the_model_that_a_full_build_would(spark,
     for name, expected in (whole | aggregate_tables(whole, ZONE)).items():
         assert rows(warehouse[name], *expected.columns) == rows(expected)
     assert warehouse.table("fact_stage").unused_folders() == []
+    for name in ("application_funnel", "stage_funnel"):
+        assert not any(folder.endswith("202506") for folder in warehouse.table(name).unused_folders())
 
 
 def test_a_sound_model_passes_every_check(spark, tmp_path):

@@ -1,6 +1,6 @@
 """Analytics for a lead marketplace, as Spark DataFrame and Structured Streaming jobs."""
 
 from leadlens.session import build_session
-from leadlens.settings import DateRange, Settings
+from leadlens.settings import DateRange, Settings, configure
 
-__all__ = ["DateRange", "Settings", "build_session"]
+__all__ = ["DateRange", "Settings", "build_session", "configure"]

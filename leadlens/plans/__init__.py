@@ -1,7 +1,8 @@
 """Ready-made plans: the operators and jobs, wired to a folder of source tables with the usual periods.
 
 Every plan is `plan(spark, data_dir, ...) -> DataFrame`. Those that depend on the clock or on
-exclusions take `settings`, and those that write take `out_dir`, by default a new folder in the
+exclusions take `settings`, by default those given to `leadlens.configure`. Those on a range of days
+take `days` and `last_day`, and those that write take `out_dir`, by default a new folder in the
 cluster's shared storage. Reports on daily counts also accept a report store as `data_dir`, and those
 on applications and stages a warehouse; see `plans.feeds`. Beside most plans lies a `.sql` file that
 states the same result independently; see `plans.statements`.

@@ -8,11 +8,11 @@ from leadlens.operators import affiliates, quality
 from leadlens.operators.affiliates import EARNINGS, FUNNEL_STEPS, STEP_STAGES
 from leadlens.plans.feeds import open_feeds
 from leadlens.session import checkpointed, new_folder
-from leadlens.settings import EXAMPLE, Settings
+from leadlens.settings import CONFIGURED, Settings
 from leadlens.sources.exports import export_all
 
 
-def affiliate_scorecard(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def affiliate_scorecard(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """Affiliates by profit per lead, with lender acceptance and a quality index that allows for their mix."""
     feeds = open_feeds(spark, data_dir)
     period = settings.last_days(days)
@@ -23,27 +23,27 @@ def affiliate_scorecard(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
-def affiliate_league(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def affiliate_league(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """The 60 most profitable affiliates of each traffic source."""
     rows = open_feeds(spark, data_dir).affiliate_rows(*STEP_STAGES, *EARNINGS)
     return affiliates.league(rows, settings.last_days(days), settings.test_affiliates)
 
 
-def affiliate_funnel(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def affiliate_funnel(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """Each traffic source's funnel from the reports' own totals."""
     return affiliates.source_funnel(
         open_feeds(spark, data_dir).affiliate_totals(*FUNNEL_STEPS), settings.last_days(days)
     )
 
 
-def report_funnel_steps(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def report_funnel_steps(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """The affiliate reports' columns as daily stage rows for the dashboard's funnel."""
     feeds = open_feeds(spark, data_dir)
     rows = feeds.affiliate_rows(*STEP_STAGES)
     return affiliates.funnel_steps(rows, feeds.affiliate_lookup(), settings.last_days(days), settings.test_affiliates)
 
 
-def source_days(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 28) -> DataFrame:
+def source_days(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 28) -> DataFrame:
     """Daily leads, sales and revenue per traffic source, with uncollected days as gaps."""
     return affiliates.source_days(
         open_feeds(spark, data_dir).affiliate_totals("received", "sold", "revenue"), settings.last_days(days)
@@ -56,7 +56,7 @@ def _trends(spark: SparkSession, data_dir: str, settings: Settings, days: int) -
 
 
 def affiliate_trends(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, days: int = 30
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None, days: int = 30
 ) -> DataFrame:
     """Affiliates whose statement rate, sold rate or earnings per lead fell. Also writes their `lines`."""
     trends = _trends(spark, data_dir, settings, days)
@@ -65,7 +65,7 @@ def affiliate_trends(
 
 
 def affiliate_trend_lines(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30
 ) -> DataFrame:
     """Each affiliate's three measures as rolling seven-day lines."""
     return _trends(spark, data_dir, settings, days).lines()
@@ -77,7 +77,7 @@ def _paid(spark: SparkSession, data_dir: str, settings: Settings, days: int) ->
 
 
 def paid_acquisition(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, days: int = 30
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None, days: int = 30
 ) -> DataFrame:
     """Own advertising's spend and return, the latest week against earlier ones. Also writes their `lines`."""
     paid = _paid(spark, data_dir, settings, days)
@@ -86,7 +86,7 @@ def paid_acquisition(
 
 
 def paid_acquisition_lines(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30
 ) -> DataFrame:
     """Own advertising's spend, revenue, profit and return as rolling seven-day lines."""
     return _paid(spark, data_dir, settings, days).lines()

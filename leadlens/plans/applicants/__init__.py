@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.operators import attribution, people
 from leadlens.session import new_folder
-from leadlens.settings import EXAMPLE, Settings
+from leadlens.settings import CONFIGURED, Settings
 from leadlens.sources.catalog import SourceTables
 from leadlens.sources.exports import export
 from leadlens.sources.published import PublishedTable
 
 
-def applicant_geography(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def applicant_geography(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
     """Applications and sales by postcode and age band, with small groups hidden."""
     sources = SourceTables(spark, data_dir)
     return people.geography(sources["applications"], sources["accepts"], settings.zone)
@@ -35,7 +35,7 @@ def campaign_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_applicant_export(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
 ) -> DataFrame:
     """Export each person's sequence of applications under a keyed pseudonym."""
     sources = SourceTables(spark, data_dir)

@@ -15,7 +15,7 @@ from leadlens.jobs.store import ReportStore
 from leadlens.operators.frames import stacked
 from leadlens.plans.feeds import Feeds
 from leadlens.session import concurrently, distinct_days, new_folder
-from leadlens.settings import EXAMPLE, Settings
+from leadlens.settings import CONFIGURED, Settings
 from leadlens.sources import reports
 
 
@@ -24,7 +24,7 @@ def _store(spark: SparkSession, out_dir: str | None) -> ReportStore:
 
 
 def rebuild_store(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, days: int = 90
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None, days: int = 90
 ) -> DataFrame:
     """Fill a store with all nine kinds of data, and give each kind's ok days, failed days and rows.
 
@@ -41,7 +41,7 @@ def rebuild_store(
 
 
 def collect_ping_log(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
 ) -> DataFrame:
     """Reduce the ping log to daily and hourly counts, then redo the latest day, which may have grown meanwhile."""
     feeds, store = Feeds(spark, data_dir), _store(spark, out_dir)
@@ -73,7 +73,7 @@ def collect_affiliate_reports(spark: SparkSession, data_dir: str, out_dir: str |
 def missing_reports(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE,
+    settings: Settings = CONFIGURED,
     out_dir: str | None = None,
     days: int = 30,
     redo_kind: str | None = None,

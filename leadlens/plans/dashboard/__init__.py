@@ -19,7 +19,7 @@ from leadlens.operators.frames import stacked
 from leadlens.operators.model import created_since
 from leadlens.plans.feeds import Feeds, open_feeds
 from leadlens.session import new_folder
-from leadlens.settings import EXAMPLE, DateRange, Settings
+from leadlens.settings import CONFIGURED, DateRange, Settings
 
 
 def _shown_period(feeds: Feeds, days: int, settings: Settings) -> tuple[DateRange, Column]:
@@ -30,7 +30,7 @@ def _shown_period(feeds: Feeds, days: int, settings: Settings) -> tuple[DateRang
 
 
 def dashboard_export(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, days: int = 90
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None, days: int = 90
 ) -> DataFrame:
     """Export the dashboard's data as JSON and CSV, and give what was written, per day and affiliate."""
     written = export_dashboard(open_feeds(spark, data_dir), days, out_dir or new_folder(spark, "dashboard"), settings)
@@ -45,25 +45,25 @@ def dashboard_export(
     )
 
 
-def daily_stage_counts(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def daily_stage_counts(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """The core funnel figures: distinct applications and events per day, affiliate and stage."""
     recent = open_feeds(spark, data_dir).events(created_since(settings.days_ago(days)))
     return funnel.daily_stage_counts(recent, settings.zone)
 
 
-def daily_applications(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 90) -> DataFrame:
+def daily_applications(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 90) -> DataFrame:
     """Applications and their mean loan per day and affiliate."""
     recent = open_feeds(spark, data_dir)["applications"].where(created_since(settings.days_ago(days)))
     return funnel.daily_applications(recent, settings.zone)
 
 
-def daily_accepts(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 90) -> DataFrame:
+def daily_accepts(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 90) -> DataFrame:
     """Applications sold and accept events per day of sale and affiliate."""
     recent = open_feeds(spark, data_dir)["accepts"].where(created_since(settings.days_ago(days)))
     return funnel.daily_accepts(recent, settings.zone)
 
 
-def daily_volume(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def daily_volume(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """The dashboard's trend: applications, sales and sold rate per day."""
     feeds = open_feeds(spark, data_dir)
     period, recent = _shown_period(feeds, days, settings)
@@ -71,14 +71,14 @@ def daily_volume(spark: SparkSession, data_dir: str, settings: Settings = EXAMPL
     return funnel.daily_volume(applied, funnel.daily_accepts(feeds["accepts"].where(recent), settings.zone), period)
 
 
-def funnel_totals(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def funnel_totals(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """The dashboard's funnel, overall and per affiliate."""
     feeds = open_feeds(spark, data_dir)
     period, recent = _shown_period(feeds, days, settings)
     return funnel.funnel_totals(funnel.daily_stage_counts(feeds.events(recent), settings.zone), period)
 
 
-def affiliate_summary(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def affiliate_summary(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """The dashboard's affiliate table: applications, sales, offers, declines and mean loan."""
     feeds = open_feeds(spark, data_dir)
     period, recent = _shown_period(feeds, days, settings)
@@ -94,7 +94,7 @@ def affiliate_summary(spark: SparkSession, data_dir: str, settings: Settings = E
 def export_report_pages(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE,
+    settings: Settings = CONFIGURED,
     out_dir: str | None = None,
     days: int = 30,
     last_day: date | None = None,

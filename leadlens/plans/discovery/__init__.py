@@ -12,7 +12,7 @@ from leadlens.operators import journeys, profiling, shapes
 from leadlens.operators.frames import stacked
 from leadlens.plans.feeds import open_feeds
 from leadlens.session import new_folder
-from leadlens.settings import EXAMPLE, Settings
+from leadlens.settings import CONFIGURED, Settings
 from leadlens.sources.catalog import SourceTables
 from leadlens.sources.exports import export
 from leadlens.sources.schemas import SCHEMAS
@@ -87,12 +87,12 @@ def json_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.json_shape(stacked([reports, metrics]))
 
 
-def stage_profile(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def stage_profile(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """Each journey stage's volume and lifespan, who emits it, and where it usually falls in a journey."""
     return journeys.stage_profile(open_feeds(spark, data_dir)["stage_events"], settings.days_ago(days))
 
 
-def journey_paths(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 2) -> DataFrame:
+def journey_paths(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 2) -> DataFrame:
     """The twenty most recent journeys, as ordered stage paths."""
     return journeys.journey_paths(open_feeds(spark, data_dir)["stage_events"], settings.days_ago(days))
 

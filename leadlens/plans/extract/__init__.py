@@ -12,7 +12,7 @@ from leadlens.jobs.staging import WAREHOUSE_PLAN, Staging, TableCopy
 from leadlens.operators.frames import stacked
 from leadlens.operators.profiling import schema_diff
 from leadlens.session import concurrently, new_folder
-from leadlens.settings import EXAMPLE, Settings
+from leadlens.settings import CONFIGURED, Settings
 from leadlens.sources.catalog import SourceTables
 from leadlens.sources.guard import ColumnGuard
 from leadlens.sources.published import PublishedTable
@@ -23,7 +23,7 @@ TABLES_WITH_PERSONAL_DATA = ("leads", "applications", "affiliates", "lender_tier
 
 
 def extract_to_staging(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, runs: int = 2
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None, runs: int = 2
 ) -> DataFrame:
     """Stage the warehouse's tables and give each one's outcome. A second run shows that repeating is safe."""
     staging = Staging(spark, out_dir or new_folder(spark, "staging"))
@@ -33,7 +33,7 @@ def extract_to_staging(
 
 
 def load_freshness(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
 ) -> DataFrame:
     """Bring the incrementally staged tables up to date, and give each one's mark, rows and age."""
     staging = Staging(spark, out_dir or new_folder(spark, "staging"))

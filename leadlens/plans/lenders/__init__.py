@@ -16,7 +16,7 @@ from leadlens.plans.affiliates import source_days
 from leadlens.plans.feeds import Feeds, open_feeds
 from leadlens.plans.reconciliation import collection_health
 from leadlens.session import checkpointed, concurrently, new_folder
-from leadlens.settings import EXAMPLE, Settings
+from leadlens.settings import CONFIGURED, Settings
 from leadlens.sources.exports import export_all, export_document
 
 BUYING = (*lenders.BUYER_TERMS, "revenue")
@@ -27,7 +27,7 @@ def latest_daily_totals(spark: SparkSession, data_dir: str, days: int = 90) -> D
     return lenders.latest_totals(open_feeds(spark, data_dir).tier_totals("ignored", *COUNTS, *EARNINGS), days)
 
 
-def lender_daily(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def lender_daily(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """The tier report rolled up to lenders and to the whole market, day by day."""
     feeds = open_feeds(spark, data_dir)
     rows = feeds.tier_rows(*COUNTS, *EARNINGS)
@@ -41,7 +41,7 @@ def _trends(spark: SparkSession, data_dir: str, settings: Settings, days: int) -
 
 
 def lender_trends(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, days: int = 30
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None, days: int = 30
 ) -> DataFrame:
     """Lenders whose filter pass, acceptance or redirect rate fell beyond chance. Also writes their `lines`."""
     trends = _trends(spark, data_dir, settings, days)
@@ -49,19 +49,19 @@ def lender_trends(
     return trends.alerts()
 
 
-def lender_trend_lines(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def lender_trend_lines(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """Each lender's three rates as rolling seven-day lines."""
     return _trends(spark, data_dir, settings, days).lines()
 
 
-def tier_totals(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def tier_totals(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """Each active tier's totals, with its lender and list price."""
     feeds = open_feeds(spark, data_dir)
     rows = feeds.tier_rows(*COUNTS, *EARNINGS)
     return lenders.tier_totals(rows, feeds.tier_lookup(), settings.last_days(days), settings.excluded_lenders)
 
 
-def tier_league(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def tier_league(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """The 40 most profitable tiers, with their conversion."""
     return lenders.tier_league(
         open_feeds(spark, data_dir).tier_rows("sent", "accepted", *EARNINGS), settings.last_days(days)
@@ -71,7 +71,7 @@ def tier_league(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
 def tier_days(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE,
+    settings: Settings = CONFIGURED,
     days: int = 28,
     lender_id: int | None = None,
     tier_ids: Sequence[int] | None = None,
@@ -84,7 +84,7 @@ def tier_days(
     )
 
 
-def lender_weeks(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def lender_weeks(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
     """Four fixed weeks per lender, with last week's revenue against the mean of the three before."""
     feeds = open_feeds(spark, data_dir)
     return lenders.lender_weeks(
@@ -92,7 +92,7 @@ def lender_weeks(spark: SparkSession, data_dir: str, settings: Settings = EXAMPL
     )
 
 
-def tier_events(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def tier_events(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
     """Tiers that started, went quiet or stopped buying in the last five weeks."""
     feeds = open_feeds(spark, data_dir)
     return lenders.tier_events(
@@ -117,7 +117,7 @@ def _digest_entries(feeds: Feeds, tier_rows: DataFrame, period: DateRange, setti
 
 
 def buyer_digest(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, days: int = 28
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None, days: int = 28
 ) -> DataFrame:
     """The buyer briefing, also written as one JSON document with tier events, source days and collection status."""
     feeds = open_feeds(spark, data_dir)

@@ -12,10 +12,10 @@ from leadlens.operators.frames import stacked
 from leadlens.operators.lookups import ALL_TRAFFIC
 from leadlens.plans.feeds import open_feeds
 from leadlens.session import checkpointed
-from leadlens.settings import EXAMPLE, DateRange, Settings
+from leadlens.settings import CONFIGURED, DateRange, Settings
 
 
-def norm_days(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def norm_days(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
     """Each day's comparison days, by both ladders of fallbacks."""
     collected = open_feeds(spark, data_dir).ping_days()
     return stacked(norms.norm_days(collected, settings.today, ladder) for ladder in norms.LADDERS)
@@ -27,7 +27,7 @@ def _day(spark: SparkSession, data_dir: str, settings: Settings, day: date, traf
 
 
 def day_vs_norm(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, day: date | None = None, traffic: str = EXTERNAL
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, day: date | None = None, traffic: str = EXTERNAL
 ) -> DataFrame:
     """A day, by default today, hour by hour beside a typical one, in total and per lender, tier and affiliate."""
     return _day(spark, data_dir, settings, day or settings.today, traffic).by_hour()
@@ -36,7 +36,7 @@ def day_vs_norm(
 def intraday_pace(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE,
+    settings: Settings = CONFIGURED,
     day: date | None = None,
     traffic: str = ALL_TRAFFIC,
 ) -> DataFrame:
@@ -47,7 +47,7 @@ def intraday_pace(
 def lender_movers(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE,
+    settings: Settings = CONFIGURED,
     day: date | None = None,
     traffic: str = ALL_TRAFFIC,
 ) -> DataFrame:
@@ -58,7 +58,7 @@ def lender_movers(
 def mix_price_breakdown(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE,
+    settings: Settings = CONFIGURED,
     day: date | None = None,
     traffic: str = ALL_TRAFFIC,
 ) -> DataFrame:
@@ -69,7 +69,7 @@ def mix_price_breakdown(
 def period_vs_norm(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE,
+    settings: Settings = CONFIGURED,
     days: int = 30,
     last_day: date | None = None,
     traffic: str = ALL_TRAFFIC,
@@ -80,14 +80,14 @@ def period_vs_norm(
     return comparisons.PeriodComparison(feeds.hours(), period, settings, feeds.affiliate_lookup(), traffic).by_day()
 
 
-def daily_money(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def daily_money(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
     """Each day's money per traffic source, from the finished report or else the newest live reading."""
     feeds = open_feeds(spark, data_dir)
     live = feeds.live_money(settings)
     return money.daily_money(feeds.affiliate_rows(*money.COUNTS, *money.AMOUNTS), live, settings.test_affiliates)
 
 
-def money_vs_norm(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def money_vs_norm(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """Revenue, costs and profit of today and the days before, per traffic source, beside the typical figures."""
     period = DateRange.ending(settings.today, days + 1)
     nearby = norms.within_reach(period).contains()

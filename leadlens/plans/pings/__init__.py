@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadlens.operators import failures, pairs, pings, sketches
 from leadlens.plans.feeds import open_feeds
 from leadlens.session import new_folder
-from leadlens.settings import EXAMPLE, DateRange, Settings
+from leadlens.settings import CONFIGURED, DateRange, Settings
 from leadlens.sources.published import PublishedTable
 
 
@@ -44,31 +44,31 @@ def hourly_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     return pings.hourly_filtered(pings.hourly_sales(open_feeds(spark, data_dir)["pings"]))
 
 
-def ping_status_mix(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def ping_status_mix(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """What came back from the pings, status by status."""
     counts = open_feeds(spark, data_dir).pings_by_tier()
     return pings.status_mix(counts, settings.last_days(days), settings.excluded_lenders)
 
 
-def ping_reach(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def ping_reach(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """Headline figures: reach, acceptance, revenue and lenders reached per application."""
     feeds = open_feeds(spark, data_dir)
     return pings.reach(feeds.pings_by_tier(), feeds.ping_days(), settings.last_days(days), settings.excluded_lenders)
 
 
-def ping_league(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def ping_league(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """The 40 tiers reached most often, with what they bought and paid."""
     feeds = open_feeds(spark, data_dir)
     return pings.league(feeds.pings_by_tier(), feeds.tier_lookup(), settings.last_days(days), settings.excluded_lenders)
 
 
-def pair_drilldown(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def pair_drilldown(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """Which lenders buy each affiliate's leads, with shares both ways and a flag when acceptance fell."""
     trends = pairs.PairTrends(pings_by_pair(spark, data_dir), settings.last_days(days), settings)
     return trends.drilldown().drop("acceptance_drawable", "purchases_drawable")
 
 
-def pair_rolling_lines(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def pair_rolling_lines(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """Each affiliate and lender day by day, with rolling seven-day purchases and acceptance."""
     return pairs.PairTrends(pings_by_pair(spark, data_dir), settings.last_days(days), settings).lines()
 
@@ -87,7 +87,7 @@ def approx_distinct_leads(spark: SparkSession, data_dir: str, out_dir: str | Non
 def distinct_leads_in_range(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE,
+    settings: Settings = CONFIGURED,
     out_dir: str | None = None,
     days: int = 90,
     last_day: date | None = None,
@@ -103,7 +103,7 @@ def _decoded_failures(spark: SparkSession, data_dir: str, settings: Settings) ->
 
 
 def failed_filters_daily(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
 ) -> DataFrame:
     """Store why applications fail: daily counts by lender and filter, decoded and ranked."""
     stored = PublishedTable(spark, out_dir or new_folder(spark, "failed-filters"), ["local_date"])
@@ -111,6 +111,6 @@ def failed_filters_daily(
     return stored.read()
 
 
-def failed_filter_weeks(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def failed_filter_weeks(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
     """Each tier's failed filters last week, the week before and four weeks back."""
     return failures.weekly_failures(_decoded_failures(spark, data_dir, settings), settings.yesterday)

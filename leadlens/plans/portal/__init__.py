@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.operators import portal
-from leadlens.settings import EXAMPLE, Settings
+from leadlens.settings import CONFIGURED, Settings
 from leadlens.sources.catalog import SourceTables
 
 
-def user_activity(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 180) -> DataFrame:
+def user_activity(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 180) -> DataFrame:
     """Each user's sign-ins, page views, last visit and device, over the log's retention."""
     return portal.user_activity(SourceTables(spark, data_dir)["portal_log"], settings.days_ago(days))
 

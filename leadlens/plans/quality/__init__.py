@@ -9,11 +9,11 @@ from leadlens.jobs import scoring
 from leadlens.operators import buyers, quality
 from leadlens.plans.feeds import Feeds, open_feeds
 from leadlens.session import checkpointed, concurrently, new_folder
-from leadlens.settings import EXAMPLE, DateRange, Settings
+from leadlens.settings import CONFIGURED, DateRange, Settings
 from leadlens.sources.exports import export_all
 
 
-def band_sold_rates(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def band_sold_rates(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """Each income band's leads and sold rate, overall and within each traffic source."""
     feeds = open_feeds(spark, data_dir)
     period = settings.last_days(days)
@@ -27,20 +27,20 @@ def band_sold_rates(spark: SparkSession, data_dir: str, settings: Settings = EXA
     return quality.band_sold_rates(pool, bands, INCOME.name, period)
 
 
-def expected_sold_rate(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def expected_sold_rate(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """The sold rate that each affiliate's income mix would give at its traffic source's band rates."""
     feeds = open_feeds(spark, data_dir)
     affiliate_rows = checkpointed(feeds.affiliate_rows("received"))
     return quality.expected_sold_rates(feeds.income_bands(settings.last_days(days), affiliate_rows, settings))
 
 
-def quality_lift(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def quality_lift(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """For every metric and band, how much more or less often each result occurs than overall."""
     period = settings.last_days(days)
     return quality.quality_lift(open_feeds(spark, data_dir).quality(period), period)
 
 
-def lender_demographics(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def lender_demographics(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """Per lender and applicant band: how many were offered, passed its filters and were bought."""
     feeds = open_feeds(spark, data_dir)
     period = settings.last_days(days)
@@ -55,7 +55,7 @@ def _mix_and_pool(
     return tuple(concurrently(feeds.spark, jobs))
 
 
-def buyer_profile(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def buyer_profile(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """What each lender and tier buys, band by band, against the pool of all applicants."""
     feeds = open_feeds(spark, data_dir)
     period = settings.last_days(days)
@@ -65,7 +65,7 @@ def buyer_profile(spark: SparkSession, data_dir: str, settings: Settings = EXAMP
 
 
 def buyer_mix_shifts(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, days: int = 30
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None, days: int = 30
 ) -> DataFrame:
     """Bands whose share of a buyer's purchases moved in the latest week. Also writes `daily` counts and `lines`."""
     feeds = open_feeds(spark, data_dir)
@@ -75,13 +75,13 @@ def buyer_mix_shifts(
     return mix.shifts()
 
 
-def buyer_mix_daily(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def buyer_mix_daily(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """Applicants offered and bought per day and band, for every lender and tier."""
     feeds = open_feeds(spark, data_dir)
     return feeds.buyer_mix(settings.last_days(days), feeds.tier_rows("processed"), settings).daily()
 
 
-def buyer_mix_lines(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def buyer_mix_lines(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """Each band's rolling seven-day share of a buyer's purchases, beside its share of the pool."""
     feeds = open_feeds(spark, data_dir)
     period = settings.last_days(days)
@@ -90,7 +90,7 @@ def buyer_mix_lines(spark: SparkSession, data_dir: str, settings: Settings = EXA
 
 
 def lead_sale_score(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
 ) -> DataFrame:
     """Learn from earlier months how likely an applicant is to sell, and score this month's."""
     lead_metrics = open_feeds(spark, data_dir).lead_metrics()
@@ -98,7 +98,7 @@ def lead_sale_score(
 
 
 def lead_value_score(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
 ) -> DataFrame:
     """Learn from earlier months what revenue to expect from an applicant, and score this month's."""
     feeds = open_feeds(spark, data_dir)

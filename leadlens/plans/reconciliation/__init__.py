@@ -10,7 +10,7 @@ from leadlens.operators import reconciliation
 from leadlens.operators.frames import stacked
 from leadlens.plans.feeds import Feeds
 from leadlens.session import checkpointed, new_folder
-from leadlens.settings import EXAMPLE, Settings
+from leadlens.settings import CONFIGURED, Settings
 from leadlens.sources import reports
 from leadlens.sources.exports import export_document
 
@@ -42,7 +42,7 @@ def day_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_days(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None, days: int = 7
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None, days: int = 7
 ) -> DataFrame:
     """Grade stored figures against restatements, each other and the ping log, and write a report of the findings."""
     feeds = Feeds(spark, data_dir)
@@ -59,7 +59,7 @@ def reconcile_days(
     return graded
 
 
-def collection_health(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 30) -> DataFrame:
+def collection_health(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
     """The latest good day, missing days and recent failures of each shard and report kind."""
     feeds = Feeds(spark, data_dir)
     daily = reports.parse_fetches(feeds.fetches().where(F.col("purpose") == "daily"), reports.ANY_REPORT, items=False)

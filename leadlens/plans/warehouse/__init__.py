@@ -12,14 +12,14 @@ from leadlens.jobs.staging import LOAD_STAMP, WAREHOUSE_PLAN
 from leadlens.operators import funnel, integrity, model
 from leadlens.plans.feeds import open_feeds
 from leadlens.session import new_folder
-from leadlens.settings import EXAMPLE, Settings
+from leadlens.settings import CONFIGURED, Settings
 from leadlens.sources.catalog import SourceTables
 
 DAY_BOUNDARIES = {"utc": timedelta(0), "utc_plus_10": timedelta(hours=10)}
 
 
 def build_star_schema(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
 ) -> DataFrame:
     """Write the whole model, make it queryable by name, and give each table's rows and date span."""
     built = warehouse.Warehouse(spark, out_dir or new_folder(spark, "warehouse"))
@@ -37,37 +37,37 @@ def dim_lender(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.dim_lender(open_feeds(spark, data_dir)["lender_tiers"])
 
 
-def dim_lead(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def dim_lead(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
     """People by state, city and local creation time, with no name or contact detail."""
     return model.dim_lead(open_feeds(spark, data_dir)["leads"], settings.zone)
 
 
-def fact_application(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def fact_application(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
     """Every application with its local time, date key and loan-to-income ratio, and no personal column."""
     return model.fact_application(open_feeds(spark, data_dir)["applications"], settings.zone)
 
 
-def fact_accept(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def fact_accept(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
     """Every recorded sale with its local time and date key."""
     return model.fact_accept(open_feeds(spark, data_dir)["accepts"], settings.zone)
 
 
-def fact_stage(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def fact_stage(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
     """Stage events without replayed copies, labelled and dated in local time."""
     return model.fact_stage(open_feeds(spark, data_dir)["stage_events"], settings.zone)
 
 
-def application_funnel(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def application_funnel(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
     """How far each application's journey got, how long it took and how it ended."""
     return funnel.application_funnel(open_feeds(spark, data_dir).events(), settings.zone)
 
 
-def stage_funnel(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def stage_funnel(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
     """Per day and affiliate, the applications that reached each stage, as a percent of those received."""
     return funnel.stage_funnel(open_feeds(spark, data_dir).events(), settings.zone)
 
 
-def daily_performance(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def daily_performance(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
     """Applications, distinct people and sales per day of application and affiliate."""
     feeds = open_feeds(spark, data_dir)
     return funnel.daily_performance(
@@ -76,7 +76,7 @@ def daily_performance(spark: SparkSession, data_dir: str, settings: Settings = E
 
 
 def validate_model(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
 ) -> DataFrame:
     """Run the fourteen post-load checks on the model of the staged columns, and write a report with the tally."""
     sources = SourceTables(spark, data_dir)
@@ -91,12 +91,12 @@ def validate_model(
     return verdicts.select("check_no", "found", "base", "verdict")
 
 
-def orphan_keys(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def orphan_keys(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
     """The keys that break the unenforced links between tables, and stage codes that nobody has defined."""
     return integrity.orphan_keys(SourceTables(spark, data_dir), settings.zone)
 
 
-def compare_sale_definitions(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def compare_sale_definitions(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
     """Offers, accepts and applications over the week before yesterday, on two day boundaries."""
     feeds = open_feeds(spark, data_dir)
     end = datetime.combine(settings.yesterday, time.min)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
+from typing import cast
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -100,16 +101,29 @@ class Settings:
         """The UTC instant `days` whole days before now."""
         return self.now_utc - timedelta(days=days)
 
+    def start_of(self, day: date) -> datetime:
+        """The UTC instant at which a business day begins."""
+        return datetime.combine(day, time.min, ZoneInfo(self.zone)).astimezone(UTC).replace(tzinfo=None)
+
     def custom_range(self, start: date, end: date) -> DateRange:
         """The range between two picked dates, given in either order. Both have to be finished."""
         return self.last_days(abs((end - start).days) + 1, max(start, end))
 
 
-# The marketplace that the ready-made plans describe unless they are given other settings.
-EXAMPLE = Settings(
-    now_utc=datetime(2026, 10, 14, 4, 0),
-    test_affiliates=(13, 144, 145, 162),
-    excluded_lenders=(22, 24),
-    journeys={59: "supplies_statements", 63: "supplies_statements", 189: "supplies_statements"},
-    export_key="example-export-key",
-)
+class _Configured:
+    """Stands for the settings given to `configure`, and refuses to be used until there are some."""
+
+    settings: Settings | None = None
+
+    def __getattr__(self, name: str):
+        if self.settings is None and not name.startswith("_"):
+            raise ValueError("give this plan its settings, or call leadlens.configure first")
+        return getattr(self.settings, name)
+
+
+CONFIGURED = cast(Settings, _Configured())
+
+
+def configure(settings: Settings | None) -> None:
+    """Set what plans use when they are called without settings. The library itself has no clock and no key."""
+    _Configured.settings = settings

@@ -1,9 +1,10 @@
+import importlib
 import os
 from pathlib import Path
 
 import pytest
 
-from leadlens import build_session
+from leadlens import build_session, configure
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -23,8 +24,15 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def example_settings():
+    configure(importlib.import_module("tests.support").EXAMPLE)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

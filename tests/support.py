@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StringType, StructType
 
-from leadlens.settings import EXAMPLE
+from leadlens.settings import Settings
 from leadlens.sources.schemas import SCHEMAS
 
+EXAMPLES = Path(__file__).resolve().parents[1] / "examples"
+EXAMPLE = Settings.parse((EXAMPLES / "settings.toml").read_text(), datetime.min)
 TODAY, YESTERDAY = EXAMPLE.today, EXAMPLE.yesterday
 MONTH = EXAMPLE.last_days(30)
 

@@ -5,10 +5,24 @@ from leadlens.jobs import collection
 from leadlens.jobs.backfill import ReportArchive
 from leadlens.jobs.pages import Pages
 from leadlens.jobs.store import KINDS, PARTITIONING, ReportStore
-from leadlens.settings import EXAMPLE, DateRange
+from leadlens.settings import DateRange
 from leadlens.sources.catalog import SourceTables
 from leadlens.sources.guard import ColumnGuard
-from tests.support import TODAY, YESTERDAY, ago, applicant, at, column, fetch, frame, ping, rows, source, write_sources
+from tests.support import (
+    EXAMPLE,
+    TODAY,
+    YESTERDAY,
+    ago,
+    applicant,
+    at,
+    column,
+    fetch,
+    frame,
+    ping,
+    rows,
+    source,
+    write_sources,
+)
 
 TWO_DAYS = EXAMPLE.last_days(2)
 TIER_REPORT = {"Items": [{"LenderTierId": 1, "TotalProcessed": 5}]}

@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 
 from leadlens.cli import main
@@ -13,15 +11,12 @@ from leadlens.plans.lenders import tier_days
 from leadlens.plans.norms import day_vs_norm
 from leadlens.plans.pings import ping_day_totals
 from leadlens.plans.warehouse import stage_funnel
-from leadlens.settings import EXAMPLE, Settings
 from leadlens.streaming import views
-from tests.support import applicant, at, rows, write_sources
-
-EXAMPLES = Path(__file__).parent.parent / "examples"
+from tests.support import EXAMPLE, EXAMPLES, applicant, at, rows, write_sources
 
 
-def test_the_example_files_say_what_the_library_uses_by_default():
-    assert Settings.parse((EXAMPLES / "settings.toml").read_text(), at("2000-01-01")) == EXAMPLE
+def test_the_example_files_pin_the_clock_and_stage_what_the_warehouse_needs():
+    assert EXAMPLE.now_utc == at("2026-10-14 04:00")
     assert parse_plan((EXAMPLES / "staging.toml").read_text()) == list(WAREHOUSE_PLAN)
 
 

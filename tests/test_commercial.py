@@ -3,8 +3,7 @@ from decimal import Decimal
 import pytest
 
 from leadlens.operators import affiliates, digest, lenders, lookups, money, pings
-from leadlens.settings import EXAMPLE
-from tests.support import MONTH, TODAY, YESTERDAY, ago, column, frame, only, rows, source
+from tests.support import EXAMPLE, MONTH, TODAY, YESTERDAY, ago, column, frame, only, rows, source
 
 AFFILIATE_COUNTS = "received accepted_tc bs_extracted submitted sold decline".split()
 AFFILIATE_MONEY = "revenue commission bs_cost profit adword_spent".split()

@@ -2,8 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlens.operators import comparisons, norms, pings
-from leadlens.settings import EXAMPLE
-from tests.support import TODAY, ago, frame, only, ping, rows, source
+from tests.support import EXAMPLE, TODAY, ago, frame, only, ping, rows, source
 
 
 def hours(*days):

@@ -7,9 +7,8 @@ import pytest
 from leadlens.operators import attribution, people
 from leadlens.plans.applicants import repeat_applicant_export
 from leadlens.plans.statements import statement
-from leadlens.settings import EXAMPLE
 from leadlens.sources.guard import PrivacyError
-from tests.support import assert_same_rows, at, database, only, rows, source, write_awkward_copy
+from tests.support import EXAMPLE, assert_same_rows, at, database, only, rows, source, write_awkward_copy
 
 
 def test_the_last_non_null_value_of_a_field_wins_even_when_empty():

@@ -7,8 +7,21 @@ from leadlens import DateRange
 from leadlens.operators import failures, lookups, pings, sketches
 from leadlens.operators.pairs import PairTrends
 from leadlens.plans.pings import approx_distinct_leads, distinct_leads_in_range
-from leadlens.settings import EXAMPLE
-from tests.support import MONTH, YESTERDAY, ago, at, column, database, frame, only, ping, rows, source, write_sources
+from tests.support import (
+    EXAMPLE,
+    MONTH,
+    YESTERDAY,
+    ago,
+    at,
+    column,
+    database,
+    frame,
+    only,
+    ping,
+    rows,
+    source,
+    write_sources,
+)
 
 
 @pytest.fixture(scope="module")

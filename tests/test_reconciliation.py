@@ -2,8 +2,7 @@ import pytest
 
 from leadlens.operators import reconciliation
 from leadlens.plans.reconciliation import reconcile_days
-from leadlens.settings import EXAMPLE
-from tests.support import MONTH, YESTERDAY, ago, fetch, frame, only, ping, rows, write_sources
+from tests.support import EXAMPLE, MONTH, YESTERDAY, ago, fetch, frame, only, ping, rows, write_sources
 
 TOTALS = (
     "fetch_id bigint, shard_id bigint, business_date date, end_date date, sent bigint, accepted bigint, revenue bigint"

@@ -2,9 +2,9 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from leadlens import DateRange, Settings
-from leadlens.settings import EXAMPLE
-from tests.support import YESTERDAY, ago, at
+from leadlens import DateRange, Settings, configure
+from leadlens.plans.applicants import repeat_applicant_export
+from tests.support import EXAMPLE, YESTERDAY, ago, at
 
 
 def test_today_is_the_business_zones_date():
@@ -58,3 +58,12 @@ def test_a_misspelt_setting_is_refused():
 
 def test_the_export_key_is_never_printed():
     assert EXAMPLE.export_key not in repr(EXAMPLE)
+
+
+def test_a_plan_has_no_clock_and_no_key_until_it_is_given_settings(spark, small_data):
+    configure(None)
+    try:
+        with pytest.raises(ValueError, match="give this plan its settings"):
+            repeat_applicant_export(spark, small_data)
+    finally:
+        configure(EXAMPLE)

@@ -5,10 +5,9 @@ from datetime import timedelta
 import pytest
 
 from leadlens.jobs.staging import Staging, TableCopy, parse_plan
-from leadlens.settings import EXAMPLE
 from leadlens.sources.catalog import DatabaseTables
 from leadlens.sources.guard import ColumnGuard, PrivacyError
-from tests.support import column, frame, only, rows
+from tests.support import EXAMPLE, column, frame, only, rows
 
 NOW = EXAMPLE.now_utc
 

@@ -3,13 +3,12 @@ import random
 import pytest
 
 from leadlens.operators import pings
-from leadlens.settings import EXAMPLE
 from leadlens.sources.files import Folder
 from leadlens.sources.schemas import SCHEMAS
 from leadlens.streaming import views
 from leadlens.streaming.events import EventLog
 from leadlens.streaming.runner import file_stream, start
-from tests.support import TODAY, YESTERDAY, at, fetch, frame, ping, rows, source
+from tests.support import EXAMPLE, TODAY, YESTERDAY, at, fetch, frame, ping, rows, source
 
 
 def deliver(job, batch):

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from leadlens import DateRange
 from leadlens.jobs.warehouse import Warehouse, aggregate_tables, base_tables, describe, write_validation_report
 from leadlens.operators import funnel, integrity, model
-from leadlens.settings import EXAMPLE
 from leadlens.sources.guard import ColumnGuard
-from tests.support import at, column, frame, only, rows, source
+from tests.support import EXAMPLE, at, column, frame, only, rows, source
 
 ZONE = EXAMPLE.zone
 MORNING = at("2026-10-13 22:00")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.operators import affiliates, quality
@@ -12,10 +14,12 @@ from leadlens.settings import CONFIGURED, Settings
 from leadlens.sources.exports import export_all
 
 
-def affiliate_scorecard(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def affiliate_scorecard(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """Affiliates by profit per lead, with lender acceptance and a quality index that allows for their mix."""
     feeds = open_feeds(spark, data_dir)
-    period = settings.last_days(days)
+    period = settings.last_days(days, last_day)
     rows = checkpointed(feeds.affiliate_rows("received", "sold", *EARNINGS))
     expected = quality.expected_sold_rates(feeds.income_bands(period, rows, settings))
     return affiliates.scorecard(
@@ -23,70 +27,93 @@ def affiliate_scorecard(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
-def affiliate_league(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def affiliate_league(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """The 60 most profitable affiliates of each traffic source."""
     rows = open_feeds(spark, data_dir).affiliate_rows(*STEP_STAGES, *EARNINGS)
-    return affiliates.league(rows, settings.last_days(days), settings.test_affiliates)
+    return affiliates.league(rows, settings.last_days(days, last_day), settings.test_affiliates)
 
 
-def affiliate_funnel(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def affiliate_funnel(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """Each traffic source's funnel from the reports' own totals."""
     return affiliates.source_funnel(
-        open_feeds(spark, data_dir).affiliate_totals(*FUNNEL_STEPS), settings.last_days(days)
+        open_feeds(spark, data_dir).affiliate_totals(*FUNNEL_STEPS), settings.last_days(days, last_day)
     )
 
 
-def report_funnel_steps(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def report_funnel_steps(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """The affiliate reports' columns as daily stage rows for the dashboard's funnel."""
     feeds = open_feeds(spark, data_dir)
     rows = feeds.affiliate_rows(*STEP_STAGES)
-    return affiliates.funnel_steps(rows, feeds.affiliate_lookup(), settings.last_days(days), settings.test_affiliates)
+    period = settings.last_days(days, last_day)
+    return affiliates.funnel_steps(rows, feeds.affiliate_lookup(), period, settings.test_affiliates)
 
 
-def source_days(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 28) -> DataFrame:
+def source_days(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 28, last_day: date | None = None
+) -> DataFrame:
     """Daily leads, sales and revenue per traffic source, with uncollected days as gaps."""
     return affiliates.source_days(
-        open_feeds(spark, data_dir).affiliate_totals("received", "sold", "revenue"), settings.last_days(days)
+        open_feeds(spark, data_dir).affiliate_totals("received", "sold", "revenue"), settings.last_days(days, last_day)
     )
 
 
-def _trends(spark: SparkSession, data_dir: str, settings: Settings, days: int) -> affiliates.AffiliateTrends:
+def _trends(
+    spark: SparkSession, data_dir: str, settings: Settings, days: int, last_day: date | None
+) -> affiliates.AffiliateTrends:
     rows = open_feeds(spark, data_dir).affiliate_rows("received", "bs_extracted", "submitted", "sold", "revenue")
-    return affiliates.AffiliateTrends(rows, settings.last_days(days), settings)
+    return affiliates.AffiliateTrends(rows, settings.last_days(days, last_day), settings)
 
 
 def affiliate_trends(
-    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None, days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = CONFIGURED,
+    out_dir: str | None = None,
+    days: int = 30,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Affiliates whose statement rate, sold rate or earnings per lead fell. Also writes their `lines`."""
-    trends = _trends(spark, data_dir, settings, days)
+    trends = _trends(spark, data_dir, settings, days, last_day)
     export_all({"lines": trends.lines()}, out_dir or new_folder(spark, "affiliate-trends"))
     return trends.alerts()
 
 
 def affiliate_trend_lines(
-    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
 ) -> DataFrame:
     """Each affiliate's three measures as rolling seven-day lines."""
-    return _trends(spark, data_dir, settings, days).lines()
+    return _trends(spark, data_dir, settings, days, last_day).lines()
 
 
-def _paid(spark: SparkSession, data_dir: str, settings: Settings, days: int) -> affiliates.PaidAcquisition:
+def _paid(
+    spark: SparkSession, data_dir: str, settings: Settings, days: int, last_day: date | None
+) -> affiliates.PaidAcquisition:
     rows = open_feeds(spark, data_dir).affiliate_rows("adword_spent", "revenue", "profit")
-    return affiliates.PaidAcquisition(rows, settings.last_days(days))
+    return affiliates.PaidAcquisition(rows, settings.last_days(days, last_day))
 
 
 def paid_acquisition(
-    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None, days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = CONFIGURED,
+    out_dir: str | None = None,
+    days: int = 30,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Own advertising's spend and return, the latest week against earlier ones. Also writes their `lines`."""
-    paid = _paid(spark, data_dir, settings, days)
+    paid = _paid(spark, data_dir, settings, days, last_day)
     export_all({"lines": paid.lines()}, out_dir or new_folder(spark, "paid-acquisition"))
     return paid.summary()
 
 
 def paid_acquisition_lines(
-    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
 ) -> DataFrame:
     """Own advertising's spend, revenue, profit and return as rolling seven-day lines."""
-    return _paid(spark, data_dir, settings, days).lines()
+    return _paid(spark, data_dir, settings, days, last_day).lines()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +22,21 @@ from leadlens.session import new_folder
 from leadlens.settings import CONFIGURED, DateRange, Settings
 
 
-def _shown_period(feeds: Feeds, days: int, settings: Settings) -> tuple[DateRange, Column]:
-    """The days up to the latest application, so a stale source still fills the page, and a UTC cut before them."""
+def _created_in(days: int, last_day: date | None, settings: Settings) -> Column:
+    """A cut on UTC time: to the last `days` times 24 hours, or to as many business days up to `last_day`."""
+    if last_day is None:
+        return created_since(settings.days_ago(days))
+    start, end = settings.last_days(days, last_day).start, last_day + timedelta(days=1)
+    return created_since(settings.start_of(start)) & ~created_since(settings.start_of(end))
+
+
+def _shown_period(feeds: Feeds, days: int, last_day: date | None, settings: Settings) -> tuple[DateRange, Column]:
+    """The days shown, and a UTC cut to them. They end with the latest application, so a stale source still shows."""
+    if last_day:
+        return settings.last_days(days, last_day), _created_in(days, last_day, settings)
     latest = feeds["applications"].agg(local_date(F.max("created_utc"), settings.zone)).first()[0]
     period = DateRange.ending(latest, days) if latest else DateRange.ending(settings.today, 0)
-    return period, created_since(datetime.combine(period.start - timedelta(days=1), time.min))
+    return period, created_since(settings.start_of(period.start))
 
 
 def dashboard_export(
@@ -45,43 +55,61 @@ def dashboard_export(
     )
 
 
-def daily_stage_counts(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def daily_stage_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """The core funnel figures: distinct applications and events per day, affiliate and stage."""
-    recent = open_feeds(spark, data_dir).events(created_since(settings.days_ago(days)))
+    recent = open_feeds(spark, data_dir).events(_created_in(days, last_day, settings))
     return funnel.daily_stage_counts(recent, settings.zone)
 
 
-def daily_applications(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 90) -> DataFrame:
+def daily_applications(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 90, last_day: date | None = None
+) -> DataFrame:
     """Applications and their mean loan per day and affiliate."""
-    recent = open_feeds(spark, data_dir)["applications"].where(created_since(settings.days_ago(days)))
+    recent = open_feeds(spark, data_dir)["applications"].where(_created_in(days, last_day, settings))
     return funnel.daily_applications(recent, settings.zone)
 
 
-def daily_accepts(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 90) -> DataFrame:
+def daily_accepts(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 90, last_day: date | None = None
+) -> DataFrame:
     """Applications sold and accept events per day of sale and affiliate."""
-    recent = open_feeds(spark, data_dir)["accepts"].where(created_since(settings.days_ago(days)))
+    recent = open_feeds(spark, data_dir)["accepts"].where(_created_in(days, last_day, settings))
     return funnel.daily_accepts(recent, settings.zone)
 
 
-def daily_volume(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
-    """The dashboard's trend: applications, sales and sold rate per day."""
+def daily_volume(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = CONFIGURED,
+    days: int = 30,
+    last_day: date | None = None,
+    affiliate_id: int | None = None,
+) -> DataFrame:
+    """The dashboard's trend: applications, sales and sold rate per day, of everyone or of one affiliate."""
     feeds = open_feeds(spark, data_dir)
-    period, recent = _shown_period(feeds, days, settings)
+    period, recent = _shown_period(feeds, days, last_day, settings)
     applied = funnel.daily_applications(feeds["applications"].where(recent), settings.zone)
-    return funnel.daily_volume(applied, funnel.daily_accepts(feeds["accepts"].where(recent), settings.zone), period)
+    accepted = funnel.daily_accepts(feeds["accepts"].where(recent), settings.zone)
+    return funnel.daily_volume(applied, accepted, period, affiliate_id)
 
 
-def funnel_totals(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def funnel_totals(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """The dashboard's funnel, overall and per affiliate."""
     feeds = open_feeds(spark, data_dir)
-    period, recent = _shown_period(feeds, days, settings)
+    period, recent = _shown_period(feeds, days, last_day, settings)
     return funnel.funnel_totals(funnel.daily_stage_counts(feeds.events(recent), settings.zone), period)
 
 
-def affiliate_summary(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def affiliate_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """The dashboard's affiliate table: applications, sales, offers, declines and mean loan."""
     feeds = open_feeds(spark, data_dir)
-    period, recent = _shown_period(feeds, days, settings)
+    period, recent = _shown_period(feeds, days, last_day, settings)
     return funnel.affiliate_summary(
         funnel.daily_applications(feeds["applications"].where(recent), settings.zone),
         funnel.daily_accepts(feeds["accepts"].where(recent), settings.zone),

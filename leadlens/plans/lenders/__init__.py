@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,44 +28,61 @@ def latest_daily_totals(spark: SparkSession, data_dir: str, days: int = 90) -> D
     return lenders.latest_totals(open_feeds(spark, data_dir).tier_totals("ignored", *COUNTS, *EARNINGS), days)
 
 
-def lender_daily(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def lender_daily(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """The tier report rolled up to lenders and to the whole market, day by day."""
     feeds = open_feeds(spark, data_dir)
     rows = feeds.tier_rows(*COUNTS, *EARNINGS)
-    return lenders.lender_daily(rows, feeds.tier_lookup(), settings.last_days(days), settings.excluded_lenders)
+    period = settings.last_days(days, last_day)
+    return lenders.lender_daily(rows, feeds.tier_lookup(), period, settings.excluded_lenders)
 
 
-def _trends(spark: SparkSession, data_dir: str, settings: Settings, days: int) -> lenders.LenderTrends:
+def _trends(
+    spark: SparkSession, data_dir: str, settings: Settings, days: int, last_day: date | None
+) -> lenders.LenderTrends:
     feeds = open_feeds(spark, data_dir)
     rows = feeds.tier_rows(*COUNTS, "revenue")
-    return lenders.LenderTrends(rows, feeds.tier_lookup(), settings.last_days(days), settings.excluded_lenders)
+    period = settings.last_days(days, last_day)
+    return lenders.LenderTrends(rows, feeds.tier_lookup(), period, settings.excluded_lenders)
 
 
 def lender_trends(
-    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None, days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = CONFIGURED,
+    out_dir: str | None = None,
+    days: int = 30,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Lenders whose filter pass, acceptance or redirect rate fell beyond chance. Also writes their `lines`."""
-    trends = _trends(spark, data_dir, settings, days)
+    trends = _trends(spark, data_dir, settings, days, last_day)
     export_all({"lines": trends.lines()}, out_dir or new_folder(spark, "lender-trends"))
     return trends.alerts()
 
 
-def lender_trend_lines(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def lender_trend_lines(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """Each lender's three rates as rolling seven-day lines."""
-    return _trends(spark, data_dir, settings, days).lines()
+    return _trends(spark, data_dir, settings, days, last_day).lines()
 
 
-def tier_totals(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def tier_totals(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """Each active tier's totals, with its lender and list price."""
     feeds = open_feeds(spark, data_dir)
     rows = feeds.tier_rows(*COUNTS, *EARNINGS)
-    return lenders.tier_totals(rows, feeds.tier_lookup(), settings.last_days(days), settings.excluded_lenders)
+    return lenders.tier_totals(rows, feeds.tier_lookup(), settings.last_days(days, last_day), settings.excluded_lenders)
 
 
-def tier_league(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def tier_league(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """The 40 most profitable tiers, with their conversion."""
     return lenders.tier_league(
-        open_feeds(spark, data_dir).tier_rows("sent", "accepted", *EARNINGS), settings.last_days(days)
+        open_feeds(spark, data_dir).tier_rows("sent", "accepted", *EARNINGS), settings.last_days(days, last_day)
     )
 
 
@@ -75,28 +93,33 @@ def tier_days(
     days: int = 28,
     lender_id: int | None = None,
     tier_ids: Sequence[int] | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Every calendar day of each tier, or of one lender's or some tiers, showing when it started or stopped."""
     feeds = open_feeds(spark, data_dir)
-    period = settings.last_days(days)
+    period = settings.last_days(days, last_day)
     return lenders.tier_days(
         feeds.tier_rows(*BUYING), feeds.tier_lookup(), period, settings.excluded_lenders, lender_id, tier_ids
     )
 
 
-def lender_weeks(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
+def lender_weeks(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, last_day: date | None = None
+) -> DataFrame:
     """Four fixed weeks per lender, with last week's revenue against the mean of the three before."""
     feeds = open_feeds(spark, data_dir)
     return lenders.lender_weeks(
-        feeds.tier_rows(*BUYING), feeds.tier_lookup(), settings.yesterday, settings.excluded_lenders
+        feeds.tier_rows(*BUYING), feeds.tier_lookup(), settings.last_days(1, last_day).end, settings.excluded_lenders
     )
 
 
-def tier_events(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
+def tier_events(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, last_day: date | None = None
+) -> DataFrame:
     """Tiers that started, went quiet or stopped buying in the last five weeks."""
     feeds = open_feeds(spark, data_dir)
     return lenders.tier_events(
-        feeds.tier_rows(*BUYING), feeds.tier_lookup(), settings.yesterday, settings.excluded_lenders
+        feeds.tier_rows(*BUYING), feeds.tier_lookup(), settings.last_days(1, last_day).end, settings.excluded_lenders
     )
 
 

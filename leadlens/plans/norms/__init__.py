@@ -27,7 +27,11 @@ def _day(spark: SparkSession, data_dir: str, settings: Settings, day: date, traf
 
 
 def day_vs_norm(
-    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, day: date | None = None, traffic: str = EXTERNAL
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = CONFIGURED,
+    day: date | None = None,
+    traffic: str = EXTERNAL,
 ) -> DataFrame:
     """A day, by default today, hour by hour beside a typical one, in total and per lender, tier and affiliate."""
     return _day(spark, data_dir, settings, day or settings.today, traffic).by_hour()
@@ -87,9 +91,11 @@ def daily_money(spark: SparkSession, data_dir: str, settings: Settings = CONFIGU
     return money.daily_money(feeds.affiliate_rows(*money.COUNTS, *money.AMOUNTS), live, settings.test_affiliates)
 
 
-def money_vs_norm(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def money_vs_norm(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """Revenue, costs and profit of today and the days before, per traffic source, beside the typical figures."""
-    period = DateRange.ending(settings.today, days + 1)
+    period = settings.last_days(days, last_day) if last_day else DateRange.ending(settings.today, days + 1)
     nearby = norms.within_reach(period).contains()
     chosen = norms.norm_days(open_feeds(spark, data_dir).ping_days().where(nearby), settings.today, norms.HOURLY)
     return money.money_vs_norm(checkpointed(daily_money(spark, data_dir, settings).where(nearby)), chosen, period)

@@ -44,33 +44,45 @@ def hourly_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     return pings.hourly_filtered(pings.hourly_sales(open_feeds(spark, data_dir)["pings"]))
 
 
-def ping_status_mix(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def ping_status_mix(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """What came back from the pings, status by status."""
     counts = open_feeds(spark, data_dir).pings_by_tier()
-    return pings.status_mix(counts, settings.last_days(days), settings.excluded_lenders)
+    return pings.status_mix(counts, settings.last_days(days, last_day), settings.excluded_lenders)
 
 
-def ping_reach(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def ping_reach(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """Headline figures: reach, acceptance, revenue and lenders reached per application."""
     feeds = open_feeds(spark, data_dir)
-    return pings.reach(feeds.pings_by_tier(), feeds.ping_days(), settings.last_days(days), settings.excluded_lenders)
+    period = settings.last_days(days, last_day)
+    return pings.reach(feeds.pings_by_tier(), feeds.ping_days(), period, settings.excluded_lenders)
 
 
-def ping_league(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def ping_league(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """The 40 tiers reached most often, with what they bought and paid."""
     feeds = open_feeds(spark, data_dir)
-    return pings.league(feeds.pings_by_tier(), feeds.tier_lookup(), settings.last_days(days), settings.excluded_lenders)
+    period = settings.last_days(days, last_day)
+    return pings.league(feeds.pings_by_tier(), feeds.tier_lookup(), period, settings.excluded_lenders)
 
 
-def pair_drilldown(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def pair_drilldown(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """Which lenders buy each affiliate's leads, with shares both ways and a flag when acceptance fell."""
-    trends = pairs.PairTrends(pings_by_pair(spark, data_dir), settings.last_days(days), settings)
+    trends = pairs.PairTrends(pings_by_pair(spark, data_dir), settings.last_days(days, last_day), settings)
     return trends.drilldown().drop("acceptance_drawable", "purchases_drawable")
 
 
-def pair_rolling_lines(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def pair_rolling_lines(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """Each affiliate and lender day by day, with rolling seven-day purchases and acceptance."""
-    return pairs.PairTrends(pings_by_pair(spark, data_dir), settings.last_days(days), settings).lines()
+    return pairs.PairTrends(pings_by_pair(spark, data_dir), settings.last_days(days, last_day), settings).lines()
 
 
 def _stored_sketches(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
@@ -111,6 +123,8 @@ def failed_filters_daily(
     return stored.read()
 
 
-def failed_filter_weeks(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
+def failed_filter_weeks(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, last_day: date | None = None
+) -> DataFrame:
     """Each tier's failed filters last week, the week before and four weeks back."""
-    return failures.weekly_failures(_decoded_failures(spark, data_dir, settings), settings.yesterday)
+    return failures.weekly_failures(_decoded_failures(spark, data_dir, settings), settings.last_days(1, last_day).end)

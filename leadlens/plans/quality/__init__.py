@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.functions.bands import INCOME, NUMERIC_METRICS, SPLIT_METRICS
@@ -13,10 +15,12 @@ from leadlens.settings import CONFIGURED, DateRange, Settings
 from leadlens.sources.exports import export_all
 
 
-def band_sold_rates(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def band_sold_rates(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """Each income band's leads and sold rate, overall and within each traffic source."""
     feeds = open_feeds(spark, data_dir)
-    period = settings.last_days(days)
+    period = settings.last_days(days, last_day)
     pool, bands = concurrently(
         spark,
         [
@@ -27,23 +31,29 @@ def band_sold_rates(spark: SparkSession, data_dir: str, settings: Settings = CON
     return quality.band_sold_rates(pool, bands, INCOME.name, period)
 
 
-def expected_sold_rate(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def expected_sold_rate(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """The sold rate that each affiliate's income mix would give at its traffic source's band rates."""
     feeds = open_feeds(spark, data_dir)
     affiliate_rows = checkpointed(feeds.affiliate_rows("received"))
-    return quality.expected_sold_rates(feeds.income_bands(settings.last_days(days), affiliate_rows, settings))
+    return quality.expected_sold_rates(feeds.income_bands(settings.last_days(days, last_day), affiliate_rows, settings))
 
 
-def quality_lift(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def quality_lift(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """For every metric and band, how much more or less often each result occurs than overall."""
-    period = settings.last_days(days)
+    period = settings.last_days(days, last_day)
     return quality.quality_lift(open_feeds(spark, data_dir).quality(period), period)
 
 
-def lender_demographics(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def lender_demographics(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """Per lender and applicant band: how many were offered, passed its filters and were bought."""
     feeds = open_feeds(spark, data_dir)
-    period = settings.last_days(days)
+    period = settings.last_days(days, last_day)
     counts = feeds.quality_by_tier(period, feeds.tier_rows("processed"), NUMERIC_METRICS)
     return buyers.lender_demographics(counts, feeds.tier_lookup(), period, settings.excluded_lenders)
 
@@ -55,36 +65,47 @@ def _mix_and_pool(
     return tuple(concurrently(feeds.spark, jobs))
 
 
-def buyer_profile(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def buyer_profile(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """What each lender and tier buys, band by band, against the pool of all applicants."""
     feeds = open_feeds(spark, data_dir)
-    period = settings.last_days(days)
+    period = settings.last_days(days, last_day)
     tier_rows = checkpointed(feeds.tier_rows("processed", "accepted", "revenue").where(period.contains()))
     mix, pool = _mix_and_pool(feeds, tier_rows, period, settings)
     return mix.profile(pool, tier_rows)
 
 
 def buyer_mix_shifts(
-    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None, days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = CONFIGURED,
+    out_dir: str | None = None,
+    days: int = 30,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Bands whose share of a buyer's purchases moved in the latest week. Also writes `daily` counts and `lines`."""
     feeds = open_feeds(spark, data_dir)
-    period = settings.last_days(days)
+    period = settings.last_days(days, last_day)
     mix, pool = _mix_and_pool(feeds, feeds.tier_rows("processed"), period, settings)
     export_all({"daily": mix.daily(), "lines": mix.lines(pool)}, out_dir or new_folder(spark, "buyer-mix"))
     return mix.shifts()
 
 
-def buyer_mix_daily(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def buyer_mix_daily(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """Applicants offered and bought per day and band, for every lender and tier."""
     feeds = open_feeds(spark, data_dir)
-    return feeds.buyer_mix(settings.last_days(days), feeds.tier_rows("processed"), settings).daily()
+    return feeds.buyer_mix(settings.last_days(days, last_day), feeds.tier_rows("processed"), settings).daily()
 
 
-def buyer_mix_lines(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def buyer_mix_lines(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """Each band's rolling seven-day share of a buyer's purchases, beside its share of the pool."""
     feeds = open_feeds(spark, data_dir)
-    period = settings.last_days(days)
+    period = settings.last_days(days, last_day)
     mix, pool = _mix_and_pool(feeds, feeds.tier_rows("processed"), period, settings)
     return mix.lines(pool)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,14 +44,19 @@ def day_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_days(
-    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None, days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = CONFIGURED,
+    out_dir: str | None = None,
+    days: int = 7,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Grade stored figures against restatements, each other and the ping log, and write a report of the findings."""
     feeds = Feeds(spark, data_dir)
     stored = _all_totals(feeds, "daily")
     restated = _all_totals(feeds, "recheck")
     graded = checkpointed(
-        reconciliation.reconcile_days(stored, restated, feeds["pings"], settings.last_days(days), settings)
+        reconciliation.reconcile_days(stored, restated, feeds["pings"], settings.last_days(days, last_day), settings)
     )
     overall = graded.agg(
         reconciliation.worst_grade(F.collect_set("grade")).alias("grade"), F.count("*").alias("checks")
@@ -59,12 +66,15 @@ def reconcile_days(
     return graded
 
 
-def collection_health(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30) -> DataFrame:
+def collection_health(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """The latest good day, missing days and recent failures of each shard and report kind."""
     feeds = Feeds(spark, data_dir)
     daily = reports.parse_fetches(feeds.fetches().where(F.col("purpose") == "daily"), reports.ANY_REPORT, items=False)
     attempts = daily.withColumn("good", F.col("report").isNotNull())
-    return reconciliation.collection_health(attempts, feeds["report_fetches"], reports.KINDS, settings.last_days(days))
+    period = settings.last_days(days, last_day)
+    return reconciliation.collection_health(attempts, feeds["report_fetches"], reports.KINDS, period)
 
 
 def ping_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:

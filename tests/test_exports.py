@@ -1,7 +1,9 @@
+from dataclasses import replace
+
 import pytest
 
 from leadlens.plans import affiliates, dashboard, lenders, norms, pings, quality
-from tests.support import YESTERDAY, assert_same_rows, only, rows
+from tests.support import EXAMPLE, YESTERDAY, ago, assert_same_rows, only, rows
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +56,19 @@ def test_the_briefing_is_one_document_with_its_context(spark, data, tmp_path):
 def test_trends_also_deliver_their_lines(spark, small_data, tmp_path):
     lenders.lender_trends(spark, small_data, out_dir=str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/lines").count() == lenders.lender_trend_lines(spark, small_data).count() > 0
+
+
+@pytest.mark.parametrize(
+    "plan", [lenders.tier_league, lenders.tier_events, affiliates.affiliate_funnel, pings.ping_reach, quality.quality_lift]
+)
+def test_a_report_up_to_a_past_day_is_what_it_was_the_morning_after(spark, small_data, plan):
+    then = replace(EXAMPLE, now_utc=EXAMPLE.start_of(ago(9)))
+    assert rows(plan(spark, small_data, last_day=ago(10))) == rows(plan(spark, small_data, then))
+
+
+def test_the_dashboard_can_show_a_past_range_and_one_affiliate(spark, data):
+    week = {"days": 7, "last_day": ago(8)}
+    daily = dashboard.daily_applications(spark, data).where(EXAMPLE.last_days(**week).contains("local_date"))
+    assert rows(dashboard.daily_applications(spark, data, **week)) == rows(daily)
+    volume = dashboard.daily_volume(spark, data, affiliate_id=59, **week)
+    assert rows(volume, "local_date", "applications") == rows(daily.where("affiliate_id = 59"), "local_date", "applications")

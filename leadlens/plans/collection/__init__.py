@@ -26,16 +26,8 @@ def _store(spark: SparkSession, out_dir: str | None) -> ReportStore:
 def rebuild_store(
     spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None, days: int = 90
 ) -> DataFrame:
-    """Fill a store with all nine kinds of data, and give each kind's ok days, failed days and rows.
-
-    The lookups go first, in a run of their own, so that names are there early. The full run then
-    starts from the stored ledger, as it would after any stop, and skips them.
-    """
-    feeds = Feeds(spark, data_dir)
-    period = settings.last_days(days)
-    first = _store(spark, out_dir)
-    collection.catch_up(first, feeds, period, settings, kinds=["lender_lookup", "affiliate_lookup"])
-    store = ReportStore(spark, first.folder)
+    """Fill a store with all nine kinds of data, and give each kind's ok days, failed days and rows."""
+    feeds, store, period = Feeds(spark, data_dir), _store(spark, out_dir), settings.last_days(days)
     collection.catch_up(store, feeds, period, settings)
     return collection.collection_summary(store, period)
 
@@ -43,11 +35,9 @@ def rebuild_store(
 def collect_ping_log(
     spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
 ) -> DataFrame:
-    """Reduce the ping log to daily and hourly counts, then redo the latest day, which may have grown meanwhile."""
+    """Reduce the ping log to daily and hourly counts, replacing each day that it holds."""
     feeds, store = Feeds(spark, data_dir), _store(spark, out_dir)
-    days = distinct_days(feeds["pings"])
-    collection.collect_ping_log(store, feeds["pings"], settings.today, days)
-    collection.collect_ping_log(store, feeds["pings"], settings.today, days[-1:])
+    collection.collect_ping_log(store, feeds["pings"], settings.today, distinct_days(feeds["pings"]))
     return store["pings_by_tier"]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.functions.labels import lookup
-from leadlens.jobs.staging import WAREHOUSE_PLAN, Staging, TableCopy
+from leadlens.jobs.staging import WAREHOUSE_PLAN, Staging
 from leadlens.operators.frames import stacked
 from leadlens.operators.profiling import schema_diff
 from leadlens.session import concurrently, new_folder
@@ -17,29 +17,21 @@ from leadlens.sources.catalog import SourceTables
 from leadlens.sources.guard import ColumnGuard
 from leadlens.sources.published import PublishedTable
 
-# Not every deployment has a lenders table. Where it is missing its copy fails, and the rest go on.
-LENDERS = TableCopy("lenders", ("lender_id", "name", "is_active"))
 TABLES_WITH_PERSONAL_DATA = ("leads", "applications", "affiliates", "lender_tiers", "portal_log")
 
 
 def extract_to_staging(
-    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None, runs: int = 2
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
 ) -> DataFrame:
-    """Stage the warehouse's tables and give each one's outcome. A second run shows that repeating is safe."""
+    """Stage the warehouse's tables and give each one's outcome."""
     staging = Staging(spark, out_dir or new_folder(spark, "staging"))
-    for _ in range(runs):
-        staging.run([LENDERS, *WAREHOUSE_PLAN], SourceTables(spark, data_dir).as_stored, settings.now_utc)
-    return staging.history().drop("error", "run_utc")
+    outcomes = staging.run(WAREHOUSE_PLAN, SourceTables(spark, data_dir).as_stored, settings.now_utc)
+    return outcomes.drop("error", "run_utc")
 
 
-def load_freshness(
-    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
-) -> DataFrame:
-    """Bring the incrementally staged tables up to date, and give each one's mark, rows and age."""
-    staging = Staging(spark, out_dir or new_folder(spark, "staging"))
-    incremental = [copy.target for copy in WAREHOUSE_PLAN if copy.mark_column]
-    staging.run(WAREHOUSE_PLAN, SourceTables(spark, data_dir).as_stored, settings.now_utc, only=incremental)
-    return staging.freshness(settings.now_utc)
+def load_freshness(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
+    """From a staging folder, which it only reads: each incrementally staged table's mark, rows and age."""
+    return Staging(spark, data_dir).freshness(settings.now_utc)
 
 
 def guarded_copy_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,8 +6,5 @@ WITH staged(target, load_mode, status, n, columns_staged, mark) AS (
     UNION ALL SELECT 'lender_tiers', 'snapshot', 'ok', count(*), 8, NULL FROM lender_tiers
     UNION ALL SELECT 'stage_events', 'incremental', 'ok', count(*), 5, coalesce(max(event_id), -1)
               FROM stage_events WHERE event_id > -1
-    UNION ALL SELECT 'lenders', 'snapshot', 'failed', NULL, NULL, NULL
 )
-SELECT run_no, target, load_mode, status, if(run_no = 2 AND load_mode = 'incremental', 0, n) AS rows_copied,
-       n AS rows_staged, columns_staged, mark
-FROM (SELECT *, unnest([1, 2]) AS run_no FROM staged)
+SELECT 1 AS run_no, target, load_mode, status, n AS rows_copied, n AS rows_staged, columns_staged, mark FROM staged

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadlens.operators import failures, pairs, pings, sketches
 from leadlens.plans.feeds import open_feeds
 from leadlens.session import new_folder
-from leadlens.settings import CONFIGURED, DateRange, Settings
+from leadlens.settings import CONFIGURED, Settings
 from leadlens.sources.published import PublishedTable
 
 
@@ -85,28 +85,20 @@ def pair_rolling_lines(
     return pairs.PairTrends(pings_by_pair(spark, data_dir), settings.last_days(days, last_day), settings).lines()
 
 
-def _stored_sketches(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    stored = PublishedTable(spark, out_dir or new_folder(spark, "sketches"), ["business_date"])
-    stored.replace_days(sketches.daily_sketches(open_feeds(spark, data_dir)["pings"]))
-    return stored.read()
-
-
 def approx_distinct_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 30) -> DataFrame:
     """Store a sketch per day and affiliate, and estimate trailing distinct leads and applications from them."""
-    return sketches.trailing_distinct(_stored_sketches(spark, data_dir, out_dir), days)
+    stored = PublishedTable(spark, out_dir or new_folder(spark, "sketches"), ["business_date"])
+    stored.replace_days(sketches.daily_sketches(open_feeds(spark, data_dir)["pings"]))
+    return sketches.trailing_distinct(stored.read(), days)
 
 
 def distinct_leads_in_range(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings = CONFIGURED,
-    out_dir: str | None = None,
-    days: int = 90,
-    last_day: date | None = None,
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 90, last_day: date | None = None
 ) -> DataFrame:
-    """Distinct leads and applications of one range, from stored sketches that may outlive the log's days."""
+    """Distinct leads and applications of one range, from a folder of sketches that `approx_distinct_leads` wrote."""
     period = settings.last_days(days, last_day)
-    return sketches.distinct_in_range(_stored_sketches(spark, data_dir, out_dir), period)
+    stored = PublishedTable(spark, data_dir, ["business_date"]).read(business_date=period.dates())
+    return sketches.distinct_in_range(stored, period)
 
 
 def _decoded_failures(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -170,7 +170,6 @@ def test_stored_sketches_still_answer_for_days_that_the_log_has_dropped(spark, t
         "newer": [ping(ago(1), lead_id=lead) for lead in ("b", "c", "c", None)],
     }
     for name, log in logs.items():
-        estimates = distinct_leads_in_range(
-            spark, write_sources(tmp_path / name, pings=log), out_dir=f"{tmp_path}/sketches"
-        )
+        approx_distinct_leads(spark, write_sources(tmp_path / name, pings=log), out_dir=f"{tmp_path}/sketches")
+    estimates = distinct_leads_in_range(spark, f"{tmp_path}/sketches")
     assert rows(estimates) == [("affiliate", 0, 6, 3, 0), ("all", None, 6, 3, 0)]

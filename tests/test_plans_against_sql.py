@@ -75,6 +75,7 @@ def test_the_plans_without_sql_are_those_with_tests_of_their_own():
         "json_shape",
         "lead_sale_score",
         "lead_value_score",
+        "load_freshness",
         "profile_columns",
         "repeat_applicant_export",
         "stage_wait_percentiles",

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from leadlens.jobs.staging import Staging, TableCopy, parse_plan
+from leadlens.plans.extract import load_freshness
 from leadlens.sources.catalog import DatabaseTables
 from leadlens.sources.guard import ColumnGuard, PrivacyError
 from tests.support import EXAMPLE, column, frame, only, rows
@@ -145,3 +146,8 @@ def test_a_database_table_with_guid_keys_is_split_too_and_loses_no_odd_key(spark
     leads = DatabaseTables(spark, url, {"LEADS": "ID"}, connections=4).as_stored("LEADS")
     assert leads.selectExpr("spark_partition_id()").distinct().count() == 4
     assert column(leads, "ID") == sorted(keys)
+
+
+def test_asking_for_freshness_loads_nothing_and_tells_the_age(spark, staging):
+    staging.load_incremental("t", ids(1, 2), "id", EXAMPLE.days_ago(2))
+    assert rows(load_freshness(spark, staging.folder)) == [("t", 2, 2, EXAMPLE.days_ago(2), 2 * 24 * 60)]

@@ -245,23 +245,34 @@ def lookup_agreement(pings: DataFrame, tiers: DataFrame) -> DataFrame:
     )
 
 
-def match_sales(pings: DataFrame, accepts: DataFrame) -> DataFrame:
+def match_sales(pings: DataFrame, accepts: DataFrame, zone: str) -> DataFrame:
     """Per tier, how the two records of a sale agree: the sold ping and the accept row.
 
-    A sale is an application at a tier, however often either side repeats it.
+    A sale is an application at a tier, however often either side repeats it. One that was accepted
+    before the log's first day cannot be in it, so it counts as `before_log` and not against the rate.
     """
-    records = [pings.where(is_sold()).withColumn("pinged", F.lit(True)), accepts.withColumn("pinged", F.lit(False))]
-    in_log, recorded = F.col("in_log"), F.col("recorded")
+    first_day = pings.agg(F.min("business_date")).first()[0]
+    early = F.coalesce(local_date("created_utc", zone) < F.lit(first_day), F.lit(False))
+    records = [
+        pings.where(is_sold()).withColumns({"pinged": F.lit(True), "early": F.lit(False)}),
+        accepts.withColumns({"pinged": F.lit(False), "early": early}),
+    ]
+    in_log, recorded, comparable = F.col("in_log"), F.col("recorded"), ~F.col("early")
     return (
-        stacked(rows.select("application_id", "tier_id", "pinged") for rows in records)
+        stacked(rows.select("application_id", "tier_id", "pinged", "early") for rows in records)
         .dropna(subset="application_id")
         .groupBy("application_id", or_zero("tier_id").alias("tier_id"))
-        .agg(F.bool_or("pinged").alias("in_log"), F.bool_or(~F.col("pinged")).alias("recorded"))
+        .agg(
+            F.bool_or("pinged").alias("in_log"),
+            F.bool_or(~F.col("pinged")).alias("recorded"),
+            F.bool_and("early").alias("early"),
+        )
         .groupBy("tier_id")
         .agg(
             F.count_if(in_log & recorded).alias("matched"),
             F.count_if(~recorded).alias("ping_only"),
-            F.count_if(~in_log).alias("accept_only"),
-            F.avg((in_log & recorded).cast("int")).alias("match_rate"),
+            F.count_if(~in_log & comparable).alias("accept_only"),
+            F.count_if("early").alias("before_log"),
+            ratio(F.count_if(in_log & recorded), F.count_if(comparable)).alias("match_rate"),
         )
     )

@@ -83,7 +83,7 @@ def ping_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.lookup_agreement(feeds["pings"], feeds.tier_lookup())
 
 
-def match_sales_to_accepts(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_sales_to_accepts(spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED) -> DataFrame:
     """Per tier, the sales found in both the ping log and the accepts, and those found in only one."""
     feeds = Feeds(spark, data_dir)
-    return reconciliation.match_sales(feeds["pings"], feeds["accepts"])
+    return reconciliation.match_sales(feeds["pings"], feeds["accepts"], settings.zone)

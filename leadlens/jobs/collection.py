@@ -142,7 +142,8 @@ def refresh_affiliate_lookup(store: ReportStore, affiliates: DataFrame) -> None:
 
 
 def refresh_tier_lookup(store: ReportStore, lender_tiers: DataFrame) -> None:
-    store.replace({"tier_lookup": lookups.tier_lookup(lender_tiers)})
+    filters = lender_tiers.select("tier_id", "filters")
+    store.replace({"tier_lookup": lookups.tier_lookup(lender_tiers), "tier_filters": filters})
 
 
 def collect(store: ReportStore, sources: SourceTables, kind: str, today: date, days: Sequence[date]) -> None:

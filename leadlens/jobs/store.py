@@ -9,9 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlens.jobs.mapping import TierMapping
+from leadlens.operators.comparisons import Hours
+from leadlens.operators.frames import stacked
 from leadlens.operators.histograms import merge_renamed_metric
 from leadlens.operators.lookups import fill_affiliate_ids
-from leadlens.operators.comparisons import Hours
+from leadlens.operators.reconciliation import collection_health
 from leadlens.session import concurrently, distinct_days, local_frame
 from leadlens.settings import DateRange
 from leadlens.sources.published import PublishedTable
@@ -35,6 +38,7 @@ PARTITIONING = {
     "quality_by_tier": BY_DAY,
     "affiliate_lookup": (),
     "tier_lookup": (),
+    "tier_filters": (),
 }
 
 # The kinds of collected data, each with the kinds whose input it is made from.
@@ -102,14 +106,23 @@ class Ledger:
             .orderBy(F.desc("business_date"), "kind")
         )
 
+    def health(self, period: DateRange) -> DataFrame:
+        """`collection_health` of all nine kinds. The ledger covers all shards at once, so the shard is 0."""
+        marks = self.read().withColumns({"shard_id": F.lit(0), "good": F.col("status") == OK})
+        return collection_health(marks, local_frame(self._entries.spark, [(0,)], "shard_id bigint"), KINDS, period)
+
 
 class ReportStore:
-    """A folder with the tables in `PARTITIONING`. Reports read these and never the raw feeds."""
+    """A folder with the tables in `PARTITIONING`. Reports read these and never the raw feeds.
+
+    It also holds the tier `mapping`, and the live tables that streams keep for days not yet finished.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
         self.ledger = Ledger(spark, f"{folder}/ledger")
+        self.mapping = TierMapping(spark, f"{folder}/mapping")
 
     def table(self, name: str) -> PublishedTable:
         return PublishedTable(self.spark, f"{self.folder}/{name}", PARTITIONING[name])
@@ -117,8 +130,23 @@ class ReportStore:
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def live_folder(self, view: str) -> str:
+        """Where the view of this name in `streaming.views` has to keep its table for reports to find it."""
+        return f"{self.folder}/live/{view}"
+
+    def live(self, view: str) -> DataFrame | None:
+        table = PublishedTable(self.spark, f"{self.live_folder(view)}/figures", BY_DAY)
+        return table.read() if table.version() else None
+
     def hours(self) -> Hours:
-        return Hours(self["hourly_leads"], self["hourly_sales"], self["ping_days"])
+        """The collected hours, with the live ones in their place on any day that is not stored as finished."""
+        stored = [self[name] for name in ("hourly_leads", "hourly_sales", "ping_days")]
+        live = [self.live(view) for view in ("hourly_leads", "hourly_sales", "day_marks")]
+        if any(rows is None for rows in live):
+            return Hours(*stored)
+        unfinished = set(distinct_days(live[-1])) - set(distinct_days(stored[-1].where("is_complete")))
+        is_live = F.col("business_date").isin(sorted(unfinished))
+        return Hours(*[stacked([old.where(~is_live), new.where(is_live)]) for old, new in zip(stored, live)])
 
     def replace(self, tables: Mapping[str, DataFrame], **scope: Sequence) -> None:
         """Replace the same partitions of several tables. Each takes the part of `scope` that it is split by."""

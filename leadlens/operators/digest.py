@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.numbers import or_zero
+from leadlens.operators.failures import WEEKS_BACK
 from leadlens.operators.frames import ascending, first_per, stacked
 from leadlens.operators.lenders import ACCEPTANCE
 
@@ -17,6 +18,7 @@ class DigestSizes:
     """How many entries each section keeps, and how far an unflagged pair must have moved to be one."""
 
     tiers_per_flagged: int = 4
+    tiers_with_filters: int = 2
     movers: int = 8
     falls: int = 10
     rises: int = 5
@@ -49,7 +51,7 @@ def buyer_digest(
     )
     flagged = lenders.where("flag")
     their_tiers = tier_totals.join(flagged, "lender_id", "left_semi")
-    main_tiers = first_per(their_tiers, ["lender_id"], [F.desc("revenue"), "tier_id"], sizes.tiers_per_flagged)
+    largest = first_per(their_tiers, ["lender_id"], [F.desc("revenue"), "tier_id"], sizes.tiers_per_flagged)
     movers = lenders.where(~F.col("flag")).orderBy(F.desc("stake"), "lender_id")
 
     gaps = weeks.select("lender_id", "revenue_gap").distinct()
@@ -67,7 +69,7 @@ def buyer_digest(
     return stacked(
         [
             _section("flagged", flagged, "revenue"),
-            _section("flagged_tier", main_tiers, "revenue", F.col("tier_id")),
+            _section("flagged_tier", largest, "revenue", F.col("tier_id")),
             _section("mover", movers.limit(sizes.movers), "stake"),
             _section("fall", falls.limit(sizes.falls), "revenue_gap"),
             _section("rise", rises.limit(sizes.rises), "revenue_gap"),
@@ -75,3 +77,28 @@ def buyer_digest(
             _section("shift", shifted.limit(sizes.shifts), "rel_change", F.concat_ws(":", "metric", "band")),
         ]
     )
+
+
+def main_tiers(entries: DataFrame, tier_totals: DataFrame, sizes: DigestSizes = DigestSizes()) -> DataFrame:
+    """The tiers that earn most, with their `place`, for each lender that the briefing flags or lists as a mover."""
+    named = entries.where(F.col("section").isin("flagged", "mover")).select("section", "lender_id")
+    theirs = named.join(tier_totals.select("lender_id", "tier_id", "revenue"), "lender_id")
+    return first_per(theirs, ["lender_id"], [F.desc("revenue"), "tier_id"], sizes.tiers_per_flagged)
+
+
+def at_leading_tiers(rows: DataFrame, main: DataFrame, sizes: DigestSizes = DigestSizes()) -> DataFrame:
+    """The rows of the first few `main_tiers` of the flagged lenders."""
+    leading = main.where((F.col("section") == "flagged") & (F.col("place") <= sizes.tiers_with_filters))
+    return rows.join(leading, "tier_id", "left_semi")
+
+
+def explained_moves(main: DataFrame, identities: DataFrame, events: DataFrame, filters: DataFrame) -> DataFrame:
+    """The `main_tiers` with their lender's identity, their event, and the first of their weekly failed `filters`."""
+    identity = ["brand", "company", "lender_type"]
+    commonest = ["filter_name", *WEEKS_BACK]
+    return (
+        main.join(identities.select("lender_id", *identity), "lender_id", "left")
+        .join(events.select("tier_id", "event", "since_date"), "tier_id", "left")
+        .join(filters.where(F.col("place") == 1).select("tier_id", *commonest), "tier_id", "left")
+        .select("section", "lender_id", *identity, "place", "tier_id", "revenue", "event", "since_date", *commonest)
+    )

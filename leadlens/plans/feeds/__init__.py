@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from leadlens.functions.bands import ALL_METRICS, INCOME, SPLIT_METRICS, Metric
 from leadlens.jobs.store import ReportStore
 from leadlens.jobs.warehouse import Warehouse
-from leadlens.operators import histograms, lookups, money, pings, quality
+from leadlens.operators import histograms, lookups, mapping, money, pings, quality, reconciliation
 from leadlens.operators.buyers import BuyerMix
 from leadlens.operators.comparisons import Hours
 from leadlens.operators.frames import probably_among
 from leadlens.operators.model import first_copies
+from leadlens.session import local_frame
 from leadlens.settings import DateRange, Settings
 from leadlens.sources import reports
 from leadlens.sources.applicants import read_applicants
@@ -40,6 +41,9 @@ class Feeds(SourceTables):
     def tier_lookup(self) -> DataFrame:
         return lookups.tier_lookup(self["lender_tiers"])
 
+    def tier_filters(self) -> DataFrame:
+        return self["lender_tiers"].select("tier_id", "filters")
+
     def affiliate_lookup(self) -> DataFrame:
         return lookups.affiliate_lookup(self["affiliates"])
 
@@ -63,6 +67,9 @@ class Feeds(SourceTables):
     def pings_by_tier(self) -> DataFrame:
         return pings.pings_by_tier(self["pings"])
 
+    def pings_by_affiliate(self) -> DataFrame:
+        return pings.pings_by_affiliate(self["pings"])
+
     def pings_by_pair(self) -> DataFrame:
         return pings.pings_by_pair(self["pings"])
 
@@ -74,7 +81,19 @@ class Feeds(SourceTables):
         return Hours(pings.hourly_leads(log), pings.hourly_sales(log), pings.day_marks(log), days=log)
 
     def live_money(self, settings: Settings) -> DataFrame | None:
-        return money.live_money(reports.standing_reports(self.fetches(), money.LAYOUT, "live"), settings.test_affiliates)
+        standing = reports.standing_reports(self.fetches(), money.LAYOUT, "live")
+        return money.live_money(standing, settings.test_affiliates)
+
+    def mapping_changes(self) -> DataFrame:
+        """What `mapping.current_mapping` is made from. A deployment without the reporting site has no edits."""
+        if not self._files.has("portal_log.parquet"):
+            return local_frame(self.spark, [], mapping.AUDIT_SCHEMA)
+        return mapping.field_edits(self["portal_log"], self.tier_lookup())
+
+    def collection_health(self, period: DateRange) -> DataFrame:
+        daily = reports.parse_fetches(self.fetches().where("purpose = 'daily'"), reports.ANY_REPORT, items=False)
+        attempts = daily.withColumn("good", F.col("report").isNotNull())
+        return reconciliation.collection_health(attempts, self.fetches(), reports.KINDS, period)
 
     def _applicants(self, period: DateRange, metrics: Sequence[Metric]) -> DataFrame:
         return read_applicants(self.lead_metrics().where(period.contains()), metrics)
@@ -134,6 +153,9 @@ class StoredFeeds(Feeds):
     def pings_by_tier(self) -> DataFrame:
         return self._store["pings_by_tier"]
 
+    def pings_by_affiliate(self) -> DataFrame:
+        return self._store["pings_by_affiliate"]
+
     def pings_by_pair(self) -> DataFrame:
         return self._store["pings_by_pair"]
 
@@ -143,6 +165,18 @@ class StoredFeeds(Feeds):
     def hours(self) -> Hours:
         return self._store.hours()
 
+    def live_money(self, settings: Settings) -> DataFrame | None:
+        return self._store.live("live_money")
+
+    def mapping_changes(self) -> DataFrame:
+        return self._store.mapping.audit.read(mapping.AUDIT_SCHEMA)
+
+    def collection_health(self, period: DateRange) -> DataFrame:
+        return self._store.ledger.health(period)
+
+    def tier_filters(self) -> DataFrame:
+        return self._store["tier_filters"]
+
     def _counts(self, table: str, period: DateRange, metrics: Sequence[Metric]) -> DataFrame:
         stored = self._store.table(table).read(business_date=period.dates())
         return stored.where(F.col("metric").isin([metric.name for metric in metrics]))

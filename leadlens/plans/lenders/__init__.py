@@ -7,18 +7,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.jobs.mapping import TierMapping
-from leadlens.operators import digest, lenders, mapping
+from leadlens.jobs.store import ReportStore
+from leadlens.operators import digest, failures, lenders, mapping
 from leadlens.operators.lenders import COUNTS, EARNINGS
-from leadlens.operators.model import dim_lender
 from leadlens.operators.pairs import PairTrends
 from leadlens.operators.reconciliation import health_by_kind
 from leadlens.plans.affiliates import source_days
 from leadlens.plans.feeds import Feeds, open_feeds
 from leadlens.plans.reconciliation import collection_health
-from leadlens.session import checkpointed, concurrently, new_folder
-from leadlens.settings import CONFIGURED, Settings
+from leadlens.session import checkpointed, concurrently, local_frame, new_folder
+from leadlens.settings import CONFIGURED, DateRange, Settings
 from leadlens.sources.exports import export_all, export_document
+from leadlens.sources.schemas import SCHEMAS
 
 BUYING = (*lenders.BUYER_TERMS, "revenue")
 
@@ -139,30 +139,75 @@ def _digest_entries(feeds: Feeds, tier_rows: DataFrame, period: DateRange, setti
     return checkpointed(digest.buyer_digest(alerts, totals, weeks, pairs, shifts))
 
 
-def buyer_digest(
-    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None, days: int = 28
-) -> DataFrame:
-    """The buyer briefing, also written as one JSON document with tier events, source days and collection status."""
+def _briefing(spark: SparkSession, data_dir: str, settings: Settings, period: DateRange) -> dict[str, DataFrame]:
+    """The briefing's sections, and under `tier_rows` the days of the tier report that they were made from."""
     feeds = open_feeds(spark, data_dir)
-    tiers = feeds.tier_lookup()
-    needed = settings.last_days(max(days, lenders.EVENT_DAYS))
+    needed = DateRange.ending(period.end, max(period.days, lenders.EVENT_DAYS))
     tier_rows = checkpointed(feeds.tier_rows(*COUNTS, *EARNINGS).where(needed.contains()))
+    tiers, excluded = feeds.tier_lookup(), settings.excluded_lenders
     sections = {
-        "entries": lambda: _digest_entries(feeds, tier_rows, settings.last_days(days), settings),
-        "lenders": lambda: dim_lender(tiers),
-        "tier_events": lambda: lenders.tier_events(tier_rows, tiers, settings.yesterday, settings.excluded_lenders),
-        "source_days": lambda: checkpointed(source_days(spark, data_dir, settings, days)),
+        "entries": lambda: _digest_entries(feeds, tier_rows, period, settings),
+        "lenders": lambda: checkpointed(lender_identity(spark, data_dir)),
+        "tier_events": lambda: checkpointed(lenders.tier_events(tier_rows, tiers, period.end, excluded)),
+        "source_days": lambda: checkpointed(source_days(spark, data_dir, settings, period.days, period.end)),
         "collection": lambda: checkpointed(health_by_kind(collection_health(spark, data_dir, settings))),
     }
-    document = dict(zip(sections, concurrently(spark, sections.values()), strict=True))
+    return dict(zip(sections, concurrently(spark, sections.values()), strict=True)) | {"tier_rows": tier_rows}
+
+
+def buyer_digest(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = CONFIGURED,
+    out_dir: str | None = None,
+    days: int = 28,
+    last_day: date | None = None,
+) -> DataFrame:
+    """The buyer briefing, also written as one JSON document with brands, tier events and collection status."""
+    document = _briefing(spark, data_dir, settings, settings.last_days(days, last_day))
+    del document["tier_rows"]
     export_document(spark, document, f"{out_dir or new_folder(spark, 'briefing')}/buyer_digest")
     return document["entries"]
 
 
+def explain_lender_moves(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = CONFIGURED,
+    out_dir: str | None = None,
+    days: int = 28,
+    last_day: date | None = None,
+    failures_dir: str | None = None,
+) -> DataFrame:
+    """Who the briefing's flagged and moving lenders are, and what happened at their main tiers.
+
+    With a `failures_dir` that holds `failed_filters`, it also names the filters that turn applicants away.
+    The whole briefing is written as one JSON document, with five weeks of the tiers concerned.
+    """
+    feeds, period = open_feeds(spark, data_dir), settings.last_days(days, last_day)
+    document = _briefing(spark, data_dir, settings, period)
+    tier_rows, tiers, excluded = document.pop("tier_rows"), feeds.tier_lookup(), settings.excluded_lenders
+    if failures_dir:
+        log = Feeds(spark, failures_dir)["failed_filters"]
+    else:
+        log = local_frame(spark, [], SCHEMAS["failed_filters"])
+
+    main = checkpointed(digest.main_tiers(document["entries"], lenders.tier_totals(tier_rows, tiers, period, excluded)))
+    decoded = failures.decoded_failures(digest.at_leading_tiers(log, main), feeds.tier_filters(), settings.zone)
+    filters = checkpointed(failures.weekly_failures(decoded, period.end))
+    moves = checkpointed(digest.explained_moves(main, document["lenders"], document["tier_events"], filters))
+    watched = main.where("section = 'flagged'").select("tier_id").union(document["tier_events"].select("tier_id"))
+    weeks = DateRange.ending(period.end, lenders.EVENT_DAYS)
+    series = lenders.tier_days(tier_rows.join(watched, "tier_id", "left_semi"), tiers, weeks, excluded)
+    document |= {"moves": moves, "tier_days": series, "failed_filters": filters}
+    export_document(spark, document, f"{out_dir or new_folder(spark, 'briefing')}/lender_moves")
+    return moves
+
+
 def apply_mapping_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the site's edits to the stored tier mapping, and give the audit of every field that changed."""
+    """Apply the site's edits to a report store's tier mapping, and give the audit of every field that changed."""
     feeds = open_feeds(spark, data_dir)
-    stored = TierMapping(spark, out_dir or new_folder(spark, "mapping"))
+    stored = ReportStore(spark, out_dir or new_folder(spark, "store")).mapping
     stored.apply(feeds["portal_log"], feeds.tier_lookup())
     return stored.audit.read()
 
@@ -170,8 +215,7 @@ def apply_mapping_edits(spark: SparkSession, data_dir: str, out_dir: str | None
 def tier_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier's brand, company, type and notes under the hand-kept mapping."""
     feeds = open_feeds(spark, data_dir)
-    tiers = feeds.tier_lookup()
-    return mapping.resolve_tiers(tiers, mapping.current_mapping(mapping.field_edits(feeds["portal_log"], tiers)))
+    return mapping.resolve_tiers(feeds.tier_lookup(), mapping.current_mapping(feeds.mapping_changes()))
 
 
 def lender_identity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from leadlens.sources.published import PublishedTable
 
 def pings_by_affiliate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of what lenders did with each affiliate's applications."""
-    return pings.pings_by_affiliate(open_feeds(spark, data_dir)["pings"])
+    return open_feeds(spark, data_dir).pings_by_affiliate()
 
 
 def pings_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,18 +30,18 @@ def ping_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead once a day, in the hour and affiliate of its first ping, and whether it sold."""
-    return pings.hourly_leads(open_feeds(spark, data_dir)["pings"])
+    return open_feeds(spark, data_dir).hours().leads
 
 
 def hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly reach, sales and filter failures by affiliate, lender and tier, with each day's as-of time."""
-    log = open_feeds(spark, data_dir)["pings"]
-    return pings.with_as_of(pings.hourly_sales(log), pings.day_marks(log))
+    hours = open_feeds(spark, data_dir).hours()
+    return pings.with_as_of(hours.sales, hours.marks)
 
 
 def hourly_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pings that each lender's filters turned away, per hour and affiliate."""
-    return pings.hourly_filtered(pings.hourly_sales(open_feeds(spark, data_dir)["pings"]))
+    return pings.hourly_filtered(open_feeds(spark, data_dir).hours().sales)
 
 
 def ping_status_mix(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadlens.functions.labels import EXTERNAL
 from leadlens.operators import reconciliation
 from leadlens.operators.frames import stacked
-from leadlens.plans.feeds import Feeds
+from leadlens.plans.feeds import Feeds, open_feeds
 from leadlens.session import checkpointed, new_folder
 from leadlens.settings import CONFIGURED, Settings
 from leadlens.sources import reports
@@ -69,12 +69,8 @@ def reconcile_days(
 def collection_health(
     spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, days: int = 30, last_day: date | None = None
 ) -> DataFrame:
-    """The latest good day, missing days and recent failures of each shard and report kind."""
-    feeds = Feeds(spark, data_dir)
-    daily = reports.parse_fetches(feeds.fetches().where(F.col("purpose") == "daily"), reports.ANY_REPORT, items=False)
-    attempts = daily.withColumn("good", F.col("report").isNotNull())
-    period = settings.last_days(days, last_day)
-    return reconciliation.collection_health(attempts, feeds["report_fetches"], reports.KINDS, period)
+    """The latest good day, missing days and recent failures of each shard and report kind, or of a store's kinds."""
+    return open_feeds(spark, data_dir).collection_health(settings.last_days(days, last_day))
 
 
 def ping_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", parents=[common], help="keep a live table in step with arriving files")
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
-    stream.add_argument("--out", required=True, help="folder of the table and of the stream's saved progress")
+    places = stream.add_mutually_exclusive_group(required=True)
+    places.add_argument("--out", help="folder of the table and of the stream's saved progress")
+    places.add_argument("--store", help="or a report store to keep them in, so that its reports show today")
     stream.add_argument("--every", help='keep running at this interval, such as "10 minutes"; else stop once caught up')
     stream.add_argument("--files-per-batch", type=int, help="take at most this many files in one micro-batch")
     stream.set_defaults(command=_stream)
@@ -226,7 +228,8 @@ def _stream(arguments: argparse.Namespace) -> int:
     spark = build_session(arguments.master)
     schema, make_job = STREAMS[arguments.table]
     arriving = file_stream(spark, arguments.landing, schema, arguments.files_per_batch)
-    make_job(arguments.out, settings).start(arriving, arguments.every).awaitTermination()
+    folder = arguments.out or ReportStore(spark, arguments.store).live_folder(arguments.table)
+    make_job(folder, settings).start(arriving, arguments.every).awaitTermination()
     return 0
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlens.functions import column
 from leadlens.functions.bands import INCOME
 from leadlens.jobs.store import ReportStore
-from leadlens.operators import affiliates, buyers, comparisons, lenders, money, norms, quality
+from leadlens.operators import affiliates, buyers, comparisons, lenders, money, norms, pings, quality
+from leadlens.operators.frames import stacked
 from leadlens.operators.lookups import ALL_TRAFFIC
 from leadlens.operators.pairs import PairTrends
 from leadlens.session import checkpointed, concurrently, local_frame
@@ -19,12 +21,37 @@ from leadlens.sources.exports import export
 
 # A page is a set of named sections. Each is built only when it is about to be written.
 Sections = dict[str, Callable[[], DataFrame]]
+# What a review of a past range exports.
+REVIEWED = (
+    *("period", "pings", "quality"),
+    *("affiliates/funnel", "affiliates/scorecard", "lenders/league", "lenders/alerts", "buyers/profile"),
+)
+
+
+def money_beside_norm(store: ReportStore, norm_days: DataFrame, period: DateRange, settings: Settings) -> DataFrame:
+    """`money.money_vs_norm` from a store, in which a day shows its live reading until it is collected."""
+    earnings = money.daily_money(store["affiliate_rows"], store.live("live_money"), settings.test_affiliates)
+    return money.money_vs_norm(earnings, norm_days, period)
+
+
+def _headlines(report: str, rows: DataFrame, subject: Column | str, figures: Sequence[str]) -> DataFrame:
+    wide = rows.select(
+        F.lit(report).alias("report"),
+        column(subject).cast("string").alias("subject"),
+        *[F.col(name).cast("double") for name in figures],
+    )
+    return wide.unpivot(["report", "subject"], list(figures), "figure", "amount")
+
+
+def _long_headlines(report: str, rows: DataFrame, subject: str, figure: str, amount: str) -> DataFrame:
+    columns = [F.lit(report), F.col(subject).cast("string"), figure, F.col(amount).cast("double")]
+    return rows.select(columns).toDF("report", "subject", "figure", "amount")
 
 
 class Pages:
-    """The four pages for one date range. The day page shows the range's last day, for the chosen traffic."""
+    """The pages for one finished date range. The period page, and that of its last day, show the chosen traffic."""
 
-    NAMES = ("affiliates", "lenders", "buyers", "day")
+    NAMES = ("affiliates", "lenders", "buyers", "day", "period", "pings", "quality")
 
     def __init__(self, store: ReportStore, period: DateRange, settings: Settings, traffic: str = ALL_TRAFFIC) -> None:
         self._store = store
@@ -32,6 +59,7 @@ class Pages:
         self._period = period if period.rolling else settings.custom_range(period.start, period.end)
         self._settings = settings
         self._traffic = traffic
+        self._exported: dict[str, DataFrame] = {}
 
     def affiliates(self) -> Sections:
         period, settings = self._period, self._settings
@@ -66,6 +94,7 @@ class Pages:
             "names": lambda: self._read("tier_lookup"),
             "daily": lambda: lenders.lender_daily(rows, *scope),
             "tiers": lambda: lenders.tier_totals(rows, *scope),
+            "league": lambda: lenders.tier_league(rows, self._period),
             "demographics": lambda: buyers.lender_demographics(self._read("quality_by_tier"), *scope),
             "alerts": trends.alerts,
             "lines": trends.lines,
@@ -90,32 +119,89 @@ class Pages:
         hours = self._store.hours()
         comparison = comparisons.DayComparison(hours, day.end, settings, self._read("affiliate_lookup"), self._traffic)
         norm_days = norms.norm_days(hours.marks, settings.today, norms.HOURLY).where(day.contains("target_date"))
-        earnings = money.daily_money(self._read("affiliate_rows"), None, settings.test_affiliates)
         return {
             "norm_days": lambda: norm_days,
             "hours": comparison.by_hour,
             "pace": comparison.pace,
             "movers": comparison.lender_movers,
             "mix_and_price": comparison.mix_and_price,
-            "money": lambda: money.money_vs_norm(earnings, norm_days, day),
+            "money": lambda: money_beside_norm(self._store, norm_days, day, settings),
+        }
+
+    def period(self) -> Sections:
+        period, settings, hours = self._period, self._settings, self._store.hours()
+        comparison = comparisons.PeriodComparison(
+            hours, period, settings, self._read("affiliate_lookup"), self._traffic, max_days=period.days
+        )
+        norm_days = norms.norm_days(hours.marks, settings.today, norms.PERIOD).where(period.contains("target_date"))
+        return {
+            "norm_days": lambda: norm_days,
+            "days": comparison.by_day,
+            "movers": comparison.lender_movers,
+            "mix_and_price": comparison.mix_and_price,
+            "money": lambda: money_beside_norm(self._store, norm_days, period, settings),
+        }
+
+    def pings(self) -> Sections:
+        counts, scope = self._read("pings_by_tier"), (self._period, self._settings.excluded_lenders)
+        return {
+            "reach": lambda: pings.reach(counts, self._read("ping_days"), *scope),
+            "status_mix": lambda: pings.status_mix(counts, *scope),
+            "league": lambda: pings.league(counts, self._read("tier_lookup"), *scope),
+        }
+
+    def quality(self) -> Sections:
+        return {
+            "lift": lambda: quality.quality_lift(self._read("quality"), self._period),
+            "payloads": lambda: self._read("quality_days").where(self._period.contains()),
         }
 
     def export(self, folder: str, names: Sequence[str] = NAMES) -> DataFrame:
-        """Write each section as JSON lines under `<page>/<section>`, and return, and write, an `index` of them."""
-        if unknown := set(names) - set(self.NAMES):
+        """Write pages, or single sections named `page/section`, as JSON lines that state the range they cover.
+
+        An `index` of what was written is added, and returned.
+        """
+        wanted = list(dict.fromkeys(name.partition("/")[0] for name in names))
+        if unknown := set(wanted) - set(self.NAMES):
             raise ValueError(f"unknown pages {sorted(unknown)}; expected some of {self.NAMES}")
         spark = self._store.spark
+        covered = {"first_date": F.lit(self._period.start), "last_date": F.lit(self._period.end)}
 
         def write(page: str, section: str, build: Callable[[], DataFrame]) -> tuple:
-            export(build(), f"{folder}/{page}/{section}")
-            return page, section, spark.read.text(f"{folder}/{page}/{section}").count()
-
-        pages = zip(names, concurrently(spark, [getattr(self, name) for name in names]), strict=True)
-        written = concurrently(
-            spark, [partial(write, page, *section) for page, sections in pages for section in sections.items()]
-        )
-        index = local_frame(spark, written, "page string, section string, row_count bigint").withColumns(
-            {"first_date": F.lit(self._period.start), "last_date": F.lit(self._period.end)}
-        )
+            rows, path = build(), f"{folder}/{page}/{section}"
+            export(rows.withColumns(covered), path)
+            self._exported[f"{page}/{section}"] = spark.read.schema(rows.schema).json(path)
+            return page, section, spark.read.text(path).count()
+
+        pages = zip(wanted, concurrently(spark, [getattr(self, name) for name in wanted]), strict=True)
+        jobs = [
+            partial(write, page, section, build)
+            for page, sections in pages
+            for section, build in sections.items()
+            if page in names or f"{page}/{section}" in names
+        ]
+        written = local_frame(spark, concurrently(spark, jobs), "page string, section string, row_count bigint")
+        index = written.withColumns(covered)
         export(index.coalesce(1), f"{folder}/index")
         return index
+
+    def review(self, folder: str) -> DataFrame:
+        """Export what is `REVIEWED`, and give its headline figures as `report`, `subject`, `figure` and `amount`."""
+        self.export(folder, REVIEWED)
+        shown, sums = self._exported, comparisons.HEADLINE_FIGURES
+        sides = shown["period/days"].where("scope = 'total'").groupBy("side").sum(*sums).toDF("side", *sums)
+        lifts = shown["quality/lift"].groupBy("metric").agg(F.max("lift_points").alias("max_lift"))
+        buying = shown["buyers/profile"].where("scope = 'lender'").select("buyer_id", "bought").distinct()
+        reach, scorecard = shown["pings/reach"], shown["affiliates/scorecard"]
+        return stacked(
+            [
+                _headlines("period_vs_norm", sides, "side", sums),
+                _headlines("ping_reach", reach, F.lit("all"), ["pings", "reached", "sold", "sold_value"]),
+                _headlines("quality_lift", lifts, "metric", ["max_lift"]),
+                _long_headlines("affiliate_funnel", shown["affiliates/funnel"], "source", "step", "leads"),
+                _headlines("affiliate_scorecard", scorecard, "place", ["profit_per_lead", "quality_index"]),
+                _headlines("tier_league", shown["lenders/league"], "place", ["profit"]),
+                _long_headlines("lender_trends", shown["lenders/alerts"], "lender_id", "measure", "current_rate"),
+                _headlines("buyer_profile", buying, "buyer_id", ["bought"]),
+            ]
+        )

@@ -67,7 +67,7 @@ class _Comparison:
         self._period = period
         collected = hours.marks if hours.days is None else hours.days
         chosen = norm_days(collected.where(within_reach(period).contains()), settings.today, ladder)
-        # At most 90 targets of 28 days each. Knowing the dates lets the scans skip all other days.
+        # At most 28 days for each target. Knowing the dates lets the scans skip all other days.
         pairs = chosen.where(period.contains("target_date")).select("norm_date", "target_date").collect()
         days_in_norm = Counter(target for _, target in pairs)
         uses = [(day, day, "day", 1) for day in period.dates()]
@@ -260,9 +260,10 @@ class PeriodComparison(_Comparison):
         settings: Settings,
         affiliates: DataFrame | None = None,
         traffic: str = ALL_TRAFFIC,
+        max_days: int = MAX_PERIOD_DAYS,
     ) -> None:
-        if not 1 <= period.days <= MAX_PERIOD_DAYS:
-            raise ValueError(f"a period has 1 to {MAX_PERIOD_DAYS} days, not {period.days}")
+        if not 1 <= period.days <= max_days:
+            raise ValueError(f"a period has 1 to {max_days} days, not {period.days}")
         super().__init__(hours, period, PERIOD, settings, affiliates, traffic)
 
     def by_day(self, top_tiers: int = 0) -> DataFrame:

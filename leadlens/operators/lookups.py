@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.labels import INTERNAL, SOURCES
 from leadlens.functions.numbers import or_zero
-from leadlens.functions.text import id_from_name, non_empty
-from leadlens.operators.frames import not_among
+from leadlens.functions.text import id_from_name, non_blank, non_empty
+from leadlens.operators.frames import not_among, stacked
 
 ALL_TRAFFIC = "all"
 TRAFFIC = (ALL_TRAFFIC, *SOURCES)
@@ -43,6 +43,16 @@ def tier_lookup(lender_tiers: DataFrame) -> DataFrame:
     )
 
 
+def entity_names(affiliates: DataFrame, tiers: DataFrame) -> DataFrame:
+    """The `name` of every listed affiliate, tier and lender, by `scope` and `entity_id`."""
+    listed = [("affiliate", affiliates, "name"), ("tier", tiers, "name"), ("lender", tiers, "lender_name")]
+    names = stacked(
+        rows.select(F.lit(scope).alias("scope"), F.col(f"{scope}_id").alias("entity_id"), non_blank(name).alias("name"))
+        for scope, rows, name in listed
+    )
+    return names.groupBy("scope", "entity_id").agg(F.max("name").alias("name"))
+
+
 def with_lender(rows: DataFrame, tiers: DataFrame, excluded_lenders: Iterable[int], *columns: str) -> DataFrame:
     """Add each tier's listed `lender_id`, which may be null, and drop the excluded lenders' tiers."""
     listed = tiers.select("tier_id", "lender_id", *columns)

@@ -28,6 +28,7 @@ AREAS = (
     "lenders",
     "norms",
     "reconciliation",
+    "site",
     "portal",
     "discovery",
 )

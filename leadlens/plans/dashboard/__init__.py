@@ -127,11 +127,10 @@ def export_report_pages(
     days: int = 30,
     last_day: date | None = None,
 ) -> DataFrame:
-    """Bring a report store up to date, export the site's four pages from it as JSON, and list their sections."""
+    """Bring a report store up to date, export the site's pages from it as JSON, and list their sections."""
     folder = out_dir or new_folder(spark, "site")
     period = settings.last_days(days, last_day)
     store = ReportStore(spark, f"{folder}/store")
-    earliest = min(period.for_trends().start, norms.within_reach(DateRange.ending(period.end, 1)).start)
-    if broken := catch_up(store, open_feeds(spark, data_dir), DateRange(earliest, period.end), settings):
+    if broken := catch_up(store, open_feeds(spark, data_dir), norms.within_reach(period), settings):
         raise RuntimeError(f"the pages would be incomplete, because collecting {', '.join(broken)} failed")
     return Pages(store, period, settings).export(f"{folder}/pages/{period.start}_{period.end}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.functions.times import date_key, local_date
-from leadlens.operators import funnel, model
+from leadlens.operators import funnel, model, outcomes
 from leadlens.operators.frames import stacked
 from leadlens.session import checkpointed, concurrently
 from leadlens.sources.exports import export_document
@@ -113,6 +113,18 @@ class Warehouse:
         concurrently(self.spark, jobs)
         self._summarised.replace(self._highest_event())
 
+    def build_outcomes(self, sources: Mapping[str, DataFrame], zone: str) -> None:
+        """Extend the model by `fact_lender_result`, `fact_affordability` and, from those, `application_outcomes`."""
+        facts = {
+            "fact_lender_result": outcomes.fact_lender_result(sources["pings"]),
+            "fact_affordability": outcomes.fact_affordability(sources["lead_metrics"]),
+        }
+        self._write_all(facts)
+        joined = outcomes.application_outcomes(
+            sources["applications"], *[self[name] for name in facts], sources["custom_values"], sources["accepts"], zone
+        )
+        self._write_all({"application_outcomes": joined})
+
     def merge_calendar(self, days: DataFrame) -> None:
         """Add the days that `dim_date` lacks. Stored days stay as they are, so merging again changes nothing."""
         self.table("dim_date").insert_missing(days, ["date_key"])

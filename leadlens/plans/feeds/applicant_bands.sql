@@ -6,7 +6,7 @@ WITH metrics AS (
         ['EmploymentStatus', 'TimeAtEmployer', 'HasPrimaryIncomeSource', 'IsAustralianResident'])) AS metric
     FROM readable_applicants a
 ), found AS (
-    SELECT business_date, application_id, affiliate_id, result, metric,
+    SELECT metric_id, business_date, application_id, affiliate_id, result, metric,
            metric NOT IN (SELECT metric FROM band_limits) AS is_category,
            metric NOT IN ('HasPrimaryIncomeSource', 'IsAustralianResident') AS is_split,
            CASE WHEN metric = 'WagesAndCentrelinkMonthly'

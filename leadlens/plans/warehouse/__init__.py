@@ -27,6 +27,15 @@ def build_star_schema(
     return warehouse.describe(built.register())
 
 
+def build_outcome_facts(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
+) -> DataFrame:
+    """Write lender result and affordability facts, and one row per application with its bands, campaign and sales."""
+    built = warehouse.Warehouse(spark, out_dir or new_folder(spark, "warehouse"))
+    built.build_outcomes(SourceTables(spark, data_dir), settings.zone)
+    return built["application_outcomes"]
+
+
 def dim_affiliate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Affiliates with their group and commission terms, and without their credentials."""
     return model.dim_affiliate(open_feeds(spark, data_dir)["affiliates"])

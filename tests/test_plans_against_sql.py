@@ -1,11 +1,13 @@
 """Every plan that has an exact statement in SQL must agree with it, on ordinary, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
 from leadlens.plans import all_plans
 from leadlens.plans.collection import collect_ping_log, rebuild_store
+from leadlens.plans.lenders import apply_mapping_edits, explain_lender_moves
 from leadlens.plans.statements import statement, statement_files
 from leadlens.plans.warehouse import build_star_schema
 from tests.support import assert_matches_sql, write_awkward_copy, write_sources
@@ -18,6 +20,7 @@ FROM_STORE = """
     affiliate_scorecard affiliate_league affiliate_funnel report_funnel_steps source_days affiliate_trends
     paid_acquisition latest_daily_totals lender_daily lender_trends tier_totals tier_league tier_days lender_weeks
     tier_events norm_days day_vs_norm intraday_pace lender_movers mix_price_breakdown period_vs_norm
+    pings_by_affiliate hourly_leads hourly_sales hourly_filtered buyer_digest tier_identity lender_identity
 """.split()
 FROM_WAREHOUSE = """
     application_funnel stage_funnel daily_performance compare_sale_definitions dashboard_export daily_stage_counts
@@ -33,6 +36,7 @@ def folders(spark, data, small_data, tmp_path_factory):
     build_star_schema(spark, data, out_dir=warehouse)
     collect_ping_log(spark, data, out_dir=store)
     rebuild_store(spark, data, out_dir=store)
+    apply_mapping_edits(spark, data, out_dir=store)
     return {
         "ordinary": data,
         "awkward": write_awkward_copy(small_data, tmp_path_factory.mktemp("awkward")),
@@ -62,6 +66,34 @@ def test_plan_agrees_with_its_sql(request, results, folders, name, tables):
     assert_matches_sql(result, statement(name), folders[sources])
 
 
+def test_lender_moves_are_explained_from_the_store_and_the_failed_filters(spark, folders, data, tmp_path):
+    moves = explain_lender_moves(spark, folders["store"], out_dir=str(tmp_path), failures_dir=data)
+    assert_matches_sql(moves.toArrow(), statement("explained_moves"), data)
+    document = spark.read.json(f"{tmp_path}/lender_moves").first()
+    assert (len(document.moves), len(document.collection), len(document.tier_days) % 35) == (moves.count(), 9, 0)
+    assert document.entries and document.failed_filters and any(lender.company for lender in document.lenders)
+
+
+def test_a_review_has_the_headlines_of_the_reports_on_its_range(spark, folders, data):
+    september = {"days": 30, "last_day": date(2026, 9, 30)}
+    review = PLANS["review_date_range"](spark, folders["store"])
+    headlines = {
+        "period_vs_norm": ("sold", "SELECT side, sum(sold) FROM {0} WHERE scope = 'total' GROUP BY side"),
+        "ping_reach": ("sold_value", "SELECT 'all', sold_value FROM {0}"),
+        "quality_lift": ("max_lift", "SELECT metric, max(lift_points) FROM {0} GROUP BY metric"),
+        "affiliate_funnel": ("sold", "SELECT source, leads FROM {0} WHERE step = 'sold'"),
+        "affiliate_scorecard": ("quality_index", "SELECT place, quality_index FROM {0}"),
+        "tier_league": ("profit", "SELECT place, profit FROM {0}"),
+        "lender_trends": ("acceptance", "SELECT lender_id, current_rate FROM {0} WHERE measure = 'acceptance'"),
+        "buyer_profile": ("bought", "SELECT DISTINCT buyer_id, bought FROM {0} WHERE scope = 'lender'"),
+    }
+    for report, (figure, sql) in headlines.items():
+        direct = spark.sql(sql.format("{report}"), report=PLANS[report](spark, data, **september)).collect()
+        found = review.where(f"report = '{report}' AND figure = '{figure}'").select("subject", "amount").toArrow()
+        assert direct
+        assert_same_rows(found, [(str(subject), amount and float(amount)) for subject, amount in direct])
+
+
 def test_a_plan_that_needs_raw_rows_says_so_when_given_a_store(spark, folders):
     with pytest.raises(ValueError, match="is a report store"):
         PLANS["failed_filter_weeks"](spark, folders["store"])
@@ -70,7 +102,9 @@ def test_a_plan_that_needs_raw_rows_says_so_when_given_a_store(spark, folders):
 def test_the_plans_without_sql_are_those_with_tests_of_their_own():
     assert set(PLANS) - set(STATED) == {
         "approx_distinct_leads",
+        "audit_store",
         "distinct_leads_in_range",
+        "explain_lender_moves",
         "export_report_pages",
         "json_shape",
         "lead_sale_score",
@@ -78,6 +112,8 @@ def test_the_plans_without_sql_are_those_with_tests_of_their_own():
         "load_freshness",
         "profile_columns",
         "repeat_applicant_export",
+        "review_date_range",
         "stage_wait_percentiles",
         "table_inventory",
+        "today_page",
     }

@@ -29,13 +29,13 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
 def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Cuts before the space or line feed that leads a word, and before a full stop or comma that follows a letter."""
     cut = np.zeros(len(data) + 1, bool)
-    gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    cut[text_bounds] = True
+    gaps = np.flatnonzero(((data == ord(" ")) | (data == ord("\n"))) & ~cut[1:])
     following = data[gaps + 1]
     cut[gaps[(following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_LEADS)]] = True
     stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
     preceding = data[stops - 1] | 0x20
     cut[stops[(preceding >= ord("a")) & (preceding <= ord("z"))]] = True
-    cut[text_bounds] = True
     return np.flatnonzero(cut)
 
 

@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
 Abuse is a few words of a text, and over all its words a text is nearest to others on the same subject.
-So, as is usual for nearest-neighbour text classification, the vectors keep only the terms that go with
-the label. Terms are words and their beginnings, which catches inflections that no example has.
+So, as is usual for nearest-neighbour text classification, only the terms that go with the label have
+a coordinate each. All words together share one more, which tells a stray term in a long text from a
+text full of them. Terms are words and their beginnings, which catches inflections that no example has.
 Neighbours vote by their closeness, and the vote becomes a probability by cross-validated Platt scaling.
 """
 
@@ -32,6 +33,8 @@ STRENGTHS = (10.0, 15.0, 22.0, 35.0, 60.0)
 # A term also has to be this many times as common among toxic examples as among the others.
 MIN_LIFT = 4
 FOLDS = 5
+# The shared coordinate is this times the root of the number of words, as the length of a whole vector grows.
+ALL_WORDS_WEIGHT = 0.5
 # The weight of an imagined harmless neighbour, which outvotes distant ones.
 DOUBT = 0.1
 # The slope and intercept of the calibration where the examples are too few to say otherwise.
@@ -39,11 +42,15 @@ PRIOR_CALIBRATION = (8.0, -4.0)
 
 _SEPARATORS = WHITE_SPACE + punctuation.encode()
 _WIDE_PUNCTUATION = "‘’‚“”„«»‹›¡¿…–— "
-_ASSESSMENT_TYPE = "score double, terms array<string>, neighbours array<struct<doc_id: bigint, toxic: int, cosine: double>>"
+_ASSESSMENT_TYPE = """
+    score double, terms array<string>, neighbours array<struct<doc_id: bigint, toxic: int, cosine: double>>"""
 
 
 def term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Sparse, pa.Array]:
-    """How often each text has each term of the vocabulary, which by default is all the terms in these texts."""
+    """How often each text has each term of the vocabulary, which by default is all the terms in these texts.
+
+    One more column, which every text has, holds its number of words.
+    """
     words = Words.split(texts, _SEPARATORS)
     whole = pc.utf8_trim(pc.utf8_lower(words.distinct.cast(pa.string())), _WIDE_PUNCTUATION)
     lengths = pc.utf8_length(whole)
@@ -57,8 +64,10 @@ def term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Sp
     numbers = pc.fill_null(pc.index_in(terms, vocabulary), -1).to_numpy().reshape(len(forms), -1)
     matching = np.flatnonzero((numbers >= 0).any(axis=0)[words.index])
     found = numbers[:, words.index[matching]]
-    rows = np.broadcast_to(owners(words.bounds)[matching], found.shape)
-    return Sparse.counting(rows[found >= 0], found[found >= 0], len(texts)), vocabulary
+    rows = np.append(np.broadcast_to(owners(words.bounds)[matching], found.shape)[found >= 0], np.arange(len(texts)))
+    counts = Sparse.counting(rows, np.append(found[found >= 0], np.full(len(texts), len(vocabulary))), len(texts))
+    counts.values[counts.bounds[1:] - 1] = np.diff(words.bounds)
+    return counts, vocabulary
 
 
 def term_strength(toxic_with: np.ndarray, harmless_with: np.ndarray, toxic: int, harmless: int) -> np.ndarray:
@@ -82,15 +91,18 @@ class Neighbours:
         vectors = self.vectors(counts)
         # Examples with the same heaviest term share blocks, which keeps the other blocks' maxima low.
         indexed = np.flatnonzero(np.diff(vectors.bounds))
-        heaviest = vectors.columns[np.lexsort((-vectors.values, vectors.rows))][vectors.bounds[indexed]]
+        by_weight = np.lexsort((-vectors.values, vectors.columns == len(idf) - 1, vectors.rows))
+        heaviest = vectors.columns[by_weight][vectors.bounds[indexed]]
         self.examples = indexed[np.argsort(heaviest, kind="stable")]
         self.labels = labels[self.examples]
         self.index = BlockMaxIndex(vectors.take(self.examples), len(idf))
 
     def vectors(self, counts: Sparse) -> Sparse:
-        """Vectors of unit length, in which a term weighs `(1 + ln count) * idf`."""
-        kept = counts.where(self.idf[counts.columns] > 0)
-        weights = (1 + np.log(kept.values, dtype=float)) * self.idf[kept.columns]
+        """Vectors of unit length, in which a term weighs `count * idf`. A text with no indexed term has none."""
+        all_words, is_indexed = len(self.idf) - 1, self.idf[counts.columns] > 0
+        kept = counts.where(is_indexed | ((counts.columns == all_words) & (counts.row_sums(is_indexed) > 0)[counts.rows]))
+        shared = ALL_WORDS_WEIGHT * np.sqrt(kept.values, dtype=float)
+        weights = np.where(kept.columns == all_words, shared, kept.values * self.idf[kept.columns])
         return Sparse(kept.bounds, kept.columns, weights / np.sqrt(kept.row_sums(weights**2))[kept.rows])
 
     def vote(self, vectors: Sparse) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,7 +155,7 @@ class ToxicityModel:
     def assess(self, texts: pa.Array) -> pa.StructArray:
         vectors = self.neighbours.vectors(term_counts(texts, self.vocabulary)[0])
         votes, places, cosines = self.neighbours.vote(vectors)
-        found = places >= 0
+        found, terms = places >= 0, vectors.where(vectors.columns < len(self.vocabulary))
         evidence = records(
             doc_id=self.doc_ids[self.neighbours.examples[places[found]]],
             toxic=self.neighbours.labels[places[found]].astype(np.int32),
@@ -151,7 +163,7 @@ class ToxicityModel:
         )
         return records(
             score=sigmoid(self.calibration[0] * votes + self.calibration[1]),
-            terms=lists(vectors.bounds, self.vocabulary.take(vectors.columns)),
+            terms=lists(terms.bounds, self.vocabulary.take(terms.columns)),
             neighbours=lists(bounds_of(found.sum(axis=1)), evidence),
         )
 
@@ -164,8 +176,8 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> pa.Array:
             for rows in slices(batch["text"]):
                 counts, terms = term_counts(batch["text"][rows])
                 labels = batch["label"][rows].to_numpy()[counts.rows]
-                toxic, harmless = (np.bincount(counts.columns[labels == label], None, len(terms)) for label in (1, 0))
-                yield pa.record_batch({"term": terms, "toxic": toxic, "harmless": harmless})
+                toxic, harmless = (np.bincount(counts.columns[labels == kind], None, len(terms) + 1) for kind in (1, 0))
+                yield pa.record_batch({"term": terms, "toxic": toxic[:-1], "harmless": harmless[:-1]})
 
     sizes = dict(examples.groupBy("label").count().collect())
 
@@ -189,10 +201,9 @@ def _inverse_frequencies(corpus: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     """`1 + ln((1 + documents) / (1 + documents with the term))`, counted over the whole corpus."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The place after the last term counts the documents themselves.
+        # Every text has the last column, so that counts the documents themselves.
         totals = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in batches:
-            totals[-1] += len(batch)
             for rows in slices(batch["text"]):
                 totals += np.bincount(term_counts(batch["text"][rows], vocabulary)[0].columns, None, len(totals))
         yield pa.record_batch({"term": np.flatnonzero(totals), "documents": totals[totals > 0]})
@@ -201,7 +212,7 @@ def _inverse_frequencies(corpus: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     documents = np.zeros(len(vocabulary) + 1)
     for term, total in parts.groupBy("term").sum("documents").collect():
         documents[term] = total
-    return 1 + np.log((1 + documents[-1]) / (1 + documents[:-1]))
+    return 1 + np.log((1 + documents[-1]) / (1 + documents))
 
 
 def train_toxicity(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadlens.llm.arrays import Sparse
 from leadlens.llm.block_max import BlockMaxIndex
-from leadlens.llm.toxicity import STEM_LENGTHS, score_toxicity, train_toxicity
+from leadlens.llm.toxicity import ALL_WORDS_WEIGHT, STEM_LENGTHS, score_toxicity, train_toxicity
 from tests.llm.corpus import DOCS, ODD_ROWS, VERY_LONG, abusive, documents, prose, with_extras
 from tests.support import column, frame, only
 
@@ -46,7 +46,7 @@ def test_held_out_texts_are_told_apart_with_calibrated_scores(model):
 
 
 def test_the_evidence_is_the_nearest_examples_by_tf_idf_over_the_whole_corpus(model):
-    indexed = set(model.vocabulary.filter(model.neighbours.idf > 0).to_pylist())
+    indexed = set(model.vocabulary.filter(model.neighbours.idf[:-1] > 0).to_pylist())
 
     def counts(text):
         said = text.replace(".", " ").split()
@@ -56,13 +56,14 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_over_the_whole_corpus(mo
     having = Counter(term for text in TEXTS for term in counts(text))
 
     def vector(text):
-        weights = {term: (1 + math.log(n)) * (1 + math.log(601 / (1 + having[term]))) for term, n in counts(text).items()}
+        weights = {term: n * (1 + math.log(601 / (1 + having[term]))) for term, n in counts(text).items()}
+        weights |= {"all words": ALL_WORDS_WEIGHT * math.sqrt(len(text.split()))} if weights else {}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     query = vector(TEXTS[500])
     cosines = [sum(weight * query.get(term, 0) for term, weight in vector(text).items()) for text in TEXTS[:400]]
     found = only(score_toxicity(documents([TEXTS[500]]), model))
-    assert set(found.terms) == set(query)
+    assert set(found.terms) == set(query) - {"all words"}
     assert [near.cosine for near in found.neighbours] == pytest.approx(sorted(cosines, reverse=True)[:15])
     assert all(near.toxic and near.cosine == pytest.approx(cosines[near.doc_id]) for near in found.neighbours)
 

@@ -70,7 +70,10 @@ def _day_figures(store: ReportStore, sources: SourceTables, period: DateRange) -
         ),
         "fresh_lender_results": (lambda days: sources["pings"], {"pings": F.lit(1), "sold": sale}),
         "stored_hourly": (partial(stored, "hourly_sales", {}), {"sold": F.col("sold"), "value": F.col("sold_value")}),
-        "fresh_hourly": (lambda days: sources["pings"].where(is_timed()), {"sold": sale, "value": sale * F.col("cost")}),
+        "fresh_hourly": (
+            lambda days: sources["pings"].where(is_timed()),
+            {"sold": sale, "value": sale * F.col("cost")},
+        ),
     }
     for kind, feed in reports.FEEDS.items():
         measures = {name: F.col(name) for name in FEED_FIGURES[feed]}

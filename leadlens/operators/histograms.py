@@ -146,7 +146,7 @@ def affiliate_counts(applicants: DataFrame, active: DataFrame, metrics: Sequence
 
 
 def _profiles(applicants: DataFrame, metrics: Sequence[Metric], *keys: str) -> DataFrame:
-    """`n` applicants for each value of `keys` and each set of bands, as `band_orders` and category `texts` by metric."""
+    """`n` applicants for each value of `keys` and set of bands, as `band_orders` and category `texts` by metric."""
 
     def order(metric: Metric) -> Column:
         banded = F.lit(0) if metric.is_category else band_order(f"{metric.name}_number", metric)

@@ -123,8 +123,8 @@ def day_marks(pings: DataFrame) -> DataFrame:
 
 def latest_minutes(minutes: DataFrame) -> DataFrame:
     """`day_marks` from rows that have their `minute_of` as `minute`."""
-    timed = minutes.withColumn("minute", F.when(is_timed("minute"), F.col("minute")))
-    return timed.groupBy("business_date").agg(F.max("minute").alias("as_of"), F.max(hour_of("minute")).alias("last_hour"))
+    timed = minutes.withColumn("minute", F.when(is_timed("minute"), F.col("minute"))).groupBy("business_date")
+    return timed.agg(F.max("minute").alias("as_of"), F.max(hour_of("minute")).alias("last_hour"))
 
 
 def day_summary(pings: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ def test_trends_also_deliver_their_lines(spark, small_data, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "plan", [lenders.tier_league, lenders.tier_events, affiliates.affiliate_funnel, pings.ping_reach, quality.quality_lift]
+    "plan",
+    [lenders.tier_league, lenders.tier_events, affiliates.affiliate_funnel, pings.ping_reach, quality.quality_lift],
 )
 def test_a_report_up_to_a_past_day_is_what_it_was_the_morning_after(spark, small_data, plan):
     then = replace(EXAMPLE, now_utc=EXAMPLE.start_of(ago(9)))
@@ -71,4 +72,5 @@ def test_the_dashboard_can_show_a_past_range_and_one_affiliate(spark, data):
     daily = dashboard.daily_applications(spark, data).where(EXAMPLE.last_days(**week).contains("local_date"))
     assert rows(dashboard.daily_applications(spark, data, **week)) == rows(daily)
     volume = dashboard.daily_volume(spark, data, affiliate_id=59, **week)
-    assert rows(volume, "local_date", "applications") == rows(daily.where("affiliate_id = 59"), "local_date", "applications")
+    shown = ("local_date", "applications")
+    assert rows(volume, *shown) == rows(daily.where("affiliate_id = 59"), *shown)

@@ -3,6 +3,8 @@
 import random
 from datetime import timedelta
 
+import pytest
+
 from leadlens.jobs.mapping import TierMapping
 from leadlens.operators import lookups, mapping, portal
 from tests.support import at, column, only, rows, source

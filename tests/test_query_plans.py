@@ -88,5 +88,6 @@ def test_grids_and_ranges_need_no_cross_join_and_no_python_worker(explained, nam
 def test_bands_become_rows_after_the_join_and_pings_are_filtered_before_their_shuffle(spark, small_data, capsys):
     feeds = Feeds(spark, small_data)
     feeds.quality_by_tier(MONTH, feeds.tier_rows("processed"), NUMERIC_METRICS).explain()
-    steps = re.findall(r"posexplode|SortMergeJoin \[application_id|BroadcastHashJoin .*LeftSemi", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    steps = re.findall(r"posexplode|SortMergeJoin \[application_id|BroadcastHashJoin .*LeftSemi", plan)
     assert [step.split()[0] for step in steps] == ["posexplode", "SortMergeJoin", "BroadcastHashJoin"]

@@ -77,7 +77,8 @@ def test_an_audit_finds_lost_restated_damaged_and_uncollected_days_and_changes_n
     (damaged,) = store.table("pings_by_tier").read(business_date=[ago(3)]).inputFiles()
     # Not Parquet at all: corrupted on purpose.
     Path(urlparse(damaged).path).write_text("corrupt")
-    restated = TABLES | {"report_fetches": [*TABLES["report_fetches"], tier_report(ago(2), 995), tier_report(ago(3), 994)]}
+    newer = [tier_report(ago(2), 995), tier_report(ago(3), 994)]
+    restated = TABLES | {"report_fetches": TABLES["report_fetches"] + newer}
     sources, before = write_sources(tmp_path / "restated", **restated), sorted(Path(store.folder).rglob("*"))
 
     graded = site.audit_store(spark, store.folder, out_dir=str(tmp_path), days=2, last_day=ago(2), sources_dir=sources)
@@ -92,5 +93,5 @@ def test_an_audit_finds_lost_restated_damaged_and_uncollected_days_and_changes_n
     assert rows(graded.where("kind = 'quality'"), "stored", "grade") == [(0, "warn")] * 2
     report = only(spark.read.json(f"{tmp_path}/report"))
     assert (report.overall[0].grade, len(report.kinds)) == ("fail", 9)
-    assert [finding.grade for finding in report.findings if finding.kind in ("across_reports", "hourly")] == ["fail"] * 2
+    assert [found.grade for found in report.findings if found.kind in ("across_reports", "hourly")] == ["fail"] * 2
     assert sorted(Path(store.folder).rglob("*")) == before

@@ -142,7 +142,8 @@ def test_a_database_table_with_guid_keys_is_split_too_and_loses_no_odd_key(spark
     spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = f"jdbc:derby:memory:{tmp_path.name};create=true"
     keys = [str(uuid.uuid5(uuid.NAMESPACE_OID, str(number))) for number in range(80)] + ["", "not a guid", "ABC"]
-    frame("ID string", [(key,) for key in keys]).write.option("createTableColumnTypes", "ID VARCHAR(36)").jdbc(url, "LEADS")
+    writer = frame("ID string", [(key,) for key in keys]).write
+    writer.option("createTableColumnTypes", "ID VARCHAR(36)").jdbc(url, "LEADS")
     leads = DatabaseTables(spark, url, {"LEADS": "ID"}, connections=4).as_stored("LEADS")
     assert leads.selectExpr("spark_partition_id()").distinct().count() == 4
     assert column(leads, "ID") == sorted(keys)

@@ -15,6 +15,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from leadlens.sources.files import Folder
+
 T = TypeVar("T")
 log = logging.getLogger("leadlens")
 
@@ -67,9 +69,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def spooled(df: DataFrame) -> DataFrame:
-    """`checkpointed` for many rows: as Parquet they take a fraction of the space, and readers can skip columns."""
+    """`checkpointed` for many rows: as Parquet they take a fraction of the space, and readers can skip columns.
+
+    The folder is a new one, and is removed when the application ends.
+    """
     path = new_folder(df.sparkSession, "spool")
     df.write.parquet(path)
+    Folder(df.sparkSession, path).remove_at_exit()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

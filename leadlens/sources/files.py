@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A local, HDFS or object-store folder. Names are relative to it, and nothing is ever deleted."""
+    """A local, HDFS or object-store folder. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -53,3 +53,7 @@ class Folder:
     def size(self, name: str) -> int:
         """Bytes stored in a file, or under a folder."""
         return self._files.getContentSummary(self._path(name)).getLength()
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that this run made for its own use."""
+        self._files.deleteOnExit(self._root)

@@ -44,8 +44,8 @@ class _Units:
         words = Words.split(texts)
         hashes = words.hashes()
         places = np.arange(len(hashes))
-        line_feeds = np.bincount(np.searchsorted(words.starts, np.flatnonzero(data == ord("\n"))), None, len(places) + 1)
-        opens = line_feeds >= (2 if unit == "paragraph" else 1)
+        after_line_feed = np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))
+        opens = np.bincount(after_line_feed, minlength=len(places) + 1) >= (2 if unit == "paragraph" else 1)
         opens[words.bounds] = True
         if unit == "sentence":
             opens[1:] |= np.isin(data[words.ends - 1], list(b".!?"))

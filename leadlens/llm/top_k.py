@@ -154,7 +154,8 @@ def top_inner_products(
     def hits(visits: DataFrame) -> DataFrame:
         tiles = visits.select(F.col("group").alias("for_group"), F.col("block").alias("visited")).distinct()
         copies = offered.join(tiles, F.col("block") == F.col("visited")).drop("visited")
-        return visits.groupBy("group", "block").cogroup(copies.groupBy("for_group", "block")).applyInArrow(search_tile, _HITS)
+        paired = visits.groupBy("group", "block").cogroup(copies.groupBy("for_group", "block"))
+        return paired.applyInArrow(search_tile, _HITS)
 
     nothing = F.lit(float("-inf"))
     opening = spooled(hits(asked.withColumns({"block": F.lit(0).cast("bigint"), "to_beat": nothing})))

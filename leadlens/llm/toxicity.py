@@ -100,7 +100,8 @@ class Neighbours:
     def vectors(self, counts: Sparse) -> Sparse:
         """Vectors of unit length, in which a term weighs `count * idf`. A text with no indexed term has none."""
         all_words, is_indexed = len(self.idf) - 1, self.idf[counts.columns] > 0
-        kept = counts.where(is_indexed | ((counts.columns == all_words) & (counts.row_sums(is_indexed) > 0)[counts.rows]))
+        has_terms = counts.row_sums(is_indexed) > 0
+        kept = counts.where(is_indexed | ((counts.columns == all_words) & has_terms[counts.rows]))
         shared = ALL_WORDS_WEIGHT * np.sqrt(kept.values, dtype=float)
         weights = np.where(kept.columns == all_words, shared, kept.values * self.idf[kept.columns])
         return Sparse(kept.bounds, kept.columns, weights / np.sqrt(kept.row_sums(weights**2))[kept.rows])

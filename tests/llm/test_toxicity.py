@@ -76,7 +76,9 @@ def test_odd_rows_are_all_scored_on_their_whole_text(model):
     assert (scored[0].score, scored[0].neighbours) == (scored[1].score, [])
 
 
-@pytest.mark.parametrize(("labels", "high"), [([], False), ([(n, 1) for n in range(30)] + [(None, 0), (1, None)], True)])
+@pytest.mark.parametrize(
+    ("labels", "high"), [([], False), ([(n, 1) for n in range(30)] + [(None, 0), (1, None)], True)]
+)
 def test_one_kind_of_label_or_none_gives_every_text_the_same_score(labels, high):
     docs = documents([*TEXTS[:30], None])
     constant = train_toxicity(docs, frame(LABELS, labels))

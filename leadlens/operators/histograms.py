@@ -178,7 +178,8 @@ def tier_counts(
         _profiles(applicants, metrics, "application_id", "business_date")
         .join(offers.hint("merge"), "application_id")
         .join(tier_rows.where(F.col("processed") > 0).select(keys), keys)
-        .select("*", F.posexplode("band_orders").alias("metric_no", "band_order"))
+        # From a plain explode the optimizer infers a filter on all the bands, which takes it minutes to propagate.
+        .select("*", F.posexplode_outer("band_orders").alias("metric_no", "band_order"))
         .where(F.col("band_order").isNotNull())
         .withColumn("text", F.get("texts", "metric_no"))
         .groupBy(*keys, "status_code", *_CELL)

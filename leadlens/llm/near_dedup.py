@@ -5,25 +5,33 @@ most of those, and the rest are confirmed on the full shingle sets. Groups are c
 
 A bucket is never expanded into all its pairs. Its members are first tried against one pivot, which
 joins a group of copies with one link each, and that is repeated while it pays. Only members that are
-then still in different components are compared with each other, in tiles of bounded size. No bucket
-is capped, so the result is that of comparing every pair that shares a band.
+then still in different components are compared with each other. That happens inside tiles of bounded
+size, first on signatures and then on texts, and a tile gives out only the links that join something.
+No bucket is capped, so the result is that of comparing every pair that shares a band.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadlens.llm.arrays import Sparse, bounds_of
 from leadlens.llm.components import connected_components
 from leadlens.llm.frames import boxed, text_or_empty, unboxed
-from leadlens.llm.shingles import SKETCH_TYPE, MinHash
-from leadlens.llm.workers import over_texts
-from leadlens.operators.frames import first_per
+from leadlens.llm.shingles import SKETCH_TYPE, MinHash, shingle_sets
+from leadlens.llm.workers import over_texts, slices
+from leadlens.operators.frames import as_rows, first_per, join_to_one
 from leadlens.session import local_frame, spooled
 
-TILE_ROWS = 256
+# A tile is two blocks of about this many rows. A text counts as one more row for each `ROW_SHINGLES` it has.
+BLOCK_ROWS = 512
+ROW_SHINGLES = 2048
 
 
 def _digest() -> Column:
@@ -35,8 +43,47 @@ def _row_key(digest: Column) -> Column:
     return F.concat(digest, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
 
 
+def _undecided(method: MinHash, tile: pa.Table) -> np.ndarray:
+    """The promising pairs, one node from each of a tile's two blocks, that are not yet in one component."""
+    components, blocks, met = (tile[name].to_numpy() for name in ("component", "block", "met"))
+    open_pairs = (met[:, None] == blocks) & (components[:, None] != components)
+    return open_pairs & method.promising(tile["signature"].combine_chunks())
+
+
+def _worth_confirming(method: MinHash, tile: pa.Table) -> pa.Table:
+    return tile.filter(_undecided(method, tile).any(axis=1))
+
+
+def _joining_links(method: MinHash, tile: pa.Table) -> pa.Table:
+    """Confirms a tile's undecided pairs on their full sets, passing over those that earlier links have joined."""
+    texts, nodes = tile["text"].combine_chunks(), tile["node"].to_numpy()
+    hashed = [found for rows in slices(texts) for found in shingle_sets(texts[rows], method.shingle_words)]
+    sizes = np.array([len(found) for found in hashed])
+    shingles, numbers = np.unique(np.concatenate(hashed), return_inverse=True)
+    sets = Sparse(bounds_of(sizes), numbers, np.ones(len(numbers), bool))
+    components, held_by = tile["component"].to_numpy().copy(), np.full(len(shingles), -1)
+    links = []
+    for row, undecided in enumerate(np.triu(_undecided(method, tile))):
+        if not len(partners := np.flatnonzero(undecided & (components != components[row]))):
+            continue
+        held_by[numbers[sets.bounds[row] : sets.bounds[row + 1]]] = row
+        theirs = sets.take(partners)
+        linked = partners[method.similar(theirs.row_sums(held_by[theirs.columns] == row), sizes[row] + sizes[partners])]
+        joined, first = np.unique(components[linked], return_index=True)
+        components[np.isin(components, joined)] = components[row]
+        links += [(row, partner) for partner in linked[first]]
+    ends = nodes[np.array(links, int).reshape(-1, 2)]
+    return pa.table({"node": ends[:, 0], "other": ends[:, 1]})
+
+
+def _in_tiles(rows: DataFrame, function: Callable[[pa.Table], pa.Table], returns: str) -> DataFrame:
+    """Applies a function to the rows of each two blocks that have `met`."""
+    tiles = rows.withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
+    return tiles.groupBy("low", "high").applyInArrow(lambda tile: function(tile.drop(["low", "high"])), returns)
+
+
 class _Linker:
-    """Finds the components among `suspects`: nodes with their shared `buckets`, `signature` and `text`."""
+    """Finds the components among `suspects`: nodes with their shared `buckets`, `signature`, `weight` and `text`."""
 
     def __init__(self, suspects: DataFrame, method: MinHash) -> None:
         self.suspects = suspects
@@ -51,15 +98,21 @@ class _Linker:
             members, undecided = buckets.agg(*totals).first()
             if not members:
                 return self.components
-            if seed and (undecided <= memberships or undecided > before / 2):
-                return self._merged(self._remaining_pairs(buckets))
+            # Another pivot pays if tiles would move more rows than it does, and the last one settled most pairs.
+            if seed and (undecided / BLOCK_ROWS <= memberships or undecided > before / 2):
+                return self._merged(self._remaining_links(buckets))
             memberships, before = memberships or members, undecided
-            self.components = self._merged(self._pivot_pairs(buckets))
+            self.components = self._merged(self._pivot_links(buckets))
+
+    def _merged(self, links: DataFrame) -> DataFrame:
+        return connected_components(links.union(self.components))
+
+    def _labelled(self) -> DataFrame:
+        known = self.suspects.join(self.components, "node", "left")
+        return known.withColumn("component", F.coalesce("component", "node"))
 
     def _members(self) -> DataFrame:
-        labelled = self.suspects.join(self.components, "node", "left")
-        component = F.coalesce("component", "node").alias("component")
-        return labelled.select("node", component, "signature", F.explode("buckets").alias("bucket"))
+        return self._labelled().withColumn("bucket", F.explode("buckets"))
 
     def _open_buckets(self, seed: int) -> DataFrame:
         """Buckets that span components, with a `pivot` drawn from the largest and the count of `outsiders` to it."""
@@ -72,8 +125,9 @@ class _Linker:
         )
         return spooled(buckets.where(F.col("outsiders") > 0))
 
-    def _pivot_pairs(self, buckets: DataFrame) -> DataFrame:
-        """Each outsider with the most promising of its buckets' pivots."""
+    def _pivot_links(self, buckets: DataFrame) -> DataFrame:
+        """Each outsider with the most promising of its buckets' pivots, if their full sets confirm it."""
+        others = self.suspects.select(F.col("node").alias("other"), F.col("text").alias("other_text"))
         return (
             self._members()
             .join(buckets, "bucket")
@@ -82,37 +136,48 @@ class _Linker:
             .where(F.col("estimate") >= self.method.lowest_estimate)
             .groupBy("node")
             .agg(F.max_by("pivot.node", "estimate").alias("other"))
+            .join(self.suspects.select("node", "text"), "node")
+            .join(others, "other")
+            .withColumn("linked", over_texts(self.method.confirmed, "boolean", "text", "other_text"))
+            .where("linked")
+            .select("node", "other")
         )
 
-    def _remaining_pairs(self, buckets: DataFrame) -> DataFrame:
-        """Every promising pair that shares a bucket but not yet a component. One of the two is an outsider."""
-        members = self._members().join(buckets, "bucket")
-        members = members.withColumn("is_outsider", F.col("component") != F.col("pivot.component"))
-        down, across = (F.ceil(F.col(side) / TILE_ROWS) for side in ("outsiders", "members"))
+    def _remaining_links(self, buckets: DataFrame) -> DataFrame:
+        """The links still missing. Texts go only to the tiles in which their signatures leave something to confirm."""
+        is_outsider = (F.col("component") != F.col("pivot.component")).alias("is_outsider")
+        largest = F.max(F.struct("members", "bucket")).over(Window.partitionBy("node")).alias("largest")
+        members = self._members().join(buckets, "bucket").select("bucket", "node", "weight", is_outsider, largest)
+        tiled = _meetings(spooled(members)).join(self._labelled().select("node", "component", "signature"), "node")
+        wanted = _in_tiles(tiled, partial(_worth_confirming, self.method), tiled.schema.simpleString())
+        with_texts = wanted.join(self.suspects.select("node", "text"), "node")
+        return _in_tiles(with_texts, partial(_joining_links, self.method), "node bigint, other bigint")
 
-        def tiled(rows: DataFrame, name: str, own: tuple[str, Column], every: tuple[str, Column]) -> DataFrame:
-            return rows.select(
-                "bucket",
-                F.pmod(F.xxhash64("node"), own[1]).alias(own[0]),
-                F.explode(F.sequence(F.lit(0), every[1] - 1)).alias(every[0]),
-                F.struct("node", "component", "signature", "is_outsider").alias(name),
-            )
 
-        return (
-            tiled(members.where("is_outsider"), "a", ("down", down), ("across", across))
-            .join(tiled(members, "b", ("across", across), ("down", down)), ["bucket", "down", "across"])
-            .where(~F.col("b.is_outsider") | (F.col("a.component") < F.col("b.component")))
-            .where(self.method.estimate(F.col("a.signature"), F.col("b.signature")) >= self.method.lowest_estimate)
-            .select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("other"))
-            .distinct()
-        )
+def _blocks(members: DataFrame) -> DataFrame:
+    """A `block` for each node. Nodes within two steps of the same large bucket share blocks, so that these are full."""
+    nearby = spooled(members.groupBy("bucket").agg(F.max("largest").alias("home")))
+    homes = spooled(members.join(nearby, "bucket").groupBy("node", "weight").agg(F.max("home")["bucket"].alias("home")))
+    sizes = homes.groupBy("home").agg(F.ceil(F.sum("weight") / BLOCK_ROWS).alias("blocks"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    return spooled(join_to_one(homes, sizes, ["home"], "node").select("node", block.alias("block")))
 
-    def _merged(self, pairs: DataFrame) -> DataFrame:
-        """The components once the pairs that their full sets confirm are linked as well."""
-        others = self.suspects.select(F.col("node").alias("other"), F.col("text").alias("other_text"))
-        with_texts = pairs.join(self.suspects.select("node", "text"), "node").join(others, "other")
-        judged = with_texts.withColumn("linked", over_texts(self.method.confirmed, "boolean", "text", "other_text"))
-        return connected_components(judged.where("linked").select("node", "other").union(self.components))
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Each node with its `block` and each block that it has `met` in a bucket, once however many bands they share.
+
+    An outsider meets every block of its bucket, and the other members only the blocks of its outsiders.
+    """
+    placed = members.join(_blocks(members), "node")
+    sides = as_rows({"is_outsider": True, "met": F.col("every")}, {"is_outsider": False, "met": F.col("outer")})
+    outer = F.collect_set(F.when(F.col("is_outsider"), F.col("block"))).alias("outer")
+    reach = spooled(placed.groupBy("bucket").agg(F.collect_set("block").alias("every"), outer).select("bucket", sides))
+    return (
+        placed.join(reach, ["bucket", "is_outsider"])
+        .groupBy("node", "block")
+        .agg(F.array_distinct(F.flatten(F.collect_list("met"))).alias("met"))
+        .withColumn("met", F.explode("met"))
+    )
 
 
 def _suspects(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -123,7 +188,7 @@ def _suspects(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         banded.join(shared, "bucket", "left_semi")
         .groupBy("node")
         .agg(F.collect_list("bucket").alias("buckets"))
-        .join(nodes.select("node", "signature", "row_key"), "node")
+        .join(nodes.select("node", "signature", "weight", "row_key"), "node")
     )
     texts = docs.select(_row_key(_digest()).alias("row_key"), "text")
     return spooled(first_per(texts.join(wanted, "row_key"), ["node"], ["node"]).drop("row_key", "place"))
@@ -141,13 +206,15 @@ def _group(docs: DataFrame, method: MinHash) -> tuple[DataFrame, DataFrame, Data
         first_per(rows, ["text_key"], [F.asc_nulls_last("doc_id")]).select(
             F.monotonically_increasing_id().alias("node"),
             _row_key(F.col("digest")).alias("row_key"),
+            (F.col("n_shingles") / ROW_SHINGLES + 1).alias("weight"),
             *["text_key", "doc_id", "bands", "signature"],
         )
     )
     components = _Linker(_suspects(docs, nodes), method).run()
     labelled = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key"))
-    return rows, labelled.select("text_key", "component"), spooled(labelled.groupBy("component").agg(first.alias("leader")))
+    leaders = spooled(labelled.groupBy("component").agg(first.alias("leader")))
+    return rows, labelled.select("text_key", "component"), leaders
 
 
 def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:

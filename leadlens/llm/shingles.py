@@ -26,7 +26,7 @@ SHINGLES_AT_ONCE = 256
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """Each text's distinct runs of `width` words, as sorted 64-bit hashes. Fewer words are one run, and none are none."""
+    """Each text's distinct runs of `width` words, as sorted 64-bit hashes. Fewer words, if any, are one run."""
     words = Words.split(texts)
     hashes = words.hashes()
     remaining = np.repeat(words.bounds[1:], np.diff(words.bounds)) - np.arange(len(hashes))
@@ -107,13 +107,22 @@ class MinHash:
 
         return 1 - sum(map(differing, range(words))) / (self.hashes * (1 - 2.0**-self.bits))
 
-    def confirmed(self, left: pa.Array, right: pa.Array) -> pa.Array:
-        """Whether each pair of texts reaches the threshold on its full sets, in exact arithmetic."""
-        least = Fraction(str(self.threshold))
+    def promising(self, signatures: pa.ListArray) -> np.ndarray:
+        """Which pairs among a few signatures have an `estimate` that is worth confirming, as a square matrix."""
+        planes = signatures.flatten().to_numpy().view(np.uint64).reshape(len(signatures), self.bits, -1)
+        differing = sum(
+            np.bitwise_count(np.bitwise_or.reduce(word[:, :, None] ^ word[:, None, :])).astype(np.int32)
+            for word in planes.T
+        )
+        return 1 - differing / (self.hashes * (1 - 2.0**-self.bits)) >= self.lowest_estimate
 
-        def similar(a: np.ndarray, b: np.ndarray) -> bool:
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            return shared > 0 and shared * least.denominator >= least.numerator * (len(a) + len(b) - shared)
+    def similar(self, shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether pairs of sets reach the threshold, given how much they share and the sum of their two sizes."""
+        least = Fraction(self.threshold).limit_denominator()
+        return (shared > 0) & (shared * least.denominator >= least.numerator * (sizes - shared))
 
-        sets = (shingle_sets(texts, self.shingle_words) for texts in (left, right))
-        return pa.array(list(map(similar, *sets)), pa.bool_())
+    def confirmed(self, left: pa.Array, right: pa.Array) -> pa.Array:
+        """Whether each pair of texts is `similar` on its full sets."""
+        pairs = zip(shingle_sets(left, self.shingle_words), shingle_sets(right, self.shingle_words))
+        shared, sizes = np.array([(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in pairs]).T
+        return pa.array(self.similar(shared, sizes))

@@ -32,7 +32,7 @@ def edited(chance, said, changes):
 
 
 def test_groups_are_those_of_comparing_every_pair(monkeypatch):
-    monkeypatch.setattr(near_dedup, "TILE_ROWS", 16)
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 16)
     chance = random.Random(3)
     original, passage, chain = words(chance, 100), words(chance, 80), [words(chance, 100)]
     for _ in range(40):

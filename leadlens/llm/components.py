@@ -14,6 +14,7 @@ from leadlens.llm.workers import ship_library
 from leadlens.operators.frames import as_rows
 from leadlens.session import spooled
 
+LINKS_PER_TASK = 500_000
 BATCHES_AT_ONCE = 100
 
 
@@ -31,19 +32,21 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes[linked], "parent": nodes[roots[linked]]})
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For links given as two bigint columns, each `node` with the smallest node it can reach, as `component`.
 
-    A node that is the smallest of its component is left out. Each step hooks a node's smaller neighbours
-    onto the smallest of them, jumps every link to its target's parent, and contracts what each task
-    holds, so a chain shrinks geometrically. Steps are written to shared storage. That cuts the lineage,
-    and lets adaptive execution split the join on the centre of a large star.
+    A node that is the smallest of its component is left out. Each step contracts about
+    `links_per_task` links in each task, hooks a node's smaller neighbours onto the smallest of them, and
+    jumps every link to its target's parent, so a chain shrinks geometrically. Steps are written to shared
+    storage. That cuts the lineage, and lets adaptive execution split the join on the centre of a large star.
     """
     ship_library(links.sparkSession)
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     while True:
-        edges = spooled(edges.mapInArrow(_as_stars, "node bigint, parent bigint"))
+        edges = spooled(edges)
+        shares = edges.coalesce(edges.count() // links_per_task + 1)
+        edges = spooled(shares.mapInArrow(_as_stars, "node bigint, parent bigint"))
         both_ways = as_rows({"node": edges.node, "parent": edges.parent}, {"node": edges.parent, "parent": None})
         unsettled = (F.min("parent") != F.max("parent")) | F.bool_or(F.isnull("parent"))
         parents = spooled(

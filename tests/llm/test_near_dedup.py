@@ -90,12 +90,8 @@ def test_estimates_are_corrected_for_bits_that_agree_by_chance(bits):
         assert mean == pytest.approx(truth, abs=0.03)
 
 
-def test_components_close_long_chains_that_no_task_sees_whole(spark):
+def test_components_close_long_chains_that_no_task_sees_whole():
     nodes = random.Random(5).sample(range(1, 400), 300)
     links = [*pairwise(nodes[:200]), *pairwise(nodes[200:]), (0, 0)]
     expected = sorted((node, min(part)) for part in (nodes[:200], nodes[200:]) for node in part if node != min(part))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        assert rows(connected_components(frame("a bigint, b bigint", links).repartition(3))) == expected
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert rows(connected_components(frame("a bigint, b bigint", links).repartition(8), links_per_task=40)) == expected

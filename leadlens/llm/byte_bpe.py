@@ -19,16 +19,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from leadlens.llm.arrays import bounds_of, bytes_of, cut_bytes, lists
 from leadlens.llm.tokens import ChunkEncoder
-from leadlens.llm.workers import over_texts, ship_library
+from leadlens.llm.workers import over_texts, prepare_workers
 
 # The pre-tokens of GPT-2 style vocabularies: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_CHUNKS = 300_000
 
 # Bytes become U+0100 to U+01FF, which are all letters and mean nothing special to sentencepiece.
 _TO_PIECE = {byte: 0x100 + byte for byte in range(256)}
@@ -95,7 +93,7 @@ class _Codec:
 
     @cached_property
     def _encoder(self) -> ChunkEncoder:
-        return ChunkEncoder(self._encode_chunks, REMEMBERED_CHUNKS)
+        return ChunkEncoder(self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         split = list(map(regex.compile(SPLIT_PATTERN).findall, chunks))
@@ -128,7 +126,7 @@ class ByteBpe:
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str | Path) -> None:
-        ship_library(spark)
+        prepare_workers(spark)
         self._codec = spark.sparkContext.broadcast(_Codec(serialised_model(read_ranks(ranks_path))))
 
     def encode(self, docs: DataFrame) -> DataFrame:
@@ -139,8 +137,4 @@ class ByteBpe:
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Adds `decoded`, the bytes that `ids` stand for. A null array, a null id or an unknown id gives no bytes."""
         codec = self._codec
-
-        def decode(ids: pa.Array) -> pa.Array:
-            return codec.value.decode(ids)
-
-        return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")("ids"))
+        return encoded.withColumn("decoded", over_texts(lambda ids: codec.value.decode(ids), "binary", "ids"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.llm.workers import ship_library
+from leadlens.llm.workers import prepare_workers
 from leadlens.operators.frames import as_rows
 from leadlens.session import spooled
 
@@ -40,7 +40,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     jumps every link to its target's parent, so a chain shrinks geometrically. Steps are written to shared
     storage. That cuts the lineage, and lets adaptive execution split the join on the centre of a large star.
     """
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     while True:

@@ -17,11 +17,10 @@ from leadlens.llm.arrays import bounds_of, cut_bytes, owners, records
 from leadlens.llm.frames import boxed, numbered, unboxed
 from leadlens.llm.packing_plan import plan_packing
 from leadlens.llm.tokens import ID_TYPE, ChunkEncoder
-from leadlens.llm.workers import ship_library, slices
+from leadlens.llm.workers import prepare_workers, slices
 from leadlens.session import spooled
 
 CAPACITY = 2048
-REMEMBERED_CHUNKS = 1_000_000
 CHUNKS_PER_CALL = 512
 
 _PROBE = "It's a test, of  12.5 words.\n\nÉh, again.\nEnd "
@@ -43,7 +42,7 @@ class _Encoder:
 
     @cached_property
     def encode(self) -> ChunkEncoder:
-        return ChunkEncoder(self._encode_chunks, REMEMBERED_CHUNKS)
+        return ChunkEncoder(self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
         for some in batched(chunks, CHUNKS_PER_CALL):
@@ -68,7 +67,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | Path, capacity: int = CA
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     if not _Encoder(definition).works_in_chunks():
         raise ValueError(f"{tokenizer_path} does not split its input into words and punctuation")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +118,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         sequence, before = np.divmod(number - first_piece, each)
         return records(sequence_id=first_sequence + sequence, offset=offset + before * lengths.to_numpy())
 
-    ship_library(spark)
+    prepare_workers(spark)
     in_order, _ = numbered(stored, [F.desc("length"), "row.doc_id", "row.piece"])
     placed = F.arrow_udf(place, "sequence_id bigint, offset bigint")("number", "length")
     return unboxed(in_order.select("row", placed.alias("place")).select("row", "place.*"), "sequence_id", "offset")

@@ -18,7 +18,7 @@ from leadlens.llm.arrays import Sparse, bytes_of, mixed, owners, records
 from leadlens.llm.frames import boxed, labelled_sample, unboxed
 from leadlens.llm.optimize import minimise, sigmoid
 from leadlens.llm.words import Words
-from leadlens.llm.workers import over_texts
+from leadlens.llm.workers import over_texts, release_memory
 
 FEATURE_BITS = 16
 FITTING_STEPS = 60
@@ -107,6 +107,12 @@ class OrdinalModel:
         return records(expected_grade=at_least @ np.diff(self.grades, prepend=0), tail_probability=tail)
 
 
+def _examples(sample: DataFrame) -> tuple[Sparse, np.ndarray]:
+    features = over_texts(lambda texts: text_features(texts).to_arrow(), Sparse.SPARK_TYPE, "text")
+    examples = sample.select("doc_id", "label", features.alias("features")).toArrow().sort_by("doc_id")
+    return Sparse.from_arrow(examples["features"].combine_chunks()), examples["label"].to_numpy()
+
+
 def train_quality(
     docs: DataFrame, ratings: DataFrame, grade: str = "quality", max_examples: int = 10_000, penalty: float = 0.05
 ) -> OrdinalModel:
@@ -115,11 +121,9 @@ def train_quality(
     `ratings` has a `doc_id` and an integer column named by `grade`, in which higher is better. With a
     single grade among the examples, the model gives that grade to every text.
     """
-    features = over_texts(lambda texts: text_features(texts).to_arrow(), Sparse.SPARK_TYPE, "text")
-    sample = labelled_sample(docs, ratings, grade, max_examples)
-    examples = sample.select("doc_id", "label", features.alias("features")).toArrow().sort_by("doc_id")
-    matrix = Sparse.from_arrow(examples["features"].combine_chunks())
-    return OrdinalModel.fit(matrix, examples["label"].to_numpy(), penalty)
+    model = OrdinalModel.fit(*_examples(labelled_sample(docs, ratings, grade, max_examples)), penalty)
+    release_memory()
+    return model
 
 
 def grade_quality(docs: DataFrame, model: OrdinalModel, min_grade: int = 1, min_probability: float = 0.5) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadlens.llm.arrays import mixed
 from leadlens.llm.frames import boxed, numbered, unboxed
-from leadlens.llm.workers import ship_library
+from leadlens.llm.workers import prepare_workers
 
 FEISTEL_STEPS = 8
 
@@ -52,7 +52,7 @@ def assign_shards(df: DataFrame, shards: int, order: Sequence[str] = ("doc_id",)
     def place(numbers: pa.Array) -> pa.Array:
         return pa.array(permuted(numbers.to_numpy(), total, seed))
 
-    ship_library(df.sparkSession)
+    prepare_workers(df.sparkSession)
     placed = rows.withColumn("place", F.arrow_udf(place, "bigint")("number"))
     columns = {"shard": (F.col("place") % shards).cast("int"), "slot": F.expr(f"place div {shards:d}")}
     return unboxed(placed.withColumns(columns), *columns)

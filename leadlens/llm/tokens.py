@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from leadlens.llm.arrays import bytes_of, cut_bytes
 
@@ -16,6 +16,7 @@ ID_TYPE = np.dtype("<u4")
 
 # The first bytes, in UTF-8, of all the white space outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_MAX_PARTS = 256
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -47,23 +48,33 @@ class ChunkEncoder:
     chunks into their ids, each as the bytes of an `ID_TYPE` array.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]], capacity: int) -> None:
+    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]], capacity: int = 1_000_000) -> None:
         self._encode_chunks = encode_chunks
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        # An Arrow table holds a chunk in a fifth of the memory that a dict would take.
+        self._known = pa.schema({"chunk": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts laid end to end, and each text's bounds in them."""
-        if len(self._known) > self._capacity:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
         data, text_bounds = bytes_of(texts)
         bounds = _chunk_bounds(data, text_bounds)
         chunks = cut_bytes(data, bounds).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, self._encode_chunks([distinct[place].decode(errors="replace") for place in new])):
-            encoded[place] = self._known[distinct[place]] = ids
-        ids, id_bounds = bytes_of(pa.array(encoded, pa.large_binary()).take(chunks.indices))
+        ids, id_bounds = bytes_of(self._ids_of(chunks.dictionary).take(chunks.indices))
         return ids.view(ID_TYPE), id_bounds[np.searchsorted(bounds, text_bounds)] // ID_TYPE.itemsize
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known["chunk"], distinct)
+        recalled, old = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), old)
+        unknown = distinct.take(new)
+        spelt = [chunk.decode(errors="replace") for chunk in unknown.to_numpy(zero_copy_only=False)]
+        encoded = pa.array(list(self._encode_chunks(spelt)), pa.large_binary())
+        self._remember(pa.table({"chunk": unknown, "ids": encoded}))
+        return pa.concat_arrays([*recalled.chunks, encoded]).take(np.argsort(np.concatenate([old, new])))
+
+    def _remember(self, learned: pa.Table) -> None:
+        known = pa.concat_tables([self._known, learned])
+        if len(known) > self._capacity:
+            # Frequent words are met early, so the older half is the one worth keeping.
+            known = known.slice(0, self._capacity // 2)
+        self._known = known.combine_chunks() if known["ids"].num_chunks > _MAX_PARTS else known

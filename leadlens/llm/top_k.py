@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions import ColumnOrName
 from leadlens.llm.frames import numbered
-from leadlens.llm.workers import ship_library
+from leadlens.llm.workers import prepare_workers
 from leadlens.operators.frames import first_per
 from leadlens.session import spooled
 
@@ -141,7 +141,7 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = queries.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     offered, total = numbered(_measured(candidates), [F.desc("length"), "vec_id"])
     offered = offered.withColumn("block", F.expr(f"number div {block_rows:d}"))
     asked, _ = numbered(_measured(queries), ["vec_id"])

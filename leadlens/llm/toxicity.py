@@ -24,7 +24,7 @@ from leadlens.llm.block_max import BlockMaxIndex
 from leadlens.llm.frames import boxed, labelled_sample, unboxed
 from leadlens.llm.optimize import minimise, sigmoid
 from leadlens.llm.words import WHITE_SPACE, Words
-from leadlens.llm.workers import over_texts, ship_library, slices
+from leadlens.llm.workers import over_texts, prepare_workers, slices
 from leadlens.session import spooled
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
@@ -230,7 +230,7 @@ def train_toxicity(
     over every row of `corpus`, by default `docs`. Without examples of both kinds no term is chosen, and
     every text gets the same score: high if all the examples are toxic, and otherwise low.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     flags = labels.select("doc_id", (F.col("toxic").cast("double") > 0).alias("toxic"))
     examples = spooled(labelled_sample(docs, flags, "toxic", max_examples))
     vocabulary = _candidate_terms(examples, max_terms)

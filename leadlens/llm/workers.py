@@ -21,12 +21,18 @@ from leadlens.session import shared_folder
 from leadlens.sources.files import Folder
 
 SLICE_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SHIPPED_TO = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once for each application, so they need not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library's source to the executors, once for each application, so they need not have it installed.
+
+    Unless the session has chosen a size, batches are also kept to a few slices, as both sides buffer them.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 4 * SLICE_BYTES)
     package = Path(__file__).resolve().parents[1]
     if spark.sparkContext in _SHIPPED_TO or not package.is_dir():
         return
@@ -40,11 +46,20 @@ def ship_library(spark: SparkSession) -> None:
     _SHIPPED_TO.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Python processes outlive their work, and the allocators would keep each at the most that it ever used."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of about `SLICE_BYTES`, since working on a text takes many times its size."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]) if start < end)
+    """Runs of whole texts, or lists of ids, of about `SLICE_BYTES`, since working on one takes many times its size."""
+    is_ids = pa.types.is_list(texts.type)
+    sizes = pc.fill_null(texts.value_lengths() if is_ids else pc.binary_length(texts), 0).to_numpy()
+    sizes = sizes.astype(np.int64) * (texts.type.value_type.byte_width if is_ids else 1)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
+    yield from (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]) if start < end)
+    release_memory()
 
 
 def over_texts(function: Callable[..., pa.Array], returns: str, text: ColumnOrName, *others: ColumnOrName) -> Column:
@@ -56,6 +71,6 @@ def over_texts(function: Callable[..., pa.Array], returns: str, text: ColumnOrNa
             for rows in slices(columns[0]):
                 yield function(*[column[rows] for column in columns])
 
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     # The mark keeps the optimizer from copying the call into filters, which would run it twice.
     return F.arrow_udf(apply, returns).asNondeterministic()(text, *others)

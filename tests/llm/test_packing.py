@@ -3,13 +3,14 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from leadlens.llm.packing import assemble_sequences, place_pieces, token_pieces
 from leadlens.llm.packing_plan import linear_groups, plan_packing
 from leadlens.llm.queries import WORD_VOCABULARY
-from leadlens.llm.tokens import vocabulary_path
+from leadlens.llm.tokens import ChunkEncoder, vocabulary_path
 from tests.llm.corpus import DOCS, ODD_ROWS, documents, prose, with_extras
 from tests.llm.test_byte_bpe import PARTS
 from tests.support import frame
@@ -111,3 +112,10 @@ def test_an_empty_table_needs_no_sequence():
 def test_pieces_that_cannot_be_placed_are_refused():
     with pytest.raises(ValueError, match="2 pieces"):
         place_pieces(frame("doc_id bigint, piece int, length bigint", [(1, 0, 9), (2, 0, None), (3, 0, 8)]), 8)
+
+
+def test_chunks_come_out_the_same_whether_remembered_forgotten_or_new():
+    chance = random.Random(16)
+    encoder = ChunkEncoder(lambda chunks: [chunk.encode("utf-32-le") for chunk in chunks], capacity=200)
+    for text in [prose(chance, 4) for _ in range(30)] + ["again"] * 300:
+        assert "".join(map(chr, encoder(pa.array([text]))[0])) == text

@@ -17,9 +17,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from leadlens.llm.arrays import bounds_of, bytes_of, cut_bytes, lists
 from leadlens.llm.tokens import ChunkEncoder
@@ -91,12 +92,17 @@ class _Codec:
     def _tokens(self) -> pa.Array:
         return pa.array([piece.translate(_TO_BYTE).encode("latin-1") for piece in self._ranks], pa.large_binary())
 
+    @cached_property
+    def _splitter(self) -> Split:
+        # This engine counts the same code points as letters and digits as tiktoken; the `regex` module counts more.
+        return Split(Regex(SPLIT_PATTERN), "isolated")
+
     @cached_property
     def _encoder(self) -> ChunkEncoder:
         return ChunkEncoder(self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        split = list(map(regex.compile(SPLIT_PATTERN).findall, chunks))
+        split = [[match for match, _ in self._splitter.pre_tokenize_str(chunk)] for chunk in chunks]
         pieces = {match: _piece(match.encode()) for match in chain.from_iterable(split)}
         merged = self._processor.encode(list(pieces.values()))
         # A pre-token that is itself a token stands for it, even where no order of merges leads there.

@@ -1,5 +1,6 @@
 import base64
 import random
+from itertools import batched
 
 import pytest
 import tiktoken
@@ -18,12 +19,16 @@ def bpe(spark):
     return ByteBpe(spark, vocabulary_path(BYTE_VOCABULARY))
 
 
-def test_ids_are_those_of_tiktoken_and_decode_to_the_text(bpe):
+@pytest.fixture(scope="module")
+def library():
+    ranks = {token: rank for rank, token in enumerate(read_ranks(vocabulary_path(BYTE_VOCABULARY)))}
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def test_ids_are_those_of_tiktoken_and_decode_to_the_text(bpe, library):
     chance = random.Random(1)
     given = ODD_ROWS + [(n, "".join(chance.choices(PARTS, k=chance.randrange(30)))) for n in range(3000)]
     given += [(0, "a" * 50_000), (0, " " * 5000), (0, "ends in spaces  "), (0, "and the next text begins")]
-    ranks = {token: rank for rank, token in enumerate(read_ranks(vocabulary_path(BYTE_VOCABULARY)))}
-    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     found = bpe.decode(bpe.encode(with_extras(frame(DOCS, given), "ids", "decoded"))).toArrow().to_pylist()
     assert [(row["doc_id"], row["text"]) for row in found] == given
     for row in found:
@@ -31,6 +36,15 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(bpe):
         assert (row["decoded"], row["row"]) == ((row["text"] or "").encode(), "extra")
 
 
+def test_every_code_point_of_the_planes_with_letters_is_split_as_by_tiktoken(bpe, library):
+    # After a letter or a digit `'s` is one pre-token; any other character takes the apostrophe along.
+    words = [f" {chr(point)}'s" for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(some) for some in batched(words, 256)]
+    found = bpe.encode(documents(texts)).toArrow().to_pylist()
+    assert [row["text"][1] for row in found if row["ids"] != library.encode_ordinary(row["text"])] == []
+    assert len(found) == len(texts)
+
+
 def test_null_and_unknown_ids_decode_to_nothing(bpe):
     encoded = frame("ids array<int>", [(None,), ([],), ([0, None, -1, 10**6, 1],)])
     assert [row.decoded for row in bpe.decode(encoded).collect()] == [b"", b"", b'!"']

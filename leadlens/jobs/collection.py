@@ -17,8 +17,8 @@ from leadlens.functions.bands import SPLIT_METRICS
 from leadlens.functions.labels import EXTERNAL, INTERNAL
 from leadlens.jobs.store import FAILED, KINDS, OK, PARENT_KINDS, ReportStore
 from leadlens.operators import histograms, lookups
-from leadlens.operators import pings as ping_log
 from leadlens.operators.frames import probably_among, side_by_side
+from leadlens.operators.ping_rollup import count_tables
 from leadlens.session import checkpointed, concurrently, distinct_days, log_failure
 from leadlens.settings import DateRange, Settings
 from leadlens.sources import reports
@@ -78,16 +78,8 @@ def collect_affiliate_report(store: ReportStore, fetches: DataFrame, source: str
 
 def collect_ping_log(store: ReportStore, pings: DataFrame, today: date, days: Sequence[date]) -> None:
     """Store the daily and hourly ping counts. Days before `today` are marked complete."""
-    pings = _on(pings, days)
-    day_rows = ping_log.day_totals(pings).join(ping_log.day_marks(pings), "business_date")
-    tables = {
-        "pings_by_tier": ping_log.pings_by_tier(pings),
-        "pings_by_affiliate": ping_log.pings_by_affiliate(pings),
-        "pings_by_pair": ping_log.pings_by_pair(pings),
-        "hourly_leads": ping_log.hourly_leads(pings),
-        "hourly_sales": ping_log.hourly_sales(pings),
-        "ping_days": day_rows.withColumn("is_complete", F.col("business_date") < today),
-    }
+    tables = count_tables(_on(pings, days))
+    tables["ping_days"] = tables["ping_days"].withColumn("is_complete", F.col("business_date") < today)
     store.replace(tables, business_date=days)
     finished = [day for day in days if day < today]
     store.ledger.record("lender_results", finished, store.stored_days("ping_days"), "no pings")

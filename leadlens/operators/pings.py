@@ -41,7 +41,7 @@ def minute_of() -> Column:
     return F.substring("created_local", 1, 16)
 
 
-def _cost_total(where: Column | None = None) -> Column:
+def cost_total(where: Column | None = None) -> Column:
     """List prices summed in whole ten-thousandths, which is exact and far cheaper than a wide decimal sum."""
     units = total((F.col("cost") * COST_UNITS).cast("bigint"), where)
     return (units.cast("decimal(20,0)") / COST_UNITS).cast(MONEY)
@@ -53,7 +53,7 @@ def outcomes(where: Column | None = None, prefix: str = "") -> list[Column]:
     return [
         F.count_if(where & is_reached()).alias(f"{prefix}reached"),
         F.count_if(where & is_sold()).alias(f"{prefix}sold"),
-        _cost_total(where & is_sold()).alias(f"{prefix}sold_value"),
+        cost_total(where & is_sold()).alias(f"{prefix}sold_value"),
     ]
 
 
@@ -73,7 +73,7 @@ def _daily_counts(pings: DataFrame, *keys: str) -> DataFrame:
         .agg(
             F.count("*").alias("pings"),
             F.count_distinct("application_id").alias("applications"),
-            _cost_total().alias("cost"),
+            cost_total().alias("cost"),
         )
     )
 

@@ -6,6 +6,7 @@ import pytest
 from leadlens import DateRange
 from leadlens.operators import failures, lookups, pings, sketches
 from leadlens.operators.pairs import PairTrends
+from leadlens.operators.ping_rollup import count_tables
 from leadlens.plans.pings import approx_distinct_leads, distinct_leads_in_range
 from tests.support import (
     EXAMPLE,
@@ -41,6 +42,23 @@ def day():
     )
 
 
+def test_the_shared_passes_give_the_tables_of_the_single_operators(day):
+    odd = [
+        ping(YESTERDAY, "23:59:00", lead_id=None, application_id=None, status_code=1, cost=3),
+        ping(YESTERDAY, "08:00:00", lead_id="L5", affiliate_id=None, lender_id=None, tier_id=None, status_code=None),
+        ping(ago(2), created_local=f"{ago(3)}T23:10:00", lead_id="L1", application_id="A1", status_code=2),
+        ping(ago(2), "01:00:00", lead_id="L1", application_id="A1", status_code=2, tier_id=9),
+        ping(ago(3), created_local="", lead_id="L6", status_code=1, cost=4),
+    ]
+    log = day.unionByName(day).unionByName(source("pings", odd))
+    tables = count_tables(log)
+    expected = {name: getattr(pings, name)(log) for name in tables if name != "ping_days"}
+    expected["ping_days"] = pings.day_totals(log).join(pings.day_marks(log), "business_date")
+    assert len(tables) == 6
+    for name, table in tables.items():
+        assert (table.dtypes, rows(table)) == (expected[name].dtypes, rows(expected[name])), name
+
+
 def test_a_lead_counts_once_in_the_hour_and_affiliate_of_its_first_timed_ping(day):
     assert (
         rows(pings.hourly_leads(day), "local_hour", "affiliate_id", "leads", "sold_leads")

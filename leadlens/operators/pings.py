@@ -47,13 +47,12 @@ def cost_total(where: Column | None = None) -> Column:
     return (units.cast("decimal(20,0)") / COST_UNITS).cast(MONEY)
 
 
-def outcomes(where: Column | None = None, prefix: str = "") -> list[Column]:
+def outcomes() -> list[Column]:
     """Aggregates `reached`, `sold` and `sold_value` over single pings."""
-    where = F.lit(True) if where is None else where
     return [
-        F.count_if(where & is_reached()).alias(f"{prefix}reached"),
-        F.count_if(where & is_sold()).alias(f"{prefix}sold"),
-        cost_total(where & is_sold()).alias(f"{prefix}sold_value"),
+        F.count_if(is_reached()).alias("reached"),
+        F.count_if(is_sold()).alias("sold"),
+        cost_total(is_sold()).alias("sold_value"),
     ]
 
 

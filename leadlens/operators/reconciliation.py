@@ -1,6 +1,7 @@
 """Can the collected figures be trusted? Reports are held against each other, their restatements and the ping log.
 
 `report_totals` arguments are `sources.reports.daily_totals` of the tier and affiliate reports, stacked.
+`ping_outcomes` arguments are `logged_outcomes` or `stored_outcomes`.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from leadlens.functions.labels import SOURCES, is_sold
 from leadlens.functions.numbers import MONEY, money_total, or_zero, ratio, relative_gap, total, totals
 from leadlens.functions.times import local_date
 from leadlens.operators.frames import as_rows, not_among, side_by_side, stacked
-from leadlens.operators.pings import is_timed, outcomes, with_defaults
+from leadlens.operators.pings import counted_outcomes, is_timed, outcomes, with_defaults
 from leadlens.operators.series import WEEK
 from leadlens.settings import DateRange, Settings
 
@@ -83,8 +84,25 @@ def _in_common_terms(rows: DataFrame, side: str) -> DataFrame:
     )
 
 
+def logged_outcomes(pings: DataFrame) -> DataFrame:
+    """Reached pings, sales and their value per day, lender and affiliate, and whether they count in hours too."""
+    counts = with_defaults(pings).groupBy("business_date", "lender_id", "affiliate_id", is_timed().alias("in_hours"))
+    return counts.agg(*outcomes()).withColumn("in_days", F.lit(True))
+
+
+def stored_outcomes(tier_counts: DataFrame, hourly_sales: DataFrame) -> DataFrame:
+    """`logged_outcomes` from a store, where days and hours are separate tables and either can be the damaged one."""
+    daily = tier_counts.groupBy("business_date", "lender_id").agg(*counted_outcomes())
+    return stacked([daily.withColumn("in_days", F.lit(True)), hourly_sales.withColumn("in_hours", F.lit(True))])
+
+
+def _outcome_sums(where: Column, prefix: str) -> list[Column]:
+    counts = [total(name, where).alias(f"{prefix}{name}") for name in ("reached", "sold")]
+    return [*counts, money_total("sold_value", where).alias(f"{prefix}sold_value")]
+
+
 def day_figures(
-    report_totals: DataFrame, tier_rows: DataFrame, affiliate_rows: DataFrame, pings: DataFrame
+    report_totals: DataFrame, tier_rows: DataFrame, affiliate_rows: DataFrame, ping_outcomes: DataFrame
 ) -> DataFrame:
     """Each feed's day twice: its stated total beside the sum of its details, so disagreements stay visible.
 
@@ -94,8 +112,8 @@ def day_figures(
         [tier_rows.withColumn("feed", F.lit("tiers")), affiliate_rows.withColumnRenamed("source", "feed")]
     )
     logged = (
-        pings.groupBy("business_date", F.lit("pings").alias("feed"))
-        .agg(*outcomes(prefix="total_"), *outcomes(is_timed(), prefix="detail_"))
+        ping_outcomes.groupBy("business_date", F.lit("pings").alias("feed"))
+        .agg(*_outcome_sums(F.col("in_days"), "total_"), *_outcome_sums(F.col("in_hours"), "detail_"))
         .toDF(
             "business_date",
             "feed",
@@ -114,7 +132,11 @@ def day_figures(
 
 
 def reconcile_days(
-    report_totals: DataFrame, restated_totals: DataFrame, pings: DataFrame, period: DateRange, settings: Settings
+    report_totals: DataFrame,
+    restated_totals: DataFrame,
+    ping_outcomes: DataFrame,
+    period: DateRange,
+    settings: Settings,
 ) -> DataFrame:
     """Grade each day's stored figures against the reports as restated, each other, and the ping log."""
 
@@ -129,13 +151,15 @@ def reconcile_days(
         )
 
     live_lender = not_among("lender_id", settings.excluded_lenders)
-    on_pages = live_lender & not_among("affiliate_id", settings.test_affiliates) & is_timed()
+    on_pages = live_lender & not_among("affiliate_id", settings.test_affiliates) & F.col("in_hours")
+    parts = {"log_": F.col("in_days"), "kept_": F.col("in_days") & live_lender, "hourly_": on_pages}
     logged = (
-        with_defaults(pings.where(period.contains()))
+        ping_outcomes.where(period.contains())
         .groupBy("business_date")
-        .agg(*outcomes(prefix="log_"), *outcomes(live_lender, "kept_"), *outcomes(on_pages, "hourly_"))
+        .agg(*[summed for prefix, where in parts.items() for summed in _outcome_sums(where, prefix)])
     )
-    calendar = pings.sparkSession.range(1, numPartitions=1).select(F.explode(period.calendar()).alias("business_date"))
+    one_row = ping_outcomes.sparkSession.range(1, numPartitions=1)
+    calendar = one_row.select(F.explode(period.calendar()).alias("business_date"))
     days = side_by_side(
         [calendar, by_feed(report_totals, "stored"), by_feed(restated_totals, "restated"), logged], ["business_date"]
     )

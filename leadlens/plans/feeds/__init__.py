@@ -76,6 +76,9 @@ class Feeds(SourceTables):
     def ping_days(self) -> DataFrame:
         return pings.day_totals(self["pings"])
 
+    def ping_outcomes(self) -> DataFrame:
+        return reconciliation.logged_outcomes(self["pings"])
+
     def hours(self) -> Hours:
         log = self["pings"]
         return Hours(pings.hourly_leads(log), pings.hourly_sales(log), pings.day_marks(log), days=log)
@@ -162,6 +165,9 @@ class StoredFeeds(Feeds):
     def ping_days(self) -> DataFrame:
         return self._store["ping_days"].drop("as_of", "last_hour", "is_complete")
 
+    def ping_outcomes(self) -> DataFrame:
+        return reconciliation.stored_outcomes(self._store["pings_by_tier"], self._store["hourly_sales"])
+
     def hours(self) -> Hours:
         return self._store.hours()
 

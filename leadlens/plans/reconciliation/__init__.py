@@ -19,9 +19,13 @@ from leadlens.sources.exports import export_document
 TIER_FIGURES, AFFILIATE_FIGURES = reconciliation.FEED_FIGURES["tiers"], reconciliation.FEED_FIGURES[EXTERNAL]
 
 
-def _all_totals(feeds: Feeds, purpose: str) -> DataFrame:
+def _daily_totals(feeds: Feeds) -> DataFrame:
+    return stacked([feeds.tier_totals(*TIER_FIGURES), feeds.affiliate_totals(*AFFILIATE_FIGURES)])
+
+
+def _restated_totals(feeds: Feeds) -> DataFrame:
     layouts = [reports.TIER_REPORT.only(*TIER_FIGURES), reports.AFFILIATE_REPORT.only(*AFFILIATE_FIGURES)]
-    return stacked(feeds.stated_totals(layout, purpose) for layout in layouts)
+    return stacked(feeds.stated_totals(layout, "recheck") for layout in layouts)
 
 
 def verify_additivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +42,9 @@ def verify_additivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's volume, sales and money per feed, as stated and as summed from the details."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_feeds(spark, data_dir)
     details = feeds.tier_rows(*TIER_FIGURES), feeds.affiliate_rows(*AFFILIATE_FIGURES)
-    return reconciliation.day_figures(_all_totals(feeds, "daily"), *details, feeds["pings"])
+    return reconciliation.day_figures(_daily_totals(feeds), *details, feeds.ping_outcomes())
 
 
 def reconcile_days(
@@ -50,14 +54,16 @@ def reconcile_days(
     out_dir: str | None = None,
     days: int = 7,
     last_day: date | None = None,
+    sources_dir: str | None = None,
 ) -> DataFrame:
-    """Grade stored figures against restatements, each other and the ping log, and write a report of the findings."""
-    feeds = Feeds(spark, data_dir)
-    stored = _all_totals(feeds, "daily")
-    restated = _all_totals(feeds, "recheck")
-    graded = checkpointed(
-        reconciliation.reconcile_days(stored, restated, feeds["pings"], settings.last_days(days, last_day), settings)
-    )
+    """Grade stored figures against restatements, each other and the ping log, and write a report of the findings.
+
+    A report store keeps no restatements, so to grade one, name the source tables as `sources_dir`.
+    """
+    feeds, period = open_feeds(spark, data_dir), settings.last_days(days, last_day)
+    stored = _daily_totals(feeds)
+    restated = _restated_totals(Feeds(spark, sources_dir) if sources_dir else feeds)
+    graded = checkpointed(reconciliation.reconcile_days(stored, restated, feeds.ping_outcomes(), period, settings))
     overall = graded.agg(
         reconciliation.worst_grade(F.collect_set("grade")).alias("grade"), F.count("*").alias("checks")
     )

@@ -20,7 +20,7 @@ FROM_STORE = """
     affiliate_scorecard affiliate_league affiliate_funnel report_funnel_steps source_days affiliate_trends
     paid_acquisition latest_daily_totals lender_daily lender_trends tier_totals tier_league tier_days lender_weeks
     tier_events norm_days day_vs_norm intraday_pace lender_movers mix_price_breakdown period_vs_norm
-    pings_by_affiliate hourly_leads hourly_sales hourly_filtered buyer_digest tier_identity lender_identity
+    pings_by_affiliate hourly_leads hourly_sales hourly_filtered buyer_digest tier_identity lender_identity day_figures
 """.split()
 FROM_WAREHOUSE = """
     application_funnel stage_funnel daily_performance compare_sale_definitions dashboard_export daily_stage_counts
@@ -74,6 +74,11 @@ def test_lender_moves_are_explained_from_the_store_and_the_failed_filters(spark,
     assert document.entries and document.failed_filters and any(lender.company for lender in document.lenders)
 
 
+def test_a_store_reconciles_as_its_sources_do(spark, folders, data):
+    graded = PLANS["reconcile_days"](spark, folders["store"], sources_dir=data)
+    assert_matches_sql(graded.toArrow(), statement("reconcile_days"), data)
+
+
 def test_a_review_has_the_headlines_of_the_reports_on_its_range(spark, folders, data):
     september = {"days": 30, "last_day": date(2026, 9, 30)}
     review = PLANS["review_date_range"](spark, folders["store"])

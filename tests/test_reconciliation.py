@@ -1,8 +1,8 @@
 import pytest
 
-from leadlens.operators import reconciliation
+from leadlens.operators import pings, reconciliation
 from leadlens.plans.reconciliation import reconcile_days
-from tests.support import EXAMPLE, MONTH, YESTERDAY, ago, fetch, frame, only, ping, rows, write_sources
+from tests.support import EXAMPLE, MONTH, YESTERDAY, ago, fetch, frame, only, ping, rows, source, write_sources
 
 TOTALS = (
     "fetch_id bigint, shard_id bigint, business_date date, end_date date, sent bigint, accepted bigint, revenue bigint"
@@ -48,6 +48,17 @@ def test_gaps_are_graded_and_the_report_states_the_worst(spark, tmp_path):
     assert (report.overall[0].grade, len(report.findings)) == ("fail", 10)
 
 
+def test_a_stored_day_that_lost_its_hours_fails_against_its_daily_counts():
+    log = source("pings", [ping(day, status_code=1, cost=5) for day in (ago(1), ago(2))])
+    hours = pings.hourly_sales(log).where(f"business_date = '{ago(2)}'")
+    outcomes = reconciliation.stored_outcomes(pings.pings_by_tier(log), hours)
+    figures = sorted({name for names in reconciliation.FEED_FIGURES.values() for name in names})
+    no_reports = frame(", ".join(["business_date date", "feed string", *[f"{name} bigint" for name in figures]]), [])
+    graded = reconciliation.reconcile_days(no_reports, no_reports, outcomes, EXAMPLE.last_days(2), EXAMPLE)
+    hourly = graded.where("check_name IN ('hourly_sold', 'hourly_value')")
+    assert rows(hourly, "business_date", "grade") == [(ago(2), "ok")] * 2 + [(ago(1), "fail")] * 2
+
+
 @pytest.mark.parametrize(
     ("bad_days", "expected"),
     [([], (0, None, 0, False, "ok")), ([1], (1, ago(1), 1, True, "warn")), ([8, 9, 30], (3, ago(8), 0, False, "fail"))],

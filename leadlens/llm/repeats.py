@@ -2,10 +2,16 @@
 
 Each unit is normalised and digested, digests are grouped over the whole corpus, and the occurrence
 in the lowest `doc_id`, at the lowest offset, stays. The others are cut out of the original text.
+
+A passage may start and end inside sentences, so windows of consecutive words are compared as well. There
+is a window for every word, too many to group. Equal windows have the same anchor, the least digest of the
+shorter runs inside them, and neighbours mostly share theirs. Anchors are therefore grouped first, and then
+only the windows whose anchor another document has too, which loses no repeat.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlens.functions import ColumnOrName
 from leadlens.llm.arrays import bounds_of, bytes_of, cut_bytes, lists, mixed, owners, records, spans
 from leadlens.llm.frames import boxed, text_or_empty, unboxed
 from leadlens.llm.words import Words
@@ -25,24 +32,58 @@ UNITS = ("paragraph", "line", "sentence")
 # Further than this from the end of its sentence, one word in `ANCHOR_ODDS` ends a unit too, chosen by its hash.
 LONG_SENTENCE_WORDS = 16
 ANCHOR_ODDS = 6
+# Fewer words than this recur by chance, so they count as a repeat only where they make up whole units.
+MIN_WINDOW_WORDS = 25
 
+_DOCUMENT = ["rank", "variant"]
+_DIGESTS_TYPE = "units array<bigint>, anchors array<bigint>"
 _CUT_TYPE = "text string, removed array<struct<start: bigint, end: bigint>>"
 
 
 @dataclass(frozen=True)
-class _Units:
-    """The units of some texts. Unit `i` is in text `rows[i]` and has the words from `bounds[i]` up to the next."""
+class _Pieces:
+    """Runs of words. Piece `i` is in text `rows[i]` and has the words from `firsts[i]` up to `ends[i]`."""
 
-    words: Words
-    bounds: np.ndarray
     rows: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
     digests: np.ndarray
 
-    @classmethod
-    def split(cls, texts: pa.Array, unit: str) -> _Units:
-        data, _ = bytes_of(texts)
-        words = Words.split(texts)
-        hashes = words.hashes()
+    def where(self, keep: np.ndarray) -> _Pieces:
+        return _Pieces(self.rows[keep], self.firsts[keep], self.ends[keep], self.digests[keep])
+
+    def first_in_text(self) -> np.ndarray:
+        """Whether each piece is the first of its kind in its own text."""
+        kinds = pa.array(_within_row(self.digests, self.rows)).dictionary_encode().indices.to_numpy()
+        return np.diff(np.maximum.accumulate(kinds), prepend=-1) > 0
+
+    def distinct_digests(self, n_texts: int) -> pa.Array:
+        first = self.first_in_text()
+        return lists(np.searchsorted(self.rows[first], np.arange(n_texts + 1)), self.digests[first].view(np.int64))
+
+    def among(self, listed: pa.Array) -> np.ndarray:
+        """Whether each piece's digest is in the list given for its text. A null list is empty."""
+        rows = owners(bounds_of(pc.fill_null(listed.value_lengths(), 0).to_numpy()))
+        wanted = pa.array(_within_row(listed.flatten().to_numpy(), rows))
+        return pc.is_in(_within_row(self.digests, self.rows), wanted).to_numpy(zero_copy_only=False)
+
+    def repeated(self, seen_before: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The first and end words of the pieces that came earlier, in another text or in their own."""
+        again = self.among(seen_before) | ~self.first_in_text()
+        return self.firsts[again], self.ends[again]
+
+
+class _Batch:
+    """Some texts as one sequence of words, to be divided into pieces in several ways."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.data, self.text_bounds = bytes_of(texts)
+        self.words = Words.split(texts)
+        self.hashes = self.words.hashes()
+        self.rows = owners(self.words.bounds)
+
+    def units(self, unit: str) -> _Pieces:
+        data, words, hashes = self.data, self.words, self.hashes
         places = np.arange(len(hashes))
         after_line_feed = np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))
         opens = np.bincount(after_line_feed, minlength=len(places) + 1) >= (2 if unit == "paragraph" else 1)
@@ -55,13 +96,45 @@ class _Units:
         bounds = np.flatnonzero(opens)
         in_unit = places - np.repeat(bounds[:-1], np.diff(bounds))
         running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes + in_unit.astype(np.uint64)))])
-        rows = np.searchsorted(words.bounds, bounds[:-1], "right") - 1
-        return cls(words, bounds, rows, np.diff(running[bounds]).view(np.int64))
+        return _Pieces(self.rows[bounds[:-1]], bounds[:-1], bounds[1:], np.diff(running[bounds]))
+
+    def windows(self, width: int) -> _Pieces:
+        """Every run of `width` words."""
+        return self._inside_texts(width, _sliding(_chained, self.hashes, width))
+
+    def anchors(self, width: int) -> _Pieces:
+        """The same runs as `windows`, each under the least digest of the runs half as long that lie in it."""
+        half = width // 2
+        return self._inside_texts(width, _sliding(np.minimum, _sliding(_chained, self.hashes, half), width - half + 1))
+
+    def _inside_texts(self, width: int, digests: np.ndarray) -> _Pieces:
+        firsts = np.flatnonzero(self.rows[: len(digests)] == self.rows[width - 1 :])
+        return _Pieces(self.rows[firsts], firsts, firsts + width, digests[firsts])
+
+    def covered(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each word lies in any of some runs, which may overlap."""
+        size = len(self.rows) + 1
+        return np.cumsum(np.bincount(firsts, minlength=size) - np.bincount(ends, minlength=size))[:-1] > 0
+
+    def runs(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and end words of the longest runs of marked words within a text."""
+        joined = np.zeros(len(marked) + 1, bool)
+        joined[1:-1] = marked[:-1] & marked[1:]
+        joined[self.words.bounds] = False
+        return np.flatnonzero(marked & ~joined[:-1]), np.flatnonzero(marked & ~joined[1:]) + 1
+
+
+def _chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return mixed(left) + right
 
-    def first_in_text(self) -> np.ndarray:
-        """Whether each unit is the first of its kind in its own text."""
-        kinds = pa.array(_within_row(self.digests, self.rows)).dictionary_encode().indices.to_numpy()
-        return np.diff(np.maximum.accumulate(kinds), prepend=-1) > 0
+
+def _sliding(combine: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, width: int) -> np.ndarray:
+    """One value for every `width` consecutive ones, made by combining two shorter runs, which may overlap."""
+    reached = 1
+    while reached < width:
+        step = min(reached, width - reached)
+        values, reached = combine(values[:-step], values[step:]), reached + step
+    return values
 
 
 def _within_row(digests: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -69,35 +142,38 @@ def _within_row(digests: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return digests.view(np.uint64) + mixed(rows.astype(np.uint64))
 
 
-def _distinct_digests(unit: str, texts: pa.Array) -> pa.Array:
-    units = _Units.split(texts, unit)
-    first = units.first_in_text()
-    return lists(np.searchsorted(units.rows[first], np.arange(len(texts) + 1)), units.digests[first])
+def _digests(unit: str, width: int | None, texts: pa.Array) -> pa.Array:
+    batch = _Batch(texts)
+    units = batch.units(unit).distinct_digests(len(texts))
+    anchors = batch.anchors(width).distinct_digests(len(texts)) if width else pa.nulls(len(texts), units.type)
+    return records(units=units, anchors=anchors)
+
+
+def _window_digests(width: int, texts: pa.Array, shared_anchors: pa.Array) -> pa.Array:
+    batch = _Batch(texts)
+    return batch.windows(width).where(batch.anchors(width).among(shared_anchors)).distinct_digests(len(texts))
 
 
-def _passages(units: _Units, seen_before: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, first word and end word of each run of repeated units that is long enough to remove."""
-    seen_rows = owners(bounds_of(pc.fill_null(seen_before.value_lengths(), 0).to_numpy()))
-    seen = pa.array(_within_row(seen_before.flatten().to_numpy(), seen_rows))
-    elsewhere = pc.is_in(_within_row(units.digests, units.rows), seen).to_numpy(zero_copy_only=False)
-    repeated = elsewhere | ~units.first_in_text()
-    joined = np.zeros(len(repeated) + 1, bool)
-    joined[1:-1] = repeated[:-1] & repeated[1:] & (units.rows[:-1] == units.rows[1:])
-    firsts, ends = np.flatnonzero(repeated & ~joined[:-1]), np.flatnonzero(repeated & ~joined[1:]) + 1
-    long_enough = units.bounds[ends] - units.bounds[firsts] >= min_words
-    return units.rows[firsts[long_enough]], units.bounds[firsts[long_enough]], units.bounds[ends[long_enough]]
+def _passages(batch: _Batch, unit: str, width: int | None, min_words: int, seen_before: pa.Array) -> np.ndarray:
+    """Whether each word is in a run of repeated units and windows that is long enough to remove."""
+    repeated = batch.covered(*batch.units(unit).repeated(seen_before))
+    if width:
+        repeated |= batch.covered(*batch.windows(width).repeated(seen_before))
+    firsts, ends = batch.runs(repeated)
+    long_enough = ends - firsts >= min_words
+    return batch.covered(firsts[long_enough], ends[long_enough])
 
 
-def _cut(unit: str, min_words: int, texts: pa.Array, seen_before: pa.Array) -> pa.Array:
-    units = _Units.split(texts, unit)
-    rows, first_words, end_words = _passages(units, seen_before, min_words)
-    data, text_bounds = bytes_of(texts)
-    starts = units.words.starts[first_words]
-    ends = np.minimum(np.append(units.words.starts, len(data))[end_words], text_bounds[rows + 1])
+def _cut(unit: str, width: int | None, min_words: int, texts: pa.Array, seen_before: pa.Array) -> pa.Array:
+    batch = _Batch(texts)
+    first_words, end_words = batch.runs(_passages(batch, unit, width, min_words, seen_before))
+    data, text_bounds, words, rows = batch.data, batch.text_bounds, batch.words, batch.rows[first_words]
+    starts = words.starts[first_words]
+    ends = np.minimum(np.append(words.starts, len(data))[end_words], text_bounds[rows + 1])
     # A passage takes the white space after it along, unless that would join its line's beginning to the next line.
     line_feeds = np.append(np.flatnonzero(data == ord("\n")), len(data))
     opens_line = (starts == text_bounds[rows]) | (data[starts - 1] == ord("\n"))
-    line_ends = line_feeds[np.searchsorted(line_feeds, units.words.ends[end_words - 1])]
+    line_ends = line_feeds[np.searchsorted(line_feeds, words.ends[end_words - 1])]
     ends = np.where(opens_line, ends, np.minimum(ends, line_ends))
 
     per_text = np.searchsorted(rows, np.arange(len(texts) + 1))
@@ -110,6 +186,24 @@ def _cut(unit: str, min_words: int, texts: pa.Array, seen_before: pa.Array) -> p
     )
 
 
+def _shared(stored: DataFrame, digests: ColumnOrName) -> DataFrame:
+    """A row for each of a document's digests that another rank has too, with the `earliest` rank that has it."""
+    held = stored.select(*_DOCUMENT, F.explode(digests).alias("digest"))
+    # Both sides of each join are read from storage, so adaptive execution can split a hot digest or a hot id.
+    earliest = spooled(
+        held.groupBy("digest")
+        .agg(F.min("rank").alias("earliest"), F.max("rank").alias("latest"))
+        .where(F.col("earliest") < F.col("latest"))
+        .drop("latest")
+    )
+    return held.join(earliest, "digest")
+
+
+def _per_document(held: DataFrame, name: str) -> DataFrame:
+    """Each document's digests as one set, which that document's length bounds."""
+    return spooled(held.groupBy(*_DOCUMENT).agg(F.collect_set("digest").alias(name)))
+
+
 def remove_repeats(docs: DataFrame, unit: str = "sentence", min_words: int = 25) -> DataFrame:
     """The documents with repeated passages cut from `text`, and where those were as `removed` spans.
 
@@ -119,6 +213,9 @@ def remove_repeats(docs: DataFrame, unit: str = "sentence", min_words: int = 25)
     1 removes every repeat, while the default spares stock phrases and short sentences that recur by
     chance. A span has its `start` and `end` in code points of the original text, the end excluded.
 
+    With sentences, any `min_words` consecutive words that came earlier go too, from the first word to the
+    last, wherever sentences and lines end in either place. That takes `MIN_WINDOW_WORDS` words at least.
+
     Every row comes back, whatever is left of it; whole texts count, however long. A null text stays null
     and an empty one empty. Rows that share an id share its rank, so repeated rows get equal results.
     Null ids rank after the others, by a hash of their text. Other columns are kept, but for a `removed`.
@@ -127,25 +224,18 @@ def remove_repeats(docs: DataFrame, unit: str = "sentence", min_words: int = 25)
         raise ValueError(f"the unit must be one of {', '.join(UNITS)}")
     unnamed = F.lit(2**63 - 1) - F.shiftrightunsigned(F.xxhash64(text_or_empty()), 4)
     rows = boxed(docs, rank=F.coalesce("doc_id", unnamed), variant=F.hash(text_or_empty()))
-    document = ["rank", "variant"]
-
-    digests = over_texts(partial(_distinct_digests, unit), "array<bigint>", "row.text")
-    units = spooled(rows.select(*document, digests.alias("all")).select(*document, F.explode("all").alias("digest")))
-    # Both sides of each join are read from storage, so adaptive execution can split a hot digest or a hot id.
-    earliest = spooled(
-        units.groupBy("digest")
-        .agg(F.min("rank").alias("earliest"), F.max("rank").alias("latest"))
-        .where(F.col("earliest") < F.col("latest"))
-        .drop("latest")
-    )
-    # A set holds units of one document, so that document's length bounds it.
-    later = spooled(
-        units.join(earliest, "digest")
-        .where(F.col("rank") > F.col("earliest"))
-        .groupBy(*document)
-        .agg(F.collect_set("digest").alias("seen_before"))
-    )
-    cut = over_texts(partial(_cut, unit, min_words), _CUT_TYPE, "row.text", "seen_before")
-    result = rows.join(later, document, "left").select("row", cut.alias("cut"))
+    width = max(min_words, MIN_WINDOW_WORDS) if unit == "sentence" else None
+
+    found = over_texts(partial(_digests, unit, width), _DIGESTS_TYPE, "row.text")
+    digests = spooled(rows.select(*_DOCUMENT, found.alias("found")).select(*_DOCUMENT, "found.*"))
+    shared = _shared(digests, "units")
+    if width:
+        anchors = _per_document(_shared(digests, "anchors"), "anchors")
+        anchored = rows.select(*_DOCUMENT, "row.text").join(anchors, _DOCUMENT)
+        windows = over_texts(partial(_window_digests, width), "array<bigint>", "text", "anchors")
+        shared = shared.unionByName(_shared(spooled(anchored.select(*_DOCUMENT, windows.alias("windows"))), "windows"))
+    later = _per_document(shared.where(F.col("rank") > F.col("earliest")), "seen_before")
+    cut = over_texts(partial(_cut, unit, width, min_words), _CUT_TYPE, "row.text", "seen_before")
+    result = rows.join(later, _DOCUMENT, "left").select("row", cut.alias("cut"))
     cleaned = F.col("row").withField("text", F.col("cut.text"))
     return unboxed(result.select(cleaned.alias("row"), "cut.removed"), "removed")

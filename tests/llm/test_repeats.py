@@ -53,7 +53,7 @@ def test_a_passage_is_cut_from_within_a_line_and_stock_phrases_are_spared():
         f"{own[1]} {own[2]}",
         f"{own[3]} \n{own[4]}",
         texts[3],
-        f"half a sentence {passage.partition('.')[0]}. {own[6]}",
+        f"half a sentence {own[6]}",
     ]
 
 
@@ -61,7 +61,42 @@ def test_a_passage_without_punctuation_is_found_too():
     chance = random.Random(12)
     passage = words(chance, 100)
     first, second = cleaned([" ".join(words(chance, 40) + passage + words(chance, 40)) for _ in range(2)])
-    assert " ".join(passage) in first and 80 <= len(second.split()) < 115
+    assert " ".join(passage) in first and len(second.split()) == 80
+
+
+def brute_force(texts, width):
+    """Each text's words, without those in any run of `width` words that came earlier."""
+    seen, left = set(), []
+    for said in map(str.split, texts):
+        cut = set()
+        for first in range(len(said) - width + 1):
+            run = tuple(said[first : first + width])
+            if run in seen:
+                cut.update(range(first, first + width))
+            seen.add(run)
+        left.append([word for place, word in enumerate(said) if place not in cut])
+    return left
+
+
+@pytest.mark.parametrize("min_words", [25, 51])
+def test_passages_that_start_and_end_inside_sentences_go_whole(min_words):
+    chance, texts = random.Random(13), []
+    for length in [*range(51, 66)] * 4:
+        passage = words(chance, length)
+        for place in range(chance.randint(12, 15), length - 1, chance.randint(14, 22)):
+            passage[place] += "."
+        for _ in range(3):
+            own = [f"{word}{len(texts)}" for word in words(chance, 6)]
+            texts.append(" ".join(own[:3] + passage + own[3:]) + ".")
+    chance.shuffle(texts)
+    assert [text.split() for text in cleaned(texts, min_words=min_words)] == brute_force(texts, 51)
+
+
+def test_a_passage_needs_no_whole_unit_in_common_but_does_need_its_length():
+    chance = random.Random(16)
+    enough, too_few, inner = (" ".join(words(chance, count)) for count in (25, 24, 25))
+    texts = [f"a {enough} b {too_few} c", f"d {enough} e {too_few} f".replace(" ", "\n"), f"g {inner} h {inner} i"]
+    assert [text.split() for text in cleaned(texts)] == brute_force(texts, 25)
 
 
 def test_odd_rows_all_come_back():

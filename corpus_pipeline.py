@@ -41,9 +41,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without passages that a lower id has, and `n_chars` to match. One that was all repeats goes."""
+    """The documents without repeated passages and lines, and `n_chars` to match. One that was all repeats goes."""
     others = F.struct("*").withField("text", F.lit(""))
-    cut = remove_repeats(docs.select("doc_id", "text", others.alias("others")))
+    cut = remove_repeats(docs.select("doc_id", "text", others.alias("others")), whole_lines=True)
     left = cut.where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
     restored = left.select(F.col("others").withField("text", F.col("text")).alias("row"))
     cleaned = unboxed(restored)

@@ -104,9 +104,9 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the passages that came earlier in the corpus, with their places and total length."""
+    """Each document's text without the passages and lines that came earlier, with their places and total length."""
     removed_chars = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
-    cut = remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"), whole_lines=True)
     return cut.withColumn("removed_chars", removed_chars)
 
 

@@ -12,7 +12,7 @@ only the windows whose anchor another document has too, which loses no repeat.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -36,7 +36,7 @@ ANCHOR_ODDS = 6
 MIN_WINDOW_WORDS = 25
 
 _DOCUMENT = ["rank", "variant"]
-_DIGESTS_TYPE = "units array<bigint>, anchors array<bigint>"
+_DIGESTS_TYPE = "units array<bigint>, lines array<bigint>, anchors array<bigint>"
 _CUT_TYPE = "text string, removed array<struct<start: bigint, end: bigint>>"
 
 
@@ -98,6 +98,11 @@ class _Batch:
         running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes + in_unit.astype(np.uint64)))])
         return _Pieces(self.rows[bounds[:-1]], bounds[:-1], bounds[1:], np.diff(running[bounds]))
 
+    def lines(self) -> _Pieces:
+        """The lines, under digests that no other unit with the same words has."""
+        lines = self.units("line")
+        return replace(lines, digests=mixed(lines.digests))
+
     def windows(self, width: int) -> _Pieces:
         """Every run of `width` words."""
         return self._inside_texts(width, _sliding(_chained, self.hashes, width))
@@ -142,11 +147,13 @@ def _within_row(digests: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return digests.view(np.uint64) + mixed(rows.astype(np.uint64))
 
 
-def _digests(unit: str, width: int | None, texts: pa.Array) -> pa.Array:
-    batch = _Batch(texts)
-    units = batch.units(unit).distinct_digests(len(texts))
-    anchors = batch.anchors(width).distinct_digests(len(texts)) if width else pa.nulls(len(texts), units.type)
-    return records(units=units, anchors=anchors)
+def _digests(unit: str, width: int | None, whole_lines: bool, texts: pa.Array) -> pa.Array:
+    batch, nothing = _Batch(texts), lists(np.zeros(len(texts) + 1, int), np.empty(0, np.int64))
+    return records(
+        units=batch.units(unit).distinct_digests(len(texts)),
+        lines=batch.lines().distinct_digests(len(texts)) if whole_lines else nothing,
+        anchors=batch.anchors(width).distinct_digests(len(texts)) if width else nothing,
+    )
 
 
 def _window_digests(width: int, texts: pa.Array, shared_anchors: pa.Array) -> pa.Array:
@@ -164,9 +171,14 @@ def _passages(batch: _Batch, unit: str, width: int | None, min_words: int, seen_
     return batch.covered(firsts[long_enough], ends[long_enough])
 
 
-def _cut(unit: str, width: int | None, min_words: int, texts: pa.Array, seen_before: pa.Array) -> pa.Array:
+def _cut(
+    unit: str, width: int | None, min_words: int, whole_lines: bool, texts: pa.Array, seen_before: pa.Array
+) -> pa.Array:
     batch = _Batch(texts)
-    first_words, end_words = batch.runs(_passages(batch, unit, width, min_words, seen_before))
+    going = _passages(batch, unit, width, min_words, seen_before)
+    if whole_lines:
+        going |= batch.covered(*batch.lines().repeated(seen_before))
+    first_words, end_words = batch.runs(going)
     data, text_bounds, words, rows = batch.data, batch.text_bounds, batch.words, batch.rows[first_words]
     starts = words.starts[first_words]
     ends = np.minimum(np.append(words.starts, len(data))[end_words], text_bounds[rows + 1])
@@ -204,7 +216,9 @@ def _per_document(held: DataFrame, name: str) -> DataFrame:
     return spooled(held.groupBy(*_DOCUMENT).agg(F.collect_set("digest").alias(name)))
 
 
-def remove_repeats(docs: DataFrame, unit: str = "sentence", min_words: int = 25) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, unit: str = "sentence", min_words: int = 25, whole_lines: bool = False
+) -> DataFrame:
     """The documents with repeated passages cut from `text`, and where those were as `removed` spans.
 
     A `unit` is a `paragraph` (ended by an empty line), a `line`, or a `sentence` of a line, which also
@@ -215,6 +229,7 @@ def remove_repeats(docs: DataFrame, unit: str = "sentence", min_words: int = 25)
 
     With sentences, any `min_words` consecutive words that came earlier go too, from the first word to the
     last, wherever sentences and lines end in either place. That takes `MIN_WINDOW_WORDS` words at least.
+    With `whole_lines`, every later copy of a whole line goes as well, however short it is.
 
     Every row comes back, whatever is left of it; whole texts count, however long. A null text stays null
     and an empty one empty. Rows that share an id share its rank, so repeated rows get equal results.
@@ -226,16 +241,16 @@ def remove_repeats(docs: DataFrame, unit: str = "sentence", min_words: int = 25)
     rows = boxed(docs, rank=F.coalesce("doc_id", unnamed), variant=F.hash(text_or_empty()))
     width = max(min_words, MIN_WINDOW_WORDS) if unit == "sentence" else None
 
-    found = over_texts(partial(_digests, unit, width), _DIGESTS_TYPE, "row.text")
+    found = over_texts(partial(_digests, unit, width, whole_lines), _DIGESTS_TYPE, "row.text")
     digests = spooled(rows.select(*_DOCUMENT, found.alias("found")).select(*_DOCUMENT, "found.*"))
-    shared = _shared(digests, "units")
+    shared = _shared(digests, F.concat("units", "lines"))
     if width:
         anchors = _per_document(_shared(digests, "anchors"), "anchors")
         anchored = rows.select(*_DOCUMENT, "row.text").join(anchors, _DOCUMENT)
         windows = over_texts(partial(_window_digests, width), "array<bigint>", "text", "anchors")
         shared = shared.unionByName(_shared(spooled(anchored.select(*_DOCUMENT, windows.alias("windows"))), "windows"))
     later = _per_document(shared.where(F.col("rank") > F.col("earliest")), "seen_before")
-    cut = over_texts(partial(_cut, unit, width, min_words), _CUT_TYPE, "row.text", "seen_before")
+    cut = over_texts(partial(_cut, unit, width, min_words, whole_lines), _CUT_TYPE, "row.text", "seen_before")
     result = rows.join(later, _DOCUMENT, "left").select("row", cut.alias("cut"))
     cleaned = F.col("row").withField("text", F.col("cut.text"))
     return unboxed(result.select(cleaned.alias("row"), "cut.removed"), "removed")

@@ -2,6 +2,8 @@ import random
 
 import pytest
 
+from corpus_pipeline import cut_repeated_passages
+from leadlens.llm.queries import texts_without_repeats
 from leadlens.llm.repeats import remove_repeats
 from tests.llm.corpus import DOCS, ODD_ROWS, VERY_LONG, documents, prose, with_extras, words
 from tests.support import frame, rows
@@ -99,6 +101,14 @@ def test_a_passage_needs_no_whole_unit_in_common_but_does_need_its_length():
     assert [text.split() for text in cleaned(texts)] == brute_force(texts, 25)
 
 
+def test_the_query_and_the_pipeline_keep_only_the_first_copy_of_a_short_line(spark, tmp_path):
+    docs = documents(["One. Thanks.\nShare this", "share  THIS\ntwo\ntwo\nThanks.", "Three. Share this"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    left = [(0, "One. Thanks.\nShare this"), (1, "two\nThanks."), (2, "Three. Share this")]
+    assert rows(texts_without_repeats(spark, str(tmp_path)), "doc_id", "text") == left
+    assert rows(cut_repeated_passages(spark, docs, str(tmp_path))) == left
+
+
 def test_odd_rows_all_come_back():
     given = ODD_ROWS + [(6, VERY_LONG + "\nthe end"), (None, "one two"), (9, "A text without an id")]
     result = remove_repeats(with_extras(frame(DOCS, given), "removed", "rank", "cut"), unit="line", min_words=1)

@@ -23,8 +23,8 @@ from leadlens.llm.workers import prepare_workers
 from leadlens.operators.frames import first_per
 from leadlens.session import spooled
 
-# A vector this long or longer could have a product that does not fit into 64 bits.
-MAX_LENGTH = 3e9
+# Two vectors whose lengths multiply to this could have a score that does not fit into 64 bits.
+OVERFLOW = 2.0**63
 # Bounds are computed in floating point, so they are widened by this share of the two lengths' product.
 SLACK = 1e-9
 HEAD_ENERGY = 0.9
@@ -43,7 +43,7 @@ def _measured(vectors: DataFrame) -> DataFrame:
     """The vectors that take part, with their `length`. A null anywhere makes the length null."""
     length = F.sqrt(F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
     columns = [F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"), length.alias("length")]
-    return vectors.select(*columns).where(F.col("vec_id").isNotNull() & (F.col("length") < MAX_LENGTH))
+    return vectors.select(*columns).where(F.col("vec_id").isNotNull() & F.col("length").isNotNull())
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -111,6 +111,10 @@ class _BlockSearch:
             for first in range(0, len(rows), SCORED_AT_ONCE):
                 part = slice(first, first + SCORED_AT_ONCE)
                 query, candidate = searching[rows[part]], start + columns[part]
+                unsafe = np.flatnonzero(query_lengths[query] * lengths[candidate] * (1 + SLACK) >= OVERFLOW)
+                if len(unsafe):
+                    pair = f"{query_ids[query[unsafe[0]]]} and {ids[candidate[unsafe[0]]]}"
+                    raise OverflowError(f"the product of vectors {pair} may not fit into 64 bits")
                 found.append([query, ids[candidate], np.einsum("ij,ij->i", asked[query], offered[candidate])])
             best = self._leaders(np.hstack(found), to_beat)
         query, vec_id, score = best
@@ -133,8 +137,8 @@ def top_inner_products(
     Both inputs have a `vec_id` and an integer `vector`; other columns are ignored. Scores are exact, and
     ties go to the smaller id. A query never meets a candidate with its own id. Apart from that, repeated
     rows count as often as they occur, on either side. A shorter vector is padded with zeros. A row takes
-    no part if its id, its vector or a component is null, or if it is as long as `MAX_LENGTH`. An empty
-    input gives an empty result.
+    no part if its id, its vector or a component is null. An empty input gives an empty result. No vector
+    is too long by itself, but the search fails if it has to score a pair whose lengths multiply to `OVERFLOW`.
 
     Neither side is broadcast: a task holds `group_rows` queries and `block_rows` candidates at a time.
     """

@@ -29,11 +29,22 @@ def test_pruning_loses_nothing_over_many_blocks(spread):
 
 def test_odd_vectors_take_no_part_and_repeats_count():
     usable = [(1, [2, 1]), (1, [2, 1]), (2, [-3]), (3, []), (4, [1, 1, 5]), (5, [2_000_000_001, 1]), (6, [-2 * 10**9])]
-    unusable = [(None, [9, 9]), (7, None), (8, [9, None]), (9, [2**62, 0])]
+    unusable = [(None, [9, 9]), (7, None), (8, [9, None])]
     vectors = with_extras(frame(VECTORS, usable + unusable), "length", "score", "block")
     assert rows(top_inner_products(vectors, vectors, block_rows=2)) == brute_force(usable, usable, 10)
 
 
+def test_a_very_long_vector_takes_part_on_both_sides():
+    given = [(1, [1, 0]), (2, [-1, 1]), (3, [0, 0]), (9, [2**62, 1])]
+    vectors = frame(VECTORS, given)
+    assert rows(top_inner_products(vectors, vectors, 2, block_rows=3)) == brute_force(given, given, 2)
+
+
+def test_a_score_that_could_overflow_is_an_error():
+    with pytest.raises(Exception, match="vectors 1 and 9 may not fit into 64 bits"):
+        top_inner_products(frame(VECTORS, [(1, [2, 1])]), frame(VECTORS, [(9, [2**62, 0])])).collect()
+
+
 def test_no_queries_or_no_candidates_give_nothing():
     some, none = frame(VECTORS, [(1, [1])]), frame(VECTORS, [])
     assert top_inner_products(some, none).collect() == top_inner_products(none, some).collect() == []

@@ -40,6 +40,14 @@ def _within(folders: Iterable[str], scope: Scope) -> list[str]:
     return [folder for folder in folders if all(_partition_of(folder)[name] in wanted[name] for name in wanted)]
 
 
+def _in_scope(rows: DataFrame, scope: Scope) -> DataFrame:
+    for name in scope:
+        values = list(scope[name])
+        known = [value for value in values if value is not None]
+        rows = rows.where(F.col(name).isin(known) | (F.isnull(name) & F.lit(None in values)))
+    return rows
+
+
 def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
@@ -74,7 +82,7 @@ class PublishedTable:
         """
         current = self._current()
         if current["version"]:
-            return self._scan(_within(current["folders"], scope), StructType.fromJson(current["schema"]))
+            return _in_scope(self._scan(current["folders"], StructType.fromJson(current["schema"])), scope)
         if if_missing is None:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         return _empty(self.spark, StructType.fromDDL(if_missing) if isinstance(if_missing, str) else if_missing)
@@ -88,10 +96,7 @@ class PublishedTable:
 
         A partition in scope that gets no rows is cleared, and rows outside the scope are not written.
         """
-        for name, values in scope.items():
-            known = [value for value in values if value is not None]
-            rows = rows.where(F.col(name).isin(known) | (F.isnull(name) & F.lit(None in values)))
-        self._publish(self._write(rows), scope, schema=rows.schema.jsonValue())
+        self._publish(self._write(_in_scope(rows, scope)), scope, schema=rows.schema.jsonValue())
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace those values of the first partition column that `rows` has, and leave the others alone."""

@@ -25,6 +25,17 @@ def test_columns_and_null_partitions_survive_the_trip(table):
     assert rows(table.read()) == [(None, 3, "c"), (ago(2), 2, "b"), (ago(1), 1, "a")]
 
 
+def test_spark_prunes_a_scoped_read(table, tmp_path, capsys):
+    for part in tmp_path.glob(f"table/*/day={ago(2)}/*.parquet"):
+        # Damage made up for the test: opening this day would fail.
+        part.write_bytes(b"not parquet")
+    scoped = table.read(day=iter([ago(1), None]))
+    scoped.explain("formatted")
+    assert "PartitionFilters" in capsys.readouterr().out
+    assert column(scoped, "id") == [1, 3]
+    assert table.read(day=[]).collect() == table.read(day=[ago(9)]).collect() == []
+
+
 def test_replacing_a_day_leaves_the_others_alone(table):
     table.replace(frame(SCHEMA, [(ago(1), 4, "d"), (ago(2), 5, "out of scope")]), day=[ago(1)])
     assert column(table.read(), "id") == [2, 3, 4]

@@ -78,11 +78,13 @@ class PublishedTable:
     def read(self, if_missing: StructType | str | None = None, **scope: Iterable) -> DataFrame:
         """The rows published so far, or only the partitions in `scope`. Later writes do not affect them.
 
+        Folders outside the scope are not even listed, so neither their number nor their loss matters.
         A table that does not exist yet is an error, unless `if_missing` gives its schema.
         """
-        current = self._current()
+        current, scope = self._current(), {name: list(values) for name, values in scope.items()}
         if current["version"]:
-            return _in_scope(self._scan(current["folders"], StructType.fromJson(current["schema"])), scope)
+            folders = _within(current["folders"], scope)
+            return _in_scope(self._scan(folders, StructType.fromJson(current["schema"])), scope)
         if if_missing is None:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         return _empty(self.spark, StructType.fromDDL(if_missing) if isinstance(if_missing, str) else if_missing)

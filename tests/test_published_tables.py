@@ -1,5 +1,6 @@
 import csv
 import json
+import shutil
 from datetime import date
 
 import pytest
@@ -36,6 +37,13 @@ def test_spark_prunes_a_scoped_read(table, tmp_path, capsys):
     assert table.read(day=[]).collect() == table.read(day=[ago(9)]).collect() == []
 
 
+def test_a_scoped_read_lists_only_its_own_folders(table, tmp_path):
+    (lost,) = tmp_path.glob(f"table/*/day={ago(2)}")
+    shutil.rmtree(lost)
+    (opened,) = table.read(day=[ago(1)]).inputFiles()
+    assert f"day={ago(1)}" in opened and column(table.read(day=[ago(1)]), "id") == [1]
+
+
 def test_replacing_a_day_leaves_the_others_alone(table):
     table.replace(frame(SCHEMA, [(ago(1), 4, "d"), (ago(2), 5, "out of scope")]), day=[ago(1)])
     assert column(table.read(), "id") == [2, 3, 4]

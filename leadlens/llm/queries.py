@@ -1,6 +1,6 @@
 """The corpus operators applied, with their usual parameters, to a folder of Parquet tables.
 
-The tables are `documents` (doc_id, text), `labels` (doc_id, quality, toxic), `pages` (page_id, url) and
+The tables are `documents` (doc_id, text, source), `labels` (doc_id, quality, toxic), `pages` (page_id, url) and
 `embeddings` (vec_id, embedding). A `.sql` file beside this one states the query of its name for DuckDB.
 """
 
@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm.byte_bpe import ByteBpe
-from leadlens.llm.frames import text_or_empty
+from leadlens.llm.frames import numbered, text_or_empty
+from leadlens.llm.mixing import mix_sources, prose_share, word_count
 from leadlens.llm.near_dedup import near_duplicate_groups
 from leadlens.llm.packing import place_pieces, token_pieces
 from leadlens.llm.quality import grade_quality, train_quality
@@ -23,12 +24,14 @@ from leadlens.llm.tokens import vocabulary_path
 from leadlens.llm.top_k import quantised, top_inner_products
 from leadlens.llm.toxicity import score_toxicity, train_toxicity
 from leadlens.llm.url_filter import judge_urls
-from leadlens.session import local_frame
+from leadlens.session import local_frame, spooled
 from leadlens.sources.catalog import SourceTables
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 TOXIC_SCORE = 0.7
+# The weights of the sources in the order of their names, repeating.
+SOURCE_WEIGHTS = (3, 1, 2)
 # The URL policy, as host, path and verdict.
 URL_RULES = (
     ("org", "/", "allow"),
@@ -122,3 +125,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "terms", "neighbours"
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str, share: float = 1.5, max_epochs: float = 2) -> DataFrame:
+    """How many words a mix of the sources by `SOURCE_WEIGHTS` takes of each document, preferring clean prose."""
+    measures = word_count().alias("size"), prose_share().alias("quality")
+    docs = spooled(table(spark, data_dir, "documents").select("doc_id", "source", *measures))
+    sources, _ = numbered(docs.select("source").distinct(), [F.asc_nulls_last("source")])
+    weight = F.get(F.lit(list(SOURCE_WEIGHTS)), (F.col("number") % len(SOURCE_WEIGHTS)).cast("int"))
+    mixed = mix_sources(docs, sources.withColumn("weight", weight), share, max_epochs)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source", "quality")

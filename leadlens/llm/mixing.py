@@ -100,8 +100,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float, max_epochs: f
     """
     plan = plan_mix(docs, weights, share, max_epochs, seed).withColumn("pool", F.struct("source"))
     copies = F.col("epochs") + F.when(F.col("key") <= F.col("last_key"), 1).otherwise(0)
-    mixed = boxed(docs, **_draws(seed)).join(plan, "pool").withColumn("copies", copies)
-    return unboxed(mixed.withColumn("taken", F.col("copies") * F.col("size")), "source_size", "target", "taken", "copies")
+    added = {"taken": copies * F.col("size"), "copies": copies}
+    return unboxed(boxed(docs, **_draws(seed)).join(plan, "pool").withColumns(added), "source_size", "target", *added)
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:

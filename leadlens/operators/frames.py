@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from leadlens.functions import ColumnOrName, column
 
 SALTS = 1024
-# A membership filter has at most this many 64-bit words, however many keys go into it.
-FILTER_WORDS = 1 << 18
+# A membership filter is made of blocks of 64-bit words. The most blocks hold 64 MB, or about 150 MB as a broadcast.
+BLOCK_WORDS = 4
+MAX_BLOCKS = 1 << 21
+BITS_PER_KEY = 12
 
 
 def not_among(value: ColumnOrName, ids: Iterable[int]) -> Column:
@@ -44,17 +46,27 @@ def join_to_one(
     return many.withColumn("_salt", salt).join(in_use.join(one, list(keys)), [*keys, "_salt"]).drop("_salt")
 
 
-def probably_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Every row whose `key` is among those of `keys`, and a few others, without shuffling `rows`.
+def probably_among(
+    rows: DataFrame, keys: DataFrame, key: str, n_keys: int | None = None, max_blocks: int = MAX_BLOCKS
+) -> DataFrame:
+    """Every row whose `key` is among those of `keys`, and under 1% of the others, without shuffling `rows`.
 
-    It is a Bloom filter in which a key sets three bits of one word. `FILTER_WORDS` bounds the broadcast;
-    beyond a few million keys the filter just lets more rows through to the exact step that follows it.
+    It is a split-block Bloom filter, in which a key sets one bit in each word of one block. The keys are
+    counted, unless `n_keys` tells how many there are, and each gets `BITS_PER_KEY`, up to `max_blocks`. By default
+    that bound is reached at 45 million keys, and 5% of the others pass at 80 million. Beyond 180 million the
+    filter would not repay its broadcast, so there is none, and all rows go on to the exact step that follows.
     """
-    hashed = F.xxhash64(key)
-    word = hashed.bitwiseAND(FILTER_WORDS - 1)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {at}) & 63))" for at in (40, 48, 56)))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+    needed = (keys.count() if n_keys is None else n_keys) * BITS_PER_KEY // (64 * BLOCK_WORDS) + 1
+    if needed > 4 * max_blocks:
+        return rows
+    block = F.shiftrightunsigned(F.xxhash64(key), 6 * BLOCK_WORDS) % min(needed, max_blocks)
+    bits = {
+        f"_word_{word}": F.expr(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {6 * word}) & 63))")
+        for word in range(BLOCK_WORDS)
+    }
+    words = keys.groupBy(block.alias("_block")).agg(*[F.bit_or(bits[name]).alias(name) for name in bits])
+    is_set = [bits[name].bitwiseAND(F.col(name)) != 0 for name in bits]
+    return rows.join(F.broadcast(words), [block == F.col("_block"), *is_set], "semi")
 
 
 def as_rows(*rows: dict) -> Column:
@@ -84,9 +96,13 @@ def first_per(df: DataFrame, per: Sequence[str], order: Sequence[ColumnOrName],
     return df.withColumn("place", place).where(F.col("place") <= k)
 
 
-def newest(df: DataFrame, per: Sequence[str], by: Sequence[str], k: int = 1) -> DataFrame:
-    """The `k` rows of each group with the highest values of `by`."""
-    return first_per(df, per, [F.desc(name) for name in by], k).drop("place")
+def newest(df: DataFrame, per: Sequence[str], by: Sequence[str], k: int = 1, since: Column | None = None) -> DataFrame:
+    """The `k` rows of each group with the highest values of `by`, of which the first is at least `since`.
+
+    A group that has only older rows gives none, so that a stale figure is never taken for a current one.
+    """
+    recent = df if since is None else df.where(F.col(by[0]) >= since)
+    return first_per(recent, per, [F.desc(name) for name in by], k).drop("place")
 
 
 def top_with_rest(df: DataFrame, key: str, k: int, score: Column, summed: Sequence[str]) -> DataFrame:

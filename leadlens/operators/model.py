@@ -28,8 +28,9 @@ def first_copies(stage_events: DataFrame, where: Column | None = None) -> DataFr
     if where is None:
         return first_per(stage_events, ["event_id"], ["loaded_utc"]).drop("place")
     wanted = stage_events.where(where).withColumn("wanted", F.lit(True))
-    others = stage_events.where(~where.eqNullSafe(True) & (F.col("event_id") >= wanted.agg(F.min("event_id")).scalar()))
-    rivals = probably_among(others.select("event_id", "loaded_utc"), wanted, "event_id")
+    lowest, copies = wanted.agg(F.min("event_id"), F.count("*")).first()
+    others = stage_events.where(~where.eqNullSafe(True) & (F.col("event_id") >= lowest))
+    rivals = probably_among(others.select("event_id", "loaded_utc"), wanted, "event_id", copies)
     firsts = first_per(stacked([wanted, rivals]), ["event_id"], ["loaded_utc", F.desc("wanted")])
     return firsts.where("wanted").drop("wanted", "place")
 

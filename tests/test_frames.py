@@ -4,7 +4,17 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from leadlens.operators.frames import ascending, first_per, join_to_one, not_among, side_by_side, top, top_with_rest
+from leadlens.operators.frames import (
+    ascending,
+    first_per,
+    join_to_one,
+    newest,
+    not_among,
+    probably_among,
+    side_by_side,
+    top,
+    top_with_rest,
+)
 from leadlens.operators.sequences import in_sequence
 from tests.support import column, frame, rows
 
@@ -86,3 +96,22 @@ def test_a_single_key_at_a_single_instant_is_still_spread_over_tasks(spark, many
     sizes = [spark.read.parquet(path).count() for path in walked.inputFiles()]
     assert sum(sizes) == 8000 and max(sizes) < 2000
     assert walked.where(F.col("position") != F.col("id") + 1).isEmpty()
+
+
+@pytest.mark.parametrize("keys", [0, 1, 3_000, 3_000_000])
+def test_the_membership_filter_grows_with_its_keys(spark, keys):
+    passing = probably_among(spark.range(-200_000, keys), spark.range(keys), "id")
+    members, strangers = passing.agg(F.count_if(F.col("id") >= 0), F.count_if(F.col("id") < 0)).first()
+    assert members == keys and strangers < 0.01 * 200_000
+
+
+@pytest.mark.parametrize(("keys", "least", "most"), [(21_000, 0, 0.015), (38_000, 0.03, 0.055), (90_000, 1, 1)])
+def test_beyond_its_bound_the_membership_filter_passes_more_and_loses_nothing(spark, keys, least, most):
+    passing = probably_among(spark.range(-100_000, keys), spark.range(keys), "id", max_blocks=1024)
+    members, strangers = passing.agg(F.count_if(F.col("id") >= 0), F.count_if(F.col("id") < 0)).first()
+    assert members == keys and least <= strangers / 100_000 <= most
+
+
+def test_a_group_with_only_stale_rows_has_no_newest():
+    reports = frame("kind string, hour int", [("a", 5), ("a", 9), ("b", 4), ("c", 5), ("d", None)])
+    assert rows(newest(reports, ["kind"], ["hour"], since=F.lit(5))) == [("a", 9), ("c", 5)]

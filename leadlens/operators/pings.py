@@ -117,13 +117,13 @@ def day_marks(pings: DataFrame) -> DataFrame:
     """
     # Reading the count keeps the optimizer from dropping this step and sorting every ping instead.
     minutes = pings.groupBy("business_date", minute_of().alias("minute")).count()
-    return latest_minutes(minutes.where(F.col("count") > 0))
+    return minutes.where(F.col("count") > 0).groupBy("business_date").agg(*latest_minutes())
 
 
-def latest_minutes(minutes: DataFrame) -> DataFrame:
-    """`day_marks` from rows that have their `minute_of` as `minute`."""
-    timed = minutes.withColumn("minute", F.when(is_timed("minute"), F.col("minute"))).groupBy("business_date")
-    return timed.agg(F.max("minute").alias("as_of"), F.max(hour_of("minute")).alias("last_hour"))
+def latest_minutes() -> list[Column]:
+    """The aggregates of `day_marks`, over rows that have their `minute_of` as `minute`."""
+    marks = {"as_of": F.col("minute"), "last_hour": hour_of("minute")}
+    return [F.max(F.when(is_timed("minute"), value)).alias(name) for name, value in marks.items()]
 
 
 def day_summary(pings: DataFrame) -> DataFrame:
@@ -132,17 +132,20 @@ def day_summary(pings: DataFrame) -> DataFrame:
     return side_by_side([day_totals(pings), answers, day_marks(pings).drop("last_hour")], ["business_date"])
 
 
+def lead_pings(pings: DataFrame) -> DataFrame:
+    """The pings that place a lead in an hour, with what orders them as `first` and whether they `sold`."""
+    placing = with_defaults(pings).where(is_timed() & F.col("lead_id").isNotNull())
+    return placing.withColumns({"first": F.struct("created_local", "ping_id", "affiliate_id"), "sold": is_sold()})
+
+
+def first_and_sold() -> list[Column]:
+    """The aggregates over a lead's `lead_pings`, or over earlier results of these same aggregates."""
+    return [F.min("first").alias("first"), F.bool_or("sold").alias("sold")]
+
+
 def first_pings(pings: DataFrame) -> DataFrame:
     """One row per day and lead: its `first` timed ping, and whether any of its pings `sold`."""
-    return (
-        with_defaults(pings)
-        .where(is_timed() & F.col("lead_id").isNotNull())
-        .groupBy("lead_id", "business_date")
-        .agg(
-            F.min(F.struct("created_local", "ping_id", "affiliate_id")).alias("first"),
-            F.bool_or(is_sold()).alias("sold"),
-        )
-    )
+    return lead_pings(pings).groupBy("lead_id", "business_date").agg(*first_and_sold())
 
 
 def count_first_pings(firsts: DataFrame) -> DataFrame:
@@ -158,15 +161,20 @@ def hourly_leads(pings: DataFrame) -> DataFrame:
     return count_first_pings(first_pings(pings))
 
 
+def answered_pings(pings: DataFrame) -> DataFrame:
+    """The timed pings that reached a lender or failed its filters, with their `local_hour`."""
+    answered = with_defaults(pings).where(F.col("status_code").isin(FILTER_FAILED, *REACHED) & is_timed())
+    return answered.withColumn("local_hour", hour_of())
+
+
+def sales_counts() -> list[Column]:
+    """The aggregates of `hourly_sales`, over `answered_pings`."""
+    return [*outcomes(), F.count_if(F.col("status_code") == FILTER_FAILED).alias("filtered")]
+
+
 def hourly_sales(pings: DataFrame) -> DataFrame:
     """Reached pings, sales, sold value and filter failures per hour, affiliate, lender and tier."""
-    return (
-        with_defaults(pings)
-        .where(F.col("status_code").isin(FILTER_FAILED, *REACHED) & is_timed())
-        .withColumn("local_hour", hour_of())
-        .groupBy(*HOURLY_SALES_KEY)
-        .agg(*outcomes(), F.count_if(F.col("status_code") == FILTER_FAILED).alias("filtered"))
-    )
+    return answered_pings(pings).groupBy(*HOURLY_SALES_KEY).agg(*sales_counts())
 
 
 def with_as_of(hours: DataFrame, marks: DataFrame) -> DataFrame:

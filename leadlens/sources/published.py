@@ -2,7 +2,8 @@
 
 Spark's own overwrite removes the old files before or while the new ones arrive, so a failed job
 loses data, and a day that comes back empty is not cleared at all. Here every write goes to a new
-folder, and only then does a small numbered pointer name the folders that make up the table.
+folder, and only then does a small numbered pointer name the folders that make up the table, with how
+many files each was given.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ import json
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ from leadlens.sources.files import Folder
 
 # Partition columns and the values wanted of each, which may include None. An empty scope is the whole table.
 Scope = Mapping[str, Iterable]
+Step = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _publishing = threading.Lock()
@@ -73,7 +76,9 @@ class PublishedTable:
 
     def _current(self) -> dict:
         version = self.version()
-        return json.loads(self._folder.read(_pointer(version))) if version else {"version": 0, "folders": []}
+        pointer = json.loads(self._folder.read(_pointer(version))) if version else {"version": 0, "folders": {}}
+        # Early pointers only list their folders, which counts as one file each.
+        return pointer | {"folders": Counter(pointer["folders"])}
 
     def read(self, if_missing: StructType | str | None = None, **scope: Iterable) -> DataFrame:
         """The rows published so far, or only the partitions in `scope`. Later writes do not affect them.
@@ -89,16 +94,31 @@ class PublishedTable:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         return _empty(self.spark, StructType.fromDDL(if_missing) if isinstance(if_missing, str) else if_missing)
 
+    def salvage(self, **scope: Sequence) -> DataFrame:
+        """Whatever can still be read of a damaged table that exists, with each row's `file_path`."""
+        current = self._current()
+        schema = StructType.fromJson(current["schema"])
+        if left := list(filter(self._folder.has, _within(current["folders"], scope))):
+            rows = self._scan(left, schema, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+            return rows.select("*", "_metadata.file_path")
+        return _empty(self.spark, schema.add("file_path", "string"))
+
+    def published_files(self, name: str, **scope: Iterable) -> list[tuple[str, int]]:
+        """For each folder in use, its value of a partition column and how many files it was published with."""
+        folders = self._current()["folders"]
+        return [(_partition_of(folder)[name], folders[folder]) for folder in _within(folders, scope)]
+
     def partition_values(self, name: str, **scope: Iterable) -> set[str]:
         """The values of a partition column that hold rows, found without reading any."""
-        return {_partition_of(folder)[name] for folder in _within(self._current()["folders"], scope)}
+        return {value for value, _ in self.published_files(name, **scope)}
 
-    def replace(self, rows: DataFrame, **scope: Sequence) -> None:
+    def replace(self, rows: DataFrame, observed: Step | None = None, **scope: Sequence) -> None:
         """Make `rows` the whole table, or the whole of the partitions in `scope`.
 
         A partition in scope that gets no rows is cleared, and rows outside the scope are not written.
+        `observed` attaches metrics after the last shuffle, where Spark counts a retried task only once.
         """
-        self._publish(self._write(_in_scope(rows, scope)), scope, schema=rows.schema.jsonValue())
+        self._publish(self._write(_in_scope(rows, scope), observed), scope, schema=rows.schema.jsonValue())
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace those values of the first partition column that `rows` has, and leave the others alone."""
@@ -106,13 +126,14 @@ class PublishedTable:
         touched = {name: [_partition_of(folder)[name] for folder in written]}
         self._publish(written, touched, schema=rows.schema.jsonValue())
 
-    def append(self, rows: DataFrame) -> None:
-        self._publish(self._write(rows), None, schema=rows.schema.jsonValue())
+    def append(self, rows: DataFrame, **instead_of: Sequence) -> None:
+        """Add rows to any partitions, and in the same step withdraw what those `instead_of` held before."""
+        self._publish(self._write(rows), instead_of or None, schema=rows.schema.jsonValue())
 
     def clear(self, **scope: Iterable) -> None:
         """Withdraw the partitions in `scope`, or all rows."""
         if self.version():
-            self._publish([], scope)
+            self._publish({}, scope)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert-only merge: add the rows whose key is new and leave stored rows alone."""
@@ -129,29 +150,29 @@ class PublishedTable:
         live = set(self._current()["folders"])
         return [f"{self.path}/{folder}" for folder in self._leaves("write=*") if folder not in live]
 
-    def _leaves(self, write: str) -> list[str]:
-        return self._folder.find("/".join([write, *(f"{name}=*" for name in self.partition_by)]))
+    def _leaves(self, write: str, *inside: str) -> list[str]:
+        return self._folder.find("/".join([write, *(f"{name}=*" for name in self.partition_by), *inside]))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, observed: Step | None = None) -> Mapping[str, int]:
         write = f"write=w{uuid.uuid4().hex}"
         if self.partition_by:
             # Gives small partitions one file each and spreads a huge one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write}")
-        return self._leaves(write)
+        (observed(rows) if observed else rows).write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write}")
+        return Counter(file.rpartition("/")[0] for file in self._leaves(write, "part-*"))
 
-    def _publish(self, added: list[str], dropping: Scope | None, **changes) -> None:
+    def _publish(self, added: Mapping[str, int], dropping: Scope | None, **changes) -> None:
         with _publishing:
             current = self._current()
             withdrawn = set() if dropping is None else set(_within(current["folders"], dropping))
-            folders = [folder for folder in current["folders"] if folder not in withdrawn] + added
+            folders = {name: files for name, files in current["folders"].items() if name not in withdrawn} | dict(added)
             published = current | changes | {"version": current["version"] + 1, "folders": folders}
             self._folder.create(_pointer(published["version"]), json.dumps(published))
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: StructType, **options: bool) -> DataFrame:
         if not folders:
             return _empty(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        reader = self.spark.read.schema(schema).options(basePath=self.path, **options)
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(
             [f"`{name}`" for name in schema.names]
         )

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep today's figures current.
 
-The figures are Spark's own streaming aggregates, with their state in the query's checkpoint. None uses
-an event-time watermark, because feeds deliver rows days late and a watermark would drop them.
+Their state is Spark's own, and a watermark keeps it to the newest days or hours. Feeds deliver rows later
+than any watermark, so each job also has a batch path that merges such rows into what it has stored.
 """

@@ -4,42 +4,92 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadlens.functions.times import date_key, local_date
+from leadlens.operators.frames import probably_among
 from leadlens.operators.model import first_copies
+from leadlens.session import checkpointed
 from leadlens.sources.published import PublishedTable
 from leadlens.streaming import runner
 
+# Where events wait to be sorted into their buckets: new ones, and copies that beat a stored one.
+NEW, CORRECTIONS = -1, -2
+
+
+def _unbeaten(events: DataFrame, corrections: DataFrame) -> DataFrame:
+    rivals = corrections.select(F.col("event_id").alias("rival_id"), F.col("loaded_utc").alias("rival_utc"))
+    beaten = (F.col("rival_id") == F.col("event_id")) & (F.col("rival_utc") < F.col("loaded_utc"))
+    return events.join(rivals, beaten, "left_anti")
+
 
 @dataclass(frozen=True)
 class EventLog:
-    """A table with the earliest-loaded copy of every event, in a fixed number of `buckets`.
+    """An append-only table with the earliest-loaded copy of every event.
+
+    Spark's state drops rows that are delivered again within `memory`. Its watermark runs on the time of
+    arrival, so no row is ever late. What is left is held against the stored ids, and a micro-batch appends
+    only its new events and the rare copies that were loaded before the stored one, which readers then prefer.
 
-    Runs of `ids_per_run` consecutive ids go to one bucket after another. All copies of an event share
-    a bucket, and as ids mostly rise with time, a micro-batch has few buckets to read and rewrite.
+    Every `compact_every` batches the appended rows move to their `buckets`, which take runs of `ids_per_run`
+    consecutive ids in turn. Where ids rise with time, a batch thus reads the ids of few buckets. Where they
+    are random it reads them all, though it shuffles and writes no more, and one bucket makes the fewest files.
     """
 
     folder: str
     zone: str
+    memory: str = "1 hour"
+    compact_every: int = 64
     buckets: int = 4096
     ids_per_run: int = 1 << 22
 
-    def _table(self, spark: SparkSession) -> PublishedTable:
+    def table(self, spark: SparkSession) -> PublishedTable:
         return PublishedTable(spark, f"{self.folder}/events", ["bucket"])
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.expr(f"event_id div {self.ids_per_run:d}"), F.lit(self.buckets))
+
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        """The stream without the copies that it delivered a short while ago."""
+        remembered = stream.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", self.memory)
+        return remembered.dropDuplicatesWithinWatermark(["event_id", "loaded_utc"]).drop("arrived")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge a micro-batch into its buckets. Merging it again changes nothing, so a replay needs no bookkeeping."""
-        table = self._table(batch.sparkSession)
-        bucket = F.pmod(F.expr(f"event_id div {self.ids_per_run:d}"), F.lit(self.buckets))
-        arrived = batch.withColumns({"date_key": date_key(local_date("created_utc", self.zone)), "bucket": bucket})
-        touched = [row.bucket for row in arrived.select("bucket").distinct().collect()]
-        table.replace(first_copies(arrived.unionByName(table.read(arrived.schema, bucket=touched))), bucket=touched)
+        """Append what the table lacks of a micro-batch. That is nothing on a replay, which needs no bookkeeping."""
+        table, arrived = self.table(batch.sparkSession), checkpointed(first_copies(batch))
+        extent = arrived.agg(F.count("*"), F.min("event_id"), F.max("event_id"), F.collect_set(self._bucket()))
+        events, low, high, touched = extent.first()
+        if events or not table.version():
+            stored = table.read(arrived.schema, bucket=[NEW, CORRECTIONS, *touched])
+            alike = probably_among(stored.where(F.col("event_id").between(low, high)), arrived, "event_id", events)
+            held = alike.groupBy("event_id").agg(F.min("loaded_utc").alias("held_utc"))
+            is_new, day = F.isnull("held_utc"), date_key(local_date("created_utc", self.zone))
+            table.append(
+                arrived.join(held, "event_id", "left")
+                .where(is_new | (F.col("loaded_utc") < F.col("held_utc")))
+                .withColumns({"date_key": day, "bucket": F.when(is_new, NEW).otherwise(CORRECTIONS).cast("bigint")})
+                .drop("held_utc")
+            )
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch.sparkSession)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Move the waiting events to their buckets. Only a bucket with a beaten copy in it is rewritten.
+
+        A running stream does this by itself, and nothing else may write to its table meanwhile.
+        """
+        table = self.table(spark)
+        if table.partition_values("bucket", bucket=[NEW, CORRECTIONS]):
+            corrections = table.read(bucket=[CORRECTIONS])
+            moving = [NEW, CORRECTIONS, *corrections.agg(F.collect_set(self._bucket())).first()[0]]
+            standing = _unbeaten(table.read(bucket=moving), corrections)
+            table.append(standing.withColumn("bucket", self._bucket()), bucket=moving)
 
     def start(self, stage_events: DataFrame, every: str | None = None) -> StreamingQuery:
-        return runner.start(stage_events, self.apply, self.folder, every)
+        return runner.start(self.aggregate(stage_events), self.apply, self.folder, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._table(spark).read().drop("bucket")
+        events = self.table(spark).read()
+        return _unbeaten(events, events.where(F.col("bucket") == CORRECTIONS)).drop("bucket")

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadlens.session import checkpointed, distinct_days
-from leadlens.sources.published import PublishedTable
+from leadlens.operators.frames import stacked
+from leadlens.session import checkpointed
+from leadlens.sources.published import PublishedTable, Step
 
-Step = Callable[[DataFrame], DataFrame]
+Aggregates = Callable[[], Sequence[Column]]
+
+# Today, and the two days for which the feeds still deliver rows as a matter of course.
+OPEN_DAYS = 3
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 
 def file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -27,9 +34,20 @@ def start(
 
     With `every`, such as "10 minutes", the query keeps running. Without, it stops once it has caught up.
     """
+
+    def adaptively(batch: DataFrame, batch_id: int) -> None:
+        # Spark turns this off to plan a stream with state, but the merges need it to size their joins and files.
+        options = batch.sparkSession.conf
+        for_stream = options.get(ADAPTIVE_SETTING)
+        options.set(ADAPTIVE_SETTING, True)
+        try:
+            handle(batch, batch_id)
+        finally:
+            options.set(ADAPTIVE_SETTING, for_stream)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(adaptively)
         .outputMode("update")
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(**trigger)
@@ -41,32 +59,76 @@ def start(
 class DailyView:
     """A table of figures per `business_date` that follows a stream, exactly once and in any arrival order.
 
-    `aggregate` groups the stream by `key`, and each micro-batch upserts the groups that changed. They
-    carry their whole new values, so a batch that is replayed after a crash changes nothing. Where the
-    figures are not the groups themselves, `present` derives them for the days touched.
+    The rows that `prepare` keeps are grouped by `key` into `measures`, and `combine` makes one group of several
+    with the same key. `prune` drops stored groups that can no longer matter. Where the figures are not the
+    groups themselves, `present` derives them for the days touched.
+
+    The newest `open_days` days are event-time windows in Spark's state, which hands over the whole new value
+    of each group that changed. Older days have left the state, and Spark drops their rows as late. So the rows
+    also travel beside the aggregate, and those of a day that it did not report are grouped as a batch and
+    combined with the stored groups. With no open days, all rows take that path and there is no state.
+
+    Each stored day names the last batch merged into it, so replaying that one after a crash changes nothing.
     """
 
     folder: str
-    aggregate: Step
+    prepare: Step
     key: Sequence[str]
+    measures: Aggregates
+    combine: Aggregates
     present: Step | None = None
-
-    def _table(self, spark: SparkSession, name: str) -> PublishedTable:
-        return PublishedTable(spark, f"{self.folder}/{name}", ["business_date"])
+    prune: Step | None = None
+    open_days: int = OPEN_DAYS
 
     def figures(self, spark: SparkSession) -> PublishedTable:
-        return self._table(spark, "figures")
-
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
-        spark, changed = changed.sparkSession, checkpointed(changed)
-        days = distinct_days(changed)
-        groups = self._table(spark, "groups") if self.present else self.figures(spark)
-        groups.upsert(changed, self.key, business_date=days)
-        if self.present:
-            self.figures(spark).replace(self.present(groups.read(business_date=days)), business_date=days)
+        return PublishedTable(spark, f"{self.folder}/figures", ["business_date", "batch_id"])
+
+    def groups(self, spark: SparkSession) -> PublishedTable:
+        figures = self.figures(spark)
+        return PublishedTable(spark, f"{self.folder}/groups", figures.partition_by) if self.present else figures
+
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        """What each micro-batch hands to `apply`: every `row` that arrived, and every open `group` that changed."""
+        arrivals = stream.select("business_date", F.struct("*").alias("row"))
+        if not self.open_days:
+            return arrivals
+        midnight = F.timestamp_seconds(F.unix_date("business_date").cast("bigint") * 86_400)
+        timed = self.prepare(stream).withColumn("day", midnight).withWatermark("day", f"{self.open_days - 1} days")
+        changed = self._open_groups(timed, F.window("day", "1 day"))
+        return stacked([arrivals, changed.select("business_date", F.struct("*").alias("group"))])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        spark, day, is_group = batch.sparkSession, F.col("business_date"), F.isnull("row")
+        if self.open_days:
+            # Every row that moved the watermark is in a stored group, so the newest of those is of an open day.
+            newest = max(self.groups(spark).partition_values("business_date"), default=None)
+            batch = checkpointed(batch.where(is_group | (day < F.lit(newest).cast("date"))))
+        is_open = dict(batch.where(day.isNotNull()).groupBy(day).agg(F.bool_or(is_group)).collect())
+        if is_open or not self.figures(spark).version():
+            late_rows = batch.where(day.isin([seen for seen in is_open if not is_open[seen]])).select("row.*")
+            late = self.prepare(late_rows).groupBy(*self.key).agg(*self.measures())
+            whole = batch.where(is_group).select("group.*") if self.open_days else late.limit(0)
+            self._merge(whole, late, sorted(is_open), batch_id)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         return start(self.aggregate(stream), self.apply, self.folder, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.figures(spark).read()
+        return self.figures(spark).read().drop("batch_id")
+
+    def _open_groups(self, rows: DataFrame, window: Column) -> DataFrame:
+        return rows.groupBy(window, *self.key).agg(*self.measures()).drop("window")
+
+    def _merge(self, whole: DataFrame, late: DataFrame, days: Sequence[date], batch_id: int) -> None:
+        """Put the `whole` groups in the place of the stored ones, and combine the `late` ones with them."""
+        spark, stamp = late.sparkSession, {"batch_id": F.lit(batch_id).cast("bigint")}
+        groups = self.groups(spark)
+        if str(batch_id) not in groups.partition_values("batch_id", business_date=days):
+            stored = groups.read(late.schema, business_date=days)
+            outdated = [stored[name].eqNullSafe(whole[name]) for name in self.key]
+            parts = stacked([whole, late, stored.join(whole, outdated, "left_anti")])
+            merged = parts.groupBy(*self.key).agg(*self.combine()).select(late.columns)
+            groups.replace((self.prune(merged) if self.prune else merged).withColumns(stamp), business_date=days)
+        if self.present:
+            figures = self.present(groups.read(business_date=days))
+            self.figures(spark).replace(figures.withColumns(stamp), business_date=days)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadlens.functions.numbers import totals
 from leadlens.operators import money, pings
 from leadlens.sources import reports
-from leadlens.streaming.runner import DailyView
+from leadlens.streaming.leads import LeadCounts
+from leadlens.streaming.runner import OPEN_DAYS, DailyView
 
 # A reading is one day's pings as they stood at some moment. Each of its rows repeats its name, its
 # place in the order in which readings were taken, whether the day had finished, and its row count.
@@ -19,31 +22,40 @@ READINGS_SCHEMA = """
     reading string, reading_no bigint, is_complete boolean, reading_rows bigint"""
 
 
-def hourly_sales(folder: str) -> DailyView:
-    """`pings.hourly_sales` over a stream of pings. A late ping still ends up in its own hour."""
-    return DailyView(folder, pings.hourly_sales, pings.HOURLY_SALES_KEY)
+def _greatest(*names: str) -> list[Column]:
+    return [F.max(name).alias(name) for name in names]
 
 
-def hourly_leads(folder: str) -> DailyView:
-    """`pings.hourly_leads` over a stream of pings. An earlier ping that arrives late moves its lead.
+def hourly_sales(folder: str, open_days: int = OPEN_DAYS) -> DailyView:
+    """`pings.hourly_sales` over a stream of pings. However late a ping is, it ends up in its own hour."""
+    key, combine = pings.HOURLY_SALES_KEY, partial(totals, ["reached", "sold", "filtered"], ["sold_value"])
+    return DailyView(folder, pings.answered_pings, key, pings.sales_counts, combine, open_days=open_days)
 
-    The state has to tell leads apart, and does so by a digest that differs from day to day.
+
+def hourly_leads(folder: str, open_days: int = OPEN_DAYS) -> DailyView:
+    """`pings.hourly_leads` over a stream of pings. However late an earlier ping arrives, it moves its lead.
+
+    The state and the stored groups have to tell leads apart, and do so by a digest that differs from day to day.
     """
+    if open_days < 1:
+        raise ValueError("lead counts need at least one open day")
 
-    def aggregate(stream: DataFrame) -> DataFrame:
+    def prepare(stream: DataFrame) -> DataFrame:
         digest = F.unhex(F.sha2(F.concat(F.col("business_date").cast("string"), "lead_id"), 256))
-        return pings.first_pings(stream.withColumn("lead_id", digest)).withColumnRenamed("lead_id", "lead_digest")
+        return pings.lead_pings(stream).withColumn("lead_digest", digest)
 
-    return DailyView(folder, aggregate, ["business_date", "lead_digest"], pings.count_first_pings)
+    key, placing = ["business_date", "lead_digest"], pings.first_and_sold
+    return LeadCounts(folder, prepare, key, placing, placing, pings.count_first_pings, open_days=open_days)
 
 
-def day_marks(folder: str) -> DailyView:
+def day_marks(folder: str, open_days: int = OPEN_DAYS) -> DailyView:
     """`pings.day_marks` over a stream of pings. With the two views above it makes a live `comparisons.Hours`."""
 
-    def aggregate(stream: DataFrame) -> DataFrame:
-        return pings.latest_minutes(stream.withColumn("minute", pings.minute_of()))
+    def prepare(stream: DataFrame) -> DataFrame:
+        return stream.withColumn("minute", pings.minute_of())
 
-    return DailyView(folder, aggregate, ["business_date"])
+    combine = partial(_greatest, "as_of", "last_hour")
+    return DailyView(folder, prepare, ["business_date"], pings.latest_minutes, combine, open_days=open_days)
 
 
 def live_hours(folder: str) -> DailyView:
@@ -51,35 +63,51 @@ def live_hours(folder: str) -> DailyView:
 
     A day shows its finished reading if it has one, and otherwise its latest, so live replaces live
     and never a finished day. A reading counts only once all its rows have arrived.
+
+    Nothing of one reading carries over to the next, so this view has no state. It stores the reading that
+    stands and any that may yet replace it, and forgets each one as soon as it is superseded.
     """
 
-    def aggregate(stream: DataFrame) -> DataFrame:
-        hours = stream.groupBy(*READING, F.when(pings.is_timed(), pings.hour_of()).alias("local_hour"))
-        return hours.agg(F.count("*").alias("pings"), *pings.outcomes(), F.max(pings.minute_of()).alias("as_of"))
+    def prepare(stream: DataFrame) -> DataFrame:
+        return stream.withColumn("local_hour", F.when(pings.is_timed(), pings.hour_of()))
 
-    def present(hours: DataFrame) -> DataFrame:
-        day = Window.partitionBy("business_date")
+    def measures() -> list[Column]:
+        return [F.count("*").alias("pings"), *pings.outcomes(), F.max(pings.minute_of()).alias("as_of")]
+
+    def combine() -> list[Column]:
+        return [*totals(["pings", "reached", "sold"], ["sold_value"]), *_greatest("as_of")]
+
+    def prune(hours: DataFrame) -> DataFrame:
+        rank = F.struct("is_complete", "reading_no")
         return (
-            hours.withColumn("arrived", F.sum("pings").over(Window.partitionBy(*READING)))
-            .where(F.col("arrived") >= F.col("reading_rows"))
-            .withColumn("standing", F.rank().over(day.orderBy(F.desc("is_complete"), F.desc("reading_no"))))
-            .where((F.col("standing") == 1) & F.col("local_hour").isNotNull())
-            .select(
-                "business_date", "local_hour", "reading", "is_complete", "pings", "reached", "sold", "sold_value",
-                F.max("as_of").over(day).alias("as_of"),
-            )
+            hours.withColumn("arrived", F.sum("pings").over(Window.partitionBy(*READING)) >= F.col("reading_rows"))
+            .withColumn("standing", F.max(F.when(F.col("arrived"), rank)).over(Window.partitionBy("business_date")))
+            .where(F.isnull("standing") | (rank >= F.col("standing")))
+            .drop("standing")
         )
 
-    return DailyView(folder, aggregate, [*READING, "local_hour"], present)
+    def present(hours: DataFrame) -> DataFrame:
+        return hours.where(F.col("arrived") & F.col("local_hour").isNotNull()).select(
+            "business_date", "local_hour", "reading", "is_complete", "pings", "reached", "sold", "sold_value",
+            F.max("as_of").over(Window.partitionBy("business_date")).alias("as_of"),
+        )
+
+    return DailyView(folder, prepare, [*READING, "local_hour"], measures, combine, present, prune, open_days=0)
 
 
-def live_money(folder: str, test_affiliates: Iterable[int] = ()) -> DailyView:
-    """`money.live_money` over a stream of report fetches. An older reading that arrives later changes nothing."""
+def live_money(folder: str, test_affiliates: Iterable[int] = (), open_days: int = OPEN_DAYS) -> DailyView:
+    """`money.live_money` over a stream of report fetches. An older reading that arrives later changes nothing.
+
+    Of each shard, kind and day only the newest reading is kept, in the state and in the stored groups alike.
+    """
     key, left_out = ["feed", *reports.REPORT_KEY], tuple(test_affiliates)
 
-    def aggregate(stream: DataFrame) -> DataFrame:
+    def prepare(stream: DataFrame) -> DataFrame:
         parsed = reports.parse_fetches(stream.where(F.col("purpose") == "live"), money.LAYOUT).dropna(subset="report")
-        newest = F.max(F.struct("fetched_utc", "fetch_id", "report"))
-        return parsed.groupBy(key).agg(newest.alias("newest")).select(*key, "newest.*")
+        return parsed.withColumn("reading", F.struct("fetched_utc", "fetch_id", "report"))
+
+    def present(standing: DataFrame) -> DataFrame:
+        return money.live_money(standing.select(*key, "reading.*"), left_out)
 
-    return DailyView(folder, aggregate, key, lambda standing: money.live_money(standing, left_out))
+    newest = partial(_greatest, "reading")
+    return DailyView(folder, prepare, key, newest, newest, present, open_days=open_days)

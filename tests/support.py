@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -68,6 +69,14 @@ def write_sources(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def land(folder: Path, schema: str, rows: Iterable[dict]) -> None:
+    """Add one file to a stream's landing folder, a second newer than the one before it."""
+    folder.mkdir(exist_ok=True)
+    number = len(list(folder.iterdir()))
+    pq.write_table(_arrow(StructType.fromDDL(schema), rows), folder / f"{number}.parquet")
+    os.utime(folder / f"{number}.parquet", (1e9 + number,) * 2)
+
+
 def ping(day: date, time: str = "10:00:00", **columns) -> dict:
     return {"business_date": day, "created_local": f"{day}T{time}", **columns}
 

@@ -145,5 +145,7 @@ def test_the_files_that_a_batch_lists_do_not_grow_with_the_batches_before_it(spa
     job = views.hourly_sales(str(tmp_path)) if table == "pings" else EventLog(str(tmp_path), EXAMPLE.zone)
     job.start(file_stream(spark, f"{tmp_path}/landing", SCHEMAS[table], files_per_batch=1)).awaitTermination()
     assert listed == [1] * batches
+    if table == "stage_events":
+        job.compact(spark)
     stored = job.read(spark)
     assert (stored.count(), len({file.rpartition("/")[0] for file in stored.inputFiles()})) == (batches, 1)

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from leadlens.jobs.collection import catch_up, collection_summary
 from leadlens.jobs.landing import read_landing
+from leadlens.jobs.ledger import KINDS
+from leadlens.jobs.ping_index import PingIndex
 from leadlens.jobs.staging import WAREHOUSE_PLAN, Staging, parse_plan
-from leadlens.jobs.store import KINDS, ReportStore
+from leadlens.jobs.store import ReportStore
 from leadlens.jobs.warehouse import Warehouse
 from leadlens.operators.integrity import validate_model
 from leadlens.operators.pings import day_summary
@@ -87,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--days", type=int, default=90, help="how many finished days the store should hold")
     collect.add_argument("--redo-days", type=int, default=0, help="collect this many of the newest days again")
     collect.add_argument("--only", nargs="+", choices=KINDS, default=KINDS, metavar="KIND", help=", ".join(KINDS))
+    collect.add_argument("--staging", help="folder for an index of the ping log, which spares reading all of it")
     collect.set_defaults(command=_collect)
 
     repair = commands.add_parser("repair", parents=[common], help="mend a report store after the platform changed")
@@ -199,7 +202,8 @@ def _collect(arguments: argparse.Namespace) -> int:
     store = ReportStore(spark, arguments.store)
     sources = SourceTables(spark, arguments.data)
     period = settings.last_days(arguments.days)
-    broken = catch_up(store, sources, period, settings, arguments.only, arguments.redo_days)
+    index = PingIndex(spark, arguments.staging) if arguments.staging else None
+    broken = catch_up(store, sources, period, settings, arguments.only, arguments.redo_days, ping_index=index)
     collection_summary(store, period).orderBy("kind").show(truncate=False)
     return 1 if broken else 0
 

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.functions.labels import is_sold
-from leadlens.functions.numbers import MONEY, money_total, relative_gap
-from leadlens.jobs.collection import MAIN_TABLES
-from leadlens.jobs.store import KINDS, ReportStore
+from leadlens.functions.numbers import MONEY, money_total, relative_gap, total, totals
+from leadlens.jobs.ledger import OK
+from leadlens.jobs.status import status_sections
+from leadlens.jobs.store import DAILY_KINDS, KIND_TABLES, ReportStore, scope_of
 from leadlens.operators.frames import as_rows, side_by_side, stacked
 from leadlens.operators.pings import is_timed
 from leadlens.operators.reconciliation import (
@@ -31,6 +33,10 @@ from leadlens.sources.exports import export_document
 
 # Gives a table's rows for some days, or None if the table has never been written.
 Reader = Callable[[Sequence[date]], DataFrame | None]
+# Where rows come from, and the values to be summed over them.
+Reading = tuple[Reader, Mapping[str, Column]]
+
+_KIND_DAY = ["business_date", "kind"]
 
 
 def _daily_sums(spark: SparkSession, read: Reader, sums: Mapping[str, Column], days: Sequence[date]) -> DataFrame:
@@ -50,42 +56,77 @@ def _daily_sums(spark: SparkSession, read: Reader, sums: Mapping[str, Column], d
     return stacked(_daily_sums(spark, read, sums, half) for half in (days[: len(days) // 2], days[len(days) // 2 :]))
 
 
-def _day_figures(store: ReportStore, sources: SourceTables, period: DateRange) -> DataFrame:
-    """One row per day, with a `stored_` and a `fresh_` column for each kind and measure."""
+def _day_figures(spark: SparkSession, side: str, readings: Mapping[str, Reading], period: DateRange) -> DataFrame:
+    """One row per day, with a column such as `stored_tiers_sent` for each reading and measure."""
+
+    def take(name: str) -> DataFrame:
+        read, sums = readings[name]
+        return _daily_sums(spark, read, {f"{side}_{name}_{measure}": sums[measure] for measure in sums}, period.dates())
+
+    return side_by_side(concurrently(spark, [partial(take, name) for name in readings]), ["business_date"])
+
+
+def _report_measures(kind: str) -> dict[str, Column]:
+    return {name: F.col(name) for name in FEED_FIGURES[reports.FEEDS[kind]]}
+
 
-    def stored(table: str, part: Mapping, days: Sequence[date]) -> DataFrame | None:
-        return store.table(table).read(business_date=days, **part) if store.table(table).version() else None
+def _stored_readings(store: ReportStore) -> dict[str, Reading]:
+    def stored(kind: str, name: str, days: Sequence[date]) -> DataFrame | None:
+        return store.table(name).read(**scope_of(kind, name, days)) if store.table(name).version() else None
 
-    def fresh_items(kind: str, days: Sequence[date]) -> DataFrame:
-        whole = reports.TIER_REPORT if kind == "tiers" else reports.AFFILIATE_REPORT
-        layout = whole.only(*FEED_FIGURES[reports.FEEDS[kind]])
+    counted = {"pings": F.col("pings"), "sold": F.when(is_sold(), F.col("pings"))}
+    hourly = {"sold": F.col("sold"), "value": F.col("sold_value")}
+    return {kind: (partial(stored, kind, KIND_TABLES[kind][0]), _report_measures(kind)) for kind in reports.KINDS} | {
+        "lender_results": (partial(stored, "lender_results", "pings_by_tier"), counted),
+        "hourly": (partial(stored, "lender_results", "hourly_sales"), hourly),
+    }
+
+
+def _fresh_readings(sources: SourceTables) -> dict[str, Reading]:
+    def items(kind: str, days: Sequence[date]) -> DataFrame:
+        layout = (reports.TIER_REPORT if kind == "tiers" else reports.AFFILIATE_REPORT).only(*_report_measures(kind))
         fetches = sources["report_fetches"].where(F.col("kind") == kind)
         return reports.report_items(reports.standing_reports(fetches, layout), layout)
 
     sale = F.when(is_sold(), 1)
-    readings = {
-        "stored_lender_results": (
-            partial(stored, *MAIN_TABLES["lender_results"]),
-            {"pings": F.col("pings"), "sold": sale * F.col("pings")},
-        ),
-        "fresh_lender_results": (lambda days: sources["pings"], {"pings": F.lit(1), "sold": sale}),
-        "stored_hourly": (partial(stored, "hourly_sales", {}), {"sold": F.col("sold"), "value": F.col("sold_value")}),
-        "fresh_hourly": (
-            lambda days: sources["pings"].where(is_timed()),
-            {"sold": sale, "value": sale * F.col("cost")},
-        ),
+    return {kind: (partial(items, kind), _report_measures(kind)) for kind in reports.KINDS} | {
+        "lender_results": (lambda days: sources["pings"], {"pings": F.lit(1), "sold": sale}),
+        "hourly": (lambda days: sources["pings"].where(is_timed()), {"sold": sale, "value": sale * F.col("cost")}),
     }
-    for kind, feed in reports.FEEDS.items():
-        measures = {name: F.col(name) for name in FEED_FIGURES[feed]}
-        readings[f"stored_{kind}"] = partial(stored, *MAIN_TABLES[kind]), measures
-        readings[f"fresh_{kind}"] = partial(fresh_items, kind), measures
 
-    def take(prefix: str) -> DataFrame:
-        read, sums = readings[prefix]
-        return _daily_sums(store.spark, read, {f"{prefix}_{name}": sums[name] for name in sums}, period.dates())
 
-    sums = concurrently(store.spark, [partial(take, prefix) for prefix in readings])
-    return checkpointed(side_by_side(sums, ["business_date"]))
+def file_inventory(store: ReportStore, period: DateRange) -> DataFrame:
+    """Per day, kind and table: the `files` that were published, the `files_lost` since, and the `rows` left.
+
+    A file is lost if it is gone, if it cannot be opened, or if it gives fewer rows than its footer promises.
+    Spark passes over all three, so one job finds them by what is not there, however many days they strike.
+    """
+    published, found = [], []
+    for kind in DAILY_KINDS:
+        for name in KIND_TABLES[kind]:
+            table, scope = store.table(name), scope_of(kind, name, period.dates())
+            if folders := table.published_files("business_date", **scope):
+                published += [(date.fromisoformat(day), kind, name, files) for day, files in folders]
+                left = table.salvage(**scope)
+                place = ["business_date", F.lit(kind).alias("kind"), F.lit(name).alias("table"), "file_path"]
+                # A count needs only the footers. This is 1 as well, but only once every column has been decoded.
+                decoded = F.xxhash64(*left.columns).bitwiseOR(1).bitwiseAND(1)
+                found += [left.select(*place, F.lit(1).alias("promised")), left.select(*place, decoded.alias("rows"))]
+
+    keys, counts = ["business_date", "kind", "table"], ["files", "promised", "rows"]
+    listed = local_frame(store.spark, published, "business_date date, kind string, table string, files bigint")
+    listed = listed.withColumns({"file_path": F.lit(""), "promised": F.lit(0), "rows": F.lit(0)})
+    is_whole = (F.col("rows") > 0) & (F.col("rows") == F.col("promised"))
+    main_tables = [main for main, *_ in KIND_TABLES.values()]
+    return (
+        stacked([listed, *found])
+        .groupBy(*keys, "file_path")
+        .agg(*totals(counts))
+        .groupBy(keys)
+        .agg(*totals(["files"]), F.count_if(is_whole).alias("files_whole"), total("rows", is_whole).alias("rows"))
+        .withColumn("files_lost", F.greatest(F.col("files") - F.col("files_whole"), F.lit(0)))
+        .select(*keys, F.col("table").isin(main_tables).alias("is_main"), "files", "files_lost", "rows")
+    )
 
 
 def _graded(figures: DataFrame, checks: Sequence[tuple[str, str, Column, Column]], tolerance: Tolerance) -> DataFrame:
@@ -101,38 +142,71 @@ def _against_fresh(kind: str, *measures: str) -> list[tuple[str, str, Column, Co
     return [(kind, name, F.col(f"stored_{kind}_{name}"), F.col(f"fresh_{kind}_{name}")) for name in measures]
 
 
-def _ledger_checks(store: ReportStore, period: DateRange) -> DataFrame:
-    """Whether each kind is marked as collected. One that is not only warns while few days are incomplete."""
-    missing = checkpointed(store.ledger.missing(period).withColumn("gap", F.lit(1.0)))
-    severity = "warn" if len(distinct_days(missing)) <= MAX_MISSING_DAYS else "fail"
-    wanted = [(day, kind, "collected") for day in period.dates() for kind in KINDS]
-    return (
-        local_frame(store.spark, wanted, "business_date date, kind string, measure string")
-        .join(missing, ["business_date", "kind"], "left")
-        .fillna(0)
-        .withColumns({"stored": 1 - F.col("gap"), "fresh": F.lit(1.0)})
-        .withColumn("grade", F.when(F.col("gap") > 0, severity).otherwise("ok"))
-    )
+def _ledger_checks(store: ReportStore, files: DataFrame, period: DateRange) -> DataFrame:
+    """Whether each kind is marked as collected. One that is not only warns while few days are incomplete.
+
+    Where a kind has lost a file, the ledger's mark says nothing about what is stored, and the day fails.
+    """
+    severity = "warn" if len(distinct_days(store.ledger.missing(period))) <= MAX_MISSING_DAYS else "fail"
+    losses = files.where(F.col("files_lost") > 0).groupBy(*_KIND_DAY).agg(*totals(["files_lost"]))
+    stored = F.when(F.isnull("files_lost"), F.col("status").eqNullSafe(OK).cast("double"))
+    grade = F.when(stored == 1, "ok").when(stored == 0, severity).otherwise("fail")
+    check = {"measure": F.lit("collected"), "stored": stored, "fresh": F.lit(1.0), "gap": 1 - stored, "grade": grade}
+    return store.ledger.calendar(period).join(losses, _KIND_DAY, "left").withColumns(check).select(*_KIND_DAY, *check)
 
 
-def audit(store: ReportStore, sources: SourceTables, period: DateRange, path: str) -> DataFrame:
-    """Grade each day and kind: whether it was collected, and its stored sums against those of a fresh collection.
+class Findings(NamedTuple):
+    """An audit's grade for each day, kind and measure, and its `file_inventory`. Later changes affect neither."""
 
-    The report written to `path` has the worst grade, the findings and each kind's health in the ledger.
-    It also holds the stored lender revenue against the affiliates', and hourly sales against the ping log.
+    graded: DataFrame
+    files: DataFrame
+
+
+class Audit:
+    """Grades each day and kind: whether it was collected and is still whole, and its sums against fresh ones.
+
+    The sources are read once, however often the store is held against them.
     """
-    figures = _day_figures(store, sources, period)
-    checks = [check for kind, feed in reports.FEEDS.items() for check in _against_fresh(kind, *FEED_FIGURES[feed])]
-    restated = _graded(figures, checks + _against_fresh("lender_results", "pings", "sold"), RESTATEMENT)
-    graded = checkpointed(restated.unionByName(_ledger_checks(store, period)))
-
-    from_affiliates = (F.col("stored_affiliates_revenue") + F.col("stored_internal_affiliates_revenue")).cast(MONEY)
-    across = ("across_reports", "revenue", F.col("stored_tiers_revenue"), from_affiliates)
-    everything = graded.unionByName(_graded(figures, [across, *_against_fresh("hourly", "sold", "value")], CROSS_CHECK))
-    report = {
-        "overall": everything.agg(worst_grade(F.collect_set("grade")).alias("grade"), F.count("*").alias("checks")),
-        "findings": everything.where(F.col("grade") != "ok"),
-        "kinds": store.ledger.health(period).drop("shard_id"),
-    }
-    export_document(store.spark, report, path)
-    return graded
+
+    def __init__(self, store: ReportStore, sources: SourceTables, period: DateRange) -> None:
+        self._store, self._sources, self._period = store, sources, period
+
+    @cached_property
+    def _fresh(self) -> DataFrame:
+        return _day_figures(self._store.spark, "fresh", _fresh_readings(self._sources), self._period)
+
+    def run(self, path: str) -> Findings:
+        """Audit the store as it is now, and write a report to `path`.
+
+        The report has the worst grade, the findings, the lost files, the days that hold other rows than were
+        written, and the ledger's `status_sections`. It also holds the stored lender revenue against the
+        affiliates', and hourly sales against the ping log.
+        """
+        store, period = self._store, self._period
+        stored, fresh, files = concurrently(
+            store.spark,
+            [
+                partial(_day_figures, store.spark, "stored", _stored_readings(store), period),
+                lambda: self._fresh,
+                lambda: checkpointed(file_inventory(store, period)),
+            ],
+        )
+        figures = checkpointed(side_by_side([stored, fresh], ["business_date"]))
+        checks = [check for kind in reports.KINDS for check in _against_fresh(kind, *_report_measures(kind))]
+        restated = _graded(figures, checks + _against_fresh("lender_results", "pings", "sold"), RESTATEMENT)
+        graded = checkpointed(restated.unionByName(_ledger_checks(store, files, period)))
+
+        from_affiliates = F.col("stored_affiliates_revenue") + F.col("stored_internal_affiliates_revenue")
+        across = ("across_reports", "revenue", F.col("stored_tiers_revenue"), from_affiliates.cast(MONEY))
+        crossed = _graded(figures, [across, *_against_fresh("hourly", "sold", "value")], CROSS_CHECK)
+        checked = graded.unionByName(crossed)
+        held = files.groupBy(*_KIND_DAY).agg(*totals(["rows"]))
+        written = store.ledger.read().where(period.contains()).join(held, _KIND_DAY, "left").fillna(0, "rows")
+        report = {
+            "overall": checked.agg(worst_grade(F.collect_set("grade")).alias("grade"), F.count("*").alias("checks")),
+            "findings": checked.where(F.col("grade") != "ok"),
+            "lost_files": files.where(F.col("files_lost") > 0).drop("is_main"),
+            "changed_rows": written.where("rows != rows_written").select(*_KIND_DAY, "rows_written", "rows"),
+        }
+        export_document(store.spark, report | status_sections(store.ledger, period), path)
+        return Findings(graded, files)

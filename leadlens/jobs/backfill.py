@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.functions.numbers import or_zero
-from leadlens.jobs.store import FAILED, OK
+from leadlens.jobs.ledger import FAILED, OK
 from leadlens.session import checkpointed, distinct_days
 from leadlens.settings import DateRange
 from leadlens.sources import reports

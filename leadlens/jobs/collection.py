@@ -1,7 +1,7 @@
 """Reduce the raw feeds into the report store.
 
 Each collector handles all the days it is given in one Spark job per table, replaces exactly those
-days, and then records in the ledger which of them had their input.
+days, and then records in the ledger which of them had their input and how many rows each was given.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.bands import SPLIT_METRICS
-from leadlens.functions.labels import EXTERNAL, INTERNAL
-from leadlens.jobs.store import FAILED, KINDS, OK, PARENT_KINDS, ReportStore
+from leadlens.jobs.ledger import FAILED, KINDS, OK, PARENT_KINDS
+from leadlens.jobs.ping_index import PingIndex
+from leadlens.jobs.store import KIND_TABLES, ReportStore, scope_of
 from leadlens.operators import histograms, lookups
 from leadlens.operators.frames import probably_among, side_by_side
 from leadlens.operators.ping_rollup import count_tables
@@ -25,18 +26,7 @@ from leadlens.sources import reports
 from leadlens.sources.applicants import read_applicants
 from leadlens.sources.catalog import SourceTables
 
-# The table, and the part of it, by which each kind's size is told.
-MAIN_TABLES = {
-    "tiers": ("tier_rows", {}),
-    "quality": ("quality", {}),
-    "affiliates": ("affiliate_rows", {"source": [EXTERNAL]}),
-    "internal_affiliates": ("affiliate_rows", {"source": [INTERNAL]}),
-    "lender_results": ("pings_by_tier", {}),
-    "lender_lookup": ("tier_lookup", {}),
-    "affiliate_lookup": ("affiliate_lookup", {}),
-    "quality_by_affiliate": ("quality_by_affiliate", {}),
-    "quality_by_tier": ("quality_by_tier", {}),
-}
+NOT_FETCHED, NO_INPUT, NO_PARENT = "not fetched", "no input", "no parent report"
 
 
 def _on(rows: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -49,17 +39,23 @@ def _daily_fetches(fetches: DataFrame, kind: str, layout: reports.Layout, days:
     return checkpointed(reports.parse_fetches(wanted, layout))
 
 
+def _store_report(
+    store: ReportStore, kind: str, parsed: DataFrame, rows: DataFrame, totals: DataFrame, days: Sequence[date]
+) -> None:
+    """A day has totals if any shard's report stands. One without is recorded with what its last fetch said."""
+    tables = dict(zip(KIND_TABLES[kind], (rows, totals, reports.rejected_fetches(parsed)), strict=True))
+    written, totals_table = store.replace(kind, tables, days), KIND_TABLES[kind][1]
+    standing = store.stored_days(totals_table, **scope_of(kind, totals_table))
+    failures = reports.last_failures(_on(parsed, [day for day in days if day not in standing]))
+    store.ledger.record(kind, days, standing, dict.fromkeys(days, NOT_FETCHED) | dict(failures.collect()), written)
+
+
 def collect_tier_report(store: ReportStore, fetches: DataFrame, days: Sequence[date]) -> None:
     """Store tier rows, the totals as reported, and the fetches that could not be used."""
     parsed = _daily_fetches(fetches, "tiers", reports.TIER_REPORT, days)
     standing = reports.newest_good(parsed)
-    tables = {
-        "tier_rows": reports.with_tier_rates(reports.tier_rows(standing)),
-        "tier_totals": reports.with_tier_rates(reports.daily_totals(standing, reports.TIER_REPORT)),
-        "rejected_fetches": reports.rejected_fetches(parsed),
-    }
-    store.replace(tables, business_date=days, kind=["tiers"])
-    store.ledger.record("tiers", days, store.stored_days("tier_totals"), "no good fetch")
+    rows, totals = reports.tier_rows(standing), reports.daily_totals(standing, reports.TIER_REPORT)
+    _store_report(store, "tiers", parsed, reports.with_tier_rates(rows), reports.with_tier_rates(totals), days)
 
 
 def collect_affiliate_report(store: ReportStore, fetches: DataFrame, source: str, days: Sequence[date]) -> None:
@@ -67,58 +63,59 @@ def collect_affiliate_report(store: ReportStore, fetches: DataFrame, source: str
     kind = reports.kind_of_source(source)
     parsed = _daily_fetches(fetches, kind, reports.AFFILIATE_REPORT, days)
     standing = reports.newest_good(parsed)
-    tables = {
-        "affiliate_rows": reports.affiliate_rows(standing),
-        "affiliate_totals": reports.daily_totals(standing, reports.AFFILIATE_REPORT),
-        "rejected_fetches": reports.rejected_fetches(parsed),
-    }
-    store.replace(tables, business_date=days, kind=[kind], source=[source], feed=[source])
-    store.ledger.record(kind, days, store.stored_days("affiliate_totals", feed=[source]), "no good fetch")
+    rows, totals = reports.affiliate_rows(standing), reports.daily_totals(standing, reports.AFFILIATE_REPORT)
+    _store_report(store, kind, parsed, rows, totals, days)
 
 
 def collect_ping_log(store: ReportStore, pings: DataFrame, today: date, days: Sequence[date]) -> None:
     """Store the daily and hourly ping counts. Days before `today` are marked complete."""
     tables = count_tables(_on(pings, days))
     tables["ping_days"] = tables["ping_days"].withColumn("is_complete", F.col("business_date") < today)
-    store.replace(tables, business_date=days)
+    written = store.replace("lender_results", tables, days)
     finished = [day for day in days if day < today]
-    store.ledger.record("lender_results", finished, store.stored_days("ping_days"), "no pings")
+    store.ledger.record("lender_results", finished, store.stored_days("ping_days"), NO_INPUT, written)
 
 
 def collect_lead_quality(store: ReportStore, lead_metrics: DataFrame, days: Sequence[date]) -> None:
     """Store band counts over all applicants, and how many payloads could and could not be read."""
     cells = histograms.pool_cells(read_applicants(_on(lead_metrics, days)))
     rows_read = histograms.rows_read(cells)
-    store.replace({"quality": histograms.pool_counts(cells), "quality_days": rows_read}, business_date=days)
-    store.ledger.record("quality", days, distinct_days(rows_read.where(F.col("rows_read") > 0)), "no readable payload")
+    written = store.replace("quality", {"quality": histograms.pool_counts(cells), "quality_days": rows_read}, days)
+    store.ledger.record("quality", days, distinct_days(rows_read.where(F.col("rows_read") > 0)), NO_INPUT, written)
 
 
 def collect_quality_by_affiliate(
     store: ReportStore, lead_metrics: DataFrame, affiliate_rows: DataFrame, days: Sequence[date]
 ) -> None:
     """Store band counts per active affiliate. A day without its affiliate reports is refused."""
-    active = checkpointed(histograms.active_affiliates(_on(affiliate_rows, days)))
+    kind, active = "quality_by_affiliate", checkpointed(histograms.active_affiliates(_on(affiliate_rows, days)))
     ready = distinct_days(active)
     counts = histograms.affiliate_counts(read_applicants(_on(lead_metrics, ready), SPLIT_METRICS), active)
-    store.replace({"quality_by_affiliate": counts}, business_date=days)
-    store.ledger.record("quality_by_affiliate", days, ready, "no affiliate report with an active affiliate")
+    store.ledger.record(kind, days, ready, NO_PARENT, store.replace(kind, {kind: counts}, days))
 
 
 def collect_quality_by_tier(
-    store: ReportStore, lead_metrics: DataFrame, pings: DataFrame, tier_rows: DataFrame, days: Sequence[date]
+    store: ReportStore,
+    lead_metrics: DataFrame,
+    pings: DataFrame,
+    tier_rows: DataFrame,
+    days: Sequence[date],
+    ping_index: PingIndex | None = None,
 ) -> None:
-    """Store band counts per active tier. A day without its tier report is refused."""
+    """Store band counts per active tier. A day without its tier report is refused.
+
+    An applicant's pings can be of any date, so the whole log is scanned unless a `ping_index` tells which.
+    """
     reported = checkpointed(_on(tier_rows, days).select("business_date", "tier_id", "processed"))
-    ready = distinct_days(reported)
+    kind, ready = "quality_by_tier", distinct_days(reported)
     wanted = _on(lead_metrics, ready)
-    their_pings = probably_among(pings, wanted, "application_id")
+    their_pings = probably_among(ping_index.pruned(pings, wanted) if ping_index else pings, wanted, "application_id")
     counts = histograms.tier_counts(read_applicants(wanted, SPLIT_METRICS), their_pings, reported)
-    store.replace({"quality_by_tier": counts}, business_date=days)
-    store.ledger.record("quality_by_tier", days, ready, "no tier report")
+    store.ledger.record(kind, days, ready, NO_PARENT, store.replace(kind, {kind: counts}, days))
 
 
 def reopen_tier_splits(store: ReportStore, sources: SourceTables, days: Sequence[date]) -> None:
-    """Have the tier split redone for every day whose applicants are among the pings of `days`.
+    """Mark the tier split as outdated on every day whose applicants are among the pings of `days`.
 
     An application can be pinged, or its pings delivered, days after its metrics were.
     """
@@ -126,19 +123,26 @@ def reopen_tier_splits(store: ReportStore, sources: SourceTables, days: Sequence
     if split_days := distinct_days(split):
         applicants = _on(sources["lead_metrics"], split_days).select("business_date", "application_id").distinct()
         pinged = _on(sources["pings"], days).select("application_id").distinct()
-        store.ledger.invalidate("quality_by_tier", distinct_days(applicants.join(pinged, "application_id")))
+        store.ledger.outdate("quality_by_tier", distinct_days(applicants.join(pinged, "application_id")))
 
 
 def refresh_affiliate_lookup(store: ReportStore, affiliates: DataFrame) -> None:
-    store.replace({"affiliate_lookup": lookups.affiliate_lookup(affiliates)})
+    store.replace("affiliate_lookup", {"affiliate_lookup": lookups.affiliate_lookup(affiliates)})
 
 
 def refresh_tier_lookup(store: ReportStore, lender_tiers: DataFrame) -> None:
     filters = lender_tiers.select("tier_id", "filters")
-    store.replace({"tier_lookup": lookups.tier_lookup(lender_tiers), "tier_filters": filters})
+    store.replace("lender_lookup", {"tier_lookup": lookups.tier_lookup(lender_tiers), "tier_filters": filters})
 
 
-def collect(store: ReportStore, sources: SourceTables, kind: str, today: date, days: Sequence[date]) -> None:
+def collect(
+    store: ReportStore,
+    sources: SourceTables,
+    kind: str,
+    today: date,
+    days: Sequence[date],
+    ping_index: PingIndex | None = None,
+) -> None:
     """Collect one kind for some days from a folder of source tables."""
     match kind:
         case "tiers":
@@ -151,9 +155,11 @@ def collect(store: ReportStore, sources: SourceTables, kind: str, today: date, d
         case "quality":
             collect_lead_quality(store, sources["lead_metrics"], days)
         case "quality_by_affiliate":
-            collect_quality_by_affiliate(store, sources["lead_metrics"], store["affiliate_rows"], days)
+            affiliate_rows = store.table("affiliate_rows").read(business_date=days)
+            collect_quality_by_affiliate(store, sources["lead_metrics"], affiliate_rows, days)
         case "quality_by_tier":
-            collect_quality_by_tier(store, sources["lead_metrics"], sources["pings"], store["tier_rows"], days)
+            tier_rows = store.table("tier_rows").read(business_date=days)
+            collect_quality_by_tier(store, sources["lead_metrics"], sources["pings"], tier_rows, days, ping_index)
         case "lender_lookup":
             refresh_tier_lookup(store, sources["lender_tiers"])
             store.ledger.record(kind, days)
@@ -164,6 +170,28 @@ def collect(store: ReportStore, sources: SourceTables, kind: str, today: date, d
             raise ValueError(f"unknown kind {kind!r}; expected one of {KINDS}")
 
 
+def attempt(
+    store: ReportStore,
+    sources: SourceTables,
+    kind: str,
+    today: date,
+    days: Sequence[date],
+    ping_index: PingIndex | None = None,
+) -> bool:
+    """`collect`, and tell whether it ran to its end. If it broke, the ledger has the error for those days."""
+    try:
+        collect(store, sources, kind, today, days, ping_index)
+    except Exception as error:
+        store.ledger.record(kind, days, (), log_failure(f"collecting {kind}", error))
+        return False
+    return True
+
+
+def waves(kinds: Sequence[str] = KINDS) -> tuple[list[str], list[str]]:
+    """The kinds that can be collected side by side: first those that stand alone, and then the splits."""
+    return [kind for kind in kinds if not PARENT_KINDS[kind]], [kind for kind in kinds if PARENT_KINDS[kind]]
+
+
 def catch_up(
     store: ReportStore,
     sources: SourceTables,
@@ -171,31 +199,27 @@ def catch_up(
     settings: Settings,
     kinds: Sequence[str] = KINDS,
     redo_days: int = 0,
+    redo_outdated: bool = True,
+    ping_index: PingIndex | None = None,
 ) -> list[str]:
     """Collect whatever the ledger lacks of a period, reports first and then the splits that depend on them.
 
     Today is still happening and is left out. `redo_days` reopens that many of the newest days, for
-    feeds that deliver rows late. A kind that breaks is recorded and does not stop the others; those
-    kinds are returned. A day that merely has no input is marked failed, but nothing has broken.
+    feeds that deliver rows late. Splits whose input has grown since they were made are redone too, unless
+    `redo_outdated` leaves them to a later run. A kind that breaks is recorded and does not stop the others;
+    those kinds are returned. A day that merely has no input is marked failed, but nothing has broken.
     """
-    finished = DateRange(period.start, min(period.end, settings.yesterday))
+    store, finished = store.at(settings.now_utc), DateRange(period.start, min(period.end, settings.yesterday))
     if redo_days:
         for kind in kinds:
             store.ledger.invalidate(kind, finished.dates()[-redo_days:])
     broken = []
-
-    def attempt(kind: str, days: list[date]) -> None:
-        try:
-            collect(store, sources, kind, settings.today, days)
-        except Exception as error:
-            broken.append(kind)
-            store.ledger.record(kind, days, (), log_failure(f"collecting {kind}", error))
-
-    splits = [kind for kind in kinds if PARENT_KINDS[kind]]
-    for wave in ([kind for kind in kinds if kind not in splits], splits):
+    for wave in waves(kinds):
+        lacking = store.ledger.missing(finished, wave, redo_outdated).groupBy("kind")
         # One row per kind, with at most the period's days.
-        pending = store.ledger.missing(finished, wave).groupBy("kind").agg(F.collect_list("business_date")).collect()
-        concurrently(store.spark, [partial(attempt, kind, days) for kind, days in pending])
+        pending = dict(lacking.agg(F.sort_array(F.collect_list("business_date"))).collect())
+        jobs = [partial(attempt, store, sources, kind, settings.today, pending[kind], ping_index) for kind in pending]
+        broken += [kind for kind, ended in zip(pending, concurrently(store.spark, jobs)) if not ended]
     return sorted(broken)
 
 
@@ -208,9 +232,9 @@ def collection_summary(store: ReportStore, period: DateRange) -> DataFrame:
         .agg(*[F.count_if(F.col("status") == status).cast("int").alias(f"days_{status}") for status in (OK, FAILED)])
     )
     sizes = [
-        store.table(name)
-        .read("business_date date", **part)
+        store.table(main)
+        .read("business_date date", **scope_of(kind, main))
         .agg(F.lit(kind).alias("kind"), F.count("*").alias("rows_stored"))
-        for kind, (name, part) in MAIN_TABLES.items()
+        for kind, (main, *_) in KIND_TABLES.items()
     ]
     return side_by_side([marks, *sizes], ["kind"]).fillna(0)

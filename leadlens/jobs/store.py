@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from leadlens.jobs.ledger import Ledger
 from leadlens.jobs.mapping import TierMapping
 from leadlens.operators.comparisons import Hours
 from leadlens.operators.frames import stacked
 from leadlens.operators.histograms import merge_renamed_metric
 from leadlens.operators.lookups import fill_affiliate_ids
-from leadlens.operators.reconciliation import collection_health
-from leadlens.session import concurrently, distinct_days, local_frame
-from leadlens.settings import DateRange
+from leadlens.session import concurrently, distinct_days
 from leadlens.sources.published import PublishedTable
+from leadlens.sources.reports import FEEDS
 
 BY_DAY = ("business_date",)
 PARTITIONING = {
@@ -41,75 +42,27 @@ PARTITIONING = {
     "tier_filters": (),
 }
 
-# The kinds of collected data, each with the kinds whose input it is made from.
-PARENT_KINDS = {
-    "tiers": (),
-    "quality": (),
-    "affiliates": (),
-    "internal_affiliates": (),
-    "lender_results": (),
-    "lender_lookup": (),
-    "affiliate_lookup": (),
-    "quality_by_affiliate": ("affiliates", "internal_affiliates", "quality"),
-    "quality_by_tier": ("tiers", "quality", "lender_results"),
+# The tables that each kind writes to. The first is its main table, by which its size is told.
+KIND_TABLES = {
+    "tiers": ("tier_rows", "tier_totals", "rejected_fetches"),
+    "quality": ("quality", "quality_days"),
+    "affiliates": ("affiliate_rows", "affiliate_totals", "rejected_fetches"),
+    "internal_affiliates": ("affiliate_rows", "affiliate_totals", "rejected_fetches"),
+    "lender_results": (
+        "pings_by_tier", "pings_by_affiliate", "pings_by_pair", "ping_days", "hourly_leads", "hourly_sales",
+    ),
+    "lender_lookup": ("tier_lookup", "tier_filters"),
+    "affiliate_lookup": ("affiliate_lookup",),
+    "quality_by_affiliate": ("quality_by_affiliate",),
+    "quality_by_tier": ("quality_by_tier",),
 }
-KINDS = tuple(PARENT_KINDS)
-
-OK, FAILED, INVALIDATED = "ok", "failed", "invalidated"
-LEDGER_SCHEMA = "entry_no bigint, kind string, business_date date, status string, detail string"
-
-
-class Ledger:
-    """What became of each kind and day. Entries are only ever added, and the latest one counts."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._entries = PublishedTable(spark, path)
-
-    def exists(self) -> bool:
-        return self._entries.version() > 0
-
-    def _add(self, kind: str, outcomes: Mapping[date, tuple[str, str | None]]) -> None:
-        entry_no = self._entries.version() + 1
-        rows = [(entry_no, kind, day, *outcome) for day, outcome in outcomes.items()]
-        # A split made before this input arrived would lack its affiliates, tiers, applicants or pings.
-        rows += [
-            (entry_no, split, day, INVALIDATED, f"{kind} was collected")
-            for split, parents in PARENT_KINDS.items()
-            for day, (status, _) in outcomes.items()
-            if kind in parents and status == OK
-        ]
-        self._entries.append(local_frame(self._entries.spark, rows, LEDGER_SCHEMA).coalesce(1))
-
-    def record(
-        self, kind: str, days: Sequence[date], collected: Iterable[date] | None = None, reason: str | None = None
-    ) -> None:
-        """Mark `days` ok, or only the `collected` ones and the others failed for `reason`."""
-        collected = set(days if collected is None else collected)
-        self._add(kind, {day: (OK, None) if day in collected else (FAILED, reason) for day in days})
-
-    def invalidate(self, kind: str, days: Sequence[date] | None = None) -> None:
-        """Have a kind collected again: some days, to take in late rows, or all, say after changing its bands."""
-        if days is None:
-            days = distinct_days(self.read().where(F.col("kind") == kind))
-        self._add(kind, dict.fromkeys(days, (INVALIDATED, "on request")))
-
-    def read(self) -> DataFrame:
-        latest = [F.max_by(name, "entry_no").alias(name) for name in ("status", "detail")]
-        return self._entries.read(LEDGER_SCHEMA).groupBy("kind", "business_date").agg(*latest)
-
-    def missing(self, period: DateRange, kinds: Sequence[str] = KINDS) -> DataFrame:
-        """The kinds and days of a period that are not marked ok, newest first."""
-        wanted = [(kind, day) for kind in kinds for day in period.dates()]
-        return (
-            local_frame(self._entries.spark, wanted, "kind string, business_date date")
-            .join(self.read().where(F.col("status") == OK), ["kind", "business_date"], "left_anti")
-            .orderBy(F.desc("business_date"), "kind")
-        )
-
-    def health(self, period: DateRange) -> DataFrame:
-        """`collection_health` of all nine kinds. The ledger covers all shards at once, so the shard is 0."""
-        marks = self.read().withColumns({"shard_id": F.lit(0), "good": F.col("status") == OK})
-        return collection_health(marks, local_frame(self._entries.spark, [(0,)], "shard_id bigint"), KINDS, period)
+DAILY_KINDS = tuple(kind for kind, (main, *_) in KIND_TABLES.items() if PARTITIONING[main])
+
+
+def scope_of(kind: str, table: str, days: Sequence[date] | None = None) -> dict[str, Sequence]:
+    """The partitions of a table that are a kind's own, on some days or on all."""
+    own = {"kind": [kind], "source": [FEEDS.get(kind)], "feed": [FEEDS.get(kind)], "business_date": days}
+    return {name: own[name] for name in PARTITIONING[table] if own[name] is not None}
 
 
 class ReportStore:
@@ -118,12 +71,16 @@ class ReportStore:
     It also holds the tier `mapping`, and the live tables that streams keep for days not yet finished.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, now_utc: datetime | None = None) -> None:
         self.spark = spark
         self.folder = folder
-        self.ledger = Ledger(spark, f"{folder}/ledger")
+        self.ledger = Ledger(spark, f"{folder}/ledger", now_utc)
         self.mapping = TierMapping(spark, f"{folder}/mapping")
 
+    def at(self, now_utc: datetime) -> ReportStore:
+        """The same store, for a run whose ledger entries bear this time."""
+        return ReportStore(self.spark, self.folder, now_utc)
+
     def table(self, name: str) -> PublishedTable:
         return PublishedTable(self.spark, f"{self.folder}/{name}", PARTITIONING[name])
 
@@ -136,7 +93,7 @@ class ReportStore:
 
     def live(self, view: str) -> DataFrame | None:
         table = PublishedTable(self.spark, f"{self.live_folder(view)}/figures", BY_DAY)
-        return table.read() if table.version() else None
+        return table.read().drop("batch_id") if table.version() else None
 
     def hours(self) -> Hours:
         """The collected hours, with the live ones in their place on any day that is not stored as finished."""
@@ -148,13 +105,21 @@ class ReportStore:
         is_live = F.col("business_date").isin(sorted(unfinished))
         return Hours(*[stacked([old.where(~is_live), new.where(is_live)]) for old, new in zip(stored, live)])
 
-    def replace(self, tables: Mapping[str, DataFrame], **scope: Sequence) -> None:
-        """Replace the same partitions of several tables. Each takes the part of `scope` that it is split by."""
+    def replace(self, kind: str, tables: Mapping[str, DataFrame], days: Sequence[date] = ()) -> dict[date, int]:
+        """Replace a kind's `days`, or its lookups, in its tables, and give the rows written for each day.
+
+        They are counted by the tasks that write them, so nothing is read back.
+        """
+        counts = ", ".join(f"count_if(business_date = DATE'{day}')" for day in days)
+        per_day = F.expr(f"array({counts})").cast("array<bigint>").alias("rows")
 
-        def replace_one(name: str, rows: DataFrame) -> None:
-            self.table(name).replace(rows, **{column: scope[column] for column in PARTITIONING[name]})
+        def replace_one(name: str, rows: DataFrame) -> Counter:
+            metrics = Observation()
+            self.table(name).replace(rows, lambda last: last.observe(metrics, per_day), **scope_of(kind, name, days))
+            return Counter(dict(zip(days, metrics.get["rows"], strict=True)))
 
-        concurrently(self.spark, [partial(replace_one, name, rows) for name, rows in tables.items()])
+        written = sum(concurrently(self.spark, [partial(replace_one, *table) for table in tables.items()]), Counter())
+        return {day: written[day] for day in days}
 
     def stored_days(self, name: str, **scope: Sequence) -> set[date]:
         return set(map(date.fromisoformat, self.table(name).partition_values("business_date", **scope)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from leadlens.functions.labels import SOURCES
 from leadlens.functions.numbers import or_zero
 from leadlens.jobs import collection
 from leadlens.jobs.backfill import ReportArchive
+from leadlens.jobs.ping_index import PingIndex
 from leadlens.jobs.store import ReportStore
 from leadlens.operators.frames import stacked
 from leadlens.plans.feeds import Feeds
@@ -19,15 +21,15 @@ from leadlens.settings import CONFIGURED, Settings
 from leadlens.sources import reports
 
 
-def _store(spark: SparkSession, out_dir: str | None) -> ReportStore:
-    return ReportStore(spark, out_dir or new_folder(spark, "store"))
+def _store(spark: SparkSession, out_dir: str | None, settings: Settings) -> ReportStore:
+    return ReportStore(spark, out_dir or new_folder(spark, "store"), settings.now_utc)
 
 
 def rebuild_store(
     spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None, days: int = 90
 ) -> DataFrame:
     """Fill a store with all nine kinds of data, and give each kind's ok days, failed days and rows."""
-    feeds, store, period = Feeds(spark, data_dir), _store(spark, out_dir), settings.last_days(days)
+    feeds, store, period = Feeds(spark, data_dir), _store(spark, out_dir, settings), settings.last_days(days)
     collection.catch_up(store, feeds, period, settings)
     return collection.collection_summary(store, period)
 
@@ -36,21 +38,25 @@ def collect_ping_log(
     spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
 ) -> DataFrame:
     """Reduce the ping log to daily and hourly counts, replacing each day that it holds."""
-    feeds, store = Feeds(spark, data_dir), _store(spark, out_dir)
+    feeds, store = Feeds(spark, data_dir), _store(spark, out_dir, settings)
     collection.collect_ping_log(store, feeds["pings"], settings.today, distinct_days(feeds["pings"]))
     return store["pings_by_tier"]
 
 
-def collect_tier_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def collect_tier_report(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
+) -> DataFrame:
     """Parse the tier report's fetches into daily tier rows, totals and rejects."""
-    feeds, store = Feeds(spark, data_dir), _store(spark, out_dir)
+    feeds, store = Feeds(spark, data_dir), _store(spark, out_dir, settings)
     collection.collect_tier_report(store, feeds.fetches(), distinct_days(feeds["report_fetches"]))
     return store["tier_rows"].drop("conversion_pct", "earning_per_lead")
 
 
-def collect_affiliate_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def collect_affiliate_reports(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
+) -> DataFrame:
     """Parse the external and the internal affiliate report into daily rows, side by side."""
-    feeds, store = Feeds(spark, data_dir), _store(spark, out_dir)
+    feeds, store = Feeds(spark, data_dir), _store(spark, out_dir, settings)
     days = distinct_days(feeds["report_fetches"])
     concurrently(
         spark,
@@ -84,16 +90,27 @@ def rejected_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def collect_lead_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def latest_fresh_reports(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, max_age_hours: int = 36
+) -> DataFrame:
+    """The newest good report of each shard, kind and purpose, or nulls if it is too old to show as current."""
+    return reports.fresh_reports(Feeds(spark, data_dir).fetches(), settings.now_utc - timedelta(hours=max_age_hours))
+
+
+def collect_lead_quality(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
+) -> DataFrame:
     """Reduce applicants' metrics to daily counts by metric, band and result."""
-    feeds, store = Feeds(spark, data_dir), _store(spark, out_dir)
+    feeds, store = Feeds(spark, data_dir), _store(spark, out_dir, settings)
     collection.collect_lead_quality(store, feeds.lead_metrics(), distinct_days(feeds["lead_metrics"]))
     return store["quality"]
 
 
-def collect_quality_by_affiliate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def collect_quality_by_affiliate(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
+) -> DataFrame:
     """Daily band counts for each affiliate that the day's reports show as active."""
-    feeds, store = Feeds(spark, data_dir), _store(spark, out_dir)
+    feeds, store = Feeds(spark, data_dir), _store(spark, out_dir, settings)
     days = distinct_days(feeds["lead_metrics"])
     collection.collect_quality_by_affiliate(
         store, feeds.lead_metrics(), feeds.affiliate_rows("received"), days
@@ -101,9 +118,11 @@ def collect_quality_by_affiliate(spark: SparkSession, data_dir: str, out_dir: st
     return store["quality_by_affiliate"]
 
 
-def collect_quality_by_tier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def collect_quality_by_tier(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
+) -> DataFrame:
     """Daily band counts of the applicants that each tier was offered, by what it did with them."""
-    feeds, store = Feeds(spark, data_dir), _store(spark, out_dir)
+    feeds, store = Feeds(spark, data_dir), _store(spark, out_dir, settings)
     days = distinct_days(feeds["lead_metrics"])
     collection.collect_quality_by_tier(
         store, feeds.lead_metrics(), feeds["pings"], feeds.tier_rows("processed"), days
@@ -111,9 +130,36 @@ def collect_quality_by_tier(spark: SparkSession, data_dir: str, out_dir: str | N
     return store["quality_by_tier"]
 
 
-def refresh_lookups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def collect_recent_tier_split(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = CONFIGURED,
+    out_dir: str | None = None,
+    days: int = 7,
+    last_day: date | None = None,
+    staging_dir: str | None = None,
+) -> DataFrame:
+    """`collect_quality_by_tier` for the newest days, reading only the ping days that a staged index points to."""
+    feeds, store = Feeds(spark, data_dir), _store(spark, out_dir, settings)
+    index, period = PingIndex(spark, staging_dir or new_folder(spark, "staging")), settings.last_days(days, last_day)
+    collection.collect_quality_by_tier(
+        store, feeds.lead_metrics(), feeds["pings"], feeds.tier_rows("processed"), period.dates(), index
+    )
+    return store.table("quality_by_tier").read(business_date=period.dates())
+
+
+def ping_days_of_applicants(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
+    """Update the staged ping index, and tell from it on which days each day's applicants were pinged, how late."""
+    feeds, index = Feeds(spark, data_dir), PingIndex(spark, staging_dir or new_folder(spark, "staging"))
+    index.refresh(feeds["pings"])
+    return index.days_of(feeds["lead_metrics"]).withColumn("days_later", F.datediff("ping_date", "business_date"))
+
+
+def refresh_lookups(
+    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
+) -> DataFrame:
     """Replace the stored affiliate and tier lookups, and list both."""
-    feeds, store = Feeds(spark, data_dir), _store(spark, out_dir)
+    feeds, store = Feeds(spark, data_dir), _store(spark, out_dir, settings)
     collection.refresh_affiliate_lookup(store, feeds["affiliates"])
     collection.refresh_tier_lookup(store, feeds["lender_tiers"])
 

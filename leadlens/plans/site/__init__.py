@@ -1,4 +1,4 @@
-"""What is made from a report store, which is `data_dir` here: the live page, reviews of past ranges, and audits."""
+"""What is done with a report store, here `data_dir`: the live page, reviews, its status, audits and repairs."""
 
 from __future__ import annotations
 
@@ -7,13 +7,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.jobs.audit import audit
+from leadlens.jobs.audit import Audit
 from leadlens.jobs.pages import Pages
+from leadlens.jobs.ping_index import PingIndex
+from leadlens.jobs.repair import repair
+from leadlens.jobs.status import day_status, status_sections
 from leadlens.jobs.store import ReportStore
 from leadlens.jobs.today import export_day_page
 from leadlens.session import concurrently, new_folder
 from leadlens.settings import CONFIGURED, Settings
 from leadlens.sources.catalog import SourceTables
+from leadlens.sources.exports import export_document
 
 
 def _existing_store(spark: SparkSession, data_dir: str) -> ReportStore:
@@ -23,6 +27,12 @@ def _existing_store(spark: SparkSession, data_dir: str) -> ReportStore:
     return store
 
 
+def _sources(spark: SparkSession, sources_dir: str | None) -> SourceTables:
+    if not sources_dir:
+        raise ValueError("an audit needs sources_dir, the folder of source tables to hold the store against")
+    return SourceTables(spark, sources_dir)
+
+
 def today_page(
     spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
 ) -> DataFrame:
@@ -58,7 +68,35 @@ def audit_store(
     sources_dir: str | None = None,
 ) -> DataFrame:
     """Find a store's lost, restated and uncollected days by the source tables in `sources_dir`, and write a report."""
-    if not sources_dir:
-        raise ValueError("an audit needs sources_dir, the folder of source tables to hold the store against")
-    store, path = _existing_store(spark, data_dir), f"{out_dir or new_folder(spark, 'audit')}/report"
-    return audit(store, SourceTables(spark, sources_dir), settings.last_days(days, last_day), path)
+    audit = Audit(_existing_store(spark, data_dir), _sources(spark, sources_dir), settings.last_days(days, last_day))
+    return audit.run(f"{out_dir or new_folder(spark, 'audit')}/report").graded
+
+
+def repair_store(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = CONFIGURED,
+    out_dir: str | None = None,
+    days: int = 30,
+    last_day: date | None = None,
+    sources_dir: str | None = None,
+    staging_dir: str | None = None,
+) -> DataFrame:
+    """Collect again from `sources_dir` only what a store's audit faults, and report each day before and after."""
+    store, sources = _existing_store(spark, data_dir), _sources(spark, sources_dir)
+    folder, index = out_dir or new_folder(spark, "repair"), PingIndex(spark, staging_dir) if staging_dir else None
+    return repair(store, sources, settings.last_days(days, last_day), settings, folder, index)
+
+
+def collection_status(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = CONFIGURED,
+    out_dir: str | None = None,
+    days: int = 30,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Tell from a store's ledger which days are missing, why each failed and when it ran, and export that as JSON."""
+    ledger, period = _existing_store(spark, data_dir).ledger, settings.last_days(days, last_day)
+    export_document(spark, status_sections(ledger, period), f"{out_dir or new_folder(spark, 'status')}/status")
+    return day_status(ledger, period)

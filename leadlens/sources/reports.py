@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.labels import EXTERNAL, INTERNAL, lookup
 from leadlens.functions.numbers import MONEY, percent, ratio, totals
-from leadlens.functions.text import id_from_name, numbered
+from leadlens.functions.text import id_from_name, non_empty, numbered
+from leadlens.functions.times import instant
 from leadlens.operators.frames import newest
 from leadlens.sources.payloads import with_document
 
@@ -24,6 +26,7 @@ COUNT, RATE, TEXT = "bigint", "double", "string"
 FEEDS = {"tiers": "tiers", "affiliates": EXTERNAL, "internal_affiliates": INTERNAL}
 KINDS = tuple(FEEDS)
 REPORT_KEY = ("shard_id", "kind", "business_date")
+MAX_REASON_LENGTH = 200
 
 
 @dataclass(frozen=True)
@@ -181,6 +184,28 @@ def rejected_fetches(parsed: DataFrame) -> DataFrame:
     return rejected.select("fetch_id", *REPORT_KEY, "purpose", "fetched_utc", "reason", "error_text")
 
 
+def last_failures(rejected: DataFrame) -> DataFrame:
+    """Why the newest of each day's `rejected` fetches, of any shard, gave no report, in its own words if it has any."""
+    status = F.coalesce(F.col("http_status").cast("string"), F.lit("None"))
+    by_status = F.when(status == "200", "unreadable").otherwise(F.concat(F.lit("HTTP "), status))
+    reason = F.coalesce(non_empty(F.left("error_text", F.lit(MAX_REASON_LENGTH))), by_status)
+    return rejected.groupBy("business_date").agg(F.max_by(reason, F.struct("fetched_utc", "fetch_id")).alias("reason"))
+
+
+def fresh_reports(fetches: DataFrame, since: datetime) -> DataFrame:
+    """For each shard, kind and purpose, its newest good fetch from `since` on with the revenue that it states.
+
+    Without such a fetch those columns are null: an older one never stands in, and a later failure hides nothing.
+    The cut reaches the scan, so only recent payloads are parsed.
+    """
+    key = ["shard_id", "kind", "purpose"]
+    good = parse_fetches(fetches, ANY_REPORT, items=False).where(F.col("report").isNotNull())
+    latest = newest(good, key, ["fetched_utc", "fetch_id"], since=instant(since))
+    stated = report_totals(latest, ANY_REPORT).withColumn("revenue", F.col("revenue").cast(MONEY))
+    shown = stated.select(*key, "fetch_id", "business_date", "end_date", "fetched_utc", "revenue")
+    return fetches.select(key).distinct().join(shown, key, "left")
+
+
 def report_items(reports: DataFrame, layout: Layout, keep_empty: bool = False) -> DataFrame:
     """One row per item. With `keep_empty`, a report without items gives one nameless row of zeros."""
     explode = F.explode_outer if keep_empty else F.explode

@@ -3,8 +3,9 @@ from pyspark.sql import functions as F
 
 from leadlens.jobs import collection
 from leadlens.jobs.backfill import ReportArchive
+from leadlens.jobs.ledger import KINDS
 from leadlens.jobs.pages import Pages
-from leadlens.jobs.store import KINDS, PARTITIONING, ReportStore
+from leadlens.jobs.store import PARTITIONING, ReportStore
 from leadlens.settings import DateRange
 from leadlens.sources.catalog import SourceTables
 from leadlens.sources.guard import ColumnGuard
@@ -83,7 +84,7 @@ def test_today_is_not_collected(filled):
 
 def test_a_day_without_its_parent_report_is_refused_with_the_reason(filled):
     refused = filled.ledger.read().where("kind = 'quality_by_tier' AND status = 'failed'")
-    assert rows(refused, "business_date", "detail") == [(ago(2), "no tier report")]
+    assert rows(refused, "business_date", "detail") == [(ago(2), "no parent report")]
 
 
 def test_unreadable_payloads_are_counted(filled):

@@ -108,6 +108,7 @@ def test_the_plans_without_sql_are_those_with_tests_of_their_own():
     assert set(PLANS) - set(STATED) == {
         "approx_distinct_leads",
         "audit_store",
+        "collection_status",
         "distinct_leads_in_range",
         "explain_lender_moves",
         "export_report_pages",
@@ -116,6 +117,7 @@ def test_the_plans_without_sql_are_those_with_tests_of_their_own():
         "lead_value_score",
         "load_freshness",
         "profile_columns",
+        "repair_store",
         "repeat_applicant_export",
         "review_date_range",
         "stage_wait_percentiles",

@@ -4,57 +4,80 @@ from __future__ import annotations
 
 import numpy as np
 
-from leadlens.llm.arrays import Sparse, spans
+from leadlens.llm.arrays import Sparse
 
 BLOCK_ROWS = 128
+# A term is common if one row in this many has it, and if it is among the `MAX_COMMON` commonest.
+COMMON_ODDS = 16
+MAX_COMMON = 512
+# Queries are searched in runs that have about this many postings and partial cosines between them.
+WORK_AT_ONCE = 1 << 21
 # Cosines are rounded, so that equal vectors tie whatever the order in which their terms were added.
 DECIMALS = 12
 
 
 class BlockMaxIndex:
-    """Indexes vectors of unit length with no negative weights.
+    """Indexes vectors of unit length with no negative weights, for a block-max MaxScore search.
 
-    Each term's postings are cut at the same row numbers into blocks, and each block knows its largest
-    weight. Those maxima bound the cosine of a query with anything in a block. A query opens blocks from
-    the highest bound down, and stops at the first that cannot reach its k-th neighbour.
+    The short posting lists of a query's rare terms are read in full. The long lists of common terms are cut
+    at the same row numbers into blocks, and each block knows its largest weight. Those maxima and the rare
+    terms' sums bound the cosine of anything in a block. A query opens its most promising block, and then
+    only those that can still reach its k-th neighbour. Which terms are common changes only the speed.
     """
 
     def __init__(self, vectors: Sparse, n_terms: int) -> None:
         self._n_blocks = max(-(-len(vectors) // BLOCK_ROWS), 1)
-        self._n_terms = n_terms
-        cells = vectors.rows // BLOCK_ROWS * n_terms + vectors.columns
-        order = np.argsort(cells, kind="stable")
-        self._starts = np.searchsorted(cells[order], np.arange(self._n_blocks * n_terms + 1))
-        self._slots, self._weights = vectors.rows[order] % BLOCK_ROWS, vectors.values[order]
-        maxima = np.zeros(self._n_blocks * n_terms)
-        np.maximum.at(maxima, cells, vectors.values)
-        self._maxima = maxima.reshape(self._n_blocks, n_terms)
-
-    def _cosines(self, queries: Sparse, blocks: np.ndarray) -> np.ndarray:
-        """Each query's cosine with every row of the block given for it."""
-        cells = blocks[queries.rows] * self._n_terms + queries.columns
-        sizes = self._starts[cells + 1] - self._starts[cells]
-        postings = spans(self._starts[cells], sizes)
-        places = np.repeat(queries.rows, sizes) * BLOCK_ROWS + self._slots[postings]
-        products = np.repeat(queries.values, sizes) * self._weights[postings]
-        return np.bincount(places, products, len(queries) * BLOCK_ROWS).reshape(-1, BLOCK_ROWS).round(DECIMALS)
+        having = np.bincount(vectors.columns, minlength=n_terms)
+        common = np.argsort(-having, kind="stable")[: min((having * COMMON_ODDS > len(vectors)).sum(), MAX_COMMON)]
+        self._n_common, self._common_place = len(common), np.full(n_terms, -1)
+        self._common_place[common] = np.arange(len(common))
+        weights = self._common_weights(vectors, self._n_blocks * BLOCK_ROWS)
+        self._blocks = weights.reshape(self._n_blocks, BLOCK_ROWS, len(common))
+        self._maxima = self._blocks.max(axis=1)
+
+        rare = vectors.where(self._common_place[vectors.columns] < 0)
+        order = np.argsort(rare.columns, kind="stable")
+        starts = np.searchsorted(rare.columns[order], np.arange(n_terms + 1))
+        self._postings = Sparse(starts, rare.rows[order].astype(np.int32), rare.values[order])
+
+    def _common_weights(self, vectors: Sparse, n_rows: int) -> np.ndarray:
+        weights, places = np.zeros((n_rows, self._n_common)), self._common_place[vectors.columns]
+        weights[vectors.rows[places >= 0], places[places >= 0]] = vectors.values[places >= 0]
+        return weights
+
+    def _rare_sums(self, queries: Sparse) -> np.ndarray:
+        """What the rare terms add to the cosine of each query with each row of each block."""
+        found, size = self._postings.take(queries.columns), self._n_blocks * BLOCK_ROWS
+        lengths = np.diff(found.bounds)
+        cells = np.repeat(queries.rows * size, lengths) + found.columns
+        sums = np.bincount(cells, np.repeat(queries.values, lengths) * found.values, len(queries) * size)
+        return sums.reshape(len(queries), self._n_blocks, BLOCK_ROWS)
+
+    def _search(self, queries: Sparse, k: int) -> tuple[np.ndarray, np.ndarray]:
+        rare, common = self._rare_sums(queries), self._common_weights(queries, len(queries))
+        bounds = (rare.max(axis=2) + common @ self._maxima.T).round(DECIMALS)
+        bounds = np.where(bounds > 0, bounds + 10.0**-DECIMALS, -1)
+        is_best = bounds.argmax(axis=1)[:, None] == np.arange(self._n_blocks)
+        rows, cosines = np.full((len(queries), k), -1), np.zeros((len(queries), k))
+        for due in (is_best, ~is_best):
+            for block in np.flatnonzero((due & (bounds >= cosines[:, -1:])).any(axis=0)):
+                asking = np.flatnonzero(due[:, block] & (bounds[:, block] >= cosines[:, -1]))
+                found = (rare[asking, block] + common[asking] @ self._blocks[block].T).round(DECIMALS)
+                gains = found.max(axis=1) >= cosines[asking, -1]
+                asking, found = asking[gains], found[gains]
+                in_block = np.broadcast_to(block * BLOCK_ROWS + np.arange(BLOCK_ROWS), found.shape)
+                seen, scores = np.hstack([rows[asking], in_block]), np.hstack([cosines[asking], found])
+                best = np.lexsort((seen, -scores))[:, :k]
+                rows[asking], cosines[asking] = (np.take_along_axis(kept, best, 1) for kept in (seen, scores))
+        return rows, cosines
 
     def nearest(self, queries: Sparse, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's `k` nearest rows, ties to the lower, and their cosines.
 
         A row that shares no term with the query is no neighbour. Places left over hold -1 and 0.
         """
-        bounds = np.column_stack([queries.row_sums(queries.values * most[queries.columns]) for most in self._maxima])
-        rows, cosines = np.full((len(queries), k), -1), np.zeros((len(queries), k))
-        searching = np.arange(len(queries))
-        for blocks in np.argsort(-bounds, axis=1, kind="stable").T:
-            bound = bounds[searching, blocks[searching]]
-            searching = searching[(bound > 0) & (bound + 10.0**-DECIMALS >= cosines[searching, -1])]
-            if not len(searching):
-                break
-            opened = blocks[searching]
-            seen = np.hstack([rows[searching], opened[:, None] * BLOCK_ROWS + np.arange(BLOCK_ROWS)])
-            scores = np.hstack([cosines[searching], self._cosines(queries.take(searching), opened)])
-            best = np.lexsort((seen, -scores))[:, :k]
-            rows[searching], cosines[searching] = (np.take_along_axis(found, best, 1) for found in (seen, scores))
-        return rows, cosines
+        starts = self._postings.bounds
+        work = queries.row_sums(starts[queries.columns + 1] - starts[queries.columns]) + self._n_blocks * BLOCK_ROWS
+        runs = np.split(np.arange(len(queries)), np.flatnonzero(np.diff(np.cumsum(work) // WORK_AT_ONCE)) + 1)
+        rows, cosines = zip(*[self._search(queries.take(run), k) for run in runs])
+        return np.vstack(rows), np.vstack(cosines)

@@ -120,7 +120,7 @@ def _held_out() -> Column:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity with its evidence. A third of the labels are held out, to measure the model by."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    model = train_toxicity(docs, table(spark, data_dir, "labels").where(~_held_out()))
+    model = train_toxicity(docs, table(spark, data_dir, "labels").where(~_held_out()), select_terms=True)
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
     return score_toxicity(docs, model).select(
         "doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "terms", "neighbours"

@@ -1,16 +1,20 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-Abuse is a few words of a text, and over all its words a text is nearest to others on the same subject.
-So, as is usual for nearest-neighbour text classification, only the terms that go with the label have
-a coordinate each. All words together share one more, which tells a stray term in a long text from a
-text full of them. Terms are words and their beginnings, which catches inflections that no example has.
-Neighbours vote by their closeness, and the vote becomes a probability by cross-validated Platt scaling.
+Terms are words and their beginnings, which catches inflections that no example has. By default every
+example is indexed on every term that it has. Neighbours vote by their closeness, and the vote becomes a
+probability by Platt scaling. The weighting and that scaling are chosen by cross-validation on the examples.
+
+Where abuse is a few words of a long text, that text is nearest to others on the same subject, and much of
+it is missed. So terms can also be selected, as is usual for nearest-neighbour text classification. Only
+those that go with the label then have a coordinate each, and all words together share one more, which tells
+a stray term in a long text from a text full of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cache
 from string import punctuation
 
 import numpy as np
@@ -28,15 +32,16 @@ from leadlens.llm.workers import over_texts, prepare_workers, slices
 from leadlens.session import spooled
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
-# Cross-validation chooses among these how strong a term's likelihood-ratio statistic has to be.
-STRENGTHS = (10.0, 15.0, 22.0, 35.0, 60.0)
-# A term also has to be this many times as common among toxic examples as among the others.
+# What cross-validation tries for each field of a `Weighting`, one field after another and starting from the first.
+WHOLE_VOCABULARY_CHOICES = {"sublinear": (True, False), "doubt": (0.01, 0.1, 1.0)}
+SELECTION_CHOICES = {
+    "strength": (10.0, 15.0, 22.0, 35.0, 60.0),
+    "all_words": (1.0, 0.5, 0.25),
+    **WHOLE_VOCABULARY_CHOICES,
+}
+# A selected term also has to be this many times as common among toxic examples as among the others.
 MIN_LIFT = 4
 FOLDS = 5
-# The shared coordinate is this times the root of the number of words, as the length of a whole vector grows.
-ALL_WORDS_WEIGHT = 0.5
-# The weight of an imagined harmless neighbour, which outvotes distant ones.
-DOUBT = 0.1
 # The slope and intercept of the calibration where the examples are too few to say otherwise.
 PRIOR_CALIBRATION = (8.0, -4.0)
 
@@ -81,13 +86,29 @@ def term_strength(toxic_with: np.ndarray, harmless_with: np.ndarray, toxic: int,
     return np.where(lifted, 2 * (entropy(toxic, harmless) - split), 0.0)
 
 
+@dataclass(frozen=True)
+class Weighting:
+    """How counts become vectors, and neighbours a vote.
+
+    A term weighs its IDF times its count, or if `sublinear` times one plus the count's logarithm. With a
+    `strength`, only terms with that `term_strength` count. The coordinate that all words share is `all_words`
+    times the root of their number. `doubt` is the weight of an imagined harmless neighbour, to outvote distant ones.
+    """
+
+    sublinear: bool
+    doubt: float
+    strength: float = 0.0
+    all_words: float = 0.0
+
+
 class Neighbours:
-    """Labelled examples, indexed on the terms that are at least `strength` strong among them."""
+    """Labelled examples in a block-max index."""
 
-    def __init__(self, counts: Sparse, labels: np.ndarray, idf: np.ndarray, strength: float, k: int) -> None:
-        having = (np.bincount(counts.columns[labels[counts.rows] == label], None, len(idf)) for label in (1, 0))
-        self.idf = idf * (term_strength(*having, int(labels.sum()), int((1 - labels).sum())) >= strength)
-        self.k = k
+    def __init__(self, counts: Sparse, labels: np.ndarray, idf: np.ndarray, weighting: Weighting, k: int) -> None:
+        self.idf, self.weighting, self.k = np.append(idf[:-1], 0), weighting, k
+        if weighting.strength:
+            having = (np.bincount(counts.columns[labels[counts.rows] == label], None, len(idf)) for label in (1, 0))
+            self.idf *= term_strength(*having, int(labels.sum()), int((1 - labels).sum())) >= weighting.strength
         vectors = self.vectors(counts)
         # Examples with the same heaviest term share blocks, which keeps the other blocks' maxima low.
         indexed = np.flatnonzero(np.diff(vectors.bounds))
@@ -98,12 +119,13 @@ class Neighbours:
         self.index = BlockMaxIndex(vectors.take(self.examples), len(idf))
 
     def vectors(self, counts: Sparse) -> Sparse:
-        """Vectors of unit length, in which a term weighs `count * idf`. A text with no indexed term has none."""
+        """Vectors of unit length. A text with no indexed term has none."""
         all_words, is_indexed = len(self.idf) - 1, self.idf[counts.columns] > 0
-        has_terms = counts.row_sums(is_indexed) > 0
-        kept = counts.where(is_indexed | ((counts.columns == all_words) & has_terms[counts.rows]))
-        shared = ALL_WORDS_WEIGHT * np.sqrt(kept.values, dtype=float)
-        weights = np.where(kept.columns == all_words, shared, kept.values * self.idf[kept.columns])
+        has_shared = (counts.row_sums(is_indexed) > 0) & (self.weighting.all_words > 0)
+        kept = counts.where(is_indexed | ((counts.columns == all_words) & has_shared[counts.rows]))
+        times = kept.values.astype(float)
+        of_terms = (1 + np.log(times) if self.weighting.sublinear else times) * self.idf[kept.columns]
+        weights = np.where(kept.columns == all_words, self.weighting.all_words * np.sqrt(times), of_terms)
         return Sparse(kept.bounds, kept.columns, weights / np.sqrt(kept.row_sums(weights**2))[kept.rows])
 
     def vote(self, vectors: Sparse) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,7 +133,7 @@ class Neighbours:
         places, cosines = self.index.nearest(vectors, self.k)
         weights = cosines**2
         toxic = (weights * np.append(self.labels, 0)[places]).sum(axis=1)
-        return toxic / (weights.sum(axis=1) + DOUBT), places, cosines
+        return toxic / (weights.sum(axis=1) + self.weighting.doubt), places, cosines
 
 
 def _calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
@@ -127,32 +149,39 @@ def _calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray
     return loss(best)[0], best
 
 
+def _cross_validated(
+    counts: Sparse, labels: np.ndarray, idf: np.ndarray, k: int, choices: Mapping[str, Sequence]
+) -> tuple[Neighbours, np.ndarray]:
+    """The examples indexed under the weighting whose calibrated votes have the least loss, and that calibration.
+
+    Each fold is indexed, and selects any terms, without the examples that it is tried on.
+    """
+    folds = mixed(np.arange(len(labels), dtype=np.uint64)) % FOLDS
+
+    @cache
+    def trial(weighting: Weighting) -> tuple[float, np.ndarray]:
+        votes = np.zeros(len(labels))
+        for fold in range(FOLDS):
+            known, unseen = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
+            others = Neighbours(counts.take(known), labels[known], idf, weighting, k)
+            votes[unseen] = others.vote(others.vectors(counts.take(unseen)))[0]
+        return _calibrate(votes, labels)
+
+    best = Weighting(**{name: values[0] for name, values in choices.items()})
+    for name, values in choices.items():
+        best = min([replace(best, **{name: value}) for value in values], key=lambda tried: trial(tried)[0])
+    return Neighbours(counts, labels, idf, best, k), trial(best)[1]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """All that scoring needs. The numbers of examples and of terms bound its size."""
+    """All that scoring needs. The examples bound its size."""
 
     vocabulary: pa.Array
     doc_ids: np.ndarray
     neighbours: Neighbours
     calibration: np.ndarray
 
-    @classmethod
-    def fit(
-        cls, vocabulary: pa.Array, idf: np.ndarray, doc_ids: np.ndarray, labels: np.ndarray, counts: Sparse, k: int
-    ) -> ToxicityModel:
-        """Each fold chooses its terms afresh, so the calibration sees votes like those of unseen texts."""
-        folds = mixed(np.arange(len(labels), dtype=np.uint64)) % FOLDS
-        trials = {}
-        for strength in STRENGTHS:
-            votes = np.zeros(len(labels))
-            for fold in range(FOLDS):
-                known, unseen = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
-                others = Neighbours(counts.take(known), labels[known], idf, strength, k)
-                votes[unseen] = others.vote(others.vectors(counts.take(unseen)))[0]
-            trials[strength] = _calibrate(votes, labels)
-        best = min(trials, key=lambda strength: trials[strength][0])
-        return cls(vocabulary, doc_ids, Neighbours(counts, labels, idf, best, k), trials[best][1])
-
     def assess(self, texts: pa.Array) -> pa.StructArray:
         vectors = self.neighbours.vectors(term_counts(texts, self.vocabulary)[0])
         votes, places, cosines = self.neighbours.vote(vectors)
@@ -169,8 +198,8 @@ class ToxicityModel:
         )
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The strongest terms of the examples, chosen loosely enough for every fold to find its own among them."""
+def _vocabulary(examples: DataFrame, select_terms: bool) -> pa.Array:
+    """All terms of the examples, or all that are half as strong as a selection asks, for each fold to find its own."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,17 +214,12 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     def strength(toxic: pa.Array, harmless: pa.Array) -> pa.Array:
         return pa.array(term_strength(toxic.to_numpy(), harmless.to_numpy(), sizes.get(1, 0), sizes.get(0, 0)))
 
-    strongest = (
-        examples.mapInArrow(tally, "term string, toxic bigint, harmless bigint")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
-        .where(F.col("toxic") > 0)
-        .select("term", F.arrow_udf(strength, "double").asNondeterministic()("toxic", "harmless").alias("strength"))
-        .where(F.col("strength") >= min(STRENGTHS) / 2)
-        .orderBy(F.desc("strength"), "term")
-        .limit(max_terms)
-    )
-    return pa.array([row.term for row in strongest.collect()], pa.string())
+    tallies = examples.mapInArrow(tally, "term string, toxic bigint, harmless bigint")
+    terms = tallies.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
+    if select_terms:
+        least = min(SELECTION_CHOICES["strength"]) / 2
+        terms = terms.where((F.col("toxic") > 0) & (F.arrow_udf(strength, "double")("toxic", "harmless") >= least))
+    return terms.select("term").toArrow().sort_by("term")["term"].combine_chunks()
 
 
 def _inverse_frequencies(corpus: DataFrame, vocabulary: pa.Array) -> np.ndarray:
@@ -222,23 +246,28 @@ def train_toxicity(
     corpus: DataFrame | None = None,
     k: int = 15,
     max_examples: int = 20_000,
-    max_terms: int = 4096,
+    select_terms: bool = False,
 ) -> ToxicityModel:
-    """Index at most `max_examples` labelled documents, drawn as `labelled_sample` says, on at most `max_terms` terms.
+    """Index at most `max_examples` labelled documents, drawn as `labelled_sample` says, on all of their terms.
+
+    With `select_terms`, only those that go with the label are indexed, however many they are, and only the
+    examples that have one. That is also far cheaper: without it, the time to score a text grows with the examples.
 
     `labels` has a `doc_id` and `toxic`, where anything above 0 is toxic. Document frequencies are counted
-    over every row of `corpus`, by default `docs`. Without examples of both kinds no term is chosen, and
-    every text gets the same score: high if all the examples are toxic, and otherwise low.
+    over every row of `corpus`, by default `docs`. Without examples of both kinds no term is selected, and
+    every text then gets the same score: high if all the examples are toxic, and otherwise low.
     """
     prepare_workers(docs.sparkSession)
     flags = labels.select("doc_id", (F.col("toxic").cast("double") > 0).alias("toxic"))
     examples = spooled(labelled_sample(docs, flags, "toxic", max_examples))
-    vocabulary = _candidate_terms(examples, max_terms)
+    vocabulary = _vocabulary(examples, select_terms)
     idf = _inverse_frequencies(docs if corpus is None else corpus, vocabulary)
     counted = over_texts(lambda texts: term_counts(texts, vocabulary)[0].to_arrow(), Sparse.SPARK_TYPE, "text")
     table = examples.select("doc_id", "label", counted.alias("counts")).toArrow().sort_by("doc_id")
     counts = Sparse.from_arrow(table["counts"].combine_chunks())
-    return ToxicityModel.fit(vocabulary, idf, table["doc_id"].to_numpy(), table["label"].to_numpy(), counts, k)
+    choices = SELECTION_CHOICES if select_terms else WHOLE_VOCABULARY_CHOICES
+    fitted = _cross_validated(counts, table["label"].to_numpy(), idf, k, choices)
+    return ToxicityModel(vocabulary, table["doc_id"].to_numpy(), *fitted)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -248,7 +277,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     ones go by their order in the index. Only the text counts, all of it however long, and nothing is
     shuffled. A text with no indexed term, as a null or empty one, has no neighbours and scores the rate at
     which such examples were toxic. Every row comes back, repeats and null ids included. Other columns
-    are kept, but for any with the name of an added one.
+    are kept, but for any with the name of an added one. An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     assessed = boxed(docs, result=over_texts(lambda texts: shared.value.assess(texts), _ASSESSMENT_TYPE, "text"))

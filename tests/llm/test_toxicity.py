@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadlens.llm.arrays import Sparse
 from leadlens.llm.block_max import BlockMaxIndex
-from leadlens.llm.toxicity import ALL_WORDS_WEIGHT, STEM_LENGTHS, score_toxicity, train_toxicity
+from leadlens.llm.toxicity import STEM_LENGTHS, score_toxicity, train_toxicity
 from tests.llm.corpus import DOCS, ODD_ROWS, VERY_LONG, abusive, documents, prose, with_extras
 from tests.support import column, frame, only
 
@@ -16,9 +16,48 @@ LABELS = "doc_id bigint, toxic int"
 TEXTS = [(abusive if number % 5 == 0 else prose)(random.Random(number), 10) for number in range(600)]
 
 
+def trained(**options):
+    labels = frame(LABELS, [(number, int(number % 5 == 0)) for number in range(400)])
+    return train_toxicity(documents(TEXTS), labels, **options)
+
+
 @pytest.fixture(scope="module")
 def model():
-    return train_toxicity(documents(TEXTS), frame(LABELS, [(number, int(number % 5 == 0)) for number in range(400)]))
+    return trained(select_terms=True)
+
+
+def terms_of(text):
+    said = text.replace(".", " ").split()
+    return Counter(said + [f"{word[:length]}*" for word in said for length in STEM_LENGTHS if len(word) >= length])
+
+
+def plain_vectors(indexed, weighting):
+    """Every text's TF-IDF vector over the `indexed` terms, as a dict."""
+    counts = [{term: n for term, n in terms_of(text).items() if term in indexed} for text in TEXTS]
+    having, vectors = Counter(term for own in counts for term in own), []
+    for text, own in zip(TEXTS, counts):
+        often = {term: 1 + math.log(n) if weighting.sublinear else n for term, n in own.items()}
+        weights = {term: often[term] * (1 + math.log(601 / (1 + having[term]))) for term in own}
+        weights |= {"all words": weighting.all_words * math.sqrt(len(text.split()))} if weights else {}
+        length = math.hypot(*weights.values())
+        vectors.append({term: weight / length for term, weight in weights.items()})
+    return vectors
+
+
+def cosine(one, other):
+    return sum(one[term] * other[term] for term in one.keys() & other.keys())
+
+
+def test_every_example_is_a_neighbour_by_plain_tf_idf_over_its_whole_vocabulary():
+    whole = trained()
+    assert (whole.neighbours.weighting.all_words, len(whole.neighbours.examples)) == (0, 400)
+    vectors = plain_vectors({term for text in TEXTS[:400] for term in terms_of(text)}, whole.neighbours.weighting)
+    for found in score_toxicity(documents(TEXTS).where("doc_id % 9 = 0"), whole).collect():
+        nearest = sorted((-cosine(vectors[found.doc_id], vectors[number]), number) for number in range(400))[:15]
+        assert [near.doc_id for near in found.neighbours] == [number for _, number in nearest]
+        assert [near.cosine for near in found.neighbours] == pytest.approx([-value for value, _ in nearest])
+    odd = score_toxicity(frame(DOCS, ODD_ROWS), whole).collect()
+    assert all(0 < row.score < 1 for row in odd) and (odd[0].neighbours, len(odd[-1].neighbours)) == ([], 15)
 
 
 def test_the_index_finds_the_neighbours_of_brute_force():
@@ -47,21 +86,9 @@ def test_held_out_texts_are_told_apart_with_calibrated_scores(model):
 
 def test_the_evidence_is_the_nearest_examples_by_tf_idf_over_the_whole_corpus(model):
     indexed = set(model.vocabulary.filter(model.neighbours.idf[:-1] > 0).to_pylist())
-
-    def counts(text):
-        said = text.replace(".", " ").split()
-        stems = [f"{word[:length]}*" for word in said for length in STEM_LENGTHS if len(word) >= length]
-        return Counter(term for term in said + stems if term in indexed)
-
-    having = Counter(term for text in TEXTS for term in counts(text))
-
-    def vector(text):
-        weights = {term: n * (1 + math.log(601 / (1 + having[term]))) for term, n in counts(text).items()}
-        weights |= {"all words": ALL_WORDS_WEIGHT * math.sqrt(len(text.split()))} if weights else {}
-        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
-
-    query = vector(TEXTS[500])
-    cosines = [sum(weight * query.get(term, 0) for term, weight in vector(text).items()) for text in TEXTS[:400]]
+    vectors = plain_vectors(indexed, model.neighbours.weighting)
+    query = vectors[500]
+    cosines = [cosine(query, example) for example in vectors[:400]]
     found = only(score_toxicity(documents([TEXTS[500]]), model))
     assert set(found.terms) == set(query) - {"all words"}
     assert [near.cosine for near in found.neighbours] == pytest.approx(sorted(cosines, reverse=True)[:15])
@@ -81,7 +108,7 @@ def test_odd_rows_are_all_scored_on_their_whole_text(model):
 )
 def test_one_kind_of_label_or_none_gives_every_text_the_same_score(labels, high):
     docs = documents([*TEXTS[:30], None])
-    constant = train_toxicity(docs, frame(LABELS, labels))
+    constant = train_toxicity(docs, frame(LABELS, labels), select_terms=high)
     (score,) = set(column(score_toxicity(docs, constant), "score"))
     assert (score > 0.5) == high
     assert score_toxicity(documents([]), constant).collect() == []

@@ -31,7 +31,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that score under `TOXIC_SCORE`, with terms weighted by their frequency among these documents."""
-    model = train_toxicity(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), corpus=docs)
+    labelled = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
+    model = train_toxicity(*labelled, corpus=docs, select_terms=True)
     return unboxed(score_toxicity(boxed(docs, text=F.col("text")), model).where(F.col("score") < TOXIC_SCORE))
 
 
@@ -41,7 +42,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without repeated passages and lines, and `n_chars` to match. One that was all repeats goes."""
+    """The documents without repeated passages and lines, and `n_chars` to match. One that was all repeats goes.
+
+    Rows that tie in their id are equally early, so each keeps what only they have in common.
+    """
     others = F.struct("*").withField("text", F.lit(""))
     cut = remove_repeats(docs.select("doc_id", "text", others.alias("others")), whole_lines=True)
     left = cut.where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
@@ -51,7 +55,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequence and offset of every piece of every document, for sequences of 2048 tokens."""
+    """The sequence and offset of every piece of every document, for sequences of 2048 tokens.
+
+    Pieces that tie in length or id each get a place of their own.
+    """
     return packing_manifest(docs)
 
 

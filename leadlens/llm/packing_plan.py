@@ -10,6 +10,7 @@ and the number of groups, and not with the number of pieces.
 
 from __future__ import annotations
 
+import logging
 from bisect import bisect_left, insort
 from collections import defaultdict, deque
 from itertools import pairwise
@@ -19,7 +20,8 @@ import numpy as np
 
 # The programme stops once it is proven to be within this share of its optimum.
 TOLERANCE = 5e-4
-MAX_PRICINGS = 400
+
+log = logging.getLogger(__name__)
 
 
 class Placement(NamedTuple):
@@ -80,14 +82,15 @@ def optimal_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int)
     """Configurations, as rows of counts per size, and how often to use each so as to need the fewest sequences.
 
     This is the revised simplex method, with columns generated by a knapsack. The uses are fractional.
+    It runs until it is within `TOLERANCE`, and logs the gap that is left should it ever stall before that.
     """
     alone = (capacity // sizes).astype(float)
     basis, inverse = np.diag(alone), np.diag(1 / alone)
     # Equal groups make many vertices coincide; unequal nudges keep the method from circling among them.
     uses = inverse @ (demand / demand.max() + 1e-7 * np.sqrt(np.arange(2, len(sizes) + 2)))
-    for _ in range(MAX_PRICINGS):
+    while True:
         offered = _best_configurations(sizes, inverse.sum(axis=0), capacity)
-        pivots = 0
+        before, gap, pivots = uses.sum(), (offered @ inverse.sum(axis=0)).max() - 1, 0
         while pivots < len(sizes) and (worth := offered @ inverse.sum(axis=0)).max() > 1 + TOLERANCE:
             entering = offered[worth.argmax()]
             change = inverse @ entering
@@ -100,6 +103,9 @@ def optimal_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int)
             pivots += 1
         if not pivots:
             break
+        if not uses.sum() < before:
+            log.warning("rounding errors stopped the packing programme up to %.2f%% above its optimum", 100 * gap)
+            break
     return basis.astype(int), (inverse @ demand).clip(0)
 
 

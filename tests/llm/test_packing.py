@@ -62,6 +62,22 @@ def test_any_histogram_is_packed_whole():
         assert needed <= 2 * best_fit_decreasing(lengths, capacity)
 
 
+def fewest_sequences(lengths, capacity):
+    """The optimum, from the least (sequences opened, tokens in the last) with which each subset can be packed."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(lengths)):
+        ways = [(*best[subset ^ 1 << piece], length) for piece, length in enumerate(lengths) if subset >> piece & 1]
+        best.append(min((n, used + last) if used + last <= capacity else (n + 1, last) for n, used, last in ways))
+    return best[-1][0]
+
+
+def test_small_packings_are_within_one_sequence_of_an_exhaustive_search():
+    chance = random.Random(8)
+    instances = [[chance.randint(10, 65) for _ in range(chance.randint(1, 11))] for _ in range(150)]
+    excess = [sequences_planned(lengths, 100) - fewest_sequences(lengths, 100) for lengths in instances]
+    assert set(excess) <= {0, 1} and sum(excess) <= 0.05 * len(instances)
+
+
 def test_configurations_beat_best_fit_where_it_is_known_to_be_poor():
     lengths = [40] * 100 + [30] * 200
     assert (sequences_planned(lengths, 100), best_fit_decreasing(lengths, 100)) == (100, 117)

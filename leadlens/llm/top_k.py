@@ -1,8 +1,8 @@
 """Exact largest inner products, by norm-sorted search with Cauchy-Schwarz pruning.
 
-Candidates are sorted by descending length and cut into blocks. Every query first searches the block
-of the longest, which gives it a score to beat. It then visits only the blocks, and within them only
-the vectors, whose length still allows that score. Vectors are rotated onto the candidates' singular
+Candidates are sorted by descending length and cut into blocks, which are searched in waves of growing size.
+Each wave raises a query's score to beat. The query visits only the blocks, and within them only the vectors,
+whose length still allows that score, and then leaves. Vectors are rotated onto the candidates' singular
 directions, so that the leading coordinates carry most of a product. That partial sum plus the product
 of the remaining lengths bounds the whole, and only the pairs that it cannot rule out are scored.
 """
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from leadlens.functions import ColumnOrName
 from leadlens.llm.frames import numbered
 from leadlens.llm.workers import prepare_workers
 from leadlens.operators.frames import first_per
-from leadlens.session import spooled
+from leadlens.session import local_frame, spooled
 
 # Two vectors whose lengths multiply to this could have a score that does not fit into 64 bits.
 OVERFLOW = 2.0**63
@@ -30,6 +31,8 @@ SLACK = 1e-9
 HEAD_ENERGY = 0.9
 STEP_ROWS = 256
 SCORED_AT_ONCE = 8192
+# Each wave ends this many times as far into the blocks as it begins.
+WAVE_GROWTH = 4
 
 _HITS = "query bigint, query_id bigint, vec_id bigint, score bigint"
 
@@ -91,7 +94,7 @@ class _BlockSearch:
         rotated = exact @ self.directions
         return exact, np.column_stack([rotated[:, : self.head], np.linalg.norm(rotated[:, self.head :], axis=1)])
 
-    def __call__(self, queries: pa.Table, block: pa.Table) -> pa.Table:
+    def __call__(self, queries: pa.Table, block: pa.Table, scored: Accumulator) -> pa.Table:
         block = block.sort_by("number")
         (asked, asked_bounds), (offered, offered_bounds) = self._rotated(queries), self._rotated(block)
         query_ids, ids = queries["vec_id"].to_numpy(), block["vec_id"].to_numpy()
@@ -107,6 +110,7 @@ class _BlockSearch:
             at_most = asked_bounds[searching] @ offered_bounds[start : start + STEP_ROWS].T
             is_other = query_ids[searching, None] != ids[start : start + STEP_ROWS]
             rows, columns = np.nonzero((at_most >= needed[searching, None]) & is_other)
+            scored.add(len(rows))
             found = [best]
             for first in range(0, len(rows), SCORED_AT_ONCE):
                 part = slice(first, first + SCORED_AT_ONCE)
@@ -130,7 +134,12 @@ class _BlockSearch:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, group_rows: int = 2048, block_rows: int = 8192
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int = 10,
+    group_rows: int = 2048,
+    block_rows: int = 8192,
+    scored: Accumulator | None = None,
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if there are fewer, as `query_id`, `rank`, `vec_id` and `score`.
 
@@ -141,6 +150,7 @@ def top_inner_products(
     is too long by itself, but the search fails if it has to score a pair whose lengths multiply to `OVERFLOW`.
 
     Neither side is broadcast: a task holds `group_rows` queries and `block_rows` candidates at a time.
+    To see how well the bounds prune, give an accumulator as `scored`; it counts the pairs that they leave.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -151,9 +161,10 @@ def top_inner_products(
     asked, _ = numbered(_measured(queries), ["vec_id"])
     asked = asked.withColumn("group", F.expr(f"number div {group_rows:d}"))
     search = spark.sparkContext.broadcast(_BlockSearch(*_singular_directions(offered), k))
+    scored = scored or spark.sparkContext.accumulator(0)
 
     def search_tile(group: pa.Table, block: pa.Table) -> pa.Table:
-        return search.value(group, block)
+        return search.value(group, block, scored)
 
     def hits(visits: DataFrame) -> DataFrame:
         tiles = visits.select(F.col("group").alias("for_group"), F.col("block").alias("visited")).distinct()
@@ -161,18 +172,18 @@ def top_inner_products(
         paired = visits.groupBy("group", "block").cogroup(copies.groupBy("for_group", "block"))
         return paired.applyInArrow(search_tile, _HITS)
 
-    nothing = F.lit(float("-inf"))
-    opening = spooled(hits(asked.withColumns({"block": F.lit(0).cast("bigint"), "to_beat": nothing})))
-    reached = opening.groupBy(F.col("query").alias("number")).agg(
-        F.when(F.count("*") == k, F.min("score")).alias("kth_score")
-    )
-    longest = offered.where(F.col("number") % block_rows == 0).select("block", F.col("length").alias("longest"))
-    later_visits = (
-        asked.join(reached, "number", "left")
-        .withColumn("to_beat", F.coalesce("kth_score", nothing))
-        .withColumn("block", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(total // block_rows + 1))))
-        .join(longest, "block")
-        .where(F.col("length") * F.col("longest") * (1 + SLACK) >= F.col("to_beat"))
-    )
-    ranked = first_per(opening.unionByName(hits(later_visits)), ["query"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    heads = offered.where(F.col("number") % block_rows == 0).select("block", F.col("length").alias("longest"))
+    in_reach = F.col("length") * F.col("longest") * (1 + SLACK) >= F.col("to_beat")
+    best, first, blocks = local_frame(spark, [], f"{_HITS}, place int"), 0, -(-total // block_rows)
+    while first < blocks:
+        end = min(max(first * WAVE_GROWTH, 1), blocks)
+        kth = best.where(F.col("place") == k).select(F.col("query").alias("number"), F.col("score").alias("kth"))
+        ranking = asked.join(kth, "number", "left").withColumn("to_beat", F.coalesce("kth", F.lit(float("-inf"))))
+        longest = heads.where(F.col("block") == first).first().longest
+        if (staying := ranking.withColumn("longest", F.lit(longest)).where(in_reach).drop("longest")).isEmpty():
+            break
+        wave = F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(end - 1)))
+        found = hits(staying.withColumn("block", wave).join(heads, "block").where(in_reach))
+        best = spooled(first_per(best.drop("place").unionByName(found), ["query"], [F.desc("score"), "vec_id"], k))
+        first = end
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")

@@ -27,6 +27,14 @@ def test_pruning_loses_nothing_over_many_blocks(spread):
     assert rows(found) == brute_force(given[::20], given, 10)
 
 
+def test_vectors_of_unequal_length_leave_few_pairs_to_score(spark):
+    chance, scored = np.random.default_rng(5), spark.sparkContext.accumulator(0)
+    given = list(enumerate((chance.normal(size=(6000, 8)) * chance.lognormal(4, 1, (6000, 1))).astype(int).tolist()))
+    found = top_inner_products(frame(VECTORS, given[::200]), frame(VECTORS, given), block_rows=40, scored=scored)
+    assert rows(found) == brute_force(given[::200], given, 10)
+    assert 30 * 10 < scored.value < 0.02 * 30 * 6000
+
+
 def test_odd_vectors_take_no_part_and_repeats_count():
     usable = [(1, [2, 1]), (1, [2, 1]), (2, [-3]), (3, []), (4, [1, 1, 5]), (5, [2_000_000_001, 1]), (6, [-2 * 10**9])]
     unusable = [(None, [9, 9]), (7, None), (8, [9, None])]

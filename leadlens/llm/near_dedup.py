@@ -7,7 +7,8 @@ A bucket is never expanded into all its pairs. Its members are first tried again
 joins a group of copies with one link each, and that is repeated while it pays. Only members that are
 then still in different components are compared with each other. That happens inside tiles of bounded
 size, first on signatures and then on texts, and a tile gives out only the links that join something.
-No bucket is capped, so the result is that of comparing every pair that shares a band.
+Pages made from one template fill buckets without being duplicates; an exact bound on what each can share
+spares comparing those. No bucket is capped, so the result is that of comparing every pair that shares a band.
 """
 
 from __future__ import annotations
@@ -143,11 +144,37 @@ class _Linker:
             .select("node", "other")
         )
 
+    def _distinctive(self, buckets: DataFrame) -> DataFrame:
+        """The members of some buckets that are `MinHash.is_distinctive` by the shingles that no other member has."""
+        nodes = self._members().join(buckets, "bucket", "left_semi").select("node").distinct()
+        texts = self.suspects.join(nodes, "node")
+        sets = texts.select("node", over_texts(self.method.sets, "array<bigint>", "text").alias("set"))
+        held = sets.select("node", F.size("set").cast("bigint").alias("size"), F.explode("set").alias("shingle"))
+        holders = held.groupBy("shingle").agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in ("node", "size")])
+        unshared = holders.where(F.col("n") == 1).groupBy("node", "size").count()
+        return spooled(unshared.where(self.method.is_distinctive(F.col("count"), F.col("size"))).select("node"))
+
+    def _sides(self, buckets: DataFrame) -> DataFrame:
+        """The open buckets' members. Those that are no outsiders need not be compared with each other.
+
+        They are the pivot's component, or in a bucket of many tiles the distinctive members, if those are more.
+        """
+        is_outsider = (F.col("component") != F.col("pivot.component")).alias("is_outsider")
+        members = self._members().join(buckets, "bucket").select("bucket", "members", "node", "weight", is_outsider)
+        if (crowded := buckets.where(F.col("outsiders") > BLOCK_ROWS)).isEmpty():
+            return members.withColumn("is_distinctive", F.lit(False))
+        marks = self._distinctive(crowded).withColumn("is_distinctive", F.lit(True))
+        members = spooled(members.join(marks, "node", "left").fillna(False))
+        counted = members.groupBy("bucket").agg(F.count_if(~F.col("is_distinctive")).alias("plain"))
+        templated = counted.join(crowded, "bucket").where("plain < outsiders").select("bucket", "plain")
+        is_outsider = F.when(F.isnull("plain"), F.col("is_outsider")).otherwise(~F.col("is_distinctive"))
+        sided = members.join(templated, "bucket", "left").where(~F.col("plain").eqNullSafe(0))
+        return sided.withColumn("is_outsider", is_outsider).drop("plain")
+
     def _remaining_links(self, buckets: DataFrame) -> DataFrame:
         """The links still missing. Texts go only to the tiles in which their signatures leave something to confirm."""
-        is_outsider = (F.col("component") != F.col("pivot.component")).alias("is_outsider")
-        largest = F.max(F.struct("members", "bucket")).over(Window.partitionBy("node")).alias("largest")
-        members = self._members().join(buckets, "bucket").select("bucket", "node", "weight", is_outsider, largest)
+        largest = F.max(F.struct("members", "bucket")).over(Window.partitionBy("node"))
+        members = self._sides(buckets).withColumn("largest", largest).drop("members")
         tiled = _meetings(spooled(members)).join(self._labelled().select("node", "component", "signature"), "node")
         wanted = _in_tiles(tiled, partial(_worth_confirming, self.method), tiled.schema.simpleString())
         with_texts = wanted.join(self.suspects.select("node", "text"), "node")
@@ -155,9 +182,13 @@ class _Linker:
 
 
 def _blocks(members: DataFrame) -> DataFrame:
-    """A `block` for each node. Nodes within two steps of the same large bucket share blocks, so that these are full."""
+    """A `block` for each node. Nodes within two steps of the same large bucket share blocks, so that these are full.
+
+    Distinctive nodes have blocks to themselves, as one outsider among them would make all the others meet.
+    """
     nearby = spooled(members.groupBy("bucket").agg(F.max("largest").alias("home")))
-    homes = spooled(members.join(nearby, "bucket").groupBy("node", "weight").agg(F.max("home")["bucket"].alias("home")))
+    home = F.xxhash64(F.max("home")["bucket"], F.max("is_distinctive")).alias("home")
+    homes = spooled(members.join(nearby, "bucket").groupBy("node", "weight").agg(home))
     sizes = homes.groupBy("home").agg(F.ceil(F.sum("weight") / BLOCK_ROWS).alias("blocks"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("blocks")))
     return spooled(join_to_one(homes, sizes, ["home"], "node").select("node", block.alias("block")))

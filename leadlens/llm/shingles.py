@@ -121,6 +121,20 @@ class MinHash:
         least = Fraction(self.threshold).limit_denominator()
         return (shared > 0) & (shared * least.denominator >= least.numerator * (sizes - shared))
 
+    def sets(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's `shingle_sets` as a list."""
+        found = list(shingle_sets(texts, self.shingle_words))
+        return lists(bounds_of([len(own) for own in found]), np.concatenate(found).view(np.int64))
+
+    def is_distinctive(self, unshared: Column, size: Column) -> Column:
+        """Whether so much of a set is its alone that it is not `similar` to any other set of which that holds.
+
+        Similar sets share `t / (1 + t)` of the sum of their sizes, and each of these can share under twice that
+        part of its own.
+        """
+        least = Fraction(self.threshold).limit_denominator()
+        return (size - unshared) * (least.denominator + least.numerator) < size * 2 * least.numerator
+
     def confirmed(self, left: pa.Array, right: pa.Array) -> pa.Array:
         """Whether each pair of texts is `similar` on its full sets."""
         pairs = zip(shingle_sets(left, self.shingle_words), shingle_sets(right, self.shingle_words))

@@ -45,6 +45,25 @@ def test_groups_are_those_of_comparing_every_pair(monkeypatch):
     assert rows(near_duplicate_groups(documents(texts).repartition(5), MinHash(2))) == brute_force(texts, 2)
 
 
+def test_pages_from_one_template_meet_only_the_few_that_could_be_duplicates(monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 16)
+    chance, meetings, visits = random.Random(4), near_dedup._meetings, []
+
+    def counting(members):
+        visits.append(meetings(members).count())
+        return meetings(members)
+
+    def page(own_words):
+        return template + [f"own{chance.getrandbits(60)}" for _ in range(own_words)]
+
+    monkeypatch.setattr(near_dedup, "_meetings", counting)
+    template = words(chance, 101)
+    said = [page(chance.randint(21, 24)) for _ in range(600)] + [page(12), page(13), page(13), page(14), page(5)]
+    texts = [" ".join(some) for some in [*said, said[0] + ["more"], said[1][1:]]]
+    assert rows(near_duplicate_groups(documents(texts), MinHash(2))) == brute_force(texts, 2)
+    assert sum(visits) < 2 * len(texts)
+
+
 def test_odd_rows_have_their_stated_groups():
     given = ODD_ROWS + [(7, "one\ttwo"), (8, VERY_LONG + " more"), (None, "ONE two"), (9, "")]
     assert rows(near_duplicate_groups(with_extras(frame(DOCS, given), "kept")), "doc_id", "component_id", "kept") == [

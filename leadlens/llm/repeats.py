@@ -26,6 +26,7 @@ from leadlens.llm.arrays import bounds_of, bytes_of, cut_bytes, lists, mixed, ow
 from leadlens.llm.frames import boxed, text_or_empty, unboxed
 from leadlens.llm.words import Words
 from leadlens.llm.workers import over_texts
+from leadlens.operators.frames import probably_among
 from leadlens.session import spooled
 
 UNITS = ("paragraph", "line", "sentence")
@@ -37,7 +38,7 @@ MIN_WINDOW_WORDS = 25
 
 _DOCUMENT = ["rank", "variant"]
 _DIGESTS_TYPE = "units array<bigint>, lines array<bigint>, anchors array<bigint>"
-_CUT_TYPE = "text string, removed array<struct<start: bigint, end: bigint>>"
+_CUT_TYPE = "text string, removed array<struct<start: bigint, end: bigint, kind: string>>"
 
 
 @dataclass(frozen=True)
@@ -176,9 +177,11 @@ def _cut(
 ) -> pa.Array:
     batch = _Batch(texts)
     going = _passages(batch, unit, width, min_words, seen_before)
+    passage_words = bounds_of(going)
     if whole_lines:
         going |= batch.covered(*batch.lines().repeated(seen_before))
     first_words, end_words = batch.runs(going)
+    kinds = pc.if_else(passage_words[end_words] > passage_words[first_words], "passage", "line")
     data, text_bounds, words, rows = batch.data, batch.text_bounds, batch.words, batch.rows[first_words]
     starts = words.starts[first_words]
     ends = np.minimum(np.append(words.starts, len(data))[end_words], text_bounds[rows + 1])
@@ -194,7 +197,7 @@ def _cut(
     origin, start, end = (at - np.searchsorted(continuations, at) for at in (text_bounds[rows], starts, ends))
     return records(
         text=pc.if_else(texts.is_valid(), left.view(pa.large_string()).cast(pa.string()), None),
-        removed=lists(per_text, records(start=start - origin, end=end - origin)),
+        removed=lists(per_text, records(start=start - origin, end=end - origin, kind=kinds)),
     )
 
 
@@ -229,11 +232,13 @@ def remove_repeats(
 
     With sentences, any `min_words` consecutive words that came earlier go too, from the first word to the
     last, wherever sentences and lines end in either place. That takes `MIN_WINDOW_WORDS` words at least.
-    With `whole_lines`, every later copy of a whole line goes as well, however short it is.
+    With `whole_lines`, every later copy of a whole line goes as well, however short it is. A span that went
+    only for that reason has the `kind` `line`, and any other `passage`.
 
     Every row comes back, whatever is left of it; whole texts count, however long. A null text stays null
     and an empty one empty. Rows that share an id share its rank, so repeated rows get equal results.
     Null ids rank after the others, by a hash of their text. Other columns are kept, but for a `removed`.
+    An empty table stays empty.
     """
     if unit not in UNITS:
         raise ValueError(f"the unit must be one of {', '.join(UNITS)}")
@@ -246,7 +251,7 @@ def remove_repeats(
     shared = _shared(digests, F.concat("units", "lines"))
     if width:
         anchors = _per_document(_shared(digests, "anchors"), "anchors")
-        anchored = rows.select(*_DOCUMENT, "row.text").join(anchors, _DOCUMENT)
+        anchored = probably_among(rows.select(*_DOCUMENT, "row.text"), anchors, "rank").join(anchors, _DOCUMENT)
         windows = over_texts(partial(_window_digests, width), "array<bigint>", "text", "anchors")
         shared = shared.unionByName(_shared(spooled(anchored.select(*_DOCUMENT, windows.alias("windows"))), "windows"))
     later = _per_document(shared.where(F.col("rank") > F.col("earliest")), "seen_before")

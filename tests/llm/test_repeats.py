@@ -1,5 +1,8 @@
 import random
+import re
+from itertools import accumulate, groupby, pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
 from corpus_pipeline import cut_repeated_passages
@@ -13,7 +16,7 @@ def cleaned(texts, **options):
     """The texts that are left, after checking that the spans say exactly what was cut."""
     found = rows(remove_repeats(documents(texts).repartition(3), **options), "doc_id", "text", "removed")
     for doc_id, left, removed in found:
-        cut = {place for start, end in removed for place in range(start, end)}
+        cut = {place for start, end, _ in removed for place in range(start, end)}
         assert left == "".join(letter for place, letter in enumerate(texts[doc_id]) if place not in cut)
     return [left for _, left, _ in found]
 
@@ -109,6 +112,51 @@ def test_the_query_and_the_pipeline_keep_only_the_first_copy_of_a_short_line(spa
     assert rows(cut_repeated_passages(spark, docs, str(tmp_path))) == left
 
 
+def test_lines_and_passages_together_are_cut_as_brute_force_says(spark, tmp_path):
+    chance = random.Random(17)
+    stock = [prose(chance, number % 5 + 1) for number in range(90)]
+
+    def line():
+        return chance.choice(["{0}", "{0}", "own{1} {0} own{1}."]).format(chance.choice(stock), chance.getrandbits(60))
+
+    def repeated(kind, said, spans):
+        places = set()
+        for first, end in spans:
+            places.update(range(first, end) if (kind, *said[first:end]) in seen else ())
+            seen.add((kind, *said[first:end]))
+        return places
+
+    texts = ["\n".join(line() for _ in range(chance.randint(1, 6))) for _ in range(120)]
+    seen, expected = set(), []
+    for text in texts:
+        said = text.split()
+        lines, sentences = (pairwise(accumulate([0] + [len(one.split()) for one in text.split(end)])) for end in "\n.")
+        again = repeated("sentence", said, sentences)
+        again |= repeated("window", said, [(at, at + 25) for at in range(len(said) - 24)])
+        runs = [list(run) for is_again, run in groupby(range(len(said)), again.__contains__) if is_again]
+        cut = repeated("line", said, lines).union(*[run for run in runs if len(run) >= 25])
+        expected.append([word for place, word in enumerate(said) if place not in cut])
+    documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows(texts_without_repeats(spark, str(tmp_path)), "doc_id", "text", "removed")
+    assert [left.split() for _, left, _ in found] == expected
+    kinds = {(kind, len(texts[n][start:end].split()) >= 25) for n, _, removed in found for start, end, kind in removed}
+    assert kinds == {("line", False), ("passage", True)}
+
+
+def test_no_later_copy_of_fifty_one_words_survives_in_the_supplied_documents(spark, data):
+    given = pq.read_table(f"{data}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
+    found, seen, repeats = rows(texts_without_repeats(spark, data), "doc_id", "removed"), set(), 0
+    for text, (_, removed) in zip(given, found, strict=True):
+        said = list(re.finditer(r"\S+", text, re.ASCII))
+        spelled = [word[0] for word in said]
+        for first in range(len(said) - 50):
+            if (run := hash(tuple(spelled[first : first + 51]))) in seen:
+                repeats += 1
+                assert any(start <= said[first].start() and said[first + 50].end() <= end for start, end, _ in removed)
+            seen.add(run)
+    assert repeats
+
+
 def test_odd_rows_all_come_back():
     given = ODD_ROWS + [(6, VERY_LONG + "\nthe end"), (None, "one two"), (9, "A text without an id")]
     result = remove_repeats(with_extras(frame(DOCS, given), "removed", "rank", "cut"), unit="line", min_words=1)

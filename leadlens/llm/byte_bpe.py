@@ -128,7 +128,7 @@ class ByteBpe:
     """Encodes and decodes with the vocabulary in a `.tiktoken` rank file. Neither shuffles.
 
     Both give one row for each row given, repeats and null ids included, and keep the other columns;
-    the column that they add replaces any of the same name.
+    the column that they add replaces any of the same name. An empty table stays empty.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str | Path) -> None:

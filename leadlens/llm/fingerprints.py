@@ -119,6 +119,7 @@ def likeness(old_tree: ColumnOrName, new_tree: ColumnOrName) -> Column:
 def fingerprint(docs: DataFrame, text: str = "text", tree: str = "tree") -> DataFrame:
     """Adds the `merkle_tree` of each whole text, however long, as the column that `tree` names.
 
-    Every row is kept, repeats and null ids included, and a column of that name is replaced.
+    Every row is kept, repeats and null ids included, and a column of that name is replaced. A null text
+    is empty, equal texts have equal trees, and an empty table stays empty.
     """
     return docs.withColumn(tree, merkle_tree(text))

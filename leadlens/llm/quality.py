@@ -132,7 +132,7 @@ def grade_quality(docs: DataFrame, model: OrdinalModel, min_grade: int = 1, min_
     Whole texts are graded, however long, with no shuffle; a null text is graded as an empty one. Every
     row comes back, repeats and null ids included, and a probability equal to `min_probability` is kept.
     A model that saw no ratings keeps everything, with a null expected grade. Other columns are kept,
-    but for any with the name of an added one.
+    but for any with the name of an added one. An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     returns = "expected_grade double, tail_probability double"

@@ -66,6 +66,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     Every page row comes back once, repeats and null ids included. Its other columns are kept, but for
     any with the name of an added one.
+    A URL is read whole, however long, and an empty table stays empty.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {', '.join(VERDICTS)}")

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,3 +69,14 @@ def test_an_empty_table_stays_empty_and_the_plan_needs_no_python_or_shuffle(spar
     assert fingerprint(documents([])).isEmpty()
     fingerprint(spark.range(3).select(F.col("id").cast("string").alias("text"))).explain()
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
+
+
+def test_likeness_and_edits_are_those_of_counting_common_lines():
+    chance, stock = random.Random(9), [*LINES[:12], "", ""]
+    pairs = [["\n".join(chance.choices(stock, k=chance.randrange(25))) for _ in range(2)] for _ in range(200)]
+    for (old, new), (changes, share) in zip(pairs, compared(*map(tuple, pairs)), strict=True):
+        before, after = (Counter(text.split("\n")) for text in (old, new))
+        common = sum(len(line) + 1 for line in (before & after).elements())
+        assert share == pytest.approx(2 * common / (len(old) + len(new) + 2))
+        sides = Counter(side for side, _ in changes)
+        assert (sides[REMOVED], sides[ADDED]) == ((before - after).total(), (after - before).total())

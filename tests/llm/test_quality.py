@@ -1,11 +1,13 @@
+import math
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from leadlens.llm.arrays import Sparse
 from leadlens.llm.frames import labelled_sample
-from leadlens.llm.quality import grade_quality, train_quality
+from leadlens.llm.quality import OrdinalModel, grade_quality, train_quality
 from tests.llm.corpus import DOCS, ODD_ROWS, documents, junk, with_extras
 from tests.support import frame, rows
 
@@ -60,3 +62,23 @@ def test_the_sample_is_bounded_and_counts_each_example_once(rated):
     ratings = frame(RATINGS, [(1, 0), (1, 2), (2, 2), (3, 1), (4, 1), (None, 1)])
     assert rows(labelled_sample(docs, ratings, "quality", 3), "doc_id", "label", "text") == [(1, 2, "a"), (3, 1, "")]
     assert labelled_sample(rated, rated, "quality", 50).count() == 50
+
+
+def test_the_fit_is_where_a_plain_likelihood_has_no_slope():
+    chance = np.random.default_rng(2)
+    inputs = chance.random((80, 3))
+    levels = np.digitize(inputs @ [4, -3, 1] + chance.logistic(size=80), [0, 1, 2.5])
+    features = Sparse(np.arange(0, 241, 3), np.tile(np.arange(3), 80), inputs.ravel())
+    fitted = OrdinalModel.fit(features, np.array(list(GRADES))[levels], penalty=0.5)
+
+    def at_least(point, row):
+        return [1, *[1 / (1 + math.exp(threshold - row @ point[:3])) for threshold in point[3:]], 0]
+
+    def loss(point):
+        chances = [at_least(point, row)[level] - at_least(point, row)[level + 1] for row, level in zip(inputs, levels)]
+        return 0.25 * point[:3] @ point[:3] - sum(map(math.log, chances))
+
+    best = np.append(fitted.weights[:3], fitted.thresholds)
+    assert max(abs(loss(best + nudge) - loss(best - nudge)) / 2e-5 for nudge in 1e-5 * np.eye(6)) < 0.05
+    assert all(loss(best + nudge) > loss(best) for nudge in chance.normal(0, 0.05, (50, 6)))
+    assert np.allclose(fitted.at_least(features), [at_least(best, row)[:-1] for row in inputs])

@@ -12,6 +12,31 @@ def test_the_permutation_is_one(total):
     assert sorted(permuted(np.arange(total), total, seed=-7)) == list(range(total))
 
 
+def plain_place(number, total, seed):
+    """Eight Feistel steps on whole numbers, with SplitMix64 as the step function, walking the cycle until inside."""
+
+    def scrambled(value):
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value % 2**64 ^ value % 2**64 >> shift) * factor % 2**64
+        return value
+
+    side = 2
+    while side * side < total:
+        side *= 2
+    while True:
+        left, right = divmod(number, side)
+        for step in range(1, 9):
+            left, right = right, left ^ scrambled(right + scrambled(scrambled(seed) + step)) % side
+        if (number := left * side + right) < total:
+            return number
+
+
+@pytest.mark.parametrize(("total", "seed"), [(1, 0), (17, -7), (500, 9), (10**15, 2**70)])
+def test_the_permutation_is_that_of_a_plain_feistel_network(total, seed):
+    numbers = range(0, total, max(total // 500, 1))
+    assert permuted(np.array(numbers), total, seed).tolist() == [plain_place(number, total, seed) for number in numbers]
+
+
 def test_the_permutation_scatters_and_depends_on_its_seed():
     numbers = np.arange(10_000)
     one, other = (permuted(numbers, len(numbers), seed) for seed in (0, 1))
@@ -21,7 +46,8 @@ def test_the_permutation_scatters_and_depends_on_its_seed():
 
 def test_a_rows_place_follows_from_its_number_however_the_input_is_partitioned():
     docs = frame("doc_id bigint", [(3 * number - 50,) for number in range(500)])
-    expected = [(3 * number - 50, at % 24, at // 24) for number, at in enumerate(permuted(np.arange(500), 500, 9))]
+    places = [plain_place(number, 500, 9) for number in range(500)]
+    expected = [(3 * number - 50, at % 24, at // 24) for number, at in enumerate(places)]
     for partitions in (1, 7):
         assert rows(assign_shards(docs.repartition(partitions), 24, seed=9)) == expected
 

@@ -121,8 +121,9 @@ def reopen_tier_splits(store: ReportStore, sources: SourceTables, days: Sequence
     """
     split = store.ledger.read().where((F.col("kind") == "quality_by_tier") & (F.col("status") == OK))
     if split_days := distinct_days(split):
-        applicants = _on(sources["lead_metrics"], split_days).select("business_date", "application_id").distinct()
-        pinged = _on(sources["pings"], days).select("application_id").distinct()
+        pinged = checkpointed(_on(sources["pings"], days).select("application_id").distinct())
+        history = _on(sources["lead_metrics"], split_days).select("business_date", "application_id")
+        applicants = probably_among(history, pinged, "application_id").distinct()
         store.ledger.outdate("quality_by_tier", distinct_days(applicants.join(pinged, "application_id")))
 
 

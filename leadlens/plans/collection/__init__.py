@@ -44,7 +44,7 @@ def collect_ping_log(
 
 
 def collect_tier_report(
-    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = CONFIGURED
 ) -> DataFrame:
     """Parse the tier report's fetches into daily tier rows, totals and rejects."""
     feeds, store = Feeds(spark, data_dir), _store(spark, out_dir, settings)
@@ -53,7 +53,7 @@ def collect_tier_report(
 
 
 def collect_affiliate_reports(
-    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = CONFIGURED
 ) -> DataFrame:
     """Parse the external and the internal affiliate report into daily rows, side by side."""
     feeds, store = Feeds(spark, data_dir), _store(spark, out_dir, settings)
@@ -98,7 +98,7 @@ def latest_fresh_reports(
 
 
 def collect_lead_quality(
-    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = CONFIGURED
 ) -> DataFrame:
     """Reduce applicants' metrics to daily counts by metric, band and result."""
     feeds, store = Feeds(spark, data_dir), _store(spark, out_dir, settings)
@@ -107,7 +107,7 @@ def collect_lead_quality(
 
 
 def collect_quality_by_affiliate(
-    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = CONFIGURED
 ) -> DataFrame:
     """Daily band counts for each affiliate that the day's reports show as active."""
     feeds, store = Feeds(spark, data_dir), _store(spark, out_dir, settings)
@@ -119,7 +119,7 @@ def collect_quality_by_affiliate(
 
 
 def collect_quality_by_tier(
-    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = CONFIGURED
 ) -> DataFrame:
     """Daily band counts of the applicants that each tier was offered, by what it did with them."""
     feeds, store = Feeds(spark, data_dir), _store(spark, out_dir, settings)
@@ -156,7 +156,7 @@ def ping_days_of_applicants(spark: SparkSession, data_dir: str, staging_dir: str
 
 
 def refresh_lookups(
-    spark: SparkSession, data_dir: str, settings: Settings = CONFIGURED, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = CONFIGURED
 ) -> DataFrame:
     """Replace the stored affiliate and tier lookups, and list both."""
     feeds, store = Feeds(spark, data_dir), _store(spark, out_dir, settings)

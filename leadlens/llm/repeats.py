@@ -201,8 +201,11 @@ def _cut(
     )
 
 
-def _shared(stored: DataFrame, digests: ColumnOrName) -> DataFrame:
-    """A row for each of a document's digests that another rank has too, with the `earliest` rank that has it."""
+def _shared(stored: DataFrame, digests: ColumnOrName, mostly_unique: bool = False) -> DataFrame:
+    """A row for each of a document's digests that another rank has too, with the `earliest` rank that has it.
+
+    If they are `mostly_unique`, a membership filter keeps the unique ones from being shuffled a second time.
+    """
     held = stored.select(*_DOCUMENT, F.explode(digests).alias("digest"))
     # Both sides of each join are read from storage, so adaptive execution can split a hot digest or a hot id.
     earliest = spooled(
@@ -211,7 +214,7 @@ def _shared(stored: DataFrame, digests: ColumnOrName) -> DataFrame:
         .where(F.col("earliest") < F.col("latest"))
         .drop("latest")
     )
-    return held.join(earliest, "digest")
+    return (probably_among(held, earliest, "digest") if mostly_unique else held).join(earliest, "digest")
 
 
 def _per_document(held: DataFrame, name: str) -> DataFrame:
@@ -248,9 +251,9 @@ def remove_repeats(
 
     found = over_texts(partial(_digests, unit, width, whole_lines), _DIGESTS_TYPE, "row.text")
     digests = spooled(rows.select(*_DOCUMENT, found.alias("found")).select(*_DOCUMENT, "found.*"))
-    shared = _shared(digests, F.concat("units", "lines"))
+    shared = _shared(digests, F.concat("units", "lines"), mostly_unique=True)
     if width:
-        anchors = _per_document(_shared(digests, "anchors"), "anchors")
+        anchors = _per_document(_shared(digests, "anchors", mostly_unique=True), "anchors")
         anchored = probably_among(rows.select(*_DOCUMENT, "row.text"), anchors, "rank").join(anchors, _DOCUMENT)
         windows = over_texts(partial(_window_digests, width), "array<bigint>", "text", "anchors")
         shared = shared.unionByName(_shared(spooled(anchored.select(*_DOCUMENT, windows.alias("windows"))), "windows"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,10 @@ class EventLog:
     Every `compact_every` batches the appended rows move to their `buckets`, which take runs of `ids_per_run`
     consecutive ids in turn. Where ids rise with time, a batch thus reads the ids of few buckets. Where they
     are random it reads them all, though it shuffles and writes no more, and one bucket makes the fewest files.
+
+    Each such move gives a bucket one more folder, which every later batch would have to list and open. So
+    `fan_in` folders of one `level` are merged into one of the next. Both a bucket's folders and the times that
+    a row is written then grow with the logarithm of the stream's age.
     """
 
     folder: str
@@ -44,9 +49,14 @@ class EventLog:
     compact_every: int = 64
     buckets: int = 4096
     ids_per_run: int = 1 << 22
+    fan_in: int = 8
+
+    def __post_init__(self) -> None:
+        if self.fan_in < 2:
+            raise ValueError("a merge takes at least two folders")
 
     def table(self, spark: SparkSession) -> PublishedTable:
-        return PublishedTable(spark, f"{self.folder}/events", ["bucket"])
+        return PublishedTable(spark, f"{self.folder}/events", ["bucket", "level"])
 
     def _bucket(self) -> Column:
         return F.pmod(F.expr(f"event_id div {self.ids_per_run:d}"), F.lit(self.buckets))
@@ -70,13 +80,14 @@ class EventLog:
                 arrived.join(held, "event_id", "left")
                 .where(is_new | (F.col("loaded_utc") < F.col("held_utc")))
                 .withColumns({"date_key": day, "bucket": F.when(is_new, NEW).otherwise(CORRECTIONS).cast("bigint")})
+                .withColumn("level", F.lit(0))
                 .drop("held_utc")
             )
         if (batch_id + 1) % self.compact_every == 0:
             self.compact(batch.sparkSession)
 
     def compact(self, spark: SparkSession) -> None:
-        """Move the waiting events to their buckets. Only a bucket with a beaten copy in it is rewritten.
+        """Move the waiting events to their buckets. Only a bucket with a beaten copy in it is rewritten whole.
 
         A running stream does this by itself, and nothing else may write to its table meanwhile.
         """
@@ -86,10 +97,21 @@ class EventLog:
             moving = [NEW, CORRECTIONS, *corrections.agg(F.collect_set(self._bucket())).first()[0]]
             standing = _unbeaten(table.read(bucket=moving), corrections)
             table.append(standing.withColumn("bucket", self._bucket()), bucket=moving)
+        self._merge_folders(table)
+
+    def _merge_folders(self, table: PublishedTable) -> None:
+        """Each merge is published in one step, so a stop between two levels only leaves the rest to the next run."""
+        level = 0
+        while level <= max(map(int, table.partition_values("level")), default=-1):
+            folders = Counter(int(bucket) for bucket, _ in table.published_files("bucket", level=[level]))
+            if crowded := [bucket for bucket in folders if folders[bucket] >= self.fan_in]:
+                scope = {"bucket": crowded, "level": [level]}
+                table.append(table.read(**scope).withColumn("level", F.lit(level + 1)), **scope)
+            level += 1
 
     def start(self, stage_events: DataFrame, every: str | None = None) -> StreamingQuery:
         return runner.start(self.aggregate(stage_events), self.apply, self.folder, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
         events = self.table(spark).read()
-        return _unbeaten(events, events.where(F.col("bucket") == CORRECTIONS)).drop("bucket")
+        return _unbeaten(events, events.where(F.col("bucket") == CORRECTIONS)).drop("bucket", "level")

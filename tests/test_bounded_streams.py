@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from leadlens.operators import pings
 from leadlens.sources.published import PublishedTable
@@ -171,3 +172,35 @@ def test_the_state_drops_a_redelivery_and_compaction_rewrites_only_a_beaten_buck
     assert rows_per_write(job.table(session)) == [25, 25, 1, 1, 11]
     assert job.table(session).partition_values("bucket") == {"0", "1", "2"}
     assert rows(job.read(session), "event_id", "stage_code") == [(event, 1 if event == 3 else 5) for event in range(26)]
+
+
+def test_a_buckets_folders_and_rewrites_grow_with_the_logarithm_of_its_age(session, tmp_path):
+    job, folders = EventLog(str(tmp_path), EXAMPLE.zone, compact_every=1, buckets=2, ids_per_run=1, fan_in=2), []
+    for batch in range(4):
+        job.apply(source("stage_events", [copy_of(2 * batch + bucket, 5) for bucket in (0, 1)]), batch)
+        folders.append(len(job.table(session).published_files("bucket", bucket=[0])))
+    assert folders == [1, 1, 2, 1]
+    # Each of the eight events is appended, moved to its bucket and merged twice.
+    assert sum(rows_per_write(job.table(session))) == 8 * 4
+
+    job.apply(source("stage_events", [copy_of(0, 1), copy_of(1, 9)]), 4)
+    assert rows(job.read(session), "event_id", "stage_code") == [(event, 5 if event else 1) for event in range(8)]
+    assert job.table(session).read().count() == 8
+
+
+def test_a_stop_between_two_merges_loses_nothing_and_the_next_run_finishes_them(session, tmp_path, monkeypatch):
+    job, append = EventLog(str(tmp_path), EXAMPLE.zone, buckets=1, fan_in=2), PublishedTable.append
+    for event, level in enumerate([0, 0, 1]):
+        place = {"bucket": F.lit(0).cast("bigint"), "level": F.lit(level)}
+        job.table(session).append(source("stage_events", [copy_of(event, 5)]).withColumns(place))
+
+    def stopping(table, merged, **scope):
+        append(table, merged, **scope)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(PublishedTable, "append", stopping)
+        job.compact(session)
+    assert job.table(session).partition_values("level") == {"1"} and column(job.read(session), "event_id") == [0, 1, 2]
+    job.compact(session)
+    assert job.table(session).partition_values("level") == {"2"} and column(job.read(session), "event_id") == [0, 1, 2]

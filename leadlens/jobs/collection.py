@@ -109,20 +109,26 @@ def collect_quality_by_tier(
     reported = checkpointed(_on(tier_rows, days).select("business_date", "tier_id", "processed"))
     kind, ready = "quality_by_tier", distinct_days(reported)
     wanted = _on(lead_metrics, ready)
-    their_pings = probably_among(ping_index.pruned(pings, wanted) if ping_index else pings, wanted, "application_id")
+    log = ping_index.pings.pruned(pings, wanted) if ping_index else pings
+    their_pings = probably_among(log, wanted, "application_id")
     counts = histograms.tier_counts(read_applicants(wanted, SPLIT_METRICS), their_pings, reported)
     store.ledger.record(kind, days, ready, NO_PARENT, store.replace(kind, {kind: counts}, days))
 
 
-def reopen_tier_splits(store: ReportStore, sources: SourceTables, days: Sequence[date]) -> None:
+def reopen_tier_splits(
+    store: ReportStore, sources: SourceTables, days: Sequence[date], ping_index: PingIndex | None = None
+) -> None:
     """Mark the tier split as outdated on every day whose applicants are among the pings of `days`.
 
-    An application can be pinged, or its pings delivered, days after its metrics were.
+    An application can be pinged, or its pings delivered, days after its metrics were. So the applicants
+    of every day that has a split are scanned, unless a `ping_index` tells which days can be concerned.
     """
     split = store.ledger.read().where((F.col("kind") == "quality_by_tier") & (F.col("status") == OK))
     if split_days := distinct_days(split):
-        pinged = checkpointed(_on(sources["pings"], days).select("application_id").distinct())
-        history = _on(sources["lead_metrics"], split_days).select("business_date", "application_id")
+        pings, metrics = _on(sources["pings"], days), sources["lead_metrics"]
+        pinged = checkpointed(pings.select("application_id").distinct())
+        concerned = ping_index.applicants.pruned(metrics, pings) if ping_index else metrics
+        history = _on(concerned, split_days).select("business_date", "application_id")
         applicants = probably_among(history, pinged, "application_id").distinct()
         store.ledger.outdate("quality_by_tier", distinct_days(applicants.join(pinged, "application_id")))
 
@@ -151,7 +157,7 @@ def collect(
         case "affiliates" | "internal_affiliates":
             collect_affiliate_report(store, sources["report_fetches"], reports.FEEDS[kind], days)
         case "lender_results":
-            reopen_tier_splits(store, sources, days)
+            reopen_tier_splits(store, sources, days, ping_index)
             collect_ping_log(store, sources["pings"], today, days)
         case "quality":
             collect_lead_quality(store, sources["lead_metrics"], days)

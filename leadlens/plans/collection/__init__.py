@@ -151,8 +151,8 @@ def collect_recent_tier_split(
 def ping_days_of_applicants(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Update the staged ping index, and tell from it on which days each day's applicants were pinged, how late."""
     feeds, index = Feeds(spark, data_dir), PingIndex(spark, staging_dir or new_folder(spark, "staging"))
-    index.refresh(feeds["pings"])
-    return index.days_of(feeds["lead_metrics"]).withColumn("days_later", F.datediff("ping_date", "business_date"))
+    index.pings.refresh(feeds["pings"])
+    return index.pings.days_of(feeds["lead_metrics"]).withColumn("days_later", F.datediff("ping_date", "business_date"))
 
 
 def refresh_lookups(

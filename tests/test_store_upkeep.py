@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlens.jobs.audit import file_inventory
-from leadlens.jobs.collection import catch_up, collect_quality_by_tier
+from leadlens.jobs.collection import catch_up, collect_quality_by_tier, reopen_tier_splits
 from leadlens.jobs.ledger import KINDS
 from leadlens.jobs.ping_index import PingIndex
 from leadlens.jobs.store import PARTITIONING, ReportStore
@@ -126,6 +126,13 @@ def test_a_stale_report_never_stands_in_for_a_fresh_one(spark, tmp_path):
     assert rows(fresh, "shard_id", "fetch_id", "revenue") == [(1, None, None), (2, 4, 4), (3, 3, 0)]
 
 
+def blank_unnoticed(file, scratch):
+    """Damage made up for the tests: the file keeps its size and time, so only a job that opens it fails."""
+    as_listed = shutil.copy2(file, scratch / "as_listed")
+    overwrite(file, bytes(file.stat().st_size))
+    shutil.copystat(as_listed, file)
+
+
 def test_a_one_day_split_reads_only_the_ping_days_that_the_index_names(spark, store, tmp_path):
     def deliver(*pinged):
         log = source("pings", [ping(ago(back), application_id=name, tier_id=1) for name, back in pinged])
@@ -141,14 +148,37 @@ def test_a_one_day_split_reads_only_the_ping_days_that_the_index_names(spark, st
     deliver(("a", 300), ("a", 5), ("b", 5), ("b", 4), (None, 4), ("a", 0))
     assert pairs() == [3]
     for unneeded in tmp_path.glob(f"pings.parquet/business_date={ago(4)}/part-*"):
-        as_listed = shutil.copy2(unneeded, tmp_path / "as_listed")
-        overwrite(unneeded, bytes(unneeded.stat().st_size))
-        shutil.copystat(as_listed, unneeded)
+        blank_unnoticed(unneeded, tmp_path)
     deliver(("a", 90), ("a", 5))
     assert pairs() == [5]
     assert PublishedTable(spark, f"{tmp_path}/staging/ping_index/entries").read().count() == 6
 
 
+def test_new_pings_reopen_their_applicants_splits_without_reading_other_days(spark, store, tmp_path):
+    def deliver(feed, delivered):
+        source(feed, delivered).write.mode("append").partitionBy("business_date").parquet(f"{tmp_path}/{feed}.parquet")
+
+    def applied(*applications):
+        deliver("lead_metrics", [applicant({}, ago(back), application_id=name) for name, back in applications])
+
+    def reopened(index):
+        store.ledger.record("quality_by_tier", split_days)
+        reopen_tier_splits(store, SourceTables(spark, str(tmp_path)), [YESTERDAY], index)
+        return column(store.ledger.read().where("outdated"), "business_date")
+
+    split_days, index = [ago(back) for back in range(2, 10)], PingIndex(spark, f"{tmp_path}/staging")
+    pinged = [("a", 1), ("late", 1), (None, 1), ("b", 4)]
+    deliver("pings", [ping(ago(back), application_id=name) for name, back in pinged])
+    applied(("a", 9), ("a", 2), ("b", 4), (None, 4))
+    assert reopened(index) == reopened(None) == [ago(9), ago(2)]
+    for unneeded in tmp_path.glob(f"lead_metrics.parquet/business_date={ago(4)}/part-*"):
+        blank_unnoticed(unneeded, tmp_path)
+    applied(("late", 7))
+    assert reopened(index) == [ago(9), ago(7), ago(2)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        reopened(None)
+
+
 def test_each_kind_of_loss_strikes_only_its_own_day(spark, store):
     table, day = store.table("quality"), F.date_sub(F.lit(YESTERDAY), (F.col("id") % 5).cast("int"))
     spark.conf.set("spark.sql.files.maxRecordsPerFile", 500)

@@ -3,7 +3,7 @@
 A paragraph is a line. A section ends after an empty line, or after a paragraph whose digest says so,
 which one in eight does. Because the content decides, an inserted paragraph changes one section and
 leaves the later ones as they were. Two roots are equal exactly when the texts are; where they differ,
-only the sections that differ are opened. Nothing here shuffles, and no step is quadratic in a text.
+only the sections that differ are opened. No tree is shuffled, and no step is quadratic in a text.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions import ColumnOrName, column
+from leadlens.llm.successors import with_successor
 
 REMOVED, ADDED = -1, 1
 
@@ -123,3 +124,22 @@ def fingerprint(docs: DataFrame, text: str = "text", tree: str = "tree") -> Data
     is empty, equal texts have equal trees, and an empty table stays empty.
     """
     return docs.withColumn(tree, merkle_tree(text))
+
+
+def compare_with_next(docs: DataFrame) -> DataFrame:
+    """Each `doc_id`, `text` and `tree`, with the `next_text` by id and its `likeness` to that one as `near_next`.
+
+    Each text's tree is built once. Nulls, ties, long texts, other columns and an empty table are as in
+    `with_successor`; a lone document is its own successor, with a likeness of 1.
+    """
+    trees = with_successor(docs, tree=merkle_tree("text"))
+    return trees.withColumn("near_next", likeness("tree", "next_tree")).drop("next_tree")
+
+
+def compare_with_edited(docs: DataFrame) -> DataFrame:
+    """For rows with a `tree` and an `edited_text`, adds `edited_tree`, the `edits` and the likeness `near_edited`.
+
+    Rows are treated as in `fingerprint`, and columns with the names of the added ones are replaced.
+    """
+    added = {"edits": edits("tree", "edited_tree"), "near_edited": likeness("tree", "edited_tree")}
+    return fingerprint(docs, "edited_text", "edited_tree").withColumns(added)

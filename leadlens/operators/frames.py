@@ -69,6 +69,17 @@ def probably_among(
     return rows.join(F.broadcast(words), [block == F.col("_block"), *is_set], "semi")
 
 
+def probably_among_ids(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """`probably_among` for integer keys, whose range reaches the scan, so that older and newer files are skipped.
+
+    Keys that fill half of their range, as those of a sequence do, get no filter beyond that. It could drop
+    hardly more ids than it takes to build.
+    """
+    low, high, n_keys = keys.agg(F.min(key), F.max(key), F.count(key)).first()
+    in_range = rows.where(F.col(key).between(low, high))
+    return probably_among(in_range, keys, key, n_keys) if n_keys and high - low >= 2 * n_keys else in_range
+
+
 def as_rows(*rows: dict) -> Column:
     """A generator that turns each input row into one row per dict of columns and literals."""
     return F.inline(F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]))

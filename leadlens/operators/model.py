@@ -11,7 +11,7 @@ from leadlens.functions import ColumnOrName
 from leadlens.functions.labels import STAGES, stage_attribute
 from leadlens.functions.text import non_blank
 from leadlens.functions.times import date_key, financial_year, instant, local_time
-from leadlens.operators.frames import first_per, probably_among, stacked
+from leadlens.operators.frames import first_per, probably_among_ids, stacked
 from leadlens.session import local_frame
 from leadlens.settings import DateRange
 
@@ -23,14 +23,13 @@ def first_copies(stage_events: DataFrame, where: Column | None = None) -> DataFr
 
     `where` is tested on that copy, so it cannot simply be applied first: a copy that passes may lose to an
     earlier one that does not. Those rivals are found from a scan of ids and times alone, which drops other
-    ids before the shuffle. Where ids rise with time, the lowest one also lets that scan skip old history.
+    ids before the shuffle. Where ids rise with time, their range also lets that scan skip the rest of history.
     """
     if where is None:
         return first_per(stage_events, ["event_id"], ["loaded_utc"]).drop("place")
     wanted = stage_events.where(where).withColumn("wanted", F.lit(True))
-    lowest, copies = wanted.agg(F.min("event_id"), F.count("*")).first()
-    others = stage_events.where(~where.eqNullSafe(True) & (F.col("event_id") >= lowest))
-    rivals = probably_among(others.select("event_id", "loaded_utc"), wanted, "event_id", copies)
+    others = stage_events.where(~where.eqNullSafe(True)).select("event_id", "loaded_utc")
+    rivals = probably_among_ids(others, wanted, "event_id")
     firsts = first_per(stacked([wanted, rivals]), ["event_id"], ["loaded_utc", F.desc("wanted")])
     return firsts.where("wanted").drop("wanted", "place")
 

@@ -154,8 +154,9 @@ class Manifest:
         only that key and is not verified. Rows that are not shown cannot fail: `missing` finds those.
         """
         name, place = F.struct("key").alias("name"), F.struct("group", "position")
-        same = entries.groupBy(name, F.col("leaf").alias("shown")).agg(F.min(place).alias("same"))
-        first = same.groupBy("name").agg(F.min("same").alias("first"))
+        # Adaptive execution splits a hot key in a join with stored rows, but not in one with an aggregate.
+        same = spooled(entries.groupBy(name, F.col("leaf").alias("shown")).agg(F.min(place).alias("same")))
+        first = spooled(same.groupBy("name").agg(F.min("same").alias("first")))
         return (
             rows.select(F.col(self.key).alias("key"), self.leaf().alias("shown"))
             .select("*", name)

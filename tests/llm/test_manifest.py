@@ -1,4 +1,5 @@
 import hashlib
+import re
 from collections import defaultdict
 
 import pytest
@@ -86,3 +87,20 @@ def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none():
     assert Manifest().verify(nothing, Manifest().build(nothing)).collect() == []
     with pytest.raises(ValueError, match="fanout"):
         Manifest(fanout=1)
+
+
+def test_a_key_that_a_third_of_the_shown_rows_have_is_split_over_tasks(spark):
+    session, manifest = spark.newSession(), Manifest(fields=("doc_id", "text"))
+    scaled_down = {
+        "skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "skewJoin.skewedPartitionFactor": "2",
+        "advisoryPartitionSizeInBytes": "8k",
+        "coalescePartitions.enabled": "false",
+    }
+    for name, value in scaled_down.items():
+        session.conf.set(f"spark.sql.adaptive.{name}", value)
+    shown = session.range(6000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "string(id) AS text", "'en' AS lang")
+    judged = manifest.verify(shown, manifest.build(shown.where("text IN ('0', '1')")))
+    assert sorted(row.key for row in judged.collect() if row.verified) == [0, 1]
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"skew=true\) \[(?:cast\()?(\w+)", plan)) == {"name", "place"}

@@ -20,10 +20,14 @@ from leadlens.streaming import runner
 NEW, CORRECTIONS = -1, -2
 
 
-def _unbeaten(events: DataFrame, corrections: DataFrame) -> DataFrame:
+def _join_earlier(events: DataFrame, corrections: DataFrame, how: str) -> DataFrame:
     rivals = corrections.select(F.col("event_id").alias("rival_id"), F.col("loaded_utc").alias("rival_utc"))
     beaten = (F.col("rival_id") == F.col("event_id")) & (F.col("rival_utc") < F.col("loaded_utc"))
-    return events.join(rivals, beaten, "left_anti")
+    return events.join(rivals, beaten, how)
+
+
+def _unbeaten(events: DataFrame, corrections: DataFrame) -> DataFrame:
+    return _join_earlier(events, corrections, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -87,18 +91,32 @@ class EventLog:
             self.compact(batch.sparkSession)
 
     def compact(self, spark: SparkSession) -> None:
-        """Move the waiting events to their buckets. Only a bucket with a beaten copy in it is rewritten whole.
+        """Move the waiting events to their buckets, and drop the copies that they beat.
 
-        A running stream does this by itself, and nothing else may write to its table meanwhile.
+        Of a bucket, only the level that holds a beaten copy is rewritten, so correcting a recent event leaves
+        the history alone. A running stream does this by itself, and nothing else may write to its table meanwhile.
         """
         table = self.table(spark)
         if table.partition_values("bucket", bucket=[NEW, CORRECTIONS]):
             corrections = table.read(bucket=[CORRECTIONS])
-            moving = [NEW, CORRECTIONS, *corrections.agg(F.collect_set(self._bucket())).first()[0]]
-            standing = _unbeaten(table.read(bucket=moving), corrections)
-            table.append(standing.withColumn("bucket", self._bucket()), bucket=moving)
+            moving = self._beaten_buckets(table, corrections)
+            moving[0] = [NEW, CORRECTIONS, *moving.get(0, [])]
+            # The corrections move last, as they hide the beaten copies from readers until all of those are gone.
+            for level in sorted(moving, reverse=True):
+                scope = {"bucket": moving[level], "level": [level]}
+                table.append(_unbeaten(table.read(**scope), corrections).withColumn("bucket", self._bucket()), **scope)
         self._merge_folders(table)
 
+    def _beaten_buckets(self, table: PublishedTable, corrections: DataFrame) -> dict[int, list[int]]:
+        """For each level, the buckets in which it holds a beaten copy. Only ids and load times are read."""
+        extent = corrections.agg(F.min("event_id"), F.max("event_id"), F.collect_set(self._bucket()))
+        low, high, touched = extent.first()
+        if not touched:
+            return {}
+        stored = table.read(bucket=touched).where(F.col("event_id").between(low, high))
+        beaten = _join_earlier(stored, corrections, "left_semi")
+        return dict(beaten.groupBy("level").agg(F.collect_set("bucket")).collect())
+
     def _merge_folders(self, table: PublishedTable) -> None:
         """Each merge is published in one step, so a stop between two levels only leaves the rest to the next run."""
         level = 0

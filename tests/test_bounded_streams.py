@@ -204,3 +204,40 @@ def test_a_stop_between_two_merges_loses_nothing_and_the_next_run_finishes_them(
     assert job.table(session).partition_values("level") == {"1"} and column(job.read(session), "event_id") == [0, 1, 2]
     job.compact(session)
     assert job.table(session).partition_values("level") == {"2"} and column(job.read(session), "event_id") == [0, 1, 2]
+
+
+def layered_log(session, folder):
+    """Two buckets whose levels hold the events 0 to 39, 40 to 47 and 48 to 51, from the highest level down."""
+    job = EventLog(str(folder), EXAMPLE.zone, buckets=2, ids_per_run=1)
+    event = F.col("event_id")
+    place = {"bucket": event % 2, "level": F.when(event < 40, 2).when(event < 48, 1).otherwise(0)}
+    job.table(session).append(source("stage_events", [copy_of(number, 5) for number in range(52)]).withColumns(place))
+    return job
+
+
+def test_a_correction_rewrites_only_the_level_that_holds_the_beaten_copy(session, tmp_path):
+    job = layered_log(session, tmp_path)
+    job.apply(source("stage_events", [copy_of(41, 1), copy_of(50, 1), copy_of(3, 9)]), 0)
+    job.compact(session)
+    # The two corrections arrive, three events stay on level 1, and one on level 0 is joined by both corrections.
+    assert rows_per_write(job.table(session)) == [52, 2, 3, 3]
+    expected = [(event, 1 if event in (41, 50) else 5) for event in range(52)]
+    assert rows(job.table(session).read(), "event_id", "stage_code") == expected
+
+
+def test_readers_see_each_event_once_wherever_a_compaction_stops(session, tmp_path, monkeypatch):
+    job, append, earlier = layered_log(session, tmp_path), PublishedTable.append, (0, 41, 50)
+    batch = source("stage_events", [copy_of(event, 1) for event in earlier])
+    expected = [(event, 1 if event in earlier else 5) for event in range(52)]
+
+    def stopping(table, standing, **scope):
+        append(table, standing, **scope)
+        raise RuntimeError("stopped")
+
+    for beaten_left in (2, 1, 0):
+        job.apply(batch, 0)
+        with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+            patched.setattr(PublishedTable, "append", stopping)
+            job.compact(session)
+        assert rows(job.read(session), "event_id", "stage_code") == expected
+        assert job.table(session).read().count() == 52 + beaten_left

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leadlens.jobs.audit import file_inventory
 from leadlens.jobs.collection import catch_up, collect_quality_by_tier, reopen_tier_splits
 from leadlens.jobs.ledger import KINDS
-from leadlens.jobs.ping_index import PingIndex
+from leadlens.jobs.ping_index import DayIndex, PingIndex
 from leadlens.jobs.store import PARTITIONING, ReportStore
 from leadlens.plans import collection, site
 from leadlens.sources.catalog import SourceTables
@@ -154,6 +154,20 @@ def test_a_one_day_split_reads_only_the_ping_days_that_the_index_names(spark, st
     assert PublishedTable(spark, f"{tmp_path}/staging/ping_index/entries").read().count() == 6
 
 
+def test_the_index_keeps_few_folders_however_often_it_is_refreshed(spark, tmp_path):
+    index, folders = DayIndex(spark, f"{tmp_path}/index", "ping_date", max_folders=2), []
+    entries = PublishedTable(spark, f"{tmp_path}/index/entries")
+    for days in ([ago(300), ago(301), ago(5)], [ago(4)], [ago(4), ago(3)], [ago(2)], [ago(1)]):
+        log = source("pings", [ping(day, application_id=name) for day in days for name in ("a", str(day))])
+        log.write.mode("append").parquet(f"{tmp_path}/pings.parquet")
+        index.refresh(SourceTables(spark, str(tmp_path))["pings"])
+        folders.append(len(entries.published_files("month")))
+    assert folders == [2, 3, 2, 3, 2] and entries.read().count() == 14
+    assert len(list(tmp_path.glob(f"index/entries/*/month={ago(300).replace(day=1)}"))) == 1
+    found = index.days_of(source("lead_metrics", [applicant({}, ago(5), application_id="a")]))
+    assert rows(found, "ping_date", "applications") == [(ago(back), 1) for back in (301, 300, 5, 4, 3, 2, 1)]
+
+
 def test_new_pings_reopen_their_applicants_splits_without_reading_other_days(spark, store, tmp_path):
     def deliver(feed, delivered):
         source(feed, delivered).write.mode("append").partitionBy("business_date").parquet(f"{tmp_path}/{feed}.parquet")

@@ -17,6 +17,8 @@ from leadlens.streaming.runner import DailyView
 
 CELL = ("business_date", "local_hour", "affiliate_id")
 COUNTS = ("leads", "sold_leads")
+# Each batch with late pings opens all the folders of their day, and adds one.
+MAX_LATE_FOLDERS = 16
 
 
 def _placement(first: Column, sold: Column) -> Column:
@@ -61,10 +63,15 @@ class LeadCounts(DailyView):
         )
 
     def _fold_closed_days(self, groups: PublishedTable, newest: date, batch_id: int) -> None:
-        """When a new day begins, give each day outside the state one row per lead again, in one folder."""
+        """Give days outside the state one row per lead again, in one folder.
+
+        That is done when a new day begins, and meanwhile for a day that keeps getting late pings. A day is new if
+        it has no groups yet, so a stray ping dated years ahead does not put an end to it.
+        """
         folders = Counter(date.fromisoformat(day) for day, _ in groups.published_files("business_date"))
-        days = [day for day in folders if folders[day] > 1 and day <= newest - timedelta(days=self.open_days)]
-        if days and newest > max(folders):
+        closed = max([newest, *folders]) - timedelta(days=self.open_days)
+        allowed = MAX_LATE_FOLDERS if newest in folders else 1
+        if days := [day for day in folders if day <= closed and folders[day] > allowed]:
             folded = groups.read(business_date=days).where(F.col("batch_id") < batch_id).groupBy(*self.key)
             stamp = F.lit(batch_id - 1).cast("bigint").alias("batch_id")
             groups.replace(folded.agg(*self.combine(), stamp), business_date=days)

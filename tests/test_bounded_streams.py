@@ -124,6 +124,20 @@ def test_an_expired_day_of_leads_is_folded_into_one_folder(session, tmp_path):
     assert len(folded.inputFiles()) == 1 and column(folded, "first.created_local") == [f"{ago(9)}T07:00"]
 
 
+def test_leads_are_still_folded_after_a_ping_dated_years_ahead(session, tmp_path, monkeypatch):
+    def folders():
+        return len(job.groups(session).published_files("business_date", business_date=[YESTERDAY]))
+
+    monkeypatch.setattr("leadlens.streaming.leads.MAX_LATE_FOLDERS", 2)
+    job, stray = views.hourly_leads(str(tmp_path)), [ping(TODAY + timedelta(days=9000), "09:00", lead_id="a")]
+    moves = [[ping(YESTERDAY, f"0{hour}:00", lead_id="a", status_code=int(hour == 7))] for hour in (8, 7, 6, 5)]
+    replay(session, job, SCHEMAS["pings"], [stray, *moves])
+    assert folders() == 2
+    replay(session, job, SCHEMAS["pings"], [day_of_pings(TODAY)])
+    assert folders() == 1
+    assert rows(job.read(session)) == rows(pings.hourly_leads(source("pings", sum(moves, stray + day_of_pings(TODAY)))))
+
+
 def test_a_days_readings_leave_one_stored_and_none_in_state(session, tmp_path):
     def reading(number):
         about = {"reading": f"r{number}", "reading_no": number, "is_complete": False, "reading_rows": 2}

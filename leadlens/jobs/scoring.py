@@ -117,7 +117,8 @@ def score_values(
 ) -> DataFrame:
     """The revenue to expect from each offered applicant from `score_from` on. Writes `model` and `quality`."""
     revenue = money_total("cost", is_sold() & not_among("lender_id", excluded_lenders))
-    stated = applications.select("application_id", *_application_features())
+    # Both sides grow with the traffic, so neither may be broadcast.
+    stated = applications.select("application_id", *_application_features()).hint("merge")
     offered = pings.groupBy("application_id").agg(revenue.alias("target")).join(stated, "application_id", "left")
     rows = join_to_one(_banded(lead_metrics), offered, ["application_id"], "metric_id", keyed=lead_metrics)
     examples = _examples(rows, _metric_features() | _application_features(), score_from, (0.0,))

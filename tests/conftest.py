@@ -1,5 +1,6 @@
 import importlib
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -44,3 +45,24 @@ def small_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def data(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture
+def spooled_plans(monkeypatch, capsys):
+    """Watch a module's `spooled` or `checkpointed`, and collect the physical plan of each frame that it is given."""
+
+    def watch(target: str) -> list[str]:
+        module, _, name = target.rpartition(".")
+        keep, plans = getattr(importlib.import_module(module), name), []
+        explaining = threading.Lock()
+
+        def explained(df):
+            with explaining:
+                df.explain()
+                plans.append(capsys.readouterr().out)
+            return keep(df)
+
+        monkeypatch.setattr(target, explained)
+        return plans
+
+    return watch

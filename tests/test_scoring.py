@@ -58,3 +58,10 @@ def test_there_is_a_score_even_without_any_history(tmp_path):
     assert only(score_sales(newcomer, CUT, f"{tmp_path}/sale")).score == pytest.approx(0.5)
     offers = source("pings", [ping(CUT, application_id="a")])
     assert only(score_values(newcomer, source("applications"), offers, CUT, f"{tmp_path}/value")).expected_revenue == 0
+
+
+def test_no_table_of_applicants_is_broadcast_however_small_its_files_look(spark, small_data, tmp_path, spooled_plans):
+    plans = spooled_plans("leadlens.jobs.scoring.spooled")
+    lead_value_score(spark, small_data, out_dir=str(tmp_path))
+    (plan,) = plans
+    assert plan.count("SortMergeJoin") == 3 and "Broadcast" not in plan

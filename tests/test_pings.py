@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 from decimal import Decimal
 
@@ -59,6 +60,36 @@ def test_the_shared_passes_give_the_tables_of_the_single_operators(day):
         assert (table.dtypes, rows(table)) == (expected[name].dtypes, rows(expected[name])), name
 
 
+def test_only_pings_in_doubt_are_sorted_or_multiplied_and_the_counts_stay_exact(spooled_plans):
+    pick = random.Random(1).choice
+    offers = [
+        ping(
+            pick([YESTERDAY] * 5 + [ago(2)]),
+            pick(["09:00:01", "09:00:01.5", "09:00:02", "09:01:00", "09", "17:30:00", "24:00:00"]),
+            lead_id=pick([f"L{number // 2}"] * 9 + [None]),
+            application_id=pick([f"A{number}"] * 9 + [None]),
+            affiliate_id=pick([number % 3] * 9 + [None, -4]),
+            lender_id=pick([1, 2, None]),
+            tier_id=pick([*range(60, 70), None, -1, 511, 572, 2**40]),
+            status_code=pick([0, 1, 2, 3] * 4 + [None, -1, 63, 64]),
+            cost=pick([None, 2.5]),
+        )
+        for number in range(300)
+        for _ in range(number % 6)
+    ]
+    log = source("pings", offers)
+    log = log.unionByName(log.where("ping_id % 40 = 0"))
+    plans = spooled_plans("leadlens.operators.ping_rollup.checkpointed")
+    tables = count_tables(log)
+    costly = [plan for plan in plans if "Expand" in plan or "struct(created_local" in plan]
+    assert len(costly) == 2 and all("LeftSemi" in plan for plan in costly)
+
+    expected = {name: getattr(pings, name)(log) for name in tables if name != "ping_days"}
+    expected["ping_days"] = pings.day_totals(log).join(pings.day_marks(log), "business_date")
+    for name, table in tables.items():
+        assert (table.dtypes, rows(table)) == (expected[name].dtypes, rows(expected[name])), name
+
+
 def test_a_lead_counts_once_in_the_hour_and_affiliate_of_its_first_timed_ping(day):
     assert (
         rows(pings.hourly_leads(day), "local_hour", "affiliate_id", "leads", "sold_leads")

@@ -211,3 +211,24 @@ def test_splits_are_redone_when_their_metrics_or_pings_arrive_after_the_report(s
         collection.catch_up(store, SourceTables(spark, write_sources(tmp_path / name, **arrived)), TWO_DAYS, EXAMPLE)
     assert rows(store["quality_by_tier"], "tier_id", "band", "result", "n") == [(1, "25-34", "Sold", 1)]
     assert rows(store["quality_by_affiliate"], "affiliate_id", "band", "n") == [(1, "25-34", 1)]
+
+
+def test_a_run_parses_the_payloads_once_for_all_three_kinds_that_count_them(spark, store, tmp_path, monkeypatch):
+    read, parsed = collection.read_applicants, []
+
+    def counting(lead_metrics, *metrics):
+        parsed.append(lead_metrics.count())
+        return read(lead_metrics, *metrics)
+
+    monkeypatch.setattr(collection, "read_applicants", counting)
+    kinds = ["tiers", "affiliates", "quality", "quality_by_affiliate", "quality_by_tier"]
+    assert collection.catch_up(store, one_days_sources(spark, tmp_path / "sources"), TWO_DAYS, EXAMPLE, kinds) == []
+    assert parsed == [3]
+    assert [column(store[kind], "n") for kind in kinds[2:]] == [[2], [1], [2]]
+
+
+def test_parsed_applicants_take_in_further_days_without_doubling_any():
+    metrics = source("lead_metrics", [applicant({"Age": 30}, ago(days)) for days in (1, 2, 3)])
+    parsed = collection.ParsedApplicants()
+    for days in ([], [ago(2)], [ago(2), ago(1)], [ago(1)]):
+        assert column(parsed.on(metrics, days), "business_date") == days

@@ -222,3 +222,19 @@ def test_stored_sketches_still_answer_for_days_that_the_log_has_dropped(spark, t
         approx_distinct_leads(spark, write_sources(tmp_path / name, pings=log), out_dir=f"{tmp_path}/sketches")
     estimates = distinct_leads_in_range(spark, f"{tmp_path}/sketches")
     assert rows(estimates) == [("affiliate", 0, 6, 3, 0), ("all", None, 6, 3, 0)]
+
+
+def test_status_counts_check_the_hour_once_per_count_and_not_per_ping(spark, tmp_path, spooled_plans):
+    log = [
+        ping(YESTERDAY, "10:00:30", lead_id="a", affiliate_id=1, status_code=2),
+        ping(YESTERDAY, "10:00:10", lead_id="a", affiliate_id=2, status_code=2),
+        ping(YESTERDAY, "-1:00:00", lead_id="a", affiliate_id=2, status_code=2),
+        ping(YESTERDAY, "24:00:00", lead_id="b", affiliate_id=2, status_code=2),
+    ]
+    plans = spooled_plans("leadlens.operators.ping_rollup.checkpointed")
+    tables = count_tables(spark.read.parquet(f"{write_sources(tmp_path / 'sources', pings=log)}/pings.parquet"))
+    steps = [line for plan in plans for line in plan.splitlines() if "RLIKE(created_local" in line]
+    assert [line for line in steps if "AS local_hour" in line] == []
+    assert rows(tables["hourly_leads"], "local_hour", "affiliate_id", "leads") == [(10, 2, 1)]
+    assert rows(tables["hourly_sales"], "local_hour", "affiliate_id", "reached") == [(10, 1, 1), (10, 2, 1)]
+    assert rows(tables["pings_by_pair"], "affiliate_id", "pings") == [(1, 1), (2, 3)]

@@ -70,14 +70,17 @@ def _report_measures(kind: str) -> dict[str, Column]:
     return {name: F.col(name) for name in FEED_FIGURES[reports.FEEDS[kind]]}
 
 
+def _ping_measures() -> dict[str, Column]:
+    return {"pings": F.col("pings"), "sold": F.when(is_sold(), F.col("pings"))}
+
+
 def _stored_readings(store: ReportStore) -> dict[str, Reading]:
     def stored(kind: str, name: str, days: Sequence[date]) -> DataFrame | None:
         return store.table(name).read(**scope_of(kind, name, days)) if store.table(name).version() else None
 
-    counted = {"pings": F.col("pings"), "sold": F.when(is_sold(), F.col("pings"))}
     hourly = {"sold": F.col("sold"), "value": F.col("sold_value")}
     return {kind: (partial(stored, kind, KIND_TABLES[kind][0]), _report_measures(kind)) for kind in reports.KINDS} | {
-        "lender_results": (partial(stored, "lender_results", "pings_by_tier"), counted),
+        "lender_results": (partial(stored, "lender_results", "pings_by_tier"), _ping_measures()),
         "hourly": (partial(stored, "lender_results", "hourly_sales"), hourly),
     }
 
@@ -88,10 +91,16 @@ def _fresh_readings(sources: SourceTables) -> dict[str, Reading]:
         fetches = sources["report_fetches"].where(F.col("kind") == kind)
         return reports.report_items(reports.standing_reports(fetches, layout), layout)
 
-    sale = F.when(is_sold(), 1)
+    def statuses(days: Sequence[date]) -> DataFrame:
+        """Counted as integers first, because the sums that follow are wide decimals, which are slow to add."""
+        return sources["pings"].groupBy("business_date", "status_code").agg(F.count("*").alias("pings"))
+
+    def timed_sales(days: Sequence[date]) -> DataFrame:
+        return sources["pings"].where(is_sold() & is_timed())
+
     return {kind: (partial(items, kind), _report_measures(kind)) for kind in reports.KINDS} | {
-        "lender_results": (lambda days: sources["pings"], {"pings": F.lit(1), "sold": sale}),
-        "hourly": (lambda days: sources["pings"].where(is_timed()), {"sold": sale, "value": sale * F.col("cost")}),
+        "lender_results": (statuses, _ping_measures()),
+        "hourly": (timed_sales, {"sold": F.lit(1), "value": F.col("cost")}),
     }
 
 

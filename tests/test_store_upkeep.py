@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from leadlens.jobs.audit import file_inventory
+from leadlens.jobs.audit import _fresh_readings, file_inventory
 from leadlens.jobs.collection import catch_up, collect_quality_by_tier, reopen_tier_splits
 from leadlens.jobs.ledger import KINDS
 from leadlens.jobs.ping_index import DayIndex, PingIndex
@@ -262,3 +262,15 @@ def test_a_day_whose_source_is_unreadable_holds_up_no_other_repair(spark, store,
     outcome = site.repair_store(spark, store.folder, days=2, sources_dir=sources).where("recollected")
     assert rows(outcome, "business_date", "grade_after", "rows_after") == [(ago(2), "warn", 0), (ago(1), "ok", 1)]
     assert "FAILED_READ_FILE" in column(store.ledger.read().where("status = 'failed'"), "detail")[0]
+
+
+def test_an_audit_adds_up_counts_and_timed_sales_instead_of_every_ping():
+    log = [
+        *[ping(YESTERDAY, status_code=2, cost=9)] * 50,
+        ping(YESTERDAY, status_code=1, cost=5),
+        ping(YESTERDAY, "unknown", status_code=1, cost=7),
+    ]
+    readings = _fresh_readings({"pings": source("pings", log)})
+    for name, expected in {"lender_results": [(2, 2), (50, None)], "hourly": [(1, 5)]}.items():
+        read, sums = readings[name]
+        assert rows(read([YESTERDAY]).select(*sums.values())) == expected

@@ -5,8 +5,9 @@ in the lowest `doc_id`, at the lowest offset, stays. The others are cut out of t
 
 A passage may start and end inside sentences, so windows of consecutive words are compared as well. There
 is a window for every word, too many to group. Equal windows have the same anchor, the least digest of the
-shorter runs inside them, and neighbours mostly share theirs. Anchors are therefore grouped first, and then
-only the windows whose anchor another document has too, which loses no repeat.
+shorter runs inside them, and neighbours mostly share theirs, making up a stretch. Anchors are therefore grouped
+first. Where all of an anchor's stretches are alike, as inside a copied text, the later ones are repeats as a
+whole. Single windows are grouped only under the other anchors that documents share, which loses no repeat.
 """
 
 from __future__ import annotations
@@ -18,16 +19,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions import ColumnOrName
 from leadlens.llm.arrays import bounds_of, bytes_of, cut_bytes, lists, mixed, owners, records, spans
 from leadlens.llm.frames import boxed, text_or_empty, unboxed
 from leadlens.llm.words import Words
 from leadlens.llm.workers import over_texts
-from leadlens.operators.frames import probably_among
-from leadlens.session import spooled
+from leadlens.operators.frames import probably_among, stacked
+from leadlens.session import shuffles_released, spooled
 
 UNITS = ("paragraph", "line", "sentence")
 # Further than this from the end of its sentence, one word in `ANCHOR_ODDS` ends a unit too, chosen by its hash.
@@ -37,7 +37,7 @@ ANCHOR_ODDS = 6
 MIN_WINDOW_WORDS = 25
 
 _DOCUMENT = ["rank", "variant"]
-_DIGESTS_TYPE = "units array<bigint>, lines array<bigint>, anchors array<bigint>"
+_DIGESTS_TYPE = "units array<bigint>, lines array<bigint>, anchors array<bigint>, contents array<bigint>"
 _CUT_TYPE = "text string, removed array<struct<start: bigint, end: bigint, kind: string>>"
 
 
@@ -58,9 +58,18 @@ class _Pieces:
         kinds = pa.array(_within_row(self.digests, self.rows)).dictionary_encode().indices.to_numpy()
         return np.diff(np.maximum.accumulate(kinds), prepend=-1) > 0
 
+    def digests_by_text(self, n_texts: int) -> pa.Array:
+        return lists(np.searchsorted(self.rows, np.arange(n_texts + 1)), self.digests.view(np.int64))
+
     def distinct_digests(self, n_texts: int) -> pa.Array:
-        first = self.first_in_text()
-        return lists(np.searchsorted(self.rows[first], np.arange(n_texts + 1)), self.digests[first].view(np.int64))
+        return self.where(self.first_in_text()).digests_by_text(n_texts)
+
+    def stretches(self) -> tuple[_Pieces, np.ndarray]:
+        """Neighbours with the same digest joined into one piece, and the bounds of the pieces that each is made of."""
+        opens = np.ones(len(self.rows) + 1, bool)
+        opens[1:-1] = (self.digests[1:] != self.digests[:-1]) | (self.rows[1:] != self.rows[:-1])
+        bounds = np.flatnonzero(opens)
+        return replace(self.where(bounds[:-1]), ends=self.ends[bounds[1:] - 1]), bounds
 
     def among(self, listed: pa.Array) -> np.ndarray:
         """Whether each piece's digest is in the list given for its text. A null list is empty."""
@@ -96,8 +105,8 @@ class _Batch:
             opens[1:] |= (to_end > LONG_SENTENCE_WORDS) & (hashes % ANCHOR_ODDS == 0)
         bounds = np.flatnonzero(opens)
         in_unit = places - np.repeat(bounds[:-1], np.diff(bounds))
-        running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes + in_unit.astype(np.uint64)))])
-        return _Pieces(self.rows[bounds[:-1]], bounds[:-1], bounds[1:], np.diff(running[bounds]))
+        digests = _summed(hashes + in_unit.astype(np.uint64), bounds)
+        return _Pieces(self.rows[bounds[:-1]], bounds[:-1], bounds[1:], digests)
 
     def lines(self) -> _Pieces:
         """The lines, under digests that no other unit with the same words has."""
@@ -134,6 +143,11 @@ def _chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed(left) + right
 
 
+def _summed(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A digest of the values from each bound up to the next, whatever their order."""
+    return np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(values))])[bounds])
+
+
 def _sliding(combine: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, width: int) -> np.ndarray:
     """One value for every `width` consecutive ones, made by combining two shorter runs, which may overlap."""
     reached = 1
@@ -150,22 +164,33 @@ def _within_row(digests: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def _digests(unit: str, width: int | None, whole_lines: bool, texts: pa.Array) -> pa.Array:
     batch, nothing = _Batch(texts), lists(np.zeros(len(texts) + 1, int), np.empty(0, np.int64))
+    anchors = contents = nothing
+    if width:
+        stretches, bounds = batch.anchors(width).stretches()
+        anchors = stretches.digests_by_text(len(texts))
+        contents = replace(stretches, digests=_summed(batch.windows(width).digests, bounds)).digests_by_text(len(texts))
     return records(
         units=batch.units(unit).distinct_digests(len(texts)),
         lines=batch.lines().distinct_digests(len(texts)) if whole_lines else nothing,
-        anchors=batch.anchors(width).distinct_digests(len(texts)) if width else nothing,
+        anchors=anchors,
+        contents=contents,
     )
 
 
 def _window_digests(width: int, texts: pa.Array, shared_anchors: pa.Array) -> pa.Array:
     batch = _Batch(texts)
-    return batch.windows(width).where(batch.anchors(width).among(shared_anchors)).distinct_digests(len(texts))
+    stretches, bounds = batch.anchors(width).stretches()
+    wanted = np.repeat(stretches.among(shared_anchors), np.diff(bounds))
+    return batch.windows(width).where(wanted).distinct_digests(len(texts))
 
 
 def _passages(batch: _Batch, unit: str, width: int | None, min_words: int, seen_before: pa.Array) -> np.ndarray:
     """Whether each word is in a run of repeated units and windows that is long enough to remove."""
     repeated = batch.covered(*batch.units(unit).repeated(seen_before))
     if width:
+        stretches, _ = batch.anchors(width).stretches()
+        copied = stretches.where(stretches.among(seen_before))
+        repeated |= batch.covered(copied.firsts, copied.ends)
         repeated |= batch.covered(*batch.windows(width).repeated(seen_before))
     firsts, ends = batch.runs(repeated)
     long_enough = ends - firsts >= min_words
@@ -201,25 +226,46 @@ def _cut(
     )
 
 
-def _shared(stored: DataFrame, digests: ColumnOrName, mostly_unique: bool = False) -> DataFrame:
-    """A row for each of a document's digests that another rank has too, with the `earliest` rank that has it.
+def _held(stored: DataFrame, digests: Column) -> DataFrame:
+    return stored.select(*_DOCUMENT, F.explode(digests).alias("digest"))
+
 
-    If they are `mostly_unique`, a membership filter keeps the unique ones from being shuffled a second time.
+def _shared(held: DataFrame, *about: Column) -> DataFrame:
+    """The rows whose digest another rank has too, with the `earliest` rank that has it and any aggregates `about` it.
+
+    A membership filter keeps the unique digests from being shuffled a second time.
     """
-    held = stored.select(*_DOCUMENT, F.explode(digests).alias("digest"))
     # Both sides of each join are read from storage, so adaptive execution can split a hot digest or a hot id.
     earliest = spooled(
         held.groupBy("digest")
-        .agg(F.min("rank").alias("earliest"), F.max("rank").alias("latest"))
+        .agg(F.min("rank").alias("earliest"), F.max("rank").alias("latest"), *about)
         .where(F.col("earliest") < F.col("latest"))
         .drop("latest")
     )
-    return (probably_among(held, earliest, "digest") if mostly_unique else held).join(earliest, "digest")
+    return probably_among(held.select(*_DOCUMENT, "digest"), earliest, "digest").join(earliest, "digest")
+
+
+def _later(shared: DataFrame) -> DataFrame:
+    return shared.where(F.col("rank") > F.col("earliest")).select(*_DOCUMENT, "digest")
 
 
-def _per_document(held: DataFrame, name: str) -> DataFrame:
-    """Each document's digests as one set, which that document's length bounds."""
-    return spooled(held.groupBy(*_DOCUMENT).agg(F.collect_set("digest").alias(name)))
+def _per_document(held: DataFrame, **kept: Column) -> DataFrame:
+    """A set of each document's digests for each condition in `kept`. That document's length bounds them."""
+    sets = [F.collect_set(F.when(keep, F.col("digest"))).alias(name) for name, keep in kept.items()]
+    return spooled(held.groupBy(*_DOCUMENT).agg(*sets))
+
+
+def _later_windows(rows: DataFrame, digests: DataFrame, width: int) -> DataFrame:
+    """The anchors of stretches that came earlier as a whole, and the digests of other windows that came earlier."""
+    stretches = digests.select(*_DOCUMENT, F.inline(F.arrays_zip("anchors", "contents")).alias("digest", "content"))
+    shared = _shared(stretches, (F.min("content") == F.max("content")).alias("alike"))
+    alike = F.col("alike")
+    anchors = _per_document(shared, copied=alike & (F.col("rank") > F.col("earliest")), differing=~alike)
+    doubtful = anchors.where(F.size("differing") > 0).drop("copied")
+    anchored = probably_among(rows.select(*_DOCUMENT, "row.text"), doubtful, "rank").join(doubtful, _DOCUMENT)
+    found = over_texts(partial(_window_digests, width), "array<bigint>", "text", "differing")
+    windows = spooled(anchored.select(*_DOCUMENT, found.alias("windows")))
+    return stacked([_held(anchors, F.col("copied")), _later(_shared(_held(windows, F.col("windows"))))])
 
 
 def remove_repeats(
@@ -250,14 +296,12 @@ def remove_repeats(
     width = max(min_words, MIN_WINDOW_WORDS) if unit == "sentence" else None
 
     found = over_texts(partial(_digests, unit, width, whole_lines), _DIGESTS_TYPE, "row.text")
-    digests = spooled(rows.select(*_DOCUMENT, found.alias("found")).select(*_DOCUMENT, "found.*"))
-    shared = _shared(digests, F.concat("units", "lines"), mostly_unique=True)
-    if width:
-        anchors = _per_document(_shared(digests, "anchors", mostly_unique=True), "anchors")
-        anchored = probably_among(rows.select(*_DOCUMENT, "row.text"), anchors, "rank").join(anchors, _DOCUMENT)
-        windows = over_texts(partial(_window_digests, width), "array<bigint>", "text", "anchors")
-        shared = shared.unionByName(_shared(spooled(anchored.select(*_DOCUMENT, windows.alias("windows"))), "windows"))
-    later = _per_document(shared.where(F.col("rank") > F.col("earliest")), "seen_before")
+    with shuffles_released(docs.sparkSession):
+        digests = spooled(rows.select(*_DOCUMENT, found.alias("found")).select(*_DOCUMENT, "found.*"))
+        repeats = _later(_shared(_held(digests, F.concat("units", "lines"))))
+        if width:
+            repeats = repeats.unionByName(_later_windows(rows, digests, width))
+        later = _per_document(repeats, seen_before=F.lit(True))
     cut = over_texts(partial(_cut, unit, width, min_words, whole_lines), _CUT_TYPE, "row.text", "seen_before")
     result = rows.join(later, _DOCUMENT, "left").select("row", cut.alias("cut"))
     cleaned = F.col("row").withField("text", F.col("cut.text"))

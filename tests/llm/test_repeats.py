@@ -1,5 +1,7 @@
+import os
 import random
 import re
+import time
 from itertools import accumulate, groupby, pairwise
 
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ import pytest
 from corpus_pipeline import cut_repeated_passages
 from leadlens.llm.queries import texts_without_repeats
 from leadlens.llm.repeats import remove_repeats
+from leadlens.session import SHUFFLE_CLEANUP_SETTING, spooled
 from tests.llm.corpus import DOCS, ODD_ROWS, VERY_LONG, documents, prose, with_extras, words
 from tests.support import frame, rows
 
@@ -157,6 +160,31 @@ def test_no_later_copy_of_fifty_one_words_survives_in_the_supplied_documents(spa
     assert repeats
 
 
+def test_copied_texts_are_cut_without_storing_a_digest_for_each_of_their_words(monkeypatch):
+    chance, stored = random.Random(18), []
+    originals = [words(chance, 400) for _ in range(10)]
+    texts = [" ".join([*said[:200], f"own{n}", *said[200:]]) for n, said in enumerate(originals * 3)]
+    monkeypatch.setattr("leadlens.llm.repeats.spooled", lambda df: stored.append(spooled(df)) or stored[-1])
+    assert [text.split() for text in cleaned(texts)] == brute_force(texts, 25)
+    (windows,) = [df for df in stored if "windows" in df.columns]
+    assert sum(len(row.windows) for row in windows.collect()) < 400 * len(texts) / 5
+
+
+def test_finished_steps_leave_no_shuffle_files_and_the_session_as_it_was(spark):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {name for folder in folders for _, _, names in os.walk(folder) for name in names if "shuffle_" in name}
+
+    docs = documents([prose(random.Random(20), 8)] * 3)
+    setting, before = spark.conf.get(SHUFFLE_CLEANUP_SETTING), shuffle_files()
+    remove_repeats(docs)
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
+
+
 def test_odd_rows_all_come_back():
     given = ODD_ROWS + [(6, VERY_LONG + "\nthe end"), (None, "one two"), (9, "A text without an id")]
     result = remove_repeats(with_extras(frame(DOCS, given), "removed", "rank", "cut"), unit="line", min_words=1)

@@ -11,6 +11,6 @@ from leadlens.sources.exports import export
 
 def read_landing(spark: SparkSession, folder: str, report_path: str, one_per_file: bool = False) -> DataFrame:
     """The landed pings, parsed once for all the counts that follow. Unreadable documents go to `report_path`."""
-    documents = spooled(ping_files.read_documents(spark, folder, one_per_file))
-    export(ping_files.unreadable_documents(documents), report_path)
-    return ping_files.landed_pings(documents)
+    rows = spooled(ping_files.unpacked(ping_files.read_documents(spark, folder, one_per_file)))
+    export(ping_files.unreadable_documents(rows), report_path)
+    return ping_files.landed_pings(rows)

@@ -40,11 +40,22 @@ def read_documents(spark: SparkSession, folder: str, one_per_file: bool = False)
     return parsed.select("business_date", "file", "document", F.when(F.col("document").isNull(), text).alias("text"))
 
 
-def landed_pings(documents: DataFrame) -> DataFrame:
-    """The pings of the readable documents, with the columns of the `pings` table."""
-    return documents.select("business_date", F.inline("document.Items").alias(*[name for _, name, _ in PING_FIELDS]))
+def unpacked(documents: DataFrame) -> DataFrame:
+    """A row for each ping, and one that is no ping for each document without any, to keep what was unreadable.
+
+    This is the form to store. Parquet is read thousands of rows at a time, which in documents is millions of pings.
+    """
+    file = F.when(F.col("document").isNull(), F.col("file")).alias("file")
+    items = documents.select("business_date", file, "text", F.posexplode_outer("document.Items").alias("place", "item"))
+    fields = [F.col("item")[key].alias(name) for key, name, _ in PING_FIELDS]
+    return items.select("business_date", "file", "text", F.isnotnull("place").alias("is_ping"), *fields)
+
+
+def landed_pings(rows: DataFrame) -> DataFrame:
+    """The pings among `unpacked` rows, with the columns of the `pings` table."""
+    return rows.where("is_ping").select("business_date", *[name for _, name, _ in PING_FIELDS])
 
 
-def unreadable_documents(documents: DataFrame) -> DataFrame:
-    """The documents that contributed nothing, to be examined or fetched again."""
-    return documents.where(F.col("document").isNull()).select("business_date", "file", "text")
+def unreadable_documents(rows: DataFrame) -> DataFrame:
+    """The documents among `unpacked` rows that could not be read, to be examined or fetched again."""
+    return rows.where(F.isnotnull("file")).select("business_date", "file", "text")

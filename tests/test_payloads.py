@@ -1,6 +1,7 @@
 """Reading reports, applicants and ping files. The broken payloads here are made up for the tests."""
 
 import json
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -201,3 +202,16 @@ def test_both_shapes_of_ping_file_are_read_and_cut_off_ones_set_aside(spark, tmp
     ]
     set_aside = column(spark.read.json(f"{tmp_path}/report"), "file")
     assert [path.rpartition("/")[2] for path in set_aside] == ["cut-array.json", "cut-envelope.json"]
+
+
+def test_landed_pings_are_stored_a_row_each_however_large_their_documents(spark, tmp_path):
+    folder = tmp_path / f"landing/business_date={YESTERDAY}"
+    folder.mkdir(parents=True)
+    # Made up for the test: a large document, three without pings, one with a null ping and one that is cut off.
+    large = f"[{','.join(f'{{"Id":{number}}}' for number in range(500))}]"
+    (folder / "pings.json").write_text("\n".join([large, "[]", "{}", '{"Items":null}', "[null]", '[{"Id":7']))
+
+    pings = read_landing(spark, f"{tmp_path}/landing", f"{tmp_path}/report")
+    assert Counter(row.ping_id for row in pings.collect()) == Counter([*range(500), None])
+    assert column(spark.read.json(f"{tmp_path}/report"), "text") == ['[{"Id":7']
+    assert spark.read.parquet(*pings.inputFiles()).count() == 505

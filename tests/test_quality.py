@@ -1,7 +1,10 @@
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from leadlens.functions.bands import INCOME
+from leadlens.functions.bands import AGE, INCOME, Metric
 from leadlens.operators import buyers, histograms, lookups, quality
 from leadlens.sources.applicants import read_applicants
 from tests.support import MONTH, YESTERDAY, ago, applicant, column, frame, ping, rows, source
@@ -98,6 +101,33 @@ def test_a_much_repeated_application_multiplies_counts_and_not_rows():
     assert rows(counts) == [(YESTERDAY, 1, "Age", "25-34", "status 7", 2, 5_000_000_000)]
 
 
+# As many bands as a metric can have: order 99 stands for unknown.
+WIDE = Metric("Score", tuple(range(1, 99)), tuple(map(str, range(99))))
+
+
+@pytest.mark.parametrize("metrics", [[AGE, Metric("Job"), WIDE], [Metric("Job")], [WIDE]])
+def test_a_tiers_counts_hold_every_band_of_any_metrics(metrics):
+    payloads = [{"Age": 30, "Score": n, "Job": "ab"[n % 2]} for n in range(99)] + [{"Score": None, "Job": None}, {}]
+    given = source("lead_metrics", [applicant(payload, application_id=str(n)) for n, payload in enumerate(payloads)])
+    offers = [ping(YESTERDAY, application_id=str(n), tier_id=1) for n in range(101) for _ in range(n % 3 + 1)]
+    expected = Counter()
+    for n, payload in enumerate(payloads):
+        for name in payload.keys() & {metric.name for metric in metrics}:
+            band = {30: "25-34"}[payload[name]] if name == "Age" else payload[name]
+            expected[name, "unknown" if band is None else str(band)] += n % 3 + 1
+    active = frame(TIER_ROWS, [(YESTERDAY, 1, 5, 0, 0)])
+    counts = histograms.tier_counts(read_applicants(given, metrics), source("pings", offers), active, metrics)
+    assert rows(counts, "metric", "band", "n") == sorted((*cell, n) for cell, n in expected.items())
+
+
+def test_offers_are_added_up_before_their_bands_become_rows(capsys):
+    applicants = read_applicants(source("lead_metrics", [applicant({"Age": 30}, application_id="a")]))
+    offers = source("pings", [ping(YESTERDAY, application_id="a", tier_id=1)])
+    histograms.tier_counts(applicants, offers, frame(TIER_ROWS, [(YESTERDAY, 1, 5, 0, 0)]), [AGE, INCOME]).explain()
+    between = re.search(r"posexplode(.*)SortMergeJoin \[application_id", capsys.readouterr().out, re.DOTALL)
+    assert "HashAggregate" in between[1]
+
+
 def test_an_affiliate_is_held_to_its_own_sources_band_rates():
     sales = [(1, "Sold", 20), (1, "Decline", 80), (2, "Sold", 60), (2, "Decline", 40), (13, "Sold", 500)]
     counts = frame(

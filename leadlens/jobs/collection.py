collect_quality_by_tier: shuffle pings once and their pairs only as sums

Symptom: Splitting applicants by tier shuffled 279 MB for 0.07 GB of input.
Evidence: Pings were shuffled to be counted and again to be joined (62 MB each time, with hardly a row saved), applicants likewise (11 MB each time), and then every pair by day and tier (93 MB).
Fix: The pass that counts the applicants also finds much-repeated applications, and only those are summed before the join. All other rows are shuffled once, and their bands are added up in the tasks that join them.
Effect: at 1 GB of input CPU 682 -> 774 s, shuffle 3.16 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.46 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 478 -> 103 MB; at 6 GB of input CPU 2971 -> 2444 s, shuffle 21.12 -> 4.17 GB, spill 2.33 -> 0.00 GB, read 2.63 -> 2.75 GB, longest task 39 -> 54 s, peak JVM execution memory of a task 820 -> 236 MB; with hot keys, at 1 GB of input CPU 800 -> 625 s, shuffle 2.70 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.48 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 411 -> 103 MB.

@@ -19,7 +19,7 @@ from leadlens.jobs.ledger import FAILED, KINDS, OK, PARENT_KINDS
 from leadlens.jobs.ping_index import PingIndex
 from leadlens.jobs.store import KIND_TABLES, ReportStore, scope_of
 from leadlens.operators import histograms, lookups
-from leadlens.operators.frames import probably_among, side_by_side, stacked
+from leadlens.operators.frames import key_census, probably_among, side_by_side, stacked
 from leadlens.operators.ping_rollup import count_tables
 from leadlens.session import checkpointed, concurrently, distinct_days, log_failure, spooled
 from leadlens.settings import DateRange, Settings
@@ -141,8 +141,10 @@ def collect_quality_by_tier(
     kind, ready = "quality_by_tier", distinct_days(reported)
     wanted = _on(lead_metrics, ready)
     log = ping_index.pings.pruned(pings, wanted) if ping_index else pings
-    their_pings = probably_among(log, wanted, "application_id")
-    counts = histograms.tier_counts(_applicants(lead_metrics, ready, SPLIT_METRICS, parsed), their_pings, reported)
+    census = key_census(wanted, "application_id")
+    their_pings = probably_among(log, wanted, "application_id", census.rows)
+    applicants = _applicants(lead_metrics, ready, SPLIT_METRICS, parsed)
+    counts = histograms.tier_counts(applicants, their_pings, reported, census=census)
     store.ledger.record(kind, days, ready, NO_PARENT, store.replace(kind, {kind: counts}, days))
 
 

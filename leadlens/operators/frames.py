@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ SALTS = 1024
 BLOCK_WORDS = 4
 MAX_BLOCKS = 1 << 21
 BITS_PER_KEY = 12
+# A key with more rows than this is hot. Hot keys are known by their bucket, so that their list is bounded.
+MAX_REPEATS = 8
+HOT_BUCKETS = 1 << 16
+# The most rows of a shuffle partition that a join holds in a hash table, which cannot spill as a sort does.
+MAX_HASHED_ROWS = 250_000
 
 
 def not_among(value: ColumnOrName, ids: Iterable[int]) -> Column:
@@ -48,6 +54,33 @@ def join_to_one(
     return many.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
+class KeyCensus(NamedTuple):
+    """How many `rows` a frame has, and a condition that all its hot keys meet, and few others."""
+
+    rows: int
+    is_hot: Column
+
+
+def key_census(rows: DataFrame, key: str) -> KeyCensus:
+    """Count a frame's rows and find its hot keys in one pass. Null is never hot, since it joins nothing."""
+    counts = rows.groupBy(F.when(F.isnotnull(key), F.xxhash64(key)).alias("digest")).count()
+    hot_bucket = F.when(F.col("count") > MAX_REPEATS, F.pmod("digest", F.lit(HOT_BUCKETS)))
+    n_rows, hot_buckets = counts.agg(F.sum("count"), F.collect_set(hot_bucket)).first()
+    is_listed = f"pmod(xxhash64(`{key}`), {HOT_BUCKETS}) IN ({', '.join(map(str, hot_buckets))})"
+    return KeyCensus(n_rows or 0, F.expr(is_listed) if hot_buckets else F.lit(False))
+
+
+def join_without_hot_keys(fewer: DataFrame, more: DataFrame, key: str, census: KeyCensus) -> DataFrame:
+    """An inner join of two large frames, each shuffled once, on the keys that the `census` of `fewer` finds not hot.
+
+    The rows of `more` stream past a hash table of `fewer`, so a key that is hot in `more` alone takes no memory,
+    and Spark can split its partition. With too few partitions for such tables, both sides are sorted instead.
+    """
+    partitions = int(fewer.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    method = "shuffle_hash" if census.rows <= MAX_HASHED_ROWS * partitions else "merge"
+    return more.where(~census.is_hot).join(fewer.where(~census.is_hot).hint(method), key)
+
+
 def probably_among(
     rows: DataFrame, keys: DataFrame, key: str, n_keys: int | None = None, max_blocks: int = MAX_BLOCKS
 ) -> DataFrame:

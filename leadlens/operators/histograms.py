@@ -7,6 +7,7 @@ names and labels are attached to the counts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from leadlens.functions.bands import ALL_METRICS, SPLIT_METRICS, UNKNOWN, UNKNOWN_ORDER, Metric, band_order
 from leadlens.functions.labels import status_label
 from leadlens.functions.numbers import total, totals
-from leadlens.operators.frames import stacked
+from leadlens.operators.frames import KeyCensus, join_without_hot_keys, stacked
 from leadlens.operators.pings import with_defaults
 from leadlens.session import checkpointed
 from leadlens.sources.payloads import json_number, json_text
@@ -25,10 +26,11 @@ MAX_VALUES = 50
 HIGH_CARDINALITY = "(high cardinality)"
 MANY_RESULTS = "(many)"
 NOT_PROCESSED = "Not Processed"
-# The most bands that one row is counted in. They have to fit in a word, and their sums in compiled code.
-MAX_TALLIES = 40
+# The most bands that one row is counted in. A category's values carry as many sums, so more would take memory.
+MAX_TALLIES = 20
 
 _CELL = ("metric_no", "band_order", "text")
+_SET = "struct<set_no: int, bits: bigint, json: string>"
 
 
 def _is_category(metrics: Sequence[Metric]) -> Column:
@@ -151,95 +153,116 @@ def affiliate_counts(applicants: DataFrame, active: DataFrame, metrics: Sequence
 class _Tallies:
     """The bands of some metrics as bits in a few sets, so that one row is counted in many bands at once.
 
-    Each set has `width` bits for bands of numeric metrics. A category's values are not known in advance, so
-    each category lends its text to a set of its own, and the next bit tells if the applicant carries it.
+    The bands of numeric metrics fill the first sets, `width` to each. A category's values are not known in
+    advance, so each category has a set of its own, counted per value, whose one bit tells if it is carried.
     """
 
     def __init__(self, metrics: Sequence[Metric]) -> None:
-        self.metrics = metrics
-        self.categories = [number for number, metric in enumerate(metrics) if metric.is_category]
-        self.bands = [
+        self.numeric = {number: metric for number, metric in enumerate(metrics) if not metric.is_category}
+        self.categories = {number: metric for number, metric in enumerate(metrics) if metric.is_category}
+        bands = [
             (number, order)
-            for number, metric in enumerate(metrics)
-            if not metric.is_category
+            for number, metric in self.numeric.items()
             for order in (*range(len(metric.labels)), UNKNOWN_ORDER)
         ]
-        self.sets = max(len(self.categories), ceil(len(self.bands) / MAX_TALLIES))
-        self.width = ceil(len(self.bands) / self.sets)
+        self.width = ceil(len(bands) / ceil(len(bands) / MAX_TALLIES)) if bands else 1
+        self.band_sets = list(batched(bands, self.width))
+        self.columns = [f"tally_{bit}" for bit in range(self.width)]
 
     def _bits(self, set_no: int) -> Column:
-        own, bits = self.bands[set_no * self.width :][: self.width], F.lit(0).cast("bigint")
+        own, bits = self.band_sets[set_no], F.lit(0).cast("bigint")
         for number in dict(own):
             cases = " ".join(f"WHEN {order} THEN {1 << bit}L" for bit, (of, order) in enumerate(own) if of == number)
             bits += F.expr(f"CASE order_{number} {cases} ELSE 0L END")
         return bits
 
-    def _set(self, set_no: int) -> Column:
-        bits, text = self._bits(set_no), F.lit(None).cast("string")
-        if set_no < len(self.categories):
-            name = self.metrics[self.categories[set_no]].name
-            bits, text = bits + F.when(F.isnotnull(name), 1 << self.width).otherwise(0), json_text(name)
-        return F.struct(F.lit(set_no).alias("set_no"), bits.alias("bits"), text.alias("text"))
-
     def profiles(self, applicants: DataFrame, *keys: str) -> DataFrame:
-        """`n` applicants for each value of `keys` and combination of bands, which is given as `sets`."""
-        numeric = {number: metric for number, metric in enumerate(self.metrics) if not metric.is_category}
+        """Each applicant's `keys`, bands and category values."""
+        numbers = {f"{metric.name}_number": json_number(metric.name) for metric in self.numeric.values()}
         orders = {
             f"order_{number}": F.when(F.isnotnull(metric.name), band_order(f"{metric.name}_number", metric))
-            for number, metric in numeric.items()
+            for number, metric in self.numeric.items()
         }
-        return (
-            applicants.withColumns({f"{metric.name}_number": json_number(metric.name) for metric in numeric.values()})
-            .withColumns(orders)
-            .groupBy(*keys, F.array(*map(self._set, range(self.sets))).alias("sets"))
-            .agg(F.count("*").alias("n"))
-        )
+        bits = [self._bits(set_no).alias(f"bits_{set_no}") for set_no in range(len(self.band_sets))]
+        values = [F.col(metric.name).alias(f"json_{number}") for number, metric in self.categories.items()]
+        return applicants.withColumns(numbers).withColumns(orders).select(*keys, *bits, *values)
+
+    def tallied(self, profiles: DataFrame) -> DataFrame:
+        """A row for each of the `profiles` and each set, with the set's bits as 0 or 1 in the tally `columns`."""
+        sets = [(F.col(f"bits_{set_no}"), F.lit(None).cast("string")) for set_no in range(len(self.band_sets))]
+        sets += [(F.isnotnull(f"json_{number}").cast("bigint"), F.col(f"json_{number}")) for number in self.categories]
+        numbered = F.array(*[F.struct(F.lit(set_no), *parts).cast(_SET) for set_no, parts in enumerate(sets)])
+        bits = {name: F.shiftright("bits", bit).bitwiseAND(1) for bit, name in enumerate(self.columns)}
+        # From a plain explode the optimizer infers a filter on all the bands, which takes it minutes to propagate.
+        return profiles.select("*", F.inline_outer(numbered)).withColumns(bits)
 
-    def counted(self, profiles: DataFrame, *keys: str) -> DataFrame:
-        """The `n` of some `profiles` added up for each value of `keys` and each band or category value."""
-        sums = [F.expr(f"sum(n * (shiftright(bits, {bit}) & 1))") for bit in range(self.width + 1)]
-        is_text, place = F.col("bit") == self.width, F.col("set_no") * self.width + F.col("bit")
+    def times(self, tallied: DataFrame, factor: Column) -> DataFrame:
+        return tallied.withColumns({name: F.col(name) * factor for name in self.columns})
 
-        def looked_up(values: Sequence[int], index: Column) -> Column:
-            return F.get(F.lit(list(values)).cast("array<int>"), index)
+    def summed(self, tallied: DataFrame, *keys: str) -> DataFrame:
+        return tallied.groupBy(*keys, "set_no", "json").agg(*totals(self.columns))
 
-        banded_no, order = (looked_up([band[part] for band in self.bands], place) for part in (0, 1))
-        # From a plain explode the optimizer infers a filter on all the bands, which takes it minutes to propagate.
+    def counted(self, tallied: DataFrame, *keys: str) -> DataFrame:
+        """The `tallied` rows added up to `n` for each value of `keys` and each band or category value as written."""
+        cells = [*self.band_sets, *[[(number, 0)] for number in self.categories]]
+        metric_no, order = (
+            F.get(F.get(F.lit([[cell[part] for cell in own] for own in cells]), "set_no"), "bit") for part in (0, 1)
+        )
         return (
-            profiles.select(*keys, "n", F.inline_outer("sets"))
-            .groupBy(*keys, "set_no", "text")
-            .agg(F.array(*sums).alias("sums"))
-            .select(*keys, "set_no", "text", F.posexplode_outer("sums").alias("bit", "n"))
+            self.summed(tallied, *keys)
+            .withColumn("text", json_text("json"))
+            .select(*keys, "set_no", "text", F.posexplode_outer(F.array(*self.columns)).alias("bit", "n"))
             .where(F.col("n") > 0)
-            .groupBy(
-                *keys,
-                F.when(is_text, looked_up(self.categories, F.col("set_no"))).otherwise(banded_no).alias("metric_no"),
-                F.when(is_text, 0).otherwise(order).alias("band_order"),
-                F.when(is_text, F.col("text")).alias("text"),
-            )
-            .agg(*totals(["n"]))
+            .select(*keys, metric_no.alias("metric_no"), order.alias("band_order"), "text", "n")
         )
 
 
+def _copies(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(rows.columns).agg(F.count("*").alias(name))
+
+
+def _tallied_pairs(tallies: _Tallies, profiles: DataFrame, offers: DataFrame, census: KeyCensus) -> DataFrame:
+    """Tallies that add up to those of all the pairs of a profile and an offer.
+
+    A hot application's pairs are never made: its applicants are summed by day, and the sums multiplied by the
+    counts of its offers. That takes a second scan of both sides, which Spark drops if no application is hot.
+    """
+    key = "application_id"
+    hot_sums = tallies.summed(tallies.tallied(profiles.where(census.is_hot)), key, "business_date")
+    hot = hot_sums.join(_copies(offers.where(census.is_hot), "offers").hint("merge"), key)
+    # An application's products all come from one task, which should not have to hold them.
+    products = tallies.times(hot.repartition("business_date", "tier_id"), F.col("offers"))
+    return stacked([tallies.tallied(join_without_hot_keys(profiles, offers, key, census)), products])
+
+
 def tier_counts(
-    applicants: DataFrame, pings: DataFrame, tier_rows: DataFrame, metrics: Sequence[Metric] = SPLIT_METRICS
+    applicants: DataFrame,
+    pings: DataFrame,
+    tier_rows: DataFrame,
+    metrics: Sequence[Metric] = SPLIT_METRICS,
+    census: KeyCensus | None = None,
 ) -> DataFrame:
     """Counts of the applicants that each active tier was offered, with its answer as the result.
 
-    Every applicant row pairs with every ping of its application, of whatever date. Both sides are counted
-    first and the counts multiplied, so a much-repeated application meets the join with one row per set
-    of bands on one side, and one per tier and status on the other. Bands are added up side by side, and
-    become rows only afterwards. Both sides grow with the traffic, so neither may be broadcast.
+    Every applicant row pairs with every ping of its application, of whatever date. Given a `census` of the
+    applicants' `application_id`, each side is shuffled once and the pairs are added up where they are made.
+    Without one any application may be hot, so both sides are counted first, which shuffles them twice. Bands
+    are added up side by side, and become rows only afterwards. Both sides grow, so neither may be broadcast.
     """
     keys, tallies = ["business_date", "tier_id"], _Tallies(metrics)
-    offers = with_defaults(pings).groupBy("application_id", "tier_id", "status_code").agg(F.count("*").alias("offers"))
-    offered = (
-        tallies.profiles(applicants, "application_id", "business_date")
-        .join(offers.hint("merge"), "application_id")
-        .join(tier_rows.where(F.col("processed") > 0).select(keys), keys)
-        .withColumn("n", F.col("n") * F.col("offers"))
-    )
-    counts = tallies.counted(offered, *keys, "status_code").withColumn("result", status_label())
+    offers = with_defaults(pings).select("application_id", "tier_id", "status_code")
+    profiles = tallies.profiles(applicants, "application_id", "business_date")
+    active = _copies(tier_rows.where(F.col("processed") > 0).select(keys), "listings")
+    if census is None:
+        pairs = _copies(profiles, "applicants").join(_copies(offers, "offers").hint("merge"), "application_id")
+        # Shuffling by day and tier spreads the pairs of a hot application before they are added up.
+        spread = pairs.join(active.hint("merge"), keys)
+        offered = tallies.times(tallies.tallied(spread), F.col("applicants") * F.col("offers"))
+        counts = tallies.counted(offered, *keys, "status_code", "listings")
+    else:
+        offered = _tallied_pairs(tallies, profiles, offers, census)
+        counts = tallies.counted(offered, *keys, "status_code").join(active, keys)
+    counts = counts.select(*keys, status_label().alias("result"), *_CELL, (F.col("n") * F.col("listings")).alias("n"))
     return _labelled(_without_free_text(counts, metrics, keys), metrics, keys)
 
 

@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlens.functions.bands import AGE, INCOME, Metric
-from leadlens.operators import buyers, histograms, lookups, quality
+from leadlens.jobs.collection import collect_quality_by_tier
+from leadlens.jobs.store import ReportStore
+from leadlens.operators import buyers, frames, histograms, lookups, quality
 from leadlens.sources.applicants import read_applicants
 from tests.support import MONTH, YESTERDAY, ago, applicant, column, frame, ping, rows, source
 
@@ -128,6 +130,51 @@ def test_offers_are_added_up_before_their_bands_become_rows(capsys):
     assert "HashAggregate" in between[1]
 
 
+@pytest.mark.parametrize(("hashed_rows", "join"), [(1, "ShuffledHashJoin"), (0, "SortMergeJoin")])
+def test_a_tier_split_shuffles_pings_once_and_their_pairs_only_as_sums(
+    spark, tmp_path, spooled_plans, monkeypatch, hashed_rows, join
+):
+    monkeypatch.setattr(frames, "MAX_HASHED_ROWS", hashed_rows)
+    store, plans = ReportStore(spark, str(tmp_path)), spooled_plans("leadlens.operators.histograms.checkpointed")
+    metrics = source("lead_metrics", [applicant({"Age": 30}, application_id="a")])
+    offers = source("pings", [ping(YESTERDAY, application_id="a", tier_id=1)])
+    collect_quality_by_tier(store, metrics, offers, frame(TIER_ROWS, [(YESTERDAY, 1, 5, 0, 0)]), [YESTERDAY])
+    after, before = plans[0].split(f"{join} [application_id")
+    assert before.count("Exchange hashpartitioning(application_id") == 2
+    assert "Exchange" not in after.rpartition("partial_sum")[2]
+    assert column(store["quality_by_tier"], "n") == [1]
+
+
+@pytest.mark.parametrize("with_census", [False, True])
+def test_null_repeated_and_hot_rows_pair_alike_with_and_without_a_census(with_census):
+    def counts(payloads):
+        given = source("lead_metrics", [applicant(payload, application_id=name) for name, payload in payloads])
+        census = frames.key_census(given, "application_id") if with_census else None
+        found = histograms.tier_counts(read_applicants(given), source("pings", offers), active, census=census)
+        return rows(found, "tier_id", "band", "result", "n")
+
+    payloads = [("hot", {"Age": 30})] * 20 + [(None, {"Age": 30})] * 20 + [("twice", {"Age": None})] * 2
+    payloads += [("a", {"EmploymentStatus": value}) for value in (True, "True", None, "unknown")] + [("a", None)]
+    offers = [ping(ago(3), application_id=name) for name in ("hot", "twice", None, "stranger")] * 3
+    offers += [ping(YESTERDAY, application_id="a", tier_id=tier, status_code=1) for tier in (1, 2, 3)]
+    reported = [(0, 5), (1, 5), (1, 5), (2, None), (None, 5)]
+    active = frame(TIER_ROWS, [(YESTERDAY, tier, processed, 0, 0) for tier, processed in reported])
+    assert counts(payloads) == [
+        (0, "25-34", "FilterFailed", 60),
+        (0, "unknown", "FilterFailed", 6),
+        (1, "True", "Sold", 4),
+        (1, "unknown", "Sold", 4),
+    ]
+    assert counts([]) == []
+
+
+def test_a_hot_key_is_kept_out_of_the_join_of_single_rows():
+    fewer = frame("key string", [("hot",), (None,)] * 50 + [("usual",)])
+    more, census = frame("key string", [("hot",), ("usual",), (None,)] * 2), frames.key_census(fewer, "key")
+    assert census.rows == 101
+    assert column(frames.join_without_hot_keys(fewer, more, "key", census), "key") == ["usual"] * 2
+
+
 def test_an_affiliate_is_held_to_its_own_sources_band_rates():
     sales = [(1, "Sold", 20), (1, "Decline", 80), (2, "Sold", 60), (2, "Decline", 40), (13, "Sold", 500)]
     counts = frame(
